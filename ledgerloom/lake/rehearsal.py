@@ -1,0 +1,94 @@
+"""Rehearsals of an export on a lake of its own, to see how it behaves before it is trusted with a real one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.times import period_number
+from ledgerloom.lake.export import export_complete_batches
+from ledgerloom.lake.store import ROW_COUNTS, Draft, Lake, rows_per_table
+from ledgerloom.sources.tables import literal_rows
+from ledgerloom.streaming.lake_export import follow_into_lake
+
+
+class _Outage(Exception):
+    """The storage failure that a rehearsal stages."""
+
+
+class _FailingLake(Lake):
+    """A lake whose storage fails just before the receipts of the height `fails_at` would appear."""
+
+    def __init__(self, spark: SparkSession, root: str, fails_at: int) -> None:
+        super().__init__(spark, root)
+        self.fails_at = fails_at
+        self.failed = False
+
+    def publish_table(self, table: str, drafts: Sequence[Draft]) -> None:
+        if table == "receipts" and any(draft.heights.last >= self.fails_at for draft in drafts):
+            self.failed = True
+            raise _Outage(f"rehearsed outage before the receipts of height {self.fails_at}")
+        super().publish_table(table, drafts)
+
+
+def rehearse_restart(
+    spark: SparkSession, source: str, root: str, starting_height: int, batch_size: int, failing_batch: int
+) -> list[int | None]:
+    """Export a stream three times into a new lake at `root` and return the saved height after each run.
+
+    The first run dies between the transactions and the receipts of batch number `failing_batch`, counted
+    from 1. The second resumes from stored state alone. The third has lost its stream checkpoint, so it is
+    offered every block again.
+    """
+    failing = _FailingLake(spark, root, fails_at=starting_height + failing_batch * batch_size)
+    try:
+        follow_into_lake(source, failing, starting_height, batch_size, batches_per_commit=1).awaitTermination()
+    except StreamingQueryException:
+        if not failing.failed:
+            raise
+    saved = [failing.saved_height()]
+    for checkpoint in (None, f"{root}/_second_checkpoint"):
+        lake = Lake(spark, root)
+        follow_into_lake(source, lake, starting_height, batch_size, checkpoint=checkpoint).awaitTermination()
+        saved.append(lake.saved_height())
+    return saved
+
+
+def rehearse_schedule(
+    blocks: DataFrame, lake: Lake, starting_height: int, batch_size: int, period_seconds: int
+) -> DataFrame:
+    """Run a scheduled export at the end of every period in which a block arrived, as it would have run.
+
+    Returns one row per `run_time` with what that run wrote to the empty `lake` and how many blocks waited.
+    """
+    period_end = (period_number("received_at", period_seconds) + 1) * period_seconds
+    arrivals = blocks.groupBy(period_end.alias("run")).count().collect()
+    runs, done, seen = [], starting_height, 0
+    for run, arrived in sorted(arrivals):
+        visible = blocks.where(F.col("received_at") < F.timestamp_seconds(F.lit(run)))
+        before, done = done, export_complete_batches(visible, lake, starting_height, batch_size)
+        seen += arrived
+        runs.append(
+            {
+                "run": run,
+                "before": before,
+                "batches_written": (done - before) // batch_size,
+                "saved_height": lake.saved_height(),
+                "waiting_blocks": seen - (done - starting_height),
+            }
+        )
+    log = literal_rows(
+        lake.spark, "run LONG, before LONG, batches_written LONG, saved_height LONG, waiting_blocks LONG", runs
+    )
+    batch_ends = F.when(
+        F.col("batches_written") > 0, F.sequence(F.col("before") + batch_size, "saved_height", F.lit(batch_size))
+    )
+    written = log.withColumn("range_end", F.explode_outer(batch_ends)).join(lake.contents(), "range_end", "left")
+    return (
+        written.groupBy(F.timestamp_seconds("run").alias("run_time"), "batches_written", "saved_height", "waiting_blocks")
+        .agg(*rows_per_table())
+        .select("run_time", "batches_written", *ROW_COUNTS.values(), "saved_height", "waiting_blocks")
+    )

@@ -1,0 +1,129 @@
+"""Graph algorithms as joins and groupings over an edge table of `src` and `dst`.
+
+None of them collects a node's neighbours, so a hub with a third of all edges spreads like any other key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.columns import named, or_zero, record
+from ledgerloom.operators.grouping import union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.iteration import PassTable
+from ledgerloom.plans.lineage import Counted, checkpoint, checkpoint_counted, checkpoint_measured
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The least node (`component`) connected to each `node` that is not itself the least of its component.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). Edges never multiply, and the passes grow with the logarithm of the longest path.
+    """
+    table = PassTable(edges.sparkSession)
+    downward = edges.where("src != dst").select(*named(high=F.greatest("src", "dst"), low=F.least("src", "dst")))
+    links, measured = table.replace(downward.distinct(), moved=F.count("*"))
+    quiet_steps = 0 if measured["moved"] else 2
+    step = _large_star
+    while quiet_steps < 2:
+        merged = step(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        links, measured = table.replace(merged, moved=F.count_if("moved"))
+        quiet_steps = 0 if measured["moved"] else quiet_steps + 1
+        step = _small_star if step is _large_star else _large_star
+    return links.select(*named(node="high", component="low"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's greater neighbours to its least neighbour."""
+    least = links.groupBy(F.col("high").alias("low")).agg(F.min(links["low"]).alias("least"))
+    return lookup(links, least, ["low"], "left").select(
+        "high", *named(low=F.coalesce("least", "low"), moved=F.isnotnull("least"))
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = F.col("low") != F.col("least")
+    return lookup(links, least, ["high"]).select(
+        *named(high=F.when(moved, F.col("low")).otherwise(F.col("high")), low="least", moved=moved)
+    )
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every `node` reachable from the distinct `sources`, its `hops` from them, and the least `source` so near.
+
+    Each pass offers the labels that just improved to their successors, until none improves.
+    """
+    into_others = lookup(edges.where("src != dst"), sources.toDF("dst"), ["dst"], "left_anti")
+    steps = _skip_chains(into_others.distinct().withColumn("length", F.lit(1).cast("long")))
+
+    offers = sources.select("node", *named(hops=F.lit(0).cast("long"), source="node", improved=F.lit(True)))
+    while True:
+        # On a tie the settled label wins, because False sorts first.
+        best = offers.groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
+        labels, measured = checkpoint_measured(best.select("node", "best.*"), improved=F.count_if("improved"))
+        if not measured["improved"]:
+            return labels.drop("improved")
+        frontier = Counted(labels.where("improved").withColumnRenamed("node", "src"), measured["improved"])
+        reached = steps.join(frontier.join_side(), "src").select(
+            *named(node="dst", hops=F.col("hops") + F.col("length")), "source", "improved"
+        )
+        offers = labels.withColumn("improved", F.lit(False)).unionByName(reached)
+
+
+def _skip_chains(steps: DataFrame) -> DataFrame:
+    """Start every step further back wherever its start has a single way in. Distances stay the same.
+
+    Each pass doubles how far steps reach back, so a chain of n nodes costs log n passes instead of n.
+    A ring with no way in would never settle, but nothing reaches it either, so the passes are counted.
+    """
+    table = PassTable(steps.sparkSession)
+    steps, measured = table.replace(steps, count=F.count("*"))
+    for _ in range(measured["count"].bit_length()):
+        ways_in = steps.groupBy("dst").agg(*named(ways=F.count("*"), origin=F.min("src"), lead=F.min("length")))
+        only_way = ways_in.where("ways = 1").withColumnRenamed("dst", "src")
+        extended = (
+            lookup(steps, only_way, ["src"], "left")
+            .groupBy(F.coalesce("origin", "src").alias("src"), "dst")
+            .agg(*named(length=F.min(F.col("length") + or_zero("lead")), moved=F.bool_or(F.isnotnull("origin"))))
+            .where("src != dst")
+        )
+        steps, measured = table.replace(extended, moved=F.count_if("moved"))
+        if not measured["moved"]:
+            break
+    return steps.drop("moved")
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each `node`'s `score`, `in_degree` and `out_degree` over distinct edges that have a `weight`.
+
+    Scores start equal and always add up to 1: what does not flow along an edge is shared by all nodes.
+    That share is the same everywhere, so it is a number, and only the `inflow` has to be a table.
+    """
+    edges = checkpoint(edges)
+    ends = F.array(record(node="src", leaving="weight"), record(node="dst", leaving=F.lit(None)))
+    nodes = checkpoint_counted(
+        edges.select(F.inline(ends))
+        .groupBy("node")
+        .agg(*named(in_degree=F.count_if(F.isnull("leaving")), out_degree=F.count("leaving"), leaving=F.sum("leaving")))
+    )
+    totals = Counted(nodes.rows.select(F.col("node").alias("src"), "leaving"), nodes.size)
+    shares = checkpoint(
+        edges.join(totals.join_side(), "src").select("src", "dst", F.expr("weight / leaving").alias("share"))
+    )
+
+    node_count = max(nodes.size, 1)
+    common = 1 / node_count
+    inflows = nodes.rows.select("node", F.lit(0.0).alias("inflow"))
+    for _ in range(iterations):
+        known = Counted(inflows.toDF("src", "inflow"), nodes.size)
+        flowing = (or_zero("inflow") + common) * F.col("share") * damping
+        arriving = shares.join(known.join_side(), "src", "left").groupBy(F.col("dst").alias("node"))
+        inflows, measured = checkpoint_measured(
+            arriving.agg(F.sum(flowing).alias("inflow")), flowed=or_zero(F.sum("inflow"))
+        )
+        common = (1 - measured["flowed"]) / node_count
+    scored = nodes.rows.join(inflows, "node", "left")
+    return scored.select("node", (or_zero("inflow") + common).alias("score"), "in_degree", "out_degree")

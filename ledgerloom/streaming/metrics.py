@@ -1,0 +1,81 @@
+"""Follow metric samples into a table of current gauge values and a table of alerts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerloom.functions.columns import named
+from ledgerloom.monitoring import alerts
+from ledgerloom.monitoring.panels import GAUGES
+from ledgerloom.monitoring.series import LOOKBACK_MINUTES, SERIES, usable_samples
+from ledgerloom.operators.grouping import least_by
+from ledgerloom.plans.lineage import cached
+from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.sources.tables import METRIC_SAMPLES
+from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, keep_current, start
+
+
+class CurrentGauges:
+    """The newest sample of every gauge, stored in `folder`. State is one row per series."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = "metric STRING, instance STRING, labels STRING, last_ts TIMESTAMP, current_value DOUBLE"
+        self._table = KeyedTable(spark, folder, schema, SERIES)
+
+    def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Take in the samples that land in `source`. A late sample never replaces a newer one."""
+        samples = usable_samples(METRIC_SAMPLES.stream(self._table.spark, source, pace.max_files), *GAUGES)
+        newest = named(last_ts=F.max("ts"), current_value=F.max_by("sample_value", "ts"))
+        return keep_current(self._table, samples.groupBy(*SERIES).agg(*newest), pace)
+
+    def read(self) -> DataFrame:
+        """Every gauge. It is `stale` once it is five minutes behind the newest of them."""
+        gauges = self._table.read()
+        behind = F.unix_micros(gauges.agg(F.max("last_ts")).scalar()) - F.unix_micros("last_ts")
+        return gauges.withColumn("stale", behind >= LOOKBACK_MINUTES * 60_000_000)
+
+
+class Alerts:
+    """The alerts that have fired, stored in `folder`.
+
+    A sample that arrives late can lengthen, split or withdraw an alert of any age, so no watermark would be
+    safe. The evidence is kept in hourly partitions instead of stream state: a micro-batch reads the samples
+    of the hours it touches, and of other hours only their condensed stretches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        schema = """
+            alert_name STRING, instance STRING, labels STRING, pending_at TIMESTAMP, firing_at TIMESTAMP,
+            last_at TIMESTAMP, resolved_at TIMESTAMP, sample_count BIGINT, withdrawn BOOLEAN"""
+        self._table = KeyedTable(spark, f"{folder}/alerts", schema, (*alerts.WATCHED, "pending_at"))
+
+    def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Take in the samples that land in `source`."""
+        checked = alerts.checked_samples(METRIC_SAMPLES.stream(self._spark, source, pace.max_files))
+        return start(self._spark, checked.writeStream.foreachBatch(self._update), checkpoint_in(self._folder), pace)
+
+    def read(self) -> DataFrame:
+        """One row per run that has fired."""
+        return self._table.read().where("NOT withdrawn").drop("withdrawn")
+
+    def _update(self, checked: DataFrame, _batch_id: int) -> None:
+        """Every step can be repeated: samples written twice count once, and the rest derives from them."""
+        samples_folder, stretches_folder = f"{self._folder}/samples", f"{self._folder}/stretches"
+        with cached(checked):
+            hours = checked.agg(F.collect_set("hour")).first()[0]
+            if not hours:
+                return
+            checked.hint("rebalance", "hour").write.parquet(samples_folder, mode="append", partitionBy="hour")
+        touched = self._spark.read.schema(checked.schema).parquet(samples_folder).where(F.col("hour").isin(hours))
+        stretches = alerts.stretches(touched).hint("rebalance", "hour")
+        writer = stretches.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(stretches_folder, mode="overwrite", partitionBy="hour")
+
+        fired = alerts.fired_alerts(self._spark.read.schema(stretches.schema).parquet(stretches_folder))
+        versions = fired.withColumn("withdrawn", F.lit(False)).unionByName(self.read().withColumn("withdrawn", F.lit(True)))
+        differing = versions.groupBy(*fired.columns).agg(*named(withdrawn=F.max("withdrawn"), sides=F.count("*")))
+        self._table.upsert(least_by(differing.where("sides = 1"), self._table.key, ["withdrawn"]))

@@ -1,0 +1,25 @@
+WITH @include history,
+@include feed,
+@include feed_inputs,
+@include feed_outputs,
+@include feed_receipts,
+@include feed_messages,
+stored (table_name, row_key, block_height, is_old) AS (
+    SELECT 'blocks', block_height::VARCHAR, block_height, true FROM blocks
+    UNION ALL SELECT 'blocks', height::VARCHAR, height, false FROM feed
+    UNION ALL SELECT 'transactions', tx_id, block_height, true FROM transactions
+    UNION ALL SELECT 'transactions', tx_id, block_height, false FROM paired
+    UNION ALL SELECT 'inputs', tx_id || '-' || input_index, block_height, true FROM inputs
+    UNION ALL SELECT 'inputs', tx_id || '-' || input_index, block_height, false FROM feed_inputs
+    UNION ALL SELECT 'outputs', tx_id || '-' || output_index, block_height, true FROM outputs
+    UNION ALL SELECT 'outputs', tx_id || '-' || output_index, block_height, false FROM feed_outputs
+    UNION ALL SELECT 'receipts', tx_id || '-' || receipt_index, block_height, true FROM receipts
+    UNION ALL SELECT 'receipts', tx_id || '-' || receipt_index, block_height, false FROM feed_receipts
+    UNION ALL SELECT 'messages', block_height || '-' || message_index, block_height, true FROM messages
+    UNION ALL SELECT 'messages', block_height || '-' || message_index, block_height, false FROM feed_messages
+)
+SELECT table_name, count(*) FILTER (is_old) AS rows_before, count(*) FILTER (NOT is_old) AS rows_added,
+    count(row_key) AS rows_after, max(block_height) AS max_height
+FROM (SELECT unnest(['blocks', 'transactions', 'inputs', 'outputs', 'receipts', 'messages']) AS table_name)
+LEFT JOIN (SELECT DISTINCT ON (table_name, row_key) * FROM stored ORDER BY is_old DESC, block_height) USING (table_name)
+GROUP BY table_name
