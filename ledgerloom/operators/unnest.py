@@ -51,14 +51,16 @@ _STATUS_FIELDS = {"tx_id": "statuses.id", "result": "statuses.result", "receipts
 _MESSAGE_EVENTS = {"message_imported": "imported", "message_consumed": "consumed"}
 
 
-def _block_columns() -> list[Column]:
-    return named(
+def _per_block_entry(blocks: DataFrame, values: ColumnOrName, index: str, entry: str) -> DataFrame:
+    """One row per entry of a list in each block. Header fields are picked first, or all would be read."""
+    picked = named(
         block_height="height",
         block_seconds=tai64_to_unix("header.tai64"),
         block_id="header.id",
         block_version="header.version",
         block_producer="producer",
     )
+    return blocks.select("*", *picked).select(*BLOCK_COLUMNS, F.posexplode(values).alias(index, entry))
 
 
 def transactions(blocks: DataFrame, *fields: str) -> DataFrame:
@@ -68,8 +70,8 @@ def transactions(blocks: DataFrame, *fields: str) -> DataFrame:
     """
     lists = {name: _STATUS_FIELDS.get(name, f"transactions.{name}") for name in ("tx_id", *fields)}
     paired = F.least(list_length("transactions.type"), list_length("statuses.id"))
-    pairs = F.posexplode(F.slice(F.arrays_zip(*named(**lists)), 1, paired)).alias("tx_index", "pair")
-    return blocks.select(*_block_columns(), pairs).select(*BLOCK_COLUMNS, "tx_index", "pair.*")
+    pairs = F.slice(F.arrays_zip(*named(**lists)), 1, paired)
+    return _per_block_entry(blocks, pairs, "tx_index", "pair").select(*BLOCK_COLUMNS, "tx_index", "pair.*")
 
 
 def elements(paired: DataFrame, values: ColumnOrName, index: str) -> DataFrame:
@@ -99,7 +101,7 @@ def receipts(blocks: DataFrame) -> DataFrame:
 
 def messages(blocks: DataFrame) -> DataFrame:
     """One row per imported or consumed bridge message. `message_index` counts all events of the block."""
-    events = blocks.select(*_block_columns(), F.posexplode("events").alias("message_index", "event"))
+    events = _per_block_entry(blocks, "events", "message_index", "event")
     typed = events.select(
         *BLOCK_COLUMNS, "message_index", recode("event.kind", _MESSAGE_EVENTS).alias("type"), "event.*"
     )
