@@ -12,7 +12,8 @@ from ledgerloom.lookups.summaries import payer
 from ledgerloom.operators.graphs import page_rank
 from ledgerloom.operators.grouping import least_by
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.lineage import checkpoint, checkpoint_counted
+from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import PLACES, History
 from ledgerloom.vocabulary import FAILURE_RECEIPT_TYPES, ZERO_ID_HEX
 
@@ -50,13 +51,9 @@ def deployments(history: History) -> DataFrame:
     """Every created contract with its first deployment, who paid for it, and when it was called."""
     order = (*PLACES["outputs"], "tx_id")
     created = history.stored_typed("outputs", "contract_created").where(all_set("contract_id"))
-    deployed = checkpoint_counted(least_by(created.select("contract_id", *order, "block_time"), ["contract_id"], order))
-    deployers = (
-        history.stored("inputs")
-        .join(deployed.join_side(), "tx_id", "left_semi")
-        .groupBy("tx_id")
-        .agg(payer().alias("deployer"))
-    )
+    deployed = measure(least_by(created.select("contract_id", *order, "block_time"), ["contract_id"], order))
+    paying = lookup(history.stored("inputs"), deployed, ["tx_id"], "left_semi")
+    deployers = paying.groupBy("tx_id").agg(payer().alias("deployer"))
     calls = (
         history.typed("receipts", "call", "to_contract_id", "block_height")
         .groupBy(F.col("to_contract_id").alias("contract_id"))

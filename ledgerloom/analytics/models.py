@@ -1,4 +1,4 @@
-"""Models that judge a script transaction before it runs: will it fail, and how much gas will it use?
+"""Models that assess a script transaction before it runs: will it fail, and how much gas will it use?
 
 Both are linear in the same features: the logarithms of a transaction's sizes and limits, and hashed tokens
 for its script and the contracts it names. Hashing keeps a model's size fixed however many contracts exist.
@@ -30,29 +30,35 @@ _NUMBERS = (*_AMOUNTS, *_COUNTS, *_INPUT_COUNTS)
 
 
 def held_out() -> Column:
-    """The quarter of all transactions that models are judged on. Ids are hashes, so it is a fair sample."""
+    """The quarter of all transactions that models are evaluated on. Ids are hashes, so it is a fair sample."""
     return F.right("tx_id", F.lit(1)).isin("0", "1", "2", "3")
 
 
-def script_features(history: History) -> DataFrame:
-    """What is known of each script transaction before it runs, beside its `tx_id` and later `status`."""
-    described = history.stored_typed("transactions", "script").withColumns(
-        {"script_hash": F.xxhash64("script"), "script_length": F.length("script"), "data_length": F.length("script_data")}
+def _scripts(history: History) -> DataFrame:
+    """Each script transaction once, with its code and data reduced to a hash and their lengths."""
+    reduced = named(
+        script_hash=F.xxhash64("script"), script_length=F.length("script"), data_length=F.length("script_data")
     )
-    scripts = TABLES["transactions"].once(described, "status", "script_hash", *_AMOUNTS, *_COUNTS)
+    described = history.stored_typed("transactions", "script").select("*", *reduced)
+    return TABLES["transactions"].once(described, "status", "script_hash", *_AMOUNTS, *_COUNTS)
 
+
+def _input_profiles(history: History) -> DataFrame:
+    """Per transaction, its contract and predicate inputs. Contracts are hashed to `slots`, which bounds the list."""
     slot = F.when(F.isnotnull("contract_id"), F.pmod(F.xxhash64("contract_id"), F.lit(TOKEN_SLOTS)))
     marked = history.stored("inputs").withColumns({"slot": slot, "by_predicate": F.length("predicate") > len("0x")})
-    inputs = (
-        TABLES["inputs"]
-        .once(marked.where("slot IS NOT NULL OR by_predicate"), "slot", "by_predicate")
-        .groupBy("tx_id")
-        .agg(
-            *named(contract_inputs=F.count("slot"), predicate_inputs=F.count_if("by_predicate")),
-            F.min_by("slot", F.when(F.isnotnull("slot"), F.col("input_index"))).alias("first_slot"),
-            F.collect_set("slot").alias("slots"),
-        )
+    inputs = TABLES["inputs"].once(marked.where("slot IS NOT NULL OR by_predicate"), "slot", "by_predicate")
+    measures = named(
+        contract_inputs=F.count("slot"),
+        predicate_inputs=F.count_if("by_predicate"),
+        first_slot=F.min_by("slot", F.when(F.isnotnull("slot"), F.col("input_index"))),
+        slots=F.collect_set("slot"),
     )
+    return inputs.groupBy("tx_id").agg(*measures)
+
+
+def script_features(history: History) -> DataFrame:
+    """What is known of each script transaction before it runs, beside its `tx_id` and later `status`."""
 
     def token(name: str, *values: Column | str) -> Column:
         return F.concat_ws(":", F.lit(name), *values)
@@ -68,9 +74,10 @@ def script_features(history: History) -> DataFrame:
         F.transform(or_empty_list("slots"), lambda each: token("contract", each)),
     )
     numbers = {name: F.log1p(unsigned(or_zero(name).cast("long"))) for name in _NUMBERS}
-    # Amounts span forty e-folds; this brings them to the scale of the other features.
+    # The logarithm of an amount reaches 44; this brings it to the scale of the other features.
     numbers.update({name: numbers[name] / 10 for name in _AMOUNTS})
-    return scripts.join(inputs, "tx_id", "left").select("tx_id", "status", *named(tokens=tokens, **numbers))
+    known = _scripts(history).join(_input_profiles(history), "tx_id", "left")
+    return known.select("tx_id", "status", *named(tokens=tokens, **numbers))
 
 
 def failure_examples(history: History) -> DataFrame:

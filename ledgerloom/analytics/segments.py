@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.analytics.chain import activity_date
 from ledgerloom.functions.columns import all_set, named
 from ledgerloom.operators.grouping import union_labelled
-from ledgerloom.plans.lineage import checkpoint, checkpoint_counted
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.history import History
 
@@ -39,12 +39,12 @@ def segment_addresses(history: History, segments: int = 5, restarts: int = 4) ->
     Most addresses share their profile with many others, so the model learns from the distinct profiles,
     weighted by their addresses. K-means can settle badly, so the tightest of several starts is kept.
     """
-    profiles = checkpoint_counted(address_profiles(history))
-    if not profiles.size:
-        return profiles.rows.withColumn("segment", F.lit(0))
+    profiles = checkpoint(address_profiles(history))
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*map(F.log1p, _MEASURES)))
-    points = checkpoint(profiles.rows.groupBy(*_MEASURES).count().withColumn("features", features))
+    points = checkpoint(profiles.groupBy(*_MEASURES).count().withColumn("features", features))
     starts = [KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment") for seed in range(restarts)]
     models = for_each(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.rows.withColumn("features", features)).drop("features")
+    return best.transform(profiles.withColumn("features", features)).drop("features")

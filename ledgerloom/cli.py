@@ -25,8 +25,8 @@ Arguments = argparse.Namespace
 
 def export(arguments: Arguments) -> None:
     """Export landed blocks to the lake in full, gap-free batches, resuming from the saved height."""
-    lake = _lake(arguments)
-    query = follow_into_lake(arguments.source, lake, arguments.starting_block, arguments.batch_size, pace=_pace(arguments))
+    lake, pace = _lake(arguments), _pace(arguments)
+    query = follow_into_lake(arguments.source, lake, arguments.starting_block, arguments.batch_size, pace=pace)
     query.awaitTermination()
     print(f"saved height: {lake.saved_height()}")
 

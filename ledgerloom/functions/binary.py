@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, as_column, matches, record
+from ledgerloom.functions.columns import ColumnOrName, as_column, record
 from ledgerloom.vocabulary import ID_BYTES, UTXO_ID_BYTES
 
 
@@ -30,7 +30,7 @@ def from_hex(text: ColumnOrName, size: int | None = None) -> Column:
     digits = hex_digits(text)
     length = F.octet_length(digits)
     fits = length % 2 == 0 if size is None else length == 2 * size
-    return F.when(fits & matches(digits, "[0-9a-fA-F]*+"), F.unhex(digits))
+    return F.when(fits, F.unhex(digits))
 
 
 def utxo_id(tx_id: ColumnOrName, output_index: ColumnOrName) -> Column:

@@ -43,6 +43,11 @@ def recode(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     return cases
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The list of those names whose condition holds."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches. Unlike `$`, this does not overlook a trailing line break."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

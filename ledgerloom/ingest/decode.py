@@ -5,44 +5,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, recode
+from ledgerloom.functions.columns import recode
 from ledgerloom.ingest.shapes import Shape
-from ledgerloom.ingest.values import JsonValue
-
-
-def decode(records: DataFrame, shape: Shape) -> DataFrame:
-    """Add the shape's fields, decoded from `payload`, along with `reason` and `rescued`.
-
-    `reason` is null for a valid record and otherwise names its first problem; the fields of an invalid
-    record are not meaningful. `rescued` maps the keys that the shape does not know to their values.
-    """
-    # Spark's parsers stop at the end of the first value and so overlook trailing text. No trailing text
-    # fits both a surrounding list and a surrounding object, so parsing it both ways finds it.
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    keyed = F.from_json(
-        F.concat(F.lit('{"record":'), "payload", F.lit(',"complete":true}')),
-        "record MAP<STRING, STRING>, complete BOOLEAN",
-    )
-    parsed = records.withColumns({"_variant": F.try_variant_get(listed, "$[0]", "variant"), "_keyed": keyed})
-
-    texts, variant = F.col("_keyed.record"), F.col("_variant")
-    is_object = F.col("_keyed.complete") & texts.isNotNull() & variant.isNotNull()
-    members = {key: JsonValue.member(texts, variant, key) for key in shape.fields}
-    needed = {key: _is_needed(shape, key, texts["type"], value) for key, value in members.items()}
-    fields = {key: F.when(needed[key], read(members[key])) for key, read in shape.fields.items()}
-    if shape.variants:
-        needed = {"type": F.lit(True), **needed}
-        fields = {"type": recode(texts["type"], {tag: each.name for tag, each in shape.variants.items()}), **fields}
-    rescued = F.map_filter(variant.try_cast("map<string,variant>"), lambda key, _: ~key.isin(*fields))
-
-    decoded = parsed.select("*", *named(**fields, rescued=rescued))
-    problems = [F.when(needed[key] & F.isnull(key), f"{key} is missing or malformed") for key in fields]
-    reason = F.when(is_object, F.coalesce(*problems)).otherwise("not a JSON object")
-    return decoded.withColumn("reason", reason).drop("_variant", "_keyed")
-
-
-def _is_needed(shape: Shape, key: str, tag: Column, value: JsonValue) -> Column:
+from ledgerloom.ingest.values import JsonValue, member
+
+
+class Decoder:
+    """The expressions that read one shape. They are built once and applied to every batch of records."""
+
+    def __init__(self, shape: Shape) -> None:
+        # Spark's parsers stop at the end of the first value and so overlook trailing text. No trailing text
+        # fits both a surrounding list and a surrounding object, so parsing it both ways finds it.
+        listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+        keyed = F.from_json(
+            F.concat(F.lit('{"record":'), "payload", F.lit(',"complete":true}')),
+            "record MAP<STRING, STRING>, complete BOOLEAN",
+        )
+        self._parsed = {"_variant": F.try_variant_get(listed, "$[0]", "variant"), "_keyed": keyed}
+        texts, variant = F.col("_keyed.record"), F.col("_variant")
+
+        # Readers look at a value several times, so each is extracted in a step of its own.
+        self._members = {f"_member_{key}": member(texts, variant, key) for key in shape.fields}
+        self._tag, self._fields, problems = {}, {}, []
+        if shape.variants:
+            self._tag["type"] = recode(texts["type"], {tag: each.name for tag, each in shape.variants.items()})
+            problems.append(F.when(F.isnull("type"), "type is missing or malformed"))
+        for key, read in shape.fields.items():
+            value, column = JsonValue(F.col(f"_member_{key}")), shape.renamed.get(key, key)
+            needed = _is_needed(shape, key, value)
+            self._fields[column] = F.when(needed, read(value))
+            problems.append(F.when(needed & F.isnull(column), f"{key} is missing or malformed"))
+
+        is_object = F.col("_keyed.complete") & texts.isNotNull() & variant.isNotNull()
+        known = [*shape.fields, *(["type"] if shape.variants else [])]
+        unknown = F.map_filter(variant.try_cast("map<string,variant>"), lambda key, _: ~key.isin(known))
+        self._findings = {
+            "reason": F.when(is_object, F.coalesce(*problems)).otherwise("not a JSON object"),
+            "rescued": F.when(F.exists(F.map_keys(texts), lambda key: ~key.isin(known)), F.to_json(unknown)),
+        }
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        """Add the shape's fields, decoded from `payload`, along with `reason` and `rescued`.
+
+        `reason` is null for a valid record and otherwise names its first problem; the fields of an invalid
+        record are not meaningful. `rescued` is a JSON object of the keys that the shape does not know, if any.
+        """
+        for step in (self._parsed, self._members, self._tag, self._fields, self._findings):
+            records = records.withColumns(step)
+        return records.drop(*self._parsed, *self._members)
+
+
+def _is_needed(shape: Shape, key: str, value: JsonValue) -> Column:
     needed = F.lit(True)
     if shape.variants:
-        needed = tag.isin(*(name for name, variant in shape.variants.items() if key in variant.keys))
+        needed = F.col("type").isin(*(variant.name for variant in shape.variants.values() if key in variant.keys))
     return needed & ~shape.optional[key](value) if key in shape.optional else needed

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import with_hex_text
+from ledgerloom.functions.binary import to_hex, with_hex_text
 from ledgerloom.functions.columns import recode, record
 from ledgerloom.functions.integers import AMOUNT, unsigned, wrap_u64
-from ledgerloom.ingest.shapes import OUTPUT
+from ledgerloom.ingest.shapes import OUTPUT, RECEIPT
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -31,6 +31,22 @@ def encode_rows(rows: DataFrame) -> DataFrame:
     return with_hex_text(rows).select(F.to_json(F.struct("*"), _KEEP_NULLS).alias("payload"))
 
 
+def encode_receipts(receipts: DataFrame) -> DataFrame:
+    """Add the tagged `payload` of each of the feed's unnested receipts, with 64-bit numbers as strings."""
+    as_text = {name: to_hex(name) if kind == "binary" else F.col(name).cast("string") for name, kind in receipts.dtypes}
+    failure = F.to_variant_object(record(GenericFailure="failure_code"))
+    values = as_text | {
+        "cause": F.struct("reason", "instruction"),
+        "outcome": F.when(F.col("result") == "GenericFailure", failure).otherwise(F.col("result").cast("variant")),
+    }
+
+    def payload(tag: str) -> Column:
+        fields = {key: values[RECEIPT.renamed.get(key, key)] for key in RECEIPT.variants[tag].keys}
+        return F.to_json(record(type=F.lit(tag), **fields), _KEEP_NULLS)
+
+    return receipts.withColumn("payload", recode("type", {tag: payload(tag) for tag in RECEIPT.variants}))
+
+
 def encode_outputs(outputs: DataFrame) -> DataFrame:
     """Add each output's tagged `payload`, skipping rows of an unknown type.
 

@@ -2,75 +2,58 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import camel_case, named
 from ledgerloom.functions.integers import wrap_u64
-from ledgerloom.ingest.decode import decode
+from ledgerloom.ingest.decode import Decoder
 from ledgerloom.ingest.shapes import HEADER, SHAPES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.lineage import cached
 from ledgerloom.plans.parallel import for_each
-from ledgerloom.sources.tables import JSON_RECORDS, no_rows, read_or_empty
+from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.sources.tables import JSON_RECORDS, no_rows
 
 _QUARANTINE_SCHEMA = "record_id BIGINT, reason STRING, payload STRING, source_file STRING, landed_at TIMESTAMP"
 
 
-class Ingested(NamedTuple):
-    """The tables that one entity's records are sorted into."""
-
-    records: DataFrame
-    quarantine: DataFrame
-
-    def verdicts(self) -> DataFrame:
-        """One row per record: whether it was `valid`, and its typed columns if so."""
-        return union_all(
-            [
-                self.records.select("record_id", F.lit(True).alias("valid"), *self.records.columns[1:]),
-                self.quarantine.select("record_id", F.lit(False).alias("valid")),
-            ]
-        )
-
+class RecordStore:
+    """One entity's typed `records` and its `quarantine` of invalid payloads, inside `folder`.
 
-def ingest(records: DataFrame, entity: str, folder: str, load: int = 0) -> None:
-    """Write distinct records of one entity to `records` and `quarantine` inside `folder`.
-
-    Each `load` has its own partition in both tables, so repeating one replaces it and doubles nothing.
+    Both tables are keyed by `record_id`, so a record counts once however often and late it is ingested.
     """
-    with cached(_decoded(records, entity)) as decoded:
-        tables = _sorted(decoded, entity)._asdict()
-
-        def write(name: str) -> None:
-            tables[name].write.parquet(f"{folder}/{name}/load={load}", mode="overwrite")
 
-        for_each(records.sparkSession, write, tables)
+    def __init__(self, spark: SparkSession, folder: str, entity: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.entity = entity
+        self._decoder = Decoder(SHAPES[entity])
+        typed = self._valid(self._decoded(no_rows(spark, JSON_RECORDS.schema))).schema.toNullable().toDDL()
+        self.records = KeyedTable(spark, f"{folder}/records", typed, JSON_RECORDS.key)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, JSON_RECORDS.key)
+
+    def ingest(self, landed: DataFrame) -> None:
+        """Decode the entity's records among the landed ones and store each in the table it belongs in."""
+        with cached(self._decoded(JSON_RECORDS.once(landed.where(F.col("entity") == self.entity)))) as decoded:
+            shares = {self.records: self._valid(decoded), self.quarantine: decoded.where(F.isnotnull("reason"))}
+            for_each(self.spark, lambda table: table.upsert(shares[table]), shares)
 
-
-def read_ingested(spark: SparkSession, entity: str, folder: str) -> Ingested:
-    """Everything that was ingested into `folder`."""
-    typed = _sorted(_decoded(no_rows(spark, JSON_RECORDS.schema), entity), entity).records.schema
-    return Ingested(
-        read_or_empty(spark, f"{folder}/records", typed.toNullable().toDDL()).drop("load"),
-        read_or_empty(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA).drop("load"),
-    )
-
-
-def _decoded(records: DataFrame, entity: str) -> DataFrame:
-    """Decoded records that keep their payload only if they are invalid, and unknown keys only for headers."""
-    decoded = decode(records.drop("entity"), SHAPES[entity])
-    decoded = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-    if entity != "header":
-        return decoded.drop("rescued")
-    return decoded.withColumn("rescued", F.nullif(F.to_json("rescued"), F.lit("{}")))
-
-
-def _sorted(decoded: DataFrame, entity: str) -> Ingested:
-    valid = decoded.where(F.isnull("reason")).drop("reason", "payload")
-    invalid = decoded.where(F.isnotnull("reason")).select("record_id", "reason", "payload", "source_file", "landed_at")
-    return Ingested(_lake_headers(valid) if entity == "header" else valid, invalid)
+    def verdicts(self) -> DataFrame:
+        """One row per record: whether it was `valid`, and its typed columns if so."""
+        records = self.records.read()
+        valid = records.select("record_id", F.lit(True).alias("valid"), *records.columns[1:])
+        return union_all([valid, self.quarantine.read().select("record_id", F.lit(False).alias("valid"))])
+
+    def _decoded(self, landed: DataFrame) -> DataFrame:
+        """Decoded records that keep their payload only if they are invalid, and unknown keys only for headers."""
+        decoded = self._decoder.decode(landed.drop("entity"))
+        decoded = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        return decoded if self.entity == "header" else decoded.drop("rescued")
+
+    def _valid(self, decoded: DataFrame) -> DataFrame:
+        valid = decoded.where(F.isnull("reason")).drop("reason", "payload")
+        return _lake_headers(valid) if self.entity == "header" else valid
 
 
 def _lake_headers(headers: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
-from ledgerloom.ingest.encode import encode_outputs, write_output_records
-from ledgerloom.ingest.landing import ingest, read_ingested
+from ledgerloom.ingest.encode import encode_outputs, encode_receipts, write_output_records
+from ledgerloom.ingest.landing import RecordStore
+from ledgerloom.operators import unnest
 from ledgerloom.plans.lineage import scratch_folder
-from ledgerloom.sources.history import History
+from ledgerloom.sources.feed import read_blocks
+from ledgerloom.sources.history import PLACES, History
 from ledgerloom.sources.tables import JSON_RECORDS
 
 
@@ -33,7 +35,7 @@ def json_header_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed transactions; show each one's verdict and fields."""
-    return _ingest(spark, data_dir, "transaction").withColumnRenamed("id", "tx_id")
+    return _ingest(spark, data_dir, "transaction")
 
 
 def json_input_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +51,17 @@ def json_output_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("tx_id", "output_index", "payload", F.octet_length("payload").alias("size_bytes"))
 
 
-def readable_verdicts(spark: SparkSession, entity: str, folder: str) -> DataFrame:
-    """The verdict and fields of every record that was ingested into `folder`, with bytes as hex text."""
-    return with_hex_text(read_ingested(spark, entity, folder).verdicts().drop("source_file", "landed_at"))
+def json_receipt_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's receipts as the tagged JSON records that subscribers are sent."""
+    return encode_receipts(unnest.receipts(read_blocks(spark, data_dir))).select(*PLACES["receipts"], "payload")
+
+
+def readable_verdicts(store: RecordStore) -> DataFrame:
+    """The verdict and fields of every ingested record, with bytes as hex text."""
+    return with_hex_text(store.verdicts().drop("source_file", "landed_at"))
 
 
 def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    folder = scratch_folder(spark, f"json-{entity}")
-    ingest(JSON_RECORDS.once(JSON_RECORDS.read(spark, data_dir).where(F.col("entity") == entity)), entity, folder)
-    return readable_verdicts(spark, entity, folder)
+    store = RecordStore(spark, scratch_folder(spark, f"json-{entity}"), entity)
+    store.ingest(JSON_RECORDS.read(spark, data_dir))
+    return readable_verdicts(store)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty_text
 from ledgerloom.ingest import values
@@ -27,11 +28,13 @@ class Shape:
 
     With `variants`, the exact text under the key `type` picks the fields that count. `optional` tells for
     a key which values mean that it is unset; every other field must be present and well formed.
+    A field's column is named after its key unless it is `renamed`.
     """
 
     fields: Mapping[str, Reader]
     variants: Mapping[str, Variant] = field(default_factory=dict)
     optional: Mapping[str, Callable[[JsonValue], Column]] = field(default_factory=dict)
+    renamed: Mapping[str, str] = field(default_factory=dict)
 
 
 def _null_or_absent(value: JsonValue) -> Column:
@@ -42,6 +45,10 @@ def _null_absent_or_empty(value: JsonValue) -> Column:
     return or_empty_text(value.text) == ""
 
 
+def _left_out_by_panic(value: JsonValue) -> Column:
+    return (F.col("type") == "panic") & _null_or_absent(value)
+
+
 HEADER = Shape(
     {
         "id": values.id_bytes,
@@ -72,6 +79,7 @@ TRANSACTION = Shape(
         "blob_id": values.id_bytes,
     },
     optional={"script_gas_limit": _null_or_absent, "blob_id": _null_absent_or_empty},
+    renamed={"id": "tx_id"},
 )
 
 INPUT = Shape(
@@ -109,6 +117,7 @@ OUTPUT = Shape(
         "Contract": Variant("contract", ("balance_root", "input_index", "state_root")),
         "ContractCreated": Variant("contract_created", ("contract_id", "state_root")),
     },
+    renamed={"to": "to_address"},
 )
 
 _GENESIS_KEYS = ("chain_config_hash", "coins_root", "contracts_root", "messages_root", "transactions_root")
@@ -117,5 +126,44 @@ CONSENSUS = Shape(
     variants={"Genesis": Variant("genesis", _GENESIS_KEYS), "PoAConsensus": Variant("poa_consensus", ("signature",))},
 )
 
+# The keys of each type of receipt, in the order in which they are written.
+_RECEIPT_KEYS = {
+    "call": ("id", "to", "amount", "asset_id", "gas", "param1", "param2", "pc", "is"),
+    "return": ("id", "val", "pc", "is"),
+    "return_data": ("id", "ptr", "len", "digest", "pc", "is", "data"),
+    "panic": ("id", "reason", "pc", "is", "contract_id"),
+    "revert": ("id", "ra", "pc", "is"),
+    "log": ("id", "ra", "rb", "rc", "rd", "pc", "is"),
+    "log_data": ("id", "ra", "rb", "ptr", "len", "digest", "pc", "is", "data"),
+    "transfer": ("id", "to", "amount", "asset_id", "pc", "is"),
+    "transfer_out": ("id", "to", "amount", "asset_id", "pc", "is"),
+    "script_result": ("result", "gas_used"),
+    "message_out": ("sender", "recipient", "amount", "nonce", "len", "digest", "data"),
+    "mint": ("sub_id", "contract_id", "val", "pc", "is"),
+    "burn": ("sub_id", "contract_id", "val", "pc", "is"),
+}
+_RECEIPT_IDS = ("id", "to", "asset_id", "contract_id", "sub_id", "sender", "recipient", "nonce", "digest")
+_RECEIPT_AMOUNTS = ("amount", "val", "gas", "gas_used")
+_RECEIPT_REGISTERS = ("param1", "param2", "pc", "is", "ptr", "len", "ra", "rb", "rc", "rd")
+RECEIPT = Shape(
+    {
+        **dict.fromkeys(_RECEIPT_IDS, values.id_bytes),
+        **dict.fromkeys(_RECEIPT_AMOUNTS + _RECEIPT_REGISTERS, values.u64),
+        "data": values.any_bytes,
+        "reason": values.panic_cause,
+        "result": values.script_outcome,
+    },
+    variants={name: Variant(name, keys) for name, keys in _RECEIPT_KEYS.items()},
+    optional={"data": _null_or_absent, "contract_id": _left_out_by_panic},
+    renamed={"to": "to_id", "is": "instr_start", "reason": "cause", "result": "outcome"},
+)
+
 # By the `entity` of a landed record.
-SHAPES = {"header": HEADER, "transaction": TRANSACTION, "input": INPUT, "output": OUTPUT, "consensus": CONSENSUS}
+SHAPES = {
+    "header": HEADER,
+    "consensus": CONSENSUS,
+    "transaction": TRANSACTION,
+    "input": INPUT,
+    "output": OUTPUT,
+    "receipt": RECEIPT,
+}

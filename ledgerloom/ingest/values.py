@@ -8,7 +8,6 @@ or null if the value is absent or malformed.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,42 +17,29 @@ from ledgerloom.functions.columns import matches, recode, record
 from ledgerloom.functions.integers import AMOUNT, parse_signed, parse_unsigned
 from ledgerloom.functions.names import one_of, parse_block_version, snake_case
 from ledgerloom.functions.times import tai64_to_unix
-from ledgerloom.vocabulary import ID_BYTES, SIGNATURE_BYTES
+from ledgerloom.vocabulary import ID_BYTES, SCRIPT_RESULT_CODES, SIGNATURE_BYTES
 
 
 class JsonValue:
-    """One value of an object, as a string's content or any other value's JSON `text`, and as a `variant`."""
+    """One value of an object: a string's content or any other value's JSON `text`, and its type."""
 
-    def __init__(self, text: Column, variant: Column) -> None:
-        self.text = text
-        self.variant = variant
-
-    @classmethod
-    def member(cls, texts: Column, variant: Column, key: str) -> JsonValue:
-        """The value under `key` of an object that is given as a map of texts and as a variant."""
-        return cls(texts[key], F.try_variant_get(variant, f"$.{key}", "variant"))
+    def __init__(self, found: Column) -> None:
+        """Wrap a column that `member` gave."""
+        kind = found["type"]
+        is_string = kind == "STRING"
+        self.text = found["text"]
+        self.is_null = kind == "VOID"
+        self.string = F.when(is_string, self.text)
+        self.unquoted = F.when(~is_string, self.text)
 
     def __getitem__(self, key: str) -> JsonValue:
-        return self.member(F.from_json(self.unquoted, "map<string,string>"), self.variant, key)
-
-    @cached_property
-    def is_null(self) -> Column:
-        """Whether the value is JSON's null, as opposed to absent."""
-        return F.is_variant_null(self.variant)
+        texts = F.from_json(self.unquoted, "map<string,string>")
+        return JsonValue(member(texts, F.try_parse_json(self.unquoted), key))
 
-    @cached_property
-    def string(self) -> Column:
-        """The content if the value is a string."""
-        return F.when(self._is_string, self.text)
 
-    @cached_property
-    def unquoted(self) -> Column:
-        """The JSON text if the value is a number, boolean, list or object."""
-        return F.when(~self._is_string, self.text)
-
-    @cached_property
-    def _is_string(self) -> Column:
-        return F.schema_of_variant(self.variant) == "STRING"
+def member(texts: Column, variant: Column, key: str) -> Column:
+    """The text and type under `key` of an object that is given both as a map of texts and as a variant."""
+    return record(text=texts[key], type=F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant")))
 
 
 Reader = Callable[[JsonValue], Column]
@@ -123,3 +109,17 @@ def name_from(allowed: Collection[str]) -> Reader:
 def coin_id(value: JsonValue) -> Column:
     """The text form of a coin's id from an object of `tx_id` and `output_index`."""
     return utxo_id_text(record(tx_id=id_bytes(value["tx_id"]), output_index=u16(value["output_index"])))
+
+
+def panic_cause(value: JsonValue) -> Column:
+    """Why a script panicked: an object of a one-byte `reason` and the 32-bit `instruction`."""
+    reason = parse_unsigned(value["reason"].unquoted, bits=8).cast("int")
+    instruction = parse_unsigned(value["instruction"].unquoted, bits=32).cast("long")
+    return F.when(reason.isNotNull() & instruction.isNotNull(), record(reason=reason, instruction=instruction))
+
+
+def script_outcome(value: JsonValue) -> Column:
+    """A script's `result` and `failure_code`, from a name or from an object such as `{"GenericFailure": 7}`."""
+    code = parse_unsigned(value["GenericFailure"].unquoted)
+    result = F.when(code.isNotNull(), "GenericFailure").otherwise(one_of(value.text, SCRIPT_RESULT_CODES))
+    return F.when(result.isNotNull(), record(result=result, failure_code=code))

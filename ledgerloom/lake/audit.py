@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named
 from ledgerloom.lake.export import ranged_rows
-from ledgerloom.lake.ranges import RangeGrid
+from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
 from ledgerloom.lake.schema import TABLES
-from ledgerloom.lake.store import RANGE_COLUMNS, Lake
+from ledgerloom.lake.store import Lake
 from ledgerloom.operators.grouping import union_all
 
 

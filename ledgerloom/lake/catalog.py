@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import empty_to_null, matches, named, record
 from ledgerloom.functions.integers import parse_unsigned
-from ledgerloom.lake.ranges import NAME_PATTERN, HeightRange
+from ledgerloom.lake.ranges import BATCH_SIZE, NAME_PATTERN, HeightRange
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import MARKER, NETWORKS, network_folder
 from ledgerloom.operators.grouping import union_all
@@ -137,6 +137,14 @@ def coverage_problems(catalog: DataFrame) -> DataFrame:
     )
 
 
+def repair_ranges(problems: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The files that backfills of the gaps among `coverage_problems` have to write, cut as a backfill cuts them."""
+    files = F.ceil(F.col("height_count") / batch_size)
+    gaps = problems.where("problem = 'gap'").withColumn("width", F.ceil(F.col("height_count") / files))
+    starts = gaps.withColumn("range_start", F.explode(F.sequence("first_height", "last_height", "width")))
+    return starts.selectExpr(*_LAKE_TABLE, "range_start", "least(range_start + width - 1, last_height) AS range_end")
+
+
 def resume_heights(catalog: DataFrame) -> DataFrame:
     """Each lake's `saved_height` against the `safe_height` through which all three tables have files.
 

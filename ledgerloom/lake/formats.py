@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from ledgerloom.sources.files import FileInfo, Files
+
 
 class FileFormat(NamedTuple):
     """A Spark data source together with the lake's compression and file extension for it."""
@@ -22,6 +26,15 @@ class FileFormat(NamedTuple):
         """A writer of compressed files."""
         return rows.write.format(self.source).option("compression", self.compression)
 
+    def write_groups(
+        self, rows: DataFrame, columns: Sequence[str], order: Sequence[str], folder: str
+    ) -> dict[tuple[str, ...], FileInfo]:
+        """Write one ordered file per value of `columns` into a new folder; return the files by those values."""
+        ordered = rows.repartition(*columns).sortWithinPartitions(*columns, *order)
+        self.writer(ordered).option("maxRecordsPerFile", 0).partitionBy(*columns).save(folder)
+        written = Files(rows.sparkSession).glob(f"{folder}{'/*' * len(columns)}/part-*")
+        return {tuple(re.findall("=([^/]*)/", file.path)[-len(columns) :]): file for file in written}
+
 
 # Named by its class: Spark 4.1 ships it, but only the separate Avro package registers the short name.
 AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat", "deflate", "avro")

@@ -17,60 +17,57 @@ from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid, height_span
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.lineage import checkpoint
-from ledgerloom.plans.parallel import for_each
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.history import History
-from ledgerloom.sources.tables import conform
+from ledgerloom.sources.tables import conform, save_tables
 from ledgerloom.vocabulary import CONSENSUS_TYPES, TRANSACTION_TYPES
 
-_BLOCK_DETAILS = ("blockTime", "blockVersion", "blockProducer")
 
-
-def export_history(history: History, lake: Lake, batch_size: int = BATCH_SIZE) -> DataFrame:
+def export_history(history: History, lake: Lake, set_aside: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write blocks, transactions and receipts in ranges of `batch_size` heights from the lowest block.
 
-    Rows whose block or transaction is missing go to `set_aside/TABLE` in the lake's folder, with what is
+    Rows whose block or transaction is missing go to new tables in the folder `set_aside`, with what is
     `missing`. Returns the exported receipts with their block's details, their text as it was stored.
     """
-    heights, _ = height_span(history.stored("blocks"), "block_height")
     children = _with_parents(history)
-    children = dict(zip(children, for_each(lake.spark, checkpoint, children.values())))
-    sound = {table: rows.where(F.isnull("missing")).drop("missing") for table, rows in children.items()}
-
-    def set_aside(table: str) -> None:
-        orphans = children[table].where(F.isnotnull("missing")).drop(*_BLOCK_DETAILS)
-        orphans.hint("rebalance").write.parquet(f"{lake.folder}/set_aside/{table}", mode="overwrite")
+    orphans = {
+        table: rows.where(F.isnotnull("missing")).select(*history.stored(table).columns, "missing").distinct()
+        for table, rows in children.items()
+    }
+    save_tables(set_aside, **orphans)
 
-    for_each(lake.spark, set_aside, children)
-    grid = RangeGrid(heights.first, batch_size, max(heights))
+    sound = {table: rows.where(F.isnull("missing")).drop("missing").distinct() for table, rows in children.items()}
     tables = {
         "blocks": _block_rows(history.rows("blocks")),
         "transactions": _transaction_rows(sound["transactions"]),
         "receipts": _receipt_rows(sound["receipts"]),
     }
-    lake.write(
-        {table: grid.assign(conform(tables[table], spec.schema), spec.height) for table, spec in TABLES.items()}
-    )
+    heights, _ = height_span(history.stored("blocks"), "block_height")
+    grid = RangeGrid(heights.first, batch_size, max(heights))
+    lake.write({name: grid.assign(conform(tables[name], spec.schema), spec.height) for name, spec in TABLES.items()})
     return sound["receipts"]
 
 
 def _with_parents(history: History) -> dict[str, DataFrame]:
-    """Transactions and receipts with their block's details and the parent that is `missing`, if any."""
-    details = history.rows("blocks", "block_time", "version", "producer_address").select(
-        "block_height",
-        *named(
-            blockTime=F.unix_seconds("block_time"), blockVersion=F.upper("version"), blockProducer="producer_address"
-        ),
+    """Stored transactions and receipts with their block's details and the parent that is `missing`, if any.
+
+    Lost transactions are found from the ids alone. They are usually few enough to broadcast, which spares
+    the whole receipts a shuffle by transaction.
+    """
+    details = named(
+        blockTime=F.unix_seconds("block_time"), blockVersion=F.upper("version"), blockProducer="producer_address"
+    )
+    blocks = measure(history.stored("blocks").select("block_height", *details).distinct())
+    referred = history.stored("receipts").select("tx_id").distinct()
+    lost = measure(
+        referred.join(history.rows("transactions", "tx_id"), "tx_id", "left_anti").withColumn("lost", F.lit(True))
     )
-    known = history.rows("transactions", "tx_id").withColumn("has_transaction", F.lit(True))
+    transactions = lookup(history.stored("transactions"), blocks, ["block_height"], "left")
+    receipts = lookup(lookup(history.stored("receipts"), lost, ["tx_id"], "left"), blocks, ["block_height"], "left")
     no_block = F.when(F.isnull("blockTime"), "block")
-    transactions = lookup(history.rows("transactions"), details, ["block_height"], "left")
-    receipts = lookup(lookup(history.rows("receipts"), known, ["tx_id"], "left"), details, ["block_height"], "left")
     return {
         "transactions": transactions.withColumn("missing", no_block),
-        "receipts": receipts.withColumn("missing", no_block.when(F.isnull("has_transaction"), "transaction")).drop(
-            "has_transaction"
-        ),
+        "receipts": receipts.withColumn("missing", no_block.when(F.col("lost"), "transaction")).drop("lost"),
     }
 
 

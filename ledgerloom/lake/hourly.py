@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import SECONDS, period_number, utc_date
 from ledgerloom.lake import formats
+from ledgerloom.lake.ranges import BATCH_SIZE, RANGE_COLUMNS, HeightRange, RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
-from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import no_rows
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 
+_FILE_COLUMNS = (*HOUR_COLUMNS, *RANGE_COLUMNS)
+_LOCATION = "%s/year=%s/month=%s/day=%s/hour=%s"
+
 
 def _hour_columns(seconds: str) -> dict[str, Column]:
     instant = F.timestamp_seconds(seconds)
@@ -36,26 +41,35 @@ def _hour_start() -> Column:
 
 
 class HourlyLake:
-    """The three tables inside `folder`, filed by the UTC hour of each row's block time."""
+    """The three tables inside `folder`, filed by the UTC hour of each row's block time.
+
+    Inside an hour, rows lie in one file per range of `batch_size` heights, so a busy hour is written by
+    several tasks and a block always belongs in the same file.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str | None = None, batch_size: int = BATCH_SIZE
+    ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.format = formats.file_format(spark, file_format)
+        self._grid = RangeGrid(0, batch_size)
+        self._files = Files(spark)
 
     def write(self, blocks: DataFrame) -> None:
-        """Store the blocks in place of any earlier rows of their heights. Other heights and hours stay."""
-        tables = lake_rows(blocks)
+        """Store the blocks in place of any earlier rows of their heights. All other rows stay.
+
+        Each file is replaced in one step by its next version, so a failure loses nothing.
+        """
+        tables = {table: self._filed(table, rows) for table, rows in lake_rows(blocks).items()}
 
         def write_table(table: str) -> None:
-            spec = TABLES[table]
-            rows = tables[table].withColumns(_hour_columns(spec.time))
+            rows = tables[table]
             if self._exists(table):
                 rows = rows.unionByName(self._neighbours(table, tables["blocks"]))
-            # Rebalancing gives a quiet hour one file and spreads a busy one over several tasks.
-            ordered = rows.hint("rebalance", *HOUR_COLUMNS).sortWithinPartitions(*HOUR_COLUMNS, *spec.order)
-            writer = self.format.writer(ordered).partitionBy(*HOUR_COLUMNS)
-            writer.option("partitionOverwriteMode", "dynamic").save(f"{self.folder}/{table}", mode="overwrite")
+            with self._files.temporary_folder(self.folder, "_staging") as staging:
+                drafts = self.format.write_groups(rows, _FILE_COLUMNS, TABLES[table].order, f"{staging}/{table}")
+                self._files.put_all({draft.path: self._path(table, *group) for group, draft in drafts.items()})
 
         for_each(self.spark, write_table, TABLES)
 
@@ -78,24 +92,29 @@ class HourlyLake:
         return folders.select(
             "table_name",
             _hour_start().alias("hour_start"),
-            F.format_string("%s/year=%s/month=%s/day=%s/hour=%s", "table_name", *HOUR_COLUMNS).alias("location"),
+            F.format_string(_LOCATION, "table_name", *HOUR_COLUMNS).alias("location"),
             "row_count",
             "min_height",
             "max_height",
         )
 
     def _exists(self, table: str) -> bool:
-        return Files(self.spark).exists(f"{self.folder}/{table}")
+        return self._files.exists(f"{self.folder}/{table}")
+
+    def _filed(self, table: str, rows: DataFrame) -> DataFrame:
+        spec = TABLES[table]
+        return self._grid.assign(rows.withColumns(_hour_columns(spec.time)), spec.height)
+
+    def _path(self, table: str, *group: str) -> str:
+        *hour, first, last = group
+        name = HeightRange(int(first), int(last)).name
+        return f"{self.folder}/{_LOCATION % (table, *hour)}/{name}.{self.format.extension}"
 
     def _neighbours(self, table: str, block_rows: DataFrame) -> DataFrame:
-        """Stored rows of other heights in the hours about to be replaced, secured before that happens."""
+        """The stored rows of other heights in the files about to be replaced."""
         first, last = block_rows.agg(F.min("time"), F.max("time")).first()
         nearby = F.unix_seconds(_hour_start()).between(F.lit(first) - SECONDS["hours"], F.lit(last))
-        hours = block_rows.withColumns(_hour_columns("time")).select(*HOUR_COLUMNS).distinct()
         height = TABLES[table].height
-        return checkpoint(
-            self.read(table)
-            .where(nearby)
-            .join(hours, list(HOUR_COLUMNS), "left_semi")
-            .join(block_rows.select(F.col("height").alias(height)), height, "left_anti")
-        )
+        stored = self._filed(table, self.read(table).where(nearby))
+        replaced = lookup(stored, measure(block_rows.select(*_FILE_COLUMNS).distinct()), _FILE_COLUMNS, "left_semi")
+        return lookup(replaced, measure(block_rows.select(F.col("height").alias(height))), [height], "left_anti")

@@ -109,7 +109,8 @@ def lake_export_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the relational history into a lake; list the exported receipts with their block's details."""
-    receipts = export_history(History.read(spark, data_dir), Lake(spark, scratch_folder(spark, "lake")))
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    receipts = export_history(History.read(spark, data_dir), lake, scratch_folder(spark, "set-aside"))
     columns = named(
         transactionId="tx_id",
         receiptIndex="receipt_index",
@@ -149,6 +150,11 @@ def lake_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.coverage_problems(_catalog(spark, data_dir))
 
 
+def lake_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evenly sized files that would close every gap of the listed lakes."""
+    return catalog.repair_ranges(lake_coverage_gaps(spark, data_dir))
+
+
 def lake_resume_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed lake's saved height agrees with its files."""
     return catalog.resume_heights(_catalog(spark, data_dir))

@@ -28,6 +28,7 @@ class _FailingLake(Lake):
         self.failed = False
 
     def publish_table(self, table: str, drafts: Sequence[Draft]) -> None:
+        """Publish as usual until the outage."""
         if table == "receipts" and any(draft.heights.last >= self.fails_at for draft in drafts):
             self.failed = True
             raise _Outage(f"rehearsed outage before the receipts of height {self.fails_at}")
@@ -87,8 +88,6 @@ def rehearse_schedule(
         F.col("batches_written") > 0, F.sequence(F.col("before") + batch_size, "saved_height", F.lit(batch_size))
     )
     written = log.withColumn("range_end", F.explode_outer(batch_ends)).join(lake.contents(), "range_end", "left")
-    return (
-        written.groupBy(F.timestamp_seconds("run").alias("run_time"), "batches_written", "saved_height", "waiting_blocks")
-        .agg(*rows_per_table())
-        .select("run_time", "batches_written", *ROW_COUNTS.values(), "saved_height", "waiting_blocks")
-    )
+    per_run = written.groupBy(*log.columns).agg(*rows_per_table())
+    run_time = F.timestamp_seconds("run").alias("run_time")
+    return per_run.select(run_time, "batches_written", *ROW_COUNTS.values(), "saved_height", "waiting_blocks")

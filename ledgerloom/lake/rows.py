@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,40 +44,57 @@ NESTED_FIELDS = (
 )
 
 _RECEIPT_BYTES = ("asset_id", "digest", "nonce", "recipient", "sender", "sub_id")
+_RECEIPT_NUMBERS = ("amount", "gas", "gas_used", "param1", "param2", "val", "ptr", "len", "ra", "rb", "rc", "rd")
 
 
-def header_columns() -> dict[str, ColumnOrName]:
-    """The columns that a block row takes from its header."""
+def block_rows(blocks: DataFrame) -> DataFrame:
+    """One row per block. It counts the transactions that are present, whatever the header declares."""
+    return conform(blocks.select(*_block_columns()), TABLES["blocks"].schema)
+
+
+def transaction_rows(blocks: DataFrame) -> DataFrame:
+    """One row per transaction that has a status, with its block's details in front."""
+    paired = unnest.transactions(blocks, *unnest.PLAIN_FIELDS, *NESTED_FIELDS)
+    return conform(paired.select(*_transaction_columns()), TABLES["transactions"].schema)
+
+
+def receipt_rows(blocks: DataFrame) -> DataFrame:
+    """One row per receipt, with its block's details. An unknown script result fails the job."""
+    return conform(unnest.receipts(blocks).select(*_receipt_columns()), TABLES["receipts"].schema)
+
+
+def lake_rows(blocks: DataFrame) -> dict[str, DataFrame]:
+    """The rows of all three tables. Each reads its own columns of the blocks, so none is cached."""
     return {
-        "height": "height",
-        "time": tai64_to_unix("header.tai64"),
-        **camel_case({name: f"header.{name}" for name in _HEADER_COPIED}),
+        "blocks": block_rows(blocks),
+        "transactions": transaction_rows(blocks),
+        "receipts": receipt_rows(blocks),
     }
 
 
-def block_rows(blocks: DataFrame) -> DataFrame:
-    """One row per block. It counts the transactions that are present, whatever the header declares."""
-    columns = named(
-        **header_columns(),
+# Building the wide projections takes longer than writing a small batch, so a stream does it only once.
+@cache
+def _block_columns() -> list[Column]:
+    return named(
+        height="height",
+        time=tai64_to_unix("header.tai64"),
+        **camel_case({name: f"header.{name}" for name in _HEADER_COPIED}),
         transactionsCount=list_length("transactions.type"),
         consensusType="consensus.type",
         poaConsensusDataSignature=F.when(F.col("consensus.type") != "Genesis", F.col("consensus.signature")),
         producer="producer",
     )
-    return conform(blocks.select(*columns), TABLES["blocks"].schema)
 
 
-def transaction_rows(blocks: DataFrame) -> DataFrame:
-    """One row per transaction that has a status, with its block's details in front."""
-    paired = unnest.transactions(blocks, *unnest.PLAIN_FIELDS, *NESTED_FIELDS)
-    columns = named(**plain_columns(), **nested_columns(), inputs=typed_inputs(), outputs=typed_outputs())
-    return conform(paired.select(*columns), TABLES["transactions"].schema)
+@cache
+def _transaction_columns() -> list[Column]:
+    return named(**plain_columns(), **nested_columns(), inputs=typed_inputs(), outputs=typed_outputs())
 
 
-def receipt_rows(blocks: DataFrame) -> DataFrame:
-    """One row per receipt, with its block's details. An unknown script result fails the job."""
+@cache
+def _receipt_columns() -> list[Column]:
     kind = F.col("type")
-    columns = named(
+    return named(
         blockTime="block_seconds",
         blockHeight="block_height",
         blockVersion="block_version",
@@ -94,19 +112,9 @@ def receipt_rows(blocks: DataFrame) -> DataFrame:
         reasonInstruction="instruction",
         result=F.when(kind == "script_result", script_result_code("result", "failure_code")),
         **camel_case({name: name for name in _RECEIPT_BYTES}),
-        **camel_case({name: wrap_u64(name) for name in unnest.RECEIPT_NUMBERS}),
+        **camel_case({name: wrap_u64(name) for name in _RECEIPT_NUMBERS}),
         **{"is": wrap_u64("instr_start")},
     )
-    return conform(unnest.receipts(blocks).select(*columns), TABLES["receipts"].schema)
-
-
-def lake_rows(blocks: DataFrame) -> dict[str, DataFrame]:
-    """The rows of all three tables. Each reads its own columns of the blocks, so none is cached."""
-    return {
-        "blocks": block_rows(blocks),
-        "transactions": transaction_rows(blocks),
-        "receipts": receipt_rows(blocks),
-    }
 
 
 def plain_columns() -> dict[str, ColumnOrName]:

@@ -16,8 +16,10 @@ from ledgerloom.lake.store import Draft, Lake, covering
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.halving import final_pieces, halving_tree
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, number_bucket, row_numbers, running
-from ledgerloom.plans.lineage import Counted, checkpoint, checkpoint_measured
+from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, usual_file_bytes
 
@@ -57,7 +59,7 @@ def export_by_estimated_size(
     )
     limit = recode("table_name", {table: limit_for(totals[table]) for table in TABLES})
     pieces = checkpoint(_pieces(weights, totals["count"], limit))
-    ranges = checkpoint(_range_of_each_height(weights, pieces))
+    ranges = measure(_range_of_each_height(weights, pieces))
     rows = lake_rows(blocks)
 
     with lake.staging() as staging:
@@ -65,8 +67,8 @@ def export_by_estimated_size(
         def draft(table: str) -> list[Draft]:
             own = F.col("table_name") == table
             height = TABLES[table].height
-            own_ranges = ranges.where(own).select(F.col("height").alias(height), "range_start", "range_end")
-            ranged = rows[table].join(Counted(own_ranges, totals["count"]).join_side(), height)
+            own_ranges = ranges.rows.where(own).select(F.col("height").alias(height), "range_start", "range_end")
+            ranged = lookup(rows[table], ranges.narrowed(own_ranges), [height])
             empty = pieces.where(own & (F.col("row_count") == 0)).select("first_height", "last_height")
             return covering(lake.draft(table, ranged, staging), map(HeightRange._make, empty.collect()))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import NAME_PATTERN, HeightRange
+from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, HeightRange
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.parallel import for_each
@@ -26,7 +26,6 @@ NETWORKS = ("mainnet", "testnet", "devnet", "local")
 NETWORK_ALIASES = {"staging": "devnet"}
 MARKER = "metadata/latest_block_height.txt"
 
-RANGE_COLUMNS = ("range_start", "range_end")
 ROW_COUNTS = {"blocks": "block_rows", "transactions": "transaction_rows", "receipts": "receipt_rows"}
 _RANGE_SCHEMA = "range_start BIGINT, range_end BIGINT"
 
@@ -150,13 +149,8 @@ class Lake:
     def draft(self, table: str, rows: DataFrame, staging: str) -> list[Draft]:
         """Write one file in canonical order for every range among the rows."""
         folder = f"{staging}/{table}-{uuid.uuid4().hex}"
-        ordered = rows.repartition(*RANGE_COLUMNS).sortWithinPartitions(*RANGE_COLUMNS, *TABLES[table].order)
-        self.format.writer(ordered).partitionBy(*RANGE_COLUMNS).save(folder)
-        drafts = []
-        for path, size_bytes in self._files.glob(f"{folder}/*/*/part-*"):
-            first, last = (int(level.partition("=")[2]) for level in path.split("/")[-3:-1])
-            drafts.append(Draft(HeightRange(first, last), path, size_bytes))
-        return drafts
+        written = self.format.write_groups(rows, RANGE_COLUMNS, TABLES[table].order, folder)
+        return [Draft(HeightRange(*map(int, heights)), *file) for heights, file in written.items()]
 
     def draft_all(self, tables: Mapping[str, DataFrame], staging: str) -> dict[str, list[Draft]]:
         """Draft several tables side by side, each covering every range that any of them has rows in."""
@@ -179,16 +173,11 @@ class Lake:
 
     def publish_table(self, table: str, drafts: Sequence[Draft]) -> None:
         """Give one table's drafts their final names."""
-        empty_file = b"" if all(draft.path for draft in drafts) else self._empty_file(table)
-
-        def put(draft: Draft) -> None:
-            target = f"{self.folder}/{table}/{self._file_name(draft.heights)}"
-            if draft.path:
-                self._files.put(draft.path, target)
-            else:
-                self._files.write_small(target, empty_file)
-
-        for_each(self.spark, put, drafts)
+        targets = {draft: f"{self.folder}/{table}/{self._file_name(draft.heights)}" for draft in drafts}
+        self._files.put_all({draft.path: target for draft, target in targets.items() if draft.path})
+        if without_rows := [target for draft, target in targets.items() if not draft.path]:
+            content = self._empty_file(table)
+            for_each(self.spark, lambda target: self._files.write_small(target, content), without_rows)
 
     def _file_name(self, heights: HeightRange) -> str:
         return f"{heights.name}.{self.format.extension}"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import joined, named, or_empty_list, record
+from ledgerloom.operators.grouping import one_per_key
 from ledgerloom.sources.history import PLACES, TRANSACTION_CHILDREN, History
 from ledgerloom.vocabulary import BASE_ASSET_HEX
 
@@ -16,11 +17,11 @@ def assemble_envelopes(history: History, chain_id: int = 0, namespace: str | Non
     Lists are in chain order and never null. Rows whose block or transaction is missing are left out. No
     group is larger than a block, which had to fit in one message to be delivered at all.
     """
-    transactions = history.stored("transactions").dropDuplicates(["tx_id"])
+    transactions = one_per_key(history.stored("transactions"), ["tx_id"])
     for table in TRANSACTION_CHILDREN:
         transactions = _nest(transactions, history.stored(table), "tx_id", table, order=PLACES[table][-1:])
 
-    blocks = history.stored("blocks").dropDuplicates(["block_height"])
+    blocks = one_per_key(history.stored("blocks"), ["block_height"])
     envelopes = blocks.select("block_height", F.struct("*").alias("block"))
     envelopes = _nest(envelopes, transactions, "block_height", "transactions", order=("tx_index", "tx_id"))
     envelopes = _nest(envelopes, history.stored("messages"), "block_height", "messages", order=("message_index",))

@@ -19,7 +19,8 @@ from ledgerloom.lookups.blocks import HISTORY_LIMIT, tip_height
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import rank_among
-from ledgerloom.plans.lineage import checkpoint, checkpoint_counted
+from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import PLACES, History
 
 # The fields by which each table can be asked for.
@@ -63,10 +64,10 @@ def pages(requests: DataFrame, history: History, entities: Sequence[str] = tuple
     size = F.least("page_size", F.lit(MAX_PAGE_SIZE))
     wanted = (
         starts.where(size >= 1)
-        .select("request_id", *_KEY, "rank", F.explode(F.sequence(F.lit(1), size)).alias("page_position"))
+        .withColumn("page_position", F.explode(F.sequence(F.lit(1), size)))
         .withColumn("rank", F.col("rank") + F.col("page_position"))
     )
-    return lookup(wanted, entries, [*_KEY, "rank"]).select(
+    return lookup(wanted, entries, ["rank", "key_id"]).select(
         "request_id", "page_position", "entity", "tx_id", cursor(*_PLACE).alias("cursor")
     )
 
@@ -74,9 +75,9 @@ def pages(requests: DataFrame, history: History, entities: Sequence[str] = tuple
 def backlog(requests: DataFrame, history: History) -> DataFrame:
     """Each request's verdict and, if it is acceptable, the number and heights of the rows after its cursor."""
     entries, starts = _ranked(requests, history, tuple(INDEXED_FIELDS))
-    ends = entries.groupBy(*_KEY).agg(*named(last_rank=F.max("rank"), last_height=F.max("height")))
-    next_rows = lookup(starts.withColumn("rank", F.col("rank") + 1), entries, [*_KEY, "rank"])
-    remaining = lookup(next_rows, ends, _KEY).select(
+    ends = entries.groupBy("key_id").agg(*named(last_rank=F.max("rank"), last_height=F.max("height")))
+    next_rows = lookup(starts.withColumn("rank", F.col("rank") + 1), entries, ["rank", "key_id"])
+    remaining = lookup(next_rows, ends, ["key_id"]).select(
         "request_id", *named(remaining=F.expr("last_rank - rank + 1"), first_height="height"), "last_height"
     )
     return (
@@ -93,21 +94,22 @@ def backlog(requests: DataFrame, history: History) -> DataFrame:
 
 
 def _ranked(requests: DataFrame, history: History, entities: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows under the requested keys with their rank, and each request with the rank at its cursor."""
+    """The rows under the requested keys with their rank, and each request with the rank at its cursor.
+
+    Keys are replaced by a number, `key_id`, which keeps the ranked rows narrow and cheap to compare.
+    """
     accepted = screen(requests.where(F.col("entity").isin(*entities))).where("verdict = 'ok'")
-    probes = accepted.select("request_id", "page_size", *_KEY, _start(tip_height(history)).alias("start"))
-    probes = probes.withColumns({name: F.get("start", at) for at, name in enumerate(_PLACE)}).drop("start")
+    keys = measure(accepted.select(*_KEY).distinct().withColumn("key_id", F.monotonically_increasing_id()))
 
-    # Hashes have a fixed size, and a row that passes by collision is merely ranked in vain.
-    key_hash = F.xxhash64(*_KEY)
-    requested = checkpoint_counted(accepted.select(key_hash.alias("requested")).distinct())
-    rows = union_all(_index_entries(history, entity) for entity in entities)
-    rows = rows.join(requested.join_side(), key_hash == F.col("requested"), "left_semi").distinct()
+    probes = lookup(accepted, keys, _KEY).withColumn("start", _start(tip_height(history)))
+    start = [F.get("start", at).alias(name) for at, name in enumerate(_PLACE)]
+    probes = probes.select("request_id", "entity", "page_size", "key_id", *start)
+    rows = lookup(union_all(_index_entries(history, entity) for entity in entities), keys, _KEY).drop(*_KEY)
 
-    ranked = checkpoint(rank_among(rows, probes, [*_KEY, *_PLACE], ties=["tx_id", "request_id"]))
+    ranked = checkpoint(rank_among(rows.distinct(), probes, ["key_id", *_PLACE], ties=["tx_id", "request_id"]))
     return (
-        ranked.where("NOT is_probe").select(*_KEY, *_PLACE, "tx_id", "rank"),
-        ranked.where("is_probe").select("request_id", "page_size", *_KEY, "rank"),
+        ranked.where("NOT is_probe").select("key_id", *_PLACE, "tx_id", "rank"),
+        ranked.where("is_probe").select("request_id", "entity", "page_size", "key_id", "rank"),
     )
 
 
@@ -140,7 +142,8 @@ def time_filter_counts(requests: DataFrame, history: History) -> DataFrame:
     within two days of the request. Requests without a plausible time are not `valid` and get no counts.
     """
     seconds = parse_signed(query_parameter("query_string", "timestamp"))
-    parsed = requests.withColumn("from_time", F.timestamp_seconds(F.when(seconds.between(*_PLAUSIBLE_SECONDS), seconds)))
+    plausible = F.when(seconds.between(*_PLAUSIBLE_SECONDS), seconds)
+    parsed = requests.withColumn("from_time", F.timestamp_seconds(plausible))
     parsed = parsed.withColumns({"valid": F.isnotnull("from_time"), "until_time": shift("from_time", 1, "hours")})
 
     # Each count is a difference of two "blocks up to this microsecond".

@@ -9,8 +9,9 @@ m AS (
 SELECT block_height, producer_address, b.block_time, count(tx_id) AS transaction_count,
     coalesce(sum(i.n), 0)::BIGINT AS input_count, coalesce(sum(o.n), 0)::BIGINT AS output_count,
     coalesce(sum(r.n), 0)::BIGINT AS receipt_count, coalesce(m.n, 0) AS message_count,
-    coalesce(string_agg(type || concat('(', i.types, '|', o.types, '|', r.types, ')'), ';' ORDER BY tx_index, tx_id), '')
-        AS outline,
+    coalesce(
+        string_agg(type || concat('(', i.types, '|', o.types, '|', r.types, ')'), ';' ORDER BY tx_index, tx_id), ''
+    ) AS outline,
     coalesce(m.types, '') AS message_types
 FROM blocks b LEFT JOIN m USING (block_height) LEFT JOIN transactions USING (block_height)
 LEFT JOIN i USING (tx_id) LEFT JOIN o USING (tx_id) LEFT JOIN r USING (tx_id)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, record
-from ledgerloom.operators.grouping import union_all
+from ledgerloom.operators.grouping import least_by
 from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import Measured, measure, row_bytes
 from ledgerloom.plans.iteration import PassTable
-from ledgerloom.plans.lineage import Counted, checkpoint, checkpoint_counted, checkpoint_measured
+from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,14 +61,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     steps = _skip_chains(into_others.distinct().withColumn("length", F.lit(1).cast("long")))
 
     offers = sources.select("node", *named(hops=F.lit(0).cast("long"), source="node", improved=F.lit(True)))
+    improved = {"row_count": F.count_if("improved"), "size_bytes": F.sum(F.when(F.col("improved"), row_bytes(offers)))}
     while True:
         # On a tie the settled label wins, because False sorts first.
-        best = offers.groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
-        labels, measured = checkpoint_measured(best.select("node", "best.*"), improved=F.count_if("improved"))
-        if not measured["improved"]:
+        labels, measured = checkpoint_measured(least_by(offers, ["node"], ["hops", "source", "improved"]), **improved)
+        frontier = Measured(labels.where("improved").withColumnRenamed("node", "src"), **measured)
+        if not frontier.row_count:
             return labels.drop("improved")
-        frontier = Counted(labels.where("improved").withColumnRenamed("node", "src"), measured["improved"])
-        reached = steps.join(frontier.join_side(), "src").select(
+        reached = lookup(steps, frontier, ["src"]).select(
             *named(node="dst", hops=F.col("hops") + F.col("length")), "source", "improved"
         )
         offers = labels.withColumn("improved", F.lit(False)).unionByName(reached)
@@ -104,23 +105,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = checkpoint(edges)
     ends = F.array(record(node="src", leaving="weight"), record(node="dst", leaving=F.lit(None)))
-    nodes = checkpoint_counted(
+    nodes = measure(
         edges.select(F.inline(ends))
         .groupBy("node")
         .agg(*named(in_degree=F.count_if(F.isnull("leaving")), out_degree=F.count("leaving"), leaving=F.sum("leaving")))
     )
-    totals = Counted(nodes.rows.select(F.col("node").alias("src"), "leaving"), nodes.size)
-    shares = checkpoint(
-        edges.join(totals.join_side(), "src").select("src", "dst", F.expr("weight / leaving").alias("share"))
-    )
+    totals = nodes.narrowed(nodes.rows.selectExpr("node AS src", "leaving"))
+    shares = checkpoint(lookup(edges, totals, ["src"]).selectExpr("src", "dst", "weight / leaving AS share"))
 
-    node_count = max(nodes.size, 1)
+    node_count = max(nodes.row_count, 1)
     common = 1 / node_count
     inflows = nodes.rows.select("node", F.lit(0.0).alias("inflow"))
     for _ in range(iterations):
-        known = Counted(inflows.toDF("src", "inflow"), nodes.size)
+        known = nodes.narrowed(inflows.toDF("src", "inflow"))
         flowing = (or_zero("inflow") + common) * F.col("share") * damping
-        arriving = shares.join(known.join_side(), "src", "left").groupBy(F.col("dst").alias("node"))
+        arriving = lookup(shares, known, ["src"], "left").groupBy(F.col("dst").alias("node"))
         inflows, measured = checkpoint_measured(
             arriving.agg(F.sum(flowing).alias("inflow")), flowed=or_zero(F.sum("inflow"))
         )

@@ -21,18 +21,21 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each key's identical rows, partitioned by the key. On wide rows this far outruns `dropDuplicates`."""
+    return _pick(rows, keys, F.first)
+
+
 def least_by(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of every key. Unlike a ranking window, this never gathers a key's rows in one task."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, lambda row: F.min_by(row, F.struct(*order)))
 
 
 def greatest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The last row of every key. See `least_by`."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)))
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], choose: Callable[..., Column]
-) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(choose(others).alias("_row")).select(*keys, "_row.*")

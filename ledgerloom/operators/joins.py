@@ -7,15 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.broadcast import Measured
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, in a shape that lets Spark split hot keys over tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A table that was just grouped by the join key breaks the
     first condition and a later grouping by it the second, so a hot key would silently stay in one task.
     Joining on a hash of the key as well changes no result but gives the join a shuffle of its own.
+
+    A table that was measured to be small is broadcast instead, and the rows are not shuffled at all.
     """
+    if isinstance(table, Measured):
+        if table.is_small:
+            return rows.join(table.join_side(), list(keys), how)
+        table = table.join_side()
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

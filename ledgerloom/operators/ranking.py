@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.grouping import union_all
-from ledgerloom.operators.running import Running, even_slices, running
+from ledgerloom.operators.running import Running, running_in_slices
 
 
 def rank_among(rows: DataFrame, probes: DataFrame, order: Sequence[str], ties: Sequence[str]) -> DataFrame:
@@ -19,6 +19,5 @@ def rank_among(rows: DataFrame, probes: DataFrame, order: Sequence[str], ties: S
     `ties` orders what is equal otherwise, and lets a crowd of equal probes or rows spread over tasks.
     """
     merged = union_all([rows.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True))])
-    full_order = [*order, "is_probe", *ties]
     counted = Running(F.sum, (~F.col("is_probe")).cast("long"))
-    return running(even_slices(merged, full_order), order=full_order, bucket=F.col("slice"), rank=counted).drop("slice")
+    return running_in_slices(merged, order=[*order, "is_probe", *ties], rank=counted)

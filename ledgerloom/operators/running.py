@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, as_column, or_zero
 from ledgerloom.operators.grouping import union_all
-from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.plans.lineage import checkpoint_measured
 
 BUCKET_BITS = 14
 
@@ -34,21 +34,13 @@ def number_bucket(number: ColumnOrName) -> Column:
     return F.shiftright(number, BUCKET_BITS)
 
 
-def even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `slice`, a bucket for any order over the whole table that is even whatever the values are.
-
-    The slices are the partitions of a range shuffle. Their bounds are sampled, which is why they are fixed
-    by a checkpoint before anything depends on them.
-    """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-
-
 def running(
     rows: DataFrame,
     *,
     keys: Sequence[str] = (),
     order: Sequence[ColumnOrName],
     bucket: Column | None,
+    bucket_count: int | None = None,
     descending: bool = False,
     **totals: Running,
 ) -> DataFrame:
@@ -56,6 +48,7 @@ def running(
 
     `bucket` must never decrease along the order. Pass None only where the rows of a key are known to be
     few; that is a plain window. With buckets the rows are read twice, so checkpoint costly ones first.
+    If the buckets are numbered from 0, their `bucket_count` gives each a task of its own.
     """
     direction = F.desc if descending else F.asc
     ordering = [direction(column) for column in order]
@@ -75,6 +68,8 @@ def running(
             .withColumns({term: value.over(earlier) for term, value in combined.items()})
         )
         prepared = union_all([prepared, openings])
+        if bucket_count is not None:
+            prepared = prepared.repartitionById(bucket_count, "_bucket")
         window = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("_real"), *ordering)
 
     accumulated = prepared.withColumns(
@@ -90,6 +85,18 @@ def running(
     return accumulated.drop(*terms.values())
 
 
+def running_in_slices(rows: DataFrame, *, order: Sequence[str], **totals: Running) -> DataFrame:
+    """Like `running` over the whole table, for orders that offer no bucket of bounded size.
+
+    The buckets are the partitions of a range shuffle, so they are even whatever the values are. Their
+    bounds are sampled, which is why they are fixed by a checkpoint before anything depends on them.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = checkpoint_measured(ranged, last=or_zero(F.max("_slice")))
+    accumulated = running(sliced, order=order, bucket=F.col("_slice"), bucket_count=measured["last"] + 1, **totals)
+    return accumulated.drop("_slice")
+
+
 def row_numbers(rows: DataFrame, name: str, *, order: Sequence[ColumnOrName], bucket: Column) -> DataFrame:
     """Number all rows from 0 along an order."""
     counted = running(rows, order=order, bucket=bucket, **{name: Running(F.sum, F.lit(1), inclusive=False)})

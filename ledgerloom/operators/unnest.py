@@ -43,9 +43,6 @@ PLAIN_FIELDS = (
     *TRANSACTION_LISTS,
 )
 
-# A receipt's unsigned 64-bit fields that every stored form keeps under their own names.
-RECEIPT_NUMBERS = ("amount", "gas", "gas_used", "param1", "param2", "val", "ptr", "len", "ra", "rb", "rc", "rd")
-
 # Fields that a transaction takes from its status.
 _STATUS_FIELDS = {"tx_id": "statuses.id", "result": "statuses.result", "receipts": "statuses.receipts"}
 _MESSAGE_EVENTS = {"message_imported": "imported", "message_consumed": "consumed"}

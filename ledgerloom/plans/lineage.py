@@ -9,13 +9,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-# Rows of a few ids and numbers each; this many stay near 100 MB.
-BROADCAST_ROWS = 500_000
+from ledgerloom.functions.columns import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,27 +42,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, object]]:
     """Checkpoint the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = checkpoint(rows.observe(observation, *named(**measures)))
     return stored, observation.get
 
 
-class Counted(NamedTuple):
-    """Narrow rows whose number is known, so that a join can choose its strategy from a fact."""
-
-    rows: DataFrame
-    size: int
-
-    def join_side(self, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-        """The rows marked for broadcast if they are few enough; otherwise they join by shuffle."""
-        return F.broadcast(self.rows) if self.size <= broadcast_rows else self.rows.hint("merge")
-
-
-def checkpoint_counted(rows: DataFrame) -> Counted:
-    """Checkpoint the rows and count them in the same pass."""
-    stored, measured = checkpoint_measured(rows, size=F.count("*"))
-    return Counted(stored, measured["size"])
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions read them. Lost parts are recomputed."""

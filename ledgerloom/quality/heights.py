@@ -1,15 +1,15 @@
-"""Checks of the sequence of heights: holes in it, and the order in which it arrived."""
+"""Checks of the sequence of heights: holes in it, the order in which it arrived, and its times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, record
-from ledgerloom.operators.grouping import union_all
-from ledgerloom.operators.running import Running, even_slices, number_bucket, running
+from ledgerloom.functions.columns import named, names_where, record
+from ledgerloom.operators.grouping import union_all, union_labelled
+from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
 from ledgerloom.plans.lineage import checkpoint
-from ledgerloom.sources.history import History
+from ledgerloom.sources.history import TABLES, History
 
 
 def height_gaps(history: History, deliveries: DataFrame) -> DataFrame:
@@ -56,10 +56,7 @@ def arrival_order(deliveries: DataFrame) -> DataFrame:
     """Per height: how often and how late it arrived, and how long an in-order consumer had to hold it."""
     blocks = deliveries.groupBy("height").agg(*named(deliveries=F.count("*"), received_at=F.min("received_at")))
     # Blocks that arrive together are taken in height order, so they do not count as overtaking each other.
-    by_arrival = ["received_at", "height"]
-    overtaken = running(
-        even_slices(blocks, by_arrival), order=by_arrival, bucket=F.col("slice"), highest=Running(F.max, "height")
-    )
+    overtaken = running_in_slices(blocks, order=["received_at", "height"], highest=Running(F.max, "height"))
     chained = running(
         checkpoint(overtaken),
         order=["height"],
@@ -78,3 +75,25 @@ def arrival_order(deliveries: DataFrame) -> DataFrame:
         wait_ms=F.floor((F.unix_micros(releasable_at) - F.unix_micros("received_at")) / 1000),
     )
     return chained.select("height", "deliveries", *columns)
+
+
+def time_problems(history: History) -> DataFrame:
+    """Per table and height, the rows whose times cannot be right.
+
+    `steps_back`: a block is older than its predecessor although the chain did not restart there.
+    `differs_from_block`: a row has another block time than its block. `loaded_early`: it was loaded before
+    its own block time.
+    """
+    tables = {table: history.rows(table, "block_height", "block_time", "created_at") for table in TABLES}
+    rows = union_labelled(tables, "table_name").withColumn("early", F.expr("created_at < block_time"))
+    timed = rows.groupBy("table_name", "block_height", "block_time", "early").count()
+    blocks = history.rows("blocks", "block_time", "consensus_type")
+    previous = blocks.selectExpr("block_height + 1 AS block_height", "block_time AS previous_time")
+    chain = blocks.withColumnRenamed("block_time", "own_time").join(previous, "block_height", "left")
+    problems = {
+        "steps_back": F.expr("table_name = 'blocks' AND consensus_type != 'genesis' AND own_time < previous_time"),
+        "differs_from_block": F.expr("block_time != own_time"),
+        "loaded_early": F.col("early"),
+    }
+    found = timed.join(chain, "block_height", "left").withColumn("problem", F.explode(names_where(problems)))
+    return found.groupBy("table_name", "block_height", "problem").agg(F.sum("count").alias("row_count"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.lake.rows import lake_rows
 from ledgerloom.quality import heights, relations, spends, values
+from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import BLOCK_FEED
 
@@ -53,3 +55,18 @@ def check_feed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin inputs that do not agree with the coins they spend."""
     return spends.spend_problems(History.read(spark, data_dir))
+
+
+def check_value_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that pay out more of an asset than their stored inputs bring."""
+    return spends.unfunded_outputs(History.read(spark, data_dir))
+
+
+def check_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block times that step back, differ from their block's or lie after the load."""
+    return heights.time_problems(History.read(spark, data_dir))
+
+
+def check_byte_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ids, roots and signatures that the feed would put in the lake have the right length."""
+    return values.byte_lengths(lake_rows(read_blocks(spark, data_dir)))

@@ -74,7 +74,7 @@ def history_count_mismatches(history: History) -> DataFrame:
 
     withdrawals = history.typed("receipts", "message_out", "block_height")
     checks = {
-        "block_transactions": compare(blocks, "header_transactions_count", history.rows("transactions", "block_height")),
+        "block_transactions": compare(blocks, "header_transactions_count", transactions),
         "block_messages": compare(blocks, "header_message_receipt_count", withdrawals),
         "transaction_inputs": compare(transactions, "inputs_count", history.rows("inputs", "tx_id")),
         "transaction_outputs": compare(transactions, "outputs_count", history.rows("outputs", "tx_id")),

@@ -1,4 +1,4 @@
-"""Audit coin inputs against the outputs that they claim to spend."""
+"""Audit spending: coin inputs against the outputs they claim, and outputs against the inputs that fund them."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import utxo_id
-from ledgerloom.functions.columns import named, record
+from ledgerloom.functions.columns import named, names_where, record
+from ledgerloom.functions.integers import total, unsigned
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.history import PLACES, History
-from ledgerloom.vocabulary import COIN_OUTPUT_TYPES
+from ledgerloom.vocabulary import BASE_ASSET_HEX, COIN_OUTPUT_TYPES
 
 
 def spend_problems(history: History) -> DataFrame:
@@ -42,7 +43,24 @@ def spend_problems(history: History) -> DataFrame:
         "spent_early": transaction <= F.col("made_in"),
         "mismatch": F.struct("amount", "asset_id", "owner_id") != F.col("worth"),
     }
-    found = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items()))).alias("problem")
+    found = F.explode(names_where(problems)).alias("problem")
     inputs = history.typed("inputs", "coin", *PLACES["inputs"], "utxo_id", "amount", "asset_id", "owner_id")
     checked = lookup(inputs, coins, ["utxo_id"], "left")
-    return checked.select("tx_id", "input_index", found, "block_height", "utxo_id").dropna(subset="problem")
+    return checked.select("tx_id", "input_index", found, "block_height", "utxo_id")
+
+
+def unfunded_outputs(history: History) -> DataFrame:
+    """Transactions whose coin and change outputs hold more of an asset than their inputs brought.
+
+    The chain allows no such transaction, so each points at lost or damaged rows. Variable outputs are paid
+    by contracts and do not count.
+    """
+    amount = unsigned("amount")
+    asset = F.when(F.col("type") == "message", BASE_ASSET_HEX).otherwise(F.col("asset_id"))
+    inputs = history.typed("inputs", ("coin", "message"), "type", "asset_id", "amount")
+    outputs = history.typed("outputs", ("coin", "change"), "block_height", "asset_id", "amount")
+    movements = union_all(
+        [inputs.withColumns({"asset_id": asset, "brought": amount}), outputs.withColumn("paid_out", amount)]
+    )
+    measures = named(block_height=F.min("block_height"), brought=total("brought"), paid_out=total("paid_out"))
+    return movements.groupBy("tx_id", "asset_id").agg(*measures).where("asset_id IS NOT NULL AND paid_out > brought")

@@ -21,7 +21,8 @@ stored (table_name, column_name, bad_value, block_height, allowed) AS (
 ),
 outside AS (
     SELECT *, regexp_replace(bad_value, '([a-z])([A-Z])', '\1_\2', 'g') AS parted,
-        lower(if(table_name = 'messages', bad_value, trim(regexp_replace(parted, '[ _-]+', '_', 'g'), '_'))) AS respelled
+        trim(regexp_replace(parted, '[ _-]+', '_', 'g'), '_') AS snake_cased,
+        lower(if(table_name = 'messages', bad_value, snake_cased)) AS respelled
     FROM stored WHERE NOT list_contains(allowed, bad_value)
 )
 SELECT table_name, column_name, bad_value, count(*) AS row_count, min(block_height) AS first_height,

@@ -5,6 +5,7 @@ Each reduces a row to its findings before copies are dropped, so only keys and f
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from ledgerloom import vocabulary
 from ledgerloom.functions.binary import hex_digits
 from ledgerloom.functions.columns import matches, named, record
 from ledgerloom.functions.names import parse_message_type, parse_name
+from ledgerloom.lake import schema as lake_schema
 from ledgerloom.operators.grouping import union_all, union_labelled
 from ledgerloom.sources.history import TABLES, History
 from ledgerloom.vocabulary import ID_BYTES, SIGNATURE_BYTES, UTXO_ID_BYTES
@@ -57,6 +59,24 @@ HEX_SIZES = {
     "messages": {"sender": ID_BYTES, "nonce": ID_BYTES},
 }
 
+# The same for the lake's binary columns, whose files accept any length.
+BYTE_SIZES = {
+    "blocks": {
+        **dict.fromkeys(("id", "producer", "applicationHash", "prevRoot", "transactionsRoot"), ID_BYTES),
+        **dict.fromkeys(("eventInboxRoot", "messageOutboxRoot"), ID_BYTES),
+        "poaConsensusDataSignature": SIGNATURE_BYTES,
+    },
+    "transactions": dict.fromkeys(("id", "bytecodeRoot", "blobId", "mintAssetId", "receiptsRoot", "salt"), ID_BYTES),
+    "receipts": dict.fromkeys(
+        ("assetId", "contractId", "digest", "nonce", "recipient", "sender", "subId", "to"), ID_BYTES
+    ),
+}
+
+
+def _one_row_each(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    """Evaluate structs of aggregates in one pass and give each its own row, even for an empty table."""
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
 
 def _tally() -> list[Column]:
     return named(row_count=F.count("*"), first_height=F.min("block_height"))
@@ -77,8 +97,7 @@ def required_values(history: History) -> DataFrame:
             )
             for name in rule.columns
         ]
-        once = TABLES[table].once(flagged, "block_height", *rule.columns)
-        return once.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+        return _one_row_each(TABLES[table].once(flagged, "block_height", *rule.columns), findings)
 
     return union_labelled({table: check(table, rule) for table, rule in REQUIRED.items()}, "table_name")
 
@@ -113,10 +132,26 @@ def hex_values(history: History) -> DataFrame:
     """How many ids, addresses and signatures of each column earn each verdict of `hex_verdict`."""
 
     def check(table: str, sizes: dict[str, int]) -> DataFrame:
-        judged = {f"{name}_verdict": hex_verdict(name, size) for name, size in sizes.items()}
-        once = TABLES[table].once(history.stored(table).withColumns(judged), "block_height", *judged)
+        rated = {f"{name}_verdict": hex_verdict(name, size) for name, size in sizes.items()}
+        once = TABLES[table].once(history.stored(table).withColumns(rated), "block_height", *rated)
         findings = [record(column_name=F.lit(name), verdict=f"{name}_verdict") for name in sizes]
         return once.select(F.inline(F.array(*findings)), "block_height").dropna(subset="verdict")
 
     verdicts = union_labelled({table: check(table, sizes) for table, sizes in HEX_SIZES.items()}, "table_name")
     return verdicts.groupBy("table_name", "column_name", "verdict").agg(*_tally())
+
+
+def byte_lengths(lake_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each fixed-size binary column of lake rows, how many values it has and how many of another size."""
+
+    def check(table: str, sizes: dict[str, int]) -> DataFrame:
+        def finding(name: str) -> Column:
+            wrong = F.octet_length(name) != sizes[name]
+            first = F.min(F.when(wrong, F.col(lake_schema.TABLES[table].height)))
+            return record(
+                column_name=F.lit(name), checked_rows=F.count(name), wrong_rows=F.count_if(wrong), first_height=first
+            )
+
+        return _one_row_each(lake_tables[table], list(map(finding, sizes)))
+
+    return union_labelled({table: check(table, sizes) for table, sizes in BYTE_SIZES.items()}, "table_name")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero
 from ledgerloom.functions.cursors import cursor
-from ledgerloom.operators.running import Running, even_slices, number_bucket, running
-from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.operators.grouping import one_per_key
+from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
+from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.sizes import usual_file_bytes
 from ledgerloom.sources.history import PLACES, TABLES, History
 
@@ -33,14 +34,15 @@ def compact_receipts(history: History, folder: str, target_for: Callable[[int],
     """
     table = TABLES["receipts"]
     stored = history.stored("receipts")
-    weights = even_slices(table.once(stored.withColumn("weight", _weight()), *_PLACE, "weight"), _ORDER)
-    target = max(1, target_for(weights.agg(or_zero(F.sum("weight"))).first()[0]))
-    numbers = running(
-        weights, order=_ORDER, bucket=F.col("slice"), before=Running(F.sum, "weight", inclusive=False)
-    ).select(*table.key, F.expr(f"coalesce(before, 0) div {target}").alias("file_number"))
-
-    numbered = stored.dropDuplicates(table.key).join(numbers, list(table.key))
-    ordered = numbered.repartition("file_number").sortWithinPartitions("file_number", *_ORDER)
+    weighed = table.once(stored.withColumn("weight", _weight()), *_PLACE, "weight")
+    weights, measured = checkpoint_measured(weighed, total=or_zero(F.sum("weight")))
+    target = max(1, target_for(measured["total"]))
+    offsets = running_in_slices(weights, order=_ORDER, before=Running(F.sum, "weight", inclusive=False))
+    numbers = offsets.selectExpr(*table.key, f"coalesce(before, 0) div {target} AS file_number")
+
+    numbered = one_per_key(stored, table.key).join(numbers, list(table.key))
+    one_task_each = numbered.repartitionById(measured["total"] // target + 1, F.col("file_number").cast("int"))
+    ordered = one_task_each.sortWithinPartitions("file_number", *_ORDER)
     ordered.write.partitionBy("file_number").parquet(folder)
     return stored.sparkSession.read.schema(ordered.schema).parquet(folder)
 

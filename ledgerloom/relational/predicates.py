@@ -11,7 +11,8 @@ from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import row_numbers
-from ledgerloom.plans.lineage import checkpoint, checkpoint_counted
+from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.relational.rows import located, stored_row
 from ledgerloom.sources.history import PLACES
 from ledgerloom.sources.keyed_table import KeyedTable
@@ -93,15 +94,12 @@ class PredicateRegister:
         uses = uses.dropna(subset="predicate_address")
         self._uses.merge(uses.select(*_USE_ORDER, "predicate_address"), lambda rows: rows.dropDuplicates(_USE_ORDER))
 
-        touched = checkpoint_counted(
-            uses.groupBy("predicate_address").agg(
-                F.min(F.struct(*_USE_ORDER, "block_time", "bytecode")).alias("first_use"),
-                F.lit(not initial).alias("inserted"),
-            )
+        first_uses = uses.groupBy("predicate_address").agg(
+            *named(first_use=F.min(F.struct(*_USE_ORDER, "block_time", "bytecode")), inserted=F.lit(not initial))
         )
+        touched = measure(first_uses, "predicate_address")
         counts = (
-            self._uses.read()
-            .join(touched.join_side(), "predicate_address", "left_semi")
+            lookup(self._uses.read(), touched, ["predicate_address"], "left_semi")
             .groupBy("predicate_address")
             .agg(F.count("*").alias("use_count"), F.max("block_height").alias("last_height"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named
-from ledgerloom.operators.grouping import union_labelled
+from ledgerloom.operators.grouping import one_per_key, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.lineage import checkpoint, scratch_folder
 from ledgerloom.plans.sizes import spread_file_bytes
@@ -128,12 +128,12 @@ def utxo_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UtxoTable(spark, scratch_folder(spark, "utxos"))
     table.merge(history.stored("inputs"), history.stored("outputs"))
     table.merge(rows.input_rows(blocks), rows.output_rows(blocks))
-    return table.read().drop("position", "block_time")
+    return table.read().drop("position", "cursor", "block_time")
 
 
 def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the status updates into the stored transactions; show what became of each status."""
-    transactions = History.read(spark, data_dir).stored("transactions").dropDuplicates(["tx_id"])
+    transactions = one_per_key(History.read(spark, data_dir).stored("transactions"), ["tx_id"])
     updates = STATUS_UPDATES.read(spark, data_dir)
     merged = write_merged_statuses(transactions, updates, scratch_folder(spark, "statuses"))
     columns = named(

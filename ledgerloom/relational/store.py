@@ -12,7 +12,8 @@ from ledgerloom.functions.binary import to_hex
 from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, union_all, union_labelled
-from ledgerloom.plans.lineage import cached
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.relational import children, predicates, rows
 from ledgerloom.sources import history
@@ -22,7 +23,7 @@ from ledgerloom.sources.tables import BLOCK_FEED, no_rows, read_or_empty
 # Tables are partitioned into segments of 2^16 heights.
 SEGMENT_BITS = 16
 
-_KEY_TYPES = {"tx_id": "STRING", "block_height": "BIGINT"}
+_KEY_TYPES = {"tx_id": "STRING", "block_height": "BIGINT", "loaded_whole": "BOOLEAN"}
 
 
 class _Table(NamedTuple):
@@ -31,7 +32,7 @@ class _Table(NamedTuple):
 
 
 _MAIN_BUILDERS = {
-    "blocks": rows.block_rows,
+    "blocks": lambda blocks: rows.block_rows(blocks).withColumn("loaded_whole", F.lit(True)),
     "transactions": rows.transaction_rows,
     "inputs": rows.input_rows,
     "outputs": rows.output_rows,
@@ -89,25 +90,33 @@ class HistoryStore:
         self._blocks_last(copy, list(_MAIN_BUILDERS))
 
     def load(self, blocks: DataFrame) -> None:
-        """Add distinct blocks with all their rows. A block's own row appears only after all the others."""
-        with cached(blocks):
-            heights = tuple(blocks.agg(F.min("height"), F.max("height")).first())
-            if heights[0] is None:
-                return
-            searched = heights if self._unique_ids else None
-            all_new = self._all_new(blocks, searched)
-
-            def add(table: str) -> None:
-                if table == "predicate_transactions":
-                    self._add_predicates(blocks)
-                build, key = self._tables[table]
-                built = _with_load_time(build(blocks))
-                if not all_new:
-                    once = least_by(built, key, _place(built))
-                    built = once.join(self._keys(table, searched), list(key), "left_anti")
-                self._append(table, built, regroup=not all_new)
-
-            self._blocks_last(add, list(self._tables))
+        """Add distinct blocks with all their rows.
+
+        A block's own row appears only after all the others, so it proves that the block was `loaded_whole`
+        and need not be looked at when it is delivered again. Every table reads the blocks anew, so cache
+        them unless they come straight from files.
+        """
+        heights = tuple(blocks.agg(F.min("height"), F.max("height")).first())
+        if heights[0] is None:
+            return
+        whole = self._keys("blocks", heights, "loaded_whole").where("loaded_whole").selectExpr("block_height AS height")
+        unfinished = lookup(blocks, measure(whole), ["height"], "left_anti")
+        if not unfinished.isEmpty():
+            self._load(unfinished, heights if self._unique_ids else None)
+
+    def _load(self, blocks: DataFrame, searched: tuple[int, int] | None) -> None:
+        all_new = self._all_new(blocks, searched)
+
+        def add(table: str) -> None:
+            if table == "predicate_transactions":
+                self._add_predicates(blocks)
+            build, key = self._tables[table]
+            built = _with_load_time(build(blocks))
+            if not all_new:
+                built = least_by(built, key, _place(built)).join(self._keys(table, searched), list(key), "left_anti")
+            self._append(table, built, regroup=not all_new)
+
+        self._blocks_last(add, list(self._tables))
 
     def _blocks_last(self, write: Callable[[str], None], tables: list[str]) -> None:
         for_each(self.spark, write, [table for table in tables if table != "blocks"])
@@ -115,19 +124,17 @@ class HistoryStore:
 
     def _all_new(self, blocks: DataFrame, heights: tuple[int, int] | None) -> bool:
         """Whether no id or height of the blocks is repeated or stored, so that rows can go straight to files."""
-        arriving = [
-            blocks.select(F.col("height").cast("string").alias("owner")),
-            unnest.transactions(blocks).select(to_hex("tx_id").alias("owner")),
-        ]
+        # Hashes keep this narrow, and a collision only sends the rows the careful way.
+        tx_ids = unnest.transactions(blocks).select(F.xxhash64(to_hex("tx_id")).alias("owner"))
+        owners = measure(tx_ids.union(blocks.select(F.xxhash64("height"))).groupBy("owner").count())
         stored = union_all(
-            self._keys(name, heights).select(F.col(table.key[0]).cast("string").alias("owner"))
+            self._keys(name, heights).select(F.xxhash64(table.key[0]).alias("owner"))
             for name, table in self._tables.items()
         )
-        owners = union_all(arriving).groupBy("owner").count()
-        return union_all([owners.where("count > 1"), stored.join(owners, "owner", "left_semi")]).count() == 0
+        return union_all([owners.rows.where("count > 1"), lookup(stored, owners, ["owner"], "left_semi")]).count() == 0
 
-    def _keys(self, table: str, heights: tuple[int, int] | None = None) -> DataFrame:
-        columns = dict.fromkeys([*self._tables[table].key, "block_height"])
+    def _keys(self, table: str, heights: tuple[int, int] | None = None, *others: str) -> DataFrame:
+        columns = dict.fromkeys([*self._tables[table].key, "block_height", *others])
         schema = ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns)
         stored = read_or_empty(self.spark, f"{self.folder}/{table}", f"{schema}, segment BIGINT")
         if heights is None:

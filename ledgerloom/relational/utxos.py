@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import utxo_id
 from ledgerloom.functions.columns import named
+from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators.grouping import greatest_by, union_all
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.vocabulary import COIN_OUTPUT_TYPES
@@ -56,8 +57,8 @@ class UtxoTable:
         self._table = KeyedTable(spark, folder, _SCHEMA, ("utxo_id",))
 
     def read(self) -> DataFrame:
-        """The current state of every coin."""
-        return self._table.read()
+        """The current state of every coin, with the `cursor` of the input or output that set it."""
+        return self._table.read().withColumn("cursor", cursor("block_height", "tx_index", "position"))
 
     def merge(self, inputs: DataFrame, outputs: DataFrame) -> None:
         """Insert the coins that the outputs make and update those that the inputs spend."""

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.lineage import checkpoint_counted
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.tables import BLOCK_FEED
 
-# A redelivered height is described by two longs, so many more of them fit in a broadcast than usual.
-BROADCAST_REDELIVERIES = 4_000_000
-
 
 def _identified(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("delivery_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
@@ -26,21 +23,21 @@ def stream_deliveries(spark: SparkSession, source: str, max_files: int | None =
     return _identified(BLOCK_FEED.stream(spark, source, max_files))
 
 
-def distinct_blocks(deliveries: DataFrame, broadcast_rows: int = BROADCAST_REDELIVERIES) -> DataFrame:
+def distinct_blocks(deliveries: DataFrame) -> DataFrame:
     """Keep one delivery of every height.
 
     Blocks are large and few are redelivered, so the repeats are found from the heights alone and then
     filtered out. The blocks themselves are shuffled only if too many heights repeat to broadcast them,
     and unlike `dropDuplicates` the filter lets nested column pruning reach the scan.
     """
-    repeated = checkpoint_counted(
+    repeated = measure(
         deliveries.groupBy(F.col("height").alias("repeated_height"))
         .agg(F.min("delivery_id").alias("kept_id"), F.count("*").alias("deliveries"))
         .where("deliveries > 1")
         .drop("deliveries")
     )
     surplus = F.expr("height = repeated_height AND delivery_id != kept_id")
-    return deliveries.join(repeated.join_side(broadcast_rows), surplus, "left_anti").drop("delivery_id")
+    return deliveries.join(repeated.join_side(), surplus, "left_anti").drop("delivery_id")
 
 
 def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

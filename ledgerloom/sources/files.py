@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+PUT_THREADS = 64
+
 
 class FileInfo(NamedTuple):
     """A file's full path and length."""
@@ -106,6 +109,11 @@ class Files:
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
             context.rename(source, destination, options)
 
+    def put_all(self, targets: Mapping[str, str]) -> None:
+        """`put` every draft at its target, many at a time, since an object store takes a while over each."""
+        with ThreadPoolExecutor(min(PUT_THREADS, len(targets) // 8 + 1)) as pool:
+            list(pool.map(self.put, targets, targets.values()))
+
     def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Make a folder with a new, unique name inside `parent`."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.grouping import greatest_by, union_all
-from ledgerloom.plans.lineage import Counted, checkpoint, checkpoint_counted
+from ledgerloom.plans.broadcast import Measured, measure
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import conform, no_rows
 
@@ -43,7 +44,7 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
 
-    def read(self, keys: Counted | None = None) -> DataFrame:
+    def read(self, keys: Measured | None = None) -> DataFrame:
         """The current row of every key, or only of the keys that occur in `keys`."""
         return self._current(self._change_sets(), keys)
 
@@ -66,11 +67,11 @@ class KeyedTable:
         if not self._change_sets():
             self.upsert(combine(rows))
             return
-        incoming = checkpoint_counted(combine(rows))
+        incoming = measure(combine(rows), *self.key)
         stored = checkpoint(self.read(incoming))
         merged = conform(combine(stored.unionByName(incoming.rows)), self.schema)
-        changed = checkpoint_counted(merged.subtract(stored))
-        if changed.size:
+        changed = measure(merged.subtract(stored), *self.key)
+        if changed.row_count:
             self.upsert(changed.rows)
 
     def compact(self, since: int = 0) -> None:
@@ -101,7 +102,7 @@ class KeyedTable:
                 live.append(change_set)
         return live
 
-    def _current(self, change_sets: Sequence[_ChangeSet], keys: Counted | None = None) -> DataFrame:
+    def _current(self, change_sets: Sequence[_ChangeSet], keys: Measured | None = None) -> DataFrame:
         def load(change_set: _ChangeSet) -> DataFrame:
             rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{change_set.name}")
             return rows if keys is None else rows.join(keys.join_side(), list(self.key), "left_semi")

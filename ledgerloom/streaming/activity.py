@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.analytics.coins import coin_outputs
 from ledgerloom.functions.columns import all_set, named
-from ledgerloom.functions.times import seconds_between
+from ledgerloom.functions.times import period_number, seconds_between
 from ledgerloom.sources.history import TABLES
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import read_or_empty
@@ -46,16 +46,17 @@ class ContractWindows:
 
 
 class QuickSpends:
-    """Coin inputs that spend a coin at most `within` after it was made, appended once each to `folder`."""
+    """Coin inputs that spend a coin at most `within_seconds` after it was made, appended once each to `folder`."""
 
     _SCHEMA = """
         tx_id STRING, input_index INT, utxo_id STRING, to_address STRING, asset_id STRING, amount DECIMAL(38,0),
         held_seconds BIGINT"""
+    _PERIOD_WINDOWS = 8
 
-    def __init__(self, spark: SparkSession, folder: str, within: str = "1 hour") -> None:
+    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600) -> None:
         self._spark = spark
         self._folder = folder
-        self._within = F.expr(f"INTERVAL '{within}'")
+        self._within_seconds = within_seconds
 
     def follow(
         self, outputs_source: str, inputs_source: str, pace: Pace = CATCH_UP, lateness: str | None = None
@@ -71,8 +72,13 @@ class QuickSpends:
         spends = distinct_events(claims, key, "block_time", lateness)
 
         spent, made = F.col("block_time"), F.col("created_time")
-        quick = (F.col("spent_id") == F.col("utxo_id")) & (spent >= made) & (spent <= made + self._within)
-        matches = spends.join(coins, quick).select(
+        deadline = made + F.expr(f"INTERVAL {self._within_seconds} SECONDS")
+        # Joining on a period of time as well spreads an id that very many inputs name over the state stores.
+        period = self._PERIOD_WINDOWS * self._within_seconds
+        periods = F.sequence(period_number(made, period), period_number(deadline, period))
+        same_coin = (F.col("spent_id") == F.col("utxo_id")) & (period_number(spent, period) == F.col("period"))
+        matches = spends.join(coins.withColumn("period", F.explode(periods)), same_coin & spent.between(made, deadline))
+        matches = matches.select(
             *key, "utxo_id", "to_address", "asset_id", "amount", seconds_between(made, spent).alias("held_seconds")
         )
         writer = matches.writeStream.format("parquet").option("path", f"{self._folder}/matches")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.plans.lineage import cached
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import distinct_blocks, stream_deliveries
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
@@ -26,6 +27,7 @@ def follow_into_history(
         checkpoint = f"{checkpoint}-through-{through_height}"
 
     def load(arrived: DataFrame, _batch_id: int) -> None:
-        store.load(distinct_blocks(arrived))
+        with cached(arrived):
+            store.load(distinct_blocks(arrived))
 
     return start(store.spark, deliveries.writeStream.foreachBatch(load), checkpoint, pace)

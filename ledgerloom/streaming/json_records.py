@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.ingest.landing import ingest
+from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.sources.tables import JSON_RECORDS
-from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, distinct_events, start
+from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 
-def follow_records(
-    spark: SparkSession, source: str, entity: str, folder: str, pace: Pace = CATCH_UP, lateness: str | None = None
-) -> StreamingQuery:
-    """Sort one entity's records from `source` into the typed table and the quarantine inside `folder`.
+def follow_records(source: str, store: RecordStore, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Sort the records that land in `source` into the store's typed table and its quarantine.
 
-    Each record is stored once, across restarts. For `lateness` see `distinct_events`.
+    The store's keys absorb copies and replays, so the stream keeps no state that could grow.
     """
-    records = JSON_RECORDS.stream(spark, source, pace.max_files).where(F.col("entity") == entity)
-    once = distinct_events(records, JSON_RECORDS.key, "landed_at", lateness)
-    writer = once.writeStream.foreachBatch(lambda arrived, batch_id: ingest(arrived, entity, folder, load=batch_id))
-    return start(spark, writer, checkpoint_in(folder), pace)
+    records = JSON_RECORDS.stream(store.spark, source, pace.max_files).where(F.col("entity") == store.entity)
+    writer = records.writeStream.foreachBatch(lambda arrived, _: store.ingest(arrived))
+    return start(store.spark, writer, checkpoint_in(store.folder), pace)

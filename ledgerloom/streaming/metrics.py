@@ -10,7 +10,7 @@ from ledgerloom.functions.columns import named
 from ledgerloom.monitoring import alerts
 from ledgerloom.monitoring.panels import GAUGES
 from ledgerloom.monitoring.series import LOOKBACK_MINUTES, SERIES, usable_samples
-from ledgerloom.operators.grouping import least_by
+from ledgerloom.operators.grouping import least_by, union_labelled
 from ledgerloom.plans.lineage import cached
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import METRIC_SAMPLES
@@ -52,6 +52,10 @@ class Alerts:
             alert_name STRING, instance STRING, labels STRING, pending_at TIMESTAMP, firing_at TIMESTAMP,
             last_at TIMESTAMP, resolved_at TIMESTAMP, sample_count BIGINT, withdrawn BOOLEAN"""
         self._table = KeyedTable(spark, f"{folder}/alerts", schema, (*alerts.WATCHED, "pending_at"))
+        hours_schema = """
+            alert_name STRING, instance STRING, labels STRING, hour BIGINT, stretches ARRAY<STRUCT<
+                first_at TIMESTAMP, met BOOLEAN, last_at TIMESTAMP, samples BIGINT, early ARRAY<TIMESTAMP>>>"""
+        self._hours = KeyedTable(spark, f"{folder}/hours", hours_schema, (*alerts.WATCHED, "hour"))
 
     def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Take in the samples that land in `source`."""
@@ -64,18 +68,20 @@ class Alerts:
 
     def _update(self, checked: DataFrame, _batch_id: int) -> None:
         """Every step can be repeated: samples written twice count once, and the rest derives from them."""
-        samples_folder, stretches_folder = f"{self._folder}/samples", f"{self._folder}/stretches"
+        samples_folder = f"{self._folder}/samples"
         with cached(checked):
             hours = checked.agg(F.collect_set("hour")).first()[0]
             if not hours:
                 return
             checked.hint("rebalance", "hour").write.parquet(samples_folder, mode="append", partitionBy="hour")
         touched = self._spark.read.schema(checked.schema).parquet(samples_folder).where(F.col("hour").isin(hours))
-        stretches = alerts.stretches(touched).hint("rebalance", "hour")
-        writer = stretches.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(stretches_folder, mode="overwrite", partitionBy="hour")
-
-        fired = alerts.fired_alerts(self._spark.read.schema(stretches.schema).parquet(stretches_folder))
-        versions = fired.withColumn("withdrawn", F.lit(False)).unionByName(self.read().withColumn("withdrawn", F.lit(True)))
-        differing = versions.groupBy(*fired.columns).agg(*named(withdrawn=F.max("withdrawn"), sides=F.count("*")))
-        self._table.upsert(least_by(differing.where("sides = 1"), self._table.key, ["withdrawn"]))
+        stretches, key = alerts.stretches(touched), self._hours.key
+        stretch = F.struct(*stretches.drop(*key).columns)
+        self._hours.upsert(stretches.groupBy(*key).agg(F.collect_list(stretch).alias("stretches")))
+        self._store(alerts.fired_alerts(self._hours.read().select(*key, F.inline("stretches"))))
+
+    def _store(self, fired: DataFrame) -> None:
+        """Write the alerts that are new or changed, and withdraw the stored ones that no longer fire."""
+        versions = union_labelled({"fired": fired, "stored": self.read()}, "side").groupBy(*fired.columns)
+        differing = versions.agg(*named(withdrawn=F.min("side") == "stored", sides=F.count("*"))).where("sides = 1")
+        self._table.upsert(least_by(differing, self._table.key, ["withdrawn"]))

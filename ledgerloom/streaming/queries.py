@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.ingest.queries import readable_verdicts
 from ledgerloom.lake.ranges import height_span
 from ledgerloom.plans.lineage import checkpoint, scratch_folder
@@ -38,9 +39,9 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_output_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed outputs as a stream; show each one's verdict and fields."""
-    folder = scratch_folder(spark, "json-output")
-    follow_records(spark, JSON_RECORDS.path(data_dir), "output", folder).awaitTermination()
-    return readable_verdicts(spark, "output", folder).withColumnRenamed("to", "to_address")
+    store = RecordStore(spark, scratch_folder(spark, "json-output"), "output")
+    follow_records(JSON_RECORDS.path(data_dir), store).awaitTermination()
+    return readable_verdicts(store)
 
 
 def stream_current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,8 @@ from tests.support.settings import LARGE_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        },
-    )
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

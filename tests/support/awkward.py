@@ -187,6 +187,7 @@ def _feed_block(dice, height):
     made["header"]["transactions_count"] = len(transactions) + dice.pick(0, 0, 1)
     made["received_at"] = at(dice.pick(seconds + 0.0015, seconds - 0.0004, seconds + 50_000, 432_000))
     if position == 3:
+        made["producer"] = made["producer"][:31]
         roots = "chain_config_hash coins_root contracts_root messages_root transactions_root"
         made["consensus"] = _feed_variant(dice, {"Genesis": roots})
     return made
@@ -194,7 +195,9 @@ def _feed_block(dice, height):
 
 def _history(dice):
     tables = {name: [] for name in PLACES}
-    heights = [start + step for start in (0, 16_380, 50_000, FEED_HEIGHTS[0] - 604, FEED_HEIGHTS[0] - 8) for step in range(8)]
+    starts = (0, 16_380, 50_000, FEED_HEIGHTS[0] - 604, FEED_HEIGHTS[0] - 8)
+    heights = [start + step for start in starts for step in range(8)]
+    makers = (("inputs", _stored_input, 6), ("outputs", _stored_output, 6), ("receipts", _stored_receipt, 20))
     numbers = iter(range(10**6))
     for position, height in enumerate(heights):
         seconds = position // 8 * 80_000 + position % 8 * 1200 + dice.pick(0, 0, 0.75, -1200)
@@ -209,11 +212,13 @@ def _history(dice):
         for _ in range(dice.randrange(8)):
             parent = {"tx_id": text_id("tx", next(numbers)), "tx_index": dice.randrange(12)}
             made.setdefault("transactions", []).append(parent | _stored_transaction(dice))
-            for table, make, most in (("inputs", _stored_input, 6), ("outputs", _stored_output, 6), ("receipts", _stored_receipt, 20)):
+            for table, make, most in makers:
                 children = enumerate(dice.some(lambda: make(dice), most))
                 made.setdefault(table, []).extend(parent | row | {PLACES[table][-1]: index} for index, row in children)
         for table, rows in made.items():
             tables[table] += [place | row for row in rows if dice.random() > 0.06]
+    for row in tables["receipts"][::97]:
+        row["block_time"] = at(-90_000)
     return tables
 
 
@@ -296,7 +301,8 @@ def _stored_message(dice):
 
 
 def _status_updates(dice):
-    texts = ("Submitted", " Submitted ", "Success", "FAILURE", "squeezed-out", "PreconfirmationFailure", "", "None", None)
+    texts = ("Submitted", " Submitted ", "Success", "FAILURE", "squeezed-out", "PreconfirmationFailure")
+    texts += ("", "None", None)
     return [
         {
             "update_id": number,
@@ -377,8 +383,9 @@ def _lake_objects(dice):
                 size = 9 if (start, end) in regular else dice.pick(0, 9, 9, 9)
                 objects[f"{lake}/{table}/{start:010d}-{end:010d}.avro"] = (size, None)
     name = "0000000001-0000000002.avro"
-    strays = (f"v1/Devnet/blocks/{name}", f"/devnet/blocks/{name}", f"a/b/devnet/blocks/{name}", f"v1/devnet/blocks/{name}\n")
-    objects.update(dict.fromkeys((*strays, "v1/devnet/blocks/1-2.avro", "", "v1"), (9, None)))
+    strays = [f"{folder}/blocks/{name}" for folder in ("v1/Devnet", "/devnet", "a/b/devnet")]
+    strays += [f"v1/devnet/blocks/{name}\n", "v1/devnet/blocks/1-2.avro", "", "v1"]
+    objects.update(dict.fromkeys(strays, (9, None)))
     objects["bare/local/metadata/latest_block_height.txt"] = (1, "7")
     return [
         {"object_key": key, "size_bytes": size, "modified_at": at(0), "body": body}

@@ -9,13 +9,15 @@ ID = "0x" + "ab" * 32
 TAI64_EPOCH = 2**62 + 10
 
 _ROOTS = ("id", "application_hash", "event_inbox_root", "message_outbox_root", "prev_root", "transactions_root")
-_SMALL_NUMBERS = ("height", "message_receipt_count", "consensus_parameters_version", "state_transition_bytecode_version")
+_COUNTERS = ("height", "message_receipt_count", "consensus_parameters_version", "state_transition_bytecode_version")
+_HEADER = {**dict.fromkeys(_ROOTS, ID), **dict.fromkeys(_COUNTERS, 1)}
+_FLAGS = {"is_script": True, "is_mint": "Bool(false)"}
 _UTXO = {"tx_id": ID, "output_index": 258}
 _COIN = {"amount": "5", "asset_id": ID, "to": ID}
 
 SOUND = [
-    ("header", {**dict.fromkeys(_ROOTS, ID), **dict.fromkeys(_SMALL_NUMBERS, 1), "da_height": "2", "transactions_count": 3, "time": 1614556800, "version": "V1"}),
-    ("transaction", {"id": ID, "type": "Script", "status": "success", "is_script": True, "is_mint": "Bool(false)", "script_gas_limit": 5, "blob_id": None}),
+    ("header", _HEADER | {"da_height": "2", "transactions_count": 3, "time": 1614556800, "version": "V1"}),
+    ("transaction", {"id": ID, "type": "Script", "status": "failed", "script_gas_limit": 5, "blob_id": None} | _FLAGS),
     ("input", {"type": "Coin", "amount": 5, "asset_id": ID, "owner": ID, "predicate": "0x", "utxo_id": _UTXO}),
     ("input", {"type": "Contract", "contract_id": ID, "utxo_id": _UTXO, "amount": "unread"}),
     ("input", {"type": "Message", "amount": None, "recipient": ID, "nonce": ID, "predicate": [1, 255]}),
@@ -104,7 +106,7 @@ def _flag(value):
 def _header(record):
     for name in _ROOTS:
         _hex(record[name])
-    for name in _SMALL_NUMBERS:
+    for name in _COUNTERS:
         _tolerant(record[name], 32)
     _require(record["version"] in ("V1", "v1"))
     return {

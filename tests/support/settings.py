@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-# Nothing is broadcast by estimate or merged into one partition, the zone is not UTC, and ANSI mode is off.
+from ledgerloom.plans.broadcast import LIMIT_SETTING
+
+# Nothing is broadcast or merged into one partition, the zone is not UTC, and ANSI mode is off.
 LARGE_CLUSTER = {
+    LIMIT_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -94,7 +94,8 @@ def test_address_clusters(spark, data_dir):
 def test_deposit_trace(spark, data_dir):
     coins = typed(data_dir, "outputs", "coin", "change", "variable")
     makers = {f"{row['tx_id']}{row['output_index']:04x}": row["tx_id"] for row in coins}
-    steps = [(makers[row["utxo_id"]], row["tx_id"]) for row in typed(data_dir, "inputs", "coin") if row["utxo_id"] in makers]
+    spends = typed(data_dir, "inputs", "coin")
+    steps = [(makers[row["utxo_id"]], row["tx_id"]) for row in spends if row["utxo_id"] in makers]
     expected = plain.nearest(steps, {row["tx_id"] for row in typed(data_dir, "inputs", "message")})
 
     result = queries.deposit_trace(spark, data_dir).collect()
@@ -180,7 +181,8 @@ def test_hot_events(spark, data_dir):
 
 def test_hot_events_among_more_events_than_the_sketch_tracks(spark, folder_of):
     events = [number if number % 100 > 1 else -(number % 100) for number in range(60_000)]
-    logs = [stored(tx_id="0x01", receipt_index=at, type="log", contract_id="a:b", rb=rb) for at, rb in enumerate(events)]
+    log = stored(tx_id="0x01", type="log", contract_id="a:b")
+    logs = [log | {"receipt_index": index, "rb": event} for index, event in enumerate(events)]
 
     assert_hot_events_found(spark, folder_of(hist_receipts=logs))
 

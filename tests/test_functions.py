@@ -77,9 +77,11 @@ def test_time_conversions(check):
 
 def test_time_arithmetic(evaluate):
     moves = [(5, "seconds"), (5, "minutes"), (-1, "hours"), (1, "days")]
+    shifted = [F.unix_seconds(times.shift(second(1000.9), *move)) for move in moves]
 
-    assert evaluate(*(F.unix_seconds(times.shift(second(1000.9), *move)) for move in moves)) == [1005, 1300, -2600, 87400]
-    assert evaluate(times.seconds_between(second(1.9), second(3.1)), times.millis_between(second(3), second(1.5))) == [2, -1500]
+    assert evaluate(*shifted) == [1005, 1300, -2600, 87400]
+    assert evaluate(times.seconds_between(second(1.9), second(3.1))) == [2]
+    assert evaluate(times.millis_between(second(3), second(1.5))) == [-1500]
     with pytest.raises(Exception, match="invalid unix time"):
         evaluate(times.shift(second(0), 2**62, "days"))
 
@@ -91,8 +93,8 @@ def test_time_filters(check):
 
 
 def test_query_parameters(check):
-    cases = {"a=1&timestamp=5": "5", "timestamp=1&timestamp=": "", "max_timestamp=1": None, "timestamp": None, None: None}
-    check(lambda text: times.query_parameter(text, "timestamp"), cases)
+    cases = {"a=1&timestamp=5": "5", "timestamp=1&timestamp=": "", "max_timestamp=1": None, "timestamp": None}
+    check(lambda text: times.query_parameter(text, "timestamp"), cases | {None: None})
 
 
 @pytest.mark.parametrize(
@@ -112,8 +114,9 @@ def test_query_parameters(check):
 def test_names_are_parsed_in_any_case_style(evaluate, allowed):
     styles = (str, str.upper, lambda name: name.title().replace("_", ""), lambda name: f" {name.replace('_', '--')} ")
     cases = {style(name): name for name in allowed for style in styles} | {"": None, "invalid": None}
+    parsed = F.transform(F.lit(list(cases)), lambda text: names.parse_name(text, allowed))
 
-    assert evaluate(F.transform(F.lit(list(cases)), lambda text: names.parse_name(text, allowed))) == [list(cases.values())]
+    assert evaluate(parsed) == [list(cases.values())]
 
 
 def test_names_with_rules_of_their_own(check):

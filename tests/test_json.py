@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest import queries
-from ledgerloom.ingest.encode import encode_outputs, encode_rows, write_output_records
-from ledgerloom.ingest.landing import ingest, read_ingested
+from ledgerloom.ingest.decode import Decoder
+from ledgerloom.ingest.encode import encode_outputs, encode_receipts, encode_rows, write_output_records
+from ledgerloom.ingest.landing import RecordStore
+from ledgerloom.ingest.shapes import RECEIPT
+from ledgerloom.operators import unnest
+from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import JSON_RECORDS
 from ledgerloom.streaming.queries import json_output_ingest_stream
@@ -54,10 +58,11 @@ def test_ingest_agrees_with_a_plain_decoder(spark, data_dir, entity):
 
 def test_headers_are_stored_with_rescued_data_and_their_origin(spark, landed, tmp_path):
     extra = {"relay": {"hops": 2}, "note": "é"}
-    ingest(landed("header", json.dumps(SOUND[0][1] | extra)), "header", str(tmp_path))
+    store = RecordStore(spark, str(tmp_path), "header")
 
-    (header,) = rows_of(read_ingested(spark, "header", str(tmp_path)).records)
+    store.ingest(landed("header", json.dumps(SOUND[0][1] | extra)))
 
+    (header,) = rows_of(store.records.read())
     assert len(header) == 1 + 14 + 4
     assert header["applicationHash"] == bytes.fromhex(ID[2:])
     assert json.loads(header["rescuedData"]) == extra
@@ -67,14 +72,13 @@ def test_headers_are_stored_with_rescued_data_and_their_origin(spark, landed, tm
 
 def test_quarantine_names_the_problem_and_a_repeated_load_doubles_nothing(spark, landed, tmp_path):
     broken = ['{"type": "Coin"', '{"type": "coin"}', json.dumps({"type": "Coin", "amount": 1, "to": ID})]
-    records = landed("output", *broken)
-    for _ in range(2):
-        ingest(records, "output", str(tmp_path))
+    store = RecordStore(spark, str(tmp_path), "output")
 
-    tables = read_ingested(spark, "output", str(tmp_path))
+    for _ in range(2):
+        store.ingest(landed("output", *broken))
 
-    assert tables.records.isEmpty()
-    assert tables.quarantine.orderBy("record_id").select("payload", "reason").collect() == [
+    assert store.records.read().isEmpty()
+    assert store.quarantine.read().orderBy("record_id").select("payload", "reason").collect() == [
         (broken[0], "not a JSON object"),
         (broken[1], "type is missing or malformed"),
         (broken[2], "asset_id is missing or malformed"),
@@ -83,12 +87,25 @@ def test_quarantine_names_the_problem_and_a_repeated_load_doubles_nothing(spark,
 
 def test_consensus_records_pick_their_shape_by_tag(spark, landed, tmp_path):
     signed = {"type": "PoAConsensus", "signature": "AB" * 64}
-    ingest(landed("consensus", json.dumps(signed), json.dumps(signed | {"type": "Genesis"})), "consensus", str(tmp_path))
+    store = RecordStore(spark, str(tmp_path), "consensus")
+
+    store.ingest(landed("consensus", json.dumps(signed), json.dumps(signed | {"type": "Genesis"})))
+
+    (record,) = store.records.read().collect()
+    assert (record.type, record.signature, record.coins_root) == ("poa_consensus", b"\xab" * 64, None)
+    assert store.quarantine.read().first().reason == "chain_config_hash is missing or malformed"
+
+
+def test_every_kind_of_receipt_survives_encoding_and_decoding(spark, awkward_dir):
+    place = ["block_height", "tx_index", "receipt_index"]
+    receipts = unnest.receipts(read_blocks(spark, awkward_dir))
 
-    tables = read_ingested(spark, "consensus", str(tmp_path))
+    decoded = Decoder(RECEIPT).decode(encode_receipts(receipts).select(*place, "payload"))
 
-    assert tables.records.select("type", "signature", "coins_root").collect() == [("poa_consensus", b"\xab" * 64, None)]
-    assert tables.quarantine.first().reason == "chain_config_hash is missing or malformed"
+    assert {row[:] for row in decoded.select("reason", "rescued").collect()} == {(None, None)}
+    restored = decoded.drop("payload", "reason", "rescued").select("*", "cause.*", "outcome.*").drop("cause", "outcome")
+    assert len(restored.columns) == len(place) + 29
+    assert_same_rows(rows_of(restored), rows_of(receipts.select(restored.columns)))
 
 
 def test_published_outputs_are_one_payload_per_line(spark, awkward_dir, tmp_path):

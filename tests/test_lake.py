@@ -14,11 +14,11 @@ from ledgerloom.lake.export import backfill, export_complete_batches, ranged_row
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
 from ledgerloom.lake.queries import lake_export_file_limit
-from ledgerloom.lake.ranges import HeightRange, RangeGrid
+from ledgerloom.lake.ranges import RANGE_COLUMNS, HeightRange, RangeGrid
 from ledgerloom.lake.rows import lake_rows, receipt_rows, transaction_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
-from ledgerloom.lake.store import MARKER, RANGE_COLUMNS, Lake, LakeError
+from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import History
@@ -174,9 +174,8 @@ def test_pieces_of_estimated_size_are_what_the_files_hold(spark, awkward_dir, la
 def test_files_are_halved_until_their_real_size_fits(spark, blocks_of, lake, tmp_path):
     noise = random.Random(5).randbytes
     sizes = {**dict.fromkeys(range(1, 9), 8_000), 16: 60_000}
-    blocks = blocks_of(
-        [block(height, [script(raw_payload=noise(sizes[height]))] if height in sizes else []) for height in range(1, 17)]
-    )
+    filled = {height: [script(raw_payload=noise(size))] for height, size in sizes.items()}
+    blocks = blocks_of([block(height, filled.get(height, [])) for height in range(1, 17)])
 
     export_by_file_size(blocks, lake, RangeGrid(1, 16), limit=30_000)
 
@@ -212,20 +211,24 @@ def test_an_hour_keeps_its_other_blocks_when_one_is_written_again(spark, blocks_
     assert (tmp_path / "receipts/year=2025/month=03/day=01/hour=01").is_dir()
 
 
-def test_history_rows_without_their_parents_are_set_aside(spark, folder_of, lake):
-    receipt = {"receipt_index": 0, "type": "log"}
+def test_history_rows_without_their_parents_are_set_aside(spark, folder_of, lake, tmp_path):
+    parents = ((1, "0x01"), (2, "0x02"), (1, "0x03"))
     folder = folder_of(
         hist_blocks=[stored(1, version="v1", producer_address="0x0a", consensus_type="Genesis")],
         hist_transactions=[stored(1, tx_id="0x01", type="script"), stored(2, tx_id="0x02", type="script")],
-        hist_receipts=[stored(height, tx_id=tx_id, **receipt) for height, tx_id in ((1, "0x01"), (2, "0x02"), (1, "0x03"))],
+        hist_receipts=[stored(height, tx_id=tx_id, receipt_index=0, type="log") for height, tx_id in parents],
     )
 
-    export_history(History.read(spark, folder), lake)
+    export_history(History.read(spark, folder), lake, str(tmp_path / "aside"))
+
+    def set_aside(table):
+        return sorted(spark.read.parquet(f"{tmp_path}/aside/{table}").select("tx_id", "missing").collect())
 
-    assert lake.read("transactions").select("id", "blockVersion", "blockProducer").collect() == [(b"\x01", "V1", b"\x0a")]
+    (exported,) = lake.read("transactions").collect()
+    assert (exported.id, exported.blockVersion, exported.blockProducer) == (b"\x01", "V1", b"\x0a")
     assert lake.read("receipts").count() == 1
-    for table, expected in (("transactions", [("0x02", "block")]), ("receipts", [("0x02", "block"), ("0x03", "transaction")])):
-        assert sorted(spark.read.parquet(f"{lake.folder}/set_aside/{table}").select("tx_id", "missing").collect()) == expected
+    assert set_aside("transactions") == [("0x02", "block")]
+    assert set_aside("receipts") == [("0x02", "block"), ("0x03", "transaction")]
 
 
 def test_receipts_reach_the_lake_alike_from_the_feed_and_through_the_history(spark, awkward_dir, lake, tmp_path):
@@ -233,6 +236,6 @@ def test_receipts_reach_the_lake_alike_from_the_feed_and_through_the_history(spa
     store = HistoryStore(spark, str(tmp_path / "history"))
     store.load(blocks)
 
-    export_history(store.history(), lake)
+    export_history(store.history(), lake, str(tmp_path / "aside"))
 
     assert in_order(lake.read("receipts"), "receipts") == in_order(receipt_rows(blocks), "receipts")

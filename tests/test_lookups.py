@@ -20,7 +20,7 @@ def history(spark, folder_of):
         for index in (1, 2, 10)
     ]
     folder = folder_of(
-        hist_blocks=[stored(9, consensus_type="genesis", producer_address="0x0a"), stored(12, consensus_type="genesis")],
+        hist_blocks=[stored(height, consensus_type="genesis", producer_address="0x0a") for height in (9, 12)],
         hist_transactions=[stored(9, tx_id="0x09", type="script")],
         hist_outputs=outputs[::-1] + outputs,
     )

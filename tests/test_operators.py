@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import accumulate
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import rank_among
-from ledgerloom.operators.running import Running, even_slices, number_bucket, running
+from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
 from ledgerloom.sources.tables import literal_rows
 from tests.support import plain
 from tests.support.settings import settings
@@ -53,10 +53,11 @@ def test_running_totals_carry_across_buckets(spark, descending):
 def test_slices_stay_even_when_one_value_dominates(spark):
     rows = spark.range(3000).withColumn("value", F.greatest(F.col("id"), F.lit(2500)))
 
-    sizes = [row["count"] for row in even_slices(rows, ["value", "id"]).groupBy("slice").count().collect()]
+    counted = running_in_slices(rows, order=["value", "id"], number=Running(F.sum, F.lit(1)))
+    result = counted.withColumn("task", F.spark_partition_id()).collect()
 
-    assert len(sizes) == 3
-    assert max(sizes) < 1300
+    assert all(row.number == row.id + 1 for row in result)
+    assert max(Counter(row.task for row in result).values()) < 1300
 
 
 def test_probes_count_the_rows_up_to_them(spark):
@@ -93,7 +94,7 @@ def test_halving_matches_recursion(spark, weights):
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_table(spark):
-    rows = spark.range(60_000, numPartitions=6).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     sizes = rows.groupBy("key").count()
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

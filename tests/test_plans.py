@@ -18,13 +18,12 @@ from ledgerloom.sources.tables import BLOCK_FEED
 from tests.support.awkward import FEED_HEIGHTS
 from tests.support.settings import settings
 
-pytestmark = pytest.mark.usefixtures("large_cluster")
-
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "999"}):
+        unabridged = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "999"}
+        with settings(spark, unabridged):
             rows.explain()
         return capsys.readouterr().out
 
@@ -53,8 +52,8 @@ def test_flattening_neither_shuffles_blocks_nor_reads_unused_fields(spark, sampl
     assert unread not in re.search("ReadSchema: .*", plan)[0]
 
 
-def test_too_many_redeliveries_to_broadcast_are_removed_by_a_shuffle(spark, awkward_dir, plan_of):
-    blocks = distinct_blocks(read_deliveries(spark, BLOCK_FEED.path(awkward_dir)), broadcast_rows=1)
+def test_too_many_redeliveries_to_broadcast_are_removed_by_a_shuffle(spark, awkward_dir, large_cluster, plan_of):
+    blocks = distinct_blocks(read_deliveries(spark, BLOCK_FEED.path(awkward_dir)))
 
     assert "Broadcast" not in plan_of(blocks)
     assert sorted(row.height for row in blocks.select("height").collect()) == FEED_HEIGHTS

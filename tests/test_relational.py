@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -69,7 +70,7 @@ def test_coin_states_do_not_depend_on_merge_order_or_repeats(spark, awkward_dir,
     table.merge(rows.input_rows(blocks), rows.output_rows(blocks))
 
     assert data_files(tmp_path) == written
-    assert_matches_sql(table.read().drop("position", "block_time"), queries.utxo_upsert, awkward_dir)
+    assert_matches_sql(table.read().drop("position", "cursor", "block_time"), queries.utxo_upsert, awkward_dir)
 
 
 def test_the_predicate_register_does_not_depend_on_merge_order_or_repeats(spark, awkward_dir, tmp_path):
@@ -102,14 +103,16 @@ def test_predicate_uses_match_a_walk_over_the_feed(spark, data_dir):
         for input_index, item in enumerate(transaction["inputs"] or [])
         if item["predicate"]
     ]
+    heights = defaultdict(list)
     for use in uses:
-        use["first_height"] = min(other["block_height"] for other in uses if other["predicate_address"] == use["predicate_address"])
+        heights[use["predicate_address"]].append(use["block_height"])
 
     result = queries.relational_predicate_uses(spark, data_dir)
 
-    assert_same_rows(rows_of(result.drop("predicate_id", "block_time")), uses)
+    expected = [use | {"first_height": min(heights[use["predicate_address"]])} for use in uses]
+    assert_same_rows(rows_of(result.drop("predicate_id", "block_time")), expected)
     ids = result.select("predicate_id", "predicate_address").distinct().collect()
-    assert sorted(row.predicate_id for row in ids) == list(range(1, len({use["predicate_address"] for use in uses}) + 1))
+    assert sorted(row.predicate_id for row in ids) == list(range(1, len(heights) + 1))
 
 
 def test_predicates_are_linked_to_the_blobs_that_hold_their_code(spark, folder_of):
@@ -117,13 +120,13 @@ def test_predicates_are_linked_to_the_blobs_that_hold_their_code(spark, folder_o
     code_id = hashlib.sha256(code).digest()
     loader = b"\x00" * 52 + code_id + b"\x00" * 8
     coins = [guarded_coin(owner, each) for owner, each in enumerate((code, loader, other_code, unknown_code))]
-    failed_upload = block(1, [script(type="blob", blob_id=code_id)])
-    failed_upload["statuses"][0]["result"] = "Failed"
+    upload = script(type="blob", blob_id=code_id)
     feed = [
-        failed_upload,
-        block(2, [script(type="blob", blob_id=code_id), script(type="blob", blob_id=raw_id("blob"), witnesses=[other_code])]),
-        block(3, [script(type="blob", blob_id=code_id), script(inputs=coins + coins)]),
+        block(1, [upload]),
+        block(2, [upload, script(type="blob", blob_id=raw_id("blob"), witnesses=[other_code])]),
+        block(3, [upload, script(inputs=coins + coins)]),
     ]
+    feed[0]["statuses"][0]["result"] = "Failed"
 
     result = queries.predicate_blob_ids(spark, folder_of(block_feed=feed))
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.ingest.landing import read_ingested
+from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.history import History
@@ -78,7 +78,8 @@ def test_quick_spends_match_whichever_side_comes_first(spark, sample_dir, tmp_pa
 def test_a_lateness_limit_releases_old_state(spark, tmp_path):
     days = [stored(day * 86_400, tx_id=f"0x0{day}", type="coin") for day in range(5)]
     outputs = land(tmp_path / "outputs", "hist_outputs", [row | {"output_index": 0} for row in days])
-    inputs = land(tmp_path / "inputs", "hist_inputs", [row | {"input_index": 0, "utxo_id": row["tx_id"] + "0000"} for row in days])
+    claims = [row | {"input_index": 0, "utxo_id": row["tx_id"] + "0000"} for row in days]
+    inputs = land(tmp_path / "inputs", "hist_inputs", claims)
     spends = QuickSpends(spark, str(tmp_path / "table"))
 
     query = spends.follow(outputs, inputs, lateness="2 hours")
@@ -101,14 +102,14 @@ def test_a_late_sample_can_fire_and_withdraw_an_alert(spark, tmp_path):
 
 
 def test_records_are_ingested_once_across_restarts(spark, sample_dir, tmp_path):
-    folder = str(tmp_path / "table")
+    store = RecordStore(spark, str(tmp_path / "table"), "output")
 
     for rows in two_deliveries(sample_dir, "json_records"):
-        follow_records(spark, land(tmp_path / "landing", "json_records", rows), "output", folder).awaitTermination()
-        lose_last_commit(folder)
+        follow_records(land(tmp_path / "landing", "json_records", rows), store).awaitTermination()
+        lose_last_commit(store.folder)
 
     expected = {row["record_id"] for row in stored_rows(sample_dir, "json_records") if row["entity"] == "output"}
-    assert sorted(row.record_id for row in read_ingested(spark, "output", folder).verdicts().collect()) == sorted(expected)
+    assert sorted(row.record_id for row in store.verdicts().collect()) == sorted(expected)
 
 
 def test_waiting_blocks_survive_restarts_until_their_batch_is_complete(spark, tmp_path):
