@@ -44,7 +44,9 @@ def segment_addresses(history: History, segments: int = 5, restarts: int = 4) ->
         return profiles.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*map(F.log1p, _MEASURES)))
     points = checkpoint(profiles.groupBy(*_MEASURES).count().withColumn("features", features))
-    starts = [KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment") for seed in range(restarts)]
+    # Only the row solver copes with fewer distinct profiles than segments.
+    learner = KMeans(k=segments, solver="row", weightCol="count", predictionCol="segment")
+    starts = [learner.copy({learner.seed: seed}) for seed in range(restarts)]
     models = for_each(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.withColumn("features", features)).drop("features")

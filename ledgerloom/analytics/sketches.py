@@ -15,11 +15,12 @@ from ledgerloom.vocabulary import LOG_RECEIPT_TYPES
 # 2^14 registers: at most 16 kB per day and a standard error of 0.8%.
 ADDRESS_SKETCH_BITS = 14
 # A quantile's position is off by at most one in this many values.
-QUANTILE_ACCURACY = 10_000
-# Counters of the frequent-items sketch. A count is off by less than 0.03% of all logs.
-TRACKED_EVENTS = 10_000
+QUANTILE_ACCURACY = 2_000
+# Counters of a frequent-items sketch per item wanted. A count is off by less than 4% of the share asked for.
+COUNTERS_PER_ITEM = 100
 
 _WEEK_DAYS = 7
+_MERGE_GROUPS = 256
 
 
 def daily_address_sketches(history: History) -> DataFrame:
@@ -65,13 +66,25 @@ def hot_events(history: History, share: float = 0.01) -> DataFrame:
     logs = history.typed("receipts", LOG_RECEIPT_TYPES, "contract_id", "rb").where(all_set("contract_id", "rb"))
     # The margin below the share is wider than the sketch's error, so no event that reaches it is missed.
     threshold = 0.9 * share
-    most = int(1 / threshold) + 1
-    tracked = max(TRACKED_EVENTS, 100 * most)
-    frequent = F.call_function("approx_top_k", F.concat_ws(":", "rb", "contract_id"), F.lit(most), F.lit(tracked))
-    summary = logs.agg(*named(frequent=frequent, total_logs=F.count("*")))
+    frequent = _most_frequent(logs, F.concat_ws(":", "rb", "contract_id"), int(1 / threshold) + 1)
     event = F.split("item", ":", 2)
-    return (
-        summary.select(F.inline("frequent"), "total_logs")
-        .where(F.col("count") >= threshold * F.col("total_logs"))
-        .select(*named(contract_id=event[1], event_id=event[0].cast("long"), estimated_count="count"), "total_logs")
+    columns = named(contract_id=event[1], event_id=event[0].cast("long"), estimated_count="count", total_logs="total")
+    return frequent.where(F.col("count") >= threshold * F.col("total")).select(*columns)
+
+
+def _most_frequent(rows: DataFrame, item: Column, most: int) -> DataFrame:
+    """The `most` frequent values of `item` with their estimated `count`, and the exact `total` of rows.
+
+    Every task makes one sketch. They are merged in groups first, so that no task has to read them all.
+    """
+    tracked = F.lit(COUNTERS_PER_ITEM * most)
+    sketches = (
+        rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(*named(sketch=F.call_function("approx_top_k_accumulate", item, tracked), rows=F.count("*")))
+    )
+    # Spark cannot combine zero sketches, and with a grouping key an empty partition does not try to.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        *named(sketch=F.call_function("approx_top_k_combine", "sketch", tracked), total=F.sum("rows"))
     )
+    return merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most))), "total")

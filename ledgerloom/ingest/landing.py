@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import camel_case, named
@@ -40,10 +40,11 @@ class RecordStore:
             for_each(self.spark, lambda table: table.upsert(shares[table]), shares)
 
     def verdicts(self) -> DataFrame:
-        """One row per record: whether it was `valid`, and its typed columns if so."""
+        """One row per record: whether it was `valid`, where and when it landed, and if valid its typed columns."""
         records = self.records.read()
         valid = records.select("record_id", F.lit(True).alias("valid"), *records.columns[1:])
-        return union_all([valid, self.quarantine.read().select("record_id", F.lit(False).alias("valid"))])
+        origin = _lake_origin() if self.entity == "header" else ("source_file", "landed_at")
+        return union_all([valid, self.quarantine.read().select("record_id", F.lit(False).alias("valid"), *origin)])
 
     def _decoded(self, landed: DataFrame) -> DataFrame:
         """Decoded records that keep their payload only if they are invalid, and unknown keys only for headers."""
@@ -60,11 +61,9 @@ def _lake_headers(headers: DataFrame) -> DataFrame:
     """Headers are stored in the lake's conventions, with where and when they came from."""
     fields = {name: name for name in HEADER.fields}
     fields.update(da_height=wrap_u64("da_height"), transactions_count=F.col("transactions_count").cast("long"))
-    columns = named(
-        **camel_case(fields),
-        rescuedData="rescued",
-        updatedAt=F.unix_seconds(F.current_timestamp()),
-        ingestedAt=F.unix_seconds("landed_at"),
-        sourceFilePath="source_file",
-    )
-    return headers.select("record_id", *columns)
+    columns = named(**camel_case(fields), rescuedData="rescued", updatedAt=F.unix_seconds(F.current_timestamp()))
+    return headers.select("record_id", *columns, *_lake_origin())
+
+
+def _lake_origin() -> list[Column]:
+    return named(ingestedAt=F.unix_seconds("landed_at"), sourceFilePath="source_file")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import from_hex, to_hex
-from ledgerloom.functions.columns import named, or_zero
+from ledgerloom.functions.binary import from_hex, hex_digits, to_hex
+from ledgerloom.functions.columns import named, or_empty_list, or_zero
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, union_all
 from ledgerloom.operators.joins import lookup
@@ -125,41 +125,35 @@ def predicate_blobs(blocks: DataFrame) -> DataFrame:
     `code` if the blob is the predicate's own code, `loader` if the code embeds the blob's id on an
     instruction boundary, and null if no successful upload is among the blocks. The earliest upload wins.
     """
-    code = from_hex("bytecode")
-    first_uses = least_by(
-        predicate_uses(blocks).select("predicate_address", *_USE_ORDER, "bytecode"), ["predicate_address"], _USE_ORDER
-    )
-    predicates = checkpoint(
-        first_uses.select(
-            "predicate_address", *named(first_height="block_height", code=code, code_id=F.unhex(F.sha2(code, 256)))
-        )
-    )
-    candidates = _candidate_ids(predicates.select("code_id", "code").distinct())
-    found = least_by(
-        lookup(candidates, _blob_uploads(blocks), ["candidate"]).drop("candidate"),
-        ["code_id"],
-        ["link", "upload_height", "upload_tx_index", "blob_id"],
-    )
-    return lookup(predicates, found, ["code_id"], "left").select(
-        "predicate_address",
-        "first_height",
-        F.octet_length("code").alias("bytecode_length"),
-        to_hex(F.coalesce("blob_id", "code_id")).alias("blob_id"),
-        "link",
-        to_hex("upload_tx_id").alias("upload_tx_id"),
-        "upload_height",
+    uses = predicate_uses(blocks).select("predicate_address", *_USE_ORDER, "bytecode")
+    first_uses = least_by(uses, ["predicate_address"], _USE_ORDER)
+    predicates = checkpoint(first_uses.withColumn("code_id", _content_id(from_hex("bytecode"))))
+    candidates = _candidate_ids(predicates.select("code_id", "bytecode").distinct())
+    uploads = lookup(candidates, _blob_uploads(blocks), ["candidate"]).drop("candidate")
+    found = least_by(uploads, ["code_id"], ["link", "upload_height", "upload_tx_index"])
+    columns = named(
+        first_height="block_height",
+        bytecode_length=F.octet_length(from_hex("bytecode")),
+        blob_id=to_hex(F.coalesce("blob_id", "code_id")),
+        link="link",
+        upload_tx_id=to_hex("upload_tx_id"),
+        upload_height="upload_height",
     )
+    return lookup(predicates, found, ["code_id"], "left").select("predicate_address", *columns)
+
+
+def _content_id(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
 
 
 def _candidate_ids(codes: DataFrame) -> DataFrame:
     """Every id under which a code might have been uploaded: its own, and each that it could embed."""
-    last_offset = F.octet_length("code") - ID_BYTES
-    offsets = F.when(last_offset >= 0, F.sequence(F.lit(0), last_offset, F.lit(_INSTRUCTION_BYTES)))
-    embedded = F.explode(F.transform(offsets, lambda at: F.substring("code", at + 1, ID_BYTES)))
+    id_at_each_instruction = F.lit(f"(?=(.{{{2 * ID_BYTES}}})).{{{2 * _INSTRUCTION_BYTES}}}")
+    embedded = F.transform(F.regexp_extract_all(hex_digits("bytecode"), id_at_each_instruction), F.unhex)
     return union_all(
         [
             codes.select("code_id", *named(candidate="code_id", link=F.lit("code"))),
-            codes.select("code_id", *named(candidate=embedded, link=F.lit("loader"))),
+            codes.select("code_id", *named(candidate=F.explode(embedded), link=F.lit("loader"))),
         ]
     )
 
@@ -167,10 +161,10 @@ def _candidate_ids(codes: DataFrame) -> DataFrame:
 def _blob_uploads(blocks: DataFrame) -> DataFrame:
     """The first successful blob transaction for each `candidate`: its declared id or a witness's hash."""
     paired = unnest.transactions(blocks, "type", "result", "blob_id", "witnesses")
-    hashes = F.transform("witnesses", lambda witness: F.unhex(F.sha2(witness, 256)))
+    ids = F.concat(F.array("blob_id"), F.transform(or_empty_list("witnesses"), _content_id))
     uploads = paired.where("type = 'blob' AND result = 'Success'").select(
-        F.explode(F.array_prepend(F.coalesce(hashes, F.array()), F.col("blob_id"))).alias("candidate"),
-        "blob_id",
+        F.explode(ids).alias("candidate"),
         *named(upload_height="block_height", upload_tx_index="tx_index", upload_tx_id="tx_id"),
+        "blob_id",
     )
     return least_by(uploads, ["candidate"], ["upload_height", "upload_tx_index"])

@@ -8,10 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 PUT_THREADS = 64
 
+# What Hadoop calls the property of an object store that a written file appears whole when it is closed.
+_APPEARS_ON_CLOSE = "fs.capability.outputstream.abortable"
+
 
 class FileInfo(NamedTuple):
     """A file's full path and length."""
@@ -34,6 +38,10 @@ class TemporaryFolder:
         self.remove()
 
 
+def _is_local(system: JavaObject) -> bool:
+    return system.getUri().getScheme() == "file"
+
+
 class Files:
     """Names, markers and renames. Table data never passes through here."""
 
@@ -43,9 +51,12 @@ class Files:
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _resolve(self, path: str):
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """A path's file system and its Hadoop form."""
         resolved = self._path(path)
-        return resolved.getFileSystem(self._settings), resolved
+        system = resolved.getFileSystem(self._settings)
+        # Hadoop keeps a local file's checksum in a second file, and the two cannot be replaced in one step.
+        return (system.getRawFileSystem() if _is_local(system) else system), resolved
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -86,28 +97,32 @@ class Files:
             stream.close()
 
     def write_small(self, path: str, content: bytes) -> None:
-        """Put a small file in place, so that no reader sees it half written."""
+        """Put a small file in place, so that no reader finds it half written or missing."""
+        system, resolved = self._resolve(path)
         folder, _, name = path.rpartition("/")
-        draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-        system, resolved = self._resolve(draft)
-        stream = system.create(resolved)
+        directly = system.hasPathCapability(resolved, _APPEARS_ON_CLOSE)
+        draft = path if directly else f"{folder}/_{name}.{uuid.uuid4().hex}"
+        stream = system.create(self._path(draft))
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        self.put(draft, path)
+        if not directly:
+            self.put(draft, path)
 
     def put(self, draft: str, target: str) -> None:
         """Give a finished file its final name, taking the place of an earlier version of it."""
         system, source = self._resolve(draft)
         destination = self._path(target)
         system.mkdirs(destination.getParent())
-        if not system.rename(source, destination):
+        if not _is_local(system) and system.exists(destination):
             # Unlike a POSIX file system, HDFS and object stores replace a file only when told to.
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
             context.rename(source, destination, options)
+        elif not system.rename(source, destination):
+            raise OSError(f"could not rename {draft} to {target}")
 
     def put_all(self, targets: Mapping[str, str]) -> None:
         """`put` every draft at its target, many at a time, since an object store takes a while over each."""

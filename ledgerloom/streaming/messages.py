@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import all_set, named
 from ledgerloom.functions.integers import unsigned
+from ledgerloom.operators.grouping import union_all
 from ledgerloom.relational.rows import message_rows
-from ledgerloom.sources.history import PLACES
+from ledgerloom.sources.history import PLACES, TABLES
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import BLOCK_FEED
-from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
+from ledgerloom.streaming.runner import CATCH_UP, Pace, keep_current
 from ledgerloom.vocabulary import MESSAGE_TYPES
 
 _RECORD = "STRUCT<block_height BIGINT, message_index INT, recipient STRING, amount BIGINT>"
@@ -21,27 +22,25 @@ _RECORD = "STRUCT<block_height BIGINT, message_index INT, recipient STRING, amou
 class BridgeMessages:
     """The first import and the first consumption of every nonce, stored in `folder`.
 
-    A message may wait for its consumption for ever, so the table itself is the state. It only keeps
-    minima, which neither copies nor the order of arrival can change.
+    A message may wait for its consumption for ever, so its one row of state never expires. That row holds
+    only minima, which neither copies nor the order of arrival can change.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, f"nonce STRING, imported {_RECORD}, consumed {_RECORD}", ("nonce",))
 
-    def merge(self, messages: DataFrame) -> None:
-        """Enter relational message rows, such as those of the history."""
-        entry = F.struct(*PLACES["messages"], "recipient", "amount")
-        sides = [F.when(F.col("type") == kind, entry).alias(kind) for kind in MESSAGE_TYPES]
-        known = messages.where(all_set("nonce") & F.col("type").isin(*MESSAGE_TYPES))
-        earliest = [F.min(kind).alias(kind) for kind in MESSAGE_TYPES]
-        self._table.merge(known.select("nonce", *sides), lambda rows: rows.groupBy("nonce").agg(*earliest))
+    def follow(self, history_source: str, blocks_source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start from the history's messages table and take in the blocks that land in `blocks_source`.
 
-    def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Take in the messages of the blocks that land in `source`."""
+        The checkpoint remembers the history's files too, so a restart does not read them again.
+        """
         spark = self._table.spark
-        messages = message_rows(BLOCK_FEED.stream(spark, source, pace.max_files))
-        writer = messages.drop("data").writeStream.foreachBatch(lambda arrived, _: self.merge(arrived))
-        return start(spark, writer, checkpoint_in(self._table.folder), pace)
+        stored = TABLES["messages"].stream(spark, history_source, pace.max_files)
+        arriving = message_rows(BLOCK_FEED.stream(spark, blocks_source, pace.max_files))
+        known = union_all([stored, arriving]).where(all_set("nonce") & F.col("type").isin(*MESSAGE_TYPES))
+        entry = F.struct(*PLACES["messages"], "recipient", "amount")
+        earliest = [F.min(F.when(F.col("type") == kind, entry)).alias(kind) for kind in MESSAGE_TYPES]
+        return keep_current(self._table, known.groupBy("nonce").agg(*earliest), pace)
 
     def read(self) -> DataFrame:
         """One row per nonce: `pending` after its import, `consumed` after both, `unmatched` with no import."""

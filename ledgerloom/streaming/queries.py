@@ -68,8 +68,7 @@ def stream_status_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bridge message of the history and the feed, from import to consumption."""
     messages = BridgeMessages(spark, scratch_folder(spark, "messages"))
-    messages.merge(History.read(spark, data_dir).stored("messages"))
-    messages.follow(BLOCK_FEED.path(data_dir)).awaitTermination()
+    messages.follow(TABLES["messages"].path(data_dir), BLOCK_FEED.path(data_dir)).awaitTermination()
     return messages.read()
 
 

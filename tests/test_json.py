@@ -44,13 +44,15 @@ def landed(spark, folder_of):
 
 @pytest.mark.parametrize("entity", INGESTS)
 def test_ingest_agrees_with_a_plain_decoder(spark, data_dir, entity):
-    result = INGESTS[entity](spark, data_dir).drop("sourceFilePath", "ingestedAt")
+    def plainly_ingested(record):
+        origin = {"sourceFilePath": record["source_file"], "ingestedAt": int(record["landed_at"].timestamp())}
+        fields = plainly_decoded(entity, record["payload"]) | (origin if entity == "header" else {})
+        return {"record_id": record["record_id"], "payload": record["payload"], **fields}
+
+    result = INGESTS[entity](spark, data_dir)
     records = [row for row in distinct_rows(data_dir, "json_records") if row["entity"] == entity]
     payloads = {row["record_id"]: row["payload"] for row in records}
-    expected = [
-        {**dict.fromkeys(result.columns), "record_id": number, "payload": payload, **plainly_decoded(entity, payload)}
-        for number, payload in payloads.items()
-    ]
+    expected = [dict.fromkeys(result.columns) | plainly_ingested(record) for record in records]
 
     assert {row["valid"] for row in expected} == {True, False}
     assert_same_rows([row | {"payload": payloads[row["record_id"]]} for row in rows_of(result)], expected)

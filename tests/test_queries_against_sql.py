@@ -1,21 +1,55 @@
-"""Every named query whose result SQL can state gives exactly that result."""
+"""Every named query whose result SQL can state gives exactly that result, and none fails on empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.catalog import named_queries
 from ledgerloom.sql import expected_sql
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.folders import write_data_folder
+from tests.support.settings import LARGE_CLUSTER, settings
+
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": write_data_folder(tmp_path_factory.mktemp("empty"))}
+
 
-STATED = {name: query for name, query in named_queries().items() if expected_sql(query)}
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The coming rows of every selected case. Small queries mostly wait for planning, so they run side by side."""
+
+    def run(ledger, name):
+        session = spark.newSession()
+        with settings(session, LARGE_CLUSTER if ledger == "awkward" else {}):
+            return rows_of(QUERIES[name](session, folders[ledger]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["ledger"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(expected_sql(STATED[name]), data_dir)
-    result = STATED[name](spark, data_dir)
+@pytest.mark.parametrize("ledger", ["sample", "awkward"])
+def test_query_matches_its_sql(results, folders, ledger, name):
+    expected = run_sql(expected_sql(QUERIES[name]), folders[ledger])
+    rows = results[ledger, name].result()
 
     assert expected, "the data should give the query something to return"
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
+    assert list(rows[0]) == list(expected[0])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("ledger", ["empty"])
+def test_query_runs_on_empty_tables(results, folders, ledger, name):
+    statement = expected_sql(QUERIES[name])
+
+    assert_same_rows(results[ledger, name].result(), run_sql(statement, folders[ledger]) if statement else [])

@@ -10,7 +10,6 @@ import pytest
 from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
-from ledgerloom.sources.history import History
 from ledgerloom.streaming import queries
 from ledgerloom.streaming.activity import ContractWindows, QuickSpends
 from ledgerloom.streaming.history_load import follow_into_history
@@ -47,13 +46,10 @@ def lose_last_commit(folder):
         (Alerts, "metric_samples", queries.stream_alerts),
         (StatusLifecycles, "status_updates", queries.stream_status_lifecycle),
         (ContractWindows, "hist_receipts", queries.stream_contract_windows),
-        (BridgeMessages, "block_feed", queries.stream_message_matching),
     ],
 )
 def test_a_job_that_dies_and_resumes_stores_the_same_table(spark, awkward_dir, tmp_path, job, table, query):
     folder = str(tmp_path / "table")
-    if job is BridgeMessages:
-        job(spark, folder).merge(History.read(spark, awkward_dir).stored("messages"))
 
     for rows in two_deliveries(awkward_dir, table):
         job(spark, folder).follow(land(tmp_path / "landing", table, rows)).awaitTermination()
@@ -63,16 +59,22 @@ def test_a_job_that_dies_and_resumes_stores_the_same_table(spark, awkward_dir, t
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_quick_spends_match_whichever_side_comes_first(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "tables", "query"),
+    [
+        (QuickSpends, ("hist_outputs", "hist_inputs"), queries.stream_quick_spends),
+        (BridgeMessages, ("hist_messages", "block_feed"), queries.stream_message_matching),
+    ],
+)
+def test_two_streams_match_whichever_side_comes_first(spark, sample_dir, tmp_path, job, tables, query):
     folder = str(tmp_path / "table")
-    tables = ("hist_outputs", "hist_inputs")
 
     for deliveries in zip(*(two_deliveries(sample_dir, table) for table in tables)):
         sources = [land(tmp_path / table, table, rows) for table, rows in zip(tables, deliveries)]
-        QuickSpends(spark, folder).follow(*sources).awaitTermination()
+        job(spark, folder).follow(*sources).awaitTermination()
         lose_last_commit(folder)
 
-    assert_matches_sql(QuickSpends(spark, folder).read(), queries.stream_quick_spends, sample_dir)
+    assert_matches_sql(job(spark, folder).read(), query, sample_dir)
 
 
 def test_a_lateness_limit_releases_old_state(spark, tmp_path):
