@@ -12,6 +12,7 @@ from ledgerloom.lookups.summaries import payer
 from ledgerloom.operators.graphs import page_rank
 from ledgerloom.operators.grouping import least_by
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.reach import count_reached
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import PLACES, History
@@ -37,14 +38,14 @@ def daily_calls(history: History) -> DataFrame:
     daily = checkpoint(lookup(per_transaction, failures, ["tx_id"], "left").groupBy(*key).agg(*measures))
 
     owners = history.stored_typed("inputs", "coin").where(all_set("owner_id")).select("tx_id", "owner_id").distinct()
-    users = per_transaction.join(owners, "tx_id").groupBy(*key).agg(F.count_distinct("owner_id").alias("users"))
+    users = count_reached(per_transaction, owners, key, link="tx_id", member="owner_id")
 
     # n calls make at most sqrt(2n) different call counts, so ranking those keeps the window small.
     busier = Window.partitionBy("activity_date").orderBy(F.desc("call_count"))
     ahead = F.sum("count").over(busier) - F.col("count")
     ranks = daily.groupBy("activity_date", "call_count").count().withColumn("day_rank", ahead + 1)
     ranked = lookup(daily.join(users, key, "left"), ranks, ["activity_date", "call_count"])
-    return ranked.select(*daily.columns, or_zero("users").alias("user_count"), "day_rank")
+    return ranked.select(*daily.columns, or_zero("reached").alias("user_count"), "day_rank")
 
 
 def deployments(history: History) -> DataFrame:

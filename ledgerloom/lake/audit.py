@@ -21,7 +21,7 @@ def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
     """
     expected = ranged_rows(blocks, grid)
     prints = union_all(
-        _fingerprints(table, rows, stored)
+        _fingerprints(table, rows, grid, stored)
         for table in TABLES
         for rows, stored in ((expected[table], False), (lake.read(table), True))
     )
@@ -42,12 +42,12 @@ def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
     )
 
 
-def _fingerprints(table: str, rows: DataFrame, stored: bool) -> DataFrame:
+def _fingerprints(table: str, rows: DataFrame, grid: RangeGrid, stored: bool) -> DataFrame:
     content = F.struct(*(name for name in rows.columns if name not in RANGE_COLUMNS))
     return rows.select(
         *named(
             table_name=F.lit(table),
-            batch_start="range_start",
+            batch_start=grid.start_of("range_start"),
             fingerprint=F.unhex(F.sha2(F.to_json(content), 256)),
             is_stored=F.lit(stored),
             outside=~F.col(TABLES[table].height).between(F.col("range_start"), F.col("range_end")),

@@ -1,0 +1,60 @@
+"""Keep one busy stretch of the chain from becoming one task's file.
+
+A file is written by a single task, so a range with far more rows than the others would hold up the whole
+export. Such a range is stored as several consecutive ranges that together cover the same heights.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.columns import named
+from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import Measured, measure
+
+# The session setting for the most transactions that share a file, give or take one block, and its default.
+LIMIT_SETTING = "spark.ledgerloom.transactionsPerFile"
+DEFAULT_LIMIT = 500_000
+
+
+@dataclass(frozen=True)
+class RelievedGrid:
+    """A grid with `parts`: the narrower range of each height that lies in a crowded range."""
+
+    grid: RangeGrid
+    parts: Measured
+
+    def assign(self, rows: DataFrame, height: str) -> DataFrame:
+        """Like `RangeGrid.assign`."""
+        parts = self.parts.narrowed(self.parts.rows.toDF(height, *(f"part_{name}" for name in RANGE_COLUMNS)))
+        ranged = self.grid.assign(rows, height)
+        narrowed = {name: F.coalesce(f"part_{name}", name) for name in RANGE_COLUMNS}
+        return lookup(ranged, parts, [height], "left").withColumns(narrowed).select(*ranged.columns)
+
+
+def relieve(grid: RangeGrid, loads: DataFrame) -> RangeGrid | RelievedGrid:
+    """Split the grid's crowded ranges, given the `load` in transactions of each distinct `height` with rows.
+
+    The cuts depend only on the loads, so exporting the same blocks again gives the same file names.
+    """
+    limit = int(loads.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    # These windows see one row per height of one range.
+    upwards = Window.partitionBy("range_start").orderBy("height")
+    above = Window.partitionBy("range_start").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, -1)
+    crowded = (
+        grid.assign(loads, "height")
+        .withColumn("total", F.sum("load").over(Window.partitionBy("range_start")))
+        .where(F.col("total") > limit)
+        .withColumn("part", F.floor((F.sum("load").over(upwards) - F.col("load")) / limit))
+        .withColumn("cut", F.when(F.col("part") != F.lag("part").over(upwards), F.col("height")))
+    )
+    bounds = named(
+        first=F.coalesce(F.max("cut").over(upwards), "range_start"),
+        last=F.coalesce(F.min("cut").over(above) - 1, "range_end"),
+    )
+    parts = measure(crowded.select("height", *bounds))
+    return RelievedGrid(grid, parts) if parts.row_count else grid

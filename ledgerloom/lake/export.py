@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import list_length
+from ledgerloom.lake.crowding import RelievedGrid, relieve
 from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
@@ -15,20 +17,28 @@ from ledgerloom.lake.store import Lake
 BATCHES_PER_COMMIT = 4096
 
 
-def ranged_rows(blocks: DataFrame, grid: RangeGrid) -> dict[str, DataFrame]:
+def ranged_rows(blocks: DataFrame, grid: RangeGrid | RelievedGrid) -> dict[str, DataFrame]:
     """The rows of all three tables, each with the range that it belongs in."""
     return {table: grid.assign(rows, TABLES[table].height) for table, rows in lake_rows(blocks).items()}
 
 
+def write_ranges(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> None:
+    """Write the blocks' rows under the grid's ranges, splitting any range that is too crowded for one file."""
+    loads = blocks.select("height", list_length("statuses.result").alias("load"))
+    lake.write(ranged_rows(blocks, relieve(grid, loads)))
+
+
 def backfill(
     blocks: DataFrame, lake: Lake, starting_block: int, last_block: int, batch_size: int = BATCH_SIZE
-) -> None:
+) -> RangeGrid:
     """Export the heights after `starting_block` through `last_block` in even ranges of at most `batch_size`.
 
     Holes do not stop a backfill, so it leaves the resume height alone. A rerun replaces its own ranges.
+    Returns the ranges that were chosen.
     """
     grid = RangeGrid(starting_block + 1, batch_size, last_block).evened()
-    lake.write(ranged_rows(blocks.where(F.col("height").between(grid.first, last_block)), grid))
+    write_ranges(blocks.where(F.col("height").between(grid.first, last_block)), lake, grid)
+    return grid
 
 
 def resume_height(lake: Lake, starting_height: int) -> int:
@@ -68,8 +78,7 @@ def export_complete_batches(
     reachable = complete_through(blocks, done, batch_size)
     while done < reachable:
         last = min(done + batch_size * batches_per_commit, reachable)
-        chosen = blocks.where(F.col("height").between(done + 1, last))
-        lake.write(ranged_rows(chosen, RangeGrid(done + 1, batch_size)))
+        write_ranges(blocks.where(F.col("height").between(done + 1, last)), lake, RangeGrid(done + 1, batch_size))
         lake.save_height(last)
         done = last
     return done

@@ -13,15 +13,20 @@ from ledgerloom.functions.binary import from_hex
 from ledgerloom.functions.columns import named, recode, record
 from ledgerloom.functions.integers import low_u32
 from ledgerloom.functions.names import parse_name, parse_script_result
-from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid, height_span
+from ledgerloom.lake.crowding import relieve
+from ledgerloom.lake.ranges import BATCH_SIZE, HeightRange, RangeGrid, height_span
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
+from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import conform, save_tables
 from ledgerloom.vocabulary import CONSENSUS_TYPES, TRANSACTION_TYPES
 
+# A power of two, so that sums of it are exact in any order.
+_RECEIPT_LOAD = 1 / 16
+
 
 def export_history(history: History, lake: Lake, set_aside: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write blocks, transactions and receipts in ranges of `batch_size` heights from the lowest block.
@@ -43,11 +48,19 @@ def export_history(history: History, lake: Lake, set_aside: str, batch_size: int
         "receipts": _receipt_rows(sound["receipts"]),
     }
     heights, _ = height_span(history.stored("blocks"), "block_height")
-    grid = RangeGrid(heights.first, batch_size, max(heights))
+    grid = relieve(RangeGrid(heights.first, batch_size, max(heights)), _loads(history, heights))
     lake.write({name: grid.assign(conform(tables[name], spec.schema), spec.height) for name, spec in TABLES.items()})
     return sound["receipts"]
 
 
+def _loads(history: History, heights: HeightRange) -> DataFrame:
+    """Each height's load in transactions. Receipts count too, since nothing bounds a stored transaction's."""
+    weights = {"blocks": 0, "transactions": 1, "receipts": _RECEIPT_LOAD}
+    rows = union_all(history.stored(table).withColumn("load", F.lit(load)) for table, load in weights.items())
+    per_height = rows.groupBy(F.col("block_height").alias("height")).agg(F.sum("load").alias("load"))
+    return per_height.where(F.col("height").between(*heights))
+
+
 def _with_parents(history: History) -> dict[str, DataFrame]:
     """Stored transactions and receipts with their block's details and the parent that is `missing`, if any.
 

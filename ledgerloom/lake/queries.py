@@ -13,7 +13,7 @@ from ledgerloom.functions.columns import named
 from ledgerloom.functions.names import parse_script_result
 from ledgerloom.functions.times import SECONDS
 from ledgerloom.lake import catalog
-from ledgerloom.lake.export import backfill, ranged_rows
+from ledgerloom.lake.export import backfill, write_ranges
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
 from ledgerloom.lake.ranges import BATCH_SIZE, HeightRange, RangeGrid, height_span, range_name
@@ -21,7 +21,7 @@ from ledgerloom.lake.rehearsal import rehearse_restart, rehearse_schedule
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
 from ledgerloom.lake.store import Lake, rows_per_table
-from ledgerloom.operators.grouping import union_all
+from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, spread_file_bytes
 from ledgerloom.sources.feed import read_blocks
@@ -49,7 +49,7 @@ def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count="row_count",
         saved_height=F.lit(lake.saved_height()).cast("long"),
     )
-    return lake.contents().select("table_name", *columns)
+    return lake.contents(grid).select("table_name", *columns)
 
 
 def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,9 @@ def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "lake")
     saved = rehearse_restart(spark, BLOCK_FEED.path(data_dir), root, grid.first - 1, grid.width, failing_batch=3)
     lake = Lake(spark, root)
-    stored = union_all(
-        lake.read(table).select(
-            *named(height=spec.height, batch_start="range_start", table_name=F.lit(table), row_count=F.lit(1))
-        )
-        for table, spec in TABLES.items()
-    )
+    filed = named(batch_start=grid.start_of("range_start"), row_count=F.lit(1))
+    tables = {name: lake.read(name).select(F.col(spec.height).alias("height"), *filed) for name, spec in TABLES.items()}
+    stored = union_labelled(tables, "table_name")
     runs = [F.when(F.col("height") <= F.lit(height), run) for run, height in enumerate(saved, start=1)]
     return stored.groupBy("height", "batch_start").agg(*rows_per_table()).withColumn("committed_run", F.coalesce(*runs))
 
@@ -79,10 +76,11 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill everything after the feed's lowest block; count each range's rows and missing heights."""
     (lowest, highest), _ = height_span(BLOCK_FEED.read(spark, data_dir))
     lake = Lake(spark, scratch_folder(spark, "lake"))
+    grid = None
     if highest > lowest:
         batch_size = min(BATCH_SIZE, ceil_div(3 * (highest - lowest), 10))
-        backfill(read_blocks(spark, data_dir), lake, lowest, highest, batch_size)
-    ranges = lake.contents().groupBy("range_start", "range_end").agg(*rows_per_table())
+        grid = backfill(read_blocks(spark, data_dir), lake, lowest, highest, batch_size)
+    ranges = lake.contents(grid).groupBy("range_start", "range_end").agg(*rows_per_table())
     return ranges.withColumn("missing_heights", F.expr("range_end - range_start + 1 - block_rows"))
 
 
@@ -132,11 +130,11 @@ def lake_read_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed to a staging lake, read the middle half back and count receipts by block and type."""
     heights, grid = feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"), network="staging")
-    lake.write(ranged_rows(read_blocks(spark, data_dir), grid))
+    write_ranges(read_blocks(spark, data_dir), lake, grid)
     receipts = lake.read("receipts", heights.middle_half())
-    return receipts.groupBy(
-        "blockHeight", "receiptType", *named(network=F.lit(lake.network), batch_start="range_start"), "blockTime"
-    ).agg(*named(receipt_count=F.count("*"), transaction_count=F.count_distinct("transactionId")))
+    origin = named(network=F.lit(lake.network), batch_start=grid.start_of("range_start"))
+    by_type = receipts.groupBy("blockHeight", "receiptType", *origin, "blockTime")
+    return by_type.agg(*named(receipt_count=F.count("*"), transaction_count=F.count_distinct("transactionId")))
 
 
 def lake_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

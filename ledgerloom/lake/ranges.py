@@ -71,9 +71,13 @@ class RangeGrid:
         heights = self.last - self.first + 1
         return RangeGrid(self.first, ceil_div(heights, ceil_div(heights, self.width)), self.last)
 
+    def start_of(self, height: str) -> Column:
+        """The first height of the range that holds a height."""
+        return F.col(height) - F.pmod(F.col(height) - self.first, F.lit(self.width))
+
     def assign(self, rows: DataFrame, height: str) -> DataFrame:
         """Add the `range_start` and `range_end` of every row's height."""
-        start = F.col(height) - F.pmod(F.col(height) - self.first, F.lit(self.width))
+        start = self.start_of(height)
         end = start + (self.width - 1)
         return rows.withColumns(
             {"range_start": start, "range_end": end if self.last is None else F.least(end, F.lit(self.last))}

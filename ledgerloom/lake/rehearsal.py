@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import period_number
 from ledgerloom.lake.export import export_complete_batches
+from ledgerloom.lake.ranges import RangeGrid
 from ledgerloom.lake.store import ROW_COUNTS, Draft, Lake, rows_per_table
 from ledgerloom.sources.tables import literal_rows
 from ledgerloom.streaming.lake_export import follow_into_lake
@@ -87,7 +88,8 @@ def rehearse_schedule(
     batch_ends = F.when(
         F.col("batches_written") > 0, F.sequence(F.col("before") + batch_size, "saved_height", F.lit(batch_size))
     )
-    written = log.withColumn("range_end", F.explode_outer(batch_ends)).join(lake.contents(), "range_end", "left")
+    batches = lake.contents(RangeGrid(starting_height + 1, batch_size))
+    written = log.withColumn("range_end", F.explode_outer(batch_ends)).join(batches, "range_end", "left")
     per_run = written.groupBy(*log.columns).agg(*rows_per_table())
     run_time = F.timestamp_seconds("run").alias("run_time")
     return per_run.select(run_time, "batches_written", *ROW_COUNTS.values(), "saved_height", "waiting_blocks")

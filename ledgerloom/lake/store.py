@@ -100,18 +100,15 @@ class Lake:
         listing = self._load(table, self.spark.read.format("binaryFile"), "length BIGINT")
         return listing.select(*RANGE_COLUMNS, F.col("length").alias("size_bytes"))
 
-    def contents(self) -> DataFrame:
-        """One row per stored file: `table_name`, its range, `row_count` and `size_bytes`."""
-        parts = [
+    def contents(self, grid: RangeGrid | None = None) -> DataFrame:
+        """`table_name`, range, `row_count` and `size_bytes` of every stored file, or of every range of a grid."""
+        parts = union_all(
             part.withColumn("table_name", F.lit(table))
             for table in TABLES
             for part in (self.files(table), self.read(table).select(*RANGE_COLUMNS, F.lit(1).alias("row")))
-        ]
-        return (
-            union_all(parts)
-            .groupBy("table_name", *RANGE_COLUMNS)
-            .agg(F.count("row").alias("row_count"), F.max("size_bytes").alias("size_bytes"))
         )
+        ranges = (parts if grid is None else grid.assign(parts, "range_start")).groupBy("table_name", *RANGE_COLUMNS)
+        return ranges.agg(F.count("row").alias("row_count"), F.sum("size_bytes").alias("size_bytes"))
 
     def saved_height(self) -> int | None:
         """The height through which every table is complete, or None before the first batch."""

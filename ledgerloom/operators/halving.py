@@ -18,19 +18,18 @@ def halving_tree(items: DataFrame, count: int, **aggregates: Column) -> DataFram
     Pieces have a `length` and a `node` number: 1 for the whole, 2k and 2k + 1 for the halves of k.
     """
 
-    def descend(path: Column, _level: Column) -> Column:
-        piece = F.element_at(path, -1)
-        half = F.shiftright(piece["length"], 1)
-        middle = piece["first"] + half
-        left = record(node=piece["node"] * 2, first=piece["first"], length=half)
-        right = record(node=piece["node"] * 2 + 1, first=middle, length=piece["length"] - half)
-        own_half = F.when(F.col("position") < middle, left).otherwise(right)
-        return F.when(piece["length"] > 1, F.concat(path, F.array(own_half))).otherwise(path)
-
-    whole = F.array(F.struct(F.lit(1), F.lit(0), F.lit(count)))
-    whole = whole.cast("array<struct<node: long, first: long, length: long>>")
-    ancestors = F.aggregate(F.sequence(F.lit(0), F.lit(count.bit_length())), whole, descend)
-    return items.select("*", F.inline(ancestors)).groupBy("node", "length").agg(*named(**aggregates))
+    def descend(piece: Column, _level: Column) -> Column:
+        node, length, offset = piece["node"], piece["length"], piece["offset"]
+        half = F.shiftright(length, 1)
+        left = record(node=node * 2, length=half, offset=offset)
+        right = record(node=node * 2 + 1, length=length - half, offset=offset - half)
+        return F.when(length == 1, piece).when(offset < half, left).otherwise(right)
+
+    whole = record(node=F.lit(1).cast("long"), length=F.lit(count).cast("long"), offset="position")
+    levels = F.sequence(F.lit(0), F.lit(count.bit_length()))
+    leaves = items.withColumn("leaf", F.aggregate(levels, whole, descend)["node"])
+    ancestors = leaves.withColumn("up", F.explode(levels)).withColumn("node", F.expr("shiftright(leaf, up)"))
+    return ancestors.where("node > 0").groupBy("node").agg(*named(length=F.count("*"), **aggregates))
 
 
 def final_pieces(tree: DataFrame, weight: str, limit: Column, keys: Sequence[str] = ()) -> DataFrame:

@@ -8,12 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.lake import catalog
+from ledgerloom.lake import catalog, crowding, queries
 from ledgerloom.lake.audit import audit_lake
 from ledgerloom.lake.export import backfill, export_complete_batches, ranged_rows
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
-from ledgerloom.lake.queries import lake_export_file_limit
 from ledgerloom.lake.ranges import RANGE_COLUMNS, HeightRange, RangeGrid
 from ledgerloom.lake.rows import lake_rows, receipt_rows, transaction_rows
 from ledgerloom.lake.schema import TABLES
@@ -23,7 +22,9 @@ from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import History
 from tests.support.awkward import FEED_HEIGHTS
+from tests.support.compare import assert_matches_sql
 from tests.support.rows import block, script, stored
+from tests.support.settings import settings
 
 
 @pytest.fixture
@@ -163,6 +164,24 @@ def test_a_late_block_releases_the_batches_behind_it(blocks_of, lake):
     assert sorted(row.height for row in lake.read("blocks").collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_crowded_range_is_stored_as_several_that_cover_it(spark, blocks_of, lake):
+    sizes = {2: 1, 3: 9, 5: 1, 6: 3, 7: 1, 9: 2, 12: 2}
+    blocks = blocks_of([block(height, [script()] * size) for height, size in sizes.items()])
+
+    with settings(spark, {crowding.LIMIT_SETTING: "4"}):
+        for _ in range(2):
+            grid = backfill(blocks, lake, 0, 16, batch_size=8)
+
+    assert sorted(lake.files("receipts").drop("size_bytes").collect()) == [(1, 4), (5, 6), (7, 8), (9, 16)]
+    assert audit_lake(blocks, lake, grid).where("missing_rows + extra_rows + outside_rows > 0").isEmpty()
+
+
+@pytest.mark.parametrize("query", [queries.lake_export_stream, queries.lake_export_from_history])
+def test_splitting_crowded_ranges_changes_no_report(spark, awkward_dir, query):
+    with settings(spark, {crowding.LIMIT_SETTING: "5"}):
+        assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+
+
 def test_pieces_of_estimated_size_are_what_the_files_hold(spark, awkward_dir, lake):
     pieces = export_by_estimated_size(read_blocks(spark, awkward_dir), lake, lambda total: total // 30)
 
@@ -187,7 +206,8 @@ def test_files_are_halved_until_their_real_size_fits(spark, blocks_of, lake, tmp
 
 
 def test_the_file_limit_export_holds_the_whole_feed(spark, sample_dir):
-    files = lake_export_file_limit(spark, sample_dir).groupBy("table_name").agg(F.sum("row_count"), F.max("oversize"))
+    by_table = queries.lake_export_file_limit(spark, sample_dir).groupBy("table_name")
+    files = by_table.agg(F.sum("row_count"), F.max("oversize"))
 
     expected = [(table, rows.count(), False) for table, rows in lake_rows(read_blocks(spark, sample_dir)).items()]
     assert sorted(files.collect()) == sorted(expected)

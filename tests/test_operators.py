@@ -14,6 +14,7 @@ from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import rank_among
+from ledgerloom.operators.reach import count_reached
 from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
 from ledgerloom.sources.tables import literal_rows
 from tests.support import plain
@@ -70,6 +71,23 @@ def test_probes_count_the_rows_up_to_them(spark):
     assert [row.rank for row in ranked] == [1, 2, 3, 4, 5, 0, 4, 4, 4, 5]
 
 
+def test_members_reached_through_crowded_and_plain_links_count_once(spark):
+    dice = random.Random(8)
+    members = {link: set(dice.sample(range(60), dice.choice([1, 3, 30, 40]))) for link in range(14)}
+    links = {group: dice.sample(range(14), dice.randint(1, 4)) for group in range(25)}
+
+    result = count_reached(
+        table(spark, "id INT, link INT", [(group, link) for group in links for link in links[group]]),
+        table(spark, "link INT, member INT", [(link, member) for link in members for member in members[link]]),
+        ["id"],
+        "link",
+        "member",
+        crowd=10,
+    )
+
+    assert sorted(result.collect()) == [(group, len(set().union(*map(members.get, links[group])))) for group in links]
+
+
 def test_percentiles_are_exact(spark):
     dice = random.Random(2)
     values = sorted(dice.choice([7, dice.randrange(-10**6, 10**6)]) for _ in range(201))
