@@ -9,9 +9,9 @@ from ledgerloom.analytics.chain import activity_date
 from ledgerloom.functions.columns import all_set, named, or_zero, recode
 from ledgerloom.functions.integers import total, unsigned
 from ledgerloom.lookups.summaries import payer
-from ledgerloom.operators.graphs import page_rank
 from ledgerloom.operators.grouping import least_by
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.page_rank import page_rank
 from ledgerloom.operators.reach import count_reached
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint

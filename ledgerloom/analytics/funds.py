@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import utxo_id
 from ledgerloom.functions.columns import all_set, named
-from ledgerloom.operators.graphs import connected_components, nearest_sources
+from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.paths import nearest_sources
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import History
 from ledgerloom.vocabulary import COIN_OUTPUT_TYPES

@@ -22,10 +22,14 @@ def ranged_rows(blocks: DataFrame, grid: RangeGrid | RelievedGrid) -> dict[str,
     return {table: grid.assign(rows, TABLES[table].height) for table, rows in lake_rows(blocks).items()}
 
 
+def relieved_for(blocks: DataFrame, grid: RangeGrid) -> RangeGrid | RelievedGrid:
+    """The grid with those ranges split in which the blocks have too many transactions for one file."""
+    return relieve(grid, blocks.select("height", list_length("statuses.result").alias("load")))
+
+
 def write_ranges(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> None:
-    """Write the blocks' rows under the grid's ranges, splitting any range that is too crowded for one file."""
-    loads = blocks.select("height", list_length("statuses.result").alias("load"))
-    lake.write(ranged_rows(blocks, relieve(grid, loads)))
+    """Write the blocks' rows under the grid's ranges, or under narrower ones where a range is crowded."""
+    lake.write(ranged_rows(blocks, relieved_for(blocks, grid)))
 
 
 def backfill(

@@ -48,7 +48,7 @@ def export_history(history: History, lake: Lake, set_aside: str, batch_size: int
         "receipts": _receipt_rows(sound["receipts"]),
     }
     heights, _ = height_span(history.stored("blocks"), "block_height")
-    grid = relieve(RangeGrid(heights.first, batch_size, max(heights)), _loads(history, heights))
+    grid = relieve(RangeGrid.over(heights, batch_size), _loads(history, heights))
     lake.write({name: grid.assign(conform(tables[name], spec.schema), spec.height) for name, spec in TABLES.items()})
     return sound["receipts"]
 

@@ -94,7 +94,7 @@ def lake_export_file_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed in files of at most 100 MiB as stored; list them with their real sizes."""
     heights, _ = height_span(BLOCK_FEED.read(spark, data_dir))
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    export_by_file_size(read_blocks(spark, data_dir), lake, RangeGrid(heights.first, last=max(heights)))
+    export_by_file_size(read_blocks(spark, data_dir), lake, RangeGrid.over(heights))
     return lake.contents().withColumn("oversize", F.col("size_bytes") > MAX_FILE_BYTES)
 
 

@@ -30,16 +30,16 @@ class HeightRange(NamedTuple):
         """The zero-padded spelling, under which names sort like heights."""
         return _NAME_FORMAT % self
 
+    @property
+    def size(self) -> int:
+        """The number of heights."""
+        return self.last - self.first + 1
+
     def middle_half(self) -> HeightRange:
         """The range without its lowest and its highest quarter."""
         quarter = max(0, self.last - self.first) // 4
         return HeightRange(self.first + quarter, self.last - quarter)
 
-    def halves(self) -> tuple[HeightRange, HeightRange]:
-        """The lower and the upper half; an odd height goes to the upper one."""
-        middle = (self.first + self.last + 1) // 2
-        return HeightRange(self.first, middle - 1), HeightRange(middle, self.last)
-
 
 def range_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     """`HeightRange.name` as a column."""
@@ -66,6 +66,16 @@ class RangeGrid:
         if self.last is not None and self.last < self.first:
             raise ValueError(f"the height range {self.first} to {self.last} is descending")
 
+    @classmethod
+    def over(cls, heights: HeightRange, width: int = BATCH_SIZE) -> RangeGrid:
+        """The grid that covers exactly a range of heights. An empty range has no end to keep to."""
+        return cls(heights.first, width, heights.last if heights.size else None)
+
+    def ranges(self) -> list[HeightRange]:
+        """The ranges of a bounded grid."""
+        starts = range(self.first, self.last + 1, self.width)
+        return [HeightRange(start, min(start + self.width - 1, self.last)) for start in starts]
+
     def evened(self) -> RangeGrid:
         """A bounded grid with as many ranges, narrowed so that the final one is not a small remainder."""
         heights = self.last - self.first + 1

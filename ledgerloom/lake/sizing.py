@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, recode, record
-from ledgerloom.lake.export import ranged_rows
+from ledgerloom.lake.export import ranged_rows, relieved_for
 from ledgerloom.lake.ranges import HeightRange, RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
@@ -21,7 +21,8 @@ from ledgerloom.operators.running import Running, number_bucket, row_numbers, ru
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
-from ledgerloom.plans.sizes import MAX_FILE_BYTES, usual_file_bytes
+from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, usual_file_bytes
+from ledgerloom.sources.tables import literal_rows
 
 # Estimated bytes of a row's fixed-size columns. Its one unbounded column is counted on top.
 ROW_BYTES = {"blocks": 300, "transactions": 200, "receipts": 100}
@@ -119,32 +120,35 @@ def export_by_file_size(blocks: DataFrame, lake: Lake, grid: RangeGrid, limit: i
     Compression cannot be foreseen, so files are measured. Only the oversize ones are read again, and
     nothing is published before all fit. A file of a single height is final whatever its size.
     """
+
+    def too_large(draft: Draft) -> bool:
+        return draft.size_bytes > limit and draft.heights.size > 1
+
     with lake.staging() as staging:
-        drafts = lake.draft_all(ranged_rows(blocks, grid), staging)
+        drafts = lake.draft_all(ranged_rows(blocks, relieved_for(blocks, grid)), staging)
 
         def fit(table: str) -> list[Draft]:
-            def too_large(draft: Draft) -> bool:
-                return draft.size_bytes > limit and draft.heights.first < draft.heights.last
-
             final, pending = [], drafts[table]
             while oversize := [draft for draft in pending if too_large(draft)]:
                 final += [draft for draft in pending if not too_large(draft)]
-                halved = _halve_ranges(lake.read_drafts(table, oversize), TABLES[table].height)
-                halves = [half for draft in oversize for half in draft.heights.halves()]
-                pending = covering(lake.draft(table, halved, staging), halves)
+                grids = [_halved(draft, limit) for draft in oversize]
+                rows = _regridded(lake.read_drafts(table, oversize), TABLES[table].height, grids)
+                pending = covering(lake.draft(table, rows, staging), (part for each in grids for part in each.ranges()))
             return final + pending
 
         lake.publish(dict(zip(TABLES, for_each(lake.spark, fit, TABLES))))
 
 
-def _halve_ranges(rows: DataFrame, height: str) -> DataFrame:
-    """Move every row into its half of its range, as `HeightRange.halves` cuts it."""
-    start, end = F.col("range_start"), F.col("range_end")
-    middle = F.shiftright(start + end + 1, 1)
-    lower = F.col(height) < middle
-    return rows.withColumns(
-        {
-            "range_start": F.when(lower, start).otherwise(middle),
-            "range_end": F.when(lower, middle - 1).otherwise(end),
-        }
-    )
+def _halved(draft: Draft, limit: int) -> RangeGrid:
+    """A file's range halved as often at once as its size calls for, which spares rewriting it at every step."""
+    halvings = (ceil_div(draft.size_bytes, limit) - 1).bit_length()
+    return RangeGrid.over(draft.heights, ceil_div(draft.heights.size, 2**halvings))
+
+
+def _regridded(rows: DataFrame, height: str, grids: Sequence[RangeGrid]) -> DataFrame:
+    """Move every row into its range of the grid that starts where its present range does."""
+    widths = [{"range_start": grid.first, "width": grid.width} for grid in grids]
+    known = measure(literal_rows(rows.sparkSession, "range_start BIGINT, width BIGINT", widths))
+    start = F.col(height) - (F.col(height) - F.col("range_start")) % F.col("width")
+    narrowed = {"range_start": start, "range_end": F.least(start + F.col("width") - 1, "range_end")}
+    return lookup(rows, known, ["range_start"]).withColumns(narrowed).select(*rows.columns)

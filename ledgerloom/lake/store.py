@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, HeightRange
+from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, HeightRange, RangeGrid
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.parallel import for_each

@@ -29,8 +29,7 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpoint(store.sizes()).selectExpr("table_name", "row_count AS rows_before")
 
     heights, _ = height_span(BLOCK_FEED.read(spark, data_dir))
-    lower_half, _ = heights.halves()
-    for through_height in (lower_half.last, None):
+    for through_height in (heights.first + heights.size // 2, None):
         follow_into_history(BLOCK_FEED.path(data_dir), store, through_height=through_height).awaitTermination()
     return before.join(store.sizes(), "table_name").selectExpr(
         "table_name", "rows_before", "row_count - rows_before AS rows_added", "row_count AS rows_after", "max_height"

@@ -9,9 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.graphs import connected_components, nearest_sources, page_rank
+from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.page_rank import page_rank
+from ledgerloom.operators.paths import nearest_sources
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.operators.reach import count_reached
@@ -139,9 +141,10 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
 
 def test_nearest_sources_through_chains_rings_and_ties(spark):
     chain = [(node, node + 1) for node in range(1000, 3000)]
+    dead_ends = [(-node, node) for node in range(1000, 3000)]
     unreachable_ring = [(50, 51), (51, 52), (52, 50), (52, 2500)]
     tangle = [(1, 3), (2, 3), (3, 4), (4, 3), (4, 1), (4, 1000), (2, 5), (5, 6), (6, 2000), (7, 7), (3000, 1500)]
-    edges, sources = chain + unreachable_ring + tangle, [1, 2, 9]
+    edges, sources = chain + dead_ends + unreachable_ring + tangle, [1, 2, 9]
 
     result = nearest_sources(table(spark, "src INT, dst INT", edges), table(spark, "node INT", zip(sources)))
 
