@@ -11,7 +11,7 @@ from ledgerloom.lake import catalog
 from ledgerloom.lake.export import backfill
 from ledgerloom.lake.formats import FORMATS
 from ledgerloom.lake.ranges import BATCH_SIZE
-from ledgerloom.lake.store import Lake
+from ledgerloom.lake.store import Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.session import build_session
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
@@ -123,4 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except LakeError as error:
+        raise SystemExit(f"ledgerloom: {error}") from error

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,11 +78,16 @@ def is_between(instant: ColumnOrName, start: Column, end: Column, *, strict: boo
     return (instant > start) & (instant < end) if strict else instant.between(start, end)
 
 
-def days_before(instant: ColumnOrName, days: int) -> Column:
-    """The instant exactly `days` times 24 hours earlier."""
-    return F.timestamp_micros(F.unix_micros(instant) - days * SECONDS["days"] * 1_000_000)
+def micros(duration: timedelta) -> int:
+    """A duration in the unit of Spark's timestamps."""
+    return duration // timedelta(microseconds=1)
+
+
+def earlier_by(instant: ColumnOrName, duration: timedelta) -> Column:
+    """The instant exactly a duration earlier. Subtracting an interval would follow the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(instant) - micros(duration))
 
 
 def is_within_days(instant: ColumnOrName, days: int, now: ColumnOrName) -> Column:
     """Whether the instant is at most `days` old at `now`. The future counts as inside."""
-    return as_column(instant) >= days_before(now, days)
+    return as_column(instant) >= earlier_by(now, timedelta(days=days))

@@ -7,6 +7,7 @@ the requested rows are ranked once, each request finds the rank at its cursor, a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import named, or_zero, recode, record
 from ledgerloom.functions.cursors import cursor, parse_cursor
 from ledgerloom.functions.integers import parse_signed
-from ledgerloom.functions.times import days_before, query_parameter, shift
+from ledgerloom.functions.times import earlier_by, query_parameter, shift
 from ledgerloom.lookups.blocks import HISTORY_LIMIT, tip_height
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
@@ -37,7 +38,7 @@ MAX_PAGE_SIZE = 100
 
 # A time filter must lie in the years 1900 to 2200, given here as unix seconds.
 _PLAUSIBLE_SECONDS = (-2_208_988_800, 7_289_654_399)
-_RECENT_DAYS = 2
+_RECENT = timedelta(days=2)
 
 _KEY = ("entity", "field_name", "field_value")
 _PLACE = ("height", "major", "minor")
@@ -152,7 +153,7 @@ def time_filter_counts(requests: DataFrame, history: History) -> DataFrame:
         "through_from": F.unix_micros("from_time"),
         "before_until": F.unix_micros("until_time") - 1,
         "through_until": F.unix_micros("until_time"),
-        "not_recent": F.unix_micros(days_before("requested_at", _RECENT_DAYS)) - 1,
+        "not_recent": F.unix_micros(earlier_by("requested_at", _RECENT)) - 1,
         "everything": F.lit(_HIGHEST),
     }
     probes = parsed.where("valid").select(

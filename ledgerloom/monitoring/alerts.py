@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, recode, record
-from ledgerloom.functions.times import SECONDS, period_number
+from ledgerloom.functions.times import SECONDS, micros, period_number
 from ledgerloom.monitoring.series import usable_samples
 from ledgerloom.operators.running import Running, running
 from ledgerloom.plans.lineage import checkpoint
@@ -54,16 +54,12 @@ def checked_samples(samples: DataFrame) -> DataFrame:
 
 def _continues(previous: Column, start: str) -> Column:
     """Whether what begins at `start` carries on from `previous`, a struct of the `ts` and `met` before it."""
-    close = F.unix_micros(start) - F.unix_micros(previous["ts"]) <= _micros(LONGEST_SILENCE)
+    close = F.unix_micros(start) - F.unix_micros(previous["ts"]) <= micros(LONGEST_SILENCE)
     return (close & (previous["met"] == F.col("met"))).eqNullSafe(True)
 
 
 def _held(instant: Column, since: str) -> Column:
-    return F.unix_micros(instant) - F.unix_micros(since) >= _micros(HOLD)
-
-
-def _micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+    return F.unix_micros(instant) - F.unix_micros(since) >= micros(HOLD)
 
 
 def stretches(checked: DataFrame) -> DataFrame:

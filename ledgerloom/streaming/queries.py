@@ -15,10 +15,11 @@ from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.history import TABLES, History
 from ledgerloom.sources.tables import BLOCK_FEED, JSON_RECORDS, METRIC_SAMPLES, STATUS_UPDATES
 from ledgerloom.streaming.activity import ContractWindows, QuickSpends
+from ledgerloom.streaming.alerts import Alerts
+from ledgerloom.streaming.gauges import CurrentGauges
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.json_records import follow_records
 from ledgerloom.streaming.messages import BridgeMessages
-from ledgerloom.streaming.metrics import Alerts, CurrentGauges
 from ledgerloom.streaming.statuses import StatusLifecycles
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerloom.catalog import named_queries
 from ledgerloom.cli import main
 from tests.support.folders import land
@@ -21,6 +23,8 @@ def test_export_backfill_and_inspect(spark, tmp_path, capsys):
     assert printed.count("savedheight:2") == 2
     assert "|v1|devnet|2|2|ok|" in printed
     assert "|v1|devnet|receipts|3|4|gap|2|" in printed
+    with pytest.raises(SystemExit, match="overlaps"):
+        main(["backfill", *source, *lake, "--starting-block", "1", "--last-block", "3"])
 
 
 def test_a_named_query_is_written_as_parquet(spark, sample_dir, tmp_path):

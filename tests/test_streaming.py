@@ -12,11 +12,12 @@ from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.streaming import queries
 from ledgerloom.streaming.activity import ContractWindows, QuickSpends
+from ledgerloom.streaming.alerts import Alerts
+from ledgerloom.streaming.gauges import CurrentGauges
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.json_records import follow_records
 from ledgerloom.streaming.lake_export import follow_into_lake
 from ledgerloom.streaming.messages import BridgeMessages
-from ledgerloom.streaming.metrics import Alerts, CurrentGauges
 from ledgerloom.streaming.runner import STATE_SETTINGS, Pace, checkpoint_in
 from ledgerloom.streaming.statuses import StatusLifecycles
 from tests.support.compare import assert_matches_sql, rows_of
@@ -103,6 +104,21 @@ def test_a_late_sample_can_fire_and_withdraw_an_alert(spark, tmp_path):
     assert deliver(sample("up", 3600, 1)) == []
 
 
+def test_alerts_that_span_many_micro_batches_and_hours_are_kept_whole(spark, folder_of, tmp_path):
+    dice = random.Random(9)
+    samples = [sample("up", second, 0, instance="always down") for second in range(0, 15_000, 290)]
+    samples += [sample("up", second, dice.choice([0, 0, 0, 1])) for second in range(0, 15_000, 50)]
+    samples += [sample("up", second, value, instance="silent") for second, value in ((0, 0), (200, 0), (14_000, 1))]
+    by_arrival = sorted(samples, key=lambda row: row["ts"].timestamp() + dice.choices([0, 500, 6000], [80, 9, 1])[0])
+    for first in range(0, len(samples), 75):
+        source = land(tmp_path / "landing", "metric_samples", by_arrival[first : first + 75])
+    alerts = Alerts(spark, str(tmp_path / "table"))
+
+    alerts.follow(source, Pace(max_files=1)).awaitTermination()
+
+    assert_matches_sql(alerts.read(), queries.stream_alerts, folder_of(metric_samples=samples))
+
+
 def test_records_are_ingested_once_across_restarts(spark, sample_dir, tmp_path):
     store = RecordStore(spark, str(tmp_path / "table"), "output")
 
