@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import empty_to_null, matches, named, record
 from ledgerloom.functions.integers import parse_unsigned
-from ledgerloom.lake.ranges import BATCH_SIZE, NAME_PATTERN, HeightRange
+from ledgerloom.lake.ranges import BATCH_SIZE, NAME_PATTERN
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import MARKER, NETWORKS, network_folder
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.running import Running, number_bucket, running
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.heights import HeightRange
 
 _LAKE = ("prefix", "network")
 _LAKE_TABLE = (*_LAKE, "table_name")

@@ -14,12 +14,13 @@ from ledgerloom.functions.columns import named, recode, record
 from ledgerloom.functions.integers import low_u32
 from ledgerloom.functions.names import parse_name, parse_script_result
 from ledgerloom.lake.crowding import relieve
-from ledgerloom.lake.ranges import BATCH_SIZE, HeightRange, RangeGrid, height_span
+from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
+from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import conform, save_tables
 from ledgerloom.vocabulary import CONSENSUS_TYPES, TRANSACTION_TYPES
@@ -47,7 +48,7 @@ def export_history(history: History, lake: Lake, set_aside: str, batch_size: int
         "transactions": _transaction_rows(sound["transactions"]),
         "receipts": _receipt_rows(sound["receipts"]),
     }
-    heights, _ = height_span(history.stored("blocks"), "block_height")
+    heights = height_span(history.stored("blocks"), "block_height")
     grid = relieve(RangeGrid.over(heights, batch_size), _loads(history, heights))
     lake.write({name: grid.assign(conform(tables[name], spec.schema), spec.height) for name, spec in TABLES.items()})
     return sound["receipts"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import SECONDS, period_number, utc_date
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import BATCH_SIZE, RANGE_COLUMNS, HeightRange, RangeGrid
+from ledgerloom.lake.ranges import BATCH_SIZE, RANGE_COLUMNS, RangeGrid, file_name
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
@@ -15,6 +15,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import no_rows
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
@@ -107,8 +108,8 @@ class HourlyLake:
 
     def _path(self, table: str, *group: str) -> str:
         *hour, first, last = group
-        name = HeightRange(int(first), int(last)).name
-        return f"{self.folder}/{_LOCATION % (table, *hour)}/{name}.{self.format.extension}"
+        name = file_name(HeightRange(int(first), int(last)), self.format.extension)
+        return f"{self.folder}/{_LOCATION % (table, *hour)}/{name}"
 
     def _neighbours(self, table: str, block_rows: DataFrame) -> DataFrame:
         """The stored rows of other heights in the files about to be replaced."""

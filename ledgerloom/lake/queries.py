@@ -16,7 +16,7 @@ from ledgerloom.lake import catalog
 from ledgerloom.lake.export import backfill, write_ranges
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
-from ledgerloom.lake.ranges import BATCH_SIZE, HeightRange, RangeGrid, height_span, range_name
+from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid, range_name
 from ledgerloom.lake.rehearsal import rehearse_restart, rehearse_schedule
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
@@ -25,20 +25,21 @@ from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, spread_file_bytes
 from ledgerloom.sources.feed import read_blocks
+from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import BLOCK_FEED, LAKE_OBJECTS
 from ledgerloom.streaming.lake_export import follow_into_lake
 
 
-def feed_batches(spark: SparkSession, data_dir: str) -> tuple[HeightRange, RangeGrid]:
-    """The feed's heights, and batches from the lowest that each hold at most a tenth of its blocks."""
-    heights, count = height_span(BLOCK_FEED.read(spark, data_dir).select("height").distinct())
-    return heights, RangeGrid(heights.first, min(BATCH_SIZE, max(1, ceil_div(count, 10))))
+def feed_batches(spark: SparkSession, data_dir: str) -> RangeGrid:
+    """Batches from the feed's lowest height that each hold at most a tenth of its blocks."""
+    lowest, count = BLOCK_FEED.read(spark, data_dir).agg(F.min("height"), F.count_distinct("height")).first()
+    return RangeGrid(lowest or 0, min(BATCH_SIZE, max(1, ceil_div(count, 10))))
 
 
 def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a lake; list its files and the saved height."""
-    _, grid = feed_batches(spark, data_dir)
+    grid = feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"))
     follow_into_lake(BLOCK_FEED.path(data_dir), lake, grid.first - 1, grid.width).awaitTermination()
     folder = F.lit(f"{lake.prefix}/{lake.network}")
@@ -54,7 +55,7 @@ def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a failure inside the third batch; count each height's rows and name the run that saved it."""
-    _, grid = feed_batches(spark, data_dir)
+    grid = feed_batches(spark, data_dir)
     root = scratch_folder(spark, "lake")
     saved = rehearse_restart(spark, BLOCK_FEED.path(data_dir), root, grid.first - 1, grid.width, failing_batch=3)
     lake = Lake(spark, root)
@@ -67,14 +68,14 @@ def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as a job at every midnight and noon would have; report what each run wrote."""
-    _, grid = feed_batches(spark, data_dir)
+    grid = feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"))
     return rehearse_schedule(read_blocks(spark, data_dir), lake, grid.first - 1, grid.width, 12 * SECONDS["hours"])
 
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill everything after the feed's lowest block; count each range's rows and missing heights."""
-    (lowest, highest), _ = height_span(BLOCK_FEED.read(spark, data_dir))
+    lowest, highest = height_span(BLOCK_FEED.read(spark, data_dir))
     lake = Lake(spark, scratch_folder(spark, "lake"))
     grid = None
     if highest > lowest:
@@ -92,7 +93,7 @@ def lake_export_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_file_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed in files of at most 100 MiB as stored; list them with their real sizes."""
-    heights, _ = height_span(BLOCK_FEED.read(spark, data_dir))
+    heights = height_span(BLOCK_FEED.read(spark, data_dir))
     lake = Lake(spark, scratch_folder(spark, "lake"))
     export_by_file_size(read_blocks(spark, data_dir), lake, RangeGrid.over(heights))
     return lake.contents().withColumn("oversize", F.col("size_bytes") > MAX_FILE_BYTES)
@@ -128,7 +129,7 @@ def lake_export_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_read_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed to a staging lake, read the middle half back and count receipts by block and type."""
-    heights, grid = feed_batches(spark, data_dir)
+    heights, grid = height_span(BLOCK_FEED.read(spark, data_dir)), feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"), network="staging")
     write_ranges(read_blocks(spark, data_dir), lake, grid)
     receipts = lake.read("receipts", heights.middle_half())

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.plans.sizes import ceil_div
+from ledgerloom.sources.heights import HeightRange
 
 BATCH_SIZE = 3600
 RANGE_COLUMNS = ("range_start", "range_end")
@@ -19,39 +19,16 @@ _NAME_FORMAT = "%010d-%010d"
 NAME_PATTERN = "([0-9]{10})-([0-9]{10})"
 
 
-class HeightRange(NamedTuple):
-    """The heights from `first` through `last`."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        """The zero-padded spelling, under which names sort like heights."""
-        return _NAME_FORMAT % self
-
-    @property
-    def size(self) -> int:
-        """The number of heights."""
-        return self.last - self.first + 1
-
-    def middle_half(self) -> HeightRange:
-        """The range without its lowest and its highest quarter."""
-        quarter = max(0, self.last - self.first) // 4
-        return HeightRange(self.first + quarter, self.last - quarter)
+def file_name(heights: HeightRange, extension: str) -> str:
+    """The name of a range's file. It is zero-padded, so that names sort like heights."""
+    return f"{_NAME_FORMAT % heights}.{extension}"
 
 
 def range_name(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """`HeightRange.name` as a column."""
+    """`file_name` without the extension, as a column."""
     return F.format_string(_NAME_FORMAT, first, last)
 
 
-def height_span(rows: DataFrame, height: str = "height") -> tuple[HeightRange, int]:
-    """The range from the lowest to the highest height, empty without rows, and the number of rows."""
-    lowest, highest, count = rows.agg(F.min(height), F.max(height), F.count("*")).first()
-    return (HeightRange(lowest, highest) if count else HeightRange(0, -1)), count
-
-
 @dataclass(frozen=True)
 class RangeGrid:
     """Ranges of `width` heights that follow each other from `first`. With `last`, the final one ends there."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, recode, record
 from ledgerloom.lake.export import ranged_rows, relieved_for
-from ledgerloom.lake.ranges import HeightRange, RangeGrid
+from ledgerloom.lake.ranges import RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Draft, Lake, covering
@@ -22,6 +22,7 @@ from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, usual_file_bytes
+from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import literal_rows
 
 # Estimated bytes of a row's fixed-size columns. Its one unbounded column is counted on top.

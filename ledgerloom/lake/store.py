@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, HeightRange, RangeGrid
+from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, RangeGrid, file_name
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files, TemporaryFolder
+from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import no_rows
 from ledgerloom.vocabulary import MAX_HEIGHT
 
@@ -177,7 +178,7 @@ class Lake:
             for_each(self.spark, lambda target: self._files.write_small(target, content), without_rows)
 
     def _file_name(self, heights: HeightRange) -> str:
-        return f"{heights.name}.{self.format.extension}"
+        return file_name(heights, self.format.extension)
 
     def _load(self, table: str, reader: DataFrameReader, schema: str) -> DataFrame:
         folder = f"{self.folder}/{table}"
@@ -205,4 +206,4 @@ class Lake:
             if stored := re.fullmatch(rf"{NAME_PATTERN}\.\w+", name):
                 before = bisect_right(ranges, int(stored[2]), key=lambda heights: heights.first)
                 if before and ranges[before - 1].last >= int(stored[1]):
-                    raise LakeError(f"{ranges[before - 1].name} overlaps {self.folder}/{table}/{name}")
+                    raise LakeError(f"{self._file_name(ranges[before - 1])} overlaps {self.folder}/{table}/{name}")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.lake.ranges import height_span
 from ledgerloom.lookups import blocks, envelopes, requests, summaries
 from ledgerloom.plans.lineage import scratch_folder
+from ledgerloom.sources.heights import height_span
 from ledgerloom.sources.history import TRANSACTION_CHILDREN, History
 from ledgerloom.sources.tables import LOOKUP_REQUESTS, save_tables
 
@@ -24,7 +24,7 @@ def latest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocks_with_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks in the middle half of the stored heights, with their transactions in order."""
     history = History.read(spark, data_dir)
-    heights, _ = height_span(history.stored("blocks"), "block_height")
+    heights = height_span(history.stored("blocks"), "block_height")
     return blocks.blocks_in_range(history, *heights.middle_half())
 
 

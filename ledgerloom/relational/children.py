@@ -36,7 +36,7 @@ def input_asset_ids(blocks: DataFrame) -> DataFrame:
 
 def input_contracts(blocks: DataFrame) -> DataFrame:
     """The distinct contracts among a transaction's inputs, in ascending order."""
-    contracts = F.sort_array(F.array_distinct(unnest.input_contract_ids()))
+    contracts = F.sort_array(F.array_distinct(F.array_compact(unnest.input_contract_ids())))
     return _per_entry(_other_than_mints(blocks, "inputs"), contracts, contract_id="element")
 
 

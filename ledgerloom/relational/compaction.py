@@ -41,8 +41,10 @@ def compact_receipts(history: History, folder: str, target_for: Callable[[int],
     numbers = offsets.selectExpr(*table.key, f"coalesce(before, 0) div {target} AS file_number")
 
     numbered = one_per_key(stored, table.key).join(numbers, list(table.key))
-    one_task_each = numbered.repartitionById(measured["total"] // target + 1, F.col("file_number").cast("int"))
-    ordered = one_task_each.sortWithinPartitions("file_number", *_ORDER)
+    # The files are of even size, so dealing them out in turn loads tasks more evenly than a hash would.
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = numbered.repartitionById(tasks, F.col("file_number").cast("int"))
+    ordered = dealt.sortWithinPartitions("file_number", *_ORDER)
     ordered.write.partitionBy("file_number").parquet(folder)
     return stored.sparkSession.read.schema(ordered.schema).parquet(folder)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +15,31 @@ from ledgerloom.operators.grouping import least_by, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
-from ledgerloom.relational import children, predicates, rows
-from ledgerloom.sources import history
-from ledgerloom.sources.history import PLACES, History
+from ledgerloom.relational import children, rows
+from ledgerloom.relational.predicates import PREDICATES_SCHEMA, link_uses, new_predicates, predicate_uses
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.heights import HeightRange, height_span
+from ledgerloom.sources.history import PLACES, TABLES, History
 from ledgerloom.sources.tables import BLOCK_FEED, no_rows, read_or_empty
 
 # Tables are partitioned into segments of 2^16 heights.
 SEGMENT_BITS = 16
 
-_KEY_TYPES = {"tx_id": "STRING", "block_height": "BIGINT", "loaded_whole": "BOOLEAN"}
+# Key columns other than these are indexes.
+_KEY_TYPES = {"tx_id": "STRING", "block_height": "BIGINT"}
 
 
 class _Table(NamedTuple):
+    """How a table's rows are made from blocks, what identifies them, and what puts them in chain order."""
+
     build: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
+    place: tuple[str, ...]
+
+    @classmethod
+    def child(cls, build: Callable[[DataFrame], DataFrame], *index: str) -> _Table:
+        """A table with one row per transaction, or one per `index` within it."""
+        return cls(build, ("tx_id", *index), (*PLACES["transactions"], *index))
 
 
 _MAIN_BUILDERS = {
@@ -54,40 +65,42 @@ class HistoryStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._unique_ids = unique_ids
+        self._files = Files(spark)
         self._tables = {
-            "predicate_transactions": _Table(self._predicate_links, ("tx_id", "input_index")),
-            **{name: _Table(build, history.TABLES[name].key) for name, build in _MAIN_BUILDERS.items()},
-            **{name: _Table(build, ("tx_id", "entry_index")) for name, build in children.LIST_TABLES.items()},
-            **{name: _Table(build, ("tx_id",)) for name, build in children.DETAIL_TABLES.items()},
+            "predicate_transactions": _Table.child(self._predicate_links, "input_index"),
+            **{name: _Table(build, TABLES[name].key, PLACES[name]) for name, build in _MAIN_BUILDERS.items()},
+            **{name: _Table.child(build, "entry_index") for name, build in children.LIST_TABLES.items()},
+            **{name: _Table.child(build) for name, build in children.DETAIL_TABLES.items()},
         }
 
-    def read(self, table: str) -> DataFrame:
-        """A table with all its columns. Those that an imported history lacked are null."""
-        if table == "predicates":
-            return read_or_empty(self.spark, f"{self.folder}/{table}", predicates.PREDICATES_SCHEMA)
+    def read(self, table: str, heights: HeightRange | None = None) -> DataFrame:
+        """A table, or only some heights of it. Columns that an imported history lacked are null."""
         shape = _with_load_time(self._tables[table].build(no_rows(self.spark, BLOCK_FEED.schema)))
-        return read_or_empty(self.spark, f"{self.folder}/{table}", shape.schema.toNullable().toDDL()).drop("segment")
+        return self._scan(table, shape.schema.toNullable().toDDL(), heights)
 
-    def history(self) -> History:
-        """The store as the input of the lookups, checks and analytics."""
-        return History(self.read)
+    def predicates(self) -> DataFrame:
+        """The predicate addresses that `predicate_transactions` refers to by id."""
+        return read_or_empty(self.spark, f"{self.folder}/predicates", PREDICATES_SCHEMA)
+
+    def history(self, heights: HeightRange | None = None) -> History:
+        """The store, or only some heights of it, as the input of the lookups, checks and analytics."""
+        return History(lambda table: self.read(table, heights))
 
     def sizes(self) -> DataFrame:
         """The `row_count` and `max_height` of each main table, by `table_name`."""
         measures = (F.count("*").alias("row_count"), F.max("block_height").alias("max_height"))
-        return union_labelled({table: self._keys(table).agg(*measures) for table in _MAIN_BUILDERS}, "table_name")
+        return union_labelled({table: self._keys(table).agg(*measures) for table in TABLES}, "table_name")
 
     def import_history(self, source: History) -> None:
         """Copy the six tables of an existing history into the store, each row once."""
 
         def copy(table: str) -> None:
-            key = self._tables[table].key
-            fresh = source.rows(table).join(self._keys(table), list(key), "left_anti")
+            copied = source.rows(table)
             if table != "blocks":
-                fresh = fresh.withColumn("cursor", cursor(*PLACES[table]))
-            self._append(table, fresh, regroup=True)
+                copied = copied.withColumn("cursor", cursor(*PLACES[table]))
+            self._append_missing(table, copied, searched=None)
 
-        self._blocks_last(copy, list(_MAIN_BUILDERS))
+        self._blocks_last(copy, TABLES)
 
     def load(self, blocks: DataFrame) -> None:
         """Add distinct blocks with all their rows.
@@ -96,73 +109,76 @@ class HistoryStore:
         and need not be looked at when it is delivered again. Every table reads the blocks anew, so cache
         them unless they come straight from files.
         """
-        heights = tuple(blocks.agg(F.min("height"), F.max("height")).first())
-        if heights[0] is None:
+        heights = height_span(blocks)
+        stored = self._scan("blocks", "block_height BIGINT, loaded_whole BOOLEAN", heights)
+        whole = measure(stored.where("loaded_whole").selectExpr("block_height AS height"))
+        unfinished = lookup(blocks, whole, ["height"], "left_anti")
+        if unfinished.isEmpty():
             return
-        whole = self._keys("blocks", heights, "loaded_whole").where("loaded_whole").selectExpr("block_height AS height")
-        unfinished = lookup(blocks, measure(whole), ["height"], "left_anti")
-        if not unfinished.isEmpty():
-            self._load(unfinished, heights if self._unique_ids else None)
-
-    def _load(self, blocks: DataFrame, searched: tuple[int, int] | None) -> None:
-        all_new = self._all_new(blocks, searched)
+        searched = heights if self._unique_ids else None
+        all_new = self._all_new(unfinished, searched)
 
         def add(table: str) -> None:
             if table == "predicate_transactions":
-                self._add_predicates(blocks)
-            build, key = self._tables[table]
-            built = _with_load_time(build(blocks))
-            if not all_new:
-                built = least_by(built, key, _place(built)).join(self._keys(table, searched), list(key), "left_anti")
-            self._append(table, built, regroup=not all_new)
+                self._add_predicates(unfinished)
+            build, key, place = self._tables[table]
+            built = _with_load_time(build(unfinished))
+            if all_new:
+                self._append(table, _segmented(built))
+            else:
+                self._append_missing(table, least_by(built, key, place), searched)
 
-        self._blocks_last(add, list(self._tables))
+        self._blocks_last(add, self._tables)
 
-    def _blocks_last(self, write: Callable[[str], None], tables: list[str]) -> None:
+    def _blocks_last(self, write: Callable[[str], None], tables: Iterable[str]) -> None:
         for_each(self.spark, write, [table for table in tables if table != "blocks"])
         write("blocks")
 
-    def _all_new(self, blocks: DataFrame, heights: tuple[int, int] | None) -> bool:
+    def _all_new(self, blocks: DataFrame, searched: HeightRange | None) -> bool:
         """Whether no id or height of the blocks is repeated or stored, so that rows can go straight to files."""
         # Hashes keep this narrow, and a collision only sends the rows the careful way.
         tx_ids = unnest.transactions(blocks).select(F.xxhash64(to_hex("tx_id")).alias("owner"))
         owners = measure(tx_ids.union(blocks.select(F.xxhash64("height"))).groupBy("owner").count())
         stored = union_all(
-            self._keys(name, heights).select(F.xxhash64(table.key[0]).alias("owner"))
+            self._keys(name, searched).select(F.xxhash64(table.key[0]).alias("owner"))
             for name, table in self._tables.items()
         )
         return union_all([owners.rows.where("count > 1"), lookup(stored, owners, ["owner"], "left_semi")]).count() == 0
 
-    def _keys(self, table: str, heights: tuple[int, int] | None = None, *others: str) -> DataFrame:
-        columns = dict.fromkeys([*self._tables[table].key, "block_height", *others])
-        schema = ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns)
-        stored = read_or_empty(self.spark, f"{self.folder}/{table}", f"{schema}, segment BIGINT")
+    def _scan(self, table: str, schema: str, heights: HeightRange | None) -> DataFrame:
+        """Some columns of a table. Segments outside `heights` are not even listed."""
+        folder = f"{self.folder}/{table}"
         if heights is None:
-            return stored
-        segments = [height >> SEGMENT_BITS for height in heights]
-        return stored.where(F.col("segment").between(*segments) & F.col("block_height").between(*heights))
-
-    def _append(self, table: str, new_rows: DataFrame, *, regroup: bool) -> None:
-        """`regroup` gathers rows that a shuffle by key has scattered, so that no task writes every segment."""
-        segmented = new_rows.withColumn("segment", F.shiftright("block_height", SEGMENT_BITS))
-        if regroup:
-            segmented = segmented.hint("rebalance", "segment")
-        ordered = segmented.sortWithinPartitions("segment", *_place(new_rows))
+            return read_or_empty(self.spark, folder, schema).drop("segment")
+        first, last = (height >> SEGMENT_BITS for height in heights)
+        names = {f"segment={number}" for number in range(first, last + 1)} & set(self._files.names(folder))
+        segments = self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
+        return segments.where(F.col("block_height").between(*heights))
+
+    def _keys(self, table: str, heights: HeightRange | None = None) -> DataFrame:
+        columns = dict.fromkeys([*self._tables[table].key, "block_height"])
+        return self._scan(table, ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns), heights)
+
+    def _append_missing(self, table: str, candidates: DataFrame, searched: HeightRange | None) -> None:
+        missing = candidates.join(self._keys(table, searched), list(self._tables[table].key), "left_anti")
+        # A shuffle by key has scattered the rows. Gathered again, they do not make every task write every segment.
+        self._append(table, _segmented(missing).hint("rebalance", "segment"))
+
+    def _append(self, table: str, segmented: DataFrame) -> None:
+        ordered = segmented.sortWithinPartitions("segment", *self._tables[table].place)
         ordered.write.partitionBy("segment").parquet(f"{self.folder}/{table}", mode="append")
 
     def _add_predicates(self, blocks: DataFrame) -> None:
-        new = predicates.new_predicates(predicates.predicate_uses(blocks), self.read("predicates"))
+        new = new_predicates(predicate_uses(blocks), self.predicates())
         new.write.parquet(f"{self.folder}/predicates", mode="append")
 
     def _predicate_links(self, blocks: DataFrame) -> DataFrame:
-        return predicates.link_uses(predicates.predicate_uses(blocks), self.read("predicates"))
+        return link_uses(predicate_uses(blocks), self.predicates())
 
 
 def _with_load_time(built: DataFrame) -> DataFrame:
     return built if "created_at" in built.columns else built.withColumn("created_at", F.current_timestamp())
 
 
-def _place(built: DataFrame) -> list[str]:
-    """The columns that put a table's rows in chain order."""
-    levels = ("block_height", "tx_index", "message_index", "output_index", "receipt_index", "entry_index")
-    return [name for name in (*levels, "input_index") if name in built.columns]
+def _segmented(built: DataFrame) -> DataFrame:
+    return built.withColumn("segment", F.shiftright("block_height", SEGMENT_BITS))

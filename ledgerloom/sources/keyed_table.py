@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,49 +19,46 @@ from ledgerloom.sources.tables import conform, no_rows
 # This many change sets are folded into one, and so on upwards, which keeps the number to read logarithmic.
 FOLD_EVERY = 16
 
-_CHANGE_SET_NAME = re.compile(r"(\d+)-(\d+)-\w+")
+_CHANGE_SET_PREFIX = "changes-"
 
 
 class _ChangeSet(NamedTuple):
-    """A folder with the newest row of every key that the updates `first` through `last` touched."""
+    """A folder with the newest row of every key that some consecutive `updates` touched."""
 
-    first: int
-    last: int
     name: str
+    updates: int
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """The table in `folder`, for one writer at a time. Key columns are never null.
 
-    An update costs what its own rows cost, however large the table is. It counts only once its name is
-    entered under `_committed`, so a failed one leaves the table as it was, and repeating one is harmless.
+    An upsert costs what its own rows cost, however large the table is. It counts only once `_current.json`
+    lists its folder, so a failed one leaves the table as it was, and repeating one is harmless.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    key: tuple[str, ...]
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.key = list(key)
+        self._files = Files(spark)
+        self._list_path = f"{folder}/_current.json"
 
     def read(self, keys: Measured | None = None) -> DataFrame:
         """The current row of every key, or only of the keys that occur in `keys`."""
-        return self._current(self._change_sets(), keys)
+        return self._newest_rows(self._change_sets(), keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, of which each key has at most one."""
-        earlier = self._change_sets()
-        number = earlier[-1].last + 1 if earlier else 0
-        self._commit(rows, number, number)
-        span = 1
-        while number and number % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        if span > 1:
-            self.compact(since=number - span + 1)
+        base, *later = [*self._change_sets(), self._write(rows, updates=1)]
+        while len(later) >= FOLD_EVERY and later[-FOLD_EVERY].updates == later[-1].updates:
+            later[-FOLD_EVERY:] = [self._fold(later[-FOLD_EVERY:])]
+        self._commit([base, *later])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Combine new rows with the stored ones of their keys, and write only those that come out changed.
 
-        `combine` reduces rows of the table's schema to one per key.
+        `combine` reduces rows of the table's schema to one per key. Finding the stored rows scans the table.
         """
         if not self._change_sets():
             self.upsert(combine(rows))
@@ -74,44 +70,43 @@ class KeyedTable:
         if changed.row_count:
             self.upsert(changed.rows)
 
-    def compact(self, since: int = 0) -> None:
-        """Fold the change sets from update number `since` onwards into one."""
-        folded = [change_set for change_set in self._change_sets() if change_set.first >= since]
-        if len(folded) > 1:
-            self._commit(self._current(folded), folded[0].first, folded[-1].last)
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which can then be read without a join."""
+        change_sets = self._change_sets()
+        if len(change_sets) > 1:
+            self._commit([self._fold(change_sets)])
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens. Retention may expire them once running jobs have ended."""
-        needed = {change_set.name for change_set in self._change_sets()}
-        names = filter(_CHANGE_SET_NAME.fullmatch, Files(self.spark).names(self.folder))
-        return [f"{self.folder}/{name}" for name in names if name not in needed]
+        unlisted = set(self._files.names(self.folder)) - {change_set.name for change_set in self._change_sets()}
+        return sorted(f"{self.folder}/{name}" for name in unlisted if name.startswith(_CHANGE_SET_PREFIX))
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+    def _change_sets(self) -> list[_ChangeSet]:
+        """The change sets that make up the table, oldest first."""
+        listed = self._files.read_small(self._list_path)
+        return [] if listed is None else [_ChangeSet(**entry) for entry in json.loads(listed)]
+
+    def _commit(self, change_sets: Sequence[_ChangeSet]) -> None:
+        self._files.write_small(self._list_path, json.dumps([each._asdict() for each in change_sets]).encode())
+
+    def _write(self, rows: DataFrame, updates: int) -> _ChangeSet:
+        name = _CHANGE_SET_PREFIX + uuid.uuid4().hex
         conform(rows, self.schema).write.parquet(f"{self.folder}/{name}")
-        Files(self.spark).write_small(f"{self.folder}/_committed/{name}", b"")
+        return _ChangeSet(name, updates)
 
-    def _change_sets(self) -> list[_ChangeSet]:
-        """The committed change sets that no wider one covers, oldest first."""
-        names = Files(self.spark).names(f"{self.folder}/_committed")
-        found = filter(None, map(_CHANGE_SET_NAME.fullmatch, names))
-        committed = [_ChangeSet(int(match[1]), int(match[2]), match[0]) for match in found]
-        live: list[_ChangeSet] = []
-        for change_set in sorted(committed, key=lambda each: (each.first, -each.last)):
-            if not live or change_set.first > live[-1].last:
-                live.append(change_set)
-        return live
-
-    def _current(self, change_sets: Sequence[_ChangeSet], keys: Measured | None = None) -> DataFrame:
+    def _fold(self, change_sets: Sequence[_ChangeSet]) -> _ChangeSet:
+        return self._write(self._newest_rows(change_sets), sum(each.updates for each in change_sets))
+
+    def _newest_rows(self, change_sets: Sequence[_ChangeSet], keys: Measured | None = None) -> DataFrame:
         def load(change_set: _ChangeSet) -> DataFrame:
             rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{change_set.name}")
-            return rows if keys is None else rows.join(keys.join_side(), list(self.key), "left_semi")
+            return rows if keys is None else rows.join(keys.join_side(), self.key, "left_semi")
 
         if not change_sets:
             return no_rows(self.spark, self.schema)
-        base, *later = change_sets
+        base, *later = map(load, change_sets)
         if not later:
-            return load(base)
-        versions = union_all(load(each).withColumn("_update", F.lit(each.last)) for each in later)
-        changes = greatest_by(versions, self.key, ["_update"]).drop("_update")
-        return load(base).join(changes, list(self.key), "left_anti").unionByName(changes)
+            return base
+        versions = union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(later))
+        changes = greatest_by(versions, self.key, ["_version"]).drop("_version")
+        return base.join(changes, self.key, "left_anti").unionByName(changes)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.ingest.queries import readable_verdicts
-from ledgerloom.lake.ranges import height_span
 from ledgerloom.plans.lineage import checkpoint, scratch_folder
 from ledgerloom.relational.store import HistoryStore
+from ledgerloom.sources.heights import height_span
 from ledgerloom.sources.history import TABLES, History
 from ledgerloom.sources.tables import BLOCK_FEED, JSON_RECORDS, METRIC_SAMPLES, STATUS_UPDATES
 from ledgerloom.streaming.activity import ContractWindows, QuickSpends
@@ -29,7 +29,7 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store.import_history(History.read(spark, data_dir))
     before = checkpoint(store.sizes()).selectExpr("table_name", "row_count AS rows_before")
 
-    heights, _ = height_span(BLOCK_FEED.read(spark, data_dir))
+    heights = height_span(BLOCK_FEED.read(spark, data_dir))
     for through_height in (heights.first + heights.size // 2, None):
         follow_into_history(BLOCK_FEED.path(data_dir), store, through_height=through_height).awaitTermination()
     return before.join(store.sizes(), "table_name").selectExpr(

@@ -13,13 +13,14 @@ from ledgerloom.lake.audit import audit_lake
 from ledgerloom.lake.export import backfill, export_complete_batches, ranged_rows
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
-from ledgerloom.lake.ranges import RANGE_COLUMNS, HeightRange, RangeGrid
+from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
 from ledgerloom.lake.rows import lake_rows, receipt_rows, transaction_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
 from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import read_blocks
+from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.history import History
 from tests.support.awkward import FEED_HEIGHTS
 from tests.support.compare import assert_matches_sql

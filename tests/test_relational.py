@@ -18,6 +18,7 @@ from ledgerloom.relational.store import HistoryStore
 from ledgerloom.relational.utxos import UtxoTable
 from ledgerloom.sources import keyed_table
 from ledgerloom.sources.feed import read_blocks
+from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.history import History
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import STATUS_UPDATES
@@ -47,7 +48,7 @@ def test_a_keyed_table_keeps_the_newest_row_while_it_folds_its_changes(spark, tm
 
     table.compact()
     assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.superseded_folders()) == len(list(tmp_path.glob("0*"))) - 1
+    assert len(table.superseded_folders()) == len(list(tmp_path.glob("changes-*"))) - 1
 
 
 def test_a_failed_update_leaves_a_keyed_table_as_it_was(spark, tmp_path):
@@ -179,9 +180,11 @@ def test_a_block_appears_last_and_a_failed_load_is_repaired_by_repeating_it(spar
 
     store.load(read_blocks(spark, folder_of(block_feed=[block(1, spending("a", "b")), block(2, spending("b", "c"))])))
 
-    expected = {"blocks": 2, "inputs": 4, "transaction_witnesses": 4, "transaction_policies": 2, "predicates": 3}
+    expected = {"blocks": 2, "inputs": 4, "transaction_witnesses": 4, "transaction_policies": 2}
     assert {table: store.read(table).count() for table in expected} == expected
-    links = store.read("predicate_transactions").join(store.read("predicates"), "predicate_id").orderBy("cursor")
+    assert store.predicates().count() == 3
+    assert [row.cursor for row in store.history(HeightRange(2, 2**20)).rows("transactions").collect()] == ["2-0"]
+    links = store.read("predicate_transactions").join(store.predicates(), "predicate_id").orderBy("cursor")
     assert [row.predicate_address for row in links.collect()] == [text_id(owner) for owner in "abbc"]
 
 
