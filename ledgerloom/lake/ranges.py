@@ -11,6 +11,7 @@ from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.plans.sizes import ceil_div
 from ledgerloom.sources.heights import HeightRange
 
+# Heights per file, unless a job is told otherwise.
 BATCH_SIZE = 3600
 RANGE_COLUMNS = ("range_start", "range_end")
 

@@ -23,10 +23,12 @@ from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import no_rows
 from ledgerloom.vocabulary import MAX_HEIGHT
 
+# The networks' folders, other names for them, and where each keeps its resume height.
 NETWORKS = ("mainnet", "testnet", "devnet", "local")
 NETWORK_ALIASES = {"staging": "devnet"}
 MARKER = "metadata/latest_block_height.txt"
 
+# What reports call each table's number of rows.
 ROW_COUNTS = {"blocks": "block_rows", "transactions": "transaction_rows", "receipts": "receipt_rows"}
 _RANGE_SCHEMA = "range_start BIGINT, range_end BIGINT"
 

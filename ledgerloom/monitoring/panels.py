@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import all_set, named, or_empty_text, recode
 from ledgerloom.monitoring.series import increases, label, latest_values, usable_samples
 
+# The names under which the services report their metrics.
 DURATION_BUCKETS = "consumer_metrics_duration_milliseconds_bucket"
 PUBLISHED = "publisher_metrics_messages_throughput"
 ERRORS = "publisher_metrics_error_rates"
@@ -25,6 +26,7 @@ class RateWindows(NamedTuple):
     count: int
 
 
+# The dashboards' average panels. Three of them use a shorter window for the count than for the sum.
 AVERAGE_PANELS = {
     "consumer_metrics_duration_milliseconds": RateWindows(sum=5, count=1),
     "consumer_metrics_packets": RateWindows(sum=5, count=1),

@@ -1,11 +1,14 @@
 """The streaming jobs, run over a data folder until they have caught up.
 
-Each writes in the shared scratch folder and returns the table that it has stored by then.
+Each writes in the shared scratch folder, is restarted once, and returns the table that it has stored by then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.ingest.landing import RecordStore
 from ledgerloom.ingest.queries import readable_verdicts
@@ -25,6 +28,7 @@ from ledgerloom.streaming.statuses import StatusLifecycles
 
 def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a store from the history and load the feed, stopping once half way; count each table's rows."""
+    # The history was loaded under no constraint, so this one-off load checks ids against all of it.
     store = HistoryStore(spark, scratch_folder(spark, "history"), unique_ids=False)
     store.import_history(History.read(spark, data_dir))
     before = checkpoint(store.sizes()).selectExpr("table_name", "row_count AS rows_before")
@@ -40,47 +44,53 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_output_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed outputs as a stream; show each one's verdict and fields."""
     store = RecordStore(spark, scratch_folder(spark, "json-output"), "output")
-    follow_records(JSON_RECORDS.path(data_dir), store).awaitTermination()
+    _run_and_resume(follow_records, JSON_RECORDS.path(data_dir), store)
     return readable_verdicts(store)
 
 
 def stream_current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every gauge."""
     gauges = CurrentGauges(spark, scratch_folder(spark, "gauges"))
-    gauges.follow(METRIC_SAMPLES.path(data_dir)).awaitTermination()
+    _run_and_resume(gauges.follow, METRIC_SAMPLES.path(data_dir))
     return gauges.read()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service-down and high-load alerts that have fired."""
     alerts = Alerts(spark, scratch_folder(spark, "alerts"))
-    alerts.follow(METRIC_SAMPLES.path(data_dir)).awaitTermination()
+    _run_and_resume(alerts.follow, METRIC_SAMPLES.path(data_dir))
     return alerts.read()
 
 
 def stream_status_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's latest reported status and its time to confirmation."""
     lifecycles = StatusLifecycles(spark, scratch_folder(spark, "lifecycles"))
-    lifecycles.follow(STATUS_UPDATES.path(data_dir)).awaitTermination()
+    _run_and_resume(lifecycles.follow, STATUS_UPDATES.path(data_dir))
     return lifecycles.read()
 
 
 def stream_message_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bridge message of the history and the feed, from import to consumption."""
     messages = BridgeMessages(spark, scratch_folder(spark, "messages"))
-    messages.follow(TABLES["messages"].path(data_dir), BLOCK_FEED.path(data_dir)).awaitTermination()
+    _run_and_resume(messages.follow, TABLES["messages"].path(data_dir), BLOCK_FEED.path(data_dir))
     return messages.read()
 
 
 def stream_contract_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract's logs and failures over a sliding hour."""
     windows = ContractWindows(spark, scratch_folder(spark, "windows"))
-    windows.follow(TABLES["receipts"].path(data_dir)).awaitTermination()
+    _run_and_resume(windows.follow, TABLES["receipts"].path(data_dir))
     return windows.read()
 
 
 def stream_quick_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins that were spent within an hour of being made."""
     spends = QuickSpends(spark, scratch_folder(spark, "quick-spends"))
-    spends.follow(TABLES["outputs"].path(data_dir), TABLES["inputs"].path(data_dir)).awaitTermination()
+    _run_and_resume(spends.follow, TABLES["outputs"].path(data_dir), TABLES["inputs"].path(data_dir))
     return spends.read()
+
+
+def _run_and_resume(follow: Callable[..., StreamingQuery], *arguments: object) -> None:
+    """Run a job until it has caught up, then resume it from its checkpoint for whatever landed meanwhile."""
+    for _ in range(2):
+        follow(*arguments).awaitTermination()

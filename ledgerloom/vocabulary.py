@@ -1,5 +1,6 @@
 """Names and constants that the ledger's records are written in."""
 
+# The values that each type, status and version column may hold.
 TRANSACTION_TYPES = ("script", "create", "mint", "upgrade", "upload", "blob")
 TRANSACTION_STATUSES = (
     "success",
@@ -57,4 +58,5 @@ BASE_ASSET_HEX = "0x" + BASE_ASSET.hex()
 # Stands for a script's own frame or an unused output.
 ZERO_ID_HEX = "0x" + "00" * ID_BYTES
 
+# Heights are unsigned 32-bit numbers.
 MAX_HEIGHT = 2**32 - 1

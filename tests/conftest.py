@@ -10,12 +10,12 @@ import pytest
 from ledgerloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.folders import write_data_folder
-from tests.support.settings import LARGE_CLUSTER, settings
+from tests.support.settings import LARGE_CLUSTER, ONE_MACHINE, settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", ONE_MACHINE)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,4 +1,4 @@
-"""Temporary session settings."""
+"""Session settings for the tests."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from contextlib import contextmanager
 
 from ledgerloom.plans.broadcast import LIMIT_SETTING
 
+ONE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 # Nothing is broadcast or merged into one partition, the zone is not UTC, and ANSI mode is off.
 LARGE_CLUSTER = {
     LIMIT_SETTING: "-1",

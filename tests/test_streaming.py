@@ -92,6 +92,23 @@ def test_a_lateness_limit_releases_old_state(spark, tmp_path):
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 4
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "query"),
+    [
+        (StatusLifecycles, "status_updates", queries.stream_status_lifecycle),
+        (ContractWindows, "hist_receipts", queries.stream_contract_windows),
+    ],
+)
+def test_rows_within_a_lateness_limit_all_count(spark, awkward_dir, tmp_path, job, table, query):
+    for rows in two_deliveries(awkward_dir, table):
+        source = land(tmp_path / "landing", table, rows)
+    running = job(spark, str(tmp_path / "table"))
+
+    running.follow(source, Pace(max_files=1), lateness="7 days").awaitTermination()
+
+    assert_matches_sql(running.read(), query, awkward_dir)
+
+
 def test_a_late_sample_can_fire_and_withdraw_an_alert(spark, tmp_path):
     alerts = Alerts(spark, str(tmp_path / "table"))
 
