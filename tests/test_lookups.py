@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import is_between
-from ledgerloom.lookups.envelopes import assemble_envelopes
+from ledgerloom.lookups.envelopes import assemble_envelopes, outline_envelopes
 from ledgerloom.lookups.find import find
+from ledgerloom.lookups.queries import block_envelopes
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import History
+from tests.support.compare import assert_matches_sql
 from tests.support.rows import BASE_ASSET, at, stored
 
 
@@ -57,3 +60,11 @@ def test_an_envelope_holds_whole_children_in_order_and_its_metadata(history):
     assert set(transaction.outputs[0].asDict()) == set(history.stored("outputs").columns)
     assert full.metadata == (7, BASE_ASSET, "0x0a", 9, ("genesis", None))
     assert (transaction.inputs, empty.transactions, empty.messages) == ([], [], [])
+
+
+def test_oversize_blocks_and_transactions_are_spread_over_parts_and_lose_nothing(spark, awkward_dir):
+    envelopes = checkpoint(assemble_envelopes(History.read(spark, awkward_dir), envelope_rows=32))
+
+    longest = F.array_max(F.transform("transactions", lambda transaction: F.size(transaction["receipts"])))
+    assert envelopes.agg(F.max("part") > 2, F.max(longest)).first() == (True, 4)
+    assert_matches_sql(outline_envelopes(envelopes), block_envelopes, awkward_dir)
