@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -43,6 +43,11 @@ def recode(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     return cases
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing a costly value once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of those names whose condition holds."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
@@ -89,8 +94,11 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.when(text != "", text)
 
 
+def failure(what: str, value: ColumnOrName) -> Column:
+    """An expression that fails the job, naming the invalid value."""
+    return F.raise_error(F.concat(F.lit(f"invalid {what}: "), as_column(value).cast("string")))
+
+
 def or_fail(parsed: Column, source: ColumnOrName, what: str) -> Column:
     """Fail the job where `source` holds a value that was parsed to null."""
-    source = as_column(source)
-    message = F.concat(F.lit(f"invalid {what}: "), source.cast("string"))
-    return F.coalesce(parsed, F.when(source.isNotNull(), F.raise_error(message)))
+    return F.coalesce(parsed, F.when(F.isnotnull(source), failure(what, source)))

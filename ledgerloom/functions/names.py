@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, as_column, or_fail, recode
+from ledgerloom.functions.columns import ColumnOrName, as_column, failure, recode
 from ledgerloom.functions.integers import parse_unsigned, wrap_u64
 from ledgerloom.vocabulary import BLOCK_VERSIONS, MESSAGE_TYPES, SCRIPT_RESULT_CODES
 
@@ -57,9 +57,8 @@ def parse_reported_status(text: ColumnOrName) -> Column:
 
 def script_result_code(result: ColumnOrName, failure_code: ColumnOrName) -> Column:
     """The numeric code of a block event's script result. An unknown result fails the job."""
-    known = one_of(as_column(result), [*SCRIPT_RESULT_CODES, "GenericFailure"])
     codes = {**SCRIPT_RESULT_CODES, "GenericFailure": wrap_u64(failure_code)}
-    return recode(or_fail(known, result, "script result"), codes)
+    return recode(result, codes).when(F.isnotnull(result), failure("script result", result))
 
 
 def script_result_text(result: ColumnOrName, failure_code: ColumnOrName) -> Column:

@@ -12,8 +12,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import from_hex, utxo_id_text
-from ledgerloom.functions.columns import matches, recode, record
+from ledgerloom.functions.binary import from_hex, to_hex, utxo_id
+from ledgerloom.functions.columns import let, matches, recode, record
 from ledgerloom.functions.integers import AMOUNT, parse_signed, parse_unsigned
 from ledgerloom.functions.names import one_of, parse_block_version, snake_case
 from ledgerloom.functions.times import tai64_to_unix
@@ -32,9 +32,10 @@ class JsonValue:
         self.string = F.when(is_string, self.text)
         self.unquoted = F.when(~is_string, self.text)
 
-    def __getitem__(self, key: str) -> JsonValue:
+    def read(self, key: str, reader: Reader) -> Column:
+        """Read what this value, if it is an object, holds under `key`."""
         texts = F.from_json(self.unquoted, "map<string,string>")
-        return JsonValue(member(texts, F.try_parse_json(self.unquoted), key))
+        return let(member(texts, F.try_parse_json(self.unquoted), key), lambda found: reader(JsonValue(found)))
 
 
 def member(texts: Column, variant: Column, key: str) -> Column:
@@ -61,9 +62,11 @@ def any_bytes(value: JsonValue) -> Column:
 
 
 def _byte_list(value: JsonValue) -> Column:
-    numbers = F.from_json(F.when(matches(value.unquoted, r"\[[0-9,\s]*+\]"), value.text), "array<long>")
-    digits = F.array_join(F.transform(numbers, lambda number: F.lpad(F.hex(number), 2, "0")), "")
-    return F.when(F.forall(numbers, lambda number: number <= 255), F.unhex(digits))
+    def packed(numbers: Column) -> Column:
+        digits = F.array_join(F.transform(numbers, lambda number: F.lpad(F.hex(number), 2, "0")), "")
+        return F.when(F.forall(numbers, lambda number: number <= 255), F.unhex(digits))
+
+    return F.when(matches(value.unquoted, r"\[[0-9,\s]*+\]"), let(F.from_json(value.text, "array<long>"), packed))
 
 
 def u64(value: JsonValue) -> Column:
@@ -76,16 +79,18 @@ def u32(value: JsonValue) -> Column:
     return F.when(value.is_null, 0).otherwise(parse_unsigned(value.text, bits=32)).cast("long")
 
 
-def u16(value: JsonValue) -> Column:
-    """An index or count: a bare integer from 0 to 65535."""
-    return parse_unsigned(value.unquoted, bits=16).cast("int")
+def bare_unsigned(bits: int, kind: str) -> Reader:
+    """A reader of a JSON integer that fits in `bits` bits, as the Spark type `kind`."""
+    return lambda value: parse_unsigned(value.unquoted, bits).cast(kind)
+
+
+u16 = bare_unsigned(16, "int")
 
 
 def block_time(value: JsonValue) -> Column:
     """Unix seconds, bare or as a string, or the eight big-endian bytes of a TAI64 label."""
-    label = _byte_list(value)
-    number = F.conv(F.hex(F.when(F.octet_length(label) == 8, label)), 16, 10).cast(AMOUNT)
-    return F.coalesce(parse_signed(value.text), tai64_to_unix(number).try_cast("long"))
+    label = let(_byte_list(value), lambda raw: F.when(F.octet_length(raw) == 8, F.conv(F.hex(raw), 16, 10)))
+    return F.coalesce(parse_signed(value.text), tai64_to_unix(label.cast(AMOUNT)).try_cast("long"))
 
 
 def block_version(value: JsonValue) -> Column:
@@ -108,18 +113,18 @@ def name_from(allowed: Collection[str]) -> Reader:
 
 def coin_id(value: JsonValue) -> Column:
     """The text form of a coin's id from an object of `tx_id` and `output_index`."""
-    return utxo_id_text(record(tx_id=id_bytes(value["tx_id"]), output_index=u16(value["output_index"])))
+    return utxo_id(to_hex(value.read("tx_id", id_bytes)), value.read("output_index", u16))
 
 
 def panic_cause(value: JsonValue) -> Column:
     """Why a script panicked: an object of a one-byte `reason` and the 32-bit `instruction`."""
-    reason = parse_unsigned(value["reason"].unquoted, bits=8).cast("int")
-    instruction = parse_unsigned(value["instruction"].unquoted, bits=32).cast("long")
+    reason = value.read("reason", bare_unsigned(8, "int"))
+    instruction = value.read("instruction", bare_unsigned(32, "long"))
     return F.when(reason.isNotNull() & instruction.isNotNull(), record(reason=reason, instruction=instruction))
 
 
 def script_outcome(value: JsonValue) -> Column:
     """A script's `result` and `failure_code`, from a name or from an object such as `{"GenericFailure": 7}`."""
-    code = parse_unsigned(value["GenericFailure"].unquoted)
+    code = value.read("GenericFailure", bare_unsigned(64, AMOUNT))
     result = F.when(code.isNotNull(), "GenericFailure").otherwise(one_of(value.text, SCRIPT_RESULT_CODES))
     return F.when(result.isNotNull(), record(result=result, failure_code=code))

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column dominates the planning time of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than Spark's code for one operator at a time.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A micro-batch needs more generated classes than Spark keeps by default, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

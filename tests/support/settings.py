@@ -9,7 +9,7 @@ from ledgerloom.plans.broadcast import LIMIT_SETTING
 ONE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m",
 }
 
 # Nothing is broadcast or merged into one partition, the zone is not UTC, and ANSI mode is off.
