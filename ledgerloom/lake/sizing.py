@@ -71,6 +71,7 @@ def export_by_estimated_size(
             height = TABLES[table].height
             own_ranges = ranges.rows.where(own).select(F.col("height").alias(height), "range_start", "range_end")
             ranged = lookup(rows[table], ranges.narrowed(own_ranges), [height])
+            # Like the written files, these are named one by one, so there is a row per file to collect.
             empty = pieces.where(own & (F.col("row_count") == 0)).select("first_height", "last_height")
             return covering(lake.draft(table, ranged, staging), map(HeightRange._make, empty.collect()))
 

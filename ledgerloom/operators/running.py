@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, as_column, or_zero
+from ledgerloom.functions.columns import ColumnOrName, as_column, named, or_zero
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.lineage import checkpoint_measured
 
@@ -55,34 +55,31 @@ def running(
     terms = {name: f"_term_{name}" for name in totals}
     prepared = rows.withColumns({terms[name]: as_column(total.value) for name, total in totals.items()})
 
-    if bucket is None:
-        window = Window.partitionBy(*keys).orderBy(*ordering)
-    else:
-        prepared = prepared.withColumns({"_bucket": bucket, "_real": F.lit(True)})
-        earlier = Window.partitionBy(*keys).orderBy(direction("_bucket"))
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        combined = {terms[name]: total.combine(terms[name]) for name, total in totals.items()}
-        openings = (
-            prepared.groupBy(*keys, "_bucket")
-            .agg(*(value.alias(term) for term, value in combined.items()))
-            .withColumns({term: value.over(earlier) for term, value in combined.items()})
-        )
-        prepared = union_all([prepared, openings])
-        if bucket_count is not None:
-            prepared = prepared.repartitionById(bucket_count, "_bucket")
-        window = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("_real"), *ordering)
-
-    accumulated = prepared.withColumns(
-        {
-            name: total.combine(terms[name]).over(
-                window.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
-            )
+    def accumulated(ordered: DataFrame, window: WindowSpec) -> DataFrame:
+        frames = {
+            name: window.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
             for name, total in totals.items()
         }
-    )
-    if bucket is not None:
-        accumulated = accumulated.where("_real").drop("_real", "_bucket")
-    return accumulated.drop(*terms.values())
+        columns = {name: total.combine(terms[name]).over(frames[name]) for name, total in totals.items()}
+        return ordered.withColumns(columns).drop(*terms.values())
+
+    if bucket is None:
+        return accumulated(prepared, Window.partitionBy(*keys).orderBy(*ordering))
+
+    bucketed = prepared.withColumns({"_bucket": bucket, "_real": F.lit(True)})
+    combined = {terms[name]: total.combine(terms[name]) for name, total in totals.items()}
+    opened = union_all([bucketed, _opening_rows(bucketed, keys, direction("_bucket"), combined)])
+    if bucket_count is not None:
+        opened = opened.repartitionById(bucket_count, "_bucket")
+    opening_first = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("_real"), *ordering)
+    return accumulated(opened, opening_first).where("_real").drop("_real", "_bucket")
+
+
+def _opening_rows(bucketed: DataFrame, keys: Sequence[str], order: Column, combined: dict[str, Column]) -> DataFrame:
+    """One row per key and bucket that stands for all rows of the buckets before it."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(*named(**combined))
+    return per_bucket.withColumns({term: value.over(earlier) for term, value in combined.items()})
 
 
 def running_in_slices(rows: DataFrame, *, order: Sequence[str], **totals: Running) -> DataFrame:
