@@ -129,6 +129,11 @@ class Files:
         with ThreadPoolExecutor(min(PUT_THREADS, len(targets) // 8 + 1)) as pool:
             list(pool.map(self.put, targets, targets.values()))
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they are there."""
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+
     def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Make a folder with a new, unique name inside `parent`."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -13,7 +13,10 @@ from importlib.resources import files
 
 def expected_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if its result is not fixed exactly."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(statement.read_text("utf-8")) if statement.is_file() else None
 
 
