@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 
 from ledgerloom.llm import ragged
 from ledgerloom.llm.words import Words
@@ -22,11 +23,13 @@ def curve_keys(words: Words) -> np.ndarray:
 def project(words: Words) -> np.ndarray:
     """A random projection of the hashed word counts, with one row per dimension and one column per text.
 
-    The bytes of a word's hash are its direction, so the projection matrix is never stored.
+    The bytes of a word's hash are its direction, so the projection matrix is never stored. Long words weigh
+    less, because they are mostly rare, and in so few dimensions rare words are only noise.
     """
     directions = words.distinct_hashes.astype("<u8").view(np.int8).reshape(-1, 8).T[:DIMENSIONS]
+    weights = 64 // (pc.utf8_length(words.distinct).to_numpy() + 1)
     # Adding a half centres the bytes on zero, and sums of halves are exact in floating point.
-    return np.array([ragged.sums((axis + 0.5)[words.codes], words.offsets) for axis in directions])
+    return np.array([ragged.sums(((axis + 0.5) * weights)[words.codes], words.offsets) for axis in directions])
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

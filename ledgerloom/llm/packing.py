@@ -21,7 +21,9 @@ from ledgerloom.llm.staging import written
 from ledgerloom.llm.tasks import Columns, bounded, map_batches, map_texts
 from ledgerloom.llm.tokenizer import Vocabulary
 from ledgerloom.llm.words import Words
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, running_in_slices
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import scratch_folder
 
 ID_TYPE = np.dtype("<u4")
@@ -47,7 +49,7 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
     along_curve = running_in_slices(
         encoded.select(*order, "doc_tokens"), order=order, position=Running(F.sum, "doc_tokens", inclusive=False)
     )
-    placed = encoded.join(along_curve.select("row", or_zero("position").alias("position")), "row")
+    placed = lookup(encoded, measure(along_curve.select("row", or_zero("position").alias("position"))), ["row"])
     id_type = vocabulary.id_type
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -83,7 +85,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _cut(docs: pa.RecordBatch, id_type: np.dtype, capacity: int) -> Columns:
     """Cut documents, each at its `position` in the stream, where sequences end."""
-    ids, offsets = ragged.from_bytes(docs["ids"].to_pylist(), id_type)
+    ids, offsets = ragged.from_binary(docs["ids"], id_type)
     sizes, begins = np.diff(offsets), docs["position"].to_numpy()
     first = begins // capacity
     spanned = (begins + sizes - 1) // capacity - first + 1

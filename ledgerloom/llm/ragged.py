@@ -26,6 +26,12 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indexes
 
 
+def take(values: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the runs with the given numbers, in that order."""
+    chosen = as_binary(values, offsets).take(runs)
+    return from_binary(chosen, values.dtype)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of every run, 0 for an empty one."""
     totals = np.zeros(len(offsets) - 1, values.dtype)
@@ -45,7 +51,10 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def from_bytes(runs: list[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of runs that are given as raw bytes."""
-    lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // dtype.itemsize
-    return np.frombuffer(b"".join(runs), dtype), offsets_of(lengths)
+def from_binary(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a column of raw bytes or texts without nulls."""
+    column = column.cast(pa.large_binary())
+    _, bounds, content = column.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // dtype.itemsize

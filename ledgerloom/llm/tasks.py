@@ -26,7 +26,7 @@ from ledgerloom.sources.files import Files
 Columns = Mapping[str, Sequence]
 
 # Working arrays take some twenty times the bytes of the texts that they are made from.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import ragged
+from ledgerloom.llm.latin_words import ORDINARY_WORD, LatinWords
 from ledgerloom.llm.words import Words
 
-# A worker remembers the ids of this many words, which takes about 150 MB. Longer words seldom come again.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_BYTES = 48
-
 _WORDS_PER_CALL = 512
+_PROBE = " Déjà  VU,\n(no.1024)... don't"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, and the id that closes every document, if any.
 
-    Set `by_word` for a tokenizer that drops white space and never merges across it. Each distinct word is
-    then encoded once, which gives the same ids several times faster.
+    Set `by_word` for a BPE vocabulary that lower-cases, drops white space and marks word ends. Each distinct
+    word of a batch is then encoded once, which gives the same ids many times faster.
     """
 
     definition: str
@@ -56,45 +55,42 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A loaded tokenizer and the words that it has met in this process."""
+    """A loaded tokenizer."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
         largest = max(vocabulary.end_id or 0, max(self._tokenizer.get_vocab().values()))
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        if vocabulary.by_word:
+            model, probe = json.loads(vocabulary.definition)["model"], pa.array([_PROBE])
+            if not model.get("end_of_word_suffix"):
+                raise ValueError("by_word needs a vocabulary that marks word ends")
+            self._latin = LatinWords(model, self.id_type)
+            if not np.array_equal(self.encode_words(Words.of(probe))[0], self.encode_texts(probe)[0]):
+                raise ValueError("this vocabulary does not split words as by_word assumes")
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return ragged.from_bytes([np.array(each.ids, self.id_type).tobytes() for each in encodings], self.id_type)
+        runs = [np.array(each.ids, self.id_type).tobytes() for each in encodings]
+        return ragged.from_binary(pa.array(runs, pa.large_binary()), self.id_type)
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = ragged.from_bytes(self._ids_of(words.distinct), self.id_type)
-        lengths = np.diff(offsets)[words.codes]
-        return ids[ragged.spans(offsets[words.codes], lengths)], ragged.offsets_of(ragged.sums(lengths, words.offsets))
-
-    def _ids_of(self, distinct: list[bytes]) -> list[bytes]:
-        # Frequent words are met early, so the latest arrivals make room.
-        if len(self._known) > REMEMBERED_WORDS:
-            for _ in range(len(self._known) - REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        found = list(map(self._known.get, distinct))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._encode_each([distinct[at].decode() for at in places])):
-                found[at] = ids
-                if len(distinct[at]) <= REMEMBERED_BYTES:
-                    self._known[distinct[at]] = ids
-        return found
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
+        ordinary = pc.match_substring_regex(words.distinct, ORDINARY_WORD).to_numpy(zero_copy_only=False)
+        others = words.distinct.filter(~ordinary).to_pylist()
+        encoded = [
+            *(self._encode_each(others[at : at + _WORDS_PER_CALL]) for at in range(0, len(others), _WORDS_PER_CALL)),
+            self._latin.encode(words.distinct.filter(ordinary)),
+        ]
+        places = np.where(ordinary, len(others) + np.cumsum(ordinary), np.cumsum(~ordinary)) - 1
+        per_distinct = pa.concat_arrays([ragged.as_binary(*each) for each in encoded]).take(places)
+        ids, offsets = ragged.from_binary(per_distinct.take(words.codes), self.id_type)
+        return ids, offsets[words.offsets]
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, self.id_type).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.id_type.itemsize
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+        return np.array(encoding.ids, self.id_type), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
 
 
 @lru_cache(maxsize=1)

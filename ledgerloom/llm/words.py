@@ -35,7 +35,7 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
 class Words:
     """Text `i` consists of the words `distinct[code]` for the codes from `offsets[i]` to `offsets[i + 1]`."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -44,19 +44,23 @@ class Words:
         """Split texts, none of them null, at ASCII white space."""
         pieces = pc.ascii_split_whitespace(texts)
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         codes = coded.indices.to_numpy().astype(np.int64)
         offsets = ragged.offsets_of(pieces.value_lengths().to_numpy())
         # Splitting leaves an empty piece where a text is empty or begins or ends with white space.
         empty = np.flatnonzero(codes == coded.dictionary.index("").as_py())
-        return cls(distinct, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
+        return cls(coded.dictionary, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
 
     @cached_property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @cached_property
+    def distinct_bytes(self) -> list[bytes]:
+        """Each distinct word in UTF-8."""
+        return self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct_bytes), np.uint64, len(self.distinct))
