@@ -28,6 +28,7 @@ from ledgerloom.plans.lineage import checkpoint
 class _Hashed(NamedTuple):
     """The table rows of each distinct word with its character n-grams, and those of each text's word pairs."""
 
+    words: Words
     subwords: np.ndarray
     subword_offsets: np.ndarray
     pairs: np.ndarray
@@ -43,7 +44,8 @@ class Features:
 
     def hash(self, words: Words) -> _Hashed:
         """Hash a batch. Character n-grams are taken from the word between `<` and `>`."""
-        marked = b"".join(b"<%b> " % word for word in words.distinct).decode()
+        words = _with_repeats_blanked(words)
+        marked = b"".join(b"<%b> " % word for word in words.distinct_bytes).decode()
         characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
         ends = np.flatnonzero(characters == ord(" "))
         starts = np.append(0, ends[:-1] + 1)
@@ -59,14 +61,14 @@ class Features:
 
         pair_counts = np.maximum(words.counts - 1, 0)
         pairs = window_hashes(words.distinct_hashes[words.codes], ragged.spans(words.offsets[:-1], pair_counts), 2)
-        return _Hashed(self._rows(subwords), offsets, self._rows(pairs), ragged.offsets_of(pair_counts))
+        return _Hashed(words, self._rows(subwords), offsets, self._rows(pairs), ragged.offsets_of(pair_counts))
 
     def bags(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the distinct table rows that it uses and the share of each in its mean."""
         hashed = self.hash(words)
         sizes = np.diff(hashed.subword_offsets)
         for (start, end), (first_pair, end_pair) in zip(pairwise(words.offsets), pairwise(hashed.pair_offsets)):
-            codes, repeats = np.unique(words.codes[start:end], return_counts=True)
+            codes, repeats = np.unique(hashed.words.codes[start:end], return_counts=True)
             subwords = hashed.subwords[ragged.spans(hashed.subword_offsets[codes], sizes[codes])]
             rows, places = np.unique(np.append(subwords, hashed.pairs[first_pair:end_pair]), return_inverse=True)
             counts = np.bincount(places, np.append(np.repeat(repeats, sizes[codes]), np.ones(end_pair - first_pair)))
@@ -187,15 +189,25 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training, features:
 def _means(table: np.ndarray, features: Features, words: Words) -> np.ndarray:
     """Each text's mean of every row of `table`. A distinct word's subwords are summed once per batch."""
     hashed = features.hash(words)
+    words = hashed.words
 
     def total(values: np.ndarray) -> np.ndarray:
         per_word = ragged.sums(values[hashed.subwords], hashed.subword_offsets)
-        return ragged.sums(per_word[words.codes], words.offsets) + ragged.sums(values[hashed.pairs], hashed.pair_offsets)
+        of_pairs = ragged.sums(values[hashed.pairs], hashed.pair_offsets)
+        return ragged.sums(per_word[words.codes], words.offsets) + of_pairs
 
     counts = ragged.sums(np.diff(hashed.subword_offsets)[words.codes], words.offsets) + np.diff(hashed.pair_offsets)
     return np.stack([total(values) / np.maximum(counts, 1) for values in table], axis=1)
 
 
+def _with_repeats_blanked(words: Words) -> Words:
+    """A word that repeats the one before it becomes the empty word, so all stuttering texts look alike."""
+    later = ragged.spans(words.offsets[:-1] + 1, np.maximum(words.counts - 1, 0))
+    codes = words.codes.copy()
+    codes[later[codes[later] == codes[later - 1]]] = len(words.distinct)
+    return Words(pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)]), codes, words.offsets)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return powers / powers.sum(axis=-1, keepdims=True)
