@@ -55,7 +55,8 @@ def record_spans(spark: SparkSession, source: str, range_bytes: int, strict: boo
     # Sized by the listing that they came from, the candidates would look small enough to broadcast.
     candidates = checkpoint(map_batches(ranges, scan, _CANDIDATES)).hint("merge")
     entries = _entries(files, candidates, range_bytes, strict)
-    return candidates.join(entries, ["path", "start"]).select("path", "entry", "offsets", "successors").repartition(tasks)
+    entered = candidates.join(entries, ["path", "start"])
+    return entered.select("path", "entry", "offsets", "successors").repartition(tasks)
 
 
 def reachable(offsets: np.ndarray, successors: np.ndarray, entry: int) -> np.ndarray:
