@@ -40,7 +40,7 @@ def utxo_id(tx_id: ColumnOrName, output_index: ColumnOrName) -> Column:
 
 def utxo_id_text(pointer: Column) -> Column:
     """The text form of a `struct<tx_id binary, output_index>`."""
-    return utxo_id(to_hex(pointer["tx_id"]), pointer["output_index"])
+    return to_hex(utxo_id_bytes(pointer))
 
 
 def utxo_id_bytes(pointer: Column) -> Column:

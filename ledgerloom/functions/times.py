@@ -24,11 +24,6 @@ def tai64_to_unix(label: ColumnOrName) -> Column:
     return as_column(label) - TAI64_EPOCH
 
 
-def unix_to_tai64(seconds: ColumnOrName) -> Column:
-    """The TAI64 label of a unix second."""
-    return as_column(seconds) + TAI64_EPOCH
-
-
 def from_unix(seconds: ColumnOrName) -> Column:
     """The instant of a unix second; null if no timestamp can hold it."""
     seconds = as_column(seconds)
@@ -51,9 +46,14 @@ def period_number(instant: ColumnOrName, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def day_number(instant: ColumnOrName) -> Column:
+    """Which UTC day since the unix epoch holds the instant."""
+    return period_number(instant, SECONDS["days"])
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day of an instant."""
-    return F.date_from_unix_date(period_number(instant, SECONDS["days"]).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def shift(instant: ColumnOrName, amount: int, unit: str = "seconds") -> Column:

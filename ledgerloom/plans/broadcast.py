@@ -47,8 +47,12 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum(lengths, F.lit(_FIELD_BYTES * (1 + len(rows.columns))).cast("long"))
 
 
+def size_measures(rows: DataFrame) -> dict[str, Column]:
+    """The aggregates that `Measured` holds."""
+    return {"row_count": F.count("*"), "size_bytes": or_zero(F.sum(row_bytes(rows)))}
+
+
 def measure(rows: DataFrame, *columns: str) -> Measured:
     """Checkpoint the rows and size them in the same pass. Name `columns` if a join will need only those."""
-    size = row_bytes(rows.select(*columns) if columns else rows)
-    stored, measured = checkpoint_measured(rows, row_count=F.count("*"), size_bytes=or_zero(F.sum(size)))
+    stored, measured = checkpoint_measured(rows, **size_measures(rows.select(*columns) if columns else rows))
     return Measured(stored, **measured)

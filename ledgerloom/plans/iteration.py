@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerloom.functions.columns import named
+from ledgerloom.plans.broadcast import Measured, size_measures
 from ledgerloom.plans.lineage import shared_folder
 from ledgerloom.sources.files import Files, TemporaryFolder
 
@@ -30,3 +31,8 @@ class PassTable:
             self._current.remove()
         self._current = folder
         return self._spark.read.schema(rows.schema).parquet(folder.path), observation.get
+
+    def replace_measured(self, rows: DataFrame) -> Measured:
+        """Like `replace`, and size the rows for a broadcast."""
+        stored, measured = self.replace(rows, **size_measures(rows))
+        return Measured(stored, **measured)

@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.broadcast import measure
-from ledgerloom.sources.tables import BLOCK_FEED
+from ledgerloom.sources.heights import HeightRange
+from ledgerloom.sources.tables import BLOB_FEED, BLOCK_FEED
 
 
-def _identified(deliveries: DataFrame) -> DataFrame:
+def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every delivery in the given files or folders, with a `delivery_id` that tells copies apart."""
+    deliveries = spark.read.schema(BLOCK_FEED.schema).parquet(*paths)
     return deliveries.withColumn("delivery_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
-def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
-    """Every delivery in the given files or folders, with a `delivery_id` that tells copies apart."""
-    return _identified(spark.read.schema(BLOCK_FEED.schema).parquet(*paths))
+def arrivals(deliveries: DataFrame) -> DataFrame:
+    """The `height` and `file` of each delivery.
 
+    Streams of blocks carry only this and then read the files themselves. Each table can so prune the nested
+    columns for itself, and no micro-batch has to be cached.
+    """
+    return deliveries.select("height", F.col("_metadata.file_path").alias("file"))
 
-def stream_deliveries(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_deliveries`, following the files as they land."""
-    return _identified(BLOCK_FEED.stream(spark, source, max_files))
+
+def landed_files(arrived: DataFrame) -> dict[str, HeightRange]:
+    """The files among some `arrivals`, with the span of the heights in each."""
+    spans = arrived.groupBy("file").agg(F.min("height"), F.max("height"))
+    return {unquote(file): HeightRange(first, last) for file, first, last in spans.collect()}
+
+
+def blocks_in_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The blocks in at least one file, each once. The names are taken literally, not as patterns."""
+    return distinct_blocks(read_deliveries(spark, *(re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files)))
 
 
 def distinct_blocks(deliveries: DataFrame) -> DataFrame:
@@ -43,3 +60,8 @@ def distinct_blocks(deliveries: DataFrame) -> DataFrame:
 def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of a data folder's feed, each once."""
     return distinct_blocks(read_deliveries(spark, BLOCK_FEED.path(data_dir)))
+
+
+def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `read_blocks`, together with the later stretch of the chain that is rich in blobs."""
+    return distinct_blocks(read_deliveries(spark, BLOCK_FEED.path(data_dir), BLOB_FEED.path(data_dir)))

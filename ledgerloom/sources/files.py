@@ -3,27 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-PUT_THREADS = 64
-
 # What Hadoop calls the property of an object store that a written file appears whole when it is closed.
 _APPEARS_ON_CLOSE = "fs.capability.outputstream.abortable"
 
 
-class FileInfo(NamedTuple):
-    """A file's full path and length."""
-
-    path: str
-    size_bytes: int
-
-
 @dataclass(frozen=True)
 class TemporaryFolder:
     """A folder that this process made. It is the only kind of path that the library ever removes."""
@@ -73,18 +62,12 @@ class Files:
         system, resolved = self._resolve(path)
         return system.makeQualified(resolved).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names inside a folder; none if the folder is missing."""
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names inside a folder that match a pattern; none if the folder is missing."""
         system, resolved = self._resolve(folder)
-        entries = system.listStatus(resolved) if system.exists(resolved) else []
+        entries = system.listStatus(resolved, self._hadoop.GlobFilter(pattern)) if system.exists(resolved) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def glob(self, pattern: str) -> list[FileInfo]:
-        """The files that match a pattern."""
-        system, resolved = self._resolve(pattern)
-        entries = system.globStatus(resolved) or []
-        return [FileInfo(entry.getPath().toString(), entry.getLen()) for entry in entries]
-
     def read_small(self, path: str) -> bytes | None:
         """The content of a small file, or None if it is missing."""
         system, resolved = self._resolve(path)
@@ -124,10 +107,13 @@ class Files:
         elif not system.rename(source, destination):
             raise OSError(f"could not rename {draft} to {target}")
 
-    def put_all(self, targets: Mapping[str, str]) -> None:
-        """`put` every draft at its target, many at a time, since an object store takes a while over each."""
-        with ThreadPoolExecutor(min(PUT_THREADS, len(targets) // 8 + 1)) as pool:
-            list(pool.map(self.put, targets, targets.values()))
+    def move_folder(self, folder: str, target: str) -> None:
+        """Give a folder a name that is still free."""
+        system, source = self._resolve(folder)
+        destination = self._path(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"could not rename {folder} to {target}")
 
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents, unless they are there."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources import schemas
 from ledgerloom.sources.tables import Table
+from ledgerloom.vocabulary import ID_BYTES, SIGNATURE_BYTES, UTXO_ID_BYTES
 
 TABLES = {
     "blocks": Table("hist_blocks", schemas.HISTORY_BLOCKS, ("block_height",)),
@@ -32,6 +33,15 @@ PLACES = {
 
 TRANSACTION_CHILDREN = ("inputs", "outputs", "receipts")
 
+_ID_ENDINGS = ("_id", "_address", "_root", "_hash", "_signature", "sender", "recipient", "nonce", "digest")
+
+
+def hex_size(column: str) -> int | None:
+    """The bytes that a column's hex text must spell, if it is an id, address, root, hash or signature."""
+    if column.endswith(_ID_ENDINGS):
+        return {"utxo_id": UTXO_ID_BYTES, "consensus_signature": SIGNATURE_BYTES}.get(column, ID_BYTES)
+    return None
+
 
 @dataclass(frozen=True)
 class History:

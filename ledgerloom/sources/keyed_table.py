@@ -1,112 +1,132 @@
-"""A Parquet table with one current row per key, updated by appending only the rows that changed."""
+"""A Parquet table with one current row per key, in buckets that are read and compacted independently."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.grouping import greatest_by, union_all
+from ledgerloom.operators.grouping import greatest_by
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import conform, no_rows
 
-# This many change sets are folded into one, and so on upwards, which keeps the number to read logarithmic.
-FOLD_EVERY = 16
+# A bucket with this many versions is rewritten as one.
+COMPACT_AT = 8
 
-_CHANGE_SET_PREFIX = "changes-"
 
+class _Listing(NamedTuple):
+    """The last update's number, and the folders that make up each bucket, oldest first."""
 
-class _ChangeSet(NamedTuple):
-    """A folder with the newest row of every key that some consecutive `updates` touched."""
-
-    name: str
-    updates: int
+    hash_buckets: int
+    version: int
+    folders: dict[str, list[str]]
 
 
 class KeyedTable:
     """The table in `folder`, for one writer at a time. Key columns are never null.
 
-    An upsert costs what its own rows cost, however large the table is. It counts only once `_current.json`
-    lists its folder, so a failed one leaves the table as it was, and repeating one is harmless.
+    `bucket` is a whole number that follows from the key, such as its day. Or it names a key column, by default
+    the first, which is hashed into as many buckets as the session had shuffle partitions at the first write.
+
+    An update writes only its own rows, sorted by key. It counts once `_current.json` lists its folder, so a
+    failed one leaves the table as it was, and repeating one is harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], bucket: Column | str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self._bucket = key[0] if bucket is None else bucket
         self._files = Files(spark)
-        self._list_path = f"{folder}/_current.json"
 
-    def read(self, keys: Measured | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys that occur in `keys`."""
-        return self._newest_rows(self._change_sets(), keys)
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current row of every key, or only of those in some buckets. No other bucket is opened."""
+        return self._current_rows(buckets, lambda rows: rows)
+
+    def matching(self, keys: Measured, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with any of `keys` on the key, or on a part of it that gives the bucket."""
+        buckets = {row[0] for row in keys.rows.select(self._bucket_number(self._listing())).distinct().collect()}
+        return self._current_rows(buckets, lambda rows: rows.join(keys.join_side(), on or self.key, "left_semi"))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace the given rows, of which each key has at most one."""
-        base, *later = [*self._change_sets(), self._write(rows, updates=1)]
-        while len(later) >= FOLD_EVERY and later[-FOLD_EVERY].updates == later[-1].updates:
-            later[-FOLD_EVERY:] = [self._fold(later[-FOLD_EVERY:])]
-        self._commit([base, *later])
+    def upsert(self, rows: DataFrame, live: Column | None = None) -> set[int]:
+        """Insert or replace rows, of which each key has at most one, and return their buckets.
+
+        Rows that are not `live` only mark a key as gone, and are left out when their bucket is compacted.
+        """
+        listing, touched = self._write(self._listing(), rows)
+        if crowded := {bucket for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT}:
+            others = {bucket: names for bucket, names in listing.folders.items() if int(bucket) not in crowded}
+            self._write(listing._replace(folders=others), self.read(crowded).where("true" if live is None else live))
+        return touched
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()) -> None:
         """Combine new rows with the stored ones of their keys, and write only those that come out changed.
 
-        `combine` reduces rows of the table's schema to one per key. Finding the stored rows scans the table.
+        `combine` reduces rows of the table's schema to one per key. By default a key's rows must be copies.
         """
-        if not self._change_sets():
-            self.upsert(combine(rows))
+        combined = conform(combine(rows), self.schema)
+        if not self._listing().folders:
+            self.upsert(combined)
             return
-        incoming = measure(combine(rows), *self.key)
-        stored = checkpoint(self.read(incoming))
-        merged = conform(combine(stored.unionByName(incoming.rows)), self.schema)
-        changed = measure(merged.subtract(stored), *self.key)
-        if changed.row_count:
-            self.upsert(changed.rows)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which can then be read without a join."""
-        change_sets = self._change_sets()
-        if len(change_sets) > 1:
-            self._commit([self._fold(change_sets)])
+        incoming = measure(combined, *self.key)
+        stored = checkpoint(self.matching(incoming))
+        self.upsert(conform(combine(stored.unionByName(incoming.rows)), self.schema).subtract(stored))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens. Retention may expire them once running jobs have ended."""
-        unlisted = set(self._files.names(self.folder)) - {change_set.name for change_set in self._change_sets()}
-        return sorted(f"{self.folder}/{name}" for name in unlisted if name.startswith(_CHANGE_SET_PREFIX))
-
-    def _change_sets(self) -> list[_ChangeSet]:
-        """The change sets that make up the table, oldest first."""
-        listed = self._files.read_small(self._list_path)
-        return [] if listed is None else [_ChangeSet(**entry) for entry in json.loads(listed)]
-
-    def _commit(self, change_sets: Sequence[_ChangeSet]) -> None:
-        self._files.write_small(self._list_path, json.dumps([each._asdict() for each in change_sets]).encode())
-
-    def _write(self, rows: DataFrame, updates: int) -> _ChangeSet:
-        name = _CHANGE_SET_PREFIX + uuid.uuid4().hex
-        conform(rows, self.schema).write.parquet(f"{self.folder}/{name}")
-        return _ChangeSet(name, updates)
-
-    def _fold(self, change_sets: Sequence[_ChangeSet]) -> _ChangeSet:
-        return self._write(self._newest_rows(change_sets), sum(each.updates for each in change_sets))
-
-    def _newest_rows(self, change_sets: Sequence[_ChangeSet], keys: Measured | None = None) -> DataFrame:
-        def load(change_set: _ChangeSet) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{change_set.name}")
-            return rows if keys is None else rows.join(keys.join_side(), self.key, "left_semi")
-
-        if not change_sets:
-            return no_rows(self.spark, self.schema)
-        base, *later = map(load, change_sets)
-        if not later:
-            return base
-        versions = union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(later))
-        changes = greatest_by(versions, self.key, ["_version"]).drop("_version")
-        return base.join(changes, self.key, "left_anti").unionByName(changes)
+        listed = self._listing().folders
+        return [
+            f"{self.folder}/{name}/bucket={bucket}"
+            for name in self._files.names(self.folder, "update-*")
+            for bucket in self._buckets_in(name)
+            if name not in listed.get(bucket, [])
+        ]
+
+    def _listing(self) -> _Listing:
+        stored = self._files.read_small(f"{self.folder}/_current.json")
+        if stored is None:
+            return _Listing(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 0, {})
+        return _Listing(**json.loads(stored))
+
+    def _bucket_number(self, listing: _Listing) -> Column:
+        if isinstance(self._bucket, str):
+            return F.pmod(F.xxhash64(self._bucket), F.lit(listing.hash_buckets))
+        return self._bucket
+
+    def _buckets_in(self, name: str) -> list[str]:
+        return [each.removeprefix("bucket=") for each in self._files.names(f"{self.folder}/{name}", "bucket=*")]
+
+    def _write(self, listing: _Listing, rows: DataFrame) -> tuple[_Listing, set[int]]:
+        """Store the rows as the next version, and commit the listing with them added."""
+        version, name = listing.version + 1, f"update-{uuid.uuid4().hex}"
+        labels = {"_version": F.lit(version).cast("long"), "bucket": self._bucket_number(listing)}
+        labelled = conform(rows, self.schema).withColumns(labels).hint("rebalance", "bucket")
+        labelled.sortWithinPartitions("bucket", *self.key).write.parquet(f"{self.folder}/{name}", partitionBy="bucket")
+        grown = {bucket: [*listing.folders.get(bucket, []), name] for bucket in self._buckets_in(name)}
+        committed = listing._replace(version=version, folders=listing.folders | grown)
+        self._files.write_small(f"{self.folder}/_current.json", json.dumps(committed._asdict()).encode())
+        return committed, set(map(int, grown))
+
+    def _current_rows(self, buckets: Container[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Buckets with one version are only scanned; in the others each key's newest row is picked."""
+        single, versioned = [], []
+        for bucket, names in self._listing().folders.items():
+            if buckets is None or int(bucket) in buckets:
+                paths = single if len(names) == 1 else versioned
+                paths += [f"{self.folder}/{name}/bucket={bucket}" for name in names]
+        rows = no_rows(self.spark, self.schema)
+        if single:
+            rows = rows.unionByName(narrow(self.spark.read.schema(self.schema).parquet(*single)))
+        if versioned:
+            versions = narrow(self.spark.read.schema(f"{self.schema}, _version BIGINT").parquet(*versioned))
+            rows = rows.unionByName(greatest_by(versions, self.key, ["_version"]).drop("_version"))
+        return rows

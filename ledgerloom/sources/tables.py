@@ -31,11 +31,9 @@ class Table:
         """The rows as stored, copies included."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, source: str, limits: Mapping[str, int]) -> DataFrame:
         """Follow the files that land in the folder `source`, or replay the single file of that name."""
-        reader = spark.readStream.schema(self.schema)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = spark.readStream.schema(self.schema).options(**limits)
         if Files(spark).is_file(source):
             # A file stream takes only folders and patterns, so name the file by a pattern.
             source = f"{source[:-1]}[{source[-1]}]"
@@ -50,9 +48,11 @@ class Table:
 
 
 BLOCK_FEED = Table("block_feed", schemas.BLOCK_FEED, ("height",))
+BLOB_FEED = Table("blob_feed", schemas.BLOCK_FEED, ("height",))
 STATUS_UPDATES = Table("status_updates", schemas.STATUS_UPDATES, ("update_id",))
 LOOKUP_REQUESTS = Table("lookup_requests", schemas.LOOKUP_REQUESTS, ("request_id",))
 JSON_RECORDS = Table("json_records", schemas.JSON_RECORDS, ("record_id",))
+JSON_RECEIPTS = Table("json_receipts", schemas.JSON_RECORDS, ("record_id",))
 METRIC_SAMPLES = Table("metric_samples", schemas.METRIC_SAMPLES, ("metric", "instance", "labels", "ts"))
 LAKE_OBJECTS = Table("lake_objects", schemas.LAKE_OBJECTS, ("object_key",))
 

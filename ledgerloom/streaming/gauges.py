@@ -23,7 +23,7 @@ class CurrentGauges:
 
     def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Take in the samples that land in `source`. A late sample never replaces a newer one."""
-        samples = usable_samples(METRIC_SAMPLES.stream(self._table.spark, source, pace.max_files), *GAUGES)
+        samples = usable_samples(METRIC_SAMPLES.stream(self._table.spark, source, pace.limits), *GAUGES)
         newest = named(last_ts=F.max("ts"), current_value=F.max_by("sample_value", "ts"))
         return keep_current(self._table, samples.groupBy(*SERIES).agg(*newest), pace)
 

@@ -15,6 +15,6 @@ def follow_records(source: str, store: RecordStore, pace: Pace = CATCH_UP) -> St
 
     The store's keys absorb copies and replays, so the stream keeps no state that could grow.
     """
-    records = JSON_RECORDS.stream(store.spark, source, pace.max_files).where(F.col("entity") == store.entity)
+    records = JSON_RECORDS.stream(store.spark, source, pace.limits).where(F.col("entity") == store.entity)
     writer = records.writeStream.foreachBatch(lambda arrived, _: store.ingest(arrived))
     return start(store.spark, writer, checkpoint_in(store.folder), pace)

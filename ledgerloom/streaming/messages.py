@@ -35,8 +35,8 @@ class BridgeMessages:
         The checkpoint remembers the history's files too, so a restart does not read them again.
         """
         spark = self._table.spark
-        stored = TABLES["messages"].stream(spark, history_source, pace.max_files)
-        arriving = message_rows(BLOCK_FEED.stream(spark, blocks_source, pace.max_files))
+        stored = TABLES["messages"].stream(spark, history_source, pace.limits)
+        arriving = message_rows(BLOCK_FEED.stream(spark, blocks_source, pace.limits))
         known = union_all([stored, arriving]).where(all_set("nonce") & F.col("type").isin(*MESSAGE_TYPES))
         entry = F.struct(*PLACES["messages"], "recipient", "amount")
         earliest = [F.min(F.when(F.col("type") == kind, entry)).alias(kind) for kind in MESSAGE_TYPES]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,11 +28,18 @@ class Pace:
     """How a stream takes its input.
 
     Without an `interval` such as "30 seconds" it works through what has landed and then ends by itself.
-    `max_files` bounds a micro-batch; the other files wait for the next one.
+    A micro-batch takes `max_files` files if that is given, and otherwise files of about `max_bytes` in all;
+    the others wait for the next one.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    max_bytes: int = 64 * 1024**3
+
+    @property
+    def limits(self) -> dict[str, int]:
+        """The options that bound a file stream."""
+        return {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
 
 
 CATCH_UP = Pace()
@@ -56,16 +63,6 @@ def keep_current(table: KeyedTable, aggregated: DataFrame, pace: Pace) -> Stream
     return start(table.spark, writer, checkpoint_in(table.folder), pace)
 
 
-def distinct_events(events: DataFrame, key: Sequence[str], time: str, lateness: str | None) -> DataFrame:
-    """Drop the copies from a stream.
-
-    With no `lateness`, every key is remembered and a row counts however late it is. With one such as
-    "2 days", state older than that in `time` is released here and downstream, and later rows are dropped.
-    """
-    watermarked = events if lateness is None else events.withWatermark(time, lateness)
-    return watermarked.dropDuplicates([*key, time])
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them as it starts."""

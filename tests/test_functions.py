@@ -67,8 +67,7 @@ def test_numbers_are_parsed_strictly(check):
 
 
 def test_time_conversions(check):
-    check(times.unix_to_tai64, {0: 2**62 + 10})
-    check(times.tai64_to_unix, {2**62 + 10 + 1614556800: 1614556800})
+    check(times.tai64_to_unix, {2**62 + 10: 0, 2**62 + 10 + 1614556800: 1614556800})
     check(
         lambda text: times.utc_date(times.parse_unix(text)),
         {"1614556800": date(2021, 3, 1), "1614556799": date(2021, 2, 28), "-1": date(1969, 12, 31), str(2**62): None},
