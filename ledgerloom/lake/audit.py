@@ -1,4 +1,4 @@
-"""Compare a written lake with the blocks that it should hold."""
+"""Compare a written lake with the blocks that it should hold, and its files with their declared schemas."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named
+from ledgerloom.lake.avro import NAMESPACE, RECORDS, avro_schema
 from ledgerloom.lake.export import ranged_rows
 from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
 from ledgerloom.operators.grouping import union_all
 
+_OTHER_HEADER_BYTES = 1024
+
 
 def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
     """Per table and `batch_start`, count the rows that are lost, added or filed under the wrong range.
@@ -21,7 +24,7 @@ def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
     """
     expected = ranged_rows(blocks, grid)
     prints = union_all(
-        _fingerprints(table, rows, grid, stored)
+        _fingerprints(table, rows, stored)
         for table in TABLES
         for rows, stored in ((expected[table], False), (lake.read(table), True))
     )
@@ -42,12 +45,30 @@ def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
     )
 
 
-def _fingerprints(table: str, rows: DataFrame, grid: RangeGrid, stored: bool) -> DataFrame:
+def audit_schemas(lake: Lake) -> DataFrame:
+    """Per table and range of an Avro lake: its files, those whose header holds the declared schema, and its rows.
+
+    Every row is decoded against the declared schema, so a file that cannot be read by it fails the audit.
+    """
+
+    def findings(table: str) -> DataFrame:
+        declared = avro_schema(table).encode()
+        header = F.substring("content", 1, len(declared) + _OTHER_HEADER_BYTES)
+        files = lake.files(table).select(*RANGE_COLUMNS, F.contains(header, F.lit(declared)).alias("declared"))
+        rows = lake.read(table).select(*RANGE_COLUMNS, F.lit(1).alias("row"))
+        labels = {"table_name": F.lit(table), "record_name": F.lit(f"{NAMESPACE}.{RECORDS[table]}")}
+        return union_all([files, rows]).withColumns(labels)
+
+    measures = named(file_count=F.count("declared"), declared_files=F.count_if("declared"), row_count=F.count("row"))
+    return union_all(map(findings, TABLES)).groupBy("table_name", *RANGE_COLUMNS, "record_name").agg(*measures)
+
+
+def _fingerprints(table: str, rows: DataFrame, stored: bool) -> DataFrame:
     content = F.struct(*(name for name in rows.columns if name not in RANGE_COLUMNS))
     return rows.select(
         *named(
             table_name=F.lit(table),
-            batch_start=grid.start_of("range_start"),
+            batch_start="range_start",
             fingerprint=F.unhex(F.sha2(F.to_json(content), 256)),
             is_stored=F.lit(stored),
             outside=~F.col(TABLES[table].height).between(F.col("range_start"), F.col("range_end")),

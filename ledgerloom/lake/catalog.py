@@ -23,27 +23,29 @@ _LAKE_TABLE = (*_LAKE, "table_name")
 _LAKE_PATTERN = f"[^/]+/(?:{'|'.join(NETWORKS)})"
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """List a folder of lakes in the shape of a bucket inventory. Only resume markers are opened."""
+def catalog_of(spark: SparkSession, root: str) -> DataFrame:
+    """The classified objects of a folder of lakes, with each range's folder as one. Only markers are opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     key = F.substr("path", F.lit(len(Files(spark).qualified(root).rstrip("/")) + 2))
-    columns = named(object_key=key, size_bytes="length", modified_at="modificationTime")
+    columns = named(object_key=F.regexp_replace(key, r"/part-[^/]*\z", "/"), size_bytes="length")
     is_marker = F.col("_metadata.file_name") == MARKER.rpartition("/")[2]
     markers = files.where(is_marker).select(*columns, F.col("content").cast("string").alias("body"))
-    return union_all([markers, files.where(~is_marker).select(*columns)])
+    others = files.where(~is_marker).select(*columns).groupBy("object_key").agg(F.sum("size_bytes").alias("size_bytes"))
+    return classify_objects(union_all([markers, others]), ending="/")
 
 
-def classify_objects(objects: DataFrame, extension: str = "avro") -> DataFrame:
-    """Add each object's `kind` (data, marker or stray) and the parts of its key that the kind defines."""
+def classify_objects(objects: DataFrame, ending: str = ".avro") -> DataFrame:
+    """Add each object's `kind` (data, marker or stray) and the parts of its key that the kind defines.
+
+    A data key has `ending` after its range. The default suits buckets that hold one file per range.
+    """
     key, kind = F.col("object_key"), F.col("kind")
-    start, end = (
-        empty_to_null(F.regexp_extract(key, rf"/{NAME_PATTERN}[^/]*\z", group)).cast("long") for group in (1, 2)
-    )
-    is_data = matches(key, rf"{_LAKE_PATTERN}/(?:{'|'.join(TABLES)})/{NAME_PATTERN}\.{re.escape(extension)}")
+    data_key = f"{_LAKE_PATTERN}/(?:{'|'.join(TABLES)})/{NAME_PATTERN}{re.escape(ending)}"
+    start, end = (empty_to_null(F.regexp_extract(key, rf"\A{data_key}\z", group)).cast("long") for group in (1, 2))
     is_marker = matches(key, f"{_LAKE_PATTERN}/{re.escape(MARKER)}")
     folders = F.split(key, "/")
     return objects.withColumn(
-        "kind", F.when(is_data & (start <= end), "data").when(is_marker, "marker").otherwise("stray")
+        "kind", F.when(start <= end, "data").when(is_marker, "marker").otherwise("stray")
     ).withColumns(
         {
             "prefix": F.when(kind != "stray", F.get(folders, 0)),

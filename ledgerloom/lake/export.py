@@ -2,47 +2,35 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import list_length
-from ledgerloom.lake.crowding import RelievedGrid, relieve
 from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
+from ledgerloom.sources.feed import blocks_in_files
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.heights import HeightRange
 
-# Batches that are written together before the height is saved. It is the number of write tasks per table,
-# and the most work that a failure can lose.
-BATCHES_PER_COMMIT = 4096
+_WAITING = "_waiting.json"
 
 
-def ranged_rows(blocks: DataFrame, grid: RangeGrid | RelievedGrid) -> dict[str, DataFrame]:
+def ranged_rows(blocks: DataFrame, grid: RangeGrid) -> dict[str, DataFrame]:
     """The rows of all three tables, each with the range that it belongs in."""
     return {table: grid.assign(rows, TABLES[table].height) for table, rows in lake_rows(blocks).items()}
 
 
-def relieved_for(blocks: DataFrame, grid: RangeGrid) -> RangeGrid | RelievedGrid:
-    """The grid with those ranges split in which the blocks have too many transactions for one file."""
-    return relieve(grid, blocks.select("height", list_length("statuses.result").alias("load")))
-
-
-def write_ranges(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> None:
-    """Write the blocks' rows under the grid's ranges, or under narrower ones where a range is crowded."""
-    lake.write(ranged_rows(blocks, relieved_for(blocks, grid)))
-
-
-def backfill(
-    blocks: DataFrame, lake: Lake, starting_block: int, last_block: int, batch_size: int = BATCH_SIZE
-) -> RangeGrid:
+def backfill(blocks: DataFrame, lake: Lake, starting_block: int, last_block: int, batch_size: int = BATCH_SIZE) -> None:
     """Export the heights after `starting_block` through `last_block` in even ranges of at most `batch_size`.
 
     Holes do not stop a backfill, so it leaves the resume height alone. A rerun replaces its own ranges.
-    Returns the ranges that were chosen.
     """
     grid = RangeGrid(starting_block + 1, batch_size, last_block).evened()
-    write_ranges(blocks.where(F.col("height").between(grid.first, last_block)), lake, grid)
-    return grid
+    lake.write(ranged_rows(blocks.where(F.col("height").between(grid.first, last_block)), grid))
 
 
 def resume_height(lake: Lake, starting_height: int) -> int:
@@ -65,24 +53,44 @@ def complete_through(blocks: DataFrame, done: int, batch_size: int) -> int:
     return ends.join(continued, "range_end", "left_anti").agg(F.min("range_end")).first()[0]
 
 
-def export_complete_batches(
-    blocks: DataFrame,
-    lake: Lake,
-    starting_height: int,
-    batch_size: int = BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
-) -> int:
+def export_complete_batches(blocks: DataFrame, lake: Lake, starting_height: int, batch_size: int = BATCH_SIZE) -> int:
     """Export the batches that have become complete since the saved height, and return the height reached.
 
-    This is one run of a scheduled export, and one step of the streaming one. A batch is written only when
-    it and all earlier ones hold every height. The height is saved after all three tables, so a failure in
-    between is repaired by running again: the half-written batch is replaced under the same names.
+    A batch is written only when it and all earlier ones hold every height. All of them are drafted by one
+    Spark job per table, and then committed one by one: its three tables appear, and its last height is saved.
+    A failure in between is repaired by running again, which replaces the half-published batch.
     """
     done = resume_height(lake, starting_height)
     reachable = complete_through(blocks, done, batch_size)
-    while done < reachable:
-        last = min(done + batch_size * batches_per_commit, reachable)
-        write_ranges(blocks.where(F.col("height").between(done + 1, last)), lake, RangeGrid(done + 1, batch_size))
-        lake.save_height(last)
-        done = last
+    if reachable > done:
+        complete = blocks.where(F.col("height").between(done + 1, reachable))
+        lake.write(ranged_rows(complete, RangeGrid(done + 1, batch_size)), save_heights=True)
+    return reachable
+
+
+def export_landed(
+    landed: Mapping[str, HeightRange], lake: Lake, starting_height: int, batch_size: int = BATCH_SIZE
+) -> int:
+    """Export what newly `landed` files complete. This is one scheduled run, or one step of the stream.
+
+    Blocks that have to wait are not copied. The lake notes which files hold them, so keep a landed file until
+    the saved height has passed its blocks. Files beyond a hole are not opened until the hole is filled.
+    """
+    done = resume_height(lake, starting_height)
+    offered = {path: heights for path, heights in {**waiting_files(lake), **landed}.items() if heights.last > done}
+    adjoining, covered = [], done
+    for path in sorted(offered, key=offered.get):
+        if offered[path].first <= covered + 1:
+            adjoining.append(path)
+            covered = max(covered, offered[path].last)
+    if covered >= done + batch_size:
+        done = export_complete_batches(blocks_in_files(lake.spark, adjoining), lake, starting_height, batch_size)
+    waiting = {path: heights for path, heights in offered.items() if heights.last > done}
+    Files(lake.spark).write_small(f"{lake.folder}/{_WAITING}", json.dumps(waiting).encode())
     return done
+
+
+def waiting_files(lake: Lake) -> dict[str, HeightRange]:
+    """The landed files that still hold blocks to export, with the span of their heights."""
+    noted = json.loads(Files(lake.spark).read_small(f"{lake.folder}/{_WAITING}") or "{}")
+    return {path: HeightRange(*heights) for path, heights in noted.items()}

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from ledgerloom.sources.files import FileInfo, Files
+from ledgerloom.lake.avro import avro_schema
+from ledgerloom.lake.schema import TABLES
 
 
 class FileFormat(NamedTuple):
@@ -18,22 +17,17 @@ class FileFormat(NamedTuple):
     compression: str
     extension: str
 
-    def reader(self, spark: SparkSession, schema: str) -> DataFrameReader:
-        """A reader that decodes files against a declared schema."""
-        return spark.read.format(self.source).schema(schema)
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of compressed files."""
-        return rows.write.format(self.source).option("compression", self.compression)
-
-    def write_groups(
-        self, rows: DataFrame, columns: Sequence[str], order: Sequence[str], folder: str
-    ) -> dict[tuple[str, ...], FileInfo]:
-        """Write one ordered file per value of `columns` into a new folder; return the files by those values."""
-        ordered = rows.repartition(*columns).sortWithinPartitions(*columns, *order)
-        self.writer(ordered).option("maxRecordsPerFile", 0).partitionBy(*columns).save(folder)
-        written = Files(rows.sparkSession).glob(f"{folder}{'/*' * len(columns)}/part-*")
-        return {tuple(re.findall("=([^/]*)/", file.path)[-len(columns) :]): file for file in written}
+    def reader(self, spark: SparkSession, table: str, *folders: str) -> DataFrameReader:
+        """A reader that decodes files against a table's declared schema. `folders` are its partition columns."""
+        schema = ", ".join([TABLES[table].schema, *(f"`{name}` STRING" for name in folders)])
+        return spark.read.format(self.source).schema(schema).options(**self._declared(table))
+
+    def writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        """A writer of compressed files under a table's declared schema."""
+        return rows.write.format(self.source).options(compression=self.compression, **self._declared(table))
+
+    def _declared(self, table: str) -> dict[str, str]:
+        return {"avroSchema": avro_schema(table)} if self.extension == "avro" else {}
 
 
 # Named by its class: Spark 4.1 ships it, but only the separate Avro package registers the short name.

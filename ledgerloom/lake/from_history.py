@@ -1,133 +1,188 @@
-"""Move the relational history into the lake.
-
-The history keeps fewer columns than the lake, and the rest stay null. So do bytes whose stored text is not
-hex; `quality.values.hex_values` shows how many those are.
-"""
+"""Move the relational history into the lake. The history keeps fewer columns, and the rest stay null."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import from_hex
-from ledgerloom.functions.columns import named, recode, record
+from ledgerloom.functions.binary import from_hex, to_hex
+from ledgerloom.functions.columns import named, names_where, or_empty_list, recode, record
 from ledgerloom.functions.integers import low_u32
 from ledgerloom.functions.names import parse_name, parse_script_result
-from ledgerloom.lake.crowding import relieve
 from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid
-from ledgerloom.lake.schema import TABLES
+from ledgerloom.lake.schema import INPUT_LISTS, OUTPUT_LISTS, TABLES
 from ledgerloom.lake.store import Lake
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
-from ledgerloom.sources.heights import HeightRange, height_span
-from ledgerloom.sources.history import History
+from ledgerloom.sources.heights import height_span
+from ledgerloom.sources.history import TRANSACTION_CHILDREN, History, hex_size
 from ledgerloom.sources.tables import conform, save_tables
 from ledgerloom.vocabulary import CONSENSUS_TYPES, TRANSACTION_TYPES
 
-# A power of two, so that sums of it are exact in any order.
-_RECEIPT_LOAD = 1 / 16
+_LISTS = {"inputs": INPUT_LISTS, "outputs": OUTPUT_LISTS}
+_HEX_OF_ANY_LENGTH = ("script", "script_data", "predicate", "data")
 
 
 def export_history(history: History, lake: Lake, set_aside: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write blocks, transactions and receipts in ranges of `batch_size` heights from the lowest block.
 
-    Rows whose block or transaction is missing go to new tables in the folder `set_aside`, with what is
-    `missing`. Returns the exported receipts with their block's details, their text as it was stored.
+    Rows whose block or transaction is missing, and inputs and outputs of an unknown type, are left out.
+    Malformed hex becomes null in the lake's bytes. All those rows are copied unchanged, with their `reason`,
+    to new tables in the folder `set_aside`. Returns the lake's receipts with their source's `tx_id`.
     """
-    children = _with_parents(history)
-    orphans = {
-        table: rows.where(F.isnotnull("missing")).select(*history.stored(table).columns, "missing").distinct()
-        for table, rows in children.items()
-    }
-    save_tables(set_aside, **orphans)
+    sources = _with_parents(history)
+    save_tables(set_aside, **{table: _faulty(table, rows, history) for table, rows in sources.items()})
 
-    sound = {table: rows.where(F.isnull("missing")).drop("missing").distinct() for table, rows in children.items()}
+    sound = {table: rows.where(F.isnull("missing")).distinct() for table, rows in sources.items()}
+    lists = [_input_lists(sources["inputs"]), _output_lists(sources["outputs"])]
     tables = {
-        "blocks": _block_rows(history.rows("blocks")),
-        "transactions": _transaction_rows(sound["transactions"]),
+        "blocks": _block_rows(sound["blocks"]),
+        "transactions": _transaction_rows(sound["transactions"], *lists),
         "receipts": _receipt_rows(sound["receipts"]),
     }
-    heights = height_span(history.stored("blocks"), "block_height")
-    grid = relieve(RangeGrid.over(heights, batch_size), _loads(history, heights))
+    grid = RangeGrid(height_span(history.stored("blocks"), "block_height").first, batch_size)
     lake.write({name: grid.assign(conform(tables[name], spec.schema), spec.height) for name, spec in TABLES.items()})
-    return sound["receipts"]
-
-
-def _loads(history: History, heights: HeightRange) -> DataFrame:
-    """Each height's load in transactions. Receipts count too, since nothing bounds a stored transaction's."""
-    weights = {"blocks": 0, "transactions": 1, "receipts": _RECEIPT_LOAD}
-    rows = union_all(history.stored(table).withColumn("load", F.lit(load)) for table, load in weights.items())
-    per_height = rows.groupBy(F.col("block_height").alias("height")).agg(F.sum("load").alias("load"))
-    return per_height.where(F.col("height").between(*heights))
+    return tables["receipts"]
 
 
 def _with_parents(history: History) -> dict[str, DataFrame]:
-    """Stored transactions and receipts with their block's details and the parent that is `missing`, if any.
+    """The stored rows with the parent that is `missing`, if any; transactions and receipts with block details.
 
     Lost transactions are found from the ids alone. They are usually few enough to broadcast, which spares
     the whole receipts a shuffle by transaction.
     """
     details = named(
-        blockTime=F.unix_seconds("block_time"), blockVersion=F.upper("version"), blockProducer="producer_address"
+        blockTime=F.unix_seconds("block_time"),
+        blockVersion=F.upper("version"),
+        blockProducer=_bytes("producer_address"),
     )
     blocks = measure(history.stored("blocks").select("block_height", *details).distinct())
-    referred = history.stored("receipts").select("tx_id").distinct()
-    lost = measure(
-        referred.join(history.rows("transactions", "tx_id"), "tx_id", "left_anti").withColumn("lost", F.lit(True))
-    )
-    transactions = lookup(history.stored("transactions"), blocks, ["block_height"], "left")
-    receipts = lookup(lookup(history.stored("receipts"), lost, ["tx_id"], "left"), blocks, ["block_height"], "left")
     no_block = F.when(F.isnull("blockTime"), "block")
-    return {
+    transactions = lookup(history.stored("transactions"), blocks, ["block_height"], "left")
+
+    referred = union_all(history.stored(table).select("tx_id") for table in TRANSACTION_CHILDREN).distinct()
+    parents = referred.join(transactions.select("tx_id", "block_height", "blockTime").distinct(), "tx_id", "left")
+    lacking = F.when(F.isnull("block_height"), "transaction").otherwise("block").alias("missing")
+    unplaced = measure(parents.where(F.isnull("blockTime")).select("tx_id", lacking))
+    children = {table: lookup(history.stored(table), unplaced, ["tx_id"], "left") for table in TRANSACTION_CHILDREN}
+
+    # A receipt is a row of its own, so it needs its own block and not that of its transaction.
+    receipts = lookup(children["receipts"], blocks, ["block_height"], "left")
+    return children | {
+        "blocks": history.stored("blocks").withColumn("missing", F.lit(None).cast("string")),
         "transactions": transactions.withColumn("missing", no_block),
-        "receipts": receipts.withColumn("missing", no_block.when(F.col("lost"), "transaction")).drop("lost"),
+        "receipts": receipts.withColumn("missing", no_block.when(F.col("missing") == "transaction", "transaction")),
     }
 
 
+def _faulty(table: str, rows: DataFrame, history: History) -> DataFrame:
+    columns = history.stored(table).columns
+    hex_columns = [name for name in columns if hex_size(name) or name in _HEX_OF_ANY_LENGTH]
+    problems = {
+        **{f"missing {parent}": F.col("missing") == parent for parent in ("block", "transaction")},
+        "unknown type": parse_name("type", _LISTS[table]).isNull() if table in _LISTS else F.lit(False),
+        **{f"malformed {name}": F.isnotnull(name) & _bytes(name).isNull() for name in hex_columns},
+    }
+    reason = F.array_join(names_where(problems), ", ").alias("reason")
+    return rows.select(*columns, reason).where("reason != ''").distinct()
+
+
+def _bytes(column: str) -> Column:
+    return from_hex(column, hex_size(column))
+
+
+def _input_lists(inputs: DataFrame) -> DataFrame:
+    entry = record(
+        index="input_index",
+        type=parse_name("type", INPUT_LISTS),
+        amount="amount",
+        assetId=_bytes("asset_id"),
+        owner=_bytes("owner_id"),
+        contractId=_bytes("contract_id"),
+        utxoId=to_hex(_bytes("utxo_id")),
+        sender=_bytes("sender_address"),
+        recipient=_bytes("recipient_address"),
+        nonce=_bytes("nonce"),
+        predicate=_bytes("predicate"),
+        predicateLength=F.octet_length(_bytes("predicate")),
+        predicateGasUsed="predicate_gas_used",
+        witnessIndex="witness_index",
+    )
+    return inputs.groupBy("tx_id").agg(F.sort_array(F.collect_set(entry)).alias("inputs"))
+
+
+def _output_lists(outputs: DataFrame) -> DataFrame:
+    entry = record(
+        index="output_index",
+        type=parse_name("type", OUTPUT_LISTS),
+        amount="amount",
+        assetId=_bytes("asset_id"),
+        to=_bytes("to_address"),
+        inputIndex="input_index",
+        contractId=_bytes("contract_id"),
+        stateRoot=_bytes("state_root"),
+    )
+    return outputs.groupBy("tx_id").agg(F.sort_array(F.collect_set(entry)).alias("outputs"))
+
+
+def _typed_lists(entries: str, lists: Mapping[str, str], types: str) -> Column:
+    """Entries split by type, with the list of their types. `conform` later cuts each down to its type's fields."""
+
+    def of_type(kind: str) -> Column:
+        return F.filter(or_empty_list(entries), lambda entry: entry["type"] == kind)
+
+    known_types = F.array_compact(or_empty_list(f"{entries}.type"))
+    return record(**{name: of_type(kind) for kind, name in lists.items()}, **{types: known_types})
+
+
 def _block_rows(blocks: DataFrame) -> DataFrame:
     columns = named(
         height="block_height",
         time=F.unix_seconds("block_time"),
         transactionsCount="header_transactions_count",
-        transactionsRoot=from_hex("header_transactions_root"),
-        applicationHash=from_hex("header_application_hash"),
+        transactionsRoot=_bytes("header_transactions_root"),
+        applicationHash=_bytes("header_application_hash"),
         daHeight="block_da_height",
         messageReceiptCount="header_message_receipt_count",
-        prevRoot=from_hex("header_prev_root"),
+        prevRoot=_bytes("header_prev_root"),
         version=F.upper("version"),
         consensusType=recode(parse_name("consensus_type", CONSENSUS_TYPES), CONSENSUS_TYPES),
-        poaConsensusDataSignature=from_hex("consensus_signature"),
-        producer=from_hex("producer_address"),
+        poaConsensusDataSignature=_bytes("consensus_signature"),
+        producer=_bytes("producer_address"),
     )
     return blocks.select(*columns)
 
 
-def _transaction_rows(transactions: DataFrame) -> DataFrame:
+def _transaction_rows(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     unset = F.lit(None).cast("long")
     policies = record(maturity=unset, maxFee="max_fee", tip="tip", witnessLimit=unset)
     columns = named(
         blockHeight="block_height",
         txIndex="tx_index",
-        blockProducer=from_hex("blockProducer"),
-        id=from_hex("tx_id"),
-        bytecodeRoot=from_hex("bytecode_root"),
-        blobId=from_hex("blob_id"),
+        id=_bytes("tx_id"),
+        bytecodeRoot=_bytes("bytecode_root"),
+        blobId=_bytes("blob_id"),
         mintAmount="mint_amount",
-        mintAssetId=from_hex("mint_asset_id"),
+        mintAssetId=_bytes("mint_asset_id"),
         mintGasPrice="mint_gas_price",
         scriptGasLimit="script_gas_limit",
         subsectionIndex="subsection_index",
         subsectionsNumber="subsections_number",
         policies=F.when(F.col("type") != "mint", policies),
-        script=from_hex("script"),
-        scriptData=from_hex("script_data"),
+        script=_bytes("script"),
+        scriptData=_bytes("script_data"),
         witnessesCount="witnesses_count",
         inputsCount="inputs_count",
         outputsCount="outputs_count",
+        inputs=_typed_lists("inputs", INPUT_LISTS, "inputTypes"),
+        outputs=_typed_lists("outputs", OUTPUT_LISTS, "outputTypes"),
         **{f"is{kind.capitalize()}": F.col("type") == kind for kind in TRANSACTION_TYPES},
     )
-    return transactions.select("blockTime", "blockVersion", "status", "type", *columns).withColumns(
+    whole = transactions.join(inputs, "tx_id", "left").join(outputs, "tx_id", "left")
+    return whole.select("blockTime", "blockVersion", "blockProducer", "status", "type", *columns).withColumns(
         {"scriptLength": F.octet_length("script"), "scriptDataLength": F.octet_length("scriptData")}
     )
 
@@ -138,19 +193,18 @@ def _receipt_rows(receipts: DataFrame) -> DataFrame:
         blockHeight="block_height",
         txIndex="tx_index",
         receiptIndex="receipt_index",
-        blockProducer=from_hex("blockProducer"),
-        transactionId=from_hex("tx_id"),
+        transactionId=_bytes("tx_id"),
         receiptType="type",
-        contractId=from_hex(contract),
+        contractId=from_hex(contract, hex_size("contract_id")),
         id=F.when(~F.col("type").isin("mint", "burn"), contract),
-        to=from_hex("to_contract_id"),
+        to=_bytes("to_contract_id"),
         toAddress="to_address",
-        assetId=from_hex("asset_id"),
-        digest=from_hex("digest"),
-        nonce=from_hex("nonce"),
-        sender=from_hex("sender_address"),
-        recipient=from_hex("recipient_address"),
-        subId=from_hex("sub_id"),
+        assetId=_bytes("asset_id"),
+        digest=_bytes("digest"),
+        nonce=_bytes("nonce"),
+        sender=_bytes("sender_address"),
+        recipient=_bytes("recipient_address"),
+        subId=_bytes("sub_id"),
         gasUsed="gas_used",
         reasonReason="panic_reason",
         reasonInstruction=low_u32("panic_instruction"),
@@ -158,4 +212,4 @@ def _receipt_rows(receipts: DataFrame) -> DataFrame:
         **{"is": "instr_start"},
     )
     copied = ("amount", "data", "gas", "len", "param1", "param2", "ptr", "ra", "rb", "rc", "rd", "val")
-    return receipts.select("blockTime", "blockVersion", *copied, *columns)
+    return receipts.select("tx_id", "blockTime", "blockVersion", "blockProducer", *copied, *columns)

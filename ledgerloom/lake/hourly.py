@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import SECONDS, period_number, utc_date
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import BATCH_SIZE, RANGE_COLUMNS, RangeGrid, file_name
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
@@ -15,12 +14,10 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import no_rows
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 
-_FILE_COLUMNS = (*HOUR_COLUMNS, *RANGE_COLUMNS)
 _LOCATION = "%s/year=%s/month=%s/day=%s/hour=%s"
 
 
@@ -42,44 +39,36 @@ def _hour_start() -> Column:
 
 
 class HourlyLake:
-    """The three tables inside `folder`, filed by the UTC hour of each row's block time.
+    """The three tables inside `folder`, filed by the UTC hour of each row's block time."""
 
-    Inside an hour, rows lie in one file per range of `batch_size` heights, so a busy hour is written by
-    several tasks and a block always belongs in the same file.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, file_format: str | None = None, batch_size: int = BATCH_SIZE
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, file_format: str | None = None) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.format = formats.file_format(spark, file_format)
-        self._grid = RangeGrid(0, batch_size)
         self._files = Files(spark)
 
     def write(self, blocks: DataFrame) -> None:
-        """Store the blocks in place of any earlier rows of their heights. All other rows stay.
+        """Add those rows of the blocks that are not stored yet, so a write can be repeated, also after a failure.
 
-        Each file is replaced in one step by its next version, so a failure loses nothing.
+        Quiet hours share a task, and a busy one is written by many.
         """
-        tables = {table: self._filed(table, rows) for table, rows in lake_rows(blocks).items()}
+        tables = lake_rows(blocks)
 
         def write_table(table: str) -> None:
-            rows = tables[table]
+            spec, rows = TABLES[table], tables[table]
             if self._exists(table):
-                rows = rows.unionByName(self._neighbours(table, tables["blocks"]))
-            with self._files.temporary_folder(self.folder, "_staging") as staging:
-                drafts = self.format.write_groups(rows, _FILE_COLUMNS, TABLES[table].order, f"{staging}/{table}")
-                self._files.put_all({draft.path: self._path(table, *group) for group, draft in drafts.items()})
+                rows = lookup(rows, measure(self._stored_places(table, tables["blocks"])), spec.order, "left_anti")
+            filed = rows.withColumns(_hour_columns(spec.time)).hint("rebalance", *HOUR_COLUMNS)
+            writer = self.format.writer(filed.sortWithinPartitions(*HOUR_COLUMNS, *spec.order), table)
+            writer.partitionBy(*HOUR_COLUMNS).save(f"{self.folder}/{table}", mode="append")
 
         for_each(self.spark, write_table, TABLES)
 
     def read(self, table: str) -> DataFrame:
         """A table's rows with the zero-padded `year`, `month`, `day` and `hour` of their folder."""
-        schema = ", ".join([TABLES[table].schema, *(f"`{name}` STRING" for name in HOUR_COLUMNS)])
         if not self._exists(table):
-            return no_rows(self.spark, schema)
-        return self.format.reader(self.spark, schema).load(f"{self.folder}/{table}")
+            return no_rows(self.spark, TABLES[table].schema).withColumns(_hour_columns(TABLES[table].time))
+        return self.format.reader(self.spark, table, *HOUR_COLUMNS).load(f"{self.folder}/{table}")
 
     def contents(self) -> DataFrame:
         """One row per table and hour folder, with its number of rows and their heights."""
@@ -102,20 +91,8 @@ class HourlyLake:
     def _exists(self, table: str) -> bool:
         return self._files.exists(f"{self.folder}/{table}")
 
-    def _filed(self, table: str, rows: DataFrame) -> DataFrame:
-        spec = TABLES[table]
-        return self._grid.assign(rows.withColumns(_hour_columns(spec.time)), spec.height)
-
-    def _path(self, table: str, *group: str) -> str:
-        *hour, first, last = group
-        name = file_name(HeightRange(int(first), int(last)), self.format.extension)
-        return f"{self.folder}/{_LOCATION % (table, *hour)}/{name}"
-
-    def _neighbours(self, table: str, block_rows: DataFrame) -> DataFrame:
-        """The stored rows of other heights in the files about to be replaced."""
+    def _stored_places(self, table: str, block_rows: DataFrame) -> DataFrame:
+        """The places of the rows that the blocks' hours already hold."""
         first, last = block_rows.agg(F.min("time"), F.max("time")).first()
         nearby = F.unix_seconds(_hour_start()).between(F.lit(first) - SECONDS["hours"], F.lit(last))
-        height = TABLES[table].height
-        stored = self._filed(table, self.read(table).where(nearby))
-        replaced = lookup(stored, measure(block_rows.select(*_FILE_COLUMNS).distinct()), _FILE_COLUMNS, "left_semi")
-        return lookup(replaced, measure(block_rows.select(F.col("height").alias(height))), [height], "left_anti")
+        return self.read(table).where(nearby).select(*TABLES[table].order)

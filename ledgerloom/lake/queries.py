@@ -9,19 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.functions.columns import named
-from ledgerloom.functions.names import parse_script_result
-from ledgerloom.functions.times import SECONDS
 from ledgerloom.lake import catalog
-from ledgerloom.lake.export import backfill, write_ranges
+from ledgerloom.lake.audit import audit_schemas
+from ledgerloom.lake.export import backfill, ranged_rows
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
 from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid, range_name
-from ledgerloom.lake.rehearsal import rehearse_restart, rehearse_schedule
-from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
 from ledgerloom.lake.store import Lake, rows_per_table
-from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, spread_file_bytes
 from ledgerloom.sources.feed import read_blocks
@@ -38,7 +35,7 @@ def feed_batches(spark: SparkSession, data_dir: str) -> RangeGrid:
 
 
 def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a lake; list its files and the saved height."""
+    """Stream the feed into a lake; list its ranges and the saved height."""
     grid = feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"))
     follow_into_lake(BLOCK_FEED.path(data_dir), lake, grid.first - 1, grid.width).awaitTermination()
@@ -50,38 +47,17 @@ def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count="row_count",
         saved_height=F.lit(lake.saved_height()).cast("long"),
     )
-    return lake.contents(grid).select("table_name", *columns)
-
-
-def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a failure inside the third batch; count each height's rows and name the run that saved it."""
-    grid = feed_batches(spark, data_dir)
-    root = scratch_folder(spark, "lake")
-    saved = rehearse_restart(spark, BLOCK_FEED.path(data_dir), root, grid.first - 1, grid.width, failing_batch=3)
-    lake = Lake(spark, root)
-    filed = named(batch_start=grid.start_of("range_start"), row_count=F.lit(1))
-    tables = {name: lake.read(name).select(F.col(spec.height).alias("height"), *filed) for name, spec in TABLES.items()}
-    stored = union_labelled(tables, "table_name")
-    runs = [F.when(F.col("height") <= F.lit(height), run) for run, height in enumerate(saved, start=1)]
-    return stored.groupBy("height", "batch_start").agg(*rows_per_table()).withColumn("committed_run", F.coalesce(*runs))
-
-
-def lake_export_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the feed as a job at every midnight and noon would have; report what each run wrote."""
-    grid = feed_batches(spark, data_dir)
-    lake = Lake(spark, scratch_folder(spark, "lake"))
-    return rehearse_schedule(read_blocks(spark, data_dir), lake, grid.first - 1, grid.width, 12 * SECONDS["hours"])
+    return lake.contents().select("table_name", *columns)
 
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill everything after the feed's lowest block; count each range's rows and missing heights."""
     lowest, highest = height_span(BLOCK_FEED.read(spark, data_dir))
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    grid = None
     if highest > lowest:
         batch_size = min(BATCH_SIZE, ceil_div(3 * (highest - lowest), 10))
-        grid = backfill(read_blocks(spark, data_dir), lake, lowest, highest, batch_size)
-    ranges = lake.contents(grid).groupBy("range_start", "range_end").agg(*rows_per_table())
+        backfill(read_blocks(spark, data_dir), lake, lowest, highest, batch_size)
+    ranges = lake.contents().groupBy("range_start", "range_end").agg(*rows_per_table())
     return ranges.withColumn("missing_heights", F.expr("range_end - range_start + 1 - block_rows"))
 
 
@@ -110,30 +86,25 @@ def lake_export_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the relational history into a lake; list the exported receipts with their block's details."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     receipts = export_history(History.read(spark, data_dir), lake, scratch_folder(spark, "set-aside"))
-    columns = named(
-        transactionId="tx_id",
-        receiptIndex="receipt_index",
-        blockHeight="block_height",
-        blockTime="blockTime",
-        blockVersion="blockVersion",
-        blockProducer="blockProducer",
-        receiptType="type",
-        contractId=F.coalesce("contract_id", "from_contract_id"),
-        amount="amount",
-        assetId="asset_id",
-        result=parse_script_result("result"),
-        gasUsed="gas_used",
-    )
-    return receipts.select(*columns)
+    place = (F.col("tx_id").alias("transactionId"), "receiptIndex", "blockHeight")
+    details = ("blockTime", "blockVersion", "blockProducer", "receiptType", "contractId", "amount", "assetId")
+    return with_hex_text(receipts.select(*place, *details, "result", "gasUsed"))
+
+
+def lake_avro_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed as Avro, then check every file's header and read its rows against the declared records."""
+    lake = Lake(spark, scratch_folder(spark, "lake"), file_format="avro")
+    lake.write(ranged_rows(read_blocks(spark, data_dir), feed_batches(spark, data_dir)))
+    return audit_schemas(lake)
 
 
 def lake_read_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed to a staging lake, read the middle half back and count receipts by block and type."""
     heights, grid = height_span(BLOCK_FEED.read(spark, data_dir)), feed_batches(spark, data_dir)
     lake = Lake(spark, scratch_folder(spark, "lake"), network="staging")
-    write_ranges(read_blocks(spark, data_dir), lake, grid)
+    lake.write(ranged_rows(read_blocks(spark, data_dir), grid))
     receipts = lake.read("receipts", heights.middle_half())
-    origin = named(network=F.lit(lake.network), batch_start=grid.start_of("range_start"))
+    origin = named(network=F.lit(lake.network), batch_start="range_start")
     by_type = receipts.groupBy("blockHeight", "receiptType", *origin, "blockTime")
     return by_type.agg(*named(receipt_count=F.count("*"), transaction_count=F.count_distinct("transactionId")))
 

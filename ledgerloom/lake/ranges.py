@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.functions.columns import ColumnOrName, as_column
 from ledgerloom.plans.sizes import ceil_div
 from ledgerloom.sources.heights import HeightRange
 
-# Heights per file, unless a job is told otherwise.
+# Heights per range, unless a job is told otherwise.
 BATCH_SIZE = 3600
 RANGE_COLUMNS = ("range_start", "range_end")
 
-# How a range is spelled in a file name. Both heights are inclusive.
-_NAME_FORMAT = "%010d-%010d"
+# How a range is spelled as a name. Both heights are inclusive and zero-padded, so that names sort like heights.
+NAME_FORMAT = "%010d-%010d"
 NAME_PATTERN = "([0-9]{10})-([0-9]{10})"
 
 
-def file_name(heights: HeightRange, extension: str) -> str:
-    """The name of a range's file. It is zero-padded, so that names sort like heights."""
-    return f"{_NAME_FORMAT % heights}.{extension}"
+def range_name(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The name of a range."""
+    return F.concat_ws("-", *(F.lpad(as_column(height).cast("string"), 10, "0") for height in (first, last)))
 
 
-def range_name(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """`file_name` without the extension, as a column."""
-    return F.format_string(_NAME_FORMAT, first, last)
+def parse_ranges(names: Iterable[str]) -> list[HeightRange]:
+    """The ranges that names spell. Other names are passed over."""
+    found = (re.fullmatch(NAME_PATTERN, name) for name in names)
+    return [HeightRange(int(match[1]), int(match[2])) for match in found if match]
 
 
 @dataclass(frozen=True)
@@ -49,23 +52,14 @@ class RangeGrid:
         """The grid that covers exactly a range of heights. An empty range has no end to keep to."""
         return cls(heights.first, width, heights.last if heights.size else None)
 
-    def ranges(self) -> list[HeightRange]:
-        """The ranges of a bounded grid."""
-        starts = range(self.first, self.last + 1, self.width)
-        return [HeightRange(start, min(start + self.width - 1, self.last)) for start in starts]
-
     def evened(self) -> RangeGrid:
         """A bounded grid with as many ranges, narrowed so that the final one is not a small remainder."""
         heights = self.last - self.first + 1
         return RangeGrid(self.first, ceil_div(heights, ceil_div(heights, self.width)), self.last)
 
-    def start_of(self, height: str) -> Column:
-        """The first height of the range that holds a height."""
-        return F.col(height) - F.pmod(F.col(height) - self.first, F.lit(self.width))
-
     def assign(self, rows: DataFrame, height: str) -> DataFrame:
         """Add the `range_start` and `range_end` of every row's height."""
-        start = self.start_of(height)
+        start = F.col(height) - F.pmod(F.col(height) - self.first, F.lit(self.width))
         end = start + (self.width - 1)
         return rows.withColumns(
             {"range_start": start, "range_end": end if self.last is None else F.least(end, F.lit(self.last))}

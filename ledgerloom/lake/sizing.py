@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, recode, record
-from ledgerloom.lake.export import ranged_rows, relieved_for
-from ledgerloom.lake.ranges import RangeGrid
+from ledgerloom.lake.export import ranged_rows
+from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
-from ledgerloom.lake.store import Draft, Lake, covering
+from ledgerloom.lake.store import Drafts, Lake
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, number_bucket, row_numbers, running
 from ledgerloom.plans.broadcast import measure
-from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
+from ledgerloom.plans.lineage import checkpoint_measured
 from ledgerloom.plans.parallel import for_each
-from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, usual_file_bytes
+from ledgerloom.plans.sizes import MAX_FILE_BYTES, usual_file_bytes
 from ledgerloom.sources.heights import HeightRange
-from ledgerloom.sources.tables import literal_rows
 
 # Estimated bytes of a row's fixed-size columns. Its one unbounded column is counted on top.
 ROW_BYTES = {"blocks": 300, "transactions": 200, "receipts": 100}
@@ -60,20 +59,24 @@ def export_by_estimated_size(
         block_weights(blocks), **{table: or_zero(F.sum(f"{table}_bytes")) for table in TABLES}, count=F.count("*")
     )
     limit = recode("table_name", {table: limit_for(totals[table]) for table in TABLES})
-    pieces = checkpoint(_pieces(weights, totals["count"], limit))
+    # Every piece is published by its name. Those without rows leave no draft, so their names are noted here.
+    bare = F.when(F.col("row_count") == 0, F.array("first_height", "last_height"))
+    pieces, noted = checkpoint_measured(
+        _pieces(weights, totals["count"], limit),
+        **{table: F.collect_list(F.when(F.col("table_name") == table, bare)) for table in TABLES},
+    )
+    without_rows = {table: [HeightRange(*heights) for heights in noted[table]] for table in TABLES}
     ranges = measure(_range_of_each_height(weights, pieces))
     rows = lake_rows(blocks)
 
     with lake.staging() as staging:
 
-        def draft(table: str) -> list[Draft]:
+        def draft(table: str) -> Drafts:
             own = F.col("table_name") == table
             height = TABLES[table].height
             own_ranges = ranges.rows.where(own).select(F.col("height").alias(height), "range_start", "range_end")
             ranged = lookup(rows[table], ranges.narrowed(own_ranges), [height])
-            # Like the written files, these are named one by one, so there is a row per file to collect.
-            empty = pieces.where(own & (F.col("row_count") == 0)).select("first_height", "last_height")
-            return covering(lake.draft(table, ranged, staging), map(HeightRange._make, empty.collect()))
+            return lake.covering(table, lake.draft(table, ranged, staging), without_rows[table], staging)
 
         lake.publish(dict(zip(TABLES, for_each(lake.spark, draft, TABLES))))
     return pieces
@@ -117,40 +120,46 @@ def _range_of_each_height(weights: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def export_by_file_size(blocks: DataFrame, lake: Lake, grid: RangeGrid, limit: int = MAX_FILE_BYTES) -> None:
-    """Write the grid's ranges, then halve each file whose compressed size passes the limit until it fits.
+    """Write the grid's ranges, then halve each whose compressed size passes the limit until all fit.
 
-    Compression cannot be foreseen, so files are measured. Only the oversize ones are read again, and
-    nothing is published before all fit. A file of a single height is final whatever its size.
+    Compression cannot be foreseen, so ranges are measured. Only the oversize ones are read again, and
+    nothing is published before all fit. A range of a single block is final whatever its size.
     """
-
-    def too_large(draft: Draft) -> bool:
-        return draft.size_bytes > limit and draft.heights.size > 1
-
     with lake.staging() as staging:
-        drafts = lake.draft_all(ranged_rows(blocks, relieved_for(blocks, grid)), staging)
+        drafts = lake.draft_all(ranged_rows(blocks, grid), staging)
 
-        def fit(table: str) -> list[Draft]:
-            final, pending = [], drafts[table]
-            while oversize := [draft for draft in pending if too_large(draft)]:
-                final += [draft for draft in pending if not too_large(draft)]
-                grids = [_halved(draft, limit) for draft in oversize]
-                rows = _regridded(lake.read_drafts(table, oversize), TABLES[table].height, grids)
-                pending = covering(lake.draft(table, rows, staging), (part for each in grids for part in each.ranges()))
-            return final + pending
+        def fit(table: str) -> Drafts:
+            height = TABLES[table].height
+            final, pending = {}, drafts[table]
+            members = grid.assign(blocks.select(F.col("height").alias(height)), height)
+            while (oversize := measure(lake.draft_sizes(pending).where(F.col("size_bytes") > limit))).row_count:
+                halves = measure(_halves(lookup(members, oversize, RANGE_COLUMNS, "left_semi"), height))
+                cut = {heights: pending.pop(heights) for heights in _ranges(halves.rows)}
+                final |= pending
+                moved = {"range_start": F.col("half_start"), "range_end": F.col("half_end")}
+                stored = lake.read_drafts(table, cut)
+                rows = lookup(stored, halves, [height, *RANGE_COLUMNS]).withColumns(moved).select(*stored.columns)
+                members = halves.rows.withColumns(moved)
+                pending = lake.covering(table, lake.draft(table, rows, staging), _ranges(members), staging)
+            return final | pending
 
         lake.publish(dict(zip(TABLES, for_each(lake.spark, fit, TABLES))))
 
 
-def _halved(draft: Draft, limit: int) -> RangeGrid:
-    """A file's range halved as often at once as its size calls for, which spares rewriting it at every step."""
-    halvings = (ceil_div(draft.size_bytes, limit) - 1).bit_length()
-    return RangeGrid.over(draft.heights, ceil_div(draft.heights.size, 2**halvings))
+def _halves(members: DataFrame, height: str) -> DataFrame:
+    """For each block of a range of n > 1 blocks, its half: that of the first n // 2 blocks, or that of the rest."""
+    whole = Window.partitionBy(*RANGE_COLUMNS)
+    counted = members.withColumns(
+        {"blocks": F.count("*").over(whole), "before": F.row_number().over(whole.orderBy(height)) - 1}
+    )
+    middle = F.min(F.when(F.expr("before >= blocks DIV 2"), F.col(height))).over(whole)
+    is_lower = F.col(height) < middle
+    half = named(
+        half_start=F.when(is_lower, F.col("range_start")).otherwise(middle),
+        half_end=F.when(is_lower, middle - 1).otherwise(F.col("range_end")),
+    )
+    return counted.where("blocks > 1").select(height, *RANGE_COLUMNS, *half)
 
 
-def _regridded(rows: DataFrame, height: str, grids: Sequence[RangeGrid]) -> DataFrame:
-    """Move every row into its range of the grid that starts where its present range does."""
-    widths = [{"range_start": grid.first, "width": grid.width} for grid in grids]
-    known = measure(literal_rows(rows.sparkSession, "range_start BIGINT, width BIGINT", widths))
-    start = F.col(height) - (F.col(height) - F.col("range_start")) % F.col("width")
-    narrowed = {"range_start": start, "range_end": F.least(start + F.col("width") - 1, "range_end")}
-    return lookup(rows, known, ["range_start"]).withColumns(narrowed).select(*rows.columns)
+def _ranges(rows: DataFrame) -> list[HeightRange]:
+    return [HeightRange(*heights) for heights in rows.select(*RANGE_COLUMNS).distinct().collect()]

@@ -1,4 +1,4 @@
-"""One network's lake: `ROOT/PREFIX/NETWORK/TABLE/START-END.EXTENSION` files and a resume marker."""
+"""One network's lake: `ROOT/PREFIX/NETWORK/TABLE/START-END/part-*` files and a resume marker."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ import time
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.columns import matches, or_zero
 from ledgerloom.lake import formats
-from ledgerloom.lake.ranges import NAME_PATTERN, RANGE_COLUMNS, RangeGrid, file_name
+from ledgerloom.lake.ranges import NAME_FORMAT, NAME_PATTERN, RANGE_COLUMNS, parse_ranges, range_name
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.parallel import for_each
@@ -31,31 +31,22 @@ MARKER = "metadata/latest_block_height.txt"
 # What reports call each table's number of rows.
 ROW_COUNTS = {"blocks": "block_rows", "transactions": "transaction_rows", "receipts": "receipt_rows"}
 _RANGE_SCHEMA = "range_start BIGINT, range_end BIGINT"
+_FILE_SCHEMA = "path STRING, length BIGINT, content BINARY"
+
+# The folder of each range that is written but not yet visible in the lake.
+Drafts = dict[HeightRange, str]
 
 
 class LakeError(Exception):
     """The lake is in a state that an operator has to look at."""
 
 
-class Draft(NamedTuple):
-    """A file that is written but not yet visible in the lake. A range without rows has no `path`."""
-
-    heights: HeightRange
-    path: str | None = None
-    size_bytes: int = 0
-
-
 def network_folder(network: str) -> str:
     """The folder of a network. Any name that is not known means a local chain."""
     network = NETWORK_ALIASES.get(network, network)
     return network if network in NETWORKS else "local"
 
 
-def covering(drafts: Sequence[Draft], ranges: Iterable[HeightRange]) -> list[Draft]:
-    """The drafts and an empty one for each other range, so that file names alone show what is exported."""
-    return [*drafts, *map(Draft, set(ranges) - {draft.heights for draft in drafts})]
-
-
 def rows_per_table() -> list[Column]:
     """Aggregates that add up `row_count` into one column for each `table_name`."""
     return [
@@ -67,8 +58,9 @@ def rows_per_table() -> list[Column]:
 class Lake:
     """Reads and writes the tables of one network.
 
-    A file's name depends only on its heights, so writing a range again replaces it and a replay after a
-    failure doubles nothing. All ranges of a table are written by one Spark job and then given their names.
+    A range is a folder whose name depends only on its heights, so writing it again replaces it and a replay
+    after a failure doubles nothing. All ranges of a table are written by one Spark job, a busy one by many
+    tasks, and each then appears by one rename. What it replaces is kept under `_replaced`.
     """
 
     def __init__(
@@ -87,31 +79,30 @@ class Lake:
         self._files = Files(spark)
 
     def read(self, table: str, heights: HeightRange | None = None) -> DataFrame:
-        """A table's rows with the `range_start` and `range_end` of their file; empty if it is missing.
+        """A table's rows with the `range_start` and `range_end` of their folder; empty if it is missing.
 
-        With `heights`, files whose name puts them outside that range are never opened.
+        With `heights`, folders whose name puts them outside that range are never opened.
         """
         spec = TABLES[table]
-        rows = self._load(table, self.format.reader(self.spark, spec.schema), spec.schema)
-        if heights is None:
-            return rows
-        overlaps = (F.col("range_start") <= heights.last) & (F.col("range_end") >= heights.first)
-        return rows.where(overlaps & F.col(spec.height).between(*heights))
+        rows = self._load(self._folders(table, heights), self.format.reader(self.spark, table), spec.schema)
+        return rows if heights is None else rows.where(F.col(spec.height).between(*heights))
 
     def files(self, table: str) -> DataFrame:
-        """The `range_start`, `range_end` and `size_bytes` of a table's files, from their listing alone."""
-        listing = self._load(table, self.spark.read.format("binaryFile"), "length BIGINT")
-        return listing.select(*RANGE_COLUMNS, F.col("length").alias("size_bytes"))
+        """The range, `path`, `length` and `content` of a table's files. Only the last needs them opened."""
+        return self._load(self._folders(table), self.spark.read.format("binaryFile"), _FILE_SCHEMA)
 
-    def contents(self, grid: RangeGrid | None = None) -> DataFrame:
-        """`table_name`, range, `row_count` and `size_bytes` of every stored file, or of every range of a grid."""
+    def contents(self) -> DataFrame:
+        """The `table_name`, range, `row_count` and `size_bytes` of every stored range."""
         parts = union_all(
             part.withColumn("table_name", F.lit(table))
             for table in TABLES
-            for part in (self.files(table), self.read(table).select(*RANGE_COLUMNS, F.lit(1).alias("row")))
+            for part in (
+                self.files(table).select(*RANGE_COLUMNS, "length"),
+                self.read(table).select(*RANGE_COLUMNS, F.lit(1).alias("row")),
+            )
         )
-        ranges = (parts if grid is None else grid.assign(parts, "range_start")).groupBy("table_name", *RANGE_COLUMNS)
-        return ranges.agg(F.count("row").alias("row_count"), F.sum("size_bytes").alias("size_bytes"))
+        ranges = parts.groupBy("table_name", *RANGE_COLUMNS)
+        return ranges.agg(F.count("row").alias("row_count"), F.sum("length").alias("size_bytes"))
 
     def saved_height(self) -> int | None:
         """The height through which every table is complete, or None before the first batch."""
@@ -137,75 +128,100 @@ class Lake:
             time.sleep(poll)
         return saved
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(self, tables: Mapping[str, DataFrame], *, save_heights: bool = False) -> None:
         """Store each table's rows under their `range_start` and `range_end`, in the same ranges for all."""
         with self.staging() as staging:
-            self.publish(self.draft_all(tables, staging))
+            self.publish(self.draft_all(tables, staging), save_heights=save_heights)
 
     def staging(self) -> TemporaryFolder:
         """A hidden folder for drafts, on the lake's own file system so that publishing is a rename."""
         return self._files.temporary_folder(self.folder, "_staging")
 
-    def draft(self, table: str, rows: DataFrame, staging: str) -> list[Draft]:
-        """Write one file in canonical order for every range among the rows."""
+    def draft(self, table: str, rows: DataFrame, staging: str) -> Drafts:
+        """Write a folder for every range among the rows. Each of its files is in canonical order."""
         folder = f"{staging}/{table}-{uuid.uuid4().hex}"
-        written = self.format.write_groups(rows, RANGE_COLUMNS, TABLES[table].order, folder)
-        return [Draft(HeightRange(*map(int, heights)), *file) for heights, file in written.items()]
+        labelled = rows.withColumn("range", range_name(*RANGE_COLUMNS)).drop(*RANGE_COLUMNS)
+        ordered = labelled.hint("rebalance", "range").sortWithinPartitions("range", *TABLES[table].order)
+        self.format.writer(ordered, table).partitionBy("range").save(folder)
+        ranges = parse_ranges(name.removeprefix("range=") for name in self._files.names(folder))
+        return {heights: f"{folder}/range={NAME_FORMAT % heights}" for heights in ranges}
 
-    def draft_all(self, tables: Mapping[str, DataFrame], staging: str) -> dict[str, list[Draft]]:
+    def draft_all(self, tables: Mapping[str, DataFrame], staging: str) -> dict[str, Drafts]:
         """Draft several tables side by side, each covering every range that any of them has rows in."""
         drafted = for_each(self.spark, lambda table: self.draft(table, tables[table], staging), tables)
-        ranges = {draft.heights for drafts in drafted for draft in drafts}
-        return {table: covering(drafts, ranges) for table, drafts in zip(tables, drafted)}
-
-    def read_drafts(self, table: str, drafts: Sequence[Draft]) -> DataFrame:
-        """The rows and ranges of some of the files that one call of `draft` wrote."""
-        reader = self.format.reader(self.spark, f"{TABLES[table].schema}, {_RANGE_SCHEMA}")
-        return reader.option("basePath", drafts[0].path.rsplit("/", 3)[0]).load([each.path for each in drafts])
-
-    def publish(self, drafts: Mapping[str, Sequence[Draft]]) -> None:
-        """Make drafts visible: blocks first, then transactions, then receipts."""
-        tables = [table for table in TABLES if drafts.get(table)]
-        for table in tables:
-            self._refuse_overlaps(table, sorted(draft.heights for draft in drafts[table]))
-        for table in tables:
-            self.publish_table(table, drafts[table])
-
-    def publish_table(self, table: str, drafts: Sequence[Draft]) -> None:
-        """Give one table's drafts their final names."""
-        targets = {draft: f"{self.folder}/{table}/{self._file_name(draft.heights)}" for draft in drafts}
-        self._files.put_all({draft.path: target for draft, target in targets.items() if draft.path})
-        if without_rows := [target for draft, target in targets.items() if not draft.path]:
-            content = self._empty_file(table)
-            for_each(self.spark, lambda target: self._files.write_small(target, content), without_rows)
-
-    def _file_name(self, heights: HeightRange) -> str:
-        return file_name(heights, self.format.extension)
-
-    def _load(self, table: str, reader: DataFrameReader, schema: str) -> DataFrame:
+        ranges = set().union(*drafted)
+        return {table: self.covering(table, drafts, ranges, staging) for table, drafts in zip(tables, drafted)}
+
+    def covering(self, table: str, drafts: Drafts, ranges: Iterable[HeightRange], staging: str) -> Drafts:
+        """The drafts and one without rows for each other range, so that names alone show what is exported."""
+        folder = f"{staging}/{table}-{uuid.uuid4().hex}"
+        empty = {heights: f"{folder}/{NAME_FORMAT % heights}" for heights in ranges if heights not in drafts}
+        if empty:
+            self.format.writer(no_rows(self.spark, TABLES[table].schema), table).save(folder)
+            (name,) = self._files.names(folder, "part-*")
+            content = self._files.read_small(f"{folder}/{name}")
+            for_each(self.spark, lambda draft: self._files.write_small(f"{draft}/{name}", content), empty.values())
+        return drafts | empty
+
+    def read_drafts(self, table: str, drafts: Drafts) -> DataFrame:
+        """The rows of some drafts, with their ranges."""
+        return self._load(list(drafts.values()), self.format.reader(self.spark, table), TABLES[table].schema)
+
+    def draft_sizes(self, drafts: Drafts) -> DataFrame:
+        """The range and `size_bytes` of some drafts."""
+        listing = self._load(list(drafts.values()), self.spark.read.format("binaryFile"), _FILE_SCHEMA)
+        return listing.groupBy(*RANGE_COLUMNS).agg(F.sum("length").alias("size_bytes"))
+
+    def publish(self, drafts: Mapping[str, Drafts], *, save_heights: bool = False) -> None:
+        """Make drafts visible range by range: blocks, transactions, receipts, and then, if asked, the height."""
+        for table in drafts:
+            self._refuse_overlaps(table, sorted(drafts[table]))
+        for heights in sorted(set().union(*drafts.values())):
+            for table in TABLES:
+                if draft := drafts.get(table, {}).get(heights):
+                    self.publish_range(table, heights, draft)
+            if save_heights:
+                self.save_height(heights.last)
+
+    def publish_range(self, table: str, heights: HeightRange, draft: str) -> None:
+        """Give one draft its final name."""
+        inside = f"{table}/{NAME_FORMAT % heights}"
+        if self._files.exists(f"{self.folder}/{inside}"):
+            self._files.move_folder(f"{self.folder}/{inside}", f"{self.folder}/_replaced/{inside}-{uuid.uuid4().hex}")
+        self._files.move_folder(draft, f"{self.folder}/{inside}")
+
+    def _folders(self, table: str, heights: HeightRange | None = None) -> list[str]:
         folder = f"{self.folder}/{table}"
-        if not self._files.exists(folder):
+        if heights is None:
+            return [folder] if self._files.exists(folder) else []
+        return [f"{folder}/{NAME_FORMAT % stored}" for stored in self._overlapping(table, heights)]
+
+    def _load(self, folders: Sequence[str], reader: DataFrameReader, schema: str) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, f"{schema}, {_RANGE_SCHEMA}")
-        digits = "[0-9]" * 10
-        rows = reader.option("pathGlobFilter", f"{digits}-{digits}.{self.format.extension}").load(folder)
-        return rows.withColumns(
-            {
-                "range_start": F.substring("_metadata.file_name", 1, 10).cast("long"),
-                "range_end": F.substring("_metadata.file_name", 12, 10).cast("long"),
-            }
-        )
+        rows = reader.options(recursiveFileLookup=True, pathGlobFilter=f"part-*.{self.format.extension}").load(folders)
+        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        bounds = {name: F.substring(parent, at, 10).try_cast("long") for name, at in zip(RANGE_COLUMNS, (-21, -10))}
+        return rows.where(matches(parent, f"(?:range=)?{NAME_PATTERN}")).withColumns(bounds)
 
-    def _empty_file(self, table: str) -> bytes:
-        """The content of a file that holds the table's schema and no row."""
-        with self.staging() as staging:
-            self.format.writer(no_rows(self.spark, TABLES[table].schema)).save(f"{staging}/{table}")
-            return self._files.read_small(self._files.glob(f"{staging}/{table}/part-*")[0].path)
+    def _overlapping(self, table: str, heights: HeightRange) -> list[HeightRange]:
+        """The stored ranges that hold any of the heights.
+
+        Stored ranges never overlap each other, so only names that begin like these heights are asked for,
+        with ever fewer digits until the nearest range below them has turned up.
+        """
+        digits = commonprefix([f"{height:010d}" for height in heights])
+        for length in range(len(digits), -1, -1):
+            nearby = parse_ranges(self._files.names(f"{self.folder}/{table}", f"{digits[:length]}*"))
+            if nearby and nearby[0].first <= heights.first:
+                break
+        return [stored for stored in nearby if stored.first <= heights.last and stored.last >= heights.first]
 
     def _refuse_overlaps(self, table: str, ranges: Sequence[HeightRange]) -> None:
-        """A stored file that shares heights with a new one but not its name would double their rows."""
-        replaced = {self._file_name(heights) for heights in ranges}
-        for name in set(self._files.names(f"{self.folder}/{table}")) - replaced:
-            if stored := re.fullmatch(rf"{NAME_PATTERN}\.\w+", name):
-                before = bisect_right(ranges, int(stored[2]), key=lambda heights: heights.first)
-                if before and ranges[before - 1].last >= int(stored[1]):
-                    raise LakeError(f"{self._file_name(ranges[before - 1])} overlaps {self.folder}/{table}/{name}")
+        """A stored range that shares heights with a new one but not its name would double their rows."""
+        if not ranges:
+            return
+        for stored in set(self._overlapping(table, HeightRange(ranges[0].first, ranges[-1].last))) - set(ranges):
+            nearest = ranges[bisect_right(ranges, stored.last, key=lambda heights: heights.first) - 1]
+            if nearest.last >= stored.first:
+                raise LakeError(f"{NAME_FORMAT % nearest} overlaps {self.folder}/{table}/{NAME_FORMAT % stored}")

@@ -2,63 +2,23 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.lake.export import BATCHES_PER_COMMIT, export_complete_batches, resume_height
+from ledgerloom.lake.export import export_landed
 from ledgerloom.lake.ranges import BATCH_SIZE
 from ledgerloom.lake.store import Lake
-from ledgerloom.plans.lineage import cached
-from ledgerloom.sources.feed import distinct_blocks, read_deliveries, stream_deliveries
-from ledgerloom.sources.files import Files, TemporaryFolder
+from ledgerloom.sources.feed import arrivals, landed_files
+from ledgerloom.sources.tables import BLOCK_FEED
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 
-class WaitingBlocks:
-    """Blocks whose batch is not complete yet, kept beside the lake so that they outlast a restart.
-
-    Each micro-batch leaves one folder, named after its highest block. Once the export has passed that
-    height the folder is no longer read, and the process that made it removes it.
-    """
-
-    def __init__(self, lake: Lake) -> None:
-        self._spark = lake.spark
-        self._files = Files(lake.spark)
-        self._folder = f"{lake.folder}/_waiting"
-        self._own: list[tuple[int, TemporaryFolder]] = []
-
-    def joined_by(self, arrived: DataFrame, done: int) -> DataFrame:
-        """The arrived deliveries together with the waiting ones above the height `done`."""
-        found = filter(None, (re.match(r"through-(\d+)-.*", name) for name in self._files.names(self._folder)))
-        folders = [f"{self._folder}/{match[0]}" for match in found if int(match[1]) > done]
-        if not folders:
-            return arrived
-        return arrived.unionByName(read_deliveries(self._spark, *folders).where(F.col("height") > done))
-
-    def advance(self, arrived: DataFrame, done: int) -> None:
-        """Keep the arrived deliveries above the height `done`, and let go of those up to it."""
-        waiting = arrived.where(F.col("height") > done).drop("delivery_id")
-        highest = waiting.agg(F.max("height")).first()[0]
-        if highest is not None:
-            folder = self._files.temporary_folder(self._folder, f"through-{highest:010d}")
-            waiting.write.parquet(folder.path, mode="append")
-            self._own.append((highest, folder))
-        for through, folder in self._own:
-            if through <= done:
-                folder.remove()
-        self._own = [(through, folder) for through, folder in self._own if through > done]
-
-
 def follow_into_lake(
     source: str,
     lake: Lake,
     starting_height: int,
     batch_size: int = BATCH_SIZE,
     *,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
     checkpoint: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
@@ -67,16 +27,11 @@ def follow_into_lake(
     Blocks may arrive late, twice and in any order. Use `lake.await_height` to wait for the export.
     The stream's `checkpoint` lies in the lake unless named; losing it only costs reading the source again.
     """
-    waiting = WaitingBlocks(lake)
 
-    def export(deliveries: DataFrame, _batch_id: int) -> None:
-        done = resume_height(lake, starting_height)
-        with cached(deliveries.where(F.col("height") > done)) as arrived:
-            blocks = distinct_blocks(waiting.joined_by(arrived, done))
-            done = export_complete_batches(blocks, lake, starting_height, batch_size, batches_per_commit)
-            waiting.advance(arrived, done)
+    def export(arrived: DataFrame, _batch_id: int) -> None:
+        export_landed(landed_files(arrived), lake, starting_height, batch_size)
 
     # An unreadable marker should stop the job now, not when the next block lands.
     lake.saved_height()
-    writer = stream_deliveries(lake.spark, source, pace.max_files).writeStream.foreachBatch(export)
+    writer = arrivals(BLOCK_FEED.stream(lake.spark, source, pace.limits)).writeStream.foreachBatch(export)
     return start(lake.spark, writer, checkpoint or checkpoint_in(lake.folder), pace)

@@ -13,7 +13,7 @@ from ledgerloom import vocabulary
 from ledgerloom.lookups.requests import INDEXED_FIELDS
 from ledgerloom.monitoring import panels
 from ledgerloom.sources.history import PLACES
-from tests.support.payloads import awkward_payloads
+from tests.support.payloads import SOUND, SOUND_RECEIPTS, awkward_payloads
 from tests.support.rows import BASE_ASSET, START, ZERO_ID, at, block, raw_id, sample, text_id
 
 # The feed crosses a boundary of both buckets and store segments.
@@ -112,18 +112,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "block_feed": [_feed_block(dice, height) for height in FEED_HEIGHTS],
         "status_updates": _status_updates(dice),
         "metric_samples": _metric_samples(dice),
-        "json_records": [
-            {"record_id": number, "entity": entity, "payload": text, "source_file": "a.json", "landed_at": at(0.9)}
-            for number, (entity, text) in enumerate(awkward_payloads())
-        ],
+        "json_records": _landed(SOUND),
     }
     return {
         **{name: dice.with_copies(rows) for name, rows in delivered.items()},
         "lookup_requests": _requests(dice, history),
         "lake_objects": _lake_objects(dice),
+        "json_receipts": dice.with_copies(_landed(SOUND_RECEIPTS)),
     }
 
 
+def _landed(sound):
+    return [
+        {"record_id": number, "entity": entity, "payload": text, "source_file": "a.json", "landed_at": at(0.9)}
+        for number, (entity, text) in enumerate(awkward_payloads(sound))
+    ]
+
+
 def _feed_value(dice, name):
     if name in _STRUCT_FIELDS:
         return _feed_struct(dice, _STRUCT_FIELDS[name])

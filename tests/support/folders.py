@@ -10,14 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import history, tables
+from ledgerloom.streaming.runner import checkpoint_in
 
 INPUT_TABLES = {
     table.name: table
     for table in (
         tables.BLOCK_FEED,
+        tables.BLOB_FEED,
         tables.STATUS_UPDATES,
         tables.LOOKUP_REQUESTS,
         tables.JSON_RECORDS,
+        tables.JSON_RECEIPTS,
         tables.METRIC_SAMPLES,
         tables.LAKE_OBJECTS,
         *history.TABLES.values(),
@@ -45,6 +48,22 @@ def land(folder: Path, table: str, rows) -> str:
     return str(folder)
 
 
+def damage(files) -> None:
+    """Overwrite files with made-up junk, so that a job which opens any of them fails."""
+    files = list(files)
+    assert files
+    for path in files:
+        path.write_text("made-up damage")
+
+
+def lose_last_commit(folder):
+    """Leave a checkpoint as if the job had died after writing its output and before recording that."""
+    commits = Path(checkpoint_in(str(folder)), "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     """A table's rows, copies included."""
     return pq.read_table(INPUT_TABLES[table].path(data_dir)).to_pylist()

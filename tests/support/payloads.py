@@ -26,6 +26,15 @@ SOUND = [
     ("output", {"type": "ContractCreated", "contract_id": ID, "state_root": ID}),
 ]
 
+_FRAME = {"id": ID, "pc": "8", "is": None}
+SOUND_RECEIPTS = [
+    ("receipt", {"type": "panic", **_FRAME, "reason": {"reason": 255, "instruction": 2**32 - 1}, "contract_id": ID}),
+    ("receipt", {"type": "return_data", **_FRAME, "ptr": 1, "len": 2, "digest": ID, "data": "0x0aFF"}),
+    ("receipt", {"type": "script_result", "result": {"GenericFailure": 2**64 - 1}, "gas_used": 5}),
+    ("receipt", {"type": "script_result", "result": "Unknown", "gas_used": 5}),
+    ("consensus", {"type": "PoAConsensus", "signature": "AB" * 64}),
+]
+
 _NUMBERS = [0, -1, 65535, 65536, 2**32 - 1, 2**32, 2**63, 2**64 - 1, 2**64, int("1" * 64), 1.0, 1e3]
 _ODD_VALUES = [
     *_NUMBERS,
@@ -40,10 +49,10 @@ _ODD_VALUES = [
 ]
 
 
-def awkward_payloads() -> list[tuple[str, str | None]]:
+def awkward_payloads(records) -> list[tuple[str, str | None]]:
     """Pairs of entity and payload: every sound record, with each key dropped or replaced, and broken as text."""
     payloads = []
-    for entity, sound in SOUND:
+    for entity, sound in records:
         variations = [sound, sound | {"Zone": None, "é": "✓", "a.b": {"id": 1}, "ID": 5}]
         for key in sound:
             variations.append({name: value for name, value in sound.items() if name != key})
@@ -52,6 +61,8 @@ def awkward_payloads() -> list[tuple[str, str | None]]:
         tails = (" ", " x", "{}", ",1", "]", "}", ',"complete":true}', '],[1', ',"other":1')
         texts = [None, "", "null", "[]", "5", f"[{text}]", text[:-1], text.replace('"', "'"), json.dumps(text)]
         texts += [json.dumps(sound, indent=1), *(text + tail for tail in tails), *map(json.dumps, variations)]
+        extras = ('"x":{"a":1,"a":2}', '"x":1,"x":"s"', r'"\"s":"\\"', '"x":{"a":}', '"x":[1}', '"x":tru')
+        texts += [f"{{{extra},{text[1:]}" for extra in extras]
         payloads += [(entity, each) for each in texts]
     return payloads
 
@@ -151,7 +162,49 @@ def _tagged(needs):
     return decode
 
 
+def _receipt(record):
+    needs = {
+        "script_result": "result gas_used",
+        "message_out": "sender recipient amount nonce len digest data",
+        **dict.fromkeys(("mint", "burn"), "pc is sub_id contract_id val"),
+        **dict.fromkeys(("transfer", "transfer_out"), "pc is id to amount asset_id"),
+        "call": "pc is id to amount asset_id gas param1 param2",
+        "return": "pc is id val",
+        "return_data": "pc is id ptr len digest data",
+        "log_data": "pc is id ptr len digest data ra rb",
+        "log": "pc is id ra rb rc rd",
+        "revert": "pc is id ra",
+        "panic": "pc is id contract_id reason",
+    }
+    fields = {"type": record["type"]}
+    for key in needs[record["type"]].split():
+        if record.get(key) is None and (key == "data" or (record["type"], key) == ("panic", "contract_id")):
+            continue
+        value, column = record[key], {"to": "to_id", "is": "instr_start"}.get(key, key)
+        if key == "reason":
+            fields |= {"reason": _integer(value["reason"], 8), "instruction": _integer(value["instruction"], 32)}
+        elif key == "result" and value in ("Success", "Revert", "Panic", "Unknown"):
+            fields["result"] = value
+        elif key == "result":
+            fields |= {"result": "GenericFailure", "failure_code": _integer(value["GenericFailure"], 64)}
+        elif column.endswith(("id", "sender", "recipient", "nonce", "digest")):
+            fields[column] = _hex(value)
+        else:
+            fields[column] = _bytes(value) if key == "data" else _tolerant(value)
+    return fields
+
+
+def _consensus(record):
+    if record["type"] == "PoAConsensus":
+        return {"type": "PoAConsensus", "signature": _hex(record["signature"], "{128}")}
+    _require(record["type"] == "Genesis")
+    roots = "chain_config_hash coins_root contracts_root messages_root transactions_root"
+    return {"type": "Genesis", **{key: _hex(record[key]) for key in roots.split()}}
+
+
 _DECODERS = {
+    "receipt": _receipt,
+    "consensus": _consensus,
     "header": _header,
     "transaction": _transaction,
     "input": _tagged(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.lake import catalog, crowding, queries
-from ledgerloom.lake.audit import audit_lake
+from ledgerloom.lake import catalog, queries
+from ledgerloom.lake.audit import audit_lake, audit_schemas
 from ledgerloom.lake.export import backfill, export_complete_batches, ranged_rows
 from ledgerloom.lake.from_history import export_history
 from ledgerloom.lake.hourly import HourlyLake
@@ -23,8 +24,8 @@ from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.history import History
 from tests.support.awkward import FEED_HEIGHTS
-from tests.support.compare import assert_matches_sql
-from tests.support.rows import block, script, stored
+from tests.support.folders import damage
+from tests.support.rows import block, raw_id, script, stored, text_id
 from tests.support.settings import settings
 
 
@@ -42,6 +43,10 @@ def file_names(lake, table):
     return sorted(path.name for path in Path(lake.folder, table).glob("[!.]*"))
 
 
+def parts(lake, table, heights="*"):
+    return sorted(Path(lake.folder, table).glob(f"{heights}/part-*"))
+
+
 def in_order(rows, table):
     return rows.drop(*RANGE_COLUMNS).orderBy(*TABLES[table].order).collect()
 
@@ -76,7 +81,7 @@ def test_every_variant_survives_the_files(spark, awkward_dir, tmp_path, file_for
     for table, rows in tables.items():
         assert in_order(lake.read(table), table) == in_order(rows, table)
         assert file_names(lake, table) == file_names(lake, "blocks")
-        assert {path.read_bytes()[:4] for path in Path(lake.folder, table).glob("[!.]*")} == {magic}
+        assert {path.read_bytes()[:4] for path in parts(lake, table)} == {magic}
     assert audit_lake(blocks, lake, grid).where("missing_rows + extra_rows + outside_rows > 0").isEmpty()
     assert sorted(path.name for path in Path(lake.folder).iterdir()) == sorted(TABLES)
 
@@ -102,7 +107,7 @@ def test_an_unknown_script_result_fails_the_export(blocks_of):
 
 def test_a_rerun_replaces_its_own_ranges_and_no_others(blocks_of, lake):
     backfill(blocks_of([block(height) for height in (1, 2, 3)]), lake, 0, 4, batch_size=2)
-    untouched = Path(lake.folder, "receipts", "0000000001-0000000002.avro")
+    (untouched,) = parts(lake, "receipts", "0000000001-0000000002")
     written_at = untouched.stat().st_mtime_ns
 
     backfill(blocks_of([block(height) for height in (4, 3, 4)]), lake, 2, 4, batch_size=2)
@@ -117,8 +122,8 @@ def test_a_rerun_replaces_its_own_ranges_and_no_others(blocks_of, lake):
 
 def test_a_range_read_opens_only_overlapping_files(blocks_of, lake):
     backfill(blocks_of([block(height) for height in range(1, 7)]), lake, 0, 6, batch_size=2)
-    for name in ("0000000005-0000000006.avro", "0000000001-0000000002.avro.tmp"):
-        Path(lake.folder, "blocks", name).write_text("made-up damage")
+    stray = Path(lake.folder, "blocks", "0000000001-0000000002", "part-1.avro.tmp")
+    damage([stray, *parts(lake, "blocks", "0000000005-0000000006")])
 
     assert sorted(row.height for row in lake.read("blocks", HeightRange(2, 4)).collect()) == [2, 3, 4]
 
@@ -165,22 +170,77 @@ def test_a_late_block_releases_the_batches_behind_it(blocks_of, lake):
     assert sorted(row.height for row in lake.read("blocks").collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def test_a_crowded_range_is_stored_as_several_that_cover_it(spark, blocks_of, lake):
-    sizes = {2: 1, 3: 9, 5: 1, 6: 3, 7: 1, 9: 2, 12: 2}
-    blocks = blocks_of([block(height, [script()] * size) for height, size in sizes.items()])
+def test_a_busy_range_has_several_parts_and_can_be_rerun_once_its_hole_is_filled(spark, blocks_of, lake):
+    noise = random.Random(1).randbytes
+    busy = {height: block(height, [script(raw_payload=noise(2000))] * 9) for height in range(1, 9)}
 
-    with settings(spark, {crowding.LIMIT_SETTING: "4"}):
-        for _ in range(2):
-            grid = backfill(blocks, lake, 0, 16, batch_size=8)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        for heights in (busy.keys() - {4}, busy):
+            blocks = blocks_of([busy[height] for height in heights]).repartition(4)
+            backfill(blocks, lake, 0, 8)
 
-    assert sorted(lake.files("receipts").drop("size_bytes").collect()) == [(1, 4), (5, 6), (7, 8), (9, 16)]
-    assert audit_lake(blocks, lake, grid).where("missing_rows + extra_rows + outside_rows > 0").isEmpty()
+    assert file_names(lake, "transactions") == ["0000000001-0000000008"]
+    assert len(parts(lake, "transactions")) > 1
+    assert audit_lake(blocks, lake, RangeGrid(1, 8)).where("missing_rows + extra_rows + outside_rows > 0").isEmpty()
+
+
+def test_an_overlap_with_a_range_that_starts_far_below_is_refused(blocks_of, lake):
+    backfill(blocks_of([block(7)]), lake, 0, 2_000_000, batch_size=2_000_000)
+
+    with pytest.raises(LakeError, match="overlaps"):
+        backfill(blocks_of([block(1_999_999)]), lake, 1_999_998, 1_999_999)
+
+
+def test_every_reported_location_exists(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+
+    locations = {tmp_path / row.location for row in queries.lake_export_stream(spark, awkward_dir).collect()}
+
+    assert locations and locations == {path.parent for path in tmp_path.glob("v1/mainnet/*/*/part-*.avro")}
 
 
-@pytest.mark.parametrize("query", [queries.lake_export_stream, queries.lake_export_from_history])
-def test_splitting_crowded_ranges_changes_no_report(spark, awkward_dir, query):
-    with settings(spark, {crowding.LIMIT_SETTING: "5"}):
-        assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+def test_a_failure_in_the_third_batch_leaves_the_height_of_the_second(blocks_of, lake, monkeypatch):
+    blocks, publish = blocks_of([block(height) for height in range(1, 11)]), lake.publish_range
+
+    def failing(table, heights, draft):
+        if (table, heights.first) == ("receipts", 5):
+            raise OSError("made-up outage")
+        publish(table, heights, draft)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(lake, "publish_range", failing)
+        export_complete_batches(blocks, lake, 0, batch_size=2)
+
+    assert (lake.saved_height(), [len(file_names(lake, table)) for table in TABLES]) == (4, [3, 3, 2])
+    assert export_complete_batches(blocks, lake, 0, batch_size=2) == 10
+    assert [lake.read(table).count() for table in TABLES] == [10, 10, 10]
+
+
+def test_files_declare_named_records_with_required_inputs_and_outputs(blocks_of, lake):
+    blocks = blocks_of([block(1), block(2, [])])
+    backfill(blocks, lake, 0, 2, batch_size=1)
+
+    for path in parts(lake, "transactions"):
+        header = path.read_bytes().decode("latin-1")
+        schema, _ = json.JSONDecoder().raw_decode(header, header.index('{"type":"record"'))
+        types = {field["name"]: field["type"] for field in schema["fields"]}
+        assert (schema["name"], types["id"]) == ("TransactionRow", ["null", "bytes"])
+        assert (types["inputs"]["name"], types["outputs"]["name"]) == ("InputLists", "OutputLists")
+    rows = ranged_rows(blocks, RangeGrid(1, 1))["transactions"]
+    with pytest.raises(Exception, match="inputs"):
+        lake.write({"transactions": rows.withColumn("inputs", F.when(F.col("blockHeight") < 0, F.col("inputs")))})
+
+
+def test_the_schema_audit_tells_declared_files_from_others(spark, blocks_of, lake):
+    backfill(blocks_of([block(1)]), lake, 0, 1)
+    undeclared = lake.read("blocks").drop(*RANGE_COLUMNS).write.format(lake.format.source)
+    undeclared.save(str(parts(lake, "blocks")[0].parent), mode="append")
+
+    assert sorted(audit_schemas(lake).collect()) == [
+        ("blocks", 1, 1, "ledgerloom.lake.BlockRow", 2, 1, 2),
+        ("receipts", 1, 1, "ledgerloom.lake.ReceiptRow", 1, 1, 1),
+        ("transactions", 1, 1, "ledgerloom.lake.TransactionRow", 1, 1, 1),
+    ]
 
 
 def test_pieces_of_estimated_size_are_what_the_files_hold(spark, awkward_dir, lake):
@@ -199,11 +259,12 @@ def test_files_are_halved_until_their_real_size_fits(spark, blocks_of, lake, tmp
 
     export_by_file_size(blocks, lake, RangeGrid(1, 16), limit=30_000)
 
-    files = lake.files("transactions").collect()
-    assert [(row.range_start, row.range_end) for row in files if row.size_bytes > 30_000] == [(16, 16)]
+    ranges = sorted(lake.contents().where("table_name = 'transactions'").select(*RANGE_COLUMNS, "size_bytes").collect())
+    assert [row.range_end for row in ranges] == [2, 4, 6, 8, 12, 14, 15, 16]
+    assert [row[:2] for row in ranges if row.size_bytes > 30_000] == [(16, 16)]
     assert len(file_names(lake, "blocks")) == 1
     assert in_order(lake.read("transactions"), "transactions") == in_order(transaction_rows(blocks), "transactions")
-    assert catalog.coverage_problems(catalog.classify_objects(catalog.list_objects(spark, str(tmp_path)))).isEmpty()
+    assert catalog.coverage_problems(catalog.catalog_of(spark, str(tmp_path))).isEmpty()
 
 
 def test_the_file_limit_export_holds_the_whole_feed(spark, sample_dir):
@@ -217,7 +278,7 @@ def test_the_file_limit_export_holds_the_whole_feed(spark, sample_dir):
 def test_the_listing_of_a_written_lake_agrees_with_its_marker(spark, blocks_of, lake, tmp_path):
     export_complete_batches(blocks_of([block(1), block(2, [])]), lake, 0, batch_size=1)
 
-    listed = catalog.classify_objects(catalog.list_objects(spark, str(tmp_path)))
+    listed = catalog.catalog_of(spark, str(tmp_path))
 
     assert catalog.resume_heights(listed).collect() == [("v1", "mainnet", 2, 2, "ok")]
 
@@ -232,24 +293,34 @@ def test_an_hour_keeps_its_other_blocks_when_one_is_written_again(spark, blocks_
     assert (tmp_path / "receipts/year=2025/month=03/day=01/hour=01").is_dir()
 
 
-def test_history_rows_without_their_parents_are_set_aside(spark, folder_of, lake, tmp_path):
-    parents = ((1, "0x01"), (2, "0x02"), (1, "0x03"))
+def test_the_history_fills_the_lists_and_its_faulty_rows_are_set_aside(spark, folder_of, lake, tmp_path):
+    first, second, blockless, lost = map(text_id, range(4))
+    transactions = ((1, 0, first), (1, 1, second), (2, 0, blockless))
+    receipts = ((1, first, "0xzz"), (2, blockless, None), (1, lost, None))
+    inputs = ((2, "coin", 7), (0, "Coin", 5), (0, "Coin", 5), (1, "contract", None), (3, "voucher", 1))
     folder = folder_of(
-        hist_blocks=[stored(1, version="v1", producer_address="0x0a", consensus_type="Genesis")],
-        hist_transactions=[stored(1, tx_id="0x01", type="script"), stored(2, tx_id="0x02", type="script")],
-        hist_receipts=[stored(height, tx_id=tx_id, receipt_index=0, type="log") for height, tx_id in parents],
+        hist_blocks=[stored(1, version="v1", producer_address=text_id("producer")[2:], consensus_type="Genesis")],
+        hist_transactions=[stored(at, tx_index=index, tx_id=tx, type="script") for at, index, tx in transactions],
+        hist_receipts=[stored(at, tx_id=tx, receipt_index=0, type="log", asset_id=asset) for at, tx, asset in receipts],
+        hist_inputs=[stored(1, tx_id=first, input_index=at, type=kind, amount=amount) for at, kind, amount in inputs],
+        hist_outputs=[stored(1, tx_id=tx, output_index=0, type="change", amount=9) for tx in (first, lost)],
     )
 
     export_history(History.read(spark, folder), lake, str(tmp_path / "aside"))
 
-    def set_aside(table):
-        return sorted(spark.read.parquet(f"{tmp_path}/aside/{table}").select("tx_id", "missing").collect())
-
-    (exported,) = lake.read("transactions").collect()
-    assert (exported.id, exported.blockVersion, exported.blockProducer) == (b"\x01", "V1", b"\x0a")
-    assert lake.read("receipts").count() == 1
-    assert set_aside("transactions") == [("0x02", "block")]
-    assert set_aside("receipts") == [("0x02", "block"), ("0x03", "transaction")]
+    def set_aside(table, column="tx_id"):
+        return {row.reason: row[column] for row in spark.read.parquet(f"{tmp_path}/aside/{table}").collect()}
+
+    filled, empty = in_order(lake.read("transactions"), "transactions")
+    assert (filled.id, filled.blockVersion, filled.blockProducer) == (raw_id(0), "V1", raw_id("producer"))
+    assert filled.inputs.inputTypes == ["coin", "contract", "coin"]
+    assert [coin.amount for coin in filled.inputs.coinInputs + filled.outputs.changeOutputs] == [5, 7, 9]
+    assert (list(empty.inputs), list(empty.outputs)) == ([[]] * 4, [[]] * 6)
+    assert [row.assetId for row in lake.read("receipts").collect()] == [None]
+    assert set_aside("transactions") == {"missing block": blockless}
+    assert set_aside("receipts").items() > {"missing block": blockless, "missing transaction": lost}.items()
+    assert set_aside("receipts", "asset_id")["malformed asset_id"] == "0xzz"
+    assert (set_aside("inputs"), set_aside("outputs")) == ({"unknown type": first}, {"missing transaction": lost})
 
 
 def test_receipts_reach_the_lake_alike_from_the_feed_and_through_the_history(spark, awkward_dir, lake, tmp_path):
