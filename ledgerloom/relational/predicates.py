@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import from_hex, hex_digits, to_hex
-from ledgerloom.functions.columns import named, or_empty_list, or_zero
+from ledgerloom.functions.binary import from_hex
+from ledgerloom.functions.columns import named, or_zero
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import row_numbers
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.relational.blobs import blob_uploads, code_ids, link_blobs
 from ledgerloom.relational.rows import located, stored_row
 from ledgerloom.sources.history import PLACES
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.vocabulary import ID_BYTES
+from ledgerloom.sources.tables import conform, no_rows, save_tables
+from ledgerloom.vocabulary import BASE_ASSET_HEX
 
-PREDICATES_SCHEMA = "predicate_id BIGINT, predicate_address STRING, first_height BIGINT, block_time TIMESTAMP"
+PREDICATES_SCHEMA = """
+    predicate_id BIGINT, predicate_address STRING, first_height BIGINT, block_time TIMESTAMP, code_hash STRING,
+    loader_id STRING, blob_id STRING"""
 
 _USE_ORDER = (*PLACES["inputs"], "tx_id")
 _NUMBERING_BUCKETS = 4096
-_INSTRUCTION_BYTES = 4
 
 
 def predicate_uses(blocks: DataFrame) -> DataFrame:
@@ -38,12 +41,27 @@ def predicate_uses(blocks: DataFrame) -> DataFrame:
     )
 
 
+def stored_uses(inputs: DataFrame) -> DataFrame:
+    """Those relational input rows that a predicate unlocks, with the columns of `predicate_uses`."""
+    described = {
+        "predicate_address": F.coalesce("owner_id", "recipient_address"),
+        "asset_id": F.when(F.col("type") == "message", BASE_ASSET_HEX).otherwise(F.col("asset_id")),
+        "bytecode": F.col("predicate"),
+    }
+    return inputs.where(~F.col("predicate").isin("", "0x")).withColumns(described)
+
+
+def _first_uses(uses: DataFrame) -> DataFrame:
+    """Each address as its first use shows it. The code itself is hashed where it lies and never shuffled."""
+    length = F.octet_length(from_hex("bytecode")).alias("bytecode_length")
+    hashed = uses.select("predicate_address", *_USE_ORDER, "block_time", length, *code_ids("bytecode"))
+    first = least_by(hashed.dropna(subset="predicate_address"), ["predicate_address"], _USE_ORDER)
+    return first.withColumnRenamed("block_height", "first_height").drop(*_USE_ORDER)
+
+
 def new_predicates(uses: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows for the predicates table: the used addresses that are not `known`, numbered on from its last id."""
-    first_uses = uses.groupBy("predicate_address").agg(
-        F.min("block_height").alias("first_height"), F.min_by("block_time", "block_height").alias("block_time")
-    )
-    unknown = checkpoint(first_uses.dropna(subset="predicate_address").join(known, "predicate_address", "left_anti"))
+    """The used addresses that are not `known`, numbered on from its last id and not yet linked to a blob."""
+    unknown = checkpoint(_first_uses(uses).drop("bytecode_length").join(known, "predicate_address", "left_anti"))
     # Any order will do for ids, so a hash gives even buckets.
     bucket = F.pmod(F.xxhash64("predicate_address"), F.lit(_NUMBERING_BUCKETS))
     next_id = known.agg(or_zero(F.max("predicate_id"))).first()[0] + 1
@@ -57,6 +75,14 @@ def link_uses(uses: DataFrame, predicates: DataFrame) -> DataFrame:
     return lookup(uses, ids, ["predicate_address"], "left").drop("predicate_address")
 
 
+def write_predicate_tables(blocks: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write the blocks' `predicates` and `predicate_transactions` as new tables in `folder`, and return them."""
+    uses = checkpoint(predicate_uses(blocks))
+    linked = link_blobs(new_predicates(uses, no_rows(blocks.sparkSession, PREDICATES_SCHEMA)), blob_uploads(blocks))
+    tables = save_tables(folder, predicates=conform(linked, PREDICATES_SCHEMA))
+    return tables | save_tables(folder, predicate_transactions=link_uses(uses, tables["predicates"]))
+
+
 class PredicateRegister:
     """One stored row per predicate address with its first use and its number of uses.
 
@@ -67,7 +93,8 @@ class PredicateRegister:
     _USE = "block_height BIGINT, tx_index INT, input_index INT, tx_id STRING"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._uses = KeyedTable(spark, f"{folder}/uses", f"{self._USE}, predicate_address STRING", _USE_ORDER)
+        use_key = ("predicate_address", *_USE_ORDER)
+        self._uses = KeyedTable(spark, f"{folder}/uses", f"predicate_address STRING, {self._USE}", use_key)
         self._register = KeyedTable(
             spark,
             f"{folder}/register",
@@ -88,18 +115,15 @@ class PredicateRegister:
 
     def merge(self, inputs: DataFrame, *, initial: bool = False) -> None:
         """Enter the uses among relational input rows; `initial` marks the load of the existing history."""
-        uses = inputs.where(~F.col("predicate").isin("", "0x")).withColumns(
-            {"predicate_address": F.coalesce("owner_id", "recipient_address"), "bytecode": F.col("predicate")}
-        )
-        uses = uses.dropna(subset="predicate_address")
-        self._uses.merge(uses.select(*_USE_ORDER, "predicate_address"), lambda rows: rows.dropDuplicates(_USE_ORDER))
+        uses = stored_uses(inputs).dropna(subset="predicate_address")
+        self._uses.merge(uses.select(self._uses.key))
 
         first_uses = uses.groupBy("predicate_address").agg(
             *named(first_use=F.min(F.struct(*_USE_ORDER, "block_time", "bytecode")), inserted=F.lit(not initial))
         )
         touched = measure(first_uses, "predicate_address")
         counts = (
-            lookup(self._uses.read(), touched, ["predicate_address"], "left_semi")
+            self._uses.matching(touched, ["predicate_address"])
             .groupBy("predicate_address")
             .agg(F.count("*").alias("use_count"), F.max("block_height").alias("last_height"))
         )
@@ -118,53 +142,5 @@ class PredicateRegister:
 
 
 def predicate_blobs(blocks: DataFrame) -> DataFrame:
-    """Each predicate address with the `blob_id` of its code and the transaction that uploaded that code.
-
-    A blob is named by the SHA-256 of its content, so that is a predicate's `blob_id` unless the predicate
-    is a loader: a stub that holds the id of the blob it runs. `link` tells how an upload was found:
-    `code` if the blob is the predicate's own code, `loader` if the code embeds the blob's id on an
-    instruction boundary, and null if no successful upload is among the blocks. The earliest upload wins.
-    """
-    uses = predicate_uses(blocks).select("predicate_address", *_USE_ORDER, "bytecode")
-    first_uses = least_by(uses, ["predicate_address"], _USE_ORDER)
-    predicates = checkpoint(first_uses.withColumn("code_id", _content_id(from_hex("bytecode"))))
-    candidates = _candidate_ids(predicates.select("code_id", "bytecode").distinct())
-    uploads = lookup(candidates, _blob_uploads(blocks), ["candidate"]).drop("candidate")
-    found = least_by(uploads, ["code_id"], ["link", "upload_height", "upload_tx_index"])
-    columns = named(
-        first_height="block_height",
-        bytecode_length=F.octet_length(from_hex("bytecode")),
-        blob_id=to_hex(F.coalesce("blob_id", "code_id")),
-        link="link",
-        upload_tx_id=to_hex("upload_tx_id"),
-        upload_height="upload_height",
-    )
-    return lookup(predicates, found, ["code_id"], "left").select("predicate_address", *columns)
-
-
-def _content_id(content: Column) -> Column:
-    return F.unhex(F.sha2(content, 256))
-
-
-def _candidate_ids(codes: DataFrame) -> DataFrame:
-    """Every id under which a code might have been uploaded: its own, and each that it could embed."""
-    id_at_each_instruction = F.lit(f"(?=(.{{{2 * ID_BYTES}}})).{{{2 * _INSTRUCTION_BYTES}}}")
-    embedded = F.transform(F.regexp_extract_all(hex_digits("bytecode"), id_at_each_instruction), F.unhex)
-    return union_all(
-        [
-            codes.select("code_id", *named(candidate="code_id", link=F.lit("code"))),
-            codes.select("code_id", *named(candidate=F.explode(embedded), link=F.lit("loader"))),
-        ]
-    )
-
-
-def _blob_uploads(blocks: DataFrame) -> DataFrame:
-    """The first successful blob transaction for each `candidate`: its declared id or a witness's hash."""
-    paired = unnest.transactions(blocks, "type", "result", "blob_id", "witnesses")
-    ids = F.concat(F.array("blob_id"), F.transform(or_empty_list("witnesses"), _content_id))
-    uploads = paired.where("type = 'blob' AND result = 'Success'").select(
-        F.explode(ids).alias("candidate"),
-        *named(upload_height="block_height", upload_tx_index="tx_index", upload_tx_id="tx_id"),
-        "blob_id",
-    )
-    return least_by(uploads, ["candidate"], ["upload_height", "upload_tx_index"])
+    """Each predicate address with the hash of its first code, and the blob and upload that `link_blobs` finds."""
+    return link_blobs(_first_uses(predicate_uses(blocks)), blob_uploads(blocks)).drop("block_time", "loader_id")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import named
 from ledgerloom.operators.grouping import one_per_key, union_labelled
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.lineage import checkpoint, scratch_folder
+from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.plans.sizes import spread_file_bytes
 from ledgerloom.relational import predicates, rows
 from ledgerloom.relational.children import DETAIL_TABLES, LIST_TABLES, policies
 from ledgerloom.relational.compaction import compact_receipts, describe_files
 from ledgerloom.relational.statuses import write_merged_statuses
-from ledgerloom.relational.utxos import UtxoTable
-from ledgerloom.sources.feed import read_blocks
+from ledgerloom.relational.utxos import ORIGIN_COLUMNS, UtxoTable
+from ledgerloom.sources.feed import read_blocks, read_both_feeds
 from ledgerloom.sources.history import PLACES, History
-from ledgerloom.sources.tables import STATUS_UPDATES, no_rows, save_tables
+from ledgerloom.sources.tables import STATUS_UPDATES, save_tables
 from ledgerloom.vocabulary import TRANSACTION_TYPES
 
 _ENTRY = ("table_name", "block_height", "tx_index", "entry_index", "tx_id")
@@ -91,12 +91,9 @@ def relational_mint_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relational_predicate_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the predicates and their links to the inputs that they unlock; list the links in full."""
-    folder = scratch_folder(spark, "predicates")
-    uses = checkpoint(predicates.predicate_uses(read_blocks(spark, data_dir)))
-    new = predicates.new_predicates(uses, no_rows(spark, predicates.PREDICATES_SCHEMA))
-    known = save_tables(folder, predicates=new)["predicates"]
-    links = save_tables(folder, predicate_transactions=predicates.link_uses(uses, known))["predicate_transactions"]
-    return lookup(links, known.drop("block_time"), ["predicate_id"], "left").select(
+    tables = predicates.write_predicate_tables(read_blocks(spark, data_dir), scratch_folder(spark, "predicates"))
+    known = tables["predicates"].drop("block_time")
+    return lookup(tables["predicate_transactions"], known, ["predicate_id"], "left").select(
         *PLACES["inputs"],
         "predicate_id",
         "predicate_address",
@@ -110,8 +107,8 @@ def relational_predicate_uses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicate_blob_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the feed's predicates with its blob id and the transaction that uploaded its code."""
-    return predicates.predicate_blobs(read_blocks(spark, data_dir))
+    """Each predicate of both feeds with its blob id and the transaction that uploaded its code, if any did."""
+    return predicates.predicate_blobs(read_both_feeds(spark, data_dir))
 
 
 def predicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +125,7 @@ def utxo_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UtxoTable(spark, scratch_folder(spark, "utxos"))
     table.merge(history.stored("inputs"), history.stored("outputs"))
     table.merge(rows.input_rows(blocks), rows.output_rows(blocks))
-    return table.read().drop("position", "cursor", "block_time")
+    return table.read().drop(*ORIGIN_COLUMNS)
 
 
 def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,13 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.relational import children, rows
+from ledgerloom.relational.blobs import blob_uploads, link_blobs
 from ledgerloom.relational.predicates import PREDICATES_SCHEMA, link_uses, new_predicates, predicate_uses
+from ledgerloom.relational.utxos import UtxoTable
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import PLACES, TABLES, History
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import BLOCK_FEED, no_rows, read_or_empty
 
 # Tables are partitioned into segments of 2^16 heights.
@@ -53,21 +56,23 @@ _MAIN_BUILDERS = {
 
 
 class HistoryStore:
-    """Sixteen tables inside `folder`: the six main ones, eight child tables, and two for predicates.
+    """The tables inside `folder`: the six main ones, eight child tables, coins, blobs, and two for predicates.
 
-    A row whose key is already stored is skipped, so a load can be repeated, also after it failed half way.
-    A transaction id belongs to one height, so only the segments of the loaded heights are searched for
-    stored keys. Pass `unique_ids=False` for a source that cannot vouch for this; every load then reads the
-    key columns of the whole store.
+    A row whose key is already stored, at whatever height, is skipped. So a load can be repeated, also after it
+    failed half way. A narrow table of ids tells in which segments each transaction has rows, and is written
+    before them, so a load searches only the segments that can hold its keys, and usually none.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, unique_ids: bool = True) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._unique_ids = unique_ids
+        self.utxos = UtxoTable(spark, f"{self.folder}/utxos")
+        self._ids = KeyedTable(spark, f"{self.folder}/_ids", "id_hash BIGINT, segment BIGINT", ("id_hash", "segment"))
+        self._predicates = KeyedTable(spark, f"{self.folder}/predicates", PREDICATES_SCHEMA, ("predicate_address",))
         self._files = Files(spark)
         self._tables = {
             "predicate_transactions": _Table.child(self._predicate_links, "input_index"),
+            "blobs": _Table.child(blob_uploads),
             **{name: _Table(build, TABLES[name].key, PLACES[name]) for name, build in _MAIN_BUILDERS.items()},
             **{name: _Table.child(build, "entry_index") for name, build in children.LIST_TABLES.items()},
             **{name: _Table.child(build) for name, build in children.DETAIL_TABLES.items()},
@@ -76,11 +81,11 @@ class HistoryStore:
     def read(self, table: str, heights: HeightRange | None = None) -> DataFrame:
         """A table, or only some heights of it. Columns that an imported history lacked are null."""
         shape = _with_load_time(self._tables[table].build(no_rows(self.spark, BLOCK_FEED.schema)))
-        return self._scan(table, shape.schema.toNullable().toDDL(), heights)
+        return self._between(table, shape.schema.toNullable().toDDL(), heights)
 
     def predicates(self) -> DataFrame:
-        """The predicate addresses that `predicate_transactions` refers to by id."""
-        return read_or_empty(self.spark, f"{self.folder}/predicates", PREDICATES_SCHEMA)
+        """The predicate addresses that `predicate_transactions` refers to by id, with their `blob_id` if known."""
+        return self._predicates.read()
 
     def history(self, heights: HeightRange | None = None) -> History:
         """The store, or only some heights of it, as the input of the lookups, checks and analytics."""
@@ -91,16 +96,21 @@ class HistoryStore:
         measures = (F.count("*").alias("row_count"), F.max("block_height").alias("max_height"))
         return union_labelled({table: self._keys(table).agg(*measures) for table in TABLES}, "table_name")
 
-    def import_history(self, source: History) -> None:
-        """Copy the six tables of an existing history into the store, each row once."""
+    def import_history(self, source: History, tables: Collection[str] = tuple(TABLES)) -> None:
+        """Copy tables of an existing history into the store, each row once, and enter its coins."""
+        if of_transactions := [table for table in tables if TABLES[table].key[0] == "tx_id"]:
+            self._ids.upsert(union_all(_id_entries(source.stored(table)) for table in of_transactions).distinct())
 
         def copy(table: str) -> None:
+            if table == "utxos":
+                self.utxos.merge(source.stored("inputs"), source.stored("outputs"))
+                return
             copied = source.rows(table)
             if table != "blocks":
                 copied = copied.withColumn("cursor", cursor(*PLACES[table]))
-            self._append_missing(table, copied, searched=None)
+            self._append_missing(table, copied, segments=None)
 
-        self._blocks_last(copy, TABLES)
+        self._blocks_last(copy, ["utxos", *tables])
 
     def load(self, blocks: DataFrame) -> None:
         """Add distinct blocks with all their rows.
@@ -110,57 +120,62 @@ class HistoryStore:
         them unless they come straight from files.
         """
         heights = height_span(blocks)
-        stored = self._scan("blocks", "block_height BIGINT, loaded_whole BOOLEAN", heights)
+        stored = self._between("blocks", "block_height BIGINT, loaded_whole BOOLEAN", heights)
         whole = measure(stored.where("loaded_whole").selectExpr("block_height AS height"))
         unfinished = lookup(blocks, whole, ["height"], "left_anti")
         if unfinished.isEmpty():
             return
-        searched = heights if self._unique_ids else None
-        all_new = self._all_new(unfinished, searched)
+        searched = {"tx_id": self._enter_ids(unfinished), "block_height": _segments_of(heights)}
 
         def add(table: str) -> None:
+            if table == "utxos":
+                self.utxos.merge(rows.input_rows(unfinished), rows.output_rows(unfinished))
+                return
             if table == "predicate_transactions":
+                add("blobs")
                 self._add_predicates(unfinished)
             build, key, place = self._tables[table]
             built = _with_load_time(build(unfinished))
-            if all_new:
-                self._append(table, _segmented(built))
+            if segments := searched[key[0]]:
+                self._append_missing(table, least_by(built, key, place), segments)
             else:
-                self._append_missing(table, least_by(built, key, place), searched)
+                self._append(table, _segmented(built))
 
-        self._blocks_last(add, self._tables)
+        self._blocks_last(add, ["utxos", *(table for table in self._tables if table != "blobs")])
 
-    def _blocks_last(self, write: Callable[[str], None], tables: Iterable[str]) -> None:
+    def _blocks_last(self, write: Callable[[str], None], tables: Collection[str]) -> None:
         for_each(self.spark, write, [table for table in tables if table != "blocks"])
-        write("blocks")
-
-    def _all_new(self, blocks: DataFrame, searched: HeightRange | None) -> bool:
-        """Whether no id or height of the blocks is repeated or stored, so that rows can go straight to files."""
-        # Hashes keep this narrow, and a collision only sends the rows the careful way.
-        tx_ids = unnest.transactions(blocks).select(F.xxhash64(to_hex("tx_id")).alias("owner"))
-        owners = measure(tx_ids.union(blocks.select(F.xxhash64("height"))).groupBy("owner").count())
-        stored = union_all(
-            self._keys(name, searched).select(F.xxhash64(table.key[0]).alias("owner"))
-            for name, table in self._tables.items()
-        )
-        return union_all([owners.rows.where("count > 1"), lookup(stored, owners, ["owner"], "left_semi")]).count() == 0
-
-    def _scan(self, table: str, schema: str, heights: HeightRange | None) -> DataFrame:
-        """Some columns of a table. Segments outside `heights` are not even listed."""
+        if "blocks" in tables:
+            write("blocks")
+
+    def _enter_ids(self, blocks: DataFrame) -> set[int]:
+        """Note the blocks' transaction ids, and return the segments in which any of them is stored or repeated."""
+        entries = measure(_id_entries(unnest.transactions(blocks).withColumn("tx_id", to_hex("tx_id"))))
+        repeated = entries.rows.groupBy("id_hash").agg(F.min("segment").alias("segment"), F.count("*").alias("count"))
+        clashes = union_all([self._ids.matching(entries, ["id_hash"]), repeated.where("count > 1")])
+        segments = {row.segment for row in clashes.select("segment").distinct().collect()}
+        self._ids.upsert(entries.rows.distinct())
+        return segments
+
+    def _scan(self, table: str, schema: str, segments: Iterable[int] | None) -> DataFrame:
+        """Some columns of a table, or of some of its segments. The others are not even listed."""
         folder = f"{self.folder}/{table}"
-        if heights is None:
+        if segments is None:
             return read_or_empty(self.spark, folder, schema).drop("segment")
-        first, last = (height >> SEGMENT_BITS for height in heights)
-        names = {f"segment={number}" for number in range(first, last + 1)} & set(self._files.names(folder))
-        segments = self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
-        return segments.where(F.col("block_height").between(*heights))
+        names = {f"segment={number}" for number in segments} & set(self._files.names(folder))
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
+
+    def _between(self, table: str, schema: str, heights: HeightRange | None) -> DataFrame:
+        if heights is None:
+            return self._scan(table, schema, None)
+        return self._scan(table, schema, _segments_of(heights)).where(F.col("block_height").between(*heights))
 
-    def _keys(self, table: str, heights: HeightRange | None = None) -> DataFrame:
+    def _keys(self, table: str, segments: Iterable[int] | None = None) -> DataFrame:
         columns = dict.fromkeys([*self._tables[table].key, "block_height"])
-        return self._scan(table, ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns), heights)
+        return self._scan(table, ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns), segments)
 
-    def _append_missing(self, table: str, candidates: DataFrame, searched: HeightRange | None) -> None:
-        missing = candidates.join(self._keys(table, searched), list(self._tables[table].key), "left_anti")
+    def _append_missing(self, table: str, candidates: DataFrame, segments: Iterable[int] | None) -> None:
+        missing = candidates.join(self._keys(table, segments), list(self._tables[table].key), "left_anti")
         # A shuffle by key has scattered the rows. Gathered again, they do not make every task write every segment.
         self._append(table, _segmented(missing).hint("rebalance", "segment"))
 
@@ -169,8 +184,11 @@ class HistoryStore:
         ordered.write.partitionBy("segment").parquet(f"{self.folder}/{table}", mode="append")
 
     def _add_predicates(self, blocks: DataFrame) -> None:
-        new = new_predicates(predicate_uses(blocks), self.predicates())
-        new.write.parquet(f"{self.folder}/predicates", mode="append")
+        """Enter the blocks' new addresses, and give a `blob_id` to those whose code has been uploaded by now."""
+        known = self.predicates()
+        new = new_predicates(predicate_uses(blocks), known)
+        unlinked = union_labelled({"new": new, "stored": known.where("blob_id IS NULL").drop("blob_id")}, "age")
+        self._predicates.upsert(link_blobs(unlinked, self.read("blobs")).where("age = 'new' OR blob_id IS NOT NULL"))
 
     def _predicate_links(self, blocks: DataFrame) -> DataFrame:
         return link_uses(predicate_uses(blocks), self.predicates())
@@ -182,3 +200,12 @@ def _with_load_time(built: DataFrame) -> DataFrame:
 
 def _segmented(built: DataFrame) -> DataFrame:
     return built.withColumn("segment", F.shiftright("block_height", SEGMENT_BITS))
+
+
+def _segments_of(heights: HeightRange) -> range:
+    return range(heights.first >> SEGMENT_BITS, (heights.last >> SEGMENT_BITS) + 1)
+
+
+def _id_entries(stored: DataFrame) -> DataFrame:
+    """Hashes keep the table of ids narrow. A collision only makes a load search one more segment."""
+    return _segmented(stored).select(F.xxhash64("tx_id").alias("id_hash"), "segment")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import utxo_id
@@ -12,42 +12,51 @@ from ledgerloom.operators.grouping import greatest_by, union_all
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.vocabulary import COIN_OUTPUT_TYPES
 
+# No input or output type of today has a `from_address` or `nonce`; they are there for message coins.
 _SCHEMA = """
-    utxo_id STRING, status STRING, type STRING, tx_id STRING, block_height BIGINT, tx_index INT, position INT,
-    amount BIGINT, asset_id STRING, to_address STRING, contract_id STRING, block_time TIMESTAMP"""
+    utxo_id STRING, status STRING, type STRING, tx_id STRING, block_height BIGINT, tx_index INT, amount BIGINT,
+    asset_id STRING, to_address STRING, contract_id STRING, from_address STRING, nonce STRING, input_index INT,
+    output_index INT, cursor STRING, block_time TIMESTAMP, created_at TIMESTAMP"""
+
+# The columns that say where a coin's row came from rather than what the coin is.
+ORIGIN_COLUMNS = ("from_address", "nonce", "input_index", "output_index", "cursor", "block_time", "created_at")
 
 
 def utxo_records(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """What relational input and output rows say about coins: an output makes one, an input spends one.
 
-    Message inputs and contract outputs have no coin of their own. `position` is the row's own index.
+    Message inputs and contract outputs have no coin of their own.
     """
     shared = ("tx_id", "block_height", "tx_index", "amount", "asset_id", "block_time")
     made = outputs.where(F.col("type").isin(*COIN_OUTPUT_TYPES)).select(
         *shared,
         "to_address",
+        "output_index",
         *named(
             utxo_id=utxo_id("tx_id", "output_index"),
             status=F.lit("unspent"),
             type=F.concat(F.lit("output_"), "type"),
-            position="output_index",
         ),
     )
     spent = inputs.where(F.col("type").isin("coin", "contract")).select(
         *shared,
         "utxo_id",
         "contract_id",
-        *named(
-            status=F.lit("spent"), type=F.concat(F.lit("input_"), "type"), position="input_index", to_address="owner_id"
-        ),
+        "input_index",
+        *named(status=F.lit("spent"), type=F.concat(F.lit("input_"), "type"), to_address="owner_id"),
     )
-    return union_all([made, spent]).dropna(subset="utxo_id")
+    loaded = {"cursor": cursor("block_height", "tx_index", _own_index()), "created_at": F.current_timestamp()}
+    return union_all([made, spent]).dropna(subset="utxo_id").withColumns(loaded)
 
 
 def current_states(records: DataFrame) -> DataFrame:
-    """One record per coin: spent beats unspent, and among equals the latest in the chain wins."""
-    precedence = [F.col("status") == "spent", "block_height", "tx_index", "position", "tx_id"]
-    return greatest_by(records, ["utxo_id"], precedence)
+    """One record per coin: spent beats unspent, then the latest in the chain wins, then the first to be loaded."""
+    in_chain = ["block_height", "tx_index", _own_index(), "tx_id"]
+    return greatest_by(records, ["utxo_id"], [F.col("status") == "spent", *in_chain, -F.unix_micros("created_at")])
+
+
+def _own_index() -> Column:
+    return F.coalesce("input_index", "output_index")
 
 
 class UtxoTable:
@@ -58,7 +67,7 @@ class UtxoTable:
 
     def read(self) -> DataFrame:
         """The current state of every coin, with the `cursor` of the input or output that set it."""
-        return self._table.read().withColumn("cursor", cursor("block_height", "tx_index", "position"))
+        return self._table.read()
 
     def merge(self, inputs: DataFrame, outputs: DataFrame) -> None:
         """Insert the coins that the outputs make and update those that the inputs spend."""

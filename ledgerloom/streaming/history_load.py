@@ -3,31 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.lineage import cached
 from ledgerloom.relational.store import HistoryStore
-from ledgerloom.sources.feed import distinct_blocks, stream_deliveries
+from ledgerloom.sources.feed import arrivals, blocks_in_files, landed_files
+from ledgerloom.sources.tables import BLOCK_FEED
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 
-def follow_into_history(
-    source: str, store: HistoryStore, *, through_height: int | None = None, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Load the blocks that land in `source`, whatever their order, holes or repeats.
-
-    A load that stops at `through_height` passes over higher blocks. It has a checkpoint of its own, so that
-    a later load still finds them.
-    """
-    deliveries = stream_deliveries(store.spark, source, pace.max_files)
-    checkpoint = checkpoint_in(store.folder)
-    if through_height is not None:
-        deliveries = deliveries.where(F.col("height") <= through_height)
-        checkpoint = f"{checkpoint}-through-{through_height}"
+def follow_into_history(source: str, store: HistoryStore, *, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Load the blocks that land in `source`, whatever their order, holes or repeats."""
 
     def load(arrived: DataFrame, _batch_id: int) -> None:
-        with cached(arrived):
-            store.load(distinct_blocks(arrived))
+        if files := landed_files(arrived):
+            store.load(blocks_in_files(store.spark, files))
 
-    return start(store.spark, deliveries.writeStream.foreachBatch(load), checkpoint, pace)
+    writer = arrivals(BLOCK_FEED.stream(store.spark, source, pace.limits)).writeStream.foreachBatch(load)
+    return start(store.spark, writer, checkpoint_in(store.folder), pace)

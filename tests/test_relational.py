@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.relational import queries, rows
 from ledgerloom.relational.compaction import compact_receipts
 from ledgerloom.relational.predicates import PredicateRegister
 from ledgerloom.relational.statuses import merge_statuses, write_merged_statuses
 from ledgerloom.relational.store import HistoryStore
-from ledgerloom.relational.utxos import UtxoTable
+from ledgerloom.relational.utxos import ORIGIN_COLUMNS, UtxoTable
 from ledgerloom.sources import keyed_table
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import HeightRange
@@ -23,7 +24,7 @@ from ledgerloom.sources.history import History
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import STATUS_UPDATES
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.folders import distinct_rows
+from tests.support.folders import damage, distinct_rows
 from tests.support.rows import BASE_ASSET, block, raw_id, script, stored, text_id
 
 
@@ -35,9 +36,9 @@ def guarded_coin(owner, code):
     return {"type": "coin_predicate", "owner": raw_id(owner), "asset_id": raw_id("asset"), "predicate": code}
 
 
-def test_a_keyed_table_keeps_the_newest_row_while_it_folds_its_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ("id",))
+def test_a_keyed_table_keeps_the_newest_row_while_it_compacts_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AT", 3)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ("id",), F.col("id") % 2)
     expected = {}
     assert table.read().isEmpty()
 
@@ -46,9 +47,18 @@ def test_a_keyed_table_keeps_the_newest_row_while_it_folds_its_changes(spark, tm
         expected.update(dict.fromkeys(range(version, version + 3), version))
         assert sorted(table.read().collect()) == sorted(expected.items())
 
-    table.compact()
-    assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.superseded_folders()) == len(list(tmp_path.glob("changes-*"))) - 1
+    assert len(list(tmp_path.glob("update-*/bucket=*"))) - len(table.superseded_folders()) == 2 * 2
+
+
+def test_a_merge_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, total BIGINT", ("id",))
+    table.upsert(spark.range(100).withColumn("total", F.lit(1)))
+    damage(path for path in data_files(tmp_path) if 7 not in pq.read_table(path)["id"].to_pylist())
+    more = spark.range(7, 8).withColumn("total", F.lit(2))
+
+    table.merge(more, lambda both: both.groupBy("id").agg(F.sum("total").alias("total")))
+
+    assert table.matching(measure(more)).collect() == [(7, 3)]
 
 
 def test_a_failed_update_leaves_a_keyed_table_as_it_was(spark, tmp_path):
@@ -71,7 +81,7 @@ def test_coin_states_do_not_depend_on_merge_order_or_repeats(spark, awkward_dir,
     table.merge(rows.input_rows(blocks), rows.output_rows(blocks))
 
     assert data_files(tmp_path) == written
-    assert_matches_sql(table.read().drop("position", "cursor", "block_time"), queries.utxo_upsert, awkward_dir)
+    assert_matches_sql(table.read().drop(*ORIGIN_COLUMNS), queries.utxo_upsert, awkward_dir)
 
 
 def test_the_predicate_register_does_not_depend_on_merge_order_or_repeats(spark, awkward_dir, tmp_path):
@@ -116,28 +126,40 @@ def test_predicate_uses_match_a_walk_over_the_feed(spark, data_dir):
     assert sorted(row.predicate_id for row in ids) == list(range(1, len(heights) + 1))
 
 
-def test_predicates_are_linked_to_the_blobs_that_hold_their_code(spark, folder_of):
-    code, other_code, unknown_code = b"\x01" * 48, b"\x02" * 8, b"\x03" * 48
-    code_id = hashlib.sha256(code).digest()
-    loader = b"\x00" * 52 + code_id + b"\x00" * 8
-    coins = [guarded_coin(owner, each) for owner, each in enumerate((code, loader, other_code, unknown_code))]
-    upload = script(type="blob", blob_id=code_id)
+def test_predicates_are_linked_only_to_blobs_whose_code_was_uploaded(spark, folder_of):
+    code, other_code = b"\x01" * 48, b"\x02" * 8
+    code_id, other_id = (hashlib.sha256(each).digest() for each in (code, other_code))
+    predicates = (code, bytes(48) + code_id + b"settings", bytes(52) + code_id, bytes(48) + code_id[:31], other_code)
+    upload = script(type="blob", blob_id=code_id, witnesses=[other_code, code])
     feed = [
-        block(1, [upload]),
-        block(2, [upload, script(type="blob", blob_id=raw_id("blob"), witnesses=[other_code])]),
-        block(3, [upload, script(inputs=coins + coins)]),
+        block(1, [upload, script(inputs=[guarded_coin(*each) for each in enumerate(predicates)] * 2)]),
+        block(2, [upload, script(type="blob", blob_id=other_id, witnesses=[other_code[:-1]])]),
+        block(3, [upload]),
     ]
     feed[0]["statuses"][0]["result"] = "Failed"
 
-    result = queries.predicate_blob_ids(spark, folder_of(block_feed=feed))
+    result = queries.predicate_blob_ids(spark, folder_of(block_feed=feed[:1], blob_feed=feed[1:]))
+
+    links = [("0x" + code_id.hex(), link, text_id("tx", 2, 0), 2) for link in ("code", "loader")] + [(None,) * 4] * 3
+    assert sorted(result.collect()) == sorted(
+        (text_id(owner), 1, len(each), "0x" + hashlib.sha256(each).hexdigest(), *links[owner])
+        for owner, each in enumerate(predicates)
+    )
 
-    assert {row[0]: row[3:] for row in result.collect()} == {
-        text_id(0): ("0x" + code_id.hex(), "code", text_id("tx", 2, 0), 2),
-        text_id(1): ("0x" + code_id.hex(), "loader", text_id("tx", 2, 0), 2),
-        text_id(2): (text_id("blob"), "code", text_id("tx", 2, 1), 2),
-        text_id(3): ("0x" + hashlib.sha256(unknown_code).hexdigest(), None, None, None),
-    }
-    assert result.count() == 4
+
+def test_a_later_load_spends_a_stored_coin_and_names_the_blob_of_a_stored_predicate(spark, folder_of, tmp_path):
+    code_id = hashlib.sha256(b"code").digest()
+    claim = {"type": "coin_signed", "utxo_id": {"tx_id": raw_id("tx", 1, 0), "output_index": 1}}
+    first = script(inputs=[guarded_coin("owner", b"code")], outputs=[{"type": "coin"}, {"type": "change"}])
+    second = script(type="blob", blob_id=code_id, witnesses=[b"code"], inputs=[claim])
+    store, blob_ids = HistoryStore(spark, str(tmp_path)), []
+
+    for delivered in (block(1, [first]), block(2, [second])):
+        store.load(read_blocks(spark, folder_of(block_feed=[delivered])))
+        blob_ids += store.predicates().select("predicate_id", "blob_id").collect()
+
+    assert blob_ids == [(1, None), (1, "0x" + code_id.hex())]
+    assert sorted(store.utxos.read().select("cursor", "status").collect()) == [("1-0-0", "unspent"), ("2-0-0", "spent")]
 
 
 def test_statuses_merge_alike_at_once_again_or_newest_first(spark, awkward_dir, tmp_path):
@@ -188,11 +210,11 @@ def test_a_block_appears_last_and_a_failed_load_is_repaired_by_repeating_it(spar
     assert [row.predicate_address for row in links.collect()] == [text_id(owner) for owner in "abbc"]
 
 
-@pytest.mark.parametrize(("unique_ids", "stored_height"), [(True, 5), (False, 1)])
-def test_a_stored_key_stays_unchanged(spark, folder_of, tmp_path, unique_ids, stored_height):
+@pytest.mark.parametrize("stored_height", [5, 2**20])
+def test_a_stored_key_stays_unchanged(spark, folder_of, tmp_path, stored_height):
     known = stored(stored_height, tx_id=text_id("tx", 5, 0), type="script", status="submitted")
     folder = folder_of(hist_transactions=[known, known], block_feed=[block(5, [script(), script()])])
-    store = HistoryStore(spark, str(tmp_path), unique_ids=unique_ids)
+    store = HistoryStore(spark, str(tmp_path))
     store.import_history(History.read(spark, folder))
 
     store.load(read_blocks(spark, folder))
