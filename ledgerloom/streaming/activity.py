@@ -1,89 +1,118 @@
-"""Live views of what happens on the chain: contract activity by the hour, and coins that move on quickly."""
+"""Live views of what happens on the chain: contract activity by the hour, and coins that move on quickly.
+
+A row counts however late it is, so no watermark could release stream state. These jobs keep none. They store
+narrow rows by the day of their block, and a micro-batch reads back only the stretch of time that it affects.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.analytics.coins import coin_outputs
 from ledgerloom.functions.columns import all_set, named
-from ledgerloom.functions.times import period_number, seconds_between
+from ledgerloom.functions.times import day_number, seconds_between, shift
+from ledgerloom.operators.grouping import union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.history import TABLES
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.tables import read_or_empty
-from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, distinct_events, keep_current, start
+from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 from ledgerloom.vocabulary import FAILURE_RECEIPT_TYPES, LOG_RECEIPT_TYPES, ZERO_ID_HEX
 
+_RECEIPT = "block_time TIMESTAMP, tx_id STRING, receipt_index INT, contract_id STRING, type STRING, block_height BIGINT"
+_WINDOW = """
+    contract_id STRING, window_start TIMESTAMP, receipt_count BIGINT, log_count BIGINT, failure_count BIGINT,
+    last_height BIGINT"""
+_CLAIM = "tx_id STRING, input_index INT, utxo_id STRING"
+_VALUE = "to_address STRING, asset_id STRING, amount DECIMAL(38,0)"
+
 
 class ContractWindows:
     """Each contract's receipts, logs and failures per sliding window of block time, stored in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes") -> None:
-        schema = """
-            contract_id STRING, window_start TIMESTAMP, receipt_count BIGINT, log_count BIGINT,
-            failure_count BIGINT, last_height BIGINT"""
-        self._table = KeyedTable(spark, folder, schema, ("contract_id", "window_start"))
+        self._folder = folder
+        self._receipts = _by_day(spark, f"{folder}/receipts", _RECEIPT, "block_time", *TABLES["receipts"].key)
+        self._windows = _by_day(spark, f"{folder}/windows", _WINDOW, "window_start", "contract_id")
         self._window = F.window("block_time", length, slide)
 
-    def follow(self, source: str, pace: Pace = CATCH_UP, lateness: str | None = None) -> StreamingQuery:
-        """Take in the receipts that land in `source`. For `lateness` see `distinct_events`."""
-        table = TABLES["receipts"]
-        receipts = table.stream(self._table.spark, source, pace.max_files).where(F.col("contract_id") != ZERO_ID_HEX)
-        narrow = receipts.select(*table.key, "contract_id", "type", "block_height", "block_time")
+    def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Take in the receipts that land in `source`."""
+        spark = self._windows.spark
+        receipts = TABLES["receipts"].stream(spark, source, pace.limits).where(F.col("contract_id") != ZERO_ID_HEX)
+        narrow = receipts.select(*self._receipts.key, "contract_id", "type", "block_height")
+        return start(spark, narrow.writeStream.foreachBatch(self._update), checkpoint_in(self._folder), pace)
+
+    def read(self) -> DataFrame:
+        """One row per contract and window with a receipt."""
+        return self._windows.read()
+
+    def _update(self, arrived: DataFrame, _batch_id: int) -> None:
+        arrived = checkpoint(arrived.distinct())
+        self._receipts.upsert(arrived)
+        touched = arrived.select("contract_id", self._window).distinct()
         measures = named(
             receipt_count=F.count("*"),
             log_count=F.count_if(F.col("type").isin(*LOG_RECEIPT_TYPES)),
             failure_count=F.count_if(F.col("type").isin(*FAILURE_RECEIPT_TYPES)),
             last_height=F.max("block_height"),
         )
-        windows = distinct_events(narrow, table.key, "block_time", lateness).groupBy("contract_id", self._window)
-        return keep_current(self._table, windows.agg(*measures).withColumn("window_start", F.col("window.start")), pace)
-
-    def read(self) -> DataFrame:
-        """One row per contract and window with a receipt."""
-        return self._table.read()
+        receipts = _during(self._receipts, touched, F.col("window.start"), F.col("window.end"))
+        windows = receipts.groupBy("contract_id", self._window).agg(*measures)
+        changed = windows.join(touched, touched.columns, "left_semi")
+        self._windows.upsert(changed.withColumn("window_start", F.col("window.start")))
 
 
 class QuickSpends:
     """Coin inputs that spend a coin at most `within_seconds` after it was made, appended once each to `folder`."""
 
-    _SCHEMA = """
-        tx_id STRING, input_index INT, utxo_id STRING, to_address STRING, asset_id STRING, amount DECIMAL(38,0),
-        held_seconds BIGINT"""
-    _PERIOD_WINDOWS = 8
-
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600) -> None:
-        self._spark = spark
+        key = ("block_time", *TABLES["inputs"].key)
+        match = f"{_CLAIM}, {_VALUE}, held_seconds BIGINT, block_time TIMESTAMP"
         self._folder = folder
         self._within_seconds = within_seconds
-
-    def follow(
-        self, outputs_source: str, inputs_source: str, pace: Pace = CATCH_UP, lateness: str | None = None
-    ) -> StreamingQuery:
-        """Join the two streams; either side may arrive first. For `lateness` see `distinct_events`."""
-        outputs = TABLES["outputs"].stream(self._spark, outputs_source, pace.max_files)
-        coins = distinct_events(coin_outputs(outputs).drop("created_height"), ["utxo_id"], "created_time", lateness)
-
-        key = TABLES["inputs"].key
-        inputs = TABLES["inputs"].stream(self._spark, inputs_source, pace.max_files)
-        claims = inputs.where((F.col("type") == "coin") & all_set("utxo_id"))
-        claims = claims.select(*key, F.col("utxo_id").alias("spent_id"), "block_time")
-        spends = distinct_events(claims, key, "block_time", lateness)
-
-        spent, made = F.col("block_time"), F.col("created_time")
-        deadline = made + F.expr(f"INTERVAL {self._within_seconds} SECONDS")
-        # Joining on a period of time as well spreads an id that very many inputs name over the state stores.
-        period = self._PERIOD_WINDOWS * self._within_seconds
-        periods = F.sequence(period_number(made, period), period_number(deadline, period))
-        same_coin = (F.col("spent_id") == F.col("utxo_id")) & (period_number(spent, period) == F.col("period"))
-        matches = spends.join(coins.withColumn("period", F.explode(periods)), same_coin & spent.between(made, deadline))
-        matches = matches.select(
-            *key, "utxo_id", "to_address", "asset_id", "amount", seconds_between(made, spent).alias("held_seconds")
+        self._matches = _by_day(spark, f"{folder}/matches", match, *key)
+        self._claims = _by_day(spark, f"{folder}/claims", f"{_CLAIM}, block_time TIMESTAMP", *key)
+        self._coins = _by_day(
+            spark, f"{folder}/coins", f"utxo_id STRING, {_VALUE}, created_time TIMESTAMP", "created_time", "utxo_id"
         )
-        writer = matches.writeStream.format("parquet").option("path", f"{self._folder}/matches")
-        return start(self._spark, writer, checkpoint_in(self._folder), pace)
+
+    def follow(self, outputs_source: str, inputs_source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Match the two streams; either side may arrive first."""
+        spark = self._matches.spark
+        coins = coin_outputs(TABLES["outputs"].stream(spark, outputs_source, pace.limits)).drop("created_height")
+        inputs = TABLES["inputs"].stream(spark, inputs_source, pace.limits)
+        claims = inputs.where((F.col("type") == "coin") & all_set("utxo_id")).select(*self._claims.key, "utxo_id")
+        writer = union_all([coins, claims]).writeStream.foreachBatch(self._update)
+        return start(spark, writer, checkpoint_in(self._folder), pace)
 
     def read(self) -> DataFrame:
         """The matches so far."""
-        return read_or_empty(self._spark, f"{self._folder}/matches", self._SCHEMA)
+        return self._matches.read().drop("block_time")
+
+    def _update(self, arrived: DataFrame, _batch_id: int) -> None:
+        arrived, sides = checkpoint(arrived.distinct()), (self._claims, self._coins)
+        for_each(self._matches.spark, lambda side: side.upsert(arrived.where(all_set(*side.key))), sides)
+
+        spent, made, within = F.col("block_time"), F.col("created_time"), self._within_seconds
+        reach = [shift(F.coalesce(spent, made), seconds) for seconds in (-within, within + 1)]
+        claims, coins = (_during(side, arrived, *reach) for side in sides)
+        in_time = (F.unix_micros(spent) - F.unix_micros(made)).between(0, within * 1_000_000)
+        matches = lookup(claims, coins, ["utxo_id"]).where(in_time)
+        self._matches.merge(matches.withColumn("held_seconds", seconds_between(made, spent)))
+
+
+def _by_day(spark: SparkSession, folder: str, schema: str, time: str, *identity: str) -> KeyedTable:
+    """A table with a bucket per day, in whose files the rows lie in order of time."""
+    return KeyedTable(spark, folder, schema, (time, *identity), day_number(time))
+
+
+def _during(table: KeyedTable, periods: DataFrame, first: Column, last: Column) -> DataFrame:
+    """At least those rows of a table by day that lie in one of the periods, from only the days that these touch."""
+    days = periods.withColumn("day", F.explode(F.sequence(day_number(first), day_number(last))))
+    touched, *micros = days.agg(F.collect_set("day"), F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(each).cast("long")) for each in micros)
+    return table.read(set(touched)).where(F.col(table.key[0]).between(earliest, latest))

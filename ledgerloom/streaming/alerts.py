@@ -7,69 +7,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import named
-from ledgerloom.functions.times import SECONDS, earlier_by, period_number
+from ledgerloom.functions.times import SECONDS, day_number, earlier_by, period_number
 from ledgerloom.monitoring.alerts import HOLD, LONGEST_SILENCE, WATCHED, checked_samples, fired_alerts, stretches
 from ledgerloom.operators.grouping import least_by, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import Measured, measure
-from ledgerloom.plans.lineage import cached
+from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import METRIC_SAMPLES
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 _ALERTS_SCHEMA = """
     alert_name STRING, instance STRING, labels STRING, pending_at TIMESTAMP, firing_at TIMESTAMP,
-    last_at TIMESTAMP, resolved_at TIMESTAMP, sample_count BIGINT, withdrawn BOOLEAN"""
+    last_at TIMESTAMP, resolved_at TIMESTAMP, sample_count BIGINT, withdrawn BOOLEAN, end_day BIGINT"""
+_SAMPLES_SCHEMA = "alert_name STRING, instance STRING, labels STRING, ts TIMESTAMP, met BOOLEAN, hour BIGINT"
 _HOURS_SCHEMA = """
     alert_name STRING, instance STRING, labels STRING, hour BIGINT, stretches ARRAY<STRUCT<
         first_at TIMESTAMP, met BOOLEAN, last_at TIMESTAMP, samples BIGINT, early ARRAY<TIMESTAMP>>>"""
 
+# The `end_day` of an alert that has not been resolved.
+_OPEN = 2**31
+
 
 class Alerts:
     """The alerts that have fired, stored in `folder`.
 
     A sample that arrives late can lengthen, split or withdraw an alert of any age, so no watermark would be
     safe. The evidence is kept by the hour instead of in stream state. A micro-batch condenses the hours that
-    it touches, and evaluates each of its series only from where the outcome can have changed.
+    it touches, and evaluates each of its series only from where the outcome can have changed. Evidence is
+    stored by day and alerts by the day that they ended, so older days are not opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, (*WATCHED, "pending_at"))
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, (*WATCHED, "hour"))
+        day, hours = F.floor(F.col("hour") / 24), ("hour", *WATCHED)
+        self._samples = KeyedTable(spark, f"{folder}/samples", _SAMPLES_SCHEMA, (*hours, "ts"), day)
+        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, hours, day)
+        self._alerts = KeyedTable(
+            spark, f"{folder}/alerts", _ALERTS_SCHEMA, (*WATCHED, "pending_at", "end_day"), F.col("end_day")
+        )
 
     def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Take in the samples that land in `source`."""
-        checked = checked_samples(METRIC_SAMPLES.stream(self._spark, source, pace.max_files))
+        checked = checked_samples(METRIC_SAMPLES.stream(self._spark, source, pace.limits))
         return start(self._spark, checked.writeStream.foreachBatch(self._update), checkpoint_in(self._folder), pace)
 
     def read(self) -> DataFrame:
         """One row per run that has fired."""
-        return self._alerts.read().where("NOT withdrawn").drop("withdrawn")
+        return self._not_ended_before(-_OPEN)
+
+    def _not_ended_before(self, day: int) -> DataFrame:
+        return self._alerts.read(range(day, _OPEN + 1)).where("NOT withdrawn").drop("withdrawn", "end_day")
 
     def _update(self, checked: DataFrame, _batch_id: int) -> None:
         """Every step can be repeated: samples written twice count once, and the rest derives from them."""
-        with cached(checked):
-            if hours := checked.agg(F.collect_set("hour")).first()[0]:
-                self._condense(checked, hours)
-                self._evaluate(self._horizons(checked))
-
-    def _condense(self, checked: DataFrame, hours: list[int]) -> None:
-        """Add the samples to those of their hours, and store the stretches of these hours anew."""
-        folder, key = f"{self._folder}/samples", self._hours.key
-        checked.hint("rebalance", "hour").write.parquet(folder, mode="append", partitionBy="hour")
-        condensed = stretches(self._spark.read.schema(checked.schema).parquet(folder).where(F.col("hour").isin(hours)))
+        arrived = checkpoint(checked.distinct())
+        if days := self._samples.upsert(arrived):
+            self._condense(arrived, days)
+            self._evaluate(self._horizons(arrived, min(days)))
+
+    def _condense(self, arrived: DataFrame, days: set[int]) -> None:
+        """Store the stretches of the hours with new samples anew."""
+        key = self._hours.key
+        condensed = stretches(lookup(self._samples.read(days), arrived.select(key).distinct(), key, "left_semi"))
         stretch = F.struct(*condensed.drop(*key).columns)
         self._hours.upsert(condensed.groupBy(*key).agg(F.collect_list(stretch).alias("stretches")))
 
-    def _horizons(self, checked: DataFrame) -> Measured:
+    def _horizons(self, checked: DataFrame, first_day: int) -> Measured:
         """Per series, the time `since` which a run that the new samples affect can have begun.
 
         That is an alert which had not been resolved before them, or a run that was too short to fire.
         """
         arrived = checked.groupBy(*WATCHED).agg(F.min("ts").alias("earliest"))
-        unresolved = lookup(self.read(), arrived, WATCHED).where("resolved_at IS NULL OR resolved_at >= earliest")
+        recent = lookup(self._not_ended_before(first_day), arrived, WATCHED)
+        unresolved = recent.where("resolved_at IS NULL OR resolved_at >= earliest")
         too_short = arrived.withColumn("pending_at", earlier_by("earliest", HOLD + LONGEST_SILENCE))
         return measure(union_all([unresolved, too_short]).groupBy(*WATCHED).agg(F.min("pending_at").alias("since")))
 
@@ -77,11 +89,13 @@ class Alerts:
         """Write the alerts past the horizons that are new or changed, and withdraw those that no longer fire."""
         # Looking back one silence further shows whether a run at the horizon really begins there.
         first_hour = period_number(earlier_by("since", LONGEST_SILENCE), SECONDS["hours"])
-        recent = self._hours.read().where(F.col("hour") >= horizons.rows.agg(F.min(first_hour)).first()[0])
+        first_day = horizons.rows.agg(F.min(first_hour)).first()[0] // 24
+        recent = self._hours.read(range(first_day, _OPEN))
         evidence = lookup(recent, horizons, WATCHED).where(F.col("hour") >= first_hour)
         fired = fired_alerts(evidence.select(*self._hours.key, F.inline("stretches")))
 
-        both = lookup(union_labelled({"fired": fired, "stored": self.read()}, "side"), horizons, WATCHED)
-        versions = both.where("pending_at >= since").groupBy(*fired.columns)
+        both = union_labelled({"fired": fired, "stored": self._not_ended_before(first_day)}, "side")
+        versions = lookup(both, horizons, WATCHED).where("pending_at >= since").groupBy(*fired.columns)
         differing = versions.agg(*named(withdrawn=F.min("side") == "stored", sides=F.count("*"))).where("sides = 1")
-        self._alerts.upsert(least_by(differing, self._alerts.key, ["withdrawn"]))
+        filed = differing.withColumn("end_day", F.coalesce(day_number("resolved_at"), F.lit(_OPEN)))
+        self._alerts.upsert(least_by(filed, self._alerts.key, ["withdrawn"]), live=~F.col("withdrawn"))

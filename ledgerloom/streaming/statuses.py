@@ -8,33 +8,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import all_set, named
 from ledgerloom.functions.times import millis_between
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.relational.statuses import with_status
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import STATUS_UPDATES
-from ledgerloom.streaming.runner import CATCH_UP, Pace, distinct_events, keep_current
+from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 from ledgerloom.vocabulary import FINAL_STATUSES
 
+_UPDATE = "tx_id STRING, update_id BIGINT, status STRING, status_time TIMESTAMP"
+_LIFECYCLE = "tx_id STRING, status STRING, update_count BIGINT, submitted_at TIMESTAMP, confirmed_at TIMESTAMP"
+
 
 class StatusLifecycles:
-    """Each transaction's latest reported status and its time to confirmation, stored in `folder`."""
+    """Each transaction's latest reported status and its time to confirmation, stored in `folder`.
+
+    The stream keeps no state. Updates are stored in buckets by transaction, and a micro-batch works out anew
+    only the transactions that it names, from only their buckets.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "tx_id STRING, status STRING, update_count BIGINT, submitted_at TIMESTAMP, confirmed_at TIMESTAMP"
-        self._table = KeyedTable(spark, folder, schema, ("tx_id",))
-
-    def follow(self, source: str, pace: Pace = CATCH_UP, lateness: str | None = None) -> StreamingQuery:
-        """Take in the valid updates that land in `source`. For `lateness` see `distinct_events`."""
-        valid = with_status(STATUS_UPDATES.stream(self._table.spark, source, pace.max_files)).where(all_set("status"))
-        narrow = valid.select("update_id", "tx_id", "status", "status_time")
-        updates = distinct_events(narrow, STATUS_UPDATES.key, "status_time", lateness)
+        self._spark = spark
+        self._folder = folder
+        self._updates = KeyedTable(spark, f"{folder}/updates", _UPDATE, ("tx_id", "update_id"))
+        self._lifecycles = KeyedTable(spark, f"{folder}/lifecycles", _LIFECYCLE, ("tx_id",))
+
+    def follow(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Take in the valid updates that land in `source`."""
+        valid = with_status(STATUS_UPDATES.stream(self._spark, source, pace.limits)).where(all_set("status"))
+        writer = valid.select(*self._updates.key, "status", "status_time").writeStream.foreachBatch(self._update)
+        return start(self._spark, writer, checkpoint_in(self._folder), pace)
+
+    def read(self) -> DataFrame:
+        """One row per transaction with a valid update."""
+        return self._lifecycles.read().withColumn("latency_ms", millis_between("submitted_at", "confirmed_at"))
+
+    def _update(self, updates: DataFrame, _batch_id: int) -> None:
+        arrived = measure(updates.distinct(), "tx_id")
+        self._updates.upsert(arrived.rows)
         measures = named(
             status=F.max_by("status", F.struct("status_time", "update_id")),
             update_count=F.count("*"),
             submitted_at=F.min(F.when(F.col("status") == "submitted", F.col("status_time"))),
             confirmed_at=F.min(F.when(F.col("status").isin(*FINAL_STATUSES), F.col("status_time"))),
         )
-        return keep_current(self._table, updates.groupBy("tx_id").agg(*measures), pace)
-
-    def read(self) -> DataFrame:
-        """One row per transaction with a valid update."""
-        return self._table.read().withColumn("latency_ms", millis_between("submitted_at", "confirmed_at"))
+        self._lifecycles.upsert(self._updates.matching(arrived, ["tx_id"]).groupBy("tx_id").agg(*measures))

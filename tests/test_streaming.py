@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.ingest.landing import RecordStore
+from ledgerloom.lake.export import waiting_files
 from ledgerloom.lake.store import MARKER, Lake, LakeError
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.streaming import queries
@@ -18,11 +19,11 @@ from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.json_records import follow_records
 from ledgerloom.streaming.lake_export import follow_into_lake
 from ledgerloom.streaming.messages import BridgeMessages
-from ledgerloom.streaming.runner import STATE_SETTINGS, Pace, checkpoint_in
+from ledgerloom.streaming.runner import STATE_SETTINGS, Pace
 from ledgerloom.streaming.statuses import StatusLifecycles
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.folders import land, stored_rows
-from tests.support.rows import at, block, sample, stored
+from tests.support.folders import damage, land, lose_last_commit, stored_rows
+from tests.support.rows import START, at, block, sample, stored
 
 
 def two_deliveries(data_dir, table):
@@ -32,14 +33,6 @@ def two_deliveries(data_dir, table):
     return rows[: len(rows) // 2], rows[len(rows) // 3 :]
 
 
-def lose_last_commit(folder):
-    """Leave a checkpoint as if the job had died after writing its output and before recording that."""
-    commits = Path(checkpoint_in(str(folder)), "commits")
-    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     ("job", "table", "query"),
     [
@@ -78,35 +71,43 @@ def test_two_streams_match_whichever_side_comes_first(spark, sample_dir, tmp_pat
     assert_matches_sql(job(spark, folder).read(), query, sample_dir)
 
 
-def test_a_lateness_limit_releases_old_state(spark, tmp_path):
-    days = [stored(day * 86_400, tx_id=f"0x0{day}", type="coin") for day in range(5)]
-    outputs = land(tmp_path / "outputs", "hist_outputs", [row | {"output_index": 0} for row in days])
-    claims = [row | {"input_index": 0, "utxo_id": row["tx_id"] + "0000"} for row in days]
-    inputs = land(tmp_path / "inputs", "hist_inputs", claims)
-    spends = QuickSpends(spark, str(tmp_path / "table"))
-
-    query = spends.follow(outputs, inputs, lateness="2 hours")
-    query.awaitTermination()
-
-    assert spends.read().count() == 5
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 4
-
-
 @pytest.mark.parametrize(
-    ("job", "table", "query"),
+    ("job", "rows", "column", "expected"),
     [
-        (StatusLifecycles, "status_updates", queries.stream_status_lifecycle),
-        (ContractWindows, "hist_receipts", queries.stream_contract_windows),
+        (
+            ContractWindows,
+            {"hist_receipts": lambda at: stored(at, tx_id=f"0x{at}", receipt_index=0, contract_id="c", type="log")},
+            "receipt_count",
+            [2] * 4,
+        ),
+        (
+            QuickSpends,
+            {
+                "hist_outputs": lambda at: stored(at, tx_id=f"0x{at}", output_index=0, type="coin"),
+                "hist_inputs": lambda at: stored(at, tx_id=f"0x{at}", input_index=0, type="coin", utxo_id="0x90000000"),
+            },
+            "held_seconds",
+            [0, 120],
+        ),
+        (Alerts, {"metric_samples": lambda at: sample("up", at, 0)}, "sample_count", [2]),
     ],
 )
-def test_rows_within_a_lateness_limit_all_count(spark, awkward_dir, tmp_path, job, table, query):
-    for rows in two_deliveries(awkward_dir, table):
-        source = land(tmp_path / "landing", table, rows)
+def test_a_late_row_counts_without_stream_state_or_opening_other_days(spark, tmp_path, job, rows, column, expected):
     running = job(spark, str(tmp_path / "table"))
 
-    running.follow(source, Pace(max_files=1), lateness="7 days").awaitTermination()
+    def deliver(*seconds):
+        query = running.follow(*(land(tmp_path / table, table, map(row, seconds)) for table, row in rows.items()))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+    deliver(-400_000, 9120)
+    other_day = {path: path.read_bytes() for path in tmp_path.glob(f"table/*/*/bucket={START // 86_400 - 5}/part-*")}
+    damage(other_day)
+    deliver(9000)
 
-    assert_matches_sql(running.read(), query, awkward_dir)
+    for path, content in other_day.items():
+        path.write_bytes(content)
+    assert sorted(row[column] for row in running.read().collect())[-len(expected) :] == expected
 
 
 def test_a_late_sample_can_fire_and_withdraw_an_alert(spark, tmp_path):
@@ -151,15 +152,17 @@ def test_waiting_blocks_survive_restarts_until_their_batch_is_complete(spark, tm
     lake = Lake(spark, str(tmp_path / "lake"))
 
     def deliver(*heights):
-        source = land(tmp_path / "landing", "block_feed", map(block, heights))
+        source = land(tmp_path / "landed blocks", "block_feed", map(block, heights))
         follow_into_lake(source, lake, starting_height=10, batch_size=3).awaitTermination()
         return lake.saved_height()
 
     assert deliver(9, 13, 11, 15) is None
+    assert list(waiting_files(lake).values()) == [(9, 15)]
     assert deliver(12, 11, 16, 17) == 13
     lose_last_commit(lake.folder)
     assert deliver(14, 12, 15) == 16
-    assert sorted(row.blockHeight for row in lake.read("receipts").collect()) == list(range(11, 17))
+    assert (deliver(18, 19), waiting_files(lake)) == (19, {})
+    assert sorted(row.blockHeight for row in lake.read("receipts").collect()) == list(range(11, 20))
 
 
 def test_a_running_export_can_be_awaited_and_lets_go_of_released_blocks(spark, tmp_path):
@@ -174,7 +177,7 @@ def test_a_running_export_can_be_awaited_and_lets_go_of_released_blocks(spark, t
     finally:
         query.stop()
 
-    assert not list(Path(lake.folder, "_waiting").iterdir())
+    assert not waiting_files(lake)
 
 
 def test_an_export_does_not_start_from_an_unreadable_marker(spark, tmp_path):
