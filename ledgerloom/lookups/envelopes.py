@@ -7,47 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import joined, named, or_empty_list, or_zero, record
+from ledgerloom.functions.columns import joined, named, or_empty_list, record
 from ledgerloom.operators.grouping import one_per_key, union_all
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import Measured, measure
-from ledgerloom.sources.history import PLACES, TRANSACTION_CHILDREN, History
+from ledgerloom.plans.broadcast import measure, row_bytes
+from ledgerloom.sources.history import PLACES, TABLES, TRANSACTION_CHILDREN, History
 from ledgerloom.vocabulary import BASE_ASSET_HEX
 
-# About how many rows one envelope holds at most, which is some tens of megabytes.
-ENVELOPE_ROWS = 2**16
-
-_FRAGMENTS_PER_ENVELOPE = 8
+# Half of what a Spark row can hold.
+MAX_ENVELOPE_BYTES = 2**30
 
 
 def assemble_envelopes(
-    history: History, chain_id: int = 0, namespace: str | None = None, envelope_rows: int = ENVELOPE_ROWS
+    history: History, chain_id: int = 0, namespace: str | None = None, max_bytes: int = MAX_ENVELOPE_BYTES
 ) -> DataFrame:
     """One row per stored block: `block`, its `transactions` with their children, `messages` and `metadata`.
 
     Lists are in chain order and never null. Rows whose block or transaction is missing are left out.
-
-    Nothing bounds a stored block, and a row has to fit in memory. So a block of more than `envelope_rows`
-    is spread over several rows, numbered by `part` out of `parts`, and a transaction with a very long list
-    appears once for each `fragment` of it. An ordinary block has one part and no second fragment.
+    A block is never split, so one whose rows take more than `max_bytes` is refused by its height.
     """
-    oversize = _oversize_blocks(history, envelope_rows)
-
-    def with_parts(rows: DataFrame) -> DataFrame:
-        return lookup(rows, oversize, ["block_height"], "left").fillna({"parts": 1})
+    _refuse_oversize_blocks(history, max_bytes)
+    transactions = one_per_key(history.stored("transactions"), ["tx_id"])
+    for table in TRANSACTION_CHILDREN:
+        transactions = _nest(transactions, history.stored(table), "tx_id", table, order=PLACES[table][-1:])
 
-    def dealt(rows: DataFrame, *identity: str) -> DataFrame:
-        return with_parts(rows).withColumn("part", F.pmod(F.xxhash64(*identity), "parts")).drop("parts")
-
-    transactions = dealt(_nested_transactions(history, envelope_rows // _FRAGMENTS_PER_ENVELOPE), "tx_id", "fragment")
-    messages = dealt(history.stored("messages"), "message_index")
     blocks = one_per_key(history.stored("blocks"), ["block_height"])
-    blocks = blocks.select("block_height", F.struct("*").alias("block"))
-
-    key = ["block_height", "part"]
-    envelopes = with_parts(blocks).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    envelopes = _nest(envelopes, transactions, key, "transactions", order=("tx_index", "tx_id", "fragment"))
-    envelopes = _nest(envelopes, messages, key, "messages", order=("message_index",))
+    envelopes = blocks.select("block_height", F.struct("*").alias("block"))
+    envelopes = _nest(envelopes, transactions, "block_height", "transactions", order=("tx_index", "tx_id"))
+    envelopes = _nest(envelopes, history.stored("messages"), "block_height", "messages", order=("message_index",))
     metadata = record(
         chain_id=F.lit(chain_id).cast("long"),
         base_asset_id=F.lit(BASE_ASSET_HEX),
@@ -58,61 +45,43 @@ def assemble_envelopes(
     return envelopes.withColumns({"metadata": metadata, "namespace": F.lit(namespace).cast("string")})
 
 
-def _oversize_blocks(history: History, envelope_rows: int) -> Measured:
-    """The heights whose rows need several `parts`."""
-    rows = union_all(history.stored(table) for table in ("transactions", *TRANSACTION_CHILDREN, "messages"))
-    parts = rows.groupBy("block_height").agg(F.ceil(F.count("*") / envelope_rows).alias("parts"))
-    return measure(parts.where("parts > 1"))
+def _refuse_oversize_blocks(history: History, max_bytes: int) -> None:
+    """Copies inflate a first count, which shuffles nothing but totals. Only suspects are counted without them."""
 
+    def oversize(tables: Sequence[DataFrame]) -> DataFrame:
+        sizes = union_all(rows.select("block_height", row_bytes(rows).alias("size")) for rows in tables)
+        return sizes.groupBy("block_height").agg(F.sum("size").alias("size")).where(F.col("size") > max_bytes)
 
-def _nested_transactions(history: History, fragment_length: int) -> DataFrame:
-    """Each transaction with its children, once for every `fragment_length` of indexes that holds any."""
-    children = {
-        table: history.stored(table).withColumn("fragment", F.expr(f"{PLACES[table][-1]} div {fragment_length}"))
-        for table in TRANSACTION_CHILDREN
-    }
-    key = ["tx_id", "fragment"]
-    further = measure(union_all(children.values()).select(key).where("fragment != 0").distinct())
-    stored = history.stored("transactions")
-    nested = one_per_key(union_all([stored.withColumn("fragment", F.lit(0)), lookup(stored, further, ["tx_id"])]), key)
-    for table, rows in children.items():
-        nested = _nest(nested, rows, key, table, order=PLACES[table][-1:])
-    return nested
+    stored = list(map(history.stored, TABLES))
+    suspects = measure(oversize(stored))
+    if suspects.row_count:
+        distinct = [lookup(rows, suspects, ["block_height"], "left_semi").distinct() for rows in stored]
+        if first := oversize(distinct).orderBy("block_height").first():
+            raise ValueError(f"block {first.block_height} takes {first.size} bytes, too many for one envelope")
 
 
-def _nest(parents: DataFrame, children: DataFrame, key: list[str], name: str, order: Sequence[str]) -> DataFrame:
+def _nest(parents: DataFrame, children: DataFrame, key: str, name: str, order: Sequence[str]) -> DataFrame:
     """Add the list `name` of each parent's children. Collecting a set drops copies without a further shuffle."""
-    child = F.struct(*dict.fromkeys([*order, *children.drop(key[-1]).columns]))
+    child = F.struct(*dict.fromkeys([*order, *children.columns]))
     lists = children.groupBy(key).agg(F.sort_array(F.collect_set(child)).alias(name))
     return parents.join(lists, key, "left").withColumn(name, or_empty_list(name))
 
 
 def outline_envelopes(envelopes: DataFrame) -> DataFrame:
     """Each block's counts, and an `outline` of its nesting such as `script(coin|change|script_result)`."""
-    block = ("block_height", "producer_address", "block_time")
-    described = envelopes.withColumns({name: F.col(f"block.{name}") for name in block})
-    fragments = described.select(*block, F.explode("transactions").alias("nested"))
-    lists = [_in_order(["nested.fragment"], _types(f"nested.{table}")) for table in TRANSACTION_CHILDREN]
-    counts = {f"{table[:-1]}_count": F.sum(F.size(f"nested.{table}")) for table in TRANSACTION_CHILDREN}
-    transactions = fragments.groupBy(*block, "nested.tx_index", "nested.tx_id").agg(
-        *named(**counts, outline=F.concat(F.first("nested.type"), F.lit("("), F.concat_ws("|", *lists), F.lit(")")))
-    )
-    # An envelope without messages still gives a row here, so no block is lost.
-    messages = described.select(*block, F.explode_outer("messages").alias("message"))
-    measures = named(
-        transaction_count=F.count("tx_id"),
-        **{name: or_zero(F.sum(name)) for name in counts},
-        message_count=F.count("message"),
-        outline=_in_order(["tx_index", "tx_id"], F.col("outline"), ";"),
-        message_types=_in_order(["message.message_index"], F.col("message.type")),
-    )
-    return union_all([transactions, messages]).groupBy(*block).agg(*measures)
-
-
-def _types(children: str) -> Column:
-    return F.when(F.size(children) > 0, joined(f"{children}.type"))
 
-
-def _in_order(order: Sequence[str], text: Column, separator: str = ",") -> Column:
-    """An aggregate that joins a group's texts in order, passing over nulls."""
-    return joined(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], separator)
+    def outline(transaction: Column) -> Column:
+        lists = (joined(transaction[table]["type"]) for table in TRANSACTION_CHILDREN)
+        return F.concat(transaction["type"], F.lit("("), F.concat_ws("|", *lists), F.lit(")"))
+
+    columns = named(
+        transaction_count=F.size("transactions").cast("long"),
+        **{
+            f"{table[:-1]}_count": F.size(F.flatten(f"transactions.{table}")).cast("long")
+            for table in TRANSACTION_CHILDREN
+        },
+        message_count=F.size("messages").cast("long"),
+        outline=joined(F.transform("transactions", outline), ";"),
+        message_types=joined("messages.type"),
+    )
+    return envelopes.select("block_height", "block.producer_address", "block.block_time", *columns)

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import is_within_days
 from ledgerloom.lookups import blocks, envelopes, requests, summaries
+from ledgerloom.lookups.find import find
+from ledgerloom.lookups.newest import newest_by_key
 from ledgerloom.plans.lineage import scratch_folder
+from ledgerloom.relational.store import HistoryStore
+from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import height_span
 from ledgerloom.sources.history import TRANSACTION_CHILDREN, History
 from ledgerloom.sources.tables import LOOKUP_REQUESTS, save_tables
@@ -66,6 +72,28 @@ def message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir, "messages").drop("entity", "tx_id")
 
 
+def utxo_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history's coins and the feed into a store; serve each address's unspent coins from it."""
+    store = HistoryStore(spark, scratch_folder(spark, "history"))
+    store.import_history(History.read(spark, data_dir), tables=())
+    store.load(read_blocks(spark, data_dir))
+    tip = blocks.tip_height(store.history())
+    return requests.coin_pages(LOOKUP_REQUESTS.read(spark, data_dir), store.utxos.read(), tip)
+
+
+def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest receipts and predicate uses under every panic reason, party, predicate and asset."""
+    return newest_by_key(History.read(spark, data_dir))
+
+
+def recent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of the failed transactions of the history's last week, newest first."""
+    history = History.read(spark, data_dir)
+    last_week = is_within_days("block_time", 7, history.stored("blocks").agg(F.max("block_time")).scalar())
+    found = find(history, "transactions", last_week, status="failed", newest_first=True, limit=requests.MAX_PAGE_SIZE)
+    return found.select("cursor", "tx_id", "type", "block_time")
+
+
 def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged request is acceptable, and how much it still has to replay."""
     paged = LOOKUP_REQUESTS.read(spark, data_dir).where("entity != 'blocks'")

@@ -1,8 +1,4 @@
-"""Serve a whole batch of history requests in one pass over the tables.
-
-Busy keys are asked for most, so joining requests to rows by key would multiply two large groups. Instead
-the requested rows are ranked once, each request finds the rank at its cursor, and pages are fetched by rank.
-"""
+"""Serve a whole batch of history requests at once: screening, pages, backlogs and time filters."""
 
 from __future__ import annotations
 
@@ -13,15 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, recode, record
-from ledgerloom.functions.cursors import cursor, parse_cursor
-from ledgerloom.functions.integers import parse_signed
-from ledgerloom.functions.times import earlier_by, query_parameter, shift
+from ledgerloom.functions.cursors import parse_cursor
+from ledgerloom.functions.integers import unsigned
+from ledgerloom.functions.times import earlier_by, is_between, parse_unix, query_parameter, shift
 from ledgerloom.lookups.blocks import HISTORY_LIMIT, tip_height
+from ledgerloom.lookups.paging import PLACE, Pager
 from ledgerloom.operators.grouping import union_all
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import rank_among
-from ledgerloom.plans.broadcast import measure
-from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import PLACES, History
 
 # The fields by which each table can be asked for.
@@ -40,8 +34,7 @@ MAX_PAGE_SIZE = 100
 _PLAUSIBLE_SECONDS = (-2_208_988_800, 7_289_654_399)
 _RECENT = timedelta(days=2)
 
-_KEY = ("entity", "field_name", "field_value")
-_PLACE = ("height", "major", "minor")
+INDEX_KEY = ("entity", "field_name", "field_value")
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
@@ -61,26 +54,22 @@ def screen(requests: DataFrame) -> DataFrame:
 
 def pages(requests: DataFrame, history: History, entities: Sequence[str] = tuple(INDEXED_FIELDS)) -> DataFrame:
     """The next page of each acceptable request for one of `entities`: a row per `page_position` from 1."""
-    entries, starts = _ranked(requests, history, entities)
-    size = F.least("page_size", F.lit(MAX_PAGE_SIZE))
-    wanted = (
-        starts.where(size >= 1)
-        .withColumn("page_position", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("rank", F.col("rank") + F.col("page_position"))
-    )
-    return lookup(wanted, entries, ["rank", "key_id"]).select(
-        "request_id", "page_position", "entity", "tx_id", cursor(*_PLACE).alias("cursor")
-    )
+    served = _history_pager(requests, history, entities).pages()
+    return served.select("request_id", "page_position", "entity", *named(tx_id="row_id"), "cursor")
+
+
+def coin_pages(requests: DataFrame, coins: DataFrame, tip: int | None) -> DataFrame:
+    """Like `pages`, with the unspent coins of a coin table for each request for an address's outputs."""
+    accepted = _accepted(requests.where("entity = 'outputs' AND field_name = 'to_address'"), tip)
+    place = {name: F.col(column).cast("long") for name, column in zip(PLACE, PLACES["outputs"])}
+    entry = named(field_value="to_address", **place, row_id="utxo_id", asset_id="asset_id", amount=unsigned("amount"))
+    served = Pager(accepted, coins.where("status = 'unspent'").select(*entry), ["field_value"]).pages()
+    return served.select("request_id", "page_position", *named(utxo_id="row_id"), "cursor", "asset_id", "amount")
 
 
 def backlog(requests: DataFrame, history: History) -> DataFrame:
     """Each request's verdict and, if it is acceptable, the number and heights of the rows after its cursor."""
-    entries, starts = _ranked(requests, history, tuple(INDEXED_FIELDS))
-    ends = entries.groupBy("key_id").agg(*named(last_rank=F.max("rank"), last_height=F.max("height")))
-    next_rows = lookup(starts.withColumn("rank", F.col("rank") + 1), entries, ["rank", "key_id"])
-    remaining = lookup(next_rows, ends, ["key_id"]).select(
-        "request_id", *named(remaining=F.expr("last_rank - rank + 1"), first_height="height"), "last_height"
-    )
+    remaining = _history_pager(requests, history, tuple(INDEXED_FIELDS)).remainders()
     return (
         screen(requests)
         .join(remaining, "request_id", "left")
@@ -94,24 +83,15 @@ def backlog(requests: DataFrame, history: History) -> DataFrame:
     )
 
 
-def _ranked(requests: DataFrame, history: History, entities: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows under the requested keys with their rank, and each request with the rank at its cursor.
-
-    Keys are replaced by a number, `key_id`, which keeps the ranked rows narrow and cheap to compare.
-    """
-    accepted = screen(requests.where(F.col("entity").isin(*entities))).where("verdict = 'ok'")
-    keys = measure(accepted.select(*_KEY).distinct().withColumn("key_id", F.monotonically_increasing_id()))
+def _history_pager(requests: DataFrame, history: History, entities: Sequence[str]) -> Pager:
+    accepted = _accepted(requests.where(F.col("entity").isin(*entities)), tip_height(history))
+    entries = (index_entries(history.stored(name), name, PLACES[name], INDEXED_FIELDS[name]) for name in entities)
+    return Pager(accepted, union_all(entries), INDEX_KEY)
 
-    probes = lookup(accepted, keys, _KEY).withColumn("start", _start(tip_height(history)))
-    start = [F.get("start", at).alias(name) for at, name in enumerate(_PLACE)]
-    probes = probes.select("request_id", "entity", "page_size", "key_id", *start)
-    rows = lookup(union_all(_index_entries(history, entity) for entity in entities), keys, _KEY).drop(*_KEY)
 
-    ranked = checkpoint(rank_among(rows.distinct(), probes, ["key_id", *_PLACE], ties=["tx_id", "request_id"]))
-    return (
-        ranked.where("NOT is_probe").select("key_id", *_PLACE, "tx_id", "rank"),
-        ranked.where("is_probe").select("request_id", "entity", "page_size", "key_id", "rank"),
-    )
+def _accepted(requests: DataFrame, tip: int | None) -> DataFrame:
+    served = {"start": _start(tip), "page_size": F.least("page_size", F.lit(MAX_PAGE_SIZE))}
+    return screen(requests).where("verdict = 'ok'").withColumns(served)
 
 
 def _start(tip: int | None) -> Column:
@@ -123,16 +103,15 @@ def _start(tip: int | None) -> Column:
     return F.greatest(floor, parse_cursor("after_cursor"))
 
 
-def _index_entries(history: History, entity: str) -> DataFrame:
-    """One entry per row and indexed field that is set. A place of two numbers has no `minor`."""
-    stored = history.stored(entity)
-    fields = [record(field_name=F.lit(name), field_value=name) for name in INDEXED_FIELDS[entity]]
-    place = [*map(F.col, PLACES[entity]), F.lit(None)]
-    return stored.select(
+def index_entries(rows: DataFrame, entity: str, place: Sequence[str], fields: Sequence[str], *more: str) -> DataFrame:
+    """One entry of `INDEX_KEY`, `PLACE` and `more` per row and field that is set. Its `row_id` is the `tx_id`."""
+    values = [record(field_name=F.lit(name), field_value=F.col(name).cast("string")) for name in fields]
+    return rows.select(
         F.lit(entity).alias("entity"),
-        F.inline(F.array(*fields)),
-        *(number.cast("long").alias(name) for name, number in zip(_PLACE, place)),
-        (F.col("tx_id") if "tx_id" in stored.columns else F.lit(None).cast("string")).alias("tx_id"),
+        F.inline(F.array(*values)),
+        *(number.cast("long").alias(name) for name, number in zip(PLACE, [*map(F.col, place), F.lit(None)])),
+        (F.col("tx_id") if "tx_id" in rows.columns else F.lit(None).cast("string")).alias("row_id"),
+        *more,
     ).dropna(subset="field_value")
 
 
@@ -142,9 +121,9 @@ def time_filter_counts(requests: DataFrame, history: History) -> DataFrame:
     The filters are before, at and after that time, within the hour from it with and without the ends, and
     within two days of the request. Requests without a plausible time are not `valid` and get no counts.
     """
-    seconds = parse_signed(query_parameter("query_string", "timestamp"))
-    plausible = F.when(seconds.between(*_PLAUSIBLE_SECONDS), seconds)
-    parsed = requests.withColumn("from_time", F.timestamp_seconds(plausible))
+    asked = parse_unix(query_parameter("query_string", "timestamp"))
+    plausible = is_between(asked, *(F.timestamp_seconds(F.lit(bound)) for bound in _PLAUSIBLE_SECONDS))
+    parsed = requests.withColumn("from_time", F.when(plausible, asked))
     parsed = parsed.withColumns({"valid": F.isnotnull("from_time"), "until_time": shift("from_time", 1, "hours")})
 
     # Each count is a difference of two "blocks up to this microsecond".

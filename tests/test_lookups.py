@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import is_between
-from ledgerloom.lookups.envelopes import assemble_envelopes, outline_envelopes
+from ledgerloom.lookups.envelopes import assemble_envelopes
 from ledgerloom.lookups.find import find
-from ledgerloom.lookups.queries import block_envelopes
-from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import History
-from tests.support.compare import assert_matches_sql
+from ledgerloom.sources.tables import save_tables
+from tests.support.compare import rows_of
 from tests.support.rows import BASE_ASSET, at, stored
 
 
@@ -62,9 +61,17 @@ def test_an_envelope_holds_whole_children_in_order_and_its_metadata(history):
     assert (transaction.inputs, empty.transactions, empty.messages) == ([], [], [])
 
 
-def test_oversize_blocks_and_transactions_are_spread_over_parts_and_lose_nothing(spark, awkward_dir):
-    envelopes = checkpoint(assemble_envelopes(History.read(spark, awkward_dir), envelope_rows=32))
+def test_a_long_transaction_is_stored_whole_and_an_oversize_block_is_named(spark, folder_of, tmp_path):
+    folder = folder_of(
+        hist_blocks=[stored(5), *[stored(6)] * 40_000],
+        hist_transactions=[stored(5, tx_id="0x05", type="script")],
+        hist_receipts=[stored(5, tx_id="0x05", receipt_index=index, type="log") for index in range(8193)],
+    )
+
+    envelopes = assemble_envelopes(History.read(spark, folder), max_bytes=3_000_000)
 
-    longest = F.array_max(F.transform("transactions", lambda transaction: F.size(transaction["receipts"])))
-    assert envelopes.agg(F.max("part") > 2, F.max(longest)).first() == (True, 4)
-    assert_matches_sql(outline_envelopes(envelopes), block_envelopes, awkward_dir)
+    full, _ = rows_of(save_tables(str(tmp_path), envelopes=envelopes)["envelopes"].orderBy("block_height"))
+    (transaction,) = full["transactions"]
+    assert [receipt["receipt_index"] for receipt in transaction["receipts"]] == list(range(8193))
+    with pytest.raises(ValueError, match="block 5 takes"):
+        assemble_envelopes(History.read(spark, folder), max_bytes=100_000)
