@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import recode
 from ledgerloom.ingest.shapes import Shape
-from ledgerloom.ingest.values import JsonValue, member
+from ledgerloom.ingest.values import JsonValue, is_object, keys_of, member, parse_object
 
 
 class Decoder:
     """The expressions that read one shape. They are built once and applied to every batch of records."""
 
     def __init__(self, shape: Shape) -> None:
-        # Spark's parsers stop at the end of the first value and so overlook trailing text. No trailing text
-        # fits both a surrounding list and a surrounding object, so parsing it both ways finds it.
-        listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-        keyed = F.from_json(
-            F.concat(F.lit('{"record":'), "payload", F.lit(',"complete":true}')),
-            "record MAP<STRING, STRING>, complete BOOLEAN",
-        )
-        self._parsed = {"_variant": F.try_variant_get(listed, "$[0]", "variant"), "_keyed": keyed}
-        texts, variant = F.col("_keyed.record"), F.col("_variant")
+        self._parsed = {"_parsed": parse_object(F.col("payload"))}
+        parsed = F.col("_parsed")
 
         # Readers look at a value several times, so each is extracted in a step of its own.
-        self._members = {f"_member_{key}": member(texts, variant, key) for key in shape.fields}
+        self._members = {f"_member_{key}": member(parsed, F.lit(key)) for key in shape.fields}
         self._tag, self._fields, problems = {}, {}, []
         if shape.variants:
-            self._tag["type"] = recode(texts["type"], {tag: each.name for tag, each in shape.variants.items()})
+            names = {tag: variant.name for tag, variant in shape.variants.items()}
+            self._tag["type"] = recode(member(parsed, F.lit("type"))["text"], names)
             problems.append(F.when(F.isnull("type"), "type is missing or malformed"))
         for key, read in shape.fields.items():
             value, column = JsonValue(F.col(f"_member_{key}")), shape.renamed.get(key, key)
@@ -36,12 +30,12 @@ class Decoder:
             self._fields[column] = F.when(needed, read(value))
             problems.append(F.when(needed & F.isnull(column), f"{key} is missing or malformed"))
 
-        is_object = F.col("_keyed.complete") & texts.isNotNull() & variant.isNotNull()
         known = [*shape.fields, *(["type"] if shape.variants else [])]
-        unknown = F.map_filter(variant.try_cast("map<string,variant>"), lambda key, _: ~key.isin(known))
+        declared = F.filter(keys_of(parsed), lambda key: key.isin(known))
+        problems.append(F.when(F.size(declared) > F.size(F.array_distinct(declared)), "a declared key is repeated"))
         self._findings = {
-            "reason": F.when(is_object, F.coalesce(*problems)).otherwise("not a JSON object"),
-            "rescued": F.when(F.exists(F.map_keys(texts), lambda key: ~key.isin(known)), F.to_json(unknown)),
+            "reason": F.when(is_object(parsed), F.coalesce(*problems)).otherwise("not a JSON object"),
+            "rescued": _as_object(parsed, F.array_except(keys_of(parsed), F.lit(known))),
         }
 
     def decode(self, records: DataFrame) -> DataFrame:
@@ -55,6 +49,19 @@ class Decoder:
         return records.drop(*self._parsed, *self._members)
 
 
+def _as_object(parsed: Column, keys: Column) -> Column:
+    """The JSON object of some keys of a parsed one; null for no keys."""
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def entry(key: Column) -> Column:
+        value = JsonValue(member(parsed, key))
+        return F.concat_ws(":", quoted(key), F.coalesce(value.unquoted, quoted(value.string)))
+
+    return F.when(F.size(keys) > 0, F.concat(F.lit("{"), F.array_join(F.transform(keys, entry), ","), F.lit("}")))
+
+
 def _is_needed(shape: Shape, key: str, value: JsonValue) -> Column:
     needed = F.lit(True)
     if shape.variants:

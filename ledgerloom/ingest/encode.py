@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.binary import to_hex, with_hex_text
+from ledgerloom.functions.binary import to_hex
 from ledgerloom.functions.columns import recode, record
 from ledgerloom.functions.integers import AMOUNT, unsigned, wrap_u64
 from ledgerloom.ingest.shapes import OUTPUT, RECEIPT
+from ledgerloom.vocabulary import ZERO_ID_HEX
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
-# The stored column behind each key of an output record. The history does not keep `balance_root`.
+# The stored column behind each key of an output record.
 _OUTPUT_COLUMNS = {
     "amount": "amount",
     "asset_id": "asset_id",
@@ -26,11 +27,6 @@ _OUTPUT_RECORD = """
     contract_id STRING"""
 
 
-def encode_rows(rows: DataFrame) -> DataFrame:
-    """Any flat table as one `payload` per row, with bytes as hex text and nulls written out."""
-    return with_hex_text(rows).select(F.to_json(F.struct("*"), _KEEP_NULLS).alias("payload"))
-
-
 def encode_receipts(receipts: DataFrame) -> DataFrame:
     """Add the tagged `payload` of each of the feed's unnested receipts, with 64-bit numbers as strings."""
     as_text = {name: to_hex(name) if kind == "binary" else F.col(name).cast("string") for name, kind in receipts.dtypes}
@@ -50,11 +46,13 @@ def encode_receipts(receipts: DataFrame) -> DataFrame:
 def encode_outputs(outputs: DataFrame) -> DataFrame:
     """Add each output's tagged `payload`, skipping rows of an unknown type.
 
-    Amounts are written as strings, since many JSON readers lose digits of numbers above 2^53.
+    Amounts are written as strings, since many JSON readers lose digits of numbers above 2^53. The history
+    keeps no `balance_root`, so a contract output gets the default one, and can be ingested like any other.
     """
 
     def payload(tag: str) -> Column:
-        fields = {key: F.col(column) for key, column in _stored_keys(tag).items()}
+        defaults = dict.fromkeys(OUTPUT.variants[tag].keys, F.lit(ZERO_ID_HEX))
+        fields = defaults | {key: F.col(column) for key, column in _stored_keys(tag).items()}
         if "amount" in fields:
             fields["amount"] = unsigned("amount").cast("string")
         return F.to_json(record(type=F.lit(tag), **fields), _KEEP_NULLS)

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
+from ledgerloom.functions.columns import joined, named, recode
+from ledgerloom.ingest import documents
 from ledgerloom.ingest.encode import encode_outputs, encode_receipts, write_output_records
+from ledgerloom.ingest.forms import encode_lines, publish_lines
 from ledgerloom.ingest.landing import RecordStore
+from ledgerloom.ingest.shapes import CONSENSUS, OUTPUT
 from ledgerloom.operators import unnest
-from ledgerloom.plans.lineage import scratch_folder
+from ledgerloom.operators.grouping import union_all
+from ledgerloom.plans.lineage import checkpoint, scratch_folder
+from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.feed import read_blocks
-from ledgerloom.sources.history import PLACES, History
-from ledgerloom.sources.tables import JSON_RECORDS
+from ledgerloom.sources.history import PLACES, TRANSACTION_CHILDREN, History
+from ledgerloom.sources.tables import JSON_RECEIPTS, JSON_RECORDS, Table
+
+_CHILD_TYPES = ", ".join(f"{name} ARRAY<STRUCT<type STRING>>" for name in TRANSACTION_CHILDREN)
 
 
 def json_header_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +51,35 @@ def json_input_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "input")
 
 
+def json_receipt_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed receipts and consensus records; show each one's verdict and fields."""
+    entities = ("receipt", "consensus")
+    receipts, consensus = for_each(spark, lambda entity: _ingest(spark, data_dir, entity, JSON_RECEIPTS), entities)
+    tag = recode("type", {variant.name: tag for tag, variant in CONSENSUS.variants.items()})
+    flat = receipts.select("*", "cause.*", "outcome.*").drop("cause", "outcome")
+    return union_all([flat, consensus.withColumn("type", tag)])
+
+
+def json_transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed's whole transactions as JSON lines that decode to equal values; show each payload."""
+    encoded = checkpoint(encode_lines(documents.transactions(read_blocks(spark, data_dir)), documents.TRANSACTION))
+    publish_lines(encoded, documents.TRANSACTION, scratch_folder(spark, "transaction-records"))
+    names = {tag: variant.name for tag, variant in OUTPUT.variants.items()}
+    columns = named(
+        tx_id="decoded.id",
+        payload="payload",
+        inputs_json=F.get_json_object("payload", "$.inputs"),
+        output_types=joined(F.transform("decoded.outputs.type", lambda tag: recode(tag, names))),
+        receipt_types=joined("decoded.receipts.type"),
+    )
+    decoded = encoded.withColumn("decoded", F.from_json("payload", f"id STRING, {_CHILD_TYPES}"))
+    return decoded.select(*PLACES["transactions"], *columns)
+
+
 def json_output_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored outputs as JSON lines; show each one's payload and size."""
     columns = ("type", "amount", "asset_id", "to_address", "input_index", "state_root", "contract_id")
-    encoded = encode_outputs(History.read(spark, data_dir).rows("outputs", *columns))
+    encoded = checkpoint(encode_outputs(History.read(spark, data_dir).rows("outputs", *columns)))
     write_output_records(encoded, scratch_folder(spark, "output-records"))
     return encoded.select("tx_id", "output_index", "payload", F.octet_length("payload").alias("size_bytes"))
 
@@ -56,12 +89,26 @@ def json_receipt_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_receipts(unnest.receipts(read_blocks(spark, data_dir))).select(*PLACES["receipts"], "payload")
 
 
+def envelope_summaries(published: DataFrame) -> DataFrame:
+    """For the `payload` of each envelope: its height, its block as JSON, and what else it holds."""
+    schema = f"block STRING, transactions ARRAY<STRUCT<id STRING, {_CHILD_TYPES}>>, events ARRAY<STRUCT<kind STRING>>"
+    counts = {f"{name[:-1]}_count": F.size(F.flatten(f"transactions.{name}")) for name in TRANSACTION_CHILDREN}
+    columns = named(
+        height=F.get_json_object("block", "$.height").cast("long"),
+        block_json="block",
+        tx_ids=joined("transactions.id"),
+        event_kinds=joined("events.kind"),
+        **{name: count.cast("long") for name, count in counts.items()},
+    )
+    return published.select(F.from_json("payload", schema).alias("envelope")).select("envelope.*").select(*columns)
+
+
 def readable_verdicts(store: RecordStore) -> DataFrame:
     """The verdict and fields of every ingested record, with bytes as hex text."""
     return with_hex_text(store.verdicts().drop("source_file", "landed_at"))
 
 
-def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, entity: str, landed: Table = JSON_RECORDS) -> DataFrame:
     store = RecordStore(spark, scratch_folder(spark, f"json-{entity}"), entity)
-    store.ingest(JSON_RECORDS.read(spark, data_dir))
+    store.ingest(landed.read(spark, data_dir))
     return readable_verdicts(store)

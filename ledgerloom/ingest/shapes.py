@@ -143,13 +143,12 @@ _RECEIPT_KEYS = {
     "burn": ("sub_id", "contract_id", "val", "pc", "is"),
 }
 _RECEIPT_IDS = ("id", "to", "asset_id", "contract_id", "sub_id", "sender", "recipient", "nonce", "digest")
-_RECEIPT_AMOUNTS = ("amount", "val", "gas", "gas_used")
-_RECEIPT_REGISTERS = ("param1", "param2", "pc", "is", "ptr", "len", "ra", "rb", "rc", "rd")
+_RECEIPT_NUMBERS = "amount gas param1 param2 pc is val ptr len ra rb rc rd gas_used".split()
 RECEIPT = Shape(
     {
         **dict.fromkeys(_RECEIPT_IDS, values.id_bytes),
-        **dict.fromkeys(_RECEIPT_AMOUNTS + _RECEIPT_REGISTERS, values.u64),
         "data": values.any_bytes,
+        **dict.fromkeys(_RECEIPT_NUMBERS, values.u64),
         "reason": values.panic_cause,
         "result": values.script_outcome,
     },

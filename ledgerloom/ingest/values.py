@@ -19,28 +19,65 @@ from ledgerloom.functions.names import one_of, parse_block_version, snake_case
 from ledgerloom.functions.times import tai64_to_unix
 from ledgerloom.vocabulary import ID_BYTES, SCRIPT_RESULT_CODES, SIGNATURE_BYTES
 
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# No JSON value but a string can begin with this.
+_MARK = "s"
+
 
 class JsonValue:
     """One value of an object: a string's content or any other value's JSON `text`, and its type."""
 
     def __init__(self, found: Column) -> None:
         """Wrap a column that `member` gave."""
-        kind = found["type"]
-        is_string = kind == "STRING"
         self.text = found["text"]
-        self.is_null = kind == "VOID"
-        self.string = F.when(is_string, self.text)
-        self.unquoted = F.when(~is_string, self.text)
+        self.is_null = found["is_null"]
+        self.string = F.when(found["is_string"], self.text)
+        self.unquoted = F.when(~found["is_string"], self.text)
+
+    def read(self, reader: Callable[[Callable[[str], JsonValue]], Column]) -> Column:
+        """If this value is an object, call `reader` with a function from its keys to their values."""
+
+        def of_object(parsed: Column) -> Column:
+            return reader(lambda key: JsonValue(member(parsed, F.lit(key))))
+
+        return let(parse_object(F.when(self.unquoted.startswith("{"), self.text)), of_object)
+
+
+def parse_object(text: Column) -> Column:
+    """The top level of a JSON object, as `member` and `is_object` need it. What lies deeper only has to be JSON.
+
+    A map of texts loses the quotes, so the object is read a second time with a mark in every string. Spark's
+    parser overlooks trailing text, but none fits both the surrounding object and the surrounding list.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1"')
+    ending = "complete BOOLEAN, corrupt STRING"
+    plain = F.concat(F.lit('{"texts":'), text, F.lit(',"complete":true}'))
+    listed = F.concat(F.lit('{"texts":['), marked, F.lit('],"complete":true}'))
+    return record(
+        plain=F.from_json(plain, f"texts MAP<STRING, STRING>, {ending}", _STRICT),
+        marked=F.from_json(listed, f"texts ARRAY<MAP<STRING, STRING>>, {ending}", _STRICT),
+    )
 
-    def read(self, key: str, reader: Reader) -> Column:
-        """Read what this value, if it is an object, holds under `key`."""
-        texts = F.from_json(self.unquoted, "map<string,string>")
-        return let(member(texts, F.try_parse_json(self.unquoted), key), lambda found: reader(JsonValue(found)))
 
+def is_object(parsed: Column) -> Column:
+    """Whether the parsed text was exactly one JSON object."""
+    plain, marked = parsed["plain"], parsed["marked"]
+    sound = plain["complete"] & marked["complete"] & F.coalesce(plain["corrupt"], marked["corrupt"]).isNull()
+    return sound & plain["texts"].isNotNull()
 
-def member(texts: Column, variant: Column, key: str) -> Column:
-    """The text and type under `key` of an object that is given both as a map of texts and as a variant."""
-    return record(text=texts[key], type=F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant")))
+
+def keys_of(parsed: Column) -> Column:
+    """The keys of a parsed object, as often as each occurs."""
+    return F.map_keys(parsed["plain"]["texts"])
+
+
+def member(parsed: Column, key: Column) -> Column:
+    """The text and type under `key` of a parsed object."""
+    text = parsed["plain"]["texts"][key]
+    marked = F.get(parsed["marked"]["texts"], 0)[F.concat(F.lit(_MARK), key)]
+    is_null = text.isNull() & F.array_contains(keys_of(parsed), key)
+    return record(text=text, is_string=marked.startswith(_MARK), is_null=is_null)
 
 
 Reader = Callable[[JsonValue], Column]
@@ -113,18 +150,26 @@ def name_from(allowed: Collection[str]) -> Reader:
 
 def coin_id(value: JsonValue) -> Column:
     """The text form of a coin's id from an object of `tx_id` and `output_index`."""
-    return utxo_id(to_hex(value.read("tx_id", id_bytes)), value.read("output_index", u16))
+    return value.read(lambda under: utxo_id(to_hex(id_bytes(under("tx_id"))), u16(under("output_index"))))
 
 
 def panic_cause(value: JsonValue) -> Column:
     """Why a script panicked: an object of a one-byte `reason` and the 32-bit `instruction`."""
-    reason = value.read("reason", bare_unsigned(8, "int"))
-    instruction = value.read("instruction", bare_unsigned(32, "long"))
-    return F.when(reason.isNotNull() & instruction.isNotNull(), record(reason=reason, instruction=instruction))
+
+    def cause(under: Callable[[str], JsonValue]) -> Column:
+        reason = bare_unsigned(8, "int")(under("reason"))
+        instruction = bare_unsigned(32, "long")(under("instruction"))
+        return F.when(reason.isNotNull() & instruction.isNotNull(), record(reason=reason, instruction=instruction))
+
+    return value.read(cause)
 
 
 def script_outcome(value: JsonValue) -> Column:
     """A script's `result` and `failure_code`, from a name or from an object such as `{"GenericFailure": 7}`."""
-    code = value.read("GenericFailure", bare_unsigned(64, AMOUNT))
-    result = F.when(code.isNotNull(), "GenericFailure").otherwise(one_of(value.text, SCRIPT_RESULT_CODES))
-    return F.when(result.isNotNull(), record(result=result, failure_code=code))
+
+    def outcome(code: Column) -> Column:
+        name = one_of(value.text, [*SCRIPT_RESULT_CODES, "Unknown"])
+        result = F.when(code.isNotNull(), "GenericFailure").otherwise(name)
+        return F.when(result.isNotNull(), record(result=result, failure_code=code))
+
+    return let(value.read(lambda under: bare_unsigned(64, AMOUNT)(under("GenericFailure"))), outcome)

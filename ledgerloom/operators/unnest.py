@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import utxo_id_text
-from ledgerloom.functions.columns import ColumnOrName, list_length, named, or_empty_list, or_zero, recode
+from ledgerloom.functions.columns import ColumnOrName, as_column, list_length, named, or_empty_list, or_zero, recode
 from ledgerloom.functions.integers import low_u32, wrap_u64
 from ledgerloom.functions.times import tai64_to_unix
 from ledgerloom.vocabulary import BASE_ASSET
@@ -45,7 +45,8 @@ PLAIN_FIELDS = (
 
 # Fields that a transaction takes from its status.
 _STATUS_FIELDS = {"tx_id": "statuses.id", "result": "statuses.result", "receipts": "statuses.receipts"}
-_MESSAGE_EVENTS = {"message_imported": "imported", "message_consumed": "consumed"}
+# The events that are bridge messages, and their message type.
+MESSAGE_EVENTS = {"message_imported": "imported", "message_consumed": "consumed"}
 
 
 def _per_block_entry(blocks: DataFrame, values: ColumnOrName, index: str, entry: str) -> DataFrame:
@@ -100,7 +101,7 @@ def messages(blocks: DataFrame) -> DataFrame:
     """One row per imported or consumed bridge message. `message_index` counts all events of the block."""
     events = _per_block_entry(blocks, "events", "message_index", "event")
     typed = events.select(
-        *BLOCK_COLUMNS, "message_index", recode("event.kind", _MESSAGE_EVENTS).alias("type"), "event.*"
+        *BLOCK_COLUMNS, "message_index", recode("event.kind", MESSAGE_EVENTS).alias("type"), "event.*"
     )
     return typed.where(F.col("type").isNotNull())
 
@@ -135,14 +136,14 @@ def input_fields(item: Column) -> dict[str, Column]:
     }
 
 
-def inputs_of_type(*types: str) -> Column:
+def inputs_of_type(*types: str, among: ColumnOrName = "inputs") -> Column:
     """A transaction's inputs of the given types, in order; empty rather than null."""
-    return F.filter(or_empty_list("inputs"), lambda item: input_type(item).isin(*types))
+    return F.filter(or_empty_list(among), lambda item: input_type(item).isin(*types))
 
 
-def input_contract_ids() -> Column:
+def input_contract_ids(listed: ColumnOrName = "inputs") -> Column:
     """The contract of each of a transaction's contract inputs, in order and with repeats."""
-    return inputs_of_type("contract")["contract_id"]
+    return inputs_of_type("contract", among=listed)["contract_id"]
 
 
 def spent_asset(kind: Column, asset_id: Column) -> Column:
@@ -150,12 +151,12 @@ def spent_asset(kind: Column, asset_id: Column) -> Column:
     return F.when(kind == "message", F.lit(BASE_ASSET)).otherwise(asset_id)
 
 
-def input_asset_ids() -> Column:
+def input_asset_ids(kind: ColumnOrName = "type", listed: ColumnOrName = "inputs") -> Column:
     """The asset of each of a transaction's coin and message inputs, in order; null for a mint."""
     assets = F.transform(
-        inputs_of_type("coin", "message"), lambda item: spent_asset(input_type(item), item["asset_id"])
+        inputs_of_type("coin", "message", among=listed), lambda item: spent_asset(input_type(item), item["asset_id"])
     )
-    return F.when(F.col("type") != "mint", assets)
+    return F.when(as_column(kind) != "mint", assets)
 
 
 def policy_fields() -> dict[str, Column]:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ingest import queries
 from ledgerloom.ingest.decode import Decoder
-from ledgerloom.ingest.encode import encode_outputs, encode_receipts, encode_rows, write_output_records
+from ledgerloom.ingest.encode import encode_outputs, encode_receipts, write_output_records
 from ledgerloom.ingest.landing import RecordStore
-from ledgerloom.ingest.shapes import RECEIPT
+from ledgerloom.ingest.shapes import OUTPUT, RECEIPT
 from ledgerloom.operators import unnest
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import History
@@ -20,7 +20,7 @@ from ledgerloom.streaming.queries import json_output_ingest_stream
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import distinct_rows
 from tests.support.payloads import ID, SOUND, plainly_decoded
-from tests.support.rows import START, at
+from tests.support.rows import START, at, stored
 
 INGESTS = {
     "header": queries.json_header_ingest,
@@ -58,6 +58,27 @@ def test_ingest_agrees_with_a_plain_decoder(spark, data_dir, entity):
     assert_same_rows([row | {"payload": payloads[row["record_id"]]} for row in rows_of(result)], expected)
 
 
+def test_receipt_ingest_agrees_with_a_plain_decoder(spark, data_dir):
+    result = queries.json_receipt_ingest(spark, data_dir)
+    blank = dict.fromkeys(result.columns)
+    expected = [
+        blank | {"record_id": row["record_id"]} | plainly_decoded(row["entity"], row["payload"])
+        for row in distinct_rows(data_dir, "json_receipts")
+    ]
+
+    assert {row["valid"] for row in expected} == {True, False}
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_only_a_declared_key_may_not_be_repeated(landed):
+    sound = json.dumps({"type": "Coin", "amount": 1, "asset_id": ID, "to": ID})[1:]
+    payloads = ['{"x":{"a":1,"a":2},"x":3,' + sound, '{"amount":2,' + sound]
+
+    decoded = Decoder(OUTPUT).decode(landed("output", *payloads))
+
+    assert [row.reason for row in decoded.collect()] == [None, "a declared key is repeated"]
+
+
 def test_headers_are_stored_with_rescued_data_and_their_origin(spark, landed, tmp_path):
     extra = {"relay": {"hops": 2}, "note": "é"}
     store = RecordStore(spark, str(tmp_path), "header")
@@ -128,7 +149,9 @@ def test_a_payload_that_does_not_give_back_its_row_publishes_nothing(spark, awkw
     assert not list((tmp_path / "out").glob("part-*"))
 
 
-def test_any_flat_table_can_be_encoded(spark):
-    rows = spark.sql("SELECT 1 AS height, X'0AFF' AS id, CAST(NULL AS STRING) AS note")
+def test_well_formed_outputs_can_be_ingested_again(spark, folder_of):
+    values = {"asset_id": ID, "to_address": ID, "contract_id": ID, "state_root": ID, "amount": -1, "input_index": 0}
+    outputs = [stored(tx_id=tag, output_index=0, type=each.name, **values) for tag, each in OUTPUT.variants.items()]
+    encoded = encode_outputs(History.read(spark, folder_of(hist_outputs=outputs)).stored("outputs"))
 
-    assert encode_rows(rows).first().payload == '{"height":1,"id":"0x0aff","note":null}'
+    assert [row.reason for row in Decoder(OUTPUT).decode(encoded.select("payload")).collect()] == [None] * 5
