@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import assets, chain, coins, contracts, funds, models, segments, sketches, traces
+from ledgerloom.analytics.states import state_versions
+from ledgerloom.analytics.transfers import transfers
 from ledgerloom.plans.lineage import checkpoint, scratch_folder
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import save_tables
@@ -46,6 +48,16 @@ def bridge_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.bridge_flows(History.read(spark, data_dir))
 
 
+def asset_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who paid whom: coin payments, contract transfers, bridge deposits and withdrawals."""
+    return transfers(History.read(spark, data_dir))
+
+
+def contract_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each contract's state, and whether it spent the version before it."""
+    return state_versions(History.read(spark, data_dir))
+
+
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that are probably controlled together, because they spend together."""
     return funds.spending_clusters(History.read(spark, data_dir))

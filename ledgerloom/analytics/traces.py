@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, record
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, number_bucket, running
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.history import History
 
@@ -21,13 +23,19 @@ def call_frames(history: History, receipts_per_task: int = RECEIPTS_PER_TASK) ->
     """One row per call with its `depth`, enclosing call, closing receipt, and whether it is `reentrant`.
 
     A call opens a frame and a return closes the innermost open one, if any. No stack is kept: every
-    property is a running sum, minimum or maximum along the receipts. Indexes are distinct, so the greatest
-    one bounds a transaction's size. While that is small, all of them share a single shuffle by transaction;
-    beyond it each is taken in buckets, so that one huge transaction still spreads over the cluster.
+    property is a running sum, minimum or maximum along the receipts. A transaction's cost follows its own
+    size: ordinary ones share a single shuffle, and a huge one is taken in buckets that spread over the cluster.
     """
-    longest = history.stored_typed("receipts", _FRAME_RECEIPTS).agg(F.max("receipt_index")).first()[0] or 0
-    bucket = None if longest < receipts_per_task else number_bucket("receipt_index")
+    steps = history.typed("receipts", _FRAME_RECEIPTS, "type", "to_contract_id")
+    # Indexes are distinct, so the greatest one bounds a transaction's size.
+    huge = measure(steps.where(F.col("receipt_index") >= receipts_per_task).select("tx_id").distinct())
+    frames = _frames(lookup(steps, huge, ["tx_id"], "left_anti"), bucket=None)
+    if huge.row_count:
+        return frames.union(_frames(lookup(steps, huge, ["tx_id"], "left_semi"), number_bucket("receipt_index")))
+    return frames
+
 
+def _frames(steps: DataFrame, bucket: Column | None) -> DataFrame:
     def along(rows: DataFrame, *keys: str, descending: bool = False, **totals: Running) -> DataFrame:
         rows = rows if bucket is None else checkpoint(rows)
         return running(
@@ -35,7 +43,6 @@ def call_frames(history: History, receipts_per_task: int = RECEIPTS_PER_TASK) ->
         )
 
     index, is_call = F.col("receipt_index"), F.col("type") == "call"
-    steps = history.typed("receipts", _FRAME_RECEIPTS, "type", "to_contract_id")
 
     # A return with no open frame is ignored; those are exactly the new lows of the balance below zero.
     steps = along(steps, balance=Running(F.sum, F.when(is_call, 1).otherwise(-1)))

@@ -1,89 +1,89 @@
 """Shortest paths from many sources over an edge table of `src` and `dst`.
 
-A search by levels needs a pass per hop, and funds often move down chains of thousands of hops. So while
-the search goes on, the edges are shortened: a chain of n nodes then costs about log n passes.
+A pass writes only the labels that it improves. Every few passes, the nodes that can no longer improve leave
+the search together with their edges, and the remaining edges are shortened, since funds often move down
+chains of thousands of hops. A chain of n nodes then costs about log n passes.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, or_zero
-from ledgerloom.operators.grouping import least_by
+from ledgerloom.functions.columns import named
+from ledgerloom.operators.grouping import least_by, union_all
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import Measured, measure, row_bytes
+from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.iteration import PassTable
-from ledgerloom.plans.lineage import checkpoint_measured
+from ledgerloom.plans.lineage import scratch_folder
 
-# Shortening shuffles all edges and searching does not, so a shallow graph should see little of it.
-SEARCHES_PER_SHORTENING = 4
+# Pruning rewrites all edges and a pass only scans them, so a shallow graph should see little of it.
+PASSES_PER_PRUNING = 4
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every `node` reachable from the distinct `sources`, its `hops` from them, and the least `source` so near.
-
-    Each pass offers the labels that just improved to their successors, until none improves.
-    """
-    starts = measure(sources)
-    steps = _Steps(edges, starts)
-    offers = starts.rows.select("node", *named(hops=F.lit(0).cast("long"), source="node", improved=F.lit(True)))
-    sizes = {
-        "improved": F.count_if("improved"),
-        "improved_bytes": or_zero(F.sum(F.when(F.col("improved"), row_bytes(offers)))),
-        "all": F.count("*"),
-        "all_bytes": F.sum(row_bytes(offers)),
-    }
-    for number in count(1):
-        # On a tie the settled label wins, because False sorts first.
-        labels, size = checkpoint_measured(least_by(offers, ["node"], ["hops", "source", "improved"]), **sizes)
-        if not size["improved"]:
-            break
-        offering = labels.withColumnRenamed("node", "src")
-        frontier = Measured(offering.where("improved"), size["improved"], size["improved_bytes"])
-        if number % SEARCHES_PER_SHORTENING == 0 and steps.shorten():
-            # Some steps now start at nodes that were settled earlier.
-            frontier = Measured(offering, size["all"], size["all_bytes"])
-        reached = lookup(steps.rows, frontier, ["src"]).selectExpr("dst", "hops + length", "source", "true")
-        offers = labels.withColumn("improved", F.lit(False)).union(reached)
-    return labels.drop("improved")
+    """Every `node` reachable from the distinct `sources`, its `hops` from them, and the least `source` so near."""
+    spark = edges.sparkSession
+    folder, unsettled = scratch_folder(spark, "distances"), PassTable(spark)
+    frontier = measure(sources.select("node", *named(hops=F.lit(0).cast("long"), source="node")))
+    steps = _Steps(edges, frontier)
+    while True:
+        recent = [frontier.rows]
+        while frontier.row_count and len(recent) <= PASSES_PER_PRUNING:
+            frontier = _improved(steps.rows, frontier, union_all(recent))
+            recent.append(frontier.rows)
+        labels = unsettled.replace_measured(least_by(union_all(recent), ["node"], ["hops", "source"]))
+        # Every later offer is longer than the nearest label that has yet to make its offers.
+        is_open = (F.col("hops") >= F.lit(frontier.rows.agg(F.min("hops")).first()[0])).eqNullSafe(True)
+        settled = labels.narrowed(labels.rows.where(~is_open))
+        settled.rows.write.parquet(folder, mode="append")
+        if not frontier.row_count:
+            return spark.read.schema(labels.rows.schema).parquet(folder)
+        frontier = labels.narrowed(labels.rows.where(is_open))
+        steps.prune(settled, frontier)
+
+
+def _improved(steps: DataFrame, frontier: Measured, known: DataFrame) -> Measured:
+    """The labels that the frontier offers its successors and that beat the `known` ones."""
+    offering = frontier.narrowed(frontier.rows.withColumnRenamed("node", "src"))
+    offers = lookup(steps, offering, ["src"]).selectExpr("dst", "hops + length", "source", "true")
+    # On a tie the known label wins, because False sorts first.
+    best = least_by(known.withColumn("is_new", F.lit(False)).union(offers), ["node"], ["hops", "source", "is_new"])
+    return measure(best.where("is_new").drop("is_new"))
+
+
+def _without(steps: DataFrame, end: str, labels: Measured) -> DataFrame:
+    return lookup(steps, labels.narrowed(labels.rows.select(F.col("node").alias(end))), [end], "left_anti")
 
 
 class _Steps:
-    """`rows` of `src`, `dst` and `length` that give the same distances from the sources as the edges do."""
+    """`rows` of `src`, `dst` and `length` that give the open nodes the same distances as the edges do."""
 
     def __init__(self, edges: DataFrame, sources: Measured) -> None:
-        useful = lookup(edges.where("src != dst"), sources.narrowed(sources.rows.toDF("dst")), ["dst"], "left_anti")
-        marks = sources.narrowed(sources.rows.selectExpr("node AS src", "true AS from_source"))
-        first = lookup(useful, marks, ["src"], "left").distinct().withColumn("length", F.lit(1).cast("long"))
+        useful = _without(edges.where("src != dst"), "dst", sources).withColumn("length", F.lit(1).cast("long"))
         self._table = PassTable(edges.sparkSession)
-        self.rows, measured = self._table.replace(first, count=F.count("*"))
+        self.rows, measured = self._table.replace(useful.distinct(), count=F.count("*"))
         self._longest_path = self._count = measured["count"]
-        self._settled = False
-
-    def shorten(self) -> bool:
-        """Move back each step whose start has one way in, drop each whose start has none; tell if any changed."""
-        if self._settled:
-            return False
-        ways_in = self.rows.groupBy("dst").agg(
-            *named(ways=F.count("*"), origin=F.min("src"), lead=F.min("length"), origin_is_source=F.max("from_source"))
-        )
-        known = lookup(self.rows, ways_in.withColumnRenamed("dst", "src"), ["src"], "left")
-        moved = known.where("from_source OR ways > 0").selectExpr(
-            "if(ways = 1, origin, src) AS src",
-            "dst",
-            "if(ways = 1, length + lead, length) AS length",
-            "if(ways = 1, origin_is_source, from_source) AS from_source",
-            "ways = 1 AS moved",
+        self._may_shorten = True
+
+    def prune(self, settled: Measured, labelled: Measured) -> None:
+        """Drop the steps of settled nodes, and shorten the rest for as long as that changes any."""
+        remaining = _without(_without(self.rows, "dst", settled), "src", settled).withColumn("moved", F.lit(False))
+        rows = self._shortened(remaining, labelled) if self._may_shorten else remaining
+        self.rows, measured = self._table.replace(rows, count=F.count("*"), moved=F.count_if("moved"))
+        # Once many steps have gone, more nodes may be left with a single way in.
+        self._may_shorten = measured["moved"] > 0 or measured["count"] <= self._count * 3 / 4
+        self._count = measured["count"] if self._may_shorten else self._count
+
+    def _shortened(self, steps: DataFrame, labelled: Measured) -> DataFrame:
+        """Move back each step whose start has no label and one way in, and drop it if the start has neither."""
+        ways_in = steps.groupBy("dst").agg(*named(ways=F.count("*"), origin=F.min("src"), lead=F.min("length")))
+        marks = labelled.narrowed(labelled.rows.selectExpr("node AS src", "true AS has_label"))
+        known = lookup(lookup(steps, ways_in.withColumnRenamed("dst", "src"), ["src"], "left"), marks, ["src"], "left")
+        alive = known.where("has_label OR ways > 0").withColumn("moved", F.expr("has_label IS NULL AND ways = 1"))
+        moved = alive.selectExpr(
+            "if(moved, origin, src) AS src", "dst", "length + if(moved, lead, 0) AS length", "moved"
         )
         # Only a ring that nothing leads into makes steps longer than any path.
         plausible = moved.where((F.col("src") != F.col("dst")) & (F.col("length") <= self._longest_path))
-        shortest = plausible.groupBy("src", "dst").agg(
-            *named(length=F.min("length"), from_source=F.max("from_source"), moved=F.max("moved"))
-        )
-        self.rows, measured = self._table.replace(shortest, count=F.count("*"), moved=F.count_if("moved"))
-        self._settled = not measured["moved"] and measured["count"] == self._count
-        self._count = measured["count"]
-        return not self._settled
+        return plausible.groupBy("src", "dst").agg(*named(length=F.min("length"), moved=F.max("moved")))

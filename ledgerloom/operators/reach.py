@@ -7,37 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.grouping import union_all
+from ledgerloom.operators.grouping import greatest_by, union_all
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
 
-# A link with more members than this is crowded. Below it, a join multiplies rows by at most this much.
-CROWD = 64
 
-
-def count_reached(
-    groups: DataFrame, members: DataFrame, keys: Sequence[str], link: str, member: str, crowd: int = CROWD
-) -> DataFrame:
+def count_reached(groups: DataFrame, members: DataFrame, keys: Sequence[str], link: str, member: str) -> DataFrame:
     """Per `keys` of `groups`, the number `reached` of distinct members that share a `link` with it.
 
-    `members` holds distinct pairs of link and member. Members that belong to exactly the same crowded links
-    form a cohort, which such a link reaches either whole or not at all. So one delegate per cohort goes
-    through the join, and a member that an uncrowded link reaches counts only if its cohort was not reached.
+    `members` holds distinct pairs of link and member. A group's largest link counts by its size and is never
+    expanded. Only the members of its other links are listed, and count unless the largest has them too.
     """
     members = checkpoint(members)
-    crowds = measure(members.groupBy(link).count().where(F.col("count") > crowd).select(link))
-    singly = groups.join(lookup(members, crowds, [link], "left_anti"), link).select(*keys, member).distinct()
-    reached = singly.withColumn("size", F.lit(1))
-
-    if crowds.row_count:
-        crowded = lookup(members, crowds, [link], "left_semi")
-        # Two sums of hashes name a set of links without collecting it.
-        signature = [F.sum(F.xxhash64(F.lit(seed), link).cast("decimal(38,0)")) for seed in range(2)]
-        cohorts = checkpoint(crowded.groupBy(member).agg(F.concat_ws(":", *signature).alias("cohort")))
-        delegates = cohorts.groupBy("cohort").agg(F.min(member).alias(member), F.count("*").alias("size"))
-        represented = groups.join(crowded.join(delegates, member), link)
-        whole = checkpoint(represented.select(*keys, "cohort", "size").distinct())
-        others = lookup(lookup(reached, cohorts, [member], "left"), whole, [*keys, "cohort"], "left_anti")
-        reached = union_all([whole, others])
-    return reached.groupBy(*keys).agg(F.sum("size").alias("reached"))
+    sized = lookup(groups.select(*keys, link), members.groupBy(link).count(), [link])
+    largest = checkpoint(greatest_by(sized, keys, ["count", link]).withColumnRenamed(link, "largest"))
+    others = lookup(groups.select(*keys, link), largest, keys).where(F.col(link) != F.col("largest"))
+    listed = others.join(members, link).select(*keys, "largest", member).distinct()
+    further = listed.join(members.withColumnRenamed(link, "largest"), ["largest", member], "left_anti")
+    counts = union_all([largest, further.withColumn("count", F.lit(1))])
+    return counts.groupBy(*keys).agg(F.sum("count").alias("reached"))

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import paths
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
@@ -18,6 +19,7 @@ from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.operators.reach import count_reached
 from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.tables import literal_rows
 from tests.support import plain
 from tests.support.settings import settings
@@ -84,7 +86,6 @@ def test_members_reached_through_crowded_and_plain_links_count_once(spark):
         ["id"],
         "link",
         "member",
-        crowd=10,
     )
 
     assert sorted(result.collect()) == [(group, len(set().union(*map(members.get, links[group])))) for group in links]
@@ -151,6 +152,18 @@ def test_nearest_sources_through_chains_rings_and_ties(spark):
     assert {node: (hops, source) for node, hops, source in result.collect()} == plain.nearest(edges, sources)
 
 
+def test_a_pass_over_merging_paths_stores_only_its_frontier(spark, monkeypatch):
+    frontiers = []
+    monkeypatch.setattr(paths, "measure", lambda rows: frontiers.append(measure(rows)) or frontiers[-1])
+    edges = [(2 * level + one, 2 * level + 2 + other) for level in range(9) for one in (0, 1) for other in (0, 1)]
+    edges.append((19, 2))
+
+    result = nearest_sources(table(spark, "src INT, dst INT", edges), table(spark, "node INT", [(0,), (1,)]))
+
+    assert sorted(result.collect()) == [(node, node // 2, int(node == 1)) for node in range(20)]
+    assert [frontier.row_count for frontier in frontiers] == [2] * 10 + [0]
+
+
 def test_page_rank_shares_out_what_dead_ends_hold(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 3): 1, (4, 1): 2}
 

@@ -16,6 +16,7 @@ from ledgerloom.sources.feed import distinct_blocks, read_deliveries
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import BLOCK_FEED
 from tests.support.awkward import FEED_HEIGHTS
+from tests.support.rows import stored
 from tests.support.settings import settings
 
 
@@ -75,6 +76,15 @@ def test_call_traces_shuffle_once_after_dropping_copies(spark, sample_dir, plan_
     assert shuffles(plan_of(analytics.call_traces(spark, sample_dir))) == 2
 
 
+def test_a_huge_transaction_does_not_change_how_the_others_are_traced(spark, folder_of, plan_of):
+    calls = [stored(tx_id=tx_id, receipt_index=index, type="call") for tx_id, index in (("small", 0), ("huge", 2**20))]
+
+    plan = plan_of(analytics.call_traces(spark, folder_of(hist_receipts=calls)))
+
+    ordinary, found, _huge = plan.partition("FileScan")
+    assert found and shuffles(ordinary) == 2 and "ExistingRDD" not in ordinary
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
