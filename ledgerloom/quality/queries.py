@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.lake.rows import lake_rows
+from ledgerloom.operators.grouping import union_labelled
+from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.quality import heights, relations, spends, values
-from ledgerloom.sources.feed import read_blocks
+from ledgerloom.quality.repair import repair_history
+from ledgerloom.relational.predicates import write_predicate_tables
+from ledgerloom.sources.feed import read_blocks, read_both_feeds
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import BLOCK_FEED
 
@@ -16,6 +20,18 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.repeated_keys(History.read(spark, data_dir))
 
 
+def check_predicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the predicate tables of both feeds, and check that each holds its key only once."""
+    tables = write_predicate_tables(read_both_feeds(spark, data_dir), scratch_folder(spark, "predicates"))
+    keys = {"predicates": ["predicate_address"], "predicate_transactions": ["predicate_id", "tx_id", "input_index"]}
+    return union_labelled({name: relations.key_uniqueness(tables[name], *keys[name]) for name in keys}, "table_name")
+
+
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history with names and hex mended and invalid rows quarantined; count each outcome by height."""
+    return repair_history(History.read(spark, data_dir), scratch_folder(spark, "repaired"))
+
+
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks and transactions that are referred to but not stored."""
     return relations.orphans(History.read(spark, data_dir))

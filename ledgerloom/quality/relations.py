@@ -5,29 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import list_length, named
+from ledgerloom.functions.columns import list_length, named, or_zero
 from ledgerloom.operators.grouping import union_all, union_labelled
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.history import TABLES, TRANSACTION_CHILDREN, History
 
 # The tables whose rows refer to each parent, by the parent's key.
 _CHILDREN = {"blocks": ("transactions", *TRANSACTION_CHILDREN, "messages"), "transactions": TRANSACTION_CHILDREN}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def repeated_keys(history: History) -> DataFrame:
-    """Every key stored more than once. One `distinct_rows` means a replayed load, more a conflict."""
-    keyed = {name: _keyed(history.stored(name), table.key) for name, table in TABLES.items()}
-    keyed["spent_coins"] = _keyed(history.stored_typed("inputs", "coin").dropna(subset="utxo_id"), ("utxo_id",))
+    """Every key stored more than once. One `distinct_rows` means a replayed load, more a conflict.
+
+    Keys are counted on their own columns. Only the rows of repeated ones are then compared in full.
+    """
+    checked = {name: (history.stored(name), table.key) for name, table in TABLES.items()}
+    checked["spent_coins"] = (history.stored_typed("inputs", "coin").dropna(subset="utxo_id"), ("utxo_id",))
+    # Counting hashes keeps the shuffle narrow. A collision only brings two single keys to the second look.
+    hashed = {name: rows.withColumn("key_hash", F.xxhash64(F.lit(name), *key)) for name, (rows, key) in checked.items()}
+    counts = union_all(rows.select("key_hash") for rows in hashed.values()).groupBy("key_hash").count()
+    suspects = measure(counts.where("count > 1").drop("count"))
+
+    content = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
+    compared = {
+        name: lookup(hashed[name], suspects, ["key_hash"], "left_semi").select(
+            *named(key_text=F.concat_ws("-", *key), content=content), "block_height"
+        )
+        for name, (_, key) in checked.items()
+    }
     measures = named(
         row_count=F.count("*"), distinct_rows=F.count_distinct("content"), first_height=F.min("block_height")
     )
-    return union_labelled(keyed, "check_name").groupBy("check_name", "key_text").agg(*measures).where("row_count > 1")
+    per_key = union_labelled(compared, "check_name").groupBy("check_name", "key_text")
+    return per_key.agg(*measures).where("row_count > 1")
 
 
-def _keyed(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows reduced to their key and a hash, which only has to tell apart the few rows of one key."""
-    # The hash passes over nulls, so where they stand is hashed as well.
-    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.select(F.concat_ws("-", *key).alias("key_text"), content.alias("content"), "block_height")
+def key_uniqueness(rows: DataFrame, *key: str) -> DataFrame:
+    """One row with the `key_columns`, the `row_count`, and the numbers of `distinct_keys` and `repeated_keys`."""
+    measures = named(
+        row_count=or_zero(F.sum("count")), distinct_keys=F.count("*"), repeated_keys=F.count_if(F.col("count") > 1)
+    )
+    return rows.groupBy(*key).count().agg(F.lit(",".join(key)).alias("key_columns"), *measures)
 
 
 def orphans(history: History) -> DataFrame:

@@ -102,13 +102,17 @@ def required_values(history: History) -> DataFrame:
     return union_labelled({table: check(table, rule) for table, rule in REQUIRED.items()}, "table_name")
 
 
+def respelled(table: str, column: str) -> Column:
+    """The allowed value that a type or status spells, or null."""
+    return parse_message_type(column) if table == "messages" else parse_name(column, DOMAINS[table, column])
+
+
 def enum_values(history: History) -> DataFrame:
     """Every type or status outside its domain, with the allowed value that respelling it gives, if any."""
 
     def check(table: str, column: str) -> DataFrame:
-        allowed = DOMAINS[table, column]
-        repaired = parse_message_type(column) if table == "messages" else parse_name(column, allowed)
-        outside = history.rows(table, "block_height", column).where(~F.col(column).isin(*allowed))
+        repaired = respelled(table, column)
+        outside = history.rows(table, "block_height", column).where(~F.col(column).isin(*DOMAINS[table, column]))
         labels = named(table_name=F.lit(table), column_name=F.lit(column), bad_value=column, repaired=repaired)
         return outside.select(*labels, "block_height")
 
