@@ -12,10 +12,12 @@ from ledgerloom.lake.export import backfill
 from ledgerloom.lake.formats import FORMATS
 from ledgerloom.lake.ranges import BATCH_SIZE
 from ledgerloom.lake.store import Lake, LakeError
+from ledgerloom.quality.repair import repair_history
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.session import build_session
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
 from ledgerloom.sources.history import History
+from ledgerloom.streaming.envelopes import EnvelopePublisher
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.lake_export import follow_into_lake
 from ledgerloom.streaming.runner import Pace
@@ -32,7 +34,7 @@ def export(arguments: Arguments) -> None:
 
 
 def backfill_range(arguments: Arguments) -> None:
-    """Export a bounded range of landed blocks to the lake in evenly sized files."""
+    """Export a bounded range of landed blocks to the lake in evenly sized ranges."""
     lake = _lake(arguments)
     blocks = distinct_blocks(read_deliveries(lake.spark, arguments.source))
     backfill(blocks, lake, arguments.starting_block, arguments.last_block, arguments.batch_size)
@@ -45,8 +47,7 @@ def await_height(arguments: Arguments) -> None:
 
 def inspect_lakes(arguments: Arguments) -> None:
     """Show the resume heights, gaps and overlaps of all lakes in a folder."""
-    lake = _lake(arguments)
-    listed = catalog.classify_objects(catalog.list_objects(lake.spark, arguments.lake), lake.format.extension)
+    listed = catalog.catalog_of(build_session(), arguments.lake)
     for report in (catalog.resume_heights, catalog.coverage_problems):
         report(listed).show(arguments.rows, truncate=False)
 
@@ -59,6 +60,18 @@ def load_history(arguments: Arguments) -> None:
     follow_into_history(arguments.source, store, pace=_pace(arguments)).awaitTermination()
 
 
+def publish_json(arguments: Arguments) -> None:
+    """Publish every landed block once, as a whole JSON message."""
+    publisher = EnvelopePublisher(build_session(), arguments.target, arguments.chain_id, arguments.namespace)
+    publisher.follow(arguments.source, _pace(arguments)).awaitTermination()
+
+
+def repair(arguments: Arguments) -> None:
+    """Write a history that meets the schema to a new data folder, and quarantine the other rows."""
+    outcomes = repair_history(History.read(build_session(), arguments.data_dir), arguments.output)
+    outcomes.groupBy("table_name").pivot("outcome").sum("row_count").show()
+
+
 def run_query(arguments: Arguments) -> None:
     """Run a named query over a data folder, and show its result or write it as Parquet."""
     result = named_queries()[arguments.name](build_session(), arguments.data_dir)
@@ -79,7 +92,7 @@ def _lake(arguments: Arguments) -> Lake:
 
 
 def _pace(arguments: Arguments) -> Pace:
-    return Pace(arguments.interval, arguments.max_files)
+    return Pace(arguments.interval, arguments.max_files, arguments.max_bytes)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,9 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--format", choices=FORMATS, help="default: avro where Spark can write it, else parquet")
     source.add_argument("--source", required=True, help="folder in which block files land")
     batches.add_argument("--starting-block", type=int, required=True, help="the export begins after this height")
-    batches.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="heights per file")
+    batches.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="heights per range")
     pace.add_argument("--interval", help='keep running and look for files this often, such as "30 seconds"')
     pace.add_argument("--max-files", type=int, help="most landed files to take at once")
+    pace.add_argument("--max-bytes", type=int, default=Pace.max_bytes, help="without --max-files: most bytes at once")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
 
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
@@ -112,6 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load-history", load_history, source, pace)
     loading.add_argument("--store", required=True, help="folder of the relational history")
     loading.add_argument("--import-from", help="data folder whose hist_* tables are copied in first")
+    publishing = command("publish-json", publish_json, source, pace)
+    publishing.add_argument("--target", required=True, help="folder for the JSON lines")
+    publishing.add_argument("--chain-id", type=int, default=0)
+    publishing.add_argument("--namespace")
+    repairing = command("repair-history", repair)
+    repairing.add_argument("data_dir", help="folder of the hist_* tables")
+    repairing.add_argument("--output", required=True, help="new folder for the mended tables")
     querying = command("query", run_query, shown)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("data_dir", help="folder of the input tables")

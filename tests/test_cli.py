@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.catalog import named_queries
 from ledgerloom.cli import main
+from ledgerloom.relational.store import HistoryStore
 from tests.support.folders import land
 from tests.support.rows import block
 
@@ -27,6 +28,15 @@ def test_export_backfill_and_inspect(spark, tmp_path, capsys):
         main(["backfill", *source, *lake, "--starting-block", "1", "--last-block", "3"])
 
 
+def test_an_id_that_comes_again_at_a_far_height_is_stored_once(spark, tmp_path):
+    for delivered in (block(1), block(2**20, statuses=block(1)["statuses"])):
+        source = land(tmp_path / "landing", "block_feed", [delivered])
+        main(["load-history", "--source", source, "--store", str(tmp_path / "store")])
+
+    sizes = {row.table_name: row.row_count for row in HistoryStore(spark, str(tmp_path / "store")).sizes().collect()}
+    assert (sizes["blocks"], sizes["transactions"], sizes["receipts"]) == (2, 1, 1)
+
+
 def test_a_named_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     main(["query", "latest_heights", sample_dir, "--output", str(tmp_path / "result")])
 
