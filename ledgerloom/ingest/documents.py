@@ -128,7 +128,7 @@ def envelopes(blocks: DataFrame, chain_id: int, namespace: str | None) -> DataFr
     """The `ENVELOPE` document of every block."""
     block = record(
         consensus="consensus",
-        header=F.col("header").withField("time", tai64_to_unix("header.tai64")),
+        header=_with(F.col("header"), {"height": F.col("height"), "time": tai64_to_unix("header.tai64")}),
         height="height",
         id="header.id",
         transaction_count=list_length("transactions"),
