@@ -1,5 +1,5 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by parity sketches.
 
 `sketches` turns each text into parity sketches, `candidates` finds the blocks of documents that share a
-segment of one, `tiles` compares and verifies two blocks, and `join` puts these steps together.
+segment of one, `tiles` compares and verifies their documents, and `join` puts these steps together.
 """

@@ -1,112 +1,108 @@
 """The pigeonhole join, carried out on blocks of documents so that no group is ever expanded into its pairs.
 
-A bucket holds the sketches that agree in one segment. Sketches that share buckets are gathered in blocks of
-bounded size, and a *tile* is two blocks, or one block with itself, whose documents have to be compared.
+A bucket holds the sketches that agree in a segment. Each sketch follows an `anchor`, the most central sketch
+of its buckets, and an anchor's followers are cut into `part`s of bounded size, with the anchor in part 0.
+Those are the blocks. A *tile* is a `right` block with some smaller `left` ones that it has to be compared with.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, or_zero, record
-from ledgerloom.llm.staging import Store
+from ledgerloom.functions.columns import named
+from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import measure
+
+# A block's expected bytes come first, so that blocks sort by size.
+BLOCK = ("weight", "band", "anchor", "part")
 
 # A short text counts as this much towards a block, which bounds the number of its documents.
 _LEAST_BYTES = 1024
+_TIE_BITS = 32
 
 
-class Blocks(NamedTuple):
-    """Each `member` sketch with its document and `block`, and the `entries` of those sketches in buckets.
+def screen(sketches: DataFrame) -> DataFrame:
+    """The `sketch_id`s that can have a partner, because few enough of their screened segments are theirs alone.
 
-    A block is one `part` of the sketches around an `anchor`, the most central sketch that they share a bucket
-    with. The anchor itself is in part 0.
+    Their `centrality` is lowest for those with the fewest such segments.
     """
-
-    members: DataFrame
-    entries: DataFrame
-
-    def nearest_tiles(self) -> DataFrame:
-        """Each block with itself and with its anchor's. These few tiles connect most groups of near copies."""
-        blocks = self.members.select("block").distinct()
-        own = blocks.select(*named(left="block", right="block"))
-        first_part = F.col("block").withField("part", F.lit(0).cast("long"))
-        return own.union(blocks.where("block.part > 0").select(*named(left=first_part, right="block")))
-
-    def all_tiles(self) -> DataFrame:
-        """Every tile whose blocks share a bucket."""
-        present = self._placed().select("key", "block").distinct()
-        return _tiles(present, present)
-
-    def remaining_tiles(self, components: DataFrame, store: Store) -> DataFrame:
-        """The further tiles that could join two of the `components` that the nearest tiles gave.
-
-        Blocks that are in a bucket only with its largest component need not meet each other, so a group that
-        is already connected costs nothing more, whatever its size.
-        """
-        labels = components.select(*named(doc_id="node", component="component"))
-        labelled = self._placed().join(labels, "doc_id", "left")
-        present = store(labelled.select("key", "block", F.coalesce("component", "doc_id").alias("component")).distinct())
-        sizes = present.groupBy("key", "component").count()
-        largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-        outsiders = lookup(present, largest, ["key"]).where("component != largest").select("key", "block").distinct()
-        tiles = _tiles(outsiders, present.select("key", "block").distinct())
-        return tiles.where("left.anchor != right.anchor OR (left.part > 0 AND left.part != right.part)")
-
-    def _placed(self) -> DataFrame:
-        return self.entries.join(self.members, "sketch_id")
-
-
-def gather_blocks(sketches: DataFrame, block_bytes: int, store: Store) -> Blocks:
-    """Put the sketches that may have a partner into blocks whose texts take about `block_bytes`."""
-    suspects = store(lookup(sketches, measure(_suspects(sketches)), ["sketch_id"]))
-    entries = store(_rarest_segments(suspects))
-
-    central = F.min(F.struct("own_segments", "sketch_id"))
-    buckets = entries.groupBy("key").agg(*named(pivot=central, size=F.count("*"))).where("size > 1")
-    anchored = lookup(entries, buckets, ["key"]).groupBy("sketch_id").agg(F.min("pivot")["sketch_id"].alias("anchor"))
-    weight = F.greatest("text_bytes", F.lit(_LEAST_BYTES)).alias("weight")
-    grouped = store(anchored.join(suspects.select("sketch_id", "doc_id", weight), "sketch_id"))
-
-    parts = grouped.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    part = F.when(F.col("sketch_id") == F.col("anchor"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    block = record(anchor="anchor", part=part).alias("block")
-    members = store(lookup(grouped, parts, ["anchor"]).select("sketch_id", "doc_id", block))
-    return Blocks(members, entries.select("key", "sketch_id"))
-
-
-def _segments(sketches: DataFrame) -> DataFrame:
-    """A row for each `segment`, with the `key` of its bucket."""
-    exploded = sketches.select("*", F.posexplode("sketch").alias("place", "segment"))
-    return exploded.withColumn("key", F.xxhash64("band", "place", "segment"))
-
-
-def _suspects(sketches: DataFrame) -> DataFrame:
-    """The sketches with so few `own_segments`, which no other sketch has, that they can have a partner."""
-    holders = _segments(sketches).where("segment != 0").groupBy("key")
+    holders = _segments(sketches).where("place < screened AND segment != 0").groupBy("key")
     alone = holders.agg(*named(sketch_id=F.min("sketch_id"), last=F.max("sketch_id"))).where("sketch_id = last")
-    counted = sketches.select("sketch_id", "allowance").join(alone.groupBy("sketch_id").count(), "sketch_id", "left")
-    own = or_zero("count")
-    return counted.where(own <= F.col("allowance")).select("sketch_id", own.alias("own_segments"))
+    both = union_all([sketches.select("sketch_id", "allowance"), alone.select("sketch_id")]).groupBy("sketch_id")
+    counted = both.agg(*named(allowance=F.max("allowance"), own=F.count_if(F.isnull("allowance"))))
+    centrality = F.shiftleft("own", _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("sketch_id"), 64 - _TIE_BITS)
+    return counted.where("own <= allowance").select("sketch_id", centrality.alias("centrality"))
 
 
-def _rarest_segments(suspects: DataFrame) -> DataFrame:
-    """Those of each sketch's `allowance + 1` rarest segments that another sketch has too.
+def bucket_entries(suspects: DataFrame) -> DataFrame:
+    """The `bucket`s of each sketch's `allowance + 1` rarest segments, and its `anchor`. One row of each `is_first`.
 
     Partners differ in at most `allowance` segments, so in any common order, the first segment that they share
-    is among that many of both. Taking the rarest first keeps boilerplate out of the buckets.
+    is among that many of both. Taking the rarest first keeps boilerplate out of the buckets. Segments with the
+    same holders make one bucket, so two near copies meet once and not in each of their common segments.
+    """
+    segments = _segments(suspects).select("key", "sketch_id", "centrality")
+    holders = named(size=F.count("*"), bucket=F.bit_xor(F.xxhash64("sketch_id")), pivot=F.min("centrality"))
+    shared = segments.groupBy("key").agg(*holders).where("size > 1")
+    held = lookup(segments.drop("centrality"), shared, ["key"]).groupBy("sketch_id", "size", "bucket", "pivot").count()
+    described = suspects.withColumn("length", F.size("sketch")).drop("sketch")
+
+    whole = Window.partitionBy("sketch_id")
+    rarest_first = whole.orderBy("size", "bucket", "pivot")
+    rarer = F.col("length") - F.sum("count").over(whole) + F.sum("count").over(rarest_first) - F.col("count")
+    ranked = held.join(described, "sketch_id").withColumns({"rarer": rarer, "rank": F.row_number().over(rarest_first)})
+    entries = ranked.where("rarer <= allowance").withColumn("anchor", F.min("pivot").over(whole))
+    flags = named(is_first=F.col("rank") == 1, is_anchor=F.col("centrality") == F.col("anchor"))
+    return entries.select("bucket", "sketch_id", "doc_id", "text_bytes", "band", "anchor", *flags)
+
+
+def assign_blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
+    """The `sketch_id`, `doc_id` and `BLOCK` of every sketch with an entry. A block's texts take about `block_bytes`."""
+    members = entries.where("is_first")
+    total = F.sum(F.greatest("text_bytes", F.lit(_LEAST_BYTES)))
+    parts = members.groupBy("band", "anchor").agg(*named(total=total, parts=F.ceil(total / block_bytes)))
+    part = F.when(F.col("is_anchor"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    placed = lookup(members, parts, ["band", "anchor"]).withColumns({"part": part, "weight": F.expr("total DIV parts")})
+    return placed.select("sketch_id", "doc_id", *BLOCK)
+
+
+def blocks_in_buckets(entries: DataFrame, placed: DataFrame, label: Column) -> DataFrame:
+    """Each `bucket` and `block` of the `placed` sketches in it, with their `label` if they all have the same."""
+    common = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
+    return entries.select("bucket", "sketch_id").join(placed, "sketch_id").groupBy("bucket", "block").agg(common)
+
+
+def further_tiles(present: DataFrame, block_bytes: int) -> DataFrame:
+    """The tiles in which `blocks_in_buckets` meet the others of their buckets, apart from their anchor's.
+
+    A label marks documents that are known to be connected. Blocks that are in a bucket only with its commonest
+    label need not meet each other, so a connected group costs nothing more here, whatever its size.
+    There is a row for each `block` of each tile, which is named by its `right` block and a `number`. A tile's
+    left blocks take about `block_bytes` together, so a large block does not travel once for every small one.
     """
-    segments = _segments(suspects).select("key", "sketch_id", "allowance", "own_segments")
-    shared = segments.groupBy("key").count().where("count > 1")
-    rarest_first = Window.partitionBy("sketch_id").orderBy(F.asc_nulls_first("count"), "key")
-    ranked = lookup(segments, shared, ["key"], "left").withColumn("rank", F.row_number().over(rarest_first))
-    return ranked.where("rank <= allowance + 1 AND count IS NOT NULL").select("key", "sketch_id", "own_segments")
+    commonest = F.mode("label", deterministic=True)
+    mixed = present.groupBy("bucket").agg(*named(commonest=commonest, blocks=F.count("*"))).where("blocks > 1")
+    marked = lookup(present, mixed, ["bucket"]).withColumn("apart", F.expr("label IS NULL OR label != commonest"))
+    others = marked.select("bucket", *named(other="block", other_apart="apart"))
+    meetings = marked.where("apart").join(others, "bucket").where("NOT other_apart OR block < other")
+    pairs = meetings.select(*named(left=F.least("block", "other"), right=F.greatest("block", "other")))
+    # Different bands can only meet by a collision of hashes.
+    pairs = pairs.where("left.band = right.band").where(F.col("left") != anchor_block("right")).distinct()
+
+    in_order = Window.partitionBy("right").orderBy("left")
+    numbered = pairs.withColumn("number", F.floor(F.sum("left.weight").over(in_order) / block_bytes))
+    opens_tile = ~F.lag("number").over(in_order).eqNullSafe(F.col("number"))
+    listed = numbered.withColumn("blocks", F.when(opens_tile, F.array("left", "right")).otherwise(F.array("left")))
+    return listed.select("right", "number", F.explode("blocks").alias("block"))
+
 
+def anchor_block(block: str) -> Column:
+    """The block that holds the anchor of another."""
+    return F.col(block).withField("part", F.lit(0).cast("long"))
 
-def _tiles(some: DataFrame, others: DataFrame) -> DataFrame:
-    meetings = some.join(others.withColumnRenamed("block", "other"), "key")
-    return meetings.select(*named(left=F.least("block", "other"), right=F.greatest("block", "other"))).distinct()
+
+def _segments(sketches: DataFrame) -> DataFrame:
+    """A row for each `segment` at its `place`, with a `key` that equal segments of a band share."""
+    exploded = sketches.select("*", F.posexplode("sketch").alias("place", "segment"))
+    return exploded.withColumn("key", F.xxhash64("band", "place", "segment"))

@@ -13,10 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named
-from ledgerloom.llm.jaccard.candidates import Blocks, gather_blocks
+from ledgerloom.llm.jaccard import candidates, tiles
 from ledgerloom.llm.jaccard.sketches import Similarity, sketch_documents
-from ledgerloom.llm.jaccard.tiles import spanning_links, verified_pairs
 from ledgerloom.llm.staging import Store, staging
 from ledgerloom.llm.tables import one_row_per_id, without_ids
 from ledgerloom.operators.components import connected_components
@@ -36,7 +34,8 @@ class SimilarPairs(NamedTuple):
 
 class _Prepared(NamedTuple):
     members: DataFrame
-    blocks: Blocks
+    entries: DataFrame
+    placed: DataFrame
     contents: DataFrame
 
 
@@ -63,19 +62,23 @@ def similar_pairs(
     A group of n near copies has up to n * (n - 1) / 2 of them; `near_duplicate_groups` avoids that cost.
     """
     with staging(docs.sparkSession) as store:
-        members, blocks, contents = _prepare(one_row_per_id(docs, "doc_id", ["text"]), similarity, block_bytes, store)
-        pairs = verified_pairs(store(blocks.all_tiles()), contents, similarity).distinct()
-        return SimilarPairs(checkpoint(pairs), checkpoint(members))
+        docs = one_row_per_id(docs, "doc_id", ["text"])
+        members, entries, placed, contents = _prepare(docs, similarity, block_bytes, store)
+        present = store(candidates.blocks_in_buckets(entries, placed, F.col("sketch_id")))
+        further = candidates.further_tiles(present, block_bytes)
+        every_tile = tiles.nearest_tiles(contents).unionByName(tiles.filled(further, contents))
+        return SimilarPairs(checkpoint(tiles.verified_pairs(every_tile, similarity).distinct()), checkpoint(members))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     with staging(docs.sparkSession) as store:
-        members, blocks, contents = _prepare(docs, similarity, block_bytes, store)
-        components = connected_components(spanning_links(store(blocks.nearest_tiles()), contents, similarity))
-        remaining = store(blocks.remaining_tiles(components, store))
-        if not remaining.isEmpty():
-            known = components.select(*named(src="node", dst="component"))
-            components = connected_components(known.union(spanning_links(remaining, contents, similarity)))
+        members, entries, _, contents = _prepare(docs, similarity, block_bytes, store)
+        nearest = store(tiles.memberships(tiles.nearest_tiles(contents), similarity))
+        known = nearest.where("is_right")
+        present = store(candidates.blocks_in_buckets(entries, known, F.col("label")))
+        further = candidates.further_tiles(present, block_bytes)
+        bridges = tiles.bridges(tiles.filled(further, tiles.with_labels(contents, known)), similarity)
+        components = connected_components(nearest.select("src", "dst").union(bridges))
         labelled = lookup(members, components.withColumnRenamed("node", "representative"), ["representative"], "left")
         component_id = F.coalesce("component", "representative").alias("component_id")
         return checkpoint(labelled.select("doc_id", "n_shingles", component_id))
@@ -83,21 +86,20 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
 
 def _prepare(docs: DataFrame, similarity: Similarity, block_bytes: int, store: Store) -> _Prepared:
     sketches = store(sketch_documents(docs, similarity))
-    homes = sketches.where("is_home").select("doc_id", "n_shingles", "set_digest")
-    least = homes.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("least"))
+    homes = sketches.where("is_home")
+    copies = measure(_copies(homes.where("n_shingles > 0").select("doc_id", "set_digest")))
     representative = F.coalesce("least", "doc_id").alias("representative")
-    members = store(lookup(homes, least, ["set_digest"], "left").select("doc_id", "n_shingles", representative))
+    members = lookup(homes, copies, ["doc_id"], "left").select("doc_id", "n_shingles", representative)
 
-    copies = members.where("doc_id != representative")
-    blocks = gather_blocks(without_ids(sketches.where("n_shingles > 0"), copies), block_bytes, store)
-    return _Prepared(members, blocks, _contents(docs, sketches, blocks))
+    distinct = lookup(sketches.where("n_shingles > 0"), copies, ["doc_id"], "left_anti")
+    suspects = store(lookup(sketches, measure(candidates.screen(distinct)), ["sketch_id"]))
+    entries = store(candidates.bucket_entries(suspects))
+    placed = measure(candidates.assign_blocks(entries, block_bytes))
+    contents = checkpoint(tiles.block_contents(docs, suspects, placed)).hint("merge")
+    return _Prepared(members, entries, placed.rows.withColumn("block", F.struct(*candidates.BLOCK)), contents)
 
 
-def _contents(docs: DataFrame, sketches: DataFrame, blocks: Blocks) -> DataFrame:
-    """One row per `block` with the sketches and texts of its `members`. Only their texts are read again."""
-    wanted = measure(blocks.members.select("sketch_id", "doc_id", "block.*"))
-    text = F.make_valid_utf8("text").cast("binary").alias("text")
-    texts = lookup(docs.select("doc_id", "text"), wanted, ["doc_id"]).select("sketch_id", text)
-    placed = lookup(sketches, wanted, ["sketch_id", "doc_id"]).join(texts, "sketch_id")
-    members = F.collect_list(F.struct("doc_id", "n_shingles", "sketch", "text")).alias("members")
-    return checkpoint(placed.groupBy(F.struct("anchor", "part").alias("block")).agg(members)).hint("merge")
+def _copies(sets: DataFrame) -> DataFrame:
+    """Each `doc_id` whose set a `least` other id has too."""
+    groups = sets.groupBy("set_digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    return lookup(sets, groups.where("size > 1"), ["set_digest"]).where("doc_id != least").select("doc_id", "least")

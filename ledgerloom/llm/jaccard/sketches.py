@@ -13,6 +13,7 @@ are similar. By the pigeonhole principle, similar sets then have a segment in co
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,10 +35,12 @@ PARITY_BITS = 0xFFFFFFFF
 # Segments beyond the pigeonhole's minimum let a document ignore those that are empty or hold only boilerplate.
 SPARE_SHARE = 0.25
 SPARE_SEGMENTS = 16
+# The share of a sketch that is screened beyond that minimum. More rules out more sketches, with a larger shuffle.
+SCREENED_SPARE = 0.1
 
 _SKETCH = (
     "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, text_bytes BIGINT, band INT, is_home BOOLEAN, "
-    "allowance BIGINT, sketch ARRAY<BIGINT>"
+    "allowance BIGINT, screened INT, sketch ARRAY<BIGINT>"
 )
 
 
@@ -79,8 +82,7 @@ class Similarity:
 
     def bands(self, size: int) -> range:
         """A set's own band and that of its largest partner. A pair meets in the band of its larger set."""
-        home, farthest = np.searchsorted(self.band_tops, [size, self.largest_partner(size)])
-        return range(home, farthest + 1)
+        return range(bisect_left(self.band_tops, size), bisect_left(self.band_tops, self.largest_partner(size)) + 1)
 
     def segments(self, band: int) -> int:
         """The length of the sketches in a band."""
@@ -92,7 +94,9 @@ def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each band of each document, of which one `is_home`. Store them before using their `sketch_id`.
 
     `allowance` bounds the symmetric difference to any partner in the band, and `set_digest` is a 128-bit hash
-    of the whole set.
+    of the whole set. The first `screened` segments hold `allowance + k` that are not empty, with one k for the
+    whole band. Two partners' first k common segments lie among those of both, so if more than `allowance` of
+    them are in no other sketch's screened part, the sketch has no partner.
     """
 
     def sketch(doc_ids: pa.Array, texts: pa.Array) -> Columns:
@@ -136,12 +140,15 @@ def _sketch_rows(hashes: np.ndarray, similarity: Similarity) -> Iterator[dict[st
     size = len(hashes)
     bands = similarity.bands(size)
     for band in bands:
-        partner = min(similarity.largest_partner(size), similarity.band_tops[band])
+        allowance = similarity.allowance(size, min(similarity.largest_partner(size), similarity.band_tops[band]))
+        sketch = parity_sketch(hashes, similarity.segments(band))
+        beyond = np.flatnonzero(sketch)[allowance + math.ceil(len(sketch) * SCREENED_SPARE) :]
         yield {
             "n_shingles": size,
             "set_digest": xxhash.xxh3_128_digest(hashes),
             "band": band,
             "is_home": band == bands.start,
-            "allowance": similarity.allowance(size, partner),
-            "sketch": parity_sketch(hashes, similarity.segments(band)),
+            "allowance": allowance,
+            "screened": beyond[0] if len(beyond) else len(sketch),
+            "sketch": sketch,
         }

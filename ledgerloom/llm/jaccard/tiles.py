@@ -1,98 +1,166 @@
-"""Compare the documents of two blocks: first by Hamming distance, then on their actual shingles."""
+"""Compare the documents of a tile: first by Hamming distance, then on their actual shingles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named
+from ledgerloom.functions.columns import named, record
+from ledgerloom.llm import ragged
+from ledgerloom.llm.jaccard.candidates import BLOCK, anchor_block
 from ledgerloom.llm.jaccard.sketches import PARITY_BITS, Similarity
 from ledgerloom.llm.tasks import Columns, map_batches
+from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import Measured
 
+_PAIR = ("left_id", "right_id", "n_shared", "n_union")
+_MEMBERSHIP = (
+    "src BIGINT, dst BIGINT, label BIGINT, sketch_id BIGINT, is_right BOOLEAN, "
+    "block STRUCT<weight: BIGINT, band: INT, anchor: BIGINT, part: BIGINT>"
+)
 
-def verified_pairs(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every similar pair in the tiles, with the sizes of its intersection and union."""
+
+def block_contents(docs: DataFrame, sketches: DataFrame, placed: Measured) -> DataFrame:
+    """One row per `block`, whose `content` has the sketches and texts of its members. No other text is shuffled."""
+    member = F.struct("doc_id", "sketch_id", "n_shingles", "sketch").alias("member")
+    text = record(doc_id="doc_id", text=F.make_valid_utf8("text").cast("binary")).alias("text")
+    members = lookup(sketches.drop("doc_id", "band"), placed, ["sketch_id"]).select(*BLOCK, member)
+    texts = lookup(docs.select("doc_id", "text"), placed, ["doc_id"]).select(*BLOCK, text)
+    content = record(members=F.sort_array(F.collect_list("member")), texts=F.collect_list("text"))
+    return union_all([members, texts]).groupBy(F.struct(*BLOCK).alias("block")).agg(content.alias("content"))
+
+
+def nearest_tiles(contents: DataFrame) -> DataFrame:
+    """Every block with its anchor's. These few tiles connect most groups of near copies."""
+    first, later = contents.where("block.part = 0"), contents.where("block.part > 0")
+    anchors = first.select(*named(left="block", left_content="content"))
+    crossed = lookup(later.withColumn("left", anchor_block("block")), anchors, ["left"], "left")
+    both = F.array_compact(F.array("left_content", "content"))
+    return union_all([crossed, first]).select(*named(right="block", contents=both))
+
+
+def filled(tiles: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row for each of the `further_tiles`, with the `contents` of its blocks. The right one's come last."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "content")))["content"]
+    return lookup(tiles, contents, ["block"]).groupBy("right", "number").agg(in_order.alias("contents")).drop("number")
+
+
+def verified_pairs(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every similar pair with a document in a tile's right block, with the sizes of its intersection and union."""
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
         for tile in _tiles_in(batch, similarity):
-            found = [(*sorted(pair), *sizes) for pair in tile.close_pairs() if (sizes := tile.overlap(*pair))]
-            yield dict(zip(("left_id", "right_id", "n_shared", "n_union"), np.array(found, np.int64).reshape(-1, 4).T))
+            yield dict(zip(_PAIR, np.array(list(tile.pairs()), np.int64).reshape(-1, len(_PAIR)).T))
+
+    return map_batches(tiles, compare, ", ".join(f"{name} BIGINT" for name in _PAIR))
 
-    schema = "left_id BIGINT, right_id BIGINT, n_shared BIGINT, n_union BIGINT"
-    return map_batches(_filled(tiles, contents), compare, schema)
 
+def memberships(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each document `src` of each filled tile, the least id `dst` that the tile connects it with.
 
-def spanning_links(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges of `src` and `dst` that connect what the similar pairs of each tile connect, one per document at most."""
+    The right block's documents are compared with each other, and with the left block's if there is one.
+    `label` is the first such document in the tile, where the left block comes first. So whatever is connected
+    with the same documents of an anchor's block gets the same label. `block` is the tile's right one.
+    """
 
     def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
-        links = [link for tile in _tiles_in(batch, similarity) for link in tile.spanning_links()]
-        yield dict(zip(("src", "dst"), np.array(links, np.int64).reshape(-1, 2).T))
+        found = [tile.memberships() for tile in _tiles_in(batch, similarity)]
+        blocks = batch["right"].take(ragged.owners([len(each["src"]) for each in found]))
+        yield {"block": blocks, **{name: np.concatenate([each[name] for each in found]) for name in found[0]}}
 
-    return map_batches(_filled(tiles, contents), connect, "src BIGINT, dst BIGINT")
+    return map_batches(tiles, connect, _MEMBERSHIP)
 
 
-def _filled(tiles: DataFrame, contents: DataFrame) -> DataFrame:
-    """The tiles with the `members` of their blocks. A block that meets itself travels once."""
-    left = contents.select(*named(left="block", left_members="members"))
-    right = contents.select(*named(right="block", right_members="members"))
-    own = right.join(tiles.where("left = right"), "right", "left_semi")
-    crossed = lookup(lookup(tiles.where("left != right"), left, ["left"]), right, ["right"])
-    return crossed.unionByName(own, allowMissingColumns=True).select("left_members", "right_members")
+def with_labels(contents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add the `labels` of each block's members, in their order, from the `memberships` of right blocks."""
+    labels = labelled.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("src", "label"))).alias("labels"))
+    content = F.col("content").withField("labels", F.col("labels.label"))
+    return contents.join(labels, "block").select("block", content.alias("content"))
+
+
+def bridges(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges of `src` and `dst` between labels that a similar pair of a left and the right block connects."""
+
+    def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
+        edges = {edge for tile in _tiles_in(batch, similarity) for edge in tile.bridges()}
+        yield {"src": [src for src, _ in edges], "dst": [dst for _, dst in edges]}
+
+    return map_batches(tiles, connect, "src BIGINT, dst BIGINT")
 
 
 def _tiles_in(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[_Tile]:
-    for left, right in zip(batch["left_members"], batch["right_members"]):
-        yield _Tile(left.values, right.values, similarity)
+    return (_Tile(list(contents.values), similarity) for contents in batch["contents"])
 
 
 class _Tile:
-    """The documents of one block, to be compared with those of another, or else with each other."""
-
-    def __init__(self, left: pa.StructArray | None, right: pa.StructArray, similarity: Similarity) -> None:
-        members = right if left is None else pa.concat_arrays([left, right])
-        self._left_count = None if left is None else len(left)
+    def __init__(self, blocks: list[pa.StructScalar], similarity: Similarity) -> None:
+        self._blocks = blocks
         self._similarity = similarity
-        self._ids = members.field("doc_id").to_numpy()
-        self._sizes = members.field("n_shingles").to_numpy()
+        members, texts = self._listed("members"), self._listed("texts")
+        self._right = range(len(members) - len(blocks[-1]["members"]), len(members))
+        self._ids, self._sketch_ids, self._sizes = (
+            members.field(name).to_numpy() for name in ("doc_id", "sketch_id", "n_shingles")
+        )
         sketches = members.field("sketch").flatten().to_numpy().reshape(len(members), -1)
         self._parities = (sketches & PARITY_BITS).astype(np.uint32)
-        texts = dict(zip(self._ids.tolist(), members.field("text")))
-        self._shingles = cache(lambda doc_id: similarity.shingles(texts[doc_id].as_py()))
-
-    def overlap(self, doc_id: int, other_id: int) -> tuple[int, int] | None:
+        places, bodies = dict(zip(texts.field("doc_id").to_numpy().tolist(), count())), texts.field("text")
+        self._shingles = cache(lambda doc_id: similarity.shingles(bodies[places[doc_id]].as_py()))
+
+    def pairs(self) -> Iterator[tuple[int, ...]]:
+        for at in self._right:
+            for other in self._close(at, range(at)):
+                if sizes := self._overlap(at, other):
+                    yield *sorted(self._ids[[at, other]]), *sizes
+
+    def bridges(self) -> set[tuple[int, int]]:
+        fewer, more = sorted((range(self._right.start), self._right), key=len)
+        labels = self._listed("labels").to_numpy()
+        merged = self._merge(labels.copy(), ((at, more) for at in fewer))
+        return set(zip(labels[labels != merged].tolist(), merged[labels != merged].tolist()))
+
+    def memberships(self) -> Columns:
+        first = self._merge(np.arange(len(self._ids)), ((at, range(at)) for at in self._right))
+        least = self._ids.copy()
+        np.minimum.at(least, first, self._ids)
+        return {
+            "src": self._ids,
+            "dst": least[first],
+            "label": self._ids[first],
+            "sketch_id": self._sketch_ids,
+            "is_right": np.arange(len(first)) >= self._right.start,
+        }
+
+    def _listed(self, name: str) -> pa.Array:
+        return pa.concat_arrays([block[name].values for block in self._blocks])
+
+    def _merge(self, groups: np.ndarray, comparisons: Iterable[tuple[int, range]]) -> np.ndarray:
+        """Unite the groups of similar documents. Pairs within a group are not verified, so n copies cost about n."""
+        for at, others in comparisons:
+            close = self._close(at, others)
+            while len(close := close[groups[close] != groups[at]]):
+                other, close = close[0], close[1:]
+                if self._overlap(at, other):
+                    low, high = sorted(groups[[at, other]])
+                    groups[groups == high] = low
+        return groups
+
+    def _close(self, at: int, others: range) -> np.ndarray:
+        """Those of the others that the sketches do not rule out."""
+        rows = slice(others.start, others.stop)
+        distances = np.bitwise_count(self._parities[rows] ^ self._parities[at]).sum(axis=1, dtype=np.int64)
+        allowances = self._similarity.allowance(self._sizes[at], self._sizes[rows])
+        return others.start + np.flatnonzero(distances <= allowances)
+
+    def _overlap(self, at: int, other: int) -> tuple[int, int] | None:
         """The sizes of the intersection and union of two documents, if they are similar."""
-        one, other = self._shingles(doc_id), self._shingles(other_id)
-        shared = len(one & other)
-        union = len(one) + len(other) - shared
+        own, theirs = self._shingles(self._ids[at]), self._shingles(self._ids[other])
+        shared = len(own & theirs)
+        union = len(own) + len(theirs) - shared
         return (shared, union) if 100 * shared >= self._similarity.percent * union else None
-
-    def close_pairs(self) -> Iterator[tuple[int, int]]:
-        """The pairs of ids that their sketches do not rule out."""
-        for at, others in self._comparisons():
-            yield from ((self._ids[at], self._ids[other]) for other in self._close(at, others))
-
-    def spanning_links(self) -> Iterator[tuple[int, int]]:
-        """Link each document to the least one that it is connected with. Connected pairs are not compared."""
-        least = self._ids.copy()
-        for at, others in self._comparisons():
-            for other in self._close(at, others[least[others] != least[at]]):
-                if least[at] != least[other] and self.overlap(self._ids[at], self._ids[other]):
-                    low, high = sorted((least[at], least[other]))
-                    least[least == high] = low
-        return zip(self._ids[least != self._ids], least[least != self._ids])
-
-    def _comparisons(self) -> Iterator[tuple[int, np.ndarray]]:
-        places = np.arange(len(self._ids))
-        if self._left_count is None:
-            return ((at, places[at + 1 :]) for at in places[:-1])
-        return ((at, places[self._left_count :]) for at in places[: self._left_count])
-
-    def _close(self, at: int, others: np.ndarray) -> list[int]:
-        distances = np.bitwise_count(self._parities[others] ^ self._parities[at]).sum(axis=1, dtype=np.int64)
-        return others[distances <= self._similarity.allowance(self._sizes[at], self._sizes[others])].tolist()
