@@ -27,6 +27,7 @@ Columns = Mapping[str, Sequence]
 
 # Working arrays take some twenty times the bytes of the texts that they are made from.
 BATCH_BYTES = 2 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -34,7 +35,7 @@ _supplying = threading.Lock()
 
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
     """Hand the rows to `step` batch by batch. It yields the columns of `schema` by name, as arrays or lists."""
-    supply_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +63,10 @@ def bounded(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, end - first) for first, end in zip(firsts, [*firsts[1:], len(batch)]))
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Make this library importable where it is not installed, and keep Arrow batches small unless told otherwise."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied_contexts:
             return

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty_text
-from ledgerloom.llm.tasks import supply_library
+from ledgerloom.llm.tasks import prepare_executors
 from ledgerloom.llm.text import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
@@ -100,7 +100,7 @@ def judge_urls(pages: DataFrame, trie: RuleTrie, default: str = ALLOW) -> DataFr
     no `://`, whose host and path are empty. A host is taken as written, with any user name and port. Rows are
     judged alone and keep their other columns, except that columns of the four names are replaced.
     """
-    supply_library(pages.sparkSession)
+    prepare_executors(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(trie)
 
     @F.arrow_udf("rule STRING, verdict STRING")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_empty_text, or_zero
 from ledgerloom.llm.tables import one_row_per_id
-from ledgerloom.llm.tasks import bounded, supply_library
+from ledgerloom.llm.tasks import bounded, prepare_executors
 from ledgerloom.llm.warc.records import GZIP, Framing, build_record, payload_digest
 from ledgerloom.llm.warc.storage import create_file
 from ledgerloom.operators.joins import lookup
@@ -55,7 +55,7 @@ def write_archives(
     if storage.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     storage.make_folder(folder)
-    supply_library(spark)
+    prepare_executors(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = _Writer(storage.qualified(folder), framing, date, uuid.uuid4())
 
