@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.session import defaults
 from ledgerloom.sources.keyed_table import KeyedTable
 
 # State lives on the executors' disks rather than their heaps, and a micro-batch uploads only its changes.
@@ -53,7 +52,8 @@ def checkpoint_in(folder: str) -> str:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    with _state_defaults(spark):
+    # A stream copies the settings as it starts.
+    with _settings_lock, defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -61,17 +61,3 @@ def keep_current(table: KeyedTable, aggregated: DataFrame, pace: Pace) -> Stream
     """Start a streaming aggregation that writes the rows each micro-batch changes into a table."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return start(table.spark, writer, checkpoint_in(table.folder), pace)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
-    with _settings_lock:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
