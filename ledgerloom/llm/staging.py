@@ -12,12 +12,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.lineage import shared_folder
+from ledgerloom.session import defaults
 from ledgerloom.sources.files import Files
 
 Store = Callable[[DataFrame], DataFrame]
 
 # Rows may be megabytes wide, and both writer and reader hold a row group in memory.
 _ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 4}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def written(rows: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +30,10 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Store]:
-    """A function that stores tables until the block ends. Checkpoint whatever has to outlive it."""
+    """A function that stores tables until the block ends. Checkpoint whatever has to outlive it.
+
+    Every step in the block ends in stored rows, so its shuffle files are freed at once and do not pile up.
+    """
     numbers = itertools.count()
-    with Files(spark).temporary_folder(shared_folder(spark), "staging") as folder:
+    with defaults(spark, _FREE_SHUFFLES), Files(spark).temporary_folder(shared_folder(spark), "staging") as folder:
         yield lambda rows: written(rows, f"{folder}/{next(numbers)}")
