@@ -5,7 +5,7 @@ Nothing is shuffled and no user function runs. The ratios follow Rae et al., "Sc
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import let, names_where, or_empty_text, record
+from ledgerloom.functions.integers import low_u32
 from ledgerloom.llm.text import WORD, words
 
 REPEAT_WINDOW = 5
@@ -119,7 +120,7 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
             "n_letters": characters(r"\p{L}"),
             "n_capitals": characters(r"\p{Lu}"),
             "n_stop_words": F.array_size(F.filter(all_words, lambda word: F.lower(word).isin(sorted(stop_words)))),
-            "n_repeat_words": let(_windows(all_words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(all_words),
             "n_lines": F.array_size(lines),
             "line_chars": _total_length(lines),
             "n_dup_lines": F.array_size(lines) - F.array_size(F.array_distinct(lines)),
@@ -141,30 +142,36 @@ def _ends_in_ellipsis(line: Column) -> Column:
     return trimmed.endswith("...") | trimmed.endswith("…")
 
 
-def _windows(all_words: Column) -> Column:
-    """Every run of `REPEAT_WINDOW` words as one text."""
+def _words_in_repeats(all_words: Column) -> Column:
+    """How many words lie in a window that occurs more than once.
+
+    Sorting puts equal windows side by side. Numbers sort much faster than texts, so each window's hash and
+    start are first packed into one, and only windows with equal hashes are then compared as texts.
+    """
 
     # `slice` would copy the whole list for every window.
-    def window(first: Column, at: Column) -> Column:
-        return F.concat_ws(" ", first, *(F.get(all_words, at + step) for step in range(1, REPEAT_WINDOW)))
+    def window(start: Column) -> list[Column]:
+        return [F.get(all_words, start + step) for step in range(REPEAT_WINDOW)]
 
-    count = F.greatest(F.array_size(all_words) - (REPEAT_WINDOW - 1), F.lit(0))
-    return F.transform(F.slice(all_words, 1, count), window)
+    def covered(starts: Column) -> Column:
+        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
+    openers = F.slice(all_words, 1, F.greatest(F.array_size(all_words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    packed = F.transform(openers, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _twins(packed, lambda each: F.shiftright(each, 32))
+    starts = F.transform(suspects, lambda each: low_u32(each).cast("int"))
+    spelled = F.transform(starts, lambda start: record(text=F.concat_ws(" ", *window(start)), start=start))
+    return let(F.sort_array(_twins(spelled, lambda each: each["text"])["start"]), covered)
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting puts equal windows side by side."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+def _twins(values: Column, leading: Callable[[Column], Column]) -> Column:
+    """The values that share their `leading` part, by which they sort, with another one."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def in_order(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return leading(value).isin(leading(F.get(ordered, at - 1)), leading(F.get(ordered, at + 1)))
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+        return F.filter(ordered, has_twin)
 
-    ordered = F.sort_array(F.transform(windows, lambda window, at: record(window=window, start=at)))
-    all_distinct = F.array_size(F.array_distinct(windows)) == F.array_size(windows)
-    return F.when(all_distinct, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    return let(F.sort_array(values), in_order)
