@@ -26,7 +26,7 @@ from ledgerloom.plans.lineage import checkpoint
 
 
 class _Hashed(NamedTuple):
-    """The table rows of each distinct word with its character n-grams, and those of each text's word pairs."""
+    """The words as hashed, the table rows of each with its character n-grams, and those of each text's pairs."""
 
     words: Words
     subwords: np.ndarray

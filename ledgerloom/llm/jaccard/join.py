@@ -33,6 +33,8 @@ class SimilarPairs(NamedTuple):
 
 
 class _Prepared(NamedTuple):
+    """Each document's representative, the sketches' bucket entries and blocks, and what the blocks hold."""
+
     members: DataFrame
     entries: DataFrame
     placed: DataFrame
@@ -71,6 +73,7 @@ def similar_pairs(
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Connect what the nearest tiles can, then compare only blocks whose buckets still hold different groups."""
     with staging(docs.sparkSession) as store:
         members, entries, _, contents = _prepare(docs, similarity, block_bytes, store)
         nearest = store(tiles.memberships(tiles.nearest_tiles(contents), similarity))

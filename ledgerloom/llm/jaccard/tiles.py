@@ -28,7 +28,7 @@ _MEMBERSHIP = (
 
 
 def block_contents(docs: DataFrame, sketches: DataFrame, placed: Measured) -> DataFrame:
-    """One row per `block`, whose `content` has the sketches and texts of its members. No other text is shuffled."""
+    """One row per `block`, whose `content` has the sketches and texts of its members."""
     member = F.struct("doc_id", "sketch_id", "n_shingles", "sketch").alias("member")
     text = record(doc_id="doc_id", text=F.make_valid_utf8("text").cast("binary")).alias("text")
     members = lookup(sketches.drop("doc_id", "band"), placed, ["sketch_id"]).select(*BLOCK, member)
@@ -66,8 +66,8 @@ def memberships(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each document `src` of each filled tile, the least id `dst` that the tile connects it with.
 
     The right block's documents are compared with each other, and with the left block's if there is one.
-    `label` is the first such document in the tile, where the left block comes first. So whatever is connected
-    with the same documents of an anchor's block gets the same label. `block` is the tile's right one.
+    `label` is the first document of the tile that `src` is connected with. The left block comes first, so all
+    that joins the same documents of an anchor's block gets the same label. `block` is the tile's right one.
     """
 
     def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -100,6 +100,8 @@ def _tiles_in(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[_Tile]:
 
 
 class _Tile:
+    """The documents of some blocks, numbered in their order. The last block is the right one."""
+
     def __init__(self, blocks: list[pa.StructScalar], similarity: Similarity) -> None:
         self._blocks = blocks
         self._similarity = similarity

@@ -41,6 +41,8 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
     `sequence_id`. Its `ids` are little-endian 32-bit numbers. Every row is packed, so a repeated row appears
     twice and a null id stays null. A null or empty text has only the vocabulary's closing id, or else no
     piece. Documents at the same `curve_key` follow each other by id.
+
+    The result reads the encoded documents from a new table in the shared folder, which stays there.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
