@@ -15,7 +15,8 @@ from tests.support.settings import LARGE_CLUSTER, ONE_MACHINE, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", ONE_MACHINE)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", ONE_MACHINE)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
