@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights, into shuffled shards of even size.
 
-Each source's documents are put in a seeded random order, anew for every epoch, and laid end to end until its
-target is reached. That row is cut into blocks of equally many words, `quota_tree` deals the blocks to the
-shards, and each shard is shuffled on its own. All of this works on ids and sizes; texts are joined last.
+Each source's documents are put in a seeded random order, anew for every epoch, and laid end to end as long as
+they fit its target; short ones close the gap that remains. That row is cut into blocks of equally many words,
+`quota_tree` deals the blocks to the shards, and each shard is shuffled on its own. All of this works on ids
+and sizes; texts are joined last.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, or_zero
+from ledgerloom.functions.columns import named, or_zero, record
 from ledgerloom.llm.quota_tree import MAX_BLOCKS, deal_blocks
 from ledgerloom.llm.tables import one_row_per_id
 from ledgerloom.llm.text import word_count
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, running
+from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
 
 # From the names of all sources, in code point order with null last, to their weights.
@@ -87,9 +90,10 @@ class Mix:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide how often each document is taken, and into which shards. The same recipe gives the same mix.
 
-    Documents are taken whole, so a source misses its target by at most half a document. A null `source` is
-    a source like any other. Texts without words are never taken. Rows without an id are left out, and rows
-    that share an id are one document, the greatest by text and source.
+    Documents are taken whole, so a source misses its target by at most half a document, and by half of a
+    short one if it has enough of those to spare. A null `source` is a source like any other. Texts without
+    words are never taken. Rows without an id are left out, and rows that share an id are one document, the
+    greatest by text and source.
     """
     docs = one_row_per_id(docs, "doc_id", ["text", "source"])
     measured = checkpoint(docs.select("doc_id", "source", word_count("text").alias("size")))
@@ -103,7 +107,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     quotas = [math.ceil(target / block_words) for target in targets]
     # The planner would take the dealt blocks to be as few as the subtrees, and broadcast them.
     dealt = deal_blocks(docs.sparkSession, quotas, shards, recipe.seed).hint("merge")
-    drawn = _lay_out(sizes, recipe.seed).withColumn("block", F.expr(f"start DIV {block_words}"))
+    taken = _up_to_targets(checkpoint(_permuted_epochs(sizes, recipe.seed)))
+    drawn = taken.withColumn("block", F.expr(f"start DIV {block_words}"))
     turn = F.xxhash64(F.lit(recipe.seed), "shard", "doc_id", "epoch").alias("turn")
     return Mix(docs, sizes, drawn.join(dealt, ["source_number", "block"]).select("doc_id", "shard", turn), shards)
 
@@ -143,21 +148,41 @@ def _with_targets(measured: DataFrame, sources: list[Row], targets: list[Fractio
     return measured.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
-    """The word at which each taken document starts in its source's row of permuted epochs.
+def _permuted_epochs(sizes: DataFrame, seed: int) -> DataFrame:
+    """The word at which each document would `start` in its source's row of permuted epochs.
 
     An epoch of n documents is summed in sqrt(n) random piles, so no task holds a large source.
     """
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
-    copies = sizes.where("size > 0 AND target > 0").drop("source").withColumn("epoch", F.explode(epochs))
+    copies = sizes.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
     lot = F.xxhash64(F.lit(seed), "epoch", "doc_id")
     permuted = copies.withColumns({"pile": F.pmod(lot, F.ceil(F.sqrt("source_docs"))), "lot": lot})
+    laid_out = _end_to_end(permuted, F.col("pile"), F.col("epoch") * F.col("source_size"))
+    return laid_out.drop("source", "source_size", "source_docs")
+
+
+def _up_to_targets(laid_out: DataFrame) -> DataFrame:
+    """The documents that end within their source's target, followed by the shortest others that come nearer to it.
+
+    The first document that does not fit may be huge, and taking or leaving it would then miss the target widely.
+    What stands in for it is about as long at most, so the preference for short texts does not grow with the source.
+    """
+    fits = F.col("start") + F.col("size") <= F.col("target")
+    comes_nearer = F.col("start") + F.col("size") / 2 <= F.col("target")
+    others = laid_out.where(~fits)
+    gaps = measure(others.groupBy("source_number").agg(F.min("start").alias("start")))
+    offered = lookup(others.drop("start"), gaps, ["source_number"]).where(comes_nearer)
+    short_first = record(magnitude=F.floor(F.log2("size")), pile="pile")
+    return laid_out.where(fits).unionByName(_end_to_end(offered, short_first, F.col("start")).where(comes_nearer))
+
+
+def _end_to_end(copies: DataFrame, pile: Column, origin: Column) -> DataFrame:
+    """Set the `start` of an epoch's documents as they follow each other from `origin` on, pile by pile and by lot."""
     summed = running(
-        permuted,
+        copies,
         keys=["source_number", "epoch"],
-        order=["pile", "lot", "doc_id"],
-        bucket=F.col("pile"),
+        order=[pile, "lot", "doc_id"],
+        bucket=pile,
         before=Running(F.sum, "size", inclusive=False),
     )
-    laid_out = summed.withColumn("start", F.col("epoch") * F.col("source_size") + or_zero("before"))
-    return laid_out.where(F.col("start") + F.col("size") / 2 <= F.col("target"))
+    return summed.withColumn("start", origin + or_zero("before")).drop("before")

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.mixing import Recipe, capped_targets, named_weights, plan_mix, repeating_weights
@@ -78,6 +79,16 @@ def test_the_query_meets_every_target_within_half_a_document(spark, sample_dir):
             assert row["taken"] in (0, size, 2 * size)
 
 
+def test_short_documents_close_the_gap_that_a_huge_one_leaves(spark):
+    sizes = [3000, *[10] * 200]
+    rows = [(1000 * number + at, "a " * size, f"s{number}") for number in range(4) for at, size in enumerate(sizes)]
+
+    mix = plan_mix(sourced(spark, rows), Recipe(repeating_weights(1), scale=0.375, min_shards=4))
+
+    taken = mix.report().groupBy("source", "target").agg(F.sum("taken"), F.max("copies")).drop("source")
+    assert taken.collect() == [(1875, 1880, 1)] * 4
+
+
 def test_shards_are_even_mixed_and_the_same_in_a_rerun(spark, large_cluster):
     docs = cluttered(sourced(spark, [(at, "a b c", "ab"[at % 3 > 0]) for at in range(900)]), "shard", "turn")
     recipe = Recipe(named_weights({"a": 1, "b": 1}), scale=1, max_epochs=2, min_shards=4)
