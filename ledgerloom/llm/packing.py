@@ -3,6 +3,9 @@
 Documents are range-sorted by their position on a Hilbert curve and laid end to end, and this one stream is
 cut every `capacity` tokens. Only the very last sequence needs padding, and the result does not depend on how
 the input is partitioned. Texts are encoded once, and only keys and lengths take part in the sort.
+
+A mix repeats documents, and a model that finds a text twice in one context learns to copy it. So the stream
+runs along the curve in laps, and each repeat of a row waits for the next lap.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from ledgerloom.llm.tasks import Columns, bounded, map_batches, map_texts
 from ledgerloom.llm.tokenizer import Vocabulary
 from ledgerloom.llm.words import Words
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.running import Running, running_in_slices
+from ledgerloom.operators.running import Running, number_bucket, running, running_in_slices
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import scratch_folder
 
 ID_TYPE = np.dtype("<u4")
 
+_PLACE = ("curve_key", "doc_id", "content")
 _PIECE = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, "
     "curve_key BIGINT, ids BINARY"
@@ -39,17 +43,18 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
 
     A piece holds `length` of its document's `doc_tokens` ids, from `start` on, and lies at `offset` in
     `sequence_id`. Its `ids` are little-endian 32-bit numbers. Every row is packed, so a repeated row appears
-    twice and a null id stays null. A null or empty text has only the vocabulary's closing id, or else no
-    piece. Documents at the same `curve_key` follow each other by id.
+    again on the next lap and a null id stays null. A null or empty text has only the vocabulary's closing id,
+    or else no piece. Documents at the same `curve_key` follow each other by id.
 
     The result reads the encoded documents from a new table in the shared folder, which stays there.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     encoded = written(_encode(docs, vocabulary), scratch_folder(docs.sparkSession, "tokens"))
-    order = ["curve_key", "doc_id", "content", "row"]
     along_curve = running_in_slices(
-        encoded.select(*order, "doc_tokens"), order=order, position=Running(F.sum, "doc_tokens", inclusive=False)
+        _with_laps(encoded.select(*_PLACE, "row", "doc_tokens")),
+        order=["lap", *_PLACE, "row"],
+        position=Running(F.sum, "doc_tokens", inclusive=False),
     )
     placed = lookup(encoded, measure(along_curve.select("row", or_zero("position").alias("position"))), ["row"])
     id_type = vocabulary.id_type
@@ -61,11 +66,15 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to `capacity`, its `n_tokens`, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence: its `ids`, its `n_tokens`, and its pieces' `doc_ids` and `offsets`.
+
+    The ids are padded to `capacity` unless their number is a power of two, which can be trained on as it is.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(*named(n_tokens=F.sum("length"), pieces=in_order))
     content = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(content, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
+    padded = F.rpad(content, width * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     return sequences.select(
         "sequence_id", "n_tokens", *named(doc_ids="pieces.doc_id", offsets="pieces.offset", ids=padded)
     )
@@ -85,6 +94,13 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.where("doc_tokens > 0").withColumns(tie_breakers)
 
 
+def _with_laps(keys: DataFrame) -> DataFrame:
+    """Number the occurrences of each row, as its `lap`. A table without repeats is not sorted for that."""
+    if not keys.groupBy(*_PLACE).count().where("count > 1").count():
+        return keys.withColumn("lap", F.lit(1))
+    return running(keys, keys=_PLACE, order=["row"], bucket=number_bucket("row"), lap=Running(F.sum, F.lit(1)))
+
+
 def _cut(docs: pa.RecordBatch, id_type: np.dtype, capacity: int) -> Columns:
     """Cut documents, each at its `position` in the stream, where sequences end."""
     ids, offsets = ragged.from_binary(docs["ids"], id_type)

@@ -63,16 +63,32 @@ def test_odd_and_repeated_rows_are_packed_alike_under_any_partitioning(spark, la
     assert pieces == in_stream_order(pack_pieces(docs.repartition(5), vocabulary, 64), 64)
 
 
+def test_repeats_of_a_row_wait_for_the_next_lap(spark):
+    rows = [(doc_id, prose(doc_id, 3)) for doc_id in range(30)]
+
+    pieces = pack_pieces(documents(spark, rows + rows[:20] + rows[:10]), queries.training_vocabulary(), 64)
+
+    order = [piece.doc_id for piece in in_stream_order(pieces, 64) if piece.start == 0]
+    assert sorted(order[:30]) == list(range(30))
+    assert order[30:] == [doc_id for repeated in (20, 10) for doc_id in order[:30] if doc_id < repeated]
+
+
+def assembled(spark, capacity):
+    pieces = pack_pieces(documents(spark, [(2, "a b"), (1, "a b")]), queries.training_vocabulary(), capacity)
+    sequences = sorted(assemble_sequences(pieces, capacity, pad_id=9).collect())
+    return [(*row[:4], np.frombuffer(row.ids, ID_TYPE).tolist()) for row in sequences]
+
+
 def test_sequences_hold_their_pieces_and_then_padding(spark):
-    pieces = pack_pieces(documents(spark, [(2, "a b"), (1, "a b")]), queries.training_vocabulary(), 4)
+    a, b, end = plain_ids("a b")
 
-    sequences = sorted(assemble_sequences(pieces, 4, pad_id=9).collect())
+    assert assembled(spark, 8) == [(0, 6, [1, 2], [0, 3], [a, b, end, a, b, end, 9, 9])]
 
+
+def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
     a, b, end = plain_ids("a b")
-    assert [(*row[:4], np.frombuffer(row.ids, ID_TYPE).tolist()) for row in sequences] == [
-        (0, 4, [1, 2], [0, 3], [a, b, end, a]),
-        (1, 2, [2], [0], [b, end, 9, 9]),
-    ]
+
+    assert assembled(spark, 4) == [(0, 4, [1, 2], [0, 3], [a, b, end, a]), (1, 2, [2], [0], [b, end])]
 
 
 def test_no_documents_give_no_pieces(spark):
