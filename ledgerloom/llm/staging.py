@@ -28,6 +28,16 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def written_once(spark: SparkSession, compute: Callable[[], DataFrame], folder: str, name: str) -> DataFrame:
+    """The table `name` inside `folder`, computed only if it is not there yet. It gets its name once it is whole."""
+    storage = Files(spark)
+    if not storage.exists(f"{folder}/{name}"):
+        with storage.temporary_folder(folder, "_draft") as draft:
+            compute().write.options(**_ROW_GROUPS).parquet(f"{draft}/{name}")
+            storage.move_folder(f"{draft}/{name}", f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Store]:
     """A function that stores tables until the block ends. Checkpoint whatever has to outlive it.
