@@ -1,11 +1,14 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of `documents`. Cheap filters come first, so that the joins see fewer rows.
+last return the columns of `documents`, and carry other columns along whatever their names. All take texts of
+any length whole, and give no rows for an empty table. Cheap filters come first, so that the joins see fewer rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.exact_dedup import drop_exact_copies
@@ -15,34 +18,51 @@ from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.quality_rules import keep_passing
 from ledgerloom.llm.queries import MIX, SEQUENCE_TOKENS, piece_checksums, training_vocabulary
-from ledgerloom.llm.staging import written
+from ledgerloom.llm.staging import written_once
 from ledgerloom.llm.tables import DOCUMENTS
 from ledgerloom.llm.text import ascii_lower
 from ledgerloom.plans.lineage import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule."""
+    """Drop the documents that fail a quality rule.
+
+    Null and empty texts are too short. Each row is judged alone, so repeated rows and null ids may stay.
+    """
     return keep_passing(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep that with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep that with the largest id.
+
+    A null text equals an empty one. Rows without an id go, and of rows that share one the greatest text counts.
+    """
     return drop_exact_copies(docs, ascii_lower("text"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing four fifths of their five-word shingles, keep that with the least id."""
+    """Of documents connected by sharing four fifths of their five-word shingles, keep that with the least id.
+
+    Null and wordless texts resemble nothing and stay. Null and shared ids are treated as in the stage before.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their target weights, in shuffled shards. A document drawn twice is two equal rows."""
+    """Draw the sources to their target weights, in shuffled shards. A document drawn twice is two equal rows.
+
+    A null source is mixed like any other. Null and wordless texts and rows without an id are never drawn, and
+    rows that share an id are one document.
+    """
     return plan_mix(docs, MIX).rows()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and return the pieces of the training sequences with their token ids."""
+    """Encode every row, and return the pieces of the training sequences with their token ids.
+
+    A null or empty text is just the closing id, and a null id stays null. Repeats of a row are packed after
+    all first occurrences, so that they do not follow each other in one context.
+    """
     return piece_checksums(pack_pieces(docs, training_vocabulary(), SEQUENCE_TOKENS), "ids")
 
 
@@ -55,15 +75,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, keeping each result as Parquet in the shared folder.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, keeping each result as Parquet under its stage's name.
 
-    Null and empty texts fail the first stage. The second leaves out rows without an id and makes one document
-    of rows that share one. A null source is mixed like any other, other columns are carried along whatever
-    their names, and an empty table gives no pieces.
+    The results lie in `output`, by default a new place in the shared folder. A run into the `output` of an
+    earlier one goes on after the last stage that it finished, so name a new folder for other documents.
     """
-    folder = scratch_folder(spark, "corpus")
+    folder = output or scratch_folder(spark, "corpus")
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = written_once(spark, partial(stage, spark, docs, sf_dir), folder, name)
     return docs
