@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerloom.llm.staging import written
 from ledgerloom.llm.tables import DOCUMENTS
@@ -37,6 +40,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert packed == expected
 
 
+def test_a_second_run_goes_on_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("last")
+        return docs if calls.count("last") > 1 else docs.where(F.raise_error("made-up outage").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("last", fail_once)])
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["even"]
+
+    resumed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+
+    assert calls == ["even", "last", "last"]
+    assert resumed.count() == sum(doc["doc_id"] % 2 == 0 for doc in stored(sample_dir, "documents"))
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     table(spark, DOCUMENTS.schema, []).write.parquet(DOCUMENTS.path(str(tmp_path)))
 
