@@ -8,14 +8,15 @@ of labelled documents. Scoring reads every whole text and shuffles nothing.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named
@@ -23,6 +24,7 @@ from ledgerloom.llm import ragged
 from ledgerloom.llm.tasks import Columns, map_texts
 from ledgerloom.llm.words import Words, window_hashes
 from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.sources.files import Files
 
 
 class _Hashed(NamedTuple):
@@ -111,6 +113,25 @@ class Classifier:
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        """The model that `save` stored at a path."""
+        content = Files(spark).read_small(path)
+        if content is None:
+            raise FileNotFoundError(path)
+        with np.load(io.BytesIO(content)) as arrays:
+            features = Features(arrays["bits"].item(), tuple(arrays["char_grams"].tolist()))
+            return cls(features, arrays["embeddings"], arrays["output"], arrays["bias"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new file of numpy arrays, so that later corpora are scored alike."""
+        storage, content = Files(spark), io.BytesIO()
+        if storage.exists(path):
+            raise FileExistsError(path)
+        weights = {"embeddings": self.embeddings, "output": self.output, "bias": self.bias}
+        np.savez_compressed(content, **asdict(self.features), **weights)
+        storage.write_small(storage.qualified(path), content.getvalue())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row's `doc_id` and its `probabilities` by class, from the text alone.
 
