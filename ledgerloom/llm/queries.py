@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import joined, named
 from ledgerloom.llm import classifier, quality_rules
+from ledgerloom.llm.collocations import mine_collocations
 from ledgerloom.llm.exact_dedup import exact_groups
 from ledgerloom.llm.jaccard.join import near_duplicate_groups
 from ledgerloom.llm.jaccard.sketches import Similarity
 from ledgerloom.llm.licenses.catalog import BASE_NOTICES
 from ledgerloom.llm.licenses.scan import scan_licenses
+from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.mixing import Recipe, plan_mix, repeating_weights
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.tables import DOCUMENTS, LABELS, PAGES, one_row_per_id
@@ -115,3 +117,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, text = DOCUMENTS.read(spark, data_dir), ascii_lower("text")
     digests = one_row_per_id(docs, "doc_id", ["text"]).select("doc_id", F.sha2(text, 256).alias("text_sha256"))
     return exact_groups(docs, text).join(digests, "doc_id")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of two or three words that hold together best in each language."""
+    return mine_collocations(DOCUMENTS.read(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because three or more share them, with a digest of the text that stays."""
+    cleaned = remove_repeated_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -11,6 +11,7 @@ from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT", ("doc_id",))
+EMBEDDINGS = Table("embeddings", "vec_id BIGINT, embedding ARRAY<FLOAT>, label BIGINT", ("vec_id",))
 LABELS = Table("labels", "doc_id BIGINT, quality BIGINT, toxic BIGINT", ("doc_id",))
 PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING", ("page_id",))
 
@@ -18,6 +19,7 @@ PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING", ("page_id",))
 def one_row_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by `order`.
 
+    If that leaves a tie, the greatest row as JSON text wins, so the choice never depends on the order of reading.
     Shared ids are found from the id column alone, so a table without any is not shuffled.
     """
     identified = rows.where(F.isnotnull(key))
@@ -25,7 +27,8 @@ def one_row_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     if not shared.row_count:
         return identified
     rivals = identified.join(shared.join_side(), key, "left_semi")
-    greatest = rivals.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("row")).select("row.*")
+    whole = F.struct("*")
+    greatest = rivals.groupBy(key).agg(F.max_by(whole, F.struct(*order, F.to_json(whole))).alias("row")).select("row.*")
     return greatest.unionByName(identified.join(shared.join_side(), key, "left_anti"))
 
 
