@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.broadcast import measure
+from ledgerloom.sources.files import literal_path
 from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.tables import BLOB_FEED, BLOCK_FEED
 
@@ -21,12 +21,12 @@ def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def arrivals(deliveries: DataFrame) -> DataFrame:
-    """The `height` and `file` of each delivery.
+    """The `height`, `received_at` and `file` of each delivery.
 
     Streams of blocks carry only this and then read the files themselves. Each table can so prune the nested
     columns for itself, and no micro-batch has to be cached.
     """
-    return deliveries.select("height", F.col("_metadata.file_path").alias("file"))
+    return deliveries.select("height", "received_at", F.col("_metadata.file_path").alias("file"))
 
 
 def landed_files(arrived: DataFrame) -> dict[str, HeightRange]:
@@ -37,7 +37,7 @@ def landed_files(arrived: DataFrame) -> dict[str, HeightRange]:
 
 def blocks_in_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     """The blocks in at least one file, each once. The names are taken literally, not as patterns."""
-    return distinct_blocks(read_deliveries(spark, *(re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files)))
+    return distinct_blocks(read_deliveries(spark, *map(literal_path, files)))
 
 
 def distinct_blocks(deliveries: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What Hadoop calls the property of an object store that a written file appears whole when it is closed.
@@ -27,6 +30,11 @@ class TemporaryFolder:
         self.remove()
 
 
+def literal_path(path: str) -> str:
+    """The pattern for Spark's readers that matches only this very path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _is_local(system: JavaObject) -> bool:
     return system.getUri().getScheme() == "file"
 
@@ -62,22 +70,39 @@ class Files:
         system, resolved = self._resolve(path)
         return system.makeQualified(resolved).toString()
 
+    def unmounted(self, path: str) -> str:
+        """Like `qualified`, but on the file system behind any mount table. The path's end may be a pattern."""
+        system, existing = self._resolve(self.qualified(path))
+        rest = []
+        while not system.exists(existing):
+            rest.insert(0, existing.getName())
+            existing = existing.getParent()
+        return "/".join([system.resolvePath(existing).toString().rstrip("/"), *rest])
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names inside a folder that match a pattern; none if the folder is missing."""
         system, resolved = self._resolve(folder)
         entries = system.listStatus(resolved, self._hadoop.GlobFilter(pattern)) if system.exists(resolved) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files inside a folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
+
+    @contextmanager
+    def opened(self, path: str) -> Iterator[JavaObject]:
+        """A Java stream of a file's bytes."""
+        system, resolved = self._resolve(path)
+        with closing(system.open(resolved)) as stream:
+            yield stream
+
     def read_small(self, path: str) -> bytes | None:
         """The content of a small file, or None if it is missing."""
-        system, resolved = self._resolve(path)
-        if not system.exists(resolved):
+        if not self.exists(path):
             return None
-        stream = system.open(resolved)
-        try:
+        with self.opened(path) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_small(self, path: str, content: bytes) -> None:
         """Put a small file in place, so that no reader finds it half written or missing."""
@@ -85,14 +110,30 @@ class Files:
         folder, _, name = path.rpartition("/")
         directly = system.hasPathCapability(resolved, _APPEARS_ON_CLOSE)
         draft = path if directly else f"{folder}/_{name}.{uuid.uuid4().hex}"
-        stream = system.create(self._path(draft))
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
+        self._write(draft, content)
         if not directly:
             self.put(draft, path)
 
+    def _write(self, path: str, content: bytes) -> None:
+        system, resolved = self._resolve(path)
+        with closing(system.create(resolved)) as stream:
+            stream.write(bytearray(content))
+
+    def claim(self, path: str) -> bool:
+        """Make an empty file, unless there is one. Of several processes that try at once, only one succeeds."""
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved.getParent())
+        if _is_local(system):
+            # Hadoop would first look for a local file and then make it, in two steps.
+            return system.pathToFile(resolved).createNewFile()
+        try:
+            system.create(resolved, False).close()
+        except Py4JJavaError:
+            if system.exists(resolved):
+                return False
+            raise
+        return True
+
     def put(self, draft: str, target: str) -> None:
         """Give a finished file its final name, taking the place of an earlier version of it."""
         system, source = self._resolve(draft)

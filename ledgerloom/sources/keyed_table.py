@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.grouping import greatest_by
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import conform, no_rows
 
-# A bucket with this many versions is rewritten as one.
+# Once a bucket has this many versions, its newest ones are rewritten as one.
 COMPACT_AT = 8
 
 
@@ -35,37 +36,44 @@ class KeyedTable:
     the first, which is hashed into as many buckets as the session had shuffle partitions at the first write.
 
     An update writes only its own rows, sorted by key. It counts once `_current.json` lists its folder, so a
-    failed one leaves the table as it was, and repeating one is harmless.
+    failed one leaves the table as it was, and repeating one is harmless. Small versions are compacted among
+    themselves; a large one is rewritten only when the newer ones together have grown as large.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], bucket: Column | str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        bucket: Column | str | None = None,
+        storage: Files | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
         self._bucket = key[0] if bucket is None else bucket
-        self._files = Files(spark)
+        self._files = storage or Files(spark)
 
     def read(self, buckets: Container[int] | None = None) -> DataFrame:
         """The current row of every key, or only of those in some buckets. No other bucket is opened."""
-        return self._current_rows(buckets, lambda rows: rows)
+        return self._newest_rows(self._versions(buckets))
 
     def matching(self, keys: Measured, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of `keys` on the key, or on a part of it that gives the bucket."""
         buckets = {row[0] for row in keys.rows.select(self._bucket_number(self._listing())).distinct().collect()}
-        return self._current_rows(buckets, lambda rows: rows.join(keys.join_side(), on or self.key, "left_semi"))
+        wanted = keys.join_side()
+        return self._newest_rows(self._versions(buckets), lambda rows: rows.join(wanted, on or self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame, live: Column | None = None) -> set[int]:
         """Insert or replace rows, of which each key has at most one, and return their buckets.
 
-        Rows that are not `live` only mark a key as gone, and are left out when their bucket is compacted.
+        Rows that are not `live` only mark a key as gone, and are left out when their whole bucket is compacted.
         """
         listing, touched = self._write(self._listing(), rows)
-        if crowded := {bucket for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT}:
-            others = {bucket: names for bucket, names in listing.folders.items() if int(bucket) not in crowded}
-            self._write(listing._replace(folders=others), self.read(crowded).where("true" if live is None else live))
+        if crowded := [str(bucket) for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT]:
+            self._compact(listing, crowded, F.lit(True) if live is None else live)
         return touched
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()) -> None:
@@ -116,13 +124,33 @@ class KeyedTable:
         self._files.write_small(f"{self.folder}/_current.json", json.dumps(committed._asdict()).encode())
         return committed, set(map(int, grown))
 
-    def _current_rows(self, buckets: Container[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _compact(self, listing: _Listing, buckets: Sequence[str], live: Column) -> None:
+        """Rewrite each bucket's versions from the oldest that is no larger than those after it, and at least two."""
+
+        def untouched(bucket: str) -> list[str]:
+            names = listing.folders[bucket]
+            sizes = [self._files.size(f"{self.folder}/{name}/bucket={bucket}") for name in names]
+            outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+            return names[: next(outgrown, -2)]
+
+        kept = dict(zip(buckets, for_each(self.spark, untouched, buckets)))
+        merged = self._newest_rows({bucket: listing.folders[bucket][len(names) :] for bucket, names in kept.items()})
+        hides_older = self._bucket_number(listing).isin([int(bucket) for bucket, names in kept.items() if names])
+        others = {bucket: names for bucket, names in (listing.folders | kept).items() if names}
+        self._write(listing._replace(folders=others), merged.where(live | hides_older))
+
+    def _versions(self, buckets: Container[int] | None) -> dict[str, list[str]]:
+        listed = self._listing().folders
+        return {bucket: names for bucket, names in listed.items() if buckets is None or int(bucket) in buckets}
+
+    def _newest_rows(
+        self, versions: Mapping[str, list[str]], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """Buckets with one version are only scanned; in the others each key's newest row is picked."""
         single, versioned = [], []
-        for bucket, names in self._listing().folders.items():
-            if buckets is None or int(bucket) in buckets:
-                paths = single if len(names) == 1 else versioned
-                paths += [f"{self.folder}/{name}/bucket={bucket}" for name in names]
+        for bucket, names in versions.items():
+            paths = single if len(names) == 1 else versioned
+            paths += [f"{self.folder}/{name}/bucket={bucket}" for name in names]
         rows = no_rows(self.spark, self.schema)
         if single:
             rows = rows.unionByName(narrow(self.spark.read.schema(self.schema).parquet(*single)))
