@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,9 @@ def newest_by_key(history: History, limit: int = MAX_PAGE_SIZE) -> DataFrame:
 
     Each task passes on only its own newest rows of a value, so no task has to sort all rows of the base asset.
     """
-    uses = stored_uses(history.stored("inputs"))
-    receipts = index_entries(history.stored("receipts"), "receipts", PLACES["receipts"], RECEIPT_FIELDS, "block_time")
-    predicates = index_entries(uses, "predicate_uses", PLACES["inputs"], PREDICATE_FIELDS, "block_time")
-    entries = checkpoint(receipts.union(predicates).distinct())
+    receipts = _entries(history.stored("receipts"), "receipts", PLACES["receipts"], RECEIPT_FIELDS)
+    predicates = _entries(stored_uses(history.stored("inputs")), "predicate_uses", PLACES["inputs"], PREDICATE_FIELDS)
+    entries = checkpoint(receipts.union(predicates))
 
     newest_first = Window.partitionBy(*INDEX_KEY).orderBy(*map(F.desc, (*PLACE, "row_id")))
     newest = entries.withColumn("page_position", F.row_number().over(newest_first))
@@ -33,3 +34,9 @@ def newest_by_key(history: History, limit: int = MAX_PAGE_SIZE) -> DataFrame:
     found = (F.col("row_id").alias("tx_id"), cursor(*PLACE).alias("cursor"), "block_time")
     counted = lookup(newest.where(F.col("page_position") <= limit), counts, INDEX_KEY)
     return counted.select(*INDEX_KEY, "page_position", *found, "match_count")
+
+
+def _entries(rows: DataFrame, entity: str, place: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Copies are dropped before each row becomes several entries."""
+    indexed = rows.select("tx_id", *place, *fields, "block_time").dropna("all", subset=list(fields)).distinct()
+    return index_entries(indexed, entity, place, fields, "block_time")

@@ -2,8 +2,8 @@
 
 Busy keys are asked for most, so that join would multiply two large groups, and sorting all rows of a busy key
 to return a hundred would waste most of the work. So rows are first counted per key and bucket of heights.
-Only the buckets that some page reaches are ranked, each request finds the rank at its cursor, and pages are
-fetched by rank.
+Only the buckets that some page reaches are read again and ranked, each request finds the rank at its cursor,
+and pages are fetched by rank.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.sources.heights import HeightSet
 
 # A row's place in the chain. A place of two numbers has no `minor`.
 PLACE = ("height", "major", "minor")
@@ -26,6 +27,9 @@ PLACE = ("height", "major", "minor")
 # A bucket spans 2^10 heights, so a key has at most 2^22 of them.
 BUCKET_BITS = 10
 
+# The scan is told the first and last wanted bucket in each group of 2^6, so of 2^16 groups at most.
+_GROUP_BITS = 6
+
 _BUCKET = ("key_id", "bucket")
 
 
@@ -84,7 +88,9 @@ class Pager:
             .withColumn("reach", F.max(F.col("through") + F.col("needed")).over(upwards))
         )
         wanted = measure(swept.where("through - rows < reach").select(*_BUCKET))
-        return lookup(self._entries, wanted, _BUCKET, "left_semi")
+        spans = wanted.rows.groupBy(F.shiftright("bucket", _GROUP_BITS)).agg(F.min("bucket"), F.max("bucket") + 1)
+        heights = HeightSet((first << BUCKET_BITS, (end << BUCKET_BITS) - 1) for _, first, end in spans.collect())
+        return lookup(self._entries.where(heights.may_hold("height")), wanted, _BUCKET, "left_semi")
 
     def _ranked(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The entries, each once and with its rank, and each request with the rank at its start."""

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from bisect import bisect_right
+from collections.abc import Iterable
+from functools import reduce
+from heapq import nlargest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +30,47 @@ class HeightRange(NamedTuple):
         return HeightRange(self.first + quarter, self.last - quarter)
 
 
+class HeightSet:
+    """The heights of some ranges, which may overlap and come in any order, as ascending `runs` with gaps between."""
+
+    def __init__(self, ranges: Iterable[tuple[int, int]]) -> None:
+        self.runs: list[HeightRange] = []
+        for first, last in sorted(ranges):
+            if self.runs and first <= self.runs[-1].last + 1:
+                self.runs[-1] = self.runs[-1]._replace(last=max(last, self.runs[-1].last))
+            elif first <= last:
+                self.runs.append(HeightRange(first, last))
+
+    @property
+    def span(self) -> HeightRange:
+        """The range from the lowest to the highest height; of size 0 if there is none."""
+        return HeightRange(self.runs[0].first, self.runs[-1].last) if self.runs else HeightRange(0, -1)
+
+    def overlaps(self, heights: HeightRange) -> bool:
+        """Whether any height of a range is in the set."""
+        before = bisect_right(self.runs, heights.last, key=lambda run: run.first)
+        return before > 0 and self.runs[before - 1].last >= heights.first
+
+    def without(self, other: HeightSet) -> HeightSet:
+        """The heights that the other set lacks."""
+        left = []
+        for first, last in self.runs:
+            for taken in other.runs:
+                if taken.first <= last and taken.last >= first:
+                    left.append((first, taken.first - 1))
+                    first = taken.last + 1
+            left.append((first, last))
+        return HeightSet(left)
+
+    def may_hold(self, height: str, most_runs: int = 32) -> Column:
+        """A filter for a scan that lets all these heights pass. To keep it short, only the widest gaps are left out."""
+        runs = self.runs
+        cuts = sorted(nlargest(most_runs - 1, range(1, len(runs)), key=lambda at: runs[at].first - runs[at - 1].last))
+        stretches = zip([0, *cuts], [*cuts, len(runs)]) if runs else ()
+        inside = (F.col(height).between(runs[first].first, runs[end - 1].last) for first, end in stretches)
+        return reduce(operator.or_, inside, F.lit(False))
+
+
 def height_span(rows: DataFrame, height: str = "height") -> HeightRange:
     """The range from the rows' lowest to their highest height; without rows, one of size 0."""
     lowest, highest = rows.agg(F.min(height), F.max(height)).first()

@@ -9,30 +9,17 @@ import pytest
 
 from ledgerloom.analytics import queries as analytics
 from ledgerloom.lake import row_queries
+from ledgerloom.lookups import queries as lookups
 from ledgerloom.lookups.find import find
+from ledgerloom.lookups.paging import Pager
 from ledgerloom.plans.lineage import shared_folder
 from ledgerloom.relational import queries as relational
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import BLOCK_FEED
 from tests.support.awkward import FEED_HEIGHTS
-from tests.support.rows import stored
-from tests.support.settings import settings
-
-
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(rows):
-        unabridged = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "999"}
-        with settings(spark, unabridged):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-def shuffles(plan):
-    return len(re.findall(r"\bExchange ", plan))
+from tests.support.plans import plan_of, shuffles
+from tests.support.rows import at, stored
 
 
 @pytest.mark.parametrize(
@@ -46,21 +33,21 @@ def shuffles(plan):
         (relational.relational_messages, "transactions"),
     ],
 )
-def test_flattening_neither_shuffles_blocks_nor_reads_unused_fields(spark, sample_dir, plan_of, query, unread):
+def test_flattening_neither_shuffles_blocks_nor_reads_unused_fields(spark, sample_dir, query, unread):
     plan = plan_of(query(spark, sample_dir))
 
     assert shuffles(plan) == 0
     assert unread not in re.search("ReadSchema: .*", plan)[0]
 
 
-def test_too_many_redeliveries_to_broadcast_are_removed_by_a_shuffle(spark, awkward_dir, large_cluster, plan_of):
+def test_too_many_redeliveries_to_broadcast_are_removed_by_a_shuffle(spark, awkward_dir, large_cluster):
     blocks = distinct_blocks(read_deliveries(spark, BLOCK_FEED.path(awkward_dir)))
 
     assert "Broadcast" not in plan_of(blocks)
     assert sorted(row.height for row in blocks.select("height").collect()) == FEED_HEIGHTS
 
 
-def test_a_lookup_filters_in_the_scan_and_does_not_sort_the_table(spark, sample_dir, plan_of):
+def test_a_lookup_filters_in_the_scan_and_does_not_sort_the_table(spark, sample_dir):
     plan = plan_of(find(History.read(spark, sample_dir), "receipts", after="5-0-0", limit=10, sub_id="0x01"))
 
     assert "EqualTo(sub_id,0x01)" in plan
@@ -68,15 +55,29 @@ def test_a_lookup_filters_in_the_scan_and_does_not_sort_the_table(spark, sample_
     assert "TakeOrderedAndProject" in plan
 
 
-def test_top_holders_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
+def test_paging_reads_only_the_heights_of_its_pages_again(spark, folder_of, monkeypatch):
+    receipts = [stored(n << 20, tx_id=f"0x{n}", receipt_index=0, type="log", sub_id="0x01") for n in range(1, 9)]
+    request = {"api_role": "ADMIN", "entity": "receipts", "field_name": "sub_id", "field_value": "0x01"}
+    request |= {"request_id": 1, "after_cursor": f"{(3 << 20) - 1}-0-0", "page_size": 1, "requested_at": at(0)}
+    plans, ranked = [], Pager._ranked
+    monkeypatch.setattr(Pager, "_ranked", lambda pager, rows: plans.append(plan_of(rows)) or ranked(pager, rows))
+
+    pages = lookups.entity_pages(spark, folder_of(hist_receipts=receipts, lookup_requests=[request]))
+
+    assert [row.tx_id for row in pages.collect()] == ["0x3"]
+    (scan,) = re.findall("FileScan .*hist_receipts.*", plans[0])
+    assert f"GreaterThanOrEqual(block_height,{3 << 20}), LessThanOrEqual(block_height,{(3 << 20) + 1023})" in scan
+
+
+def test_top_holders_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(analytics.top_holders(spark, sample_dir)))
 
 
-def test_call_traces_shuffle_once_after_dropping_copies(spark, sample_dir, plan_of):
+def test_call_traces_shuffle_once_after_dropping_copies(spark, sample_dir):
     assert shuffles(plan_of(analytics.call_traces(spark, sample_dir))) == 2
 
 
-def test_a_huge_transaction_does_not_change_how_the_others_are_traced(spark, folder_of, plan_of):
+def test_a_huge_transaction_does_not_change_how_the_others_are_traced(spark, folder_of):
     calls = [stored(tx_id=tx_id, receipt_index=index, type="call") for tx_id, index in (("small", 0), ("huge", 2**20))]
 
     plan = plan_of(analytics.call_traces(spark, folder_of(hist_receipts=calls)))
