@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from ledgerloom.sources.heights import HeightRange
 BATCH_SIZE = 3600
 RANGE_COLUMNS = ("range_start", "range_end")
 
+# Jobs that handle ranges one by one take this many at a time.
+RANGES_AT_ONCE = 4096
+
 # How a range is spelled as a name. Both heights are inclusive and zero-padded, so that names sort like heights.
 NAME_FORMAT = "%010d-%010d"
 NAME_PATTERN = "([0-9]{10})-([0-9]{10})"
@@ -33,6 +36,20 @@ def parse_ranges(names: Iterable[str]) -> list[HeightRange]:
     return [HeightRange(int(match[1]), int(match[2])) for match in found if match]
 
 
+def range_groups(ranges: DataFrame, pieces: int = 1) -> Iterator[list[HeightRange]]:
+    """A table of ranges that do not overlap, in ascending lists of bounded length. Each list reads the table anew.
+
+    The lists are shorter if each range is expected to fall into several `pieces`.
+    """
+    length = ceil_div(RANGES_AT_ONCE, pieces)
+    remaining = ranges = ranges.select(*RANGE_COLUMNS)
+    while group := [HeightRange(*heights) for heights in remaining.orderBy("range_start").take(length)]:
+        yield group
+        if len(group) < length:
+            return
+        remaining = ranges.where(F.col("range_start") > group[-1].first)
+
+
 @dataclass(frozen=True)
 class RangeGrid:
     """Ranges of `width` heights that follow each other from `first`. With `last`, the final one ends there."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero, recode, record
 from ledgerloom.lake.export import ranged_rows
-from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
+from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid, range_groups
 from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Drafts, Lake
@@ -19,7 +19,7 @@ from ledgerloom.operators.halving import final_pieces, halving_tree
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import Running, number_bucket, row_numbers, running
 from ledgerloom.plans.broadcast import measure
-from ledgerloom.plans.lineage import checkpoint_measured
+from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, usual_file_bytes
 from ledgerloom.sources.heights import HeightRange
@@ -27,6 +27,9 @@ from ledgerloom.sources.heights import HeightRange
 # Estimated bytes of a row's fixed-size columns. Its one unbounded column is counted on top.
 ROW_BYTES = {"blocks": 300, "transactions": 200, "receipts": 100}
 
+# How many files a range is expected to be halved into, when deciding how many ranges to take at once.
+_PIECES_PER_RANGE = 16
+
 
 def block_weights(blocks: DataFrame) -> DataFrame:
     """Per `height`, the rows (`TABLE_rows`) and estimated bytes (`TABLE_bytes`) that it adds to each table."""
@@ -54,34 +57,30 @@ def export_by_estimated_size(
 
     `limit_for` gives a table's limit from its estimated total. Each table is cut on its own, and a single
     block is never cut. Returns one row per table and piece; `oversize` marks blocks that pass the limit.
+    Pieces are written and published in groups of bounded number, from the lowest heights up.
     """
     weights, totals = checkpoint_measured(
         block_weights(blocks), **{table: or_zero(F.sum(f"{table}_bytes")) for table in TABLES}, count=F.count("*")
     )
     limit = recode("table_name", {table: limit_for(totals[table]) for table in TABLES})
-    # Every piece is published by its name. Those without rows leave no draft, so their names are noted here.
-    bare = F.when(F.col("row_count") == 0, F.array("first_height", "last_height"))
-    pieces, noted = checkpoint_measured(
-        _pieces(weights, totals["count"], limit),
-        **{table: F.collect_list(F.when(F.col("table_name") == table, bare)) for table in TABLES},
-    )
-    without_rows = {table: [HeightRange(*heights) for heights in noted[table]] for table in TABLES}
+    pieces = checkpoint(_pieces(weights, totals["count"], limit))
     ranges = measure(_range_of_each_height(weights, pieces))
-    rows = lake_rows(blocks)
 
-    with lake.staging() as staging:
-
-        def draft(table: str) -> Drafts:
-            own = F.col("table_name") == table
-            height = TABLES[table].height
-            own_ranges = ranges.rows.where(own).select(F.col("height").alias(height), "range_start", "range_end")
-            ranged = lookup(rows[table], ranges.narrowed(own_ranges), [height])
-            return lake.covering(table, lake.draft(table, ranged, staging), without_rows[table], staging)
+    def export(table: str) -> None:
+        own, height = F.col("table_name") == table, TABLES[table].height
+        for group in range_groups(pieces.where(own).select("first_height", "last_height").toDF(*RANGE_COLUMNS)):
+            own_ranges = _within(ranges.rows.where(own), group).select(F.col("height").alias(height), *RANGE_COLUMNS)
+            ranged = lookup(lake_rows(_within(blocks, group))[table], ranges.narrowed(own_ranges), [height])
+            lake.write_ranges(table, ranged, group)
 
-        lake.publish(dict(zip(TABLES, for_each(lake.spark, draft, TABLES))))
+    for_each(lake.spark, export, TABLES)
     return pieces
 
 
+def _within(rows: DataFrame, group: Sequence[HeightRange]) -> DataFrame:
+    return rows.where(F.col("height").between(group[0].first, group[-1].last))
+
+
 def _pieces(weights: DataFrame, block_count: int, limit: Column) -> DataFrame:
     numbered = row_numbers(weights, "position", order=["height"], bucket=number_bucket("height"))
     tree = halving_tree(
@@ -122,9 +121,15 @@ def _range_of_each_height(weights: DataFrame, pieces: DataFrame) -> DataFrame:
 def export_by_file_size(blocks: DataFrame, lake: Lake, grid: RangeGrid, limit: int = MAX_FILE_BYTES) -> None:
     """Write the grid's ranges, then halve each whose compressed size passes the limit until all fit.
 
-    Compression cannot be foreseen, so ranges are measured. Only the oversize ones are read again, and
-    nothing is published before all fit. A range of a single block is final whatever its size.
+    Compression cannot be foreseen, so ranges are measured. Only the oversize ones are read again. They are
+    taken in groups of bounded number, each published when all of it fits. A single block is final whatever its size.
     """
+    occupied = grid.assign(blocks, "height").select(*RANGE_COLUMNS).distinct()
+    for group in range_groups(checkpoint(occupied), _PIECES_PER_RANGE):
+        _export_fitted(_within(blocks, group), lake, grid, limit)
+
+
+def _export_fitted(blocks: DataFrame, lake: Lake, grid: RangeGrid, limit: int) -> None:
     with lake.staging() as staging:
         drafts = lake.draft_all(ranged_rows(blocks, grid), staging)
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import time
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from os.path import commonprefix
 
@@ -18,8 +18,9 @@ from ledgerloom.lake.ranges import NAME_FORMAT, NAME_PATTERN, RANGE_COLUMNS, par
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.parallel import for_each
+from ledgerloom.sources.fence import FencedFiles
 from ledgerloom.sources.files import Files, TemporaryFolder
-from ledgerloom.sources.heights import HeightRange
+from ledgerloom.sources.heights import HeightRange, HeightSet
 from ledgerloom.sources.tables import no_rows
 from ledgerloom.vocabulary import MAX_HEIGHT
 
@@ -30,8 +31,9 @@ MARKER = "metadata/latest_block_height.txt"
 
 # What reports call each table's number of rows.
 ROW_COUNTS = {"blocks": "block_rows", "transactions": "transaction_rows", "receipts": "receipt_rows"}
+_REPLACING = "_replacing"
 _RANGE_SCHEMA = "range_start BIGINT, range_end BIGINT"
-_FILE_SCHEMA = "path STRING, length BIGINT, content BINARY"
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT"
 
 # The folder of each range that is written but not yet visible in the lake.
 Drafts = dict[HeightRange, str]
@@ -60,7 +62,8 @@ class Lake:
 
     A range is a folder whose name depends only on its heights, so writing it again replaces it and a replay
     after a failure doubles nothing. All ranges of a table are written by one Spark job, a busy one by many
-    tasks, and each then appears by one rename. What it replaces is kept under `_replaced`.
+    tasks, and each then appears by one rename. An old version waits under `_replacing` until the new one is in
+    place, and readers find it there, so no failure makes a range vanish. After that it is kept under `_replaced`.
     """
 
     def __init__(
@@ -76,20 +79,34 @@ class Lake:
         self.network = network_folder(network)
         self.folder = f"{root.rstrip('/')}/{prefix}/{self.network}"
         self.format = formats.file_format(spark, file_format)
-        self._files = Files(spark)
+        self.storage = Files(spark)
+
+    def take_over(self) -> Lake:
+        """This lake as the only exporter's. Once another takes it over, all its writes raise `WriterReplaced`."""
+        exclusive = copy.copy(self)
+        exclusive.storage = FencedFiles(self.spark, self.folder)
+        return exclusive
 
     def read(self, table: str, heights: HeightRange | None = None) -> DataFrame:
         """A table's rows with the `range_start` and `range_end` of their folder; empty if it is missing.
 
         With `heights`, folders whose name puts them outside that range are never opened.
         """
-        spec = TABLES[table]
-        rows = self._load(self._folders(table, heights), self.format.reader(self.spark, table), spec.schema)
-        return rows if heights is None else rows.where(F.col(spec.height).between(*heights))
+        if heights is None:
+            return self.read_paths(table, self._folders(table))
+        return self.read_ranges(table, [heights]).where(F.col(TABLES[table].height).between(*heights))
+
+    def read_ranges(self, table: str, wanted: Sequence[HeightRange]) -> DataFrame:
+        """All rows of the stored ranges that overlap any of the `wanted` ones. No other range is opened."""
+        return self.read_paths(table, self._folders(table, wanted))
 
-    def files(self, table: str) -> DataFrame:
-        """The range, `path`, `length` and `content` of a table's files. Only the last needs them opened."""
-        return self._load(self._folders(table), self.spark.read.format("binaryFile"), _FILE_SCHEMA)
+    def read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some files or folders of a table, with their ranges."""
+        return self._load(paths, self.format.reader(self.spark, table), TABLES[table].schema)
+
+    def files(self, table: str, heights: HeightRange | None = None) -> DataFrame:
+        """The range, `path`, `modificationTime` and `length` of a table's files, which are not opened for that."""
+        return self._listing(self._folders(table, None if heights is None else [heights]))
 
     def contents(self) -> DataFrame:
         """The `table_name`, range, `row_count` and `size_bytes` of every stored range."""
@@ -106,7 +123,7 @@ class Lake:
 
     def saved_height(self) -> int | None:
         """The height through which every table is complete, or None before the first batch."""
-        body = self._files.read_small(f"{self.folder}/{MARKER}")
+        body = self.storage.read_small(f"{self.folder}/{MARKER}")
         if body is None:
             return None
         if not re.fullmatch(rb"\+?[0-9]+", body) or int(body) > MAX_HEIGHT:
@@ -117,7 +134,7 @@ class Lake:
         """Record that every table is complete through a height."""
         if not 0 <= height <= MAX_HEIGHT:
             raise ValueError(f"{height} is not a block height")
-        self._files.write_small(f"{self.folder}/{MARKER}", str(height).encode())
+        self.storage.write_small(f"{self.folder}/{MARKER}", str(height).encode())
 
     def await_height(self, height: int, timeout: float, poll: float = 0.5) -> int:
         """Wait until an export, in any process, has saved at least `height`; return the saved height."""
@@ -133,9 +150,14 @@ class Lake:
         with self.staging() as staging:
             self.publish(self.draft_all(tables, staging), save_heights=save_heights)
 
+    def write_ranges(self, table: str, rows: DataFrame, ranges: Iterable[HeightRange]) -> None:
+        """Store one table's rows under their ranges, and those of the given `ranges` that have no rows as empty."""
+        with self.staging() as staging:
+            self.publish({table: self.covering(table, self.draft(table, rows, staging), ranges, staging)})
+
     def staging(self) -> TemporaryFolder:
         """A hidden folder for drafts, on the lake's own file system so that publishing is a rename."""
-        return self._files.temporary_folder(self.folder, "_staging")
+        return self.storage.temporary_folder(self.folder, "_staging")
 
     def draft(self, table: str, rows: DataFrame, staging: str) -> Drafts:
         """Write a folder for every range among the rows. Each of its files is in canonical order."""
@@ -143,7 +165,7 @@ class Lake:
         labelled = rows.withColumn("range", range_name(*RANGE_COLUMNS)).drop(*RANGE_COLUMNS)
         ordered = labelled.hint("rebalance", "range").sortWithinPartitions("range", *TABLES[table].order)
         self.format.writer(ordered, table).partitionBy("range").save(folder)
-        ranges = parse_ranges(name.removeprefix("range=") for name in self._files.names(folder))
+        ranges = parse_ranges(name.removeprefix("range=") for name in self.storage.names(folder))
         return {heights: f"{folder}/range={NAME_FORMAT % heights}" for heights in ranges}
 
     def draft_all(self, tables: Mapping[str, DataFrame], staging: str) -> dict[str, Drafts]:
@@ -158,43 +180,73 @@ class Lake:
         empty = {heights: f"{folder}/{NAME_FORMAT % heights}" for heights in ranges if heights not in drafts}
         if empty:
             self.format.writer(no_rows(self.spark, TABLES[table].schema), table).save(folder)
-            (name,) = self._files.names(folder, "part-*")
-            content = self._files.read_small(f"{folder}/{name}")
-            for_each(self.spark, lambda draft: self._files.write_small(f"{draft}/{name}", content), empty.values())
+            (name,) = self.storage.names(folder, "part-*")
+            content = self.storage.read_small(f"{folder}/{name}")
+            for_each(self.spark, lambda draft: self.storage.write_small(f"{draft}/{name}", content), empty.values())
         return drafts | empty
 
     def read_drafts(self, table: str, drafts: Drafts) -> DataFrame:
         """The rows of some drafts, with their ranges."""
-        return self._load(list(drafts.values()), self.format.reader(self.spark, table), TABLES[table].schema)
+        return self.read_paths(table, list(drafts.values()))
 
     def draft_sizes(self, drafts: Drafts) -> DataFrame:
         """The range and `size_bytes` of some drafts."""
-        listing = self._load(list(drafts.values()), self.spark.read.format("binaryFile"), _FILE_SCHEMA)
-        return listing.groupBy(*RANGE_COLUMNS).agg(F.sum("length").alias("size_bytes"))
+        return self._listing(list(drafts.values())).groupBy(*RANGE_COLUMNS).agg(F.sum("length").alias("size_bytes"))
 
     def publish(self, drafts: Mapping[str, Drafts], *, save_heights: bool = False) -> None:
-        """Make drafts visible range by range: blocks, transactions, receipts, and then, if asked, the height."""
-        for table in drafts:
-            self._refuse_overlaps(table, sorted(drafts[table]))
-        for heights in sorted(set().union(*drafts.values())):
+        """Make drafts visible: of each range its blocks, transactions, receipts, and then, if asked, its height.
+
+        Heights are saved in order. Without that, ranges do not depend on each other and appear side by side.
+        """
+
+        def publish_tables(heights: HeightRange) -> None:
             for table in TABLES:
                 if draft := drafts.get(table, {}).get(heights):
                     self.publish_range(table, heights, draft)
-            if save_heights:
-                self.save_height(heights.last)
+
+        for table in drafts:
+            self._refuse_overlaps(table, sorted(drafts[table]))
+        ranges = sorted(set().union(*drafts.values()))
+        if not save_heights:
+            for_each(self.spark, publish_tables, ranges)
+            return
+        for heights in ranges:
+            publish_tables(heights)
+            self.save_height(heights.last)
 
     def publish_range(self, table: str, heights: HeightRange, draft: str) -> None:
-        """Give one draft its final name."""
+        """Give one draft its final name. This also finishes a replacement of the range that was broken off."""
+        inside = f"{table}/{NAME_FORMAT % heights}"
+        if self.storage.exists(f"{self.folder}/{inside}"):
+            self._retire(f"{_REPLACING}/{inside}", inside)
+            self.storage.move_folder(f"{self.folder}/{inside}", f"{self.folder}/{_REPLACING}/{inside}")
+        self.storage.move_folder(draft, f"{self.folder}/{inside}")
+        self._retire(f"{_REPLACING}/{inside}", inside)
+
+    def withdraw_range(self, table: str, heights: HeightRange) -> None:
+        """Take a range out of a table. Its files are kept under `_replaced`."""
         inside = f"{table}/{NAME_FORMAT % heights}"
-        if self._files.exists(f"{self.folder}/{inside}"):
-            self._files.move_folder(f"{self.folder}/{inside}", f"{self.folder}/_replaced/{inside}-{uuid.uuid4().hex}")
-        self._files.move_folder(draft, f"{self.folder}/{inside}")
+        self._retire(f"{_REPLACING}/{inside}", inside)
+        self._retire(inside, inside)
 
-    def _folders(self, table: str, heights: HeightRange | None = None) -> list[str]:
+    def _retire(self, place: str, inside: str) -> None:
+        if self.storage.exists(f"{self.folder}/{place}"):
+            self.storage.move_folder(f"{self.folder}/{place}", f"{self.folder}/_replaced/{inside}-{uuid.uuid4().hex}")
+
+    def _folders(self, table: str, wanted: Sequence[HeightRange] | None = None) -> list[str]:
+        if wanted is not None:
+            return list(self._overlapping(table, wanted).values())
         folder = f"{self.folder}/{table}"
-        if heights is None:
-            return [folder] if self._files.exists(folder) else []
-        return [f"{folder}/{NAME_FORMAT % stored}" for stored in self._overlapping(table, heights)]
+        return [folder, *self._displaced(table).values()] if self.storage.exists(folder) else []
+
+    def _displaced(self, table: str) -> dict[HeightRange, str]:
+        """Where the old versions lie of those ranges whose new version has not arrived."""
+        folder, waiting = f"{self.folder}/{table}", f"{self.folder}/{_REPLACING}/{table}"
+        names = [name for name in self.storage.names(waiting) if not self.storage.exists(f"{folder}/{name}")]
+        return {heights: f"{waiting}/{NAME_FORMAT % heights}" for heights in parse_ranges(names)}
+
+    def _listing(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders, self.spark.read.format("binaryFile"), _FILE_SCHEMA).drop("content")
 
     def _load(self, folders: Sequence[str], reader: DataFrameReader, schema: str) -> DataFrame:
         if not folders:
@@ -204,24 +256,24 @@ class Lake:
         bounds = {name: F.substring(parent, at, 10).try_cast("long") for name, at in zip(RANGE_COLUMNS, (-21, -10))}
         return rows.where(matches(parent, f"(?:range=)?{NAME_PATTERN}")).withColumns(bounds)
 
-    def _overlapping(self, table: str, heights: HeightRange) -> list[HeightRange]:
-        """The stored ranges that hold any of the heights.
+    def _overlapping(self, table: str, wanted: Sequence[HeightRange]) -> dict[HeightRange, str]:
+        """The folder of each stored range that holds any of the wanted heights.
 
         Stored ranges never overlap each other, so only names that begin like these heights are asked for,
         with ever fewer digits until the nearest range below them has turned up.
         """
-        digits = commonprefix([f"{height:010d}" for height in heights])
+        if not wanted:
+            return {}
+        heights, folder = HeightSet(wanted), f"{self.folder}/{table}"
+        digits = commonprefix([f"{height:010d}" for height in heights.span])
         for length in range(len(digits), -1, -1):
-            nearby = parse_ranges(self._files.names(f"{self.folder}/{table}", f"{digits[:length]}*"))
-            if nearby and nearby[0].first <= heights.first:
+            nearby = parse_ranges(self.storage.names(folder, f"{digits[:length]}*"))
+            if nearby and nearby[0].first <= heights.span.first:
                 break
-        return [stored for stored in nearby if stored.first <= heights.last and stored.last >= heights.first]
+        places = {stored: f"{folder}/{NAME_FORMAT % stored}" for stored in nearby} | self._displaced(table)
+        return {stored: place for stored, place in places.items() if heights.overlaps(stored)}
 
     def _refuse_overlaps(self, table: str, ranges: Sequence[HeightRange]) -> None:
         """A stored range that shares heights with a new one but not its name would double their rows."""
-        if not ranges:
-            return
-        for stored in set(self._overlapping(table, HeightRange(ranges[0].first, ranges[-1].last))) - set(ranges):
-            nearest = ranges[bisect_right(ranges, stored.last, key=lambda heights: heights.first) - 1]
-            if nearest.last >= stored.first:
-                raise LakeError(f"{NAME_FORMAT % nearest} overlaps {self.folder}/{table}/{NAME_FORMAT % stored}")
+        if others := self._overlapping(table, ranges).keys() - set(ranges):
+            raise LakeError(f"a new range overlaps {self.folder}/{table}/{NAME_FORMAT % min(others)}")

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.lake import catalog, queries
+from ledgerloom.lake import catalog, queries, ranges
 from ledgerloom.lake.audit import audit_lake, audit_schemas
 from ledgerloom.lake.export import backfill, export_complete_batches, ranged_rows
 from ledgerloom.lake.from_history import export_history
@@ -251,6 +251,21 @@ def test_pieces_of_estimated_size_are_what_the_files_hold(spark, awkward_dir, la
     assert sorted(lake.contents().drop("size_bytes").collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("measured", [False, True])
+def test_sized_pieces_are_published_in_bounded_groups(blocks_of, lake, monkeypatch, measured):
+    monkeypatch.setattr(ranges, "RANGES_AT_ONCE", 3)
+    blocks, published, publish = blocks_of([block(height) for height in (1, 2, 3, 900)]), [], lake.publish
+    monkeypatch.setattr(lake, "publish", lambda drafts: published.extend(map(len, drafts.values())) or publish(drafts))
+
+    if measured:
+        export_by_file_size(blocks, lake, RangeGrid(1, 1))
+    else:
+        export_by_estimated_size(blocks, lake, lambda _total: 1)
+
+    assert max(published) <= 3
+    assert lake.contents().groupBy("row_count").count().collect() == [(1, 12)]
+
+
 def test_files_are_halved_until_their_real_size_fits(spark, blocks_of, lake, tmp_path):
     noise = random.Random(5).randbytes
     sizes = {**dict.fromkeys(range(1, 9), 8_000), 16: 60_000}
@@ -259,9 +274,9 @@ def test_files_are_halved_until_their_real_size_fits(spark, blocks_of, lake, tmp
 
     export_by_file_size(blocks, lake, RangeGrid(1, 16), limit=30_000)
 
-    ranges = sorted(lake.contents().where("table_name = 'transactions'").select(*RANGE_COLUMNS, "size_bytes").collect())
-    assert [row.range_end for row in ranges] == [2, 4, 6, 8, 12, 14, 15, 16]
-    assert [row[:2] for row in ranges if row.size_bytes > 30_000] == [(16, 16)]
+    pieces = sorted(lake.contents().where("table_name = 'transactions'").select(*RANGE_COLUMNS, "size_bytes").collect())
+    assert [row.range_end for row in pieces] == [2, 4, 6, 8, 12, 14, 15, 16]
+    assert [row[:2] for row in pieces if row.size_bytes > 30_000] == [(16, 16)]
     assert len(file_names(lake, "blocks")) == 1
     assert in_order(lake.read("transactions"), "transactions") == in_order(transaction_rows(blocks), "transactions")
     assert catalog.coverage_problems(catalog.catalog_of(spark, str(tmp_path))).isEmpty()
