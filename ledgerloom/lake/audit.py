@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named
+from ledgerloom.functions.columns import named, or_zero
 from ledgerloom.lake.avro import NAMESPACE, RECORDS, avro_schema
+from ledgerloom.lake.digests import fingerprint
 from ledgerloom.lake.export import ranged_rows
 from ledgerloom.lake.ranges import RANGE_COLUMNS, RangeGrid
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
+from ledgerloom.lake.versions import declared_schemas
 from ledgerloom.operators.grouping import union_all
-
-_OTHER_HEADER_BYTES = 1024
+from ledgerloom.sources.tables import literal_rows
 
 
 def audit_lake(blocks: DataFrame, lake: Lake, grid: RangeGrid) -> DataFrame:
@@ -52,24 +55,26 @@ def audit_schemas(lake: Lake) -> DataFrame:
     """
 
     def findings(table: str) -> DataFrame:
-        declared = avro_schema(table).encode()
-        header = F.substring("content", 1, len(declared) + _OTHER_HEADER_BYTES)
-        files = lake.files(table).select(*RANGE_COLUMNS, F.contains(header, F.lit(declared)).alias("declared"))
+        current = avro_schema(table)
+        others = Counter(file[:2] for file, declared in declared_schemas(lake, table) if declared != current)
+        noted = [dict(zip(RANGE_COLUMNS, heights), other_files=count) for heights, count in others.items()]
+        undeclared = literal_rows(lake.spark, "range_start BIGINT, range_end BIGINT, other_files BIGINT", noted)
+        files = lake.files(table).select(*RANGE_COLUMNS, F.lit(1).alias("file"))
         rows = lake.read(table).select(*RANGE_COLUMNS, F.lit(1).alias("row"))
         labels = {"table_name": F.lit(table), "record_name": F.lit(f"{NAMESPACE}.{RECORDS[table]}")}
-        return union_all([files, rows]).withColumns(labels)
+        return union_all([files, undeclared, rows]).withColumns(labels)
 
-    measures = named(file_count=F.count("declared"), declared_files=F.count_if("declared"), row_count=F.count("row"))
+    declared_files = F.count("file") - or_zero(F.sum("other_files"))
+    measures = named(file_count=F.count("file"), declared_files=declared_files, row_count=F.count("row"))
     return union_all(map(findings, TABLES)).groupBy("table_name", *RANGE_COLUMNS, "record_name").agg(*measures)
 
 
 def _fingerprints(table: str, rows: DataFrame, stored: bool) -> DataFrame:
-    content = F.struct(*(name for name in rows.columns if name not in RANGE_COLUMNS))
     return rows.select(
         *named(
             table_name=F.lit(table),
             batch_start="range_start",
-            fingerprint=F.unhex(F.sha2(F.to_json(content), 256)),
+            fingerprint=F.unhex(fingerprint(rows)),
             is_stored=F.lit(stored),
             outside=~F.col(TABLES[table].height).between(F.col("range_start"), F.col("range_end")),
         )

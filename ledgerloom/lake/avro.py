@@ -37,6 +37,9 @@ RECORDS = {
 # Fields that a file cannot hold as null. A row without one fails the write.
 REQUIRED = {"inputs", "inputTypes", *INPUT_LISTS.values(), "outputs", "outputTypes", *OUTPUT_LISTS.values()}
 
+# What earlier versions of each table called some of its columns.
+FORMER_NAMES = {"transactions": {"id": ["txId"]}}
+
 _PRIMITIVES = {"bigint": "long", "int": "int", "boolean": "boolean", "string": "string", "binary": "bytes"}
 
 
@@ -67,5 +70,13 @@ def avro_schema(table: str) -> str:
     return json.dumps(record, separators=(",", ":"))
 
 
+@cache
+def reader_schema(table: str) -> str:
+    """The `avro_schema` with former names as aliases, against which files of any version are resolved."""
+    record, former = json.loads(avro_schema(table)), FORMER_NAMES.get(table, {})
+    record["fields"] = [field | {"aliases": former.get(field["name"], [])} for field in record["fields"]]
+    return json.dumps(record)
+
+
 def _optional(name: str, declared: str | dict) -> dict:
     return {"name": name, "type": ["null", declared], "default": None}

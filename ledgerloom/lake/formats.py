@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from ledgerloom.lake.avro import avro_schema
+from ledgerloom.lake.avro import avro_schema, reader_schema
 from ledgerloom.lake.schema import TABLES
 
 
@@ -20,14 +20,14 @@ class FileFormat(NamedTuple):
     def reader(self, spark: SparkSession, table: str, *folders: str) -> DataFrameReader:
         """A reader that decodes files against a table's declared schema. `folders` are its partition columns."""
         schema = ", ".join([TABLES[table].schema, *(f"`{name}` STRING" for name in folders)])
-        return spark.read.format(self.source).schema(schema).options(**self._declared(table))
+        return spark.read.format(self.source).schema(schema).options(**self._under(reader_schema(table)))
 
     def writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         """A writer of compressed files under a table's declared schema."""
-        return rows.write.format(self.source).options(compression=self.compression, **self._declared(table))
+        return rows.write.format(self.source).options(compression=self.compression, **self._under(avro_schema(table)))
 
-    def _declared(self, table: str) -> dict[str, str]:
-        return {"avroSchema": avro_schema(table)} if self.extension == "avro" else {}
+    def _under(self, records: str) -> dict[str, str]:
+        return {"avroSchema": records} if self.extension == "avro" else {}
 
 
 # Named by its class: Spark 4.1 ships it, but only the separate Avro package registers the short name.

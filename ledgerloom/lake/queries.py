@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.functions.columns import named
+from ledgerloom.functions.times import SECONDS
 from ledgerloom.lake import catalog
 from ledgerloom.lake.audit import audit_schemas
 from ledgerloom.lake.export import backfill, ranged_rows
@@ -19,19 +20,21 @@ from ledgerloom.lake.hourly import HourlyLake
 from ledgerloom.lake.ranges import BATCH_SIZE, RangeGrid, range_name
 from ledgerloom.lake.sizing import export_by_estimated_size, export_by_file_size
 from ledgerloom.lake.store import Lake, rows_per_table
+from ledgerloom.lake.times import count_windows
+from ledgerloom.lookups.requests import asked_time
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.plans.sizes import MAX_FILE_BYTES, ceil_div, spread_file_bytes
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import History
-from ledgerloom.sources.tables import BLOCK_FEED, LAKE_OBJECTS
+from ledgerloom.sources.tables import BLOCK_FEED, LAKE_OBJECTS, LOOKUP_REQUESTS
 from ledgerloom.streaming.lake_export import follow_into_lake
 
 
 def feed_batches(spark: SparkSession, data_dir: str) -> RangeGrid:
     """Batches from the feed's lowest height that each hold at most a tenth of its blocks."""
-    lowest, count = BLOCK_FEED.read(spark, data_dir).agg(F.min("height"), F.count_distinct("height")).first()
-    return RangeGrid(lowest or 0, min(BATCH_SIZE, max(1, ceil_div(count, 10))))
+    return _batches(BLOCK_FEED.read(spark, data_dir), "height")
 
 
 def lake_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,16 @@ def lake_read_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_type.agg(*named(receipt_count=F.count("*"), transaction_count=F.count_distinct("transactionId")))
 
 
+def lake_read_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the history into a lake; count what it holds in the hour that each request for blocks asks for."""
+    history, lake = History.read(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    batch_size = _batches(history.stored("blocks"), "block_height").width
+    export_history(history, lake, scratch_folder(spark, "set-aside"), batch_size)
+    for_blocks = LOOKUP_REQUESTS.read(spark, data_dir).where("entity = 'blocks'")
+    asked = for_blocks.select("request_id", F.unix_seconds(asked_time()).alias("second")).dropna()
+    return lookup(asked, count_windows(lake, asked, SECONDS["hours"]), ["second"]).drop("second")
+
+
 def lake_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify a bucket listing and select the files for staging's receipts of heights 3600 to 20000."""
     selected = catalog.needed_for("v1", "staging", "receipts", HeightRange(3600, 20000))
@@ -130,5 +143,10 @@ def lake_resume_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.resume_heights(_catalog(spark, data_dir))
 
 
+def _batches(blocks: DataFrame, height: str) -> RangeGrid:
+    lowest, count = blocks.agg(F.min(height), F.count_distinct(height)).first()
+    return RangeGrid(lowest or 0, min(BATCH_SIZE, max(1, ceil_div(count, 10))))
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.classify_objects(LAKE_OBJECTS.read(spark, data_dir))

@@ -115,15 +115,19 @@ def index_entries(rows: DataFrame, entity: str, place: Sequence[str], fields: Se
     ).dropna(subset="field_value")
 
 
+def asked_time() -> Column:
+    """The instant in a request's `timestamp=` parameter; null unless it is a plausible one."""
+    asked = parse_unix(query_parameter("query_string", "timestamp"))
+    return F.when(is_between(asked, *(F.timestamp_seconds(F.lit(bound)) for bound in _PLAUSIBLE_SECONDS)), asked)
+
+
 def time_filter_counts(requests: DataFrame, history: History) -> DataFrame:
     """For each request's `timestamp=` parameter, how many blocks each kind of time filter would return.
 
     The filters are before, at and after that time, within the hour from it with and without the ends, and
     within two days of the request. Requests without a plausible time are not `valid` and get no counts.
     """
-    asked = parse_unix(query_parameter("query_string", "timestamp"))
-    plausible = is_between(asked, *(F.timestamp_seconds(F.lit(bound)) for bound in _PLAUSIBLE_SECONDS))
-    parsed = requests.withColumn("from_time", F.when(plausible, asked))
+    parsed = requests.withColumn("from_time", asked_time())
     parsed = parsed.withColumns({"valid": F.isnotnull("from_time"), "until_time": shift("from_time", 1, "hours")})
 
     # Each count is a difference of two "blocks up to this microsecond".
