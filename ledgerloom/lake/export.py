@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from ledgerloom.lake.rows import lake_rows
 from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake
 from ledgerloom.sources.feed import blocks_in_files
-from ledgerloom.sources.files import Files
-from ledgerloom.sources.heights import HeightRange
+from ledgerloom.sources.heights import HeightRange, HeightSet
 
 _WAITING = "_waiting.json"
+_LOST = "_lost.json"
+
+_log = logging.getLogger(__name__)
 
 
 def ranged_rows(blocks: DataFrame, grid: RangeGrid) -> dict[str, DataFrame]:
@@ -74,23 +77,46 @@ def export_landed(
     """Export what newly `landed` files complete. This is one scheduled run, or one step of the stream.
 
     Blocks that have to wait are not copied. The lake notes which files hold them, so keep a landed file until
-    the saved height has passed its blocks. Files beyond a hole are not opened until the hole is filled.
+    the saved height has passed its blocks. Files beyond a hole are not opened until the hole is filled, and a
+    warning names the hole. A file that is gone when its turn comes leaves `lost_heights`, and the export goes on
+    once those are delivered again.
     """
     done = resume_height(lake, starting_height)
     offered = {path: heights for path, heights in {**waiting_files(lake), **landed}.items() if heights.last > done}
-    adjoining, covered = [], done
+    adjoining, expired, covered = [], [], done
     for path in sorted(offered, key=offered.get):
-        if offered[path].first <= covered + 1:
+        if offered[path].first > covered + 1:
+            _log.warning("%s expects height %d but has received %d", lake.folder, covered + 1, offered[path].first)
+            break
+        if path in landed or lake.storage.exists(path):
             adjoining.append(path)
             covered = max(covered, offered[path].last)
+        else:
+            _log.warning("%s is gone with heights %d to %d, before they were exported", path, *offered[path])
+            expired.append(offered.pop(path))
     if covered >= done + batch_size:
         done = export_complete_batches(blocks_in_files(lake.spark, adjoining), lake, starting_height, batch_size)
-    waiting = {path: heights for path, heights in offered.items() if heights.last > done}
-    Files(lake.spark).write_small(f"{lake.folder}/{_WAITING}", json.dumps(waiting).encode())
+
+    if lost := [*lost_heights(lake), *expired]:
+        present = HeightSet([(0, done), *map(offered.get, adjoining), *landed.values()])
+        _note(lake, _LOST, HeightSet(lost).without(present).runs)
+    _note(lake, _WAITING, {path: heights for path, heights in offered.items() if heights.last > done})
     return done
 
 
 def waiting_files(lake: Lake) -> dict[str, HeightRange]:
     """The landed files that still hold blocks to export, with the span of their heights."""
-    noted = json.loads(Files(lake.spark).read_small(f"{lake.folder}/{_WAITING}") or "{}")
-    return {path: HeightRange(*heights) for path, heights in noted.items()}
+    return {path: HeightRange(*heights) for path, heights in (_noted(lake, _WAITING) or {}).items()}
+
+
+def lost_heights(lake: Lake) -> list[HeightRange]:
+    """The heights that have to be delivered again, because their landed files expired while they waited."""
+    return [HeightRange(*heights) for heights in _noted(lake, _LOST) or []]
+
+
+def _note(lake: Lake, name: str, content: dict | list) -> None:
+    lake.storage.write_small(f"{lake.folder}/{name}", json.dumps(content).encode())
+
+
+def _noted(lake: Lake, name: str) -> dict | list | None:
+    return json.loads(lake.storage.read_small(f"{lake.folder}/{name}") or "null")

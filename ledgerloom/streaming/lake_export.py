@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.lake.export import export_landed
 from ledgerloom.lake.ranges import BATCH_SIZE
 from ledgerloom.lake.store import Lake
+from ledgerloom.lake.watch import ExportWatch
 from ledgerloom.sources.feed import arrivals, landed_files
 from ledgerloom.sources.tables import BLOCK_FEED
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
@@ -21,17 +22,30 @@ def follow_into_lake(
     *,
     checkpoint: str | None = None,
     pace: Pace = CATCH_UP,
+    watched: bool = False,
 ) -> StreamingQuery:
     """Export the blocks that land in `source`, after the saved height or else after `starting_height`.
 
-    Blocks may arrive late, twice and in any order. Use `lake.await_height` to wait for the export.
-    The stream's `checkpoint` lies in the lake unless named; losing it only costs reading the source again.
+    Blocks may arrive late, twice and in any order. Use `lake.await_height` to wait for the export. If it is
+    `watched`, `ExportWatch(lake)` tells its holes and progress.
+
+    Starting takes the lake over: an exporter that is still running can write nothing more, and fails with
+    `WriterReplaced`. The stream's `checkpoint` lies in the lake unless named. Give a standby its own, since all
+    that it needs is in the lake; a new checkpoint only costs reading the source's heights again.
     """
 
-    def export(arrived: DataFrame, _batch_id: int) -> None:
-        export_landed(landed_files(arrived), lake, starting_height, batch_size)
+    def export(arrived: DataFrame, portion: int) -> None:
+        if watched:
+            watch.enter(arrived)
+        export_landed(landed_files(arrived), own, starting_height, batch_size)
+        if watched:
+            watch.note_progress(own.storage.epoch, portion)
 
-    # An unreadable marker should stop the job now, not when the next block lands.
+    # An unreadable marker or a missing source should stop this job now, and leave a running exporter alone.
     lake.saved_height()
     writer = arrivals(BLOCK_FEED.stream(lake.spark, source, pace.limits)).writeStream.foreachBatch(export)
+    own = lake.take_over()
+    if watched:
+        watch = ExportWatch(own)
+        watch.begin(starting_height)
     return start(lake.spark, writer, checkpoint or checkpoint_in(lake.folder), pace)

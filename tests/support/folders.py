@@ -44,7 +44,10 @@ def write_data_folder(folder: Path, **rows_by_table) -> str:
 def land(folder: Path, table: str, rows) -> str:
     """Add one file to a landing folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    _write(folder / f"{len(list(folder.iterdir())):04d}.parquet", table, rows)
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream must not find the file half written.
+    _write(folder / f"_{name}", table, rows)
+    (folder / f"_{name}").rename(folder / name)
     return str(folder)
 
 
