@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import assets, chain, coins, contracts, funds, models, segments, sketches, traces
+from ledgerloom.analytics.fees import reconcile_fees
 from ledgerloom.analytics.states import state_versions
 from ledgerloom.analytics.transfers import transfers
 from ledgerloom.plans.lineage import checkpoint, scratch_folder
+from ledgerloom.relational.by_transaction import TransactionStore
 from ledgerloom.sources.history import History
 from ledgerloom.sources.tables import save_tables
 
@@ -53,6 +55,13 @@ def asset_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers(History.read(spark, data_dir))
 
 
+def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by transaction; derive every fee from it, and compare each block's fees with its mint."""
+    store = TransactionStore(spark, scratch_folder(spark, "by-transaction"))
+    store.write(History.read(spark, data_dir))
+    return reconcile_fees(store)
+
+
 def contract_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each contract's state, and whether it spent the version before it."""
     return state_versions(History.read(spark, data_dir))

@@ -21,6 +21,9 @@ TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 # Up to this many keys go into the scan as constants. Parquet tests each of them against every row group.
 MAX_PUSHED_KEYS = 200
 
+# The most buckets that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 # Spark ends a file's name with the number of its bucket.
 _BUCKET_IN_NAME = r"_([0-9]+)\.[^_]*$"
 
@@ -39,6 +42,13 @@ def session_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def pushed_keys(keys: Measured, column: str) -> Column | None:
+    """A filter for the keys in a column that reaches the scan, or None if they are too many for that."""
+    if keys.row_count > MAX_PUSHED_KEYS:
+        return None
+    return F.col(column).isin([key for (key,) in keys.rows.select(column).collect()])
+
+
 class BucketedTable:
     """The table in `folder`, which is written once.
 
@@ -78,6 +88,10 @@ class BucketedTable:
             )
             return self.spark.table(name)
 
+    def aligned(self, others: DataFrame) -> DataFrame:
+        """Other rows with the key, shuffled into the table's buckets, where they can be grouped and joined to it."""
+        return others.repartition(self._layout.buckets, self._layout.key)
+
     def matching(self, keys: Measured) -> DataFrame:
         """The rows whose key is in the column of that name of `keys`. The table itself is never shuffled.
 
@@ -85,8 +99,8 @@ class BucketedTable:
         More are joined, and the buckets that none of them falls in stay closed.
         """
         key, buckets = self._layout.key, self._layout.buckets
-        if keys.row_count <= MAX_PUSHED_KEYS:
-            return self.rows.where(F.col(key).isin([row[key] for row in keys.rows.select(key).collect()]))
+        if (few := pushed_keys(keys, key)) is not None:
+            return self.rows.where(few)
         touched = keys.rows.select(F.pmod(F.hash(key), F.lit(buckets))).distinct().collect()
         bucket = F.regexp_extract(self.rows.metadataColumn("_metadata")["file_name"], _BUCKET_IN_NAME, 1)
         opened = self.rows.where(bucket.cast("int").isin([number for (number,) in touched]))

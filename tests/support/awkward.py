@@ -241,7 +241,7 @@ def _stored_block(dice):
 
 
 def _stored_transaction(dice):
-    return {
+    row = {
         "type": dice.name(("script", "upload", *vocabulary.TRANSACTION_TYPES)),
         "status": dice.maybe(dice.name(("success",) * 8 + ("failed", *vocabulary.TRANSACTION_STATUSES))),
         **{name: dice.maybe("0x" + "ab" * dice.randrange(3)) for name in ("script", "script_data")},
@@ -251,6 +251,7 @@ def _stored_transaction(dice):
         "subsections_number": dice.maybe(dice.pick(0, 1, 2, 2, 3)),
         **{name: dice.maybe(dice.randrange(4)) for name in ("witnesses_count", "inputs_count", "outputs_count")},
     }
+    return row | {"blob_id": row["bytecode_root"] if row["type"] == "blob" else None}
 
 
 def _stored_coin(dice, owner_column):
