@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import is_within_days
 from ledgerloom.lookups import blocks, envelopes, requests, summaries
+from ledgerloom.lookups.by_id import answer_lookups
 from ledgerloom.lookups.find import find
 from ledgerloom.lookups.newest import newest_by_key
+from ledgerloom.lookups.search import SEARCHED, SearchLayout
+from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.plans.lineage import scratch_folder
+from ledgerloom.relational.by_transaction import TransactionStore
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import height_span
-from ledgerloom.sources.history import TRANSACTION_CHILDREN, History
-from ledgerloom.sources.tables import LOOKUP_REQUESTS, save_tables
+from ledgerloom.sources.history import PLACES, TRANSACTION_CHILDREN, History
+from ledgerloom.sources.tables import LOOKUP_REQUESTS, STATUS_UPDATES, save_tables
 
 
 def latest_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +104,25 @@ def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.backlog(paged, History.read(spark, data_dir))
 
 
+def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by transaction; fetch every id that a status was reported for, and every blob id."""
+    history, store = History.read(spark, data_dir), TransactionStore(spark, scratch_folder(spark, "by-transaction"))
+    store.write(history)
+    sources = {"tx_id": STATUS_UPDATES.read(spark, data_dir), "blob_id": history.stored("transactions")}
+    ids = {field: rows.select(F.col(field).alias("field_value")).dropna() for field, rows in sources.items()}
+    return answer_lookups(union_labelled(ids, "field_name"), store)
+
+
+def history_search_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay inputs, outputs and receipts out for searches by party, asset and height; tell each row's file."""
+    layout = SearchLayout(spark, scratch_folder(spark, "search-layout"))
+    layout.write(History.read(spark, data_dir))
+
+    def placed(table: str) -> DataFrame:
+        return layout.read(table).select("tx_id", F.col(PLACES[table][-1]).alias("row_index"), *SEARCHED, "file_number")
+
+    return union_labelled({table: placed(table) for table in TRANSACTION_CHILDREN}, "entity")
+
+
 def _pages(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     return requests.pages(LOOKUP_REQUESTS.read(spark, data_dir), History.read(spark, data_dir), entities)
