@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import from_hex
-from ledgerloom.functions.columns import named, or_zero
+from ledgerloom.functions.columns import named, names_where, or_zero
+from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators import unnest
-from ledgerloom.operators.grouping import least_by, union_all
+from ledgerloom.operators.grouping import least_by, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import row_numbers
 from ledgerloom.plans.broadcast import measure
@@ -22,7 +23,12 @@ from ledgerloom.vocabulary import BASE_ASSET_HEX
 
 PREDICATES_SCHEMA = """
     predicate_id BIGINT, predicate_address STRING, first_height BIGINT, block_time TIMESTAMP, code_hash STRING,
-    loader_id STRING, blob_id STRING"""
+    loader_id STRING, blob_id STRING, created_at TIMESTAMP"""
+_USE_SCHEMA = """
+    block_height BIGINT, tx_index INT, input_index INT, tx_id STRING, cursor STRING, asset_id STRING, bytecode STRING,
+    imported BOOLEAN, block_time TIMESTAMP, created_at TIMESTAMP"""
+LINKS_SCHEMA = f"predicate_id BIGINT, {_USE_SCHEMA}"
+QUARANTINE_SCHEMA = f"predicate_address STRING, {_USE_SCHEMA}, reason STRING"
 
 _USE_ORDER = (*PLACES["inputs"], "tx_id")
 _NUMBERING_BUCKETS = 4096
@@ -51,6 +57,20 @@ def stored_uses(inputs: DataFrame) -> DataFrame:
     return inputs.where(~F.col("predicate").isin("", "0x")).withColumns(described)
 
 
+def imported_uses(inputs: DataFrame) -> DataFrame:
+    """The `stored_uses` of a history that is imported. It may name a message input by its variant."""
+    kind = F.when(F.col("type").startswith("message"), "message").otherwise(F.col("type"))
+    return stored_uses(inputs.withColumns({"type": kind, "cursor": cursor(*PLACES["inputs"])}))
+
+
+def screen_uses(uses: DataFrame, imported: bool) -> DataFrame:
+    """The uses as they are loaded now. Those that lack a value which a link must have get a `reason`."""
+    lacking = names_where({f"no {name}": F.isnull(name) for name in ("tx_id", "predicate_address", "asset_id")})
+    reason = F.nullif(F.array_join(lacking, ", "), F.lit(""))
+    loaded = uses.withColumns({"imported": F.lit(imported), "created_at": F.current_timestamp(), "reason": reason})
+    return conform(loaded, QUARANTINE_SCHEMA)
+
+
 def _first_uses(uses: DataFrame) -> DataFrame:
     """Each address as its first use shows it. The code itself is hashed where it lies and never shuffled."""
     length = F.octet_length(from_hex("bytecode")).alias("bytecode_length")
@@ -66,7 +86,21 @@ def new_predicates(uses: DataFrame, known: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("predicate_address"), F.lit(_NUMBERING_BUCKETS))
     next_id = known.agg(or_zero(F.max("predicate_id"))).first()[0] + 1
     numbered = row_numbers(unknown, "number", order=[bucket, "predicate_address"], bucket=bucket)
-    return numbered.select((F.col("number") + next_id).alias("predicate_id"), *unknown.columns)
+    entered = named(predicate_id=F.col("number") + next_id, created_at=F.current_timestamp())
+    return numbered.select(*entered, *unknown.columns)
+
+
+def changed_predicates(uses: DataFrame, known: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows that the `known` predicates gain or change by more uses. No id and no load time ever changes.
+
+    They are the new addresses, those that are now used at a lower height than before, and those whose code has
+    turned up among the `uploads`.
+    """
+    entered = known.select("predicate_address", "predicate_id", "created_at", *named(known_height="first_height"))
+    earlier = _first_uses(uses).join(entered, "predicate_address").where("first_height < known_height")
+    unlinked = known.where("blob_id IS NULL").drop("blob_id").join(earlier, "predicate_address", "left_anti")
+    candidates = {"new": new_predicates(uses, known), "earlier": earlier, "unlinked": unlinked}
+    return link_blobs(union_labelled(candidates, "kind"), uploads).where("kind != 'unlinked' OR blob_id IS NOT NULL")
 
 
 def link_uses(uses: DataFrame, predicates: DataFrame) -> DataFrame:

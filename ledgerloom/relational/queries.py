@@ -14,6 +14,7 @@ from ledgerloom.relational import predicates, rows
 from ledgerloom.relational.children import DETAIL_TABLES, LIST_TABLES, policies
 from ledgerloom.relational.compaction import compact_receipts, describe_files
 from ledgerloom.relational.statuses import write_merged_statuses
+from ledgerloom.relational.store import HistoryStore
 from ledgerloom.relational.utxos import ORIGIN_COLUMNS, UtxoTable
 from ledgerloom.sources.feed import read_blocks, read_both_feeds
 from ledgerloom.sources.history import PLACES, History
@@ -119,6 +120,17 @@ def predicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read()
 
 
+def history_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the history's inputs into a store and load the feed; list the links of inputs to their predicates."""
+    store = HistoryStore(spark, scratch_folder(spark, "history"))
+    store.import_history(History.read(spark, data_dir), tables=("inputs",))
+    store.load(read_blocks(spark, data_dir))
+    known = store.predicates().select("predicate_id", "predicate_address", "first_height")
+    details = ("predicate_id", "predicate_address", "cursor", "asset_id", "bytecode", "first_height", "imported")
+    links = lookup(store.read("predicate_transactions"), known, ["predicate_id"])
+    return links.select("tx_id", "input_index", *details)
+
+
 def utxo_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of coin states from the history and merge the feed into it."""
     history, blocks = History.read(spark, data_dir), read_blocks(spark, data_dir)

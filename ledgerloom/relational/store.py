@@ -14,10 +14,10 @@ from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
-from ledgerloom.relational import children, rows
-from ledgerloom.relational.blobs import blob_uploads, link_blobs
-from ledgerloom.relational.predicates import PREDICATES_SCHEMA, link_uses, new_predicates, predicate_uses
+from ledgerloom.relational import children, predicates, rows
+from ledgerloom.relational.blobs import blob_uploads
 from ledgerloom.relational.utxos import UtxoTable
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.heights import HeightRange, height_span
@@ -31,6 +31,10 @@ SEGMENT_BITS = 16
 # Key columns other than these are indexes.
 _KEY_TYPES = {"tx_id": "STRING", "block_height": "BIGINT"}
 
+# The uses of predicates are divided between these two tables.
+_LINKS, _QUARANTINE = "predicate_transactions", "predicate_quarantine"
+_USE_TABLES = {_LINKS: predicates.LINKS_SCHEMA, _QUARANTINE: predicates.QUARANTINE_SCHEMA}
+
 
 class _Table(NamedTuple):
     """How a table's rows are made from blocks, what identifies them, and what puts them in chain order."""
@@ -56,7 +60,10 @@ _MAIN_BUILDERS = {
 
 
 class HistoryStore:
-    """The tables inside `folder`: the six main ones, eight child tables, coins, blobs, and two for predicates.
+    """The tables inside `folder`: the six main ones, eight child tables, coins, blobs, and three for predicates.
+
+    Those are the `predicates`, their links in `predicate_transactions`, and `predicate_quarantine` for the uses
+    that lack a transaction id, address or asset.
 
     A row whose key is already stored, at whatever height, is skipped. So a load can be repeated, also after it
     failed half way. A narrow table of ids tells in which segments each transaction has rows, and is written
@@ -68,10 +75,12 @@ class HistoryStore:
         self.folder = folder.rstrip("/")
         self.utxos = UtxoTable(spark, f"{self.folder}/utxos")
         self._ids = KeyedTable(spark, f"{self.folder}/_ids", "id_hash BIGINT, segment BIGINT", ("id_hash", "segment"))
-        self._predicates = KeyedTable(spark, f"{self.folder}/predicates", PREDICATES_SCHEMA, ("predicate_address",))
+        self._predicates = KeyedTable(
+            spark, f"{self.folder}/predicates", predicates.PREDICATES_SCHEMA, ("predicate_address",)
+        )
         self._files = Files(spark)
         self._tables = {
-            "predicate_transactions": _Table.child(self._predicate_links, "input_index"),
+            **dict.fromkeys(_USE_TABLES, _Table.child(predicates.predicate_uses, "input_index")),
             "blobs": _Table.child(blob_uploads),
             **{name: _Table(build, TABLES[name].key, PLACES[name]) for name, build in _MAIN_BUILDERS.items()},
             **{name: _Table.child(build, "entry_index") for name, build in children.LIST_TABLES.items()},
@@ -80,6 +89,8 @@ class HistoryStore:
 
     def read(self, table: str, heights: HeightRange | None = None) -> DataFrame:
         """A table, or only some heights of it. Columns that an imported history lacked are null."""
+        if table in _USE_TABLES:
+            return self._between(table, _USE_TABLES[table], heights)
         shape = _with_load_time(self._tables[table].build(no_rows(self.spark, BLOCK_FEED.schema)))
         return self._between(table, shape.schema.toNullable().toDDL(), heights)
 
@@ -97,7 +108,10 @@ class HistoryStore:
         return union_labelled({table: self._keys(table).agg(*measures) for table in TABLES}, "table_name")
 
     def import_history(self, source: History, tables: Collection[str] = tuple(TABLES)) -> None:
-        """Copy tables of an existing history into the store, each row once, and enter its coins."""
+        """Copy tables of an existing history into the store, each row once, and enter its coins.
+
+        With the inputs come their predicates and the links to them.
+        """
         if of_transactions := [table for table in tables if TABLES[table].key[0] == "tx_id"]:
             self._ids.upsert(union_all(_id_entries(source.stored(table)) for table in of_transactions).distinct())
 
@@ -105,12 +119,15 @@ class HistoryStore:
             if table == "utxos":
                 self.utxos.merge(source.stored("inputs"), source.stored("outputs"))
                 return
+            if table == _LINKS:
+                self._add_uses(predicates.imported_uses(source.stored("inputs")), segments=None, imported=True)
+                return
             copied = source.rows(table)
             if table != "blocks":
                 copied = copied.withColumn("cursor", cursor(*PLACES[table]))
             self._append_missing(table, copied, segments=None)
 
-        self._blocks_last(copy, ["utxos", *tables])
+        self._blocks_last(copy, ["utxos", *([_LINKS] if "inputs" in tables else []), *tables])
 
     def load(self, blocks: DataFrame) -> None:
         """Add distinct blocks with all their rows.
@@ -131,17 +148,18 @@ class HistoryStore:
             if table == "utxos":
                 self.utxos.merge(rows.input_rows(unfinished), rows.output_rows(unfinished))
                 return
-            if table == "predicate_transactions":
-                add("blobs")
-                self._add_predicates(unfinished)
             build, key, place = self._tables[table]
+            if table == _LINKS:
+                add("blobs")
+                self._add_uses(build(unfinished), searched["tx_id"], imported=False)
+                return
             built = _with_load_time(build(unfinished))
             if segments := searched[key[0]]:
                 self._append_missing(table, least_by(built, key, place), segments)
             else:
                 self._append(table, _segmented(built))
 
-        self._blocks_last(add, ["utxos", *(table for table in self._tables if table != "blobs")])
+        self._blocks_last(add, ["utxos", *(table for table in self._tables if table not in ("blobs", _QUARANTINE))])
 
     def _blocks_last(self, write: Callable[[str], None], tables: Collection[str]) -> None:
         for_each(self.spark, write, [table for table in tables if table != "blocks"])
@@ -183,15 +201,23 @@ class HistoryStore:
         ordered = segmented.sortWithinPartitions("segment", *self._tables[table].place)
         ordered.write.partitionBy("segment").parquet(f"{self.folder}/{table}", mode="append")
 
-    def _add_predicates(self, blocks: DataFrame) -> None:
-        """Enter the blocks' new addresses, and give a `blob_id` to those whose code has been uploaded by now."""
-        known = self.predicates()
-        new = new_predicates(predicate_uses(blocks), known)
-        unlinked = union_labelled({"new": new, "stored": known.where("blob_id IS NULL").drop("blob_id")}, "age")
-        self._predicates.upsert(link_blobs(unlinked, self.read("blobs")).where("age = 'new' OR blob_id IS NOT NULL"))
-
-    def _predicate_links(self, blocks: DataFrame) -> DataFrame:
-        return link_uses(predicate_uses(blocks), self.predicates())
+    def _add_uses(self, uses: DataFrame, segments: Collection[int] | None, *, imported: bool) -> None:
+        """Link the uses whose input has no link yet in those segments. Their predicates are entered before them."""
+        faulty = F.isnotnull("reason")
+        at = F.when(faulty, F.col("block_height"))
+        screened, set_aside = checkpoint_measured(
+            predicates.screen_uses(uses, imported), first=F.min(at), last=F.max(at)
+        )
+        if set_aside["first"] is not None:
+            known = self.read(_QUARANTINE, HeightRange(**set_aside))
+            unknown = screened.where(faulty).drop("created_at").subtract(known.drop("created_at"))
+            self._append(_QUARANTINE, _segmented(_with_load_time(unknown)))
+
+        links, (_, key, place) = screened.where(~faulty).drop("reason"), self._tables[_LINKS]
+        if segments is None or segments:
+            links = checkpoint(least_by(links, key, place).join(self._keys(_LINKS, segments), list(key), "left_anti"))
+        self._predicates.upsert(predicates.changed_predicates(links, self.predicates(), self.read("blobs")))
+        self._append(_LINKS, _segmented(predicates.link_uses(links, self.predicates())).hint("rebalance", "segment"))
 
 
 def _with_load_time(built: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def expected_sql(query: Callable) -> str | None:
-    """The statement for a query function, or None if its result is not fixed exactly."""
+def expected_sql(query: Callable, part: str | None = None) -> str | None:
+    """The statement for a query function, or None if its result is not fixed exactly.
+
+    Where only some of the columns are fixed, name the statement of that `part`.
+    """
     package = query.__module__.rpartition(".")[0]
     if not package:
         return None
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = files(package) / "sql" / f"{part or query.__name__}.sql"
     return _expand(statement.read_text("utf-8")) if statement.is_file() else None
 
 

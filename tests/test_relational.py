@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
@@ -23,7 +24,8 @@ from ledgerloom.sources.heights import HeightRange
 from ledgerloom.sources.history import History
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import STATUS_UPDATES
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from ledgerloom.sql import expected_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.folders import damage, distinct_rows
 from tests.support.rows import BASE_ASSET, block, raw_id, script, stored, text_id
 
@@ -50,6 +52,17 @@ def test_a_keyed_table_keeps_the_newest_row_while_it_compacts_its_buckets(spark,
     assert len(list(tmp_path.glob("update-*/bucket=*"))) - len(table.superseded_folders()) == 2 * 2
 
 
+def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, gone BOOLEAN", ("id",))
+    table.upsert(spark.range(200_000).withColumn("gone", F.lit(False)))
+
+    for first in range(0, 700, 50):
+        table.upsert(spark.range(first, first + 50).withColumn("gone", F.lit(True)), live=~F.col("gone"))
+
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) <= 200_000 + 3 * 700
+    assert table.read().where("NOT gone").count() == 200_000 - 700
+
+
 def test_a_merge_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id BIGINT, total BIGINT", ("id",))
     table.upsert(spark.range(100).withColumn("total", F.lit(1)))
@@ -162,6 +175,54 @@ def test_a_later_load_spends_a_stored_coin_and_names_the_blob_of_a_stored_predic
     assert sorted(store.utxos.read().select("cursor", "status").collect()) == [("1-0-0", "unspent"), ("2-0-0", "spent")]
 
 
+def test_imported_and_loaded_uses_share_one_register(spark, data_dir):
+    links = queries.history_predicates(spark, data_dir)
+
+    expected = run_sql(expected_sql(queries.history_predicates, "history_predicate_links"), data_dir)
+    assert {row["imported"] for row in expected} == {True, False}
+    assert_same_rows(rows_of(links.drop("predicate_id")), expected)
+    ids = dict(links.select("predicate_id", "predicate_address").distinct().collect())
+    assert sorted(ids.values()) == sorted({row["predicate_address"] for row in expected})
+
+
+def test_ids_last_unusable_uses_are_set_aside_and_repeats_change_nothing(spark, folder_of, tmp_path):
+    def use(height, tx_id, **fields):
+        return stored(height, tx_id=tx_id, input_index=0, type="coin", predicate="0x01") | fields
+
+    imported = [
+        use(5, "0x05", owner_id=text_id("a"), asset_id="0x"),
+        use(6, text_id("tx", 8, 0), type="message_coin", recipient_address=text_id("b")),
+        *[use(7, "0x07")] * 2,
+    ]
+    nameless = block(9, [script(inputs=[guarded_coin("d", b"\x01")])])
+    nameless["statuses"][0]["id"] = None
+    fed = [block(at, [script(inputs=[guarded_coin(owner, b"\x02")])]) for at, owner in ((1, "a"), (2, "c"), (8, "e"))]
+    folder, store = folder_of(hist_inputs=imported, block_feed=[*fed, nameless]), HistoryStore(spark, str(tmp_path))
+
+    def tables():
+        others = (store.read(name).orderBy("cursor") for name in ("predicate_transactions", "predicate_quarantine"))
+        return store.predicates().orderBy("first_height").collect(), *(table.collect() for table in others)
+
+    store.import_history(History.read(spark, folder))
+    at_import = [(row.predicate_id, row.created_at) for row in tables()[0]]
+    store.load(read_blocks(spark, folder))
+    register, links, quarantine = loaded = tables()
+
+    assert [(row.predicate_address, row.first_height) for row in register] == list(zip(map(text_id, "acb"), (1, 2, 6)))
+    assert [(row.predicate_id, row.created_at) for row in register[::2]] == at_import
+    assert [(row.block_height, row.imported) for row in links] == [(1, False), (2, False), (5, True), (6, True)]
+    assert all(row.block_time and row.created_at for row in register + links)
+    assert [(row.cursor, row.reason) for row in quarantine] == [
+        ("7-0-0", "no predicate_address, no asset_id"),
+        ("9-0-0", "no tx_id"),
+    ]
+    # Without the blocks' own rows, the load looks unfinished and is done again in full.
+    shutil.rmtree(tmp_path / "blocks")
+    store.import_history(History.read(spark, folder))
+    store.load(read_blocks(spark, folder))
+    assert tables() == loaded
+
+
 def test_statuses_merge_alike_at_once_again_or_newest_first(spark, awkward_dir, tmp_path):
     transactions = History.read(spark, awkward_dir).rows("transactions")
     updates = STATUS_UPDATES.read(spark, awkward_dir)
