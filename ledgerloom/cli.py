@@ -5,34 +5,79 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 
 from ledgerloom.catalog import named_queries
 from ledgerloom.lake import catalog
-from ledgerloom.lake.export import backfill
+from ledgerloom.lake.export import backfill, lost_heights
 from ledgerloom.lake.formats import FORMATS
+from ledgerloom.lake.mirror import synchronize
 from ledgerloom.lake.ranges import BATCH_SIZE
+from ledgerloom.lake.schema import TABLES
 from ledgerloom.lake.store import Lake, LakeError
+from ledgerloom.lake.times import read_between
+from ledgerloom.lake.versions import read_all_versions
+from ledgerloom.lake.watch import ExportWatch
+from ledgerloom.lookups.search import PARTIES, SearchLayout
+from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.quality.repair import repair_history
+from ledgerloom.relational.by_transaction import ID_FIELDS, TransactionStore
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.session import build_session
+from ledgerloom.sources import history
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
 from ledgerloom.sources.history import History
 from ledgerloom.streaming.envelopes import EnvelopePublisher
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.lake_export import follow_into_lake
+from ledgerloom.streaming.replays import HORIZON, ReplayFilter
 from ledgerloom.streaming.runner import Pace
 
 Arguments = argparse.Namespace
 
+# Enough for an id or a path.
+_SHOWN_CHARACTERS = 200
+
 
 def export(arguments: Arguments) -> None:
     """Export landed blocks to the lake in full, gap-free batches, resuming from the saved height."""
-    lake, pace = _lake(arguments), _pace(arguments)
-    query = follow_into_lake(arguments.source, lake, arguments.starting_block, arguments.batch_size, pace=pace)
+    lake = _lake(arguments)
+    options = {"checkpoint": arguments.checkpoint, "pace": _pace(arguments), "watched": arguments.watch}
+    query = follow_into_lake(arguments.source, lake, arguments.starting_block, arguments.batch_size, **options)
     query.awaitTermination()
     print(f"saved height: {lake.saved_height()}")
 
 
+def export_status(arguments: Arguments) -> None:
+    """Show an export's latest progress, its open holes, and the heights that have to be delivered again."""
+    lake = _lake(arguments)
+    watch = ExportWatch(lake)
+    watch.progress().orderBy("writer", "portion", ascending=False).show(arguments.rows)
+    watch.holes().where("closed_at IS NULL").orderBy("expected_height").show(arguments.rows)
+    for first, last in lost_heights(lake):
+        print(f"deliver again: {first} to {last}")
+
+
+def mirror(arguments: Arguments) -> None:
+    """Make a mirror equal to the lake, rewriting only the ranges whose digests differ."""
+    lake = _lake(arguments)
+    copy = Lake(lake.spark, arguments.mirror, arguments.prefix, arguments.network, arguments.mirror_format)
+    _deliver(synchronize(lake, copy, reread=arguments.reread).where("action != 'kept'"), arguments)
+
+
+def read_by_time(arguments: Arguments) -> None:
+    """Read a lake table between two times, opening only the ranges that meet them."""
+    _deliver(read_between(_lake(arguments), arguments.table, arguments.start, arguments.end), arguments)
+
+
+def check_schemas(arguments: Arguments) -> None:
+    """Name the lake's files that the current schema cannot read, each with the field at fault."""
+    found = {table: read_all_versions(_lake(arguments), table).incompatible for table in TABLES}
+    _deliver(union_labelled(found, "table_name"), arguments)
+
+
 def backfill_range(arguments: Arguments) -> None:
     """Export a bounded range of landed blocks to the lake in evenly sized ranges."""
     lake = _lake(arguments)
@@ -66,6 +111,36 @@ def publish_json(arguments: Arguments) -> None:
     publisher.follow(arguments.source, _pace(arguments)).awaitTermination()
 
 
+def drop_replays(arguments: Arguments) -> None:
+    """Store each landed row of a history table exactly once."""
+    table, horizon = history.TABLES[arguments.table], timedelta(seconds=arguments.horizon)
+    stored = ReplayFilter(build_session(), arguments.target, table.schema, table.key, horizon)
+    stored.follow(arguments.source, _pace(arguments)).awaitTermination()
+
+
+def store_by_transaction(arguments: Arguments) -> None:
+    """Store a history for lookups by id, and for joins that need no shuffle."""
+    TransactionStore(build_session(), arguments.output).write(History.read(build_session(), arguments.data_dir))
+
+
+def fetch(arguments: Arguments) -> None:
+    """Show the transactions with some ids, and their inputs, outputs and receipts."""
+    for entity, rows in TransactionStore(build_session(), arguments.store).fetch(arguments.ids, arguments.by).items():
+        print(entity)
+        rows.show(arguments.rows, truncate=_SHOWN_CHARACTERS)
+
+
+def lay_out(arguments: Arguments) -> None:
+    """Store a history's inputs, outputs and receipts for searches by party, asset and height."""
+    SearchLayout(build_session(), arguments.output).write(History.read(build_session(), arguments.data_dir))
+
+
+def search(arguments: Arguments) -> None:
+    """Find the rows of a party, an asset or some heights in such a layout."""
+    conditions = {"party": arguments.party, "asset_id": arguments.asset, "heights": arguments.heights}
+    _deliver(SearchLayout(build_session(), arguments.layout).search(arguments.table, **conditions), arguments)
+
+
 def repair(arguments: Arguments) -> None:
     """Write a history that meets the schema to a new data folder, and quarantine the other rows."""
     outcomes = repair_history(History.read(build_session(), arguments.data_dir), arguments.output)
@@ -74,11 +149,7 @@ def repair(arguments: Arguments) -> None:
 
 def run_query(arguments: Arguments) -> None:
     """Run a named query over a data folder, and show its result or write it as Parquet."""
-    result = named_queries()[arguments.name](build_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows)
+    _deliver(named_queries()[arguments.name](build_session(), arguments.data_dir), arguments)
 
 
 def list_queries(_arguments: Arguments) -> None:
@@ -87,6 +158,13 @@ def list_queries(_arguments: Arguments) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=_SHOWN_CHARACTERS)
+
+
 def _lake(arguments: Arguments) -> Lake:
     return Lake(build_session(), arguments.lake, arguments.prefix, arguments.network, arguments.format)
 
@@ -108,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--max-files", type=int, help="most landed files to take at once")
     pace.add_argument("--max-bytes", type=int, default=Pace.max_bytes, help="without --max-files: most bytes at once")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
+    result = argparse.ArgumentParser(add_help=False, parents=[shown])
+    result.add_argument("--output", help="new folder for the result, which is then not shown")
+    rewrite = argparse.ArgumentParser(add_help=False)
+    rewrite.add_argument("data_dir", help="folder of the hist_* tables")
+    rewrite.add_argument("--output", required=True, help="new folder for the written tables")
 
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -117,12 +200,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("export", export, source, lake, batches, pace)
+    exporting = command("export", export, source, lake, batches, pace)
+    exporting.add_argument("--watch", action=argparse.BooleanOptionalAction, default=True, help="report for status")
+    exporting.add_argument("--checkpoint", help="a standby's own folder for the stream's checkpoint")
+    command("status", export_status, lake, shown)
     command("backfill", backfill_range, source, lake, batches).add_argument("--last-block", type=int, required=True)
     waiting = command("await-height", await_height, lake)
     waiting.add_argument("height", type=int)
     waiting.add_argument("--timeout", type=float, default=600, help="seconds")
     command("inspect", inspect_lakes, lake, shown)
+    mirroring = command("mirror", mirror, lake, result)
+    mirroring.add_argument("--mirror", required=True, help="folder or bucket that holds the copy")
+    mirroring.add_argument("--mirror-format", choices=FORMATS)
+    mirroring.add_argument("--reread", action="store_true", help="take all digests anew, to find decayed files")
+    reading = command("read-by-time", read_by_time, lake, result)
+    reading.add_argument("table", choices=TABLES)
+    reading.add_argument("start", type=int, help="unix seconds")
+    reading.add_argument("end", type=int, help="unix seconds, inclusive")
+    command("check-schemas", check_schemas, lake, result)
     loading = command("load-history", load_history, source, pace)
     loading.add_argument("--store", required=True, help="folder of the relational history")
     loading.add_argument("--import-from", help="data folder whose hist_* tables are copied in first")
@@ -130,13 +225,26 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--target", required=True, help="folder for the JSON lines")
     publishing.add_argument("--chain-id", type=int, default=0)
     publishing.add_argument("--namespace")
-    repairing = command("repair-history", repair)
-    repairing.add_argument("data_dir", help="folder of the hist_* tables")
-    repairing.add_argument("--output", required=True, help="new folder for the mended tables")
-    querying = command("query", run_query, shown)
+    filtering = command("drop-replays", drop_replays, source, pace)
+    filtering.add_argument("table", choices=history.TABLES)
+    filtering.add_argument("--target", required=True, help="folder of the stored table")
+    filtering.add_argument("--horizon", type=float, default=HORIZON.total_seconds(), help="seconds to remember a key")
+    command("repair-history", repair, rewrite)
+    command("store-by-transaction", store_by_transaction, rewrite)
+    fetching = command("fetch", fetch, shown)
+    fetching.add_argument("store", help="folder that store-by-transaction wrote")
+    fetching.add_argument("ids", nargs="+")
+    fetching.add_argument("--by", choices=ID_FIELDS, default="tx_id")
+    command("lay-out", lay_out, rewrite)
+    searching = command("search", search, result)
+    searching.add_argument("layout", help="folder that lay-out wrote")
+    searching.add_argument("table", choices=PARTIES)
+    searching.add_argument("--party", help="an address or contract")
+    searching.add_argument("--asset")
+    searching.add_argument("--heights", type=int, nargs=2, metavar=("FIRST", "LAST"))
+    querying = command("query", run_query, result)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("data_dir", help="folder of the input tables")
-    querying.add_argument("--output", help="new folder for the result")
     command("list", list_queries)
     return parser
 

@@ -8,7 +8,7 @@ from ledgerloom.catalog import named_queries
 from ledgerloom.cli import main
 from ledgerloom.relational.store import HistoryStore
 from tests.support.folders import land
-from tests.support.rows import block
+from tests.support.rows import START, block, stored
 
 
 def test_export_backfill_and_inspect(spark, tmp_path, capsys):
@@ -28,6 +28,38 @@ def test_export_backfill_and_inspect(spark, tmp_path, capsys):
         main(["backfill", *source, *lake, "--starting-block", "1", "--last-block", "3"])
 
 
+def test_status_mirror_and_reads_of_an_exported_lake(spark, tmp_path, capsys):
+    source = ["--source", land(tmp_path / "landing", "block_feed", map(block, (1, 2, 5)))]
+    lake, mirror = ["--lake", str(tmp_path / "lake")], str(tmp_path / "mirror")
+    main(["export", *source, *lake, "--starting-block", "0", "--batch-size", "2"])
+
+    main(["status", *lake])
+    main(["mirror", *lake, "--mirror", mirror])
+    main(["check-schemas", "--lake", mirror, "--output", str(tmp_path / "incompatible")])
+    main(["read-by-time", "blocks", str(START + 2), str(START + 9), "--lake", mirror, "--output", f"{tmp_path}/read"])
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|3|5|2025-03-0100:00:" in printed and "|receipts|1|copied|2|0|2|2|0|" in printed
+    assert spark.read.parquet(str(tmp_path / "incompatible")).isEmpty()
+    assert [row.height for row in spark.read.parquet(str(tmp_path / "read")).collect()] == [2]
+
+
+def test_stored_copies_of_a_history_are_searched_and_fetched_from(spark, folder_of, tmp_path, capsys):
+    receipts = [stored(at, tx_id=f"0x{at}", receipt_index=0, type="log", contract_id=f"c{at}") for at in (1, 2, 2)]
+    folder = folder_of(hist_transactions=[stored(2, tx_id="0x2", blob_id="0xb")], hist_receipts=receipts)
+    store, layout, once = (str(tmp_path / name) for name in ("store", "layout", "once"))
+
+    main(["store-by-transaction", folder, "--output", store])
+    main(["fetch", store, "0xb", "--by", "blob_id"])
+    main(["lay-out", folder, "--output", layout])
+    main(["search", layout, "receipts", "--party", "c2", "--heights", "1", "2"])
+    main(["drop-replays", "receipts", "--source", f"{folder}/hist_receipts.parquet", "--target", once])
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert (printed.count("|0x2|0|2|0|log|c2|"), printed.count("|c1|")) == (2, 0)
+    assert spark.read.parquet(once, recursiveFileLookup=True).count() == 2
+
+
 def test_an_id_that_comes_again_at_a_far_height_is_stored_once(spark, tmp_path):
     for delivered in (block(1), block(2**20, statuses=block(1)["statuses"])):
         source = land(tmp_path / "landing", "block_feed", [delivered])
