@@ -1,5 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by parity sketches.
 
-`sketches` turns each text into parity sketches, `candidates` finds the blocks of documents that share a
-segment of one, `tiles` compares and verifies their documents, and `join` puts these steps together.
+`sketches` turns each text into parity sketches, `candidates` gathers the documents that share a segment of one,
+`tiles` connects those that resemble a common centre, `cells` finds every link that is left, and `join` puts these
+steps together.
 """

@@ -1,8 +1,8 @@
 """The pigeonhole join, carried out on blocks of documents so that no group is ever expanded into its pairs.
 
-A bucket holds the sketches that agree in a segment. Each sketch follows an `anchor`, the most central sketch
-of its buckets, and an anchor's followers are cut into `part`s of bounded size, with the anchor in part 0.
-Those are the blocks. A *tile* is a `right` block with some smaller `left` ones that it has to be compared with.
+A bucket holds the sketches that agree in a segment. Buckets with the same most central sketch form one *cell*, so
+near copies meet in a few cells and not in each of their common segments. Each sketch follows an `anchor`, the most
+central of its cells. An anchor's followers are cut into `part`s of bounded size, the *blocks*, with itself in part 0.
 """
 
 from __future__ import annotations
@@ -35,26 +35,26 @@ def screen(sketches: DataFrame) -> DataFrame:
     return counted.where("own <= allowance").select("sketch_id", centrality.alias("centrality"))
 
 
-def bucket_entries(suspects: DataFrame) -> DataFrame:
-    """The `bucket`s of each sketch's `allowance + 1` rarest segments, and its `anchor`. One row of each `is_first`.
+def cell_entries(suspects: DataFrame) -> DataFrame:
+    """The `cell`s of each sketch's `allowance + 1` rarest segments, and its `anchor`. One row of each `is_first`.
 
     Partners differ in at most `allowance` segments, so in any common order, the first segment that they share
-    is among that many of both. Taking the rarest first keeps boilerplate out of the buckets. Segments with the
-    same holders make one bucket, so two near copies meet once and not in each of their common segments.
+    is among that many of both. Taking the rarest first keeps boilerplate out of the buckets.
     """
     segments = _segments(suspects).select("key", "sketch_id", "centrality")
-    holders = named(size=F.count("*"), bucket=F.bit_xor(F.xxhash64("sketch_id")), pivot=F.min("centrality"))
-    shared = segments.groupBy("key").agg(*holders).where("size > 1")
-    held = lookup(segments.drop("centrality"), shared, ["key"]).groupBy("sketch_id", "size", "bucket", "pivot").count()
-    described = suspects.withColumn("length", F.size("sketch")).drop("sketch")
+    shared = segments.groupBy("key").agg(*named(size=F.count("*"), cell=F.min("centrality"))).where("size > 1")
+    held = lookup(segments.drop("centrality"), shared, ["key"]).groupBy("sketch_id", "size", "cell").count()
+    details = ("sketch_id", "doc_id", "text_bytes", "band", "allowance", "centrality")
+    described = suspects.select(*details, F.size("sketch").alias("length"))
 
     whole = Window.partitionBy("sketch_id")
-    rarest_first = whole.orderBy("size", "bucket", "pivot")
+    rarest_first = whole.orderBy("size", "cell")
     rarer = F.col("length") - F.sum("count").over(whole) + F.sum("count").over(rarest_first) - F.col("count")
     ranked = held.join(described, "sketch_id").withColumns({"rarer": rarer, "rank": F.row_number().over(rarest_first)})
-    entries = ranked.where("rarer <= allowance").withColumn("anchor", F.min("pivot").over(whole))
+    cells = ranked.where("rarer <= allowance").groupBy("cell", *described.columns).agg(F.min("rank").alias("rank"))
+    entries = cells.withColumn("anchor", F.min("cell").over(whole))
     flags = named(is_first=F.col("rank") == 1, is_anchor=F.col("centrality") == F.col("anchor"))
-    return entries.select("bucket", "sketch_id", "doc_id", "text_bytes", "band", "anchor", *flags)
+    return entries.select("cell", "sketch_id", "doc_id", "text_bytes", "band", "anchor", *flags)
 
 
 def assign_blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
@@ -67,36 +67,6 @@ def assign_blocks(entries: DataFrame, block_bytes: int) -> DataFrame:
     return placed.select("sketch_id", "doc_id", *BLOCK)
 
 
-def blocks_in_buckets(entries: DataFrame, placed: DataFrame, label: Column) -> DataFrame:
-    """Each `bucket` and `block` of the `placed` sketches in it, with their `label` if they all have the same."""
-    common = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
-    return entries.select("bucket", "sketch_id").join(placed, "sketch_id").groupBy("bucket", "block").agg(common)
-
-
-def further_tiles(present: DataFrame, block_bytes: int) -> DataFrame:
-    """The tiles in which `blocks_in_buckets` meet the others of their buckets, apart from their anchor's.
-
-    A label marks documents that are known to be connected. Blocks that are in a bucket only with its commonest
-    label need not meet each other, so a connected group costs nothing more here, whatever its size.
-    There is a row for each `block` of each tile, which is named by its `right` block and a `number`. A tile's
-    left blocks take about `block_bytes` together, so a large block does not travel once for every small one.
-    """
-    commonest = F.mode("label", deterministic=True)
-    mixed = present.groupBy("bucket").agg(*named(commonest=commonest, blocks=F.count("*"))).where("blocks > 1")
-    marked = lookup(present, mixed, ["bucket"]).withColumn("apart", F.expr("label IS NULL OR label != commonest"))
-    others = marked.select("bucket", *named(other="block", other_apart="apart"))
-    meetings = marked.where("apart").join(others, "bucket").where("NOT other_apart OR block < other")
-    pairs = meetings.select(*named(left=F.least("block", "other"), right=F.greatest("block", "other")))
-    # Different bands can only meet by a collision of hashes.
-    pairs = pairs.where("left.band = right.band").where(F.col("left") != anchor_block("right")).distinct()
-
-    in_order = Window.partitionBy("right").orderBy("left")
-    numbered = pairs.withColumn("number", F.floor(F.sum("left.weight").over(in_order) / block_bytes))
-    opens_tile = ~F.lag("number").over(in_order).eqNullSafe(F.col("number"))
-    listed = numbered.withColumn("blocks", F.when(opens_tile, F.array("left", "right")).otherwise(F.array("left")))
-    return listed.select("right", "number", F.explode("blocks").alias("block"))
-
-
 def anchor_block(block: str) -> Column:
     """The block that holds the anchor of another."""
     return F.col(block).withField("part", F.lit(0).cast("long"))

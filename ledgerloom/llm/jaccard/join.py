@@ -13,17 +13,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.jaccard import candidates, tiles
+from ledgerloom.functions.columns import named
+from ledgerloom.llm.jaccard import candidates, cells, tiles
 from ledgerloom.llm.jaccard.sketches import Similarity, sketch_documents
 from ledgerloom.llm.staging import Store, staging
 from ledgerloom.llm.tables import one_row_per_id, without_ids
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint
 
 BLOCK_BYTES = 512 * 1024
 
+# How many pairs each group has verified in the first round, and how that grows while any group has more to offer.
+FIRST_PAIRS = 4
+PAIRS_GROWTH = 16
+
 
 class SimilarPairs(NamedTuple):
     """The `pairs` of similar representatives, and the `members` that tell each document's `representative`."""
@@ -33,12 +38,12 @@ class SimilarPairs(NamedTuple):
 
 
 class _Prepared(NamedTuple):
-    """Each document's representative, the sketches' bucket entries and blocks, and what the blocks hold."""
+    """Each document's representative, the sketches that may have a partner, and their cells and blocks."""
 
     members: DataFrame
+    suspects: DataFrame
     entries: DataFrame
-    placed: DataFrame
-    contents: DataFrame
+    placed: Measured
 
 
 def near_duplicate_groups(
@@ -65,26 +70,42 @@ def similar_pairs(
     """
     with staging(docs.sparkSession) as store:
         docs = one_row_per_id(docs, "doc_id", ["text"])
-        members, entries, placed, contents = _prepare(docs, similarity, block_bytes, store)
-        present = store(candidates.blocks_in_buckets(entries, placed, F.col("sketch_id")))
-        further = candidates.further_tiles(present, block_bytes)
-        every_tile = tiles.nearest_tiles(contents).unionByName(tiles.filled(further, contents))
-        return SimilarPairs(checkpoint(tiles.verified_pairs(every_tile, similarity).distinct()), checkpoint(members))
+        members, suspects, entries, placed = _prepare(docs, similarity, block_bytes, store)
+        alone = placed.rows.select("sketch_id", *named(label="doc_id", block=F.struct(*candidates.BLOCK)))
+        labelled = entries.join(alone, "sketch_id")
+        mixed = lookup(labelled, cells.mixed_cells(labelled), ["cell"])
+        pairs = cells.verified(cells.close_pairs(mixed, suspects, similarity, block_bytes), docs, similarity)
+        return SimilarPairs(checkpoint(pairs.distinct()), checkpoint(members))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Connect what the nearest tiles can, then compare only blocks whose buckets still hold different groups."""
+    """Connect what the nearest tiles can, then search the cells that still hold different groups.
+
+    Two groups need one link, however many they have. So a round verifies only each group's closest pairs, and
+    the next one looks at the groups that result. The last round is one that had to leave no pair out.
+    """
     with staging(docs.sparkSession) as store:
-        members, entries, _, contents = _prepare(docs, similarity, block_bytes, store)
+        members, suspects, entries, placed = _prepare(docs, similarity, block_bytes, store)
+        contents = checkpoint(tiles.block_contents(docs, suspects, placed)).hint("merge")
         nearest = store(tiles.memberships(tiles.nearest_tiles(contents), similarity))
-        known = nearest.where("is_right")
-        present = store(candidates.blocks_in_buckets(entries, known, F.col("label")))
-        further = candidates.further_tiles(present, block_bytes)
-        bridges = tiles.bridges(tiles.filled(further, tiles.with_labels(contents, known)), similarity)
-        components = connected_components(nearest.select("src", "dst").union(bridges))
-        labelled = lookup(members, components.withColumnRenamed("node", "representative"), ["representative"], "left")
-        component_id = F.coalesce("component", "representative").alias("component_id")
-        return checkpoint(labelled.select("doc_id", "n_shingles", component_id))
+        labelled = store(entries.join(nearest.where("is_right").select("sketch_id", "label", "block"), "sketch_id"))
+        links, closest = nearest.select("src", "dst"), FIRST_PAIRS
+        while (mixed := cells.mixed_cells(labelled)).row_count:
+            open_members = lookup(labelled, mixed, ["cell"])
+            close = store(cells.close_pairs(open_members, suspects, similarity, block_bytes, closest))
+            links = links.union(store(cells.verified(close, docs, similarity).select("left_id", "right_id")))
+            if close.where(F.col("rank") == closest).isEmpty():
+                break
+            links, closest = connected_components(links).toDF("src", "dst"), closest * PAIRS_GROWTH
+            labelled = store(_relabelled(open_members.select(*labelled.columns), "label", links))
+        groups = _relabelled(members, "representative", connected_components(links))
+        return checkpoint(groups.select("doc_id", "n_shingles", F.col("representative").alias("component_id")))
+
+
+def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the documents in a column by the least of their components."""
+    labelled = lookup(rows, components.toDF(column, "component"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("component", column)).drop("component")
 
 
 def _prepare(docs: DataFrame, similarity: Similarity, block_bytes: int, store: Store) -> _Prepared:
@@ -96,10 +117,9 @@ def _prepare(docs: DataFrame, similarity: Similarity, block_bytes: int, store: S
 
     distinct = lookup(sketches.where("n_shingles > 0"), copies, ["doc_id"], "left_anti")
     suspects = store(lookup(sketches, measure(candidates.screen(distinct)), ["sketch_id"]))
-    entries = store(candidates.bucket_entries(suspects))
+    entries = store(candidates.cell_entries(suspects))
     placed = measure(candidates.assign_blocks(entries, block_bytes))
-    contents = checkpoint(tiles.block_contents(docs, suspects, placed)).hint("merge")
-    return _Prepared(members, entries, placed.rows.withColumn("block", F.struct(*candidates.BLOCK)), contents)
+    return _Prepared(members, suspects, entries.select("cell", "sketch_id", "doc_id"), placed)
 
 
 def _copies(sets: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
+    def overlap(self, one: set, other: set) -> tuple[int, int] | None:
+        """The sizes of the intersection and union of two sets, if they are similar."""
+        shared = len(one & other)
+        union = len(one) + len(other) - shared
+        return (shared, union) if 100 * shared >= self.percent * union else None
+
     def allowance(self, size: int | np.ndarray, other: int | np.ndarray) -> int | np.ndarray:
         """The largest symmetric difference at which sets of these sizes are similar."""
         return (100 - self.percent) * (size + other) // (100 + self.percent)

@@ -1,8 +1,8 @@
-"""Compare the documents of a tile: first by Hamming distance, then on their actual shingles."""
+"""Compare each block with its anchor's in a *tile*: first by Hamming distance, then on the actual shingles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from itertools import count
 
@@ -20,7 +20,6 @@ from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import Measured
 
-_PAIR = ("left_id", "right_id", "n_shared", "n_union")
 _MEMBERSHIP = (
     "src BIGINT, dst BIGINT, label BIGINT, sketch_id BIGINT, is_right BOOLEAN, "
     "block STRUCT<weight: BIGINT, band: INT, anchor: BIGINT, part: BIGINT>"
@@ -46,24 +45,8 @@ def nearest_tiles(contents: DataFrame) -> DataFrame:
     return union_all([crossed, first]).select(*named(right="block", contents=both))
 
 
-def filled(tiles: DataFrame, contents: DataFrame) -> DataFrame:
-    """One row for each of the `further_tiles`, with the `contents` of its blocks. The right one's come last."""
-    in_order = F.sort_array(F.collect_list(F.struct("block", "content")))["content"]
-    return lookup(tiles, contents, ["block"]).groupBy("right", "number").agg(in_order.alias("contents")).drop("number")
-
-
-def verified_pairs(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every similar pair with a document in a tile's right block, with the sizes of its intersection and union."""
-
-    def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for tile in _tiles_in(batch, similarity):
-            yield dict(zip(_PAIR, np.array(list(tile.pairs()), np.int64).reshape(-1, len(_PAIR)).T))
-
-    return map_batches(tiles, compare, ", ".join(f"{name} BIGINT" for name in _PAIR))
-
-
 def memberships(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document `src` of each filled tile, the least id `dst` that the tile connects it with.
+    """For each document `src` of each tile, the least id `dst` that the tile connects it with.
 
     The right block's documents are compared with each other, and with the left block's if there is one.
     `label` is the first document of the tile that `src` is connected with. The left block comes first, so all
@@ -71,34 +54,13 @@ def memberships(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
-        found = [tile.memberships() for tile in _tiles_in(batch, similarity)]
+        found = [_Tile(list(contents.values), similarity).memberships() for contents in batch["contents"]]
         blocks = batch["right"].take(ragged.owners([len(each["src"]) for each in found]))
         yield {"block": blocks, **{name: np.concatenate([each[name] for each in found]) for name in found[0]}}
 
     return map_batches(tiles, connect, _MEMBERSHIP)
 
 
-def with_labels(contents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add the `labels` of each block's members, in their order, from the `memberships` of right blocks."""
-    labels = labelled.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("src", "label"))).alias("labels"))
-    content = F.col("content").withField("labels", F.col("labels.label"))
-    return contents.join(labels, "block").select("block", content.alias("content"))
-
-
-def bridges(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges of `src` and `dst` between labels that a similar pair of a left and the right block connects."""
-
-    def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
-        edges = {edge for tile in _tiles_in(batch, similarity) for edge in tile.bridges()}
-        yield {"src": [src for src, _ in edges], "dst": [dst for _, dst in edges]}
-
-    return map_batches(tiles, connect, "src BIGINT, dst BIGINT")
-
-
-def _tiles_in(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[_Tile]:
-    return (_Tile(list(contents.values), similarity) for contents in batch["contents"])
-
-
 class _Tile:
     """The documents of some blocks, numbered in their order. The last block is the right one."""
 
@@ -115,20 +77,8 @@ class _Tile:
         places, bodies = dict(zip(texts.field("doc_id").to_numpy().tolist(), count())), texts.field("text")
         self._shingles = cache(lambda doc_id: similarity.shingles(bodies[places[doc_id]].as_py()))
 
-    def pairs(self) -> Iterator[tuple[int, ...]]:
-        for at in self._right:
-            for other in self._close(at, range(at)):
-                if sizes := self._overlap(at, other):
-                    yield *sorted(self._ids[[at, other]]), *sizes
-
-    def bridges(self) -> set[tuple[int, int]]:
-        fewer, more = sorted((range(self._right.start), self._right), key=len)
-        labels = self._listed("labels").to_numpy()
-        merged = self._merge(labels.copy(), ((at, more) for at in fewer))
-        return set(zip(labels[labels != merged].tolist(), merged[labels != merged].tolist()))
-
     def memberships(self) -> Columns:
-        first = self._merge(np.arange(len(self._ids)), ((at, range(at)) for at in self._right))
+        first = self._connect()
         least = self._ids.copy()
         np.minimum.at(least, first, self._ids)
         return {
@@ -142,27 +92,19 @@ class _Tile:
     def _listed(self, name: str) -> pa.Array:
         return pa.concat_arrays([block[name].values for block in self._blocks])
 
-    def _merge(self, groups: np.ndarray, comparisons: Iterable[tuple[int, range]]) -> np.ndarray:
-        """Unite the groups of similar documents. Pairs within a group are not verified, so n copies cost about n."""
-        for at, others in comparisons:
-            close = self._close(at, others)
+    def _connect(self) -> np.ndarray:
+        """The first of each document's group. Pairs within a group are not verified, so n copies cost about n."""
+        groups = np.arange(len(self._ids))
+        for at in self._right:
+            close = self._close(at)
             while len(close := close[groups[close] != groups[at]]):
                 other, close = close[0], close[1:]
-                if self._overlap(at, other):
+                if self._similarity.overlap(self._shingles(self._ids[at]), self._shingles(self._ids[other])):
                     low, high = sorted(groups[[at, other]])
                     groups[groups == high] = low
         return groups
 
-    def _close(self, at: int, others: range) -> np.ndarray:
-        """Those of the others that the sketches do not rule out."""
-        rows = slice(others.start, others.stop)
-        distances = np.bitwise_count(self._parities[rows] ^ self._parities[at]).sum(axis=1, dtype=np.int64)
-        allowances = self._similarity.allowance(self._sizes[at], self._sizes[rows])
-        return others.start + np.flatnonzero(distances <= allowances)
-
-    def _overlap(self, at: int, other: int) -> tuple[int, int] | None:
-        """The sizes of the intersection and union of two documents, if they are similar."""
-        own, theirs = self._shingles(self._ids[at]), self._shingles(self._ids[other])
-        shared = len(own & theirs)
-        union = len(own) + len(theirs) - shared
-        return (shared, union) if 100 * shared >= self._similarity.percent * union else None
+    def _close(self, at: int) -> np.ndarray:
+        """Those of the documents before one that the sketches do not rule out."""
+        distances = np.bitwise_count(self._parities[:at] ^ self._parities[at]).sum(axis=1, dtype=np.int64)
+        return np.flatnonzero(distances <= self._similarity.allowance(self._sizes[at], self._sizes[:at]))

@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.jaccard import tiles
+from ledgerloom.llm.jaccard import cells, join
 from ledgerloom.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from ledgerloom.llm.jaccard.sketches import PARITY_BITS, Similarity, parity_sketch
-from ledgerloom.llm.jaccard.tiles import bridges
 from tests.llm.support import (
     ODD_TEXTS,
     cluttered,
@@ -89,20 +88,46 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert sorted(members.collect()) == [(doc_id, len(each), least.get(each, doc_id)) for doc_id, each in sets.items()]
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_tiles(spark, monkeypatch):
-    tile_counts = []
+@pytest.fixture
+def verified_counts(monkeypatch):
+    """How many distinct pairs each round fetches the texts of."""
+    counts, verified = [], cells.verified
 
-    def counting(filled, similarity):
-        tile_counts.append(sum(row[0] - 1 for row in filled.selectExpr("size(contents)").collect()))
-        return bridges(filled, similarity)
+    def counting(pairs, *more):
+        counts.append(len({frozenset(pair) for pair in pairs.select("doc_id", "partner").collect()}))
+        return verified(pairs, *more)
 
-    monkeypatch.setattr(tiles, "bridges", counting)
+    monkeypatch.setattr(cells, "verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_connected_by_the_nearest_tiles(spark, verified_counts):
     docs = documents(spark, [(seed, edited(prose(1, 130), seed, 1)) for seed in range(1000)])
 
     groups = near_duplicate_groups(docs, block_bytes=10 * 1024)
 
     assert {row.component_id for row in groups.collect()} == {0}
-    assert len(tile_counts) == 1 and tile_counts[0] < 800
+    assert sum(verified_counts) < 100
+
+
+def test_pages_of_one_template_fetch_texts_only_for_the_few_pairs_that_are_close(spark, verified_counts):
+    dice, template = random.Random(6), prose(1, 300).split()
+    variants = ({at: f"other{at}-{dice.randrange(3)}" for at in dice.sample(range(300), 5)} for _ in range(800))
+    texts = dict(enumerate(" ".join(changed.get(*word) for word in enumerate(template)) for changed in variants))
+
+    groups = near_duplicate_groups(documents(spark, texts.items()), Similarity(3, 90), 32 * 1024)
+
+    assert_groups(groups, texts, Similarity(3, 90))
+    assert 0 < sum(verified_counts) < len(texts) / 5
+
+
+def test_pairs_that_a_round_leaves_out_are_verified_by_a_later_one(spark, verified_counts, monkeypatch):
+    monkeypatch.setattr(join, "FIRST_PAIRS", 1)
+    words = prose(7, 400).split()
+    texts = dict(enumerate(" ".join(words[5 * (at // 2) + at % 2 :][:44]) for at in range(120)))
+
+    assert_groups(near_duplicate_groups(documents(spark, texts.items()), block_bytes=1024), texts, Similarity())
+    assert len(verified_counts) > 1
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
