@@ -57,11 +57,16 @@ OTHER = "other"
 
 @dataclass(frozen=True)
 class Policy:
-    """What to look for and how to rate it. `unlicensed` rates a text with no finding, `unknown` a strange licence."""
+    """What to look for and how to rate it. `unlicensed` rates a text with no finding, `unknown` a strange licence.
+
+    Notices of the `unless_licensed` labels count only where nothing else is found. Many licences begin by
+    reserving all rights, and then grant some.
+    """
 
     notices: Mapping[str, str] = field(default_factory=NOTICES.copy)
     freedom: Mapping[str, float] = field(default_factory=FREEDOM.copy)
     exceptions: Mapping[str, float] = field(default_factory=EXCEPTIONS.copy)
+    unless_licensed: frozenset[str] = frozenset({"proprietary"})
     unlicensed: float = 0.5
     unknown: float = 0.2
 

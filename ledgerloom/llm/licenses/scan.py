@@ -59,11 +59,13 @@ class _Scanner:
         words = folded.split()
         places = sorted(self._places(_spaced(words)))
         notices = [(word, phrase, policy.notices[phrase]) for word, phrase in places if phrase != TAG]
-        labels = {label for _, _, label in notices}
+        labels, tag_words = {label for _, _, label in notices}, [word for word, phrase in places if phrase == TAG]
+        if tag_words or labels - policy.unless_licensed:
+            labels -= policy.unless_licensed
         scores = [policy.rate(label) for label in labels]
 
         tags = []
-        for word, postfix in _expressions(text, folded, [word for word, phrase in places if phrase == TAG]):
+        for word, postfix in _expressions(text, folded, tag_words):
             scores.append(evaluate(postfix, self._rate) if postfix else policy.unknown)
             labels.update(map(policy.label_of, licences_in(postfix)) if postfix else [OTHER])
             tags.append((word, postfix and " ".join(postfix), scores[-1]))

@@ -97,3 +97,11 @@ def test_the_most_restrictive_finding_decides(spark):
         (2, [], [], 0.5),
     ]
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_reserving_all_rights_decides_only_where_no_licence_is_granted(spark):
+    endings = ["", "SPDX-License-Identifier: BSD-3-Clause", "Redistribution and use in source and binary forms"]
+
+    scanned = scan_licenses(documents(spark, enumerate(f"All rights reserved.\n{ending}" for ending in endings)))
+
+    assert scanned.select("labels", "score").collect() == [(["proprietary"], 0), (["bsd"], 1), (["bsd"], 1)]
