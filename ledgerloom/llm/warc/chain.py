@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import named, or_zero
 from ledgerloom.llm.tasks import Columns, map_batches
 from ledgerloom.llm.warc.records import framing_of
-from ledgerloom.llm.warc.storage import open_file
+from ledgerloom.llm.warc.storage import ArchiveStore
 from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 
 # Read beyond a range, so that its last record is usually in the buffer too.
@@ -35,12 +35,12 @@ class DamagedArchive(ValueError):
     """The chain of records does not reach the end of a file."""
 
 
-def record_spans(spark: SparkSession, source: str, range_bytes: int, strict: bool) -> DataFrame:
+def record_spans(spark: SparkSession, store: ArchiveStore, range_bytes: int, strict: bool) -> DataFrame:
     """For each range in which a record starts: its `path`, its candidates, and the first true one, `entry`.
 
     The rows come in as many partitions as there are ranges, since each stands for much reading.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(source)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(store.location)
     files, measured = checkpoint_measured(
         listing.where("length > 0").select("path", F.col("length").alias("file_bytes")),
         ranges=or_zero(F.sum(F.ceil(F.col("file_bytes") / range_bytes))),
@@ -50,7 +50,7 @@ def record_spans(spark: SparkSession, source: str, range_bytes: int, strict: boo
     ranges = files.withColumn("start", F.explode(starts)).repartition(tasks)
 
     def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (_scan(**each, range_bytes=range_bytes) for each in batch.to_pylist())
+        return (_scan(store, **each, range_bytes=range_bytes) for each in batch.to_pylist())
 
     # Sized by the listing that they came from, the candidates would look small enough to broadcast.
     candidates = checkpoint(map_batches(ranges, scan, _CANDIDATES)).hint("merge")
@@ -83,15 +83,15 @@ def _next_indexes(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     return np.where(offsets[found] == successors, found, np.arange(len(offsets)))
 
 
-def _scan(path: str, file_bytes: int, start: int, range_bytes: int) -> Columns:
+def _scan(store: ArchiveStore, path: str, file_bytes: int, start: int, range_bytes: int) -> Columns:
     framing = framing_of(path)
-    links = {}
-    with open_file(path, min(range_bytes + LOOKAHEAD_BYTES, file_bytes - start)) as stream:
+    links, end_of = {}, framing.scanner()
+    with store.open(path, min(range_bytes + LOOKAHEAD_BYTES, file_bytes - start)) as stream:
         stream.seek(start)
         content = stream.read(min(range_bytes + len(framing.magic) - 1, file_bytes - start))
         for magic in re.finditer(re.escape(framing.magic), content):
             offset = stream.seek(start + magic.start())
-            if (successor := framing.end_of(stream, file_bytes)) is not None:
+            if (successor := end_of(stream, file_bytes)) is not None:
                 links[offset] = successor
     offsets, successors = np.array(list(links), np.int64), np.array(list(links.values()), np.int64)
     found = {"offsets": [offsets], "successors": [successors], "exits": [chain_ends(offsets, successors)]}

@@ -14,7 +14,7 @@ from ledgerloom.functions.columns import named
 from ledgerloom.llm.tasks import BATCH_BYTES, Columns, map_batches
 from ledgerloom.llm.warc.chain import DamagedArchive, reachable, record_spans
 from ledgerloom.llm.warc.records import BLANK_LINE, framing_of, payload_digest, read_head
-from ledgerloom.llm.warc.storage import open_file
+from ledgerloom.llm.warc.storage import ArchiveStore
 from ledgerloom.llm.warc.write import PAGE_ID_FIELD
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.lineage import checkpoint
@@ -32,12 +32,13 @@ def read_records(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTE
     Empty files and folders give no rows. A file that is cut short or corrupt fails the job and is named;
     without `strict`, its records before the damage are returned.
     """
+    store = ArchiveStore(spark, source)
 
     def read(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for each in batch.to_pylist():
-            yield from _read_range(each["path"], each["entry"], np.array(each["offsets"]), np.array(each["successors"]))
+        for path, entry, offsets, successors in map(dict.values, batch.to_pylist()):
+            yield from _read_range(store, path, entry, np.array(offsets), np.array(successors))
 
-    return map_batches(record_spans(spark, source, range_bytes, strict), read, _RECORD)
+    return map_batches(record_spans(spark, store, range_bytes, strict), read, _RECORD)
 
 
 def resolve_revisits(records: DataFrame, *content: str) -> DataFrame:
@@ -61,11 +62,13 @@ def resolve_revisits(records: DataFrame, *content: str) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True).drop("response")
 
 
-def _read_range(path: str, entry: int, offsets: np.ndarray, successors: np.ndarray) -> Iterator[Columns]:
+def _read_range(
+    store: ArchiveStore, path: str, entry: int, offsets: np.ndarray, successors: np.ndarray
+) -> Iterator[Columns]:
     is_record = reachable(offsets, successors, entry)
     unwrap = framing_of(path).unwrap
     rows, held = [], 0
-    with open_file(path, BATCH_BYTES) as stream:
+    with store.open(path, BATCH_BYTES) as stream:
         stream.seek(entry)
         for offset, successor in zip(offsets[is_record].tolist(), successors[is_record].tolist()):
             if held >= BATCH_BYTES:

@@ -13,6 +13,7 @@ BLANK_LINE = b"\r\n\r\n"
 
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
+_CONTINUED = (b" ", b"\t")
 _LENGTH = re.compile("[0-9]{1,18}")
 _GZIP = 16 + zlib.MAX_WBITS
 _INFLATE_STEP = 4096
@@ -33,27 +34,49 @@ def read_head(stream: BinaryIO) -> dict[str, str] | None:
     """The header fields by lower-case name, leaving the stream at the block; None if no record starts here."""
     if stream.read(len(_VERSIONS[0])) not in _VERSIONS:
         return None
-    fields: dict[str, str] = {}
-    name = None
+    return _read_fields(stream)[0]
+
+
+def _read_fields(stream: BinaryIO) -> tuple[dict[str, str] | None, int]:
+    """The fields up to the blank line if they make a header, and the offset at which the line with its length ends."""
+    values: dict[bytes, list[bytes]] = {}
+    name, length_end = None, 0
     while (line := stream.readline()) != b"\r\n":
         if field := _FIELD.fullmatch(line):
-            name = field[1].decode().lower()
-            fields[name] = field[2].strip().decode(errors="replace")
-        elif name and line.startswith((b" ", b"\t")):
-            fields[name] += " " + line.strip().decode(errors="replace")
+            name = field[1].lower()
+            values[name] = [field[2].strip()]
+            length_end = stream.tell() if name == b"content-length" else length_end
+        elif name and line.startswith(_CONTINUED):
+            values[name].append(line.strip())
         else:
-            return None
-    return fields if _LENGTH.fullmatch(fields.get("content-length", "")) else None
+            return None, 0
+    fields = {name.decode(): b" ".join(lines).decode(errors="replace") for name, lines in values.items()}
+    return (fields, length_end) if _LENGTH.fullmatch(fields.get("content-length", "")) else (None, 0)
 
 
-def _plain_end(stream: BinaryIO, file_bytes: int) -> int | None:
-    if (fields := read_head(stream)) is None:
-        return None
-    block_end = stream.tell() + int(fields["content-length"])
-    if block_end > file_bytes:
-        return None
-    stream.seek(block_end)
-    return stream.tell() if stream.read(len(BLANK_LINE)) == BLANK_LINE else None
+class _PlainEnds:
+    """Where records would end that start at ascending offsets of one file.
+
+    A version may also stand at the end of a header line. The header that seems to begin there is the rest of the
+    same lines, so those are parsed once, however many such places a payload has.
+    """
+
+    def __init__(self) -> None:
+        self._parsed_to = self._length_end = 0
+        self._record_end: int | None = None
+
+    def __call__(self, stream: BinaryIO, file_bytes: int) -> int | None:
+        first_line = stream.tell() + len(_VERSIONS[0])
+        if stream.read(len(_VERSIONS[0])) not in _VERSIONS or stream.read(1) in _CONTINUED:
+            return None
+        if first_line >= self._parsed_to:
+            stream.seek(first_line)
+            fields, self._length_end = _read_fields(stream)
+            self._parsed_to, self._record_end = stream.tell(), None
+            if fields and (block_end := self._parsed_to + int(fields["content-length"])) <= file_bytes:
+                stream.seek(block_end)
+                self._record_end = stream.tell() if stream.read(len(BLANK_LINE)) == BLANK_LINE else None
+        return self._record_end if first_line < self._length_end else None
 
 
 def _member_end(stream: BinaryIO, _file_bytes: int) -> int | None:
@@ -78,17 +101,20 @@ def _inflate(member: bytes) -> bytes:
 
 
 class Framing(NamedTuple):
-    """How records lie in a file. `end_of(stream, file_bytes)` is where a record that starts here would end."""
+    """How records lie in a file.
+
+    `scanner()` gives a function of a stream and its length that tells where a record that starts here would end.
+    """
 
     suffix: str
     magic: bytes
-    end_of: Callable[[BinaryIO, int], int | None]
+    scanner: Callable[[], Callable[[BinaryIO, int], int | None]]
     wrap: Callable[[bytes], bytes]
     unwrap: Callable[[bytes], bytes]
 
 
-PLAIN = Framing(".warc", b"WARC/1.", _plain_end, bytes, bytes)
-GZIP = Framing(".warc.gz", b"\x1f\x8b\x08", _member_end, _deflate, _inflate)
+PLAIN = Framing(".warc", b"WARC/1.", _PlainEnds, bytes, bytes)
+GZIP = Framing(".warc.gz", b"\x1f\x8b\x08", lambda: _member_end, _deflate, _inflate)
 
 
 def framing_of(path: str) -> Framing:

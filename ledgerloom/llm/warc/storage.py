@@ -1,4 +1,9 @@
-"""Archive files as Python tasks see them."""
+"""Archive files as Python tasks see them.
+
+Spark has no reader for byte ranges and no writer of raw files, so tasks open archives through Arrow. Arrow knows
+nothing of the session. So mounts are resolved beforehand, the session's settings for S3 are handed on, and a file
+system that Arrow lacks is refused before any task starts.
+"""
 
 from __future__ import annotations
 
@@ -10,31 +15,52 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from ledgerloom.sources.files import Files
 
-# Schemes that Hadoop and Arrow name differently.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The schemes that both know, by their names in Hadoop and in Arrow.
+_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfss": "abfss"}
+# Hadoop's settings under `fs.s3a.`, and the options that mean the same to Arrow.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
 _WRITE_BUFFER = 1024 * 1024
 
 
-def open_file(path: str, buffer_bytes: int) -> io.BufferedReader:
-    """Open a file for seeking and reading. The store is asked for `buffer_bytes` at a time."""
-    system, inside = _resolve(path)
-    return io.BufferedReader(system.open_input_file(inside), max(buffer_bytes, io.DEFAULT_BUFFER_SIZE))
+class ArchiveStore:
+    """The file system of a folder or pattern, whose `location` on it is what Spark should list and tasks open."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.location = Files(spark).unmounted(path)
+        if self.location.partition(":")[0] not in _SCHEMES:
+            raise ValueError(f"archives must lie on one of {', '.join(_SCHEMES)}, unlike {self.location}")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        given = {option: settings.get(f"fs.s3a.{name}") for name, option in _S3_OPTIONS.items()}
+        self._s3_options = {option: value for option, value in given.items() if value}
 
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a hidden draft and give it its name once it is whole, so a lost task leaves nothing to be read."""
-    system, inside = _resolve(path)
-    folder, _, name = inside.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER) as stream:
-        yield stream
-    system.move(draft, inside)
+    def open(self, path: str, buffer_bytes: int) -> io.BufferedReader:
+        """Open a file for seeking and reading. The store is asked for `buffer_bytes` at a time."""
+        system, inside = self._resolve(path)
+        return io.BufferedReader(system.open_input_file(inside), max(buffer_bytes, io.DEFAULT_BUFFER_SIZE))
 
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a hidden draft and give it its name once it is whole, so a lost task leaves nothing to be read."""
+        system, folder = self._resolve(self.location)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER) as stream:
+            yield stream
+        system.move(draft, f"{folder}/{name}")
 
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path with a scheme, as Hadoop spells it, and the path inside it."""
-    scheme, _, rest = path.partition(":")
-    authority_and_path = rest if rest.startswith("//") else f"//{rest}"
-    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(authority_and_path, safe='/:@')}")
+    def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a path with a scheme, as Hadoop spells it, and the path inside it."""
+        scheme, _, rest = path.partition(":")
+        if _SCHEMES[scheme] == "s3" and self._s3_options:
+            return fs.S3FileSystem(**self._s3_options), rest.lstrip("/")
+        authority_and_path = rest if rest.startswith("//") else f"//{rest}"
+        return fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}:{quote(authority_and_path, safe='/:@')}")

@@ -19,7 +19,7 @@ from ledgerloom.functions.columns import named, or_empty_text, or_zero
 from ledgerloom.llm.tables import one_row_per_id
 from ledgerloom.llm.tasks import bounded, prepare_executors
 from ledgerloom.llm.warc.records import GZIP, Framing, build_record, payload_digest
-from ledgerloom.llm.warc.storage import create_file
+from ledgerloom.llm.warc.storage import ArchiveStore
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.sources.files import Files
@@ -51,13 +51,13 @@ def write_archives(
     Each partition becomes one file, which a repeated task replaces whole. `_SUCCESS` is written last.
     """
     spark = pages.sparkSession
-    storage = Files(spark)
+    storage, store = Files(spark), ArchiveStore(spark, folder)
     if storage.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     storage.make_folder(folder)
     prepare_executors(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writer = _Writer(storage.qualified(folder), framing, date, uuid.uuid4())
+    writer = _Writer(store, framing, date, uuid.uuid4())
 
     payload = or_empty_text("html").cast("binary").alias("payload")
     payloads = one_row_per_id(pages.select("page_id", "url", payload), "page_id", ["payload", "url"])
@@ -80,7 +80,7 @@ def _revisits(payloads: DataFrame, from_bytes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Writer:
-    folder: str
+    store: ArchiveStore
     framing: Framing
     date: str
     namespace: uuid.UUID
@@ -90,7 +90,7 @@ class _Writer:
         if (first := next(parts, None)) is None:
             return
         records = 0
-        with create_file(f"{self.folder}/part-{TaskContext.get().partitionId():05d}{self.framing.suffix}") as archive:
+        with self.store.create(f"part-{TaskContext.get().partitionId():05d}{self.framing.suffix}") as archive:
             for part in itertools.chain([first], parts):
                 archive.write(b"".join(self.framing.wrap(self._record(**page)) for page in part.to_pylist()))
                 records += len(part)

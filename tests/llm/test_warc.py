@@ -5,6 +5,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import random
+import re
 
 import numpy as np
 import pytest
@@ -13,8 +16,10 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.warc.chain import chain_ends, reachable
 from ledgerloom.llm.warc.read import read_records, resolve_revisits
 from ledgerloom.llm.warc.records import GZIP, PLAIN
+from ledgerloom.llm.warc.storage import ArchiveStore
 from ledgerloom.llm.warc.write import write_archives
 from tests.llm.support import cluttered, prose, stored, table
+from tests.support.settings import settings
 
 
 def pages_of(spark, rows):
@@ -89,6 +94,55 @@ def test_records_inside_payloads_are_rejected_wherever_ranges_are_cut(spark, tmp
         assert [payload for _, payload in sorted(found)] == blocks
 
 
+class CountingStream(io.BytesIO):
+    lines_read = 0
+
+    def readline(self):
+        self.lines_read += 1
+        return super().readline()
+
+
+def record_ends(stream, scanner_for_next):
+    content = stream.getvalue()
+    starts = map(stream.seek, (magic.start() for magic in re.finditer(PLAIN.magic, content)))
+    return [scanner_for_next()(stream, len(content)) for _ in starts]
+
+
+def test_a_payload_of_false_header_lines_is_parsed_once():
+    stream, scanner = CountingStream(resource(b"a:WARC/1.0\r\n" * 4000)), PLAIN.scanner()
+
+    assert record_ends(stream, lambda: scanner) == [len(stream.getvalue())] + [None] * 4000
+    assert stream.lines_read < 4010
+
+
+def test_sharing_parsed_lines_finds_the_same_candidates():
+    dice = random.Random(1)
+    lines = [b"a:WARC/1.0", b" WARC/1.1", b"WARC/1.0", b"Content-Length: 0", b"content-length:2", b" ", b"", b"", b""]
+    stream, scanner = io.BytesIO(b"\r\n".join(dice.choices(lines, k=20_000))), PLAIN.scanner()
+
+    ends = record_ends(stream, lambda: scanner)
+
+    assert any(ends) and ends == record_ends(stream, PLAIN.scanner)
+
+
+def test_archives_are_written_and_read_on_a_mounted_file_system(spark, tmp_path):
+    with settings(spark, {"fs.viewfs.mounttable.crawl.link./data": tmp_path.as_uri()}):
+        write_archives(pages_of(spark, [(1, "http://a/", "one")]), "viewfs://crawl/data/new")
+
+        assert [row.payload for row in read_records(spark, "viewfs://crawl/data/n*").collect()] == [b"one"]
+        with pytest.raises(ValueError, match="archives must lie on"):
+            read_records(spark, "viewfs://crawl/")
+
+
+def test_tasks_get_the_sessions_settings_for_an_object_store(spark, tmp_path):
+    # Made-up settings; nothing connects to the endpoint.
+    given = {"endpoint": "http://store.invalid", "endpoint.region": "nowhere-1", "access.key": "a", "secret.key": "b"}
+    with settings(spark, {f"fs.s3a.{name}": value for name, value in given.items()}):
+        system, inside = ArchiveStore(spark, str(tmp_path))._resolve("s3a://bucket/a b.warc")
+
+    assert (system.type_name, system.region, inside) == ("s3", "nowhere-1", "bucket/a b.warc")
+
+
 def test_damage_is_named_or_else_ends_the_file(spark, tmp_path):
     # Made-up damage: one archive is cut short, and one is no archive at all.
     (tmp_path / "cut.warc").write_bytes(resource(b"whole") + resource(resource(b"inner") + b"lost")[:-6])
