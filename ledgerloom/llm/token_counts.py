@@ -25,7 +25,10 @@ from ledgerloom.plans.lineage import checkpoint_measured
 
 
 def token_lengths(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The `doc_id` and `n_tokens` of every row. A null or empty text has only the vocabulary's closing id."""
+    """The `doc_id` and `n_tokens` of every row. A null or empty text has only the vocabulary's closing id.
+
+    Texts are counted whole, at about ten times their bytes in memory; see `Vocabulary.encode`.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(doc_ids: pa.Array, texts: pa.Array) -> Columns:

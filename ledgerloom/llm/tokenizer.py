@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -11,13 +14,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from ledgerloom.llm import ragged
 from ledgerloom.llm.latin_words import ORDINARY_WORD, LatinWords
+from ledgerloom.llm.tasks import bounded
 from ledgerloom.llm.words import Words
 
+# The library takes some two hundred bytes per character, so it is given no more than this many at once.
+WINDOW = 1 << 16
+# Two windows are joined this far before the end of the first, at a token from which they agree in so many ids.
+_OVERLAP = 1024
+_AGREEING_IDS = 8
+_CUTS_TRIED = 256
+
 _WORDS_PER_CALL = 512
+_LONG_WORD_BYTES = 512
 _PROBE = " Déjà  VU,\n(no.1024)... don't"
 
 
@@ -46,7 +58,11 @@ class Vocabulary:
         return _encoder(self).id_type
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and their offsets. `words` are those of the same texts."""
+        """The ids of all texts, one after the other, and their offsets. `words` are those of the same texts.
+
+        Long texts and long words are encoded in overlapping windows, to the ids that they have as a whole. So a
+        text takes about ten times its bytes in memory, even one of many megabytes without white space.
+        """
         encoder = _encoder(self)
         ids, offsets = encoder.encode_words(words) if self.by_word else encoder.encode_texts(texts)
         if self.end_id is None:
@@ -72,21 +88,64 @@ class _Encoder:
                 raise ValueError("this vocabulary does not split words as by_word assumes")
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        runs = [np.array(each.ids, self.id_type).tobytes() for each in encodings]
+        runs = [b"".join(np.array(ids, self.id_type) for ids in self._windows(text)) for text in texts.to_pylist()]
         return ragged.from_binary(pa.array(runs, pa.large_binary()), self.id_type)
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        ordinary = pc.match_substring_regex(words.distinct, ORDINARY_WORD).to_numpy(zero_copy_only=False)
-        others = words.distinct.filter(~ordinary).to_pylist()
+        parts = bounded(pa.record_batch({"word": words.distinct}), "word")
+        per_distinct = pa.chunked_array([self._encode_distinct(part["word"]) for part in parts], pa.large_binary())
+        ids, offsets = ragged.from_binary(per_distinct.combine_chunks().take(words.codes), self.id_type)
+        return ids, offsets[words.offsets]
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        ordinary = pc.match_substring_regex(words, ORDINARY_WORD).to_numpy(zero_copy_only=False)
+        long = pc.binary_length(words).to_numpy() > _LONG_WORD_BYTES
+        kinds = [np.flatnonzero(chosen) for chosen in (ordinary, long, ~ordinary & ~long)]
+        others = words.take(kinds[2]).to_pylist()
         encoded = [
+            self._latin.encode(words.take(kinds[0])),
+            self.encode_texts(words.take(kinds[1])),
             *(self._encode_each(others[at : at + _WORDS_PER_CALL]) for at in range(0, len(others), _WORDS_PER_CALL)),
-            self._latin.encode(words.distinct.filter(ordinary)),
         ]
-        places = np.where(ordinary, len(others) + np.cumsum(ordinary), np.cumsum(~ordinary)) - 1
-        per_distinct = pa.concat_arrays([ragged.as_binary(*each) for each in encoded]).take(places)
-        ids, offsets = ragged.from_binary(per_distinct.take(words.codes), self.id_type)
-        return ids, offsets[words.offsets]
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate(kinds)] = np.arange(len(words))
+        return pa.concat_arrays([ragged.as_binary(*each) for each in encoded]).take(places)
+
+    def _windows(self, text: str) -> Iterator[list[int]]:
+        """The ids of a text, part by part.
+
+        Tokens are the byte-pair encoding of their text exactly if each two neighbours are that of theirs (Berglund
+        and van der Merwe, "Formalizing BPE Tokenization", 2023). So two encodings can be joined at a common token.
+        A window in which there is none is widened.
+        """
+        start, width = 0, WINDOW
+        encoding = self._encode(text[:width])
+        while start + width < len(text):
+            if joint := self._joint(text, start, width, encoding):
+                ids, start, encoding = joint
+                width = WINDOW
+                yield ids
+            else:
+                width *= 2
+                encoding = self._encode(text[start : start + width])
+        yield encoding.ids
+
+    def _joint(self, text: str, start: int, width: int, encoding: Encoding) -> tuple[list[int], int, Encoding] | None:
+        """A window's ids up to a token near its end, and the start and encoding of the next window from there."""
+        ids = encoding.ids
+        last = bisect_right(range(len(ids)), width - _OVERLAP, key=lambda at: encoding.token_to_chars(at)[0])
+        for at in reversed(range(max(last - _CUTS_TRIED, 1), last)):
+            cut, expected = start + encoding.token_to_chars(at)[0], ids[at : at + _AGREEING_IDS]
+            # Normalisation sorts a run of combining marks as a whole.
+            if cut == start or unicodedata.combining(text[cut]):
+                continue
+            if self._encode(text[cut : start + width]).ids[:_AGREEING_IDS] == expected:
+                following = self._encode(text[cut : cut + WINDOW])
+                return (ids[:at], cut, following) if following.ids[: len(expected)] == expected else None
+        return None
+
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

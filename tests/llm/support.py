@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import subprocess
+import sys
 from functools import cache
 from pathlib import Path
 
@@ -62,6 +64,14 @@ def stated_rows(query, data_dir):
         return connection.sql(expected_sql(query)).to_arrow_table().to_pylist()
 
 
+def peak_megabytes(code):
+    """The peak memory of a process that runs lines of code, with 10 MB of made-up base64 as the only one of `texts`."""
+    texts = "texts = pa.array([base64.b64encode(random.Random(1).randbytes(7_500_000)).decode()])"
+    peak = "print(re.search('VmHWM:(.*)kB', open('/proc/self/status').read())[1])"
+    script = "\n".join(["import base64, random, re, numpy as np, pyarrow as pa", texts, *code, peak])
+    return int(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[2])) // 1024
+
+
 def prose(seed, count, vocabulary=50_000):
     dice = random.Random(seed)
     return " ".join(f"w{dice.randrange(vocabulary)}" for _ in range(count))

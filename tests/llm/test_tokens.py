@@ -10,11 +10,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import queries, tokenizer
 from ledgerloom.llm.token_counts import LengthHistogram
 from ledgerloom.llm.tokenizer import Vocabulary
 from ledgerloom.llm.words import Words
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, plain_ids, prose, stored, table
+from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, peak_megabytes, plain_ids, prose, stored, table
 
 
 def encode(vocabulary, texts):
@@ -39,6 +39,39 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
         encode(Vocabulary.load(name, by_word=True), ["a"])
 
 
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", False)]
+)
+def test_a_text_that_is_encoded_in_windows_gets_the_ids_that_it_has_as_a_whole(monkeypatch, name, by_word):
+    monkeypatch.setattr(tokenizer, "WINDOW", 1500)
+    dice = random.Random(2)
+    alphabets = (
+        "x",
+        "ab",
+        "0123456789",
+        "=-",
+        "thesing",
+        "ABCDEFGHabcdefgh0123+/",
+        "日本語のテキスト。😀",
+        "e\u0301\u0323İΣ각\u1100\u1161\u11a8",
+        "\u0301\u0323",
+        " \n",
+        ["<|endoftext|>", "'s", "'", "ll", "!", " ", "  ", "word"],
+    )
+    texts = ["".join(dice.choices(alphabet, k=6001)) for alphabet in alphabets]
+
+    assert encode(Vocabulary.load(name, by_word=by_word), texts) == [plain_ids(text, name, ()) for text in texts]
+
+
+def test_megabytes_without_white_space_are_encoded_in_little_memory():
+    code = (
+        "from ledgerloom.llm import queries, words",
+        "queries.training_vocabulary().encode(texts, words.Words.of(texts))",
+    )
+
+    assert peak_megabytes(code) < 500
+
+
 def test_the_profile_matches_counting_document_by_document(spark, sample_dir):
     lengths = [len(plain_ids(doc["text"])) for doc in stored(sample_dir, "documents")]
 
