@@ -11,7 +11,6 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,55 +25,53 @@ from ledgerloom.llm.words import Words, window_hashes
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.files import Files
 
-
-class _Hashed(NamedTuple):
-    """The words as hashed, the table rows of each with its character n-grams, and those of each text's pairs."""
-
-    words: Words
-    subwords: np.ndarray
-    subword_offsets: np.ndarray
-    pairs: np.ndarray
-    pair_offsets: np.ndarray
+# Character n-grams are hashed for this many characters at a time, however long a word or a text is.
+SLICE_CHARACTERS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Features:
-    """How texts map to the `2 ** bits` rows of the embedding table."""
+    """How texts map to the `2 ** bits` rows of the embedding table.
+
+    A word that repeats the one before it counts as the empty word, so that all stuttering texts look alike.
+    """
 
     bits: int = 18
     char_grams: tuple[int, ...] = (2, 3, 4)
 
-    def hash(self, words: Words) -> _Hashed:
-        """Hash a batch. Character n-grams are taken from the word between `<` and `>`."""
-        words = _with_repeats_blanked(words)
-        marked = b"".join(b"<%b> " % word for word in words.distinct_bytes).decode()
-        characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-        ends = np.flatnonzero(characters == ord(" "))
-        starts = np.append(0, ends[:-1] + 1)
-        gram_counts = [np.maximum(ends - starts - width + 1, 0) for width in self.char_grams]
-
-        offsets = ragged.offsets_of(sum(gram_counts, np.ones_like(ends)))
-        subwords = np.empty(offsets[-1], np.uint64)
-        subwords[offsets[:-1]] = words.distinct_hashes
-        filled = offsets[:-1] + 1
-        for width, counts in zip(self.char_grams, gram_counts):
-            subwords[ragged.spans(filled, counts)] = window_hashes(characters, ragged.spans(starts, counts), width)
-            filled += counts
-
-        pair_counts = np.maximum(words.counts - 1, 0)
-        pairs = window_hashes(words.distinct_hashes[words.codes], ragged.spans(words.offsets[:-1], pair_counts), 2)
-        return _Hashed(words, self._rows(subwords), offsets, self._rows(pairs), ragged.offsets_of(pair_counts))
-
-    def bags(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def subwords(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In parts, ascending numbers of distinct words, each with the table row of itself or of one of its n-grams.
+
+        Character n-grams are taken from the word between `<` and `>`.
+        """
+        yield np.arange(len(words.distinct)), self._rows(words.distinct_hashes)
+        marked, first_word = b"".join(b"<%b> " % word for word in words.distinct_bytes).decode(), 0
+        for at in range(0, len(marked), SLICE_CHARACTERS):
+            piece = marked[at : at + SLICE_CHARACTERS + max(self.char_grams, default=0)]
+            characters = np.frombuffer(piece.encode("utf-32-le"), "<u4").astype(np.uint64)
+            word_at = first_word + ragged.offsets_of(characters == ord(" "))
+            for width in self.char_grams:
+                starts = np.flatnonzero((word_at[:-width] == word_at[width:])[:SLICE_CHARACTERS])
+                if len(starts):
+                    yield word_at[starts], self._rows(window_hashes(characters, starts, width))
+            first_word = word_at[min(SLICE_CHARACTERS, len(characters))]
+
+    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The table rows of every two words that follow each other, and their offsets by text."""
+        counts = np.maximum(words.counts - 1, 0)
+        hashes = window_hashes(words.distinct_hashes[words.codes], ragged.spans(words.offsets[:-1], counts), 2)
+        return self._rows(hashes), ragged.offsets_of(counts)
+
+    def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the distinct table rows that it uses and the share of each in its mean."""
-        hashed = self.hash(words)
-        sizes = np.diff(hashed.subword_offsets)
-        for (start, end), (first_pair, end_pair) in zip(pairwise(words.offsets), pairwise(hashed.pair_offsets)):
-            codes, repeats = np.unique(hashed.words.codes[start:end], return_counts=True)
-            subwords = hashed.subwords[ragged.spans(hashed.subword_offsets[codes], sizes[codes])]
-            rows, places = np.unique(np.append(subwords, hashed.pairs[first_pair:end_pair]), return_inverse=True)
-            counts = np.bincount(places, np.append(np.repeat(repeats, sizes[codes]), np.ones(end_pair - first_pair)))
-            yield rows.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
+        for at in range(len(texts)):
+            words, counts = _with_repeats_blanked(Words.of(texts.slice(at, 1))), np.zeros(1 << self.bits, np.int64)
+            uses = np.bincount(words.codes, minlength=len(words.distinct))
+            np.add.at(counts, self.pairs(words)[0], 1)
+            for numbers, rows in self.subwords(words):
+                np.add.at(counts, rows, uses[numbers])
+            rows = np.flatnonzero(counts > 0)
+            yield rows.astype(np.int32), (counts[rows] / max(counts[rows].sum(), 1)).astype(np.float32)
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
@@ -136,6 +133,7 @@ class Classifier:
         """Every row's `doc_id` and its `probabilities` by class, from the text alone.
 
         Rows are scored alone, so repeated rows and null ids stay. A text without words gets the bias only.
+        A long text is scored whole, in some ten times its bytes of memory, with or without white space.
         """
         features, bias = self.features, self.bias
         # Averaging and the output layer are both linear, so each table row shrinks to one number per class.
@@ -193,7 +191,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training, features:
     texts = docs.join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def describe(doc_ids: pa.Array, sampled: pa.Array) -> Columns:
-        rows, shares = zip(*features.bags(Words.of(sampled)))
+        rows, shares = zip(*features.bags(sampled))
         return {"doc_id": doc_ids, "rows": list(map(bytes, rows)), "shares": list(map(bytes, shares))}
 
     bags = checkpoint(map_texts(texts, describe, "doc_id BIGINT, rows BINARY, shares BINARY"))
@@ -209,16 +207,17 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training, features:
 
 def _means(table: np.ndarray, features: Features, words: Words) -> np.ndarray:
     """Each text's mean of every row of `table`. A distinct word's subwords are summed once per batch."""
-    hashed = features.hash(words)
-    words = hashed.words
-
-    def total(values: np.ndarray) -> np.ndarray:
-        per_word = ragged.sums(values[hashed.subwords], hashed.subword_offsets)
-        of_pairs = ragged.sums(values[hashed.pairs], hashed.pair_offsets)
-        return ragged.sums(per_word[words.codes], words.offsets) + of_pairs
-
-    counts = ragged.sums(np.diff(hashed.subword_offsets)[words.codes], words.offsets) + np.diff(hashed.pair_offsets)
-    return np.stack([total(values) / np.maximum(counts, 1) for values in table], axis=1)
+    words = _with_repeats_blanked(words)
+    # The last row counts the subwords.
+    per_word = np.zeros((len(table) + 1, len(words.distinct)))
+    for numbers, rows in features.subwords(words):
+        for sums, values in zip(per_word, [*table.take(rows, axis=1), None]):
+            sums[numbers[0] : numbers[-1] + 1] += np.bincount(numbers - numbers[0], values)
+
+    pairs, offsets = features.pairs(words)
+    *totals, counts = (ragged.sums(sums[words.codes], words.offsets) for sums in per_word)
+    counts = np.maximum(counts + np.diff(offsets), 1)
+    return np.stack([(total + ragged.sums(values[pairs], offsets)) / counts for total, values in zip(totals, table)], 1)
 
 
 def _with_repeats_blanked(words: Words) -> Words:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import copy
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 
-from ledgerloom.llm import queries
-from ledgerloom.llm.classifier import Features, Training, fit
-from ledgerloom.llm.words import Words
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, prose, stored, table
+from ledgerloom.llm import classifier, queries
+from ledgerloom.llm.classifier import Classifier, Features, Training, fit
+from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, peak_megabytes, plain_words, prose, stored, table
 
 SMALL = Features(bits=12)
 ENDINGS = ("ung", "ción", "eaux")
@@ -55,15 +59,82 @@ def test_subwords_carry_over_to_unseen_words(spark, model):
     assert all(np.argmax(row["probabilities"]) == doc_id % 3 for doc_id, row in rows.items())
 
 
+def plain_hash(values):
+    """SplitMix64 over a few numbers, starting from how many they are."""
+    state = len(values)
+    for value in values:
+        state = (state + value) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> shift) * factor % 2**64
+    return state
+
+
+def plain_rows(text):
+    """The table row of every word, pair of words and character n-gram of a text, as often as it occurs."""
+    words = ["" if word == before else word for before, word in pairwise([None, *plain_words(text)])]
+    hashes = [xxhash.xxh3_64_intdigest(word) for word in words]
+    marked = [[*map(ord, f"<{word}>")] for word in words]
+    grams = [word[at : at + width] for word in marked for width in (2, 3, 4) for at in range(len(word) - width + 1)]
+    return [value >> (64 - SMALL.bits) for value in (*hashes, *map(plain_hash, (*pairwise(hashes), *grams)))]
+
+
+def plain_probabilities(model, rows):
+    powers = np.exp(model.output @ (model.embeddings[rows].sum(axis=0, dtype=float) / max(len(rows), 1)) + model.bias)
+    return powers / powers.sum()
+
+
+@pytest.mark.parametrize("slice_characters", [3, 1 << 16])
+def test_features_are_the_words_their_pairs_and_their_character_grams(monkeypatch, slice_characters):
+    monkeypatch.setattr(classifier, "SLICE_CHARACTERS", slice_characters)
+    texts = [*ODD_TEXTS[1:-1], "so so so far so", prose(1, 50, 9)]
+
+    for text, (rows, shares) in zip(texts, SMALL.bags(pa.array(texts)), strict=True):
+        expected = Counter(plain_rows(text))
+        assert dict(zip(rows, shares * expected.total())) == pytest.approx(expected)
+
+
 def test_scores_are_the_softmax_of_the_mean_embedding(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS[3:5], "so so so", prose(1, 20_000)]
 
     scored = model.score(cluttered(documents(spark, [(None, text) for text in texts]), "probabilities")).collect()
 
     for text, row in zip(texts, scored, strict=True):
-        ((rows, shares),) = SMALL.bags(Words.of(pa.array([text or ""])))
-        powers = np.exp(model.output @ (shares @ model.embeddings[rows]) + model.bias)
-        assert row.probabilities == pytest.approx(powers / powers.sum(), abs=1e-4)
+        assert row.probabilities == pytest.approx(plain_probabilities(model, plain_rows(text)), abs=1e-6)
+
+
+def test_a_step_goes_down_the_measured_slope_of_the_loss():
+    noise, rows, rate = np.random.default_rng(3).normal, [0, 0, 0, 2], 0.01
+    before = Classifier(SMALL, noise(size=(3, 4)), noise(size=(3, 4)), noise(size=3))
+    after = copy.deepcopy(before)
+
+    classifier._descend(after, classifier._Example(np.array([0, 2]), np.array([0.75, 0.25]), 1), rate)
+
+    # The embeddings' step is scaled by the sum of their squared shares.
+    for name, scale in (("output", 1), ("bias", 1), ("embeddings", 0.75**2 + 0.25**2)):
+        for at in np.ndindex(getattr(before, name).shape):
+            nudged = copy.deepcopy(before)
+            getattr(nudged, name)[at] += 1e-7
+            slope = np.log(plain_probabilities(before, rows)[1] / plain_probabilities(nudged, rows)[1]) / 1e-7
+            assert (getattr(before, name) - getattr(after, name))[at] * scale / rate == pytest.approx(slope, abs=1e-5)
+
+
+def test_held_out_labels_have_no_effect_on_any_score(spark, sample_dir, tmp_path):
+    labels = stored(sample_dir, "labels")
+    for label in labels:
+        label["quality"] ^= zlib.crc32(b"%d" % label["doc_id"]) % 5 == 0
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+
+    assert by_id(queries.quality_scores(spark, str(tmp_path))) == by_id(queries.quality_scores(spark, sample_dir))
+
+
+def test_megabytes_without_white_space_are_scored_in_little_memory():
+    code = (
+        "from ledgerloom.llm.classifier import Features, Words, _means",
+        "_means(np.ones((2, 1 << 18)), Features(), Words.of(texts)), list(Features().bags(texts))",
+    )
+
+    assert peak_megabytes(code) < 400
 
 
 def test_fitting_does_not_depend_on_partitioning(examples, model):
