@@ -23,12 +23,12 @@ from ledgerloom.lake.watch import ExportWatch
 from ledgerloom.lookups.search import PARTIES, SearchLayout
 from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.quality.repair import repair_history
-from ledgerloom.relational.by_transaction import ID_FIELDS, TransactionStore
+from ledgerloom.relational.by_transaction import TransactionStore
 from ledgerloom.relational.store import HistoryStore
 from ledgerloom.session import build_session
 from ledgerloom.sources import history
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
-from ledgerloom.sources.history import History
+from ledgerloom.sources.history import ID_FIELDS, History
 from ledgerloom.streaming.envelopes import EnvelopePublisher
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.lake_export import follow_into_lake

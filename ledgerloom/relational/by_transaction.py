@@ -20,22 +20,29 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import ceil_div
-from ledgerloom.sources.bucketed import MAX_BUCKETS, BucketedTable, pushed_keys, session_buckets
+from ledgerloom.session import defaults
+from ledgerloom.sources.bucketed import MAX_BUCKETS, PARTIAL_KEYS, BucketedTable, pushed_keys, session_buckets
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.history import PLACES, TABLES, TRANSACTION_CHILDREN, History
-from ledgerloom.sources.tables import literal_rows
+from ledgerloom.sources.history import ID_FIELDS, PLACES, TABLES, TRANSACTION_CHILDREN, History
+from ledgerloom.sources.tables import bloom_filters, literal_rows
 
 ENTITIES = ("transactions", *TRANSACTION_CHILDREN)
-ID_FIELDS = ("tx_id", "blob_id")
 
 ROWS_PER_BUCKET = 4_000_000
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# What identifies a row of each table and orders its files. The first column is the one that it is searched by.
+_KEYS = {
+    **{table: TABLES[table].key for table in ENTITIES},
+    "spends": ("utxo_id", *TABLES["inputs"].key),
+    "coins": ("utxo_id",),
+    "blobs": ("blob_id", "tx_id"),
+}
 _COIN_COLUMNS = ("tx_id", "type", "amount", "asset_id", "block_time")
 
 
 class TransactionStore:
-    """The tables inside `folder`, which are written once and read by any number of jobs."""
+    """The tables inside `folder`, for one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -54,28 +61,37 @@ class TransactionStore:
         if buckets is None:
             largest = max(for_each(self.spark, lambda table: history.stored(table).count(), ENTITIES))
             buckets = min(MAX_BUCKETS, max(session_buckets(self.spark), ceil_div(largest, ROWS_PER_BUCKET)))
-
-        spent = history.stored("inputs").where(F.isnotnull("utxo_id"))
-        made = history.stored("outputs").withColumn("utxo_id", utxo_id("tx_id", "output_index"))
-        contents = {
-            **{table: (history.stored(table), TABLES[table].key) for table in ENTITIES},
-            "spends": (spent.select("utxo_id", *PLACES["inputs"], *_COIN_COLUMNS, "owner_id"), ("utxo_id",)),
-            "coins": (made.select("utxo_id", *PLACES["outputs"], *_COIN_COLUMNS, "to_address"), ("utxo_id",)),
-            "blobs": (history.rows("transactions", "blob_id").where(F.isnotnull("blob_id")), ("blob_id", "tx_id")),
-        }
+        contents = _contents(history)
 
         def write_table(name: str) -> None:
-            rows, (key, *order) = contents[name]
-            options = _searchable_by(key, row_group_bytes) if key in ID_FIELDS else {}
-            if name in self._tables:
-                BucketedTable(self.spark, f"{draft}/store/{name}").write(rows, key, buckets, order, options)
-            else:
-                rows.orderBy(key, *order).write.options(**options).parquet(f"{draft}/store/{name}")
+            if name == "blobs":
+                _write_blobs(contents[name], f"{draft}/store", row_group_bytes)
+                return
+            table, (key, *order) = BucketedTable(self.spark, f"{draft}/store/{name}"), _KEYS[name]
+            table.write(contents[name], key, buckets, order, _options(name, row_group_bytes))
 
         with storage.temporary_folder(storage.qualified(self.folder).rpartition("/")[0], "_draft") as draft:
             for_each(self.spark, write_table, contents)
             storage.move_folder(f"{draft}/store", self.folder)
 
+    def add(self, history: History, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+        """Take in more rows, such as those of new heights. A row whose key is stored already is skipped.
+
+        Stored keys are scanned but not shuffled. Transactions come last, so a lookup never finds one without its
+        children, and an addition that failed is finished by repeating it.
+        """
+        contents = _contents(history)
+
+        def add_table(name: str) -> None:
+            if name == "blobs":
+                _write_blobs(contents[name].subtract(self._blobs()), self.folder, row_group_bytes)
+            else:
+                self._tables[name].add(contents[name], _options(name, row_group_bytes))
+
+        with defaults(self.spark, PARTIAL_KEYS):
+            for_each(self.spark, add_table, contents.keys() - {"transactions"})
+            add_table("transactions")
+
     def read(self, table: str) -> DataFrame:
         """One of the `ENTITIES`. Joining or grouping it by `tx_id` needs no shuffle."""
         return self._tables[table].rows
@@ -117,17 +133,30 @@ class TransactionStore:
 
     def carriers(self, blob_ids: Measured) -> DataFrame:
         """The `blob_id` and `tx_id` of every transaction that carries one of the blobs."""
-        blobs = self.spark.read.schema("blob_id STRING, tx_id STRING").parquet(f"{self.folder}/blobs")
         few = pushed_keys(blob_ids, "blob_id")
-        return lookup(blobs, blob_ids, ["blob_id"], "left_semi") if few is None else blobs.where(few)
+        return lookup(self._blobs(), blob_ids, ["blob_id"], "left_semi") if few is None else self._blobs().where(few)
+
+    def _blobs(self) -> DataFrame:
+        return self.spark.read.schema("blob_id STRING, tx_id STRING").parquet(f"{self.folder}/blobs")
 
 
-def _searchable_by(column: str, row_group_bytes: int) -> dict[str, object]:
-    """Parquet writes no Bloom filter for a column with a dictionary. An adaptive one is sized to its row group."""
+def _contents(history: History) -> dict[str, DataFrame]:
+    """The rows of each of the store's tables, copies included."""
+    spent = history.stored("inputs").where(F.isnotnull("utxo_id"))
+    made = history.stored("outputs").withColumn("utxo_id", utxo_id("tx_id", "output_index"))
     return {
-        "parquet.block.size": row_group_bytes,
-        f"parquet.enable.dictionary#{column}": "false",
-        f"parquet.bloom.filter.enabled#{column}": "true",
-        "parquet.bloom.filter.adaptive.enabled": "true",
-        f"parquet.bloom.filter.candidates.number#{column}": 10,
+        **{table: history.stored(table) for table in ENTITIES},
+        "spends": spent.select("utxo_id", *PLACES["inputs"], *_COIN_COLUMNS, "owner_id"),
+        "coins": made.select("utxo_id", *PLACES["outputs"], *_COIN_COLUMNS, "to_address"),
+        "blobs": history.stored("transactions").where(F.isnotnull("blob_id")).select(*_KEYS["blobs"]),
     }
+
+
+def _options(table: str, row_group_bytes: int) -> dict[str, object]:
+    searched = _KEYS[table][0]
+    return {"parquet.block.size": row_group_bytes, **bloom_filters(searched)} if searched in ID_FIELDS else {}
+
+
+def _write_blobs(rows: DataFrame, folder: str, row_group_bytes: int) -> None:
+    writer = rows.distinct().orderBy(*_KEYS["blobs"]).write.options(**_options("blobs", row_group_bytes))
+    writer.parquet(f"{folder}/blobs", mode="append")

@@ -21,9 +21,9 @@ from ledgerloom.relational.blobs import blob_uploads
 from ledgerloom.relational.utxos import UtxoTable
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.heights import HeightRange, height_span
-from ledgerloom.sources.history import PLACES, TABLES, History
+from ledgerloom.sources.history import ID_FIELDS, PLACES, TABLES, History
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.tables import BLOCK_FEED, no_rows, read_or_empty
+from ledgerloom.sources.tables import BLOCK_FEED, bloom_filters, no_rows, read_or_empty
 
 # Tables are partitioned into segments of 2^16 heights.
 SEGMENT_BITS = 16
@@ -199,7 +199,8 @@ class HistoryStore:
 
     def _append(self, table: str, segmented: DataFrame) -> None:
         ordered = segmented.sortWithinPartitions("segment", *self._tables[table].place)
-        ordered.write.partitionBy("segment").parquet(f"{self.folder}/{table}", mode="append")
+        writer = ordered.write.options(**bloom_filters(*ID_FIELDS))
+        writer.parquet(f"{self.folder}/{table}", mode="append", partitionBy="segment")
 
     def _add_uses(self, uses: DataFrame, segments: Collection[int] | None, *, imported: bool) -> None:
         """Link the uses whose input has no link yet in those segments. Their predicates are entered before them."""

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.broadcast import Measured
+from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.tables import conform
 
 # Lets a merge join rely on the order inside a bucket's file, instead of sorting it again.
 TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
+# Lets a join use the buckets although it compares further columns.
+PARTIAL_KEYS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # Up to this many keys go into the scan as constants. Parquet tests each of them against every row group.
 MAX_PUSHED_KEYS = 200
 
@@ -50,7 +55,7 @@ def pushed_keys(keys: Measured, column: str) -> Column | None:
 
 
 class BucketedTable:
-    """The table in `folder`, which is written once.
+    """The table in `folder`, for one writer at a time.
 
     Spark takes a table's buckets only from a catalog. The folder describes itself instead, and is entered in the
     session's catalog just while it is written or opened. So any session can use it, with or without a metastore.
@@ -76,9 +81,22 @@ class BucketedTable:
         layout = _Layout(rows.schema.toNullable().toDDL(), key, list(order), buckets)
         self._files.write_small(f"{self.folder}/_layout.json", json.dumps(layout._asdict()).encode())
 
+    def add(self, rows: DataFrame, options: Mapping | None = None) -> None:
+        """Store the rows that differ from all stored ones in the key or `order`, as one more file in their buckets.
+
+        With an `order`, the stored rows are spared a shuffle only under `PARTIAL_KEYS`.
+        """
+        schema, key, order, buckets = self._layout
+        new = self.aligned(conform(rows, schema)).join(self.rows.hint("merge"), [key, *order], "left_anti")
+        with self._files.temporary_folder(self.folder, "_draft") as draft:
+            BucketedTable(self.spark, f"{draft}/rows").write(new, key, buckets, order, options)
+            names = self._files.names(f"{draft}/rows", "part-*_*")
+            for_each(self.spark, lambda name: self._files.put(f"{draft}/rows/{name}", f"{self.folder}/{name}"), names)
+        del self.rows
+
     @cached_property
     def rows(self) -> DataFrame:
-        """All rows, partitioned by the key. A filter on the key opens only the buckets of its values."""
+        """All rows as they are at first use, partitioned by the key. A filter on it opens only its values' buckets."""
         schema, key, order, buckets = self._layout
         location = self._files.qualified(self.folder).replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as name:
@@ -86,7 +104,9 @@ class BucketedTable:
                 f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) "
                 f"SORTED BY ({', '.join([key, *order])}) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
-            return self.spark.table(name)
+            # Spark 4.1 takes a union of bare bucketed scans to keep their buckets, but runs it as if it did not, and
+            # then groups wrongly. Any filter makes it run the union on rows, for which it does keep the buckets.
+            return self.spark.table(name).where(F.isnull(key) | F.isnotnull(key))
 
     def aligned(self, others: DataFrame) -> DataFrame:
         """Other rows with the key, shuffled into the table's buckets, where they can be grouped and joined to it."""

@@ -33,6 +33,9 @@ PLACES = {
 
 TRANSACTION_CHILDREN = ("inputs", "outputs", "receipts")
 
+# The ids by which a transaction can be looked up.
+ID_FIELDS = ("tx_id", "blob_id")
+
 _ID_ENDINGS = ("_id", "_address", "_root", "_hash", "_signature", "sender", "recipient", "nonce", "digest")
 
 

@@ -81,6 +81,16 @@ def read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder) if Files(spark).exists(folder) else no_rows(spark, schema)
 
 
+def bloom_filters(*columns: str) -> dict[str, str]:
+    """Options of a Parquet writer by which a search for one value of the columns skips the row groups without it.
+
+    Parquet writes no such filter for a column with a dictionary. An adaptive one is sized to its row group.
+    """
+    each = {"enable.dictionary": "false", "bloom.filter.enabled": "true", "bloom.filter.candidates.number": "10"}
+    options = {f"parquet.{name}#{column}": value for column in columns for name, value in each.items()}
+    return options | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def save_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write each as a new Parquet table of that name inside `folder`, and return what was written."""
     spark = next(iter(tables.values())).sparkSession

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.fees import transaction_fees
+from ledgerloom.lookups.find import find
 from ledgerloom.lookups.summaries import transaction_summaries
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.relational.by_transaction import ENTITIES, TransactionStore
+from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources import bucketed
 from ledgerloom.sources.history import TABLES, TRANSACTION_CHILDREN, History
 from ledgerloom.sources.tables import conform
@@ -19,6 +21,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import damage, distinct_rows
 from tests.support.plans import plan_of, rows_scanned, shuffles
 from tests.support.rows import stored
+from tests.support.settings import settings
 
 LARGE = 60_000
 
@@ -117,6 +120,46 @@ def test_other_jobs_read_the_store_as_a_history(spark, awkward, awkward_dir, lar
     assert_same_rows(rows_of(from_store), rows_of(plain))
 
 
+def test_a_union_of_stored_tables_is_grouped_across_both(awkward, awkward_dir, large_cluster):
+    ids = awkward.read("inputs").select("tx_id").union(awkward.read("outputs").select("tx_id")).distinct()
+
+    expected = {row["tx_id"] for name in ("hist_inputs", "hist_outputs") for row in distinct_rows(awkward_dir, name)}
+    assert sorted(row.tx_id for row in ids.collect()) == sorted(expected)
+
+
+def test_additions_that_overlap_give_the_store_of_the_whole_history(spark, awkward, awkward_dir, tmp_path, monkeypatch):
+    history, grown = History.read(spark, awkward_dir), TransactionStore(spark, str(tmp_path / "store"))
+    grown.write(History(lambda table: history.stored(table).where("block_height % 2 = 0")), buckets=3)
+
+    def plan(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    plans, write = [], bucketed.BucketedTable.write
+    monkeypatch.setattr(bucketed.BucketedTable, "write", lambda *given: plans.append(plan(given[1])) or write(*given))
+
+    grown.add(history)
+    grown.add(history)
+
+    def tables(store):
+        return *map(store.read, ENTITIES), store.fetch(history.stored("transactions"), by="blob_id")["inputs"]
+
+    for ours, theirs in zip(tables(grown), tables(awkward)):
+        assert_same_rows(rows_of(ours), rows_of(theirs))
+    assert grown.spends().count() == awkward.spends().count()
+    assert set(map(shuffles, plans)) == {1}
+
+
+def test_the_history_itself_skips_the_row_groups_without_an_id(spark, folder_of, tmp_path):
+    receipts = [stored(at % 4 << 20, tx_id=f"0x{at:04d}", receipt_index=0) for at in range(0, 2000, 3)]
+    store = HistoryStore(spark, str(tmp_path))
+    store.import_history(History.read(spark, folder_of(hist_receipts=receipts)), tables=["receipts"])
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        scanned = [rows_scanned(find(store.history(), "receipts", tx_id=id, limit=9)) for id in ("0x0999", "0x1000")]
+
+    assert scanned == [167, 0]
+
+
 def test_a_store_appears_whole_and_is_never_overwritten(spark, awkward, awkward_dir, tmp_path):
     history, failure = History.read(spark, awkward_dir), F.raise_error("made-up failure").cast("string")
     failing = History(lambda table: history.stored(table).withColumn("type", failure))
