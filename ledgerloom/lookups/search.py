@@ -1,11 +1,13 @@
 """One copy of the inputs, outputs and receipts in which searches by party, by asset and by height all skip most files.
 
-A row's *party* is whom it concerns: the owner of an input, the recipient of an output, or the contract in which a
-receipt arose. Each file is a tile that is narrow in all three columns, and a small table holds its bounds.
+A row's *party* is whom it concerns: the owner of an input, the recipient of an output or coin, or the contract in
+which a receipt arose. Each file is a tile that is narrow in all three columns, and a small table holds its bounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ MIN_FILES = 64
 
 
 class SearchLayout:
-    """The three tables inside `folder`. Of F files, a search by one column opens about F^(2/3), and by two F^(1/3)."""
+    """The tables inside `folder`. Of F files, a search by one column opens about F^(2/3), and by two F^(1/3)."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -35,7 +37,16 @@ class SearchLayout:
 
     def write(self, history: History, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Write every row once, with all its columns and its `party`, into a new folder. Rows are shuffled once."""
-        for_each(self.spark, lambda table: self._write(table, history, rows_per_file), PARTIES)
+
+        def write_table(table: str) -> None:
+            rows = history.stored(table).withColumn("party", F.coalesce(*PARTIES[table]))
+            self._write(table, rows, TABLES[table].key, rows_per_file)
+
+        for_each(self.spark, write_table, PARTIES)
+
+    def write_coins(self, coins: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Add the table `coins` from the rows of a `UtxoTable`, which is itself laid out for updates by coin."""
+        self._write("coins", coins.withColumn("party", F.col("to_address")), ["utxo_id"], rows_per_file)
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table, with their `file_number`."""
@@ -68,18 +79,16 @@ class SearchLayout:
             return no_rows(self.spark, self._schema(table))
         return self.spark.read.schema(self._schema(table)).option("basePath", root).parquet(*folders).where(matches)
 
-    def _write(self, table: str, history: History, rows_per_file: int) -> None:
-        key, folder = TABLES[table].key, f"{self.folder}/{table}"
-        row_count = history.rows(table, *key).count()
+    def _write(self, table: str, rows: DataFrame, key: Sequence[str], rows_per_file: int) -> None:
+        folder, row_count = f"{self.folder}/{table}", rows.select(*key).distinct().count()
         files = max(MIN_FILES, ceil_div(row_count, rows_per_file))
-        rows = history.stored(table).withColumn("party", F.coalesce(*PARTIES[table]))
         tiled = assign_tiles(rows, SEARCHED, key, row_count, files)
 
         # Copies meet in their tile's task. Small tiles share a task, but none is spread over two.
         tasks = min(files, max(self.spark.sparkContext.defaultParallelism, ceil_div(row_count, rows_per_file)))
         dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task").distinct()
         numbered = dealt.select(*rows.columns, F.col("tile").cast("long").alias("file_number"))
-        ordered = numbered.sortWithinPartitions("file_number", "party", *PLACES[table])
+        ordered = numbered.sortWithinPartitions("file_number", "party", *PLACES["transactions"], *key)
         ordered.write.parquet(f"{folder}/rows", partitionBy="file_number")
 
         written = self.spark.read.schema(numbered.schema).parquet(f"{folder}/rows").groupBy("file_number")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.lookups import queries
 from ledgerloom.lookups.search import PARTIES, SEARCHED, SearchLayout
 from ledgerloom.operators.tiling import assign_tiles, cuts_per_column
+from ledgerloom.relational.utxos import current_states, utxo_records
 from ledgerloom.sources.history import PLACES, History
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import distinct_rows
@@ -44,8 +45,10 @@ def with_party(data_dir, table):
 
 
 def test_every_row_lies_once_in_an_even_and_narrow_file(spark, data_dir):
-    placed = rows_of(queries.history_search_layout(spark, data_dir))
+    layout = queries.history_search_layout(spark, data_dir)
 
+    placed = rows_of(layout)
+    assert len(layout.inputFiles()) == len({(row["entity"], row["file_number"]) for row in placed})
     for table in PARTIES:
         own = [row for row in placed if row["entity"] == table]
         assert_even_and_narrow(own, "file_number", SEARCHED)
@@ -113,6 +116,18 @@ def test_a_search_opens_a_fraction_of_the_files_and_finds_what_a_full_read_finds
     assert layout.search("receipts").count() == len(receipts)
 
 
+def test_the_coins_of_an_address_lie_in_few_files(spark, sample_dir, tmp_path):
+    history, layout = History.read(spark, sample_dir), SearchLayout(spark, str(tmp_path))
+    coins = current_states(utxo_records(history.stored("inputs"), history.stored("outputs"))).drop("created_at")
+    layout.write_coins(coins)
+    address = coins.dropna(subset="to_address").first().to_address
+
+    found = layout.search("coins", party=address)
+
+    assert_same_rows(rows_of(found.select(coins.columns)), rows_of(coins.where(F.col("to_address") == address)))
+    assert len(found.inputFiles()) <= 32
+
+
 def test_an_unfinished_layout_is_not_searched(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SearchLayout(spark, str(tmp_path)).read("inputs")
