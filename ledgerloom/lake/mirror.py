@@ -25,8 +25,8 @@ def synchronize(lake: Lake, mirror: Lake, *, reread: bool = False) -> DataFrame:
     ranges whose digests differ. Digests are stored on both sides, so a range is opened again only after it was
     rewritten, or to `reread` everything. The two may use different file formats.
 
-    A range is readable at all times, with its old or its new rows, and the height is saved last, so a run that
-    failed is finished by the next one. A mirror that was cut into other ranges than the lake is refused.
+    A run that fails leaves every range readable, with its old or its new rows, and is finished by the next one.
+    The height is saved last. A mirror that was cut into other ranges than the lake is refused.
 
     The `action` is `kept`, `copied` if the mirror had no rows there, `replaced`, or `withdrawn` for a range that
     only the mirror had. `missing_rows` of the lake and `extra_rows` of the mirror had no equal on the other side.

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.lake.ranges import RANGE_COLUMNS, range_groups
 from ledgerloom.lake.store import Lake
+from ledgerloom.operators.grouping import union_all
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.sources.tables import no_rows
 
 # The ranges that start within the same 2^24 heights share their files of summaries.
 _SEGMENT_BITS = 24
@@ -43,8 +45,12 @@ class RangeSummary(NamedTuple):
         edition = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime"))
         listed = checkpoint(lake.files(table).groupBy(*RANGE_COLUMNS).agg(edition.alias("edition")))
 
-        void = listed if reread else listed.join(stored.read(), listed.columns, "left_anti")
+        known = no_rows(lake.spark, schema) if reread else stored.read()
+        void, valid = listed.join(known, listed.columns, "left_anti"), [known.join(listed, listed.columns, "left_semi")]
         for ranges in range_groups(void):
             own = void.where(F.col("range_start").between(ranges[0].first, ranges[-1].first))
-            stored.upsert(own.join(self.summarise(lake.read_ranges(table, ranges)), list(RANGE_COLUMNS), "left"))
-        return stored.read().join(listed, listed.columns, "left_semi").drop("edition")
+            summaries = self.summarise(lake.read_ranges(table, ranges))
+            # Another reader may be renewing them too, so the result does not rely on what ends up stored.
+            valid.append(checkpoint(own.join(summaries, list(RANGE_COLUMNS), "left")))
+            stored.upsert(valid[-1])
+        return union_all(valid).drop("edition")

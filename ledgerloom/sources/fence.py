@@ -40,7 +40,7 @@ class FencedFiles(Files):
         self.make_folder(self._drafts)
         for name in self.names(f"{self._writers}/drafts", "[0-9]*"):
             if int(name) < self.epoch:
-                self.move_folder(f"{self._writers}/drafts/{name}", f"{self._writers}/ended/{name}-{uuid.uuid4().hex}")
+                self._end(name)
 
     def check(self) -> None:
         """Raise `WriterReplaced` if a later writer has begun."""
@@ -68,6 +68,15 @@ class FencedFiles(Files):
         with self._while_current():
             super().move_folder(folder, target)
 
+    def _end(self, epoch: str) -> None:
+        drafts = f"{self._writers}/drafts/{epoch}"
+        try:
+            self.move_folder(drafts, f"{self._writers}/ended/{epoch}-{uuid.uuid4().hex}")
+        except (OSError, Py4JJavaError):
+            # A writer that began just before this one may have moved them first.
+            if self.exists(drafts):
+                raise
+
     @contextmanager
     def _while_current(self) -> Iterator[None]:
         self.check()

@@ -35,6 +35,7 @@ def follow_into_lake(
     """
 
     def export(arrived: DataFrame, portion: int) -> None:
+        own.storage.check()
         if watched:
             watch.enter(arrived)
         export_landed(landed_files(arrived), own, starting_height, batch_size)

@@ -36,6 +36,12 @@ def receipts_at(*seconds):
     return [stored(at, tx_id=f"0x{at}", receipt_index=0, type="log") for at in seconds]
 
 
+def catch_up(query):
+    # The first call may be answered by a look at the folder that began before the last file landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def stored_seconds(job):
     return sorted(row.block_height for row in job.read().collect())
 
@@ -61,7 +67,7 @@ def test_state_holds_only_the_horizon_and_rows_behind_it_are_stored_once(filter_
 
     def remembered_after(*seconds):
         deliver(receipts_at(*seconds))
-        query.processAllAvailable()
+        catch_up(query)
         return query.lastProgress.stateOperators[0].numRowsTotal
 
     try:
@@ -85,7 +91,7 @@ def test_timely_rows_open_nothing_stored_and_late_rows_only_their_day(filter_wit
         closed = {path: path.read_bytes() for path in files if f"day={START // DAY}" not in path.parts}
         damage(closed)
         deliver(receipts_at(0, 1, 2 * DAY - 5, 2 * DAY, 2 * DAY + 5))
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
 
