@@ -24,7 +24,8 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
 
-# A language's phrases are ranked in this many heats first, so that its final ranking has a bounded size.
+_GRADES_PER_DOUBLING = 16
+# Phrases are ranked in this many heats first, so that the final ranking is bounded however many share a grade.
 _HEATS = 256
 
 
@@ -69,7 +70,7 @@ def mine_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules(), passe
         counts = phrase_counts(docs, rules, passes, store)
         totals = measure(counts.where("size(words) = 0").groupBy("lang").agg(F.sum("count").alias("n")))
         phrases = counts.where("size(words) > 0").withColumn("phrase", F.array_join("words", " "))
-        best = _best(_scored(_unabsorbed(phrases, rules), phrases), rules.top)
+        best = _best(store(_scored(_unabsorbed(phrases, rules), phrases)), rules.top)
         return checkpoint(lookup(best, totals, ["lang"]).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
@@ -134,9 +135,15 @@ def _scored(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
+    """Counting the phrases by grade of score shows which grades reach the top. Only those are ranked."""
+
     def leaders(rows: DataFrame, *group: str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
         return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
 
-    in_heats = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
+    graded = scored.withColumn("grade", F.floor(_GRADES_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    better = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade"))) - F.col("count")
+    reaching = graded.groupBy("lang", "grade").count().withColumn("better", better).where(F.col("better") < top)
+    contenders = lookup(graded, measure(reaching), ["lang", "grade"], "left_semi")
+    in_heats = contenders.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
     return leaders(leaders(in_heats, "lang", "heat"), "lang")
