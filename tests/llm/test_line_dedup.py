@@ -80,6 +80,8 @@ def test_an_index_grows_by_levels_and_holds_each_hash_once(spark, large_cluster,
     assert sorted(index.dropped_lines().collect()) == [(1, 0), (2, 0), (3, 0), (4, 0)]
     owners = [row.doc_id for runs in index.levels() for run in runs for row in run.collect()]
     assert sorted(owners) == [0, 0, 1, 2, 3, 4]
+    buckets = [path.rpartition("_")[2] for path in index.levels()[2][0].inputFiles()]
+    assert len(buckets) == len(set(buckets))
     with pytest.raises(ValueError, match="20 code points"):
         LineIndex(spark, str(tmp_path), LineRule(min_length=5))
 
