@@ -44,7 +44,7 @@ def cell_entries(suspects: DataFrame) -> DataFrame:
     segments = _segments(suspects).select("key", "sketch_id", "centrality")
     shared = segments.groupBy("key").agg(*named(size=F.count("*"), cell=F.min("centrality"))).where("size > 1")
     held = lookup(segments.drop("centrality"), shared, ["key"]).groupBy("sketch_id", "size", "cell").count()
-    details = ("sketch_id", "doc_id", "text_bytes", "band", "allowance", "centrality")
+    details = ("sketch_id", "doc_id", "text_bytes", "band", "is_home", "allowance", "centrality")
     described = suspects.select(*details, F.size("sketch").alias("length"))
 
     whole = Window.partitionBy("sketch_id")
@@ -54,7 +54,7 @@ def cell_entries(suspects: DataFrame) -> DataFrame:
     cells = ranked.where("rarer <= allowance").groupBy("cell", *described.columns).agg(F.min("rank").alias("rank"))
     entries = cells.withColumn("anchor", F.min("cell").over(whole))
     flags = named(is_first=F.col("rank") == 1, is_anchor=F.col("centrality") == F.col("anchor"))
-    return entries.select("cell", "sketch_id", "doc_id", "text_bytes", "band", "anchor", *flags)
+    return entries.select("cell", "sketch_id", "doc_id", "text_bytes", "band", "is_home", "anchor", *flags)
 
 
 def assign_blocks(entries: DataFrame, block_bytes: int) -> DataFrame:

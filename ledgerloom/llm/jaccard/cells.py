@@ -1,8 +1,14 @@
 """Find the pairs that could still join two groups, from parity bits alone, and verify just those on their texts.
 
-Every similar pair lies in a common cell. A cell whose members all have one `label` is connected already, and costs
-nothing more. Any other is cut into parts of bounded size, and two parts meet in a task unless both have the cell's
-commonest label. A sketch's parity bits take about a tenth of its text, and only they travel with a part.
+Every similar pair lies in a common cell. But two members need not be compared there if they are in one *class*:
+
+- those with the same `label` are connected already;
+- the followers of an `anchor` other than this cell's meet in that anchor's cell;
+- those that are guests in this band meet in the band of the larger set;
+- those that are `settled` have had all their pairs verified.
+
+So a cell whose members are all in one class costs nothing more. Any other is cut into parts of bounded size, and
+two parts meet in a task unless both lie in the cell's largest class. Only parity bits travel with a part.
 """
 
 from __future__ import annotations
@@ -32,11 +38,13 @@ _PAIR = ("left_id", "right_id", "n_shared", "n_union")
 
 
 def mixed_cells(members: DataFrame) -> Measured:
-    """Each `cell` with several labels: the `commonest`, how many members have it `together`, how many are `apart`."""
-    labels = members.groupBy("cell", "label").count().groupBy("cell")
-    commonest = F.max(F.struct("count", "label"))["label"]
-    counts = named(commonest=commonest, together=F.max("count"), apart=F.sum("count") - F.max("count"))
-    return measure(labels.agg(*counts).where("apart > 0"))
+    """Each `cell` with members `apart` from its largest class, and the `kind` and `value` of those `together` in it."""
+    classes = members.select("cell", F.posexplode(_classes()).alias("kind", "value")).dropna()
+    sizes = classes.groupBy("cell", "kind", "value").agg(F.count("*").alias("together"))
+    # Every member has a label, which is the first kind of class.
+    everyone = F.sum(F.when(F.col("kind") == 0, F.col("together")))
+    counts = named(largest=F.max(F.struct("together", "kind", "value")), apart=everyone - F.max("together"))
+    return measure(sizes.groupBy("cell").agg(*counts).where("apart > 0").select("cell", "apart", "largest.*"))
 
 
 def close_pairs(
@@ -78,6 +86,11 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
     return map_batches(tiles, compare, ", ".join(f"{name} BIGINT" for name in _PAIR))
 
 
+def _classes() -> Column:
+    """A member's class of each kind; null where it is in none."""
+    return F.array("label", F.nullif("anchor", "cell"), F.when(~F.col("is_home"), 0), F.when(F.col("settled"), 0))
+
+
 def _meetings(members: DataFrame, sketches: DataFrame, block_bytes: int) -> DataFrame:
     """The `members` of every two parts that have to meet. Parts of those that stand apart are numbered first."""
     low_halves = F.transform("sketch", lambda segment: F.shiftright(F.shiftleft(segment, 32), 32).cast("int"))
@@ -86,7 +99,8 @@ def _meetings(members: DataFrame, sketches: DataFrame, block_bytes: int) -> Data
     most = F.ceil(_BLOCKS_PER_PART * block_bytes / F.greatest(4 * F.size("parities"), F.lit(_LEAST_BYTES)))
     size = F.least(most, F.greatest("apart", F.lit(_LEAST_MEMBERS)))
     apart, together, lot = F.ceil(F.col("apart") / size), F.ceil(F.col("together") / size), F.xxhash64("doc_id")
-    part = F.when(F.col("label") == F.col("commonest"), apart + F.pmod(lot, together)).otherwise(F.pmod(lot, apart))
+    in_largest = F.get(_classes(), "kind") == F.col("value")
+    part = F.when(in_largest, apart + F.pmod(lot, together)).otherwise(F.pmod(lot, apart))
     parted = described.withColumn("part", part)
     met = F.sequence(F.lit(0), F.when(F.col("part") < apart, apart + together).otherwise(apart) - 1)
     member = record(

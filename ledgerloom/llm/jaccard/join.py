@@ -82,7 +82,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     """Connect what the nearest tiles can, then search the cells that still hold different groups.
 
     Two groups need one link, however many they have. So a round verifies only each group's closest pairs, and
-    the next one looks at the groups that result. The last round is one that had to leave no pair out.
+    the next one goes on with the groups that had more. The last round is one that had to leave no pair out.
     """
     with staging(docs.sparkSession) as store:
         members, suspects, entries, placed = _prepare(docs, similarity, block_bytes, store)
@@ -94,10 +94,12 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
             open_members = lookup(labelled, mixed, ["cell"])
             close = store(cells.close_pairs(open_members, suspects, similarity, block_bytes, closest))
             links = links.union(store(cells.verified(close, docs, similarity).select("left_id", "right_id")))
-            if close.where(F.col("rank") == closest).isEmpty():
+            cut_short = close.where(F.col("rank") == closest).select("label", F.lit(False).alias("settled"))
+            if cut_short.isEmpty():
                 break
+            left = lookup(open_members.drop("settled"), cut_short.distinct(), ["label"], "left").fillna(True, "settled")
             links, closest = connected_components(links).toDF("src", "dst"), closest * PAIRS_GROWTH
-            labelled = store(_relabelled(open_members.select(*labelled.columns), "label", links))
+            labelled = store(_relabelled(left.select(*labelled.columns), "label", links))
         groups = _relabelled(members, "representative", connected_components(links))
         return checkpoint(groups.select("doc_id", "n_shingles", F.col("representative").alias("component_id")))
 
@@ -119,7 +121,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, block_bytes: int, store: S
     suspects = store(lookup(sketches, measure(candidates.screen(distinct)), ["sketch_id"]))
     entries = store(candidates.cell_entries(suspects))
     placed = measure(candidates.assign_blocks(entries, block_bytes))
-    return _Prepared(members, suspects, entries.select("cell", "sketch_id", "doc_id"), placed)
+    in_cells = entries.select("cell", "sketch_id", "doc_id", "anchor", "is_home", F.lit(False).alias("settled"))
+    return _Prepared(members, suspects, in_cells, placed)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
