@@ -1,8 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of `documents`, and carry other columns along whatever their names. All take texts of
-any length whole, and give no rows for an empty table. Cheap filters come first, so that the joins see fewer rows.
+last return the columns of `documents`, and carry other columns along whatever their names. All take texts whole,
+holding one in memory some ten to thirty times, and give no rows for an empty table. Where rows share an id and their
+text, the one that is greatest as JSON counts. Cheap filters come first, so that the joins see fewer rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.llm.exact_dedup import drop_exact_copies
 from ledgerloom.llm.jaccard.join import drop_near_duplicates
 from ledgerloom.llm.jaccard.sketches import Similarity
-from ledgerloom.llm.mixing import plan_mix
+from ledgerloom.llm.mixing import plan_mix, stored_shard
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.quality_rules import keep_passing
 from ledgerloom.llm.queries import MIX, SEQUENCE_TOKENS, piece_checksums, training_vocabulary
@@ -58,12 +59,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and return the pieces of the training sequences with their token ids.
+    """Encode every row, and return the pieces of the training sequences with their shard and token ids.
 
-    A null or empty text is just the closing id, and a null id stays null. Repeats of a row are packed after
-    all first occurrences, so that they do not follow each other in one context.
+    Each shard of the mix is packed on its own, so every stretch of sequences has the mix's proportions. A null or
+    empty text is just the closing id, and a null id stays null. Repeats of a row within a shard are packed after
+    all its first occurrences, so that they do not follow each other in one context.
     """
-    return piece_checksums(pack_pieces(docs, training_vocabulary(), SEQUENCE_TOKENS), "ids")
+    return piece_checksums(pack_pieces(docs, training_vocabulary(), SEQUENCE_TOKENS, stored_shard()), "shard", "ids")
 
 
 STAGES = [

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named, or_zero, record
+from ledgerloom.functions.columns import list_length, named, or_empty_list, or_zero, record
 from ledgerloom.llm.quota_tree import MAX_BLOCKS, deal_blocks
 from ledgerloom.llm.tables import one_row_per_id
 from ledgerloom.llm.text import word_count
@@ -71,22 +71,38 @@ class Mix:
     shards: int
 
     def report(self) -> DataFrame:
-        """Every document's `size`, its `source_size` and `target`, and the words `taken` in so many `copies`."""
-        counted = self.sizes.join(self.draws.groupBy("doc_id").count(), "doc_id", "left")
-        outcome = named(taken=F.col("size") * or_zero("count"), copies=or_zero("count"))
-        return counted.select("doc_id", "size", "source_size", "target", *outcome, "source")
+        """Every document's `size`, its `source_size` and `target`, and the words `taken` in so many `copies`.
+
+        `places` lists the `shard` of each copy and its `position` there, from 0, as `rows` gives them.
+        """
+        position = F.row_number().over(Window.partitionBy("shard").orderBy("turn", "doc_id")) - 1
+        placed = self.draws.repartitionById(self.shards, "shard").withColumn("position", position)
+        per_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "position")).alias("places"))
+        copies, places = list_length("places").cast("long"), F.sort_array(or_empty_list("places"))
+        outcome = named(taken=F.col("size") * copies, copies=copies, source="source", places=places)
+        return self.sizes.join(per_document, "doc_id", "left").select(
+            "doc_id", "size", "source_size", "target", *outcome
+        )
 
     def rows(self, shard_column: str | None = None) -> DataFrame:
         """The drawn documents with all their columns, one shuffled partition per shard. Repeats are equal rows.
 
         `shard_column` adds the number of the shard under that name, in place of any such column.
         """
-        drawn = self.docs.select("doc_id", F.struct("*").alias("row")).join(self.draws, "doc_id")
+        drawn = self.docs.select("doc_id", F.struct("*").alias("row")).join(measure(self.draws).join_side(), "doc_id")
         shuffled = drawn.repartitionById(self.shards, "shard").sortWithinPartitions("turn", "doc_id")
         row = F.col("row").withField(shard_column, F.col("shard")) if shard_column else F.col("row")
         return shuffled.select(row.alias("row")).select("row.*")
 
 
+def stored_shard() -> Column:
+    """The shard of each row of a mix that was written and is read again; null for rows that come from no such file.
+
+    A shard is one partition, and Spark numbers its files by their partition, so the rows need no column for it.
+    """
+    return F.regexp_extract(F.input_file_name(), "/part-([0-9]+)-[^/]*$", 1).try_cast("int")
+
+
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide how often each document is taken, and into which shards. The same recipe gives the same mix.
 

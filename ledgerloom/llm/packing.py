@@ -4,8 +4,9 @@ Documents are range-sorted by their position on a Hilbert curve and laid end to
 cut every `capacity` tokens. Only the very last sequence needs padding, and the result does not depend on how
 the input is partitioned. Texts are encoded once, and only keys and lengths take part in the sort.
 
-A mix repeats documents, and a model that finds a text twice in one context learns to copy it. So the stream
-runs along the curve in laps, and each repeat of a row waits for the next lap.
+Sorting a whole mix along the curve would separate its sources again, so the stream runs through its shards one
+by one. A mix also repeats documents, and a model that finds a text twice in one context learns to copy it. So each
+repeat of a row within a shard waits for a further lap along the curve.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, or_zero
@@ -32,13 +33,14 @@ from ledgerloom.plans.lineage import scratch_folder
 ID_TYPE = np.dtype("<u4")
 
 _PLACE = ("curve_key", "doc_id", "content")
+_SAME_ROW = ("shard", *_PLACE)
 _PIECE = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, "
-    "curve_key BIGINT, ids BINARY"
+    "shard INT, curve_key BIGINT, ids BINARY"
 )
 
 
-def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, shard: Column | None = None) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
     A piece holds `length` of its document's `doc_tokens` ids, from `start` on, and lies at `offset` in
@@ -46,14 +48,19 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
     again on the next lap and a null id stays null. A null or empty text has only the vocabulary's closing id,
     or else no piece. Documents at the same `curve_key` follow each other by id.
 
+    `shard` gives the number of each row's shard; without it, or where it is null, that is 0. Shards are packed in
+    ascending order, and the sequence in which one ends is filled up from the next. For the memory that one long
+    text takes, see `Vocabulary.encode`.
+
     The result reads the encoded documents from a new table in the shared folder, which stays there.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    encoded = written(_encode(docs, vocabulary), scratch_folder(docs.sparkSession, "tokens"))
+    shard = or_zero(F.lit(shard).cast("int"))
+    encoded = written(_encode(docs, vocabulary, shard), scratch_folder(docs.sparkSession, "tokens"))
     along_curve = running_in_slices(
-        _with_laps(encoded.select(*_PLACE, "row", "doc_tokens")),
-        order=["lap", *_PLACE, "row"],
+        _with_laps(encoded.select(*_SAME_ROW, "row", "doc_tokens")),
+        order=["shard", "lap", *_PLACE, "row"],
         position=Running(F.sum, "doc_tokens", inclusive=False),
     )
     placed = lookup(encoded, measure(along_curve.select("row", or_zero("position").alias("position"))), ["row"])
@@ -62,7 +69,7 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataF
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         return (_cut(part, id_type, capacity) for part in bounded(batch, "ids"))
 
-    return map_batches(placed.select("doc_id", "curve_key", "position", "ids"), cut, _PIECE)
+    return map_batches(placed.select("doc_id", "shard", "curve_key", "position", "ids"), cut, _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -80,25 +87,26 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode(docs: DataFrame, vocabulary: Vocabulary, shard: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(doc_ids: pa.Array, texts: pa.Array) -> Columns:
+    def encode(doc_ids: pa.Array, texts: pa.Array, shards: pa.Array) -> Columns:
         words = Words.of(texts)
         ids, offsets = shared.value.encode(texts, words)
-        content = ragged.as_binary(ids, offsets)
-        return {"doc_id": doc_ids, "curve_key": curve_keys(words), "doc_tokens": np.diff(offsets), "ids": content}
+        content = {"doc_tokens": np.diff(offsets), "ids": ragged.as_binary(ids, offsets)}
+        return {"doc_id": doc_ids, "shard": shards, "curve_key": curve_keys(words), **content}
 
-    encoded = map_texts(docs, encode, "doc_id BIGINT, curve_key BIGINT, doc_tokens BIGINT, ids BINARY")
+    schema = "doc_id BIGINT, shard INT, curve_key BIGINT, doc_tokens BIGINT, ids BINARY"
+    encoded = map_texts(docs, encode, schema, shard.alias("shard"))
     tie_breakers = {"content": F.crc32("ids"), "row": F.monotonically_increasing_id()}
     return encoded.where("doc_tokens > 0").withColumns(tie_breakers)
 
 
 def _with_laps(keys: DataFrame) -> DataFrame:
     """Number the occurrences of each row, as its `lap`. A table without repeats is not sorted for that."""
-    if not keys.groupBy(*_PLACE).count().where("count > 1").count():
+    if not keys.groupBy(*_SAME_ROW).count().where("count > 1").count():
         return keys.withColumn("lap", F.lit(1))
-    return running(keys, keys=_PLACE, order=["row"], bucket=number_bucket("row"), lap=Running(F.sum, F.lit(1)))
+    return running(keys, keys=_SAME_ROW, order=["row"], bucket=number_bucket("row"), lap=Running(F.sum, F.lit(1)))
 
 
 def _cut(docs: pa.RecordBatch, id_type: np.dtype, capacity: int) -> Columns:
@@ -117,6 +125,7 @@ def _cut(docs: pa.RecordBatch, id_type: np.dtype, capacity: int) -> Columns:
         "doc_tokens": sizes[doc],
         "sequence_id": sequence,
         "offset": piece_begins % capacity,
+        "shard": docs["shard"].take(doc),
         "curve_key": docs["curve_key"].take(doc),
         "ids": ragged.as_binary(ids.astype(ID_TYPE), ragged.offsets_of(lengths)),
     }

@@ -87,8 +87,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes from every document."""
-    return plan_mix(DOCUMENTS.read(spark, data_dir), MIX).report()
+    """How many words the training mix takes from every document, and the shard and position of each copy."""
+    report = plan_mix(DOCUMENTS.read(spark, data_dir), MIX).report()
+    listed = {f"{name}s": joined(F.col(f"places.{name}").cast("array<string>")) for name in ("shard", "position")}
+    return report.withColumns(listed).drop("places")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

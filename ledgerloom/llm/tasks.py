@@ -13,7 +13,7 @@ from importlib.resources import files
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,14 +46,14 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[Colum
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(docs: DataFrame, step: Callable[[pa.Array, pa.Array], Columns], schema: str) -> DataFrame:
-    """Call `step(doc_ids, texts)` on batches of whole texts. Null becomes '', and broken UTF-8 becomes U+FFFD."""
+def map_texts(docs: DataFrame, step: Callable[..., Columns], schema: str, *more: Column) -> DataFrame:
+    """Call `step(doc_ids, texts, *more)` on batches of whole texts. Null becomes '', and broken UTF-8 U+FFFD."""
 
     def run(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (step(part["doc_id"], part["text"]) for part in bounded(batch, "text"))
+        return (step(*part.columns) for part in bounded(batch, "text"))
 
     prepared = named(doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8(or_empty_text("text")))
-    return map_batches(docs.select(*prepared), run, schema)
+    return map_batches(docs.select(*prepared, *more), run, schema)
 
 
 def bounded(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,22 @@ def test_the_query_meets_every_target_within_half_a_document(spark, sample_dir):
             assert (row["size"], row["source_size"]) == (size, sizes[source])
             assert row["target"] == pytest.approx(targets[source])
             assert row["taken"] in (0, size, 2 * size)
+    places = [place for row in rows.values() for place in zip(row["shards"].split(","), row["positions"].split(","))]
+    per_shard = Counter(int(shard) for shard, _ in places if shard)
+    assert sorted(per_shard) == list(range(64)) and per_shard.total() == sum(row["copies"] for row in rows.values())
+    assert set(places) - {("", "")} == {(str(shard), str(at)) for shard in per_shard for at in range(per_shard[shard])}
+
+
+def test_the_report_places_every_copy_where_the_tree_deals_its_block(spark):
+    docs = sourced(spark, [(at, "word", "ab"[at % 3 > 0]) for at in range(900)])
+    mix = plan_mix(docs, Recipe(named_weights({"a": 1, "b": 1}), max_epochs=2, seed=5, min_shards=4))
+
+    placed = sorted(mix.report().select(F.inline("places"), "doc_id", "source").collect())
+
+    dealt = shard_draws(np.array([450, 450]), 4, 5, range(4))
+    quotas = {(shard, source): count for shard, _, counts in dealt for source, count in zip("ab", counts)}
+    assert Counter((row.shard, row.source) for row in placed) == quotas
+    assert [(row.doc_id, row.shard) for row in placed] == mix.rows("shard").select("doc_id", "shard").collect()
 
 
 def test_short_documents_close_the_gap_that_a_huge_one_leaves(spark):

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.hilbert import hilbert_index
@@ -73,6 +74,15 @@ def test_repeats_of_a_row_wait_for_the_next_lap(spark):
     assert order[30:] == [doc_id for repeated in (20, 10) for doc_id in order[:30] if doc_id < repeated]
 
 
+def test_shards_are_packed_one_after_the_other_each_along_the_curve(spark):
+    docs, shard = documents(spark, [(at, prose(at, 3)) for at in range(30)]), F.nullifzero(F.col("doc_id") % 3)
+
+    pieces = in_stream_order(pack_pieces(docs, queries.training_vocabulary(), 64, shard), 64)
+
+    order = [(piece.shard, piece.curve_key) for piece in pieces]
+    assert order == sorted(order) and all(piece.shard == piece.doc_id % 3 for piece in pieces)
+
+
 def assembled(spark, capacity):
     pieces = pack_pieces(documents(spark, [(2, "a b"), (1, "a b")]), queries.training_vocabulary(), capacity)
     sequences = sorted(assemble_sequences(pieces, capacity, pad_id=9).collect())

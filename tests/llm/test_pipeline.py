@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerloom.llm.mixing import plan_mix
+from ledgerloom.llm.queries import MIX
 from ledgerloom.llm.staging import written
 from ledgerloom.llm.tables import DOCUMENTS
 from tests.llm.support import cluttered, plain_components, plain_ids, plain_shingles, stored, table
@@ -38,6 +40,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     for row in mixed:
         expected[row.doc_id] += len(plain_ids(row.text))
     assert packed == expected
+    in_stream = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    drawn = plan_mix(spark.read.parquet(str(tmp_path / "near_duplicates")), MIX).draws.select("shard", "doc_id")
+    begun = [(piece.shard, piece.doc_id) for piece in in_stream if piece.start == 0]
+    assert sorted(begun) == sorted(drawn.collect()) and begun == sorted(begun, key=lambda each: each[0])
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "near_duplicates", "source_mixing"])
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(spark, name):
+    rows = [(1, "one", "en", "books"), (1, "one", "en", "web"), (2, "two", "en", "web"), (2, "two", "en", "books")]
+
+    kept = dict(corpus_pipeline.STAGES)[name](spark, table(spark, DOCUMENTS.schema, rows), "")
+
+    assert {(row.doc_id, row.source) for row in kept.collect()} == {(1, "web"), (2, "web")}
 
 
 def test_a_second_run_goes_on_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
