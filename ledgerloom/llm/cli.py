@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.classifier import Classifier, Training, fit
+from ledgerloom.llm.collocations import PhraseRules, mine_collocations
 from ledgerloom.llm.exact_dedup import drop_exact_copies
 from ledgerloom.llm.jaccard.join import drop_near_duplicates
 from ledgerloom.llm.jaccard.sketches import Similarity
 from ledgerloom.llm.licenses.scan import scan_licenses
-from ledgerloom.llm.mixing import Recipe, named_weights, plan_mix
+from ledgerloom.llm.line_dedup import LineIndex, LineRule, remove_repeated_lines
+from ledgerloom.llm.mixing import Recipe, named_weights, plan_mix, stored_shard
+from ledgerloom.llm.negatives.mining import Hardness, mine_hard_negatives
 from ledgerloom.llm.packing import assemble_sequences, pack_pieces
 from ledgerloom.llm.quality_rules import keep_passing
 from ledgerloom.llm.queries import SEQUENCE_TOKENS
@@ -80,6 +83,28 @@ def drop_near_copies(arguments: Arguments) -> DataFrame:
     return drop_near_duplicates(_source(arguments), Similarity(arguments.shingle_words, arguments.percent))
 
 
+def drop_lines(arguments: Arguments) -> DataFrame:
+    """Remove the lines that many documents share from all but one of them."""
+    docs, rule = _source(arguments), LineRule(arguments.min_length, arguments.min_documents)
+    if not arguments.index:
+        return remove_repeated_lines(docs, rule)
+    index = LineIndex(build_session(), arguments.index, rule)
+    index.add(docs, batch=Files(index.spark).qualified(arguments.source))
+    return index.clean(docs)
+
+
+def collocations(arguments: Arguments) -> DataFrame:
+    """Find each language's phrases whose words stand together most."""
+    rules = PhraseRules(max_words=arguments.max_words, min_count=arguments.min_count, top=arguments.top)
+    return mine_collocations(_source(arguments), rules)
+
+
+def hard_negatives(arguments: Arguments) -> DataFrame:
+    """Find triplets of an anchor, a positive and a negative that scores almost as well."""
+    hardness = Hardness(arguments.positives, arguments.negatives, *arguments.percent)
+    return mine_hard_negatives(_source(arguments), F.expr(arguments.anchors), hardness)
+
+
 def mix(arguments: Arguments) -> DataFrame:
     """Draw the sources to target weights, into shuffled shards."""
     weights = named_weights(dict(arguments.weight), arguments.default_weight)
@@ -93,7 +118,8 @@ def count_tokens(arguments: Arguments) -> DataFrame:
 
 def pack(arguments: Arguments) -> DataFrame:
     """Encode the documents and pack similar ones into training sequences."""
-    pieces = pack_pieces(_source(arguments), _vocabulary(arguments), arguments.capacity)
+    shard = stored_shard() if arguments.by_shard else None
+    pieces = pack_pieces(_source(arguments), _vocabulary(arguments), arguments.capacity, shard)
     return assemble_sequences(pieces, arguments.capacity, arguments.pad_id)
 
 
@@ -113,7 +139,7 @@ def _vocabulary(arguments: Arguments) -> Vocabulary:
 
 def _parser() -> argparse.ArgumentParser:
     paths, tokens = (argparse.ArgumentParser(add_help=False) for _ in range(2))
-    paths.add_argument("source", help="Parquet table of documents or pages; for extract, a folder of archives")
+    paths.add_argument("source", help="Parquet table of documents, pages or embeddings; for extract, the archives")
     paths.add_argument("output", help="path for the result, which must not exist yet")
     tokens.add_argument("--vocabulary", type=Path, required=True, help="file of the tokenizers library")
     tokens.add_argument("--end-id", type=int, help="id that closes every document")
@@ -143,6 +169,20 @@ def _parser() -> argparse.ArgumentParser:
     similar = command("drop-near-copies", drop_near_copies)
     similar.add_argument("--shingle-words", type=int, default=Similarity.shingle_words)
     similar.add_argument("--percent", type=int, default=Similarity.percent, help="least Jaccard similarity")
+    lines = command("drop-lines", drop_lines)
+    lines.add_argument("--min-length", type=int, default=LineRule.min_length, help="shorter lines always stay")
+    lines.add_argument("--min-documents", type=int, default=LineRule.min_documents, help="rarer lines always stay")
+    lines.add_argument("--index", help="folder with the lines of earlier sources, to which this one is added")
+    phrases = command("mine-phrases", collocations)
+    phrases.add_argument("--max-words", type=int, default=PhraseRules.max_words)
+    phrases.add_argument("--min-count", type=int, default=PhraseRules.min_count)
+    phrases.add_argument("--top", type=int, default=PhraseRules.top, help="phrases per language")
+    triplets = command("mine-negatives", hard_negatives)
+    triplets.add_argument("--anchors", required=True, help='condition that picks them, such as "vec_id < 1000"')
+    triplets.add_argument("--positives", type=int, default=Hardness.positives, help="per anchor")
+    triplets.add_argument("--negatives", type=int, default=Hardness.negatives, help="per positive")
+    band = (Hardness.low_percent, Hardness.high_percent)
+    triplets.add_argument("--percent", type=int, nargs=2, default=band, help="least and most of a positive's score")
     mixing = command("mix", mix)
     mixing.add_argument("--weight", type=weight, action="append", default=[], metavar="SOURCE=WEIGHT")
     mixing.add_argument("--default-weight", type=float, default=1, help="weight of every source that is not named")
@@ -153,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     packing = command("pack", pack, tokens)
     packing.add_argument("--capacity", type=int, default=SEQUENCE_TOKENS, help="tokens per sequence")
     packing.add_argument("--pad-id", type=int, default=0)
+    packing.add_argument("--by-shard", action="store_true", help="pack each shard that mix wrote on its own")
     return parser
 
 

@@ -83,3 +83,15 @@ def test_a_result_is_never_written_over(given, run):
 
     with pytest.raises(SystemExit, match="exists already"):
         run("scan-licenses", "docs")
+
+
+def test_lines_are_dropped_across_sources_and_phrases_and_triplets_are_mined(given, run, tmp_path):
+    given("first", doc_id=[1], text=[f"one\n{STORY}"], lang=["en"])
+    given("second", doc_id=[2], text=[f"{STORY}\ntwo"], lang=["en"])
+    given("vectors", vec_id=[1, 2, 3], embedding=[[1.0], [1.0], [0.5]], label=[0, 0, 1])
+    indexed = ["--index", str(tmp_path / "index"), "--min-documents", "2"]
+    main(["drop-lines", str(tmp_path / "first"), str(tmp_path / "cleaned"), *indexed])
+
+    assert values(run("drop-lines", "second", *indexed), "text") == [("two",)]
+    assert values(run("mine-phrases", "first", "--min-count", 1, "--top", 1), "phrase") == [("a boat that",)]
+    assert values(run("mine-negatives", "vectors", "--anchors", "vec_id = 1"), "positive_id", "negative_id") == [(2, 3)]
