@@ -115,8 +115,7 @@ def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_search_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay inputs, outputs and receipts out for searches by party, asset and height; tell each row's file."""
-    layout = SearchLayout(spark, scratch_folder(spark, "search-layout"))
-    layout.write(History.read(spark, data_dir))
+    layout = _laid_out(spark, data_dir)
 
     def placed(table: str) -> DataFrame:
         return layout.read(table).select("tx_id", F.col(PLACES[table][-1]).alias("row_index"), *SEARCHED, "file_number")
@@ -124,5 +123,16 @@ def history_search_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({table: placed(table) for table in TRANSACTION_CHILDREN}, "entity")
 
 
+def history_search_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the history out for searches; measure how much of it a search by party, asset or height opens."""
+    return _laid_out(spark, data_dir).costs()
+
+
+def _laid_out(spark: SparkSession, data_dir: str) -> SearchLayout:
+    layout = SearchLayout(spark, scratch_folder(spark, "search-layout"))
+    layout.write(History.read(spark, data_dir))
+    return layout
+
+
 def _pages(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     return requests.pages(LOOKUP_REQUESTS.read(spark, data_dir), History.read(spark, data_dir), entities)

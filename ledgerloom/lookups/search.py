@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import named, record
+from ledgerloom.operators.grouping import union_all, union_labelled
+from ledgerloom.operators.ranking import rank_among
 from ledgerloom.operators.tiling import assign_tiles
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import ceil_div
@@ -79,6 +82,33 @@ class SearchLayout:
             return no_rows(self.spark, self._schema(table))
         return self.spark.read.schema(self._schema(table)).option("basePath", root).parquet(*folders).where(matches)
 
+    def costs(self) -> DataFrame:
+        """Per `entity` and `searched` column, its `value_count` and what a search for one value opens on average.
+
+        That is `files_opened` of all `files`, with the `row_share` of the table. A file is opened for as many values
+        as lie between its bounds, which is the difference of two ranks, so no value is joined to any file.
+        """
+
+        def ends(table: str) -> DataFrame:
+            return union_all(
+                self.bounds(table).select("file_number", "row_count", F.lit(sign).alias("sign"), _by_column(prefix))
+                for prefix, sign in (("least.", -1), ("greatest.", 1))
+            )
+
+        is_set = F.isnotnull("text") | F.isnotnull("height")
+        values = union_labelled({table: self.read(table).select(_by_column()) for table in PARTIES}, "entity")
+        bounds = union_labelled({table: ends(table) for table in PARTIES}, "entity")
+        order = ["entity", "searched", "text", "height"]
+        ranked = rank_among(values.where(is_set).distinct(), bounds, order, ties=["file_number"])
+        enclosed, value_count = F.when(is_set, F.col("sign") * F.col("rank") + 0.5), F.count_if(~F.col("is_probe"))
+        measures = named(
+            value_count=value_count,
+            files=F.count_if(F.col("sign") > 0),
+            files_opened=F.try_divide(F.sum(enclosed), value_count),
+            row_share=F.try_divide(F.sum(enclosed * F.col("row_count")), F.sum("row_count") / 2 * value_count),
+        )
+        return ranked.groupBy("entity", "searched").agg(*measures)
+
     def _write(self, table: str, rows: DataFrame, key: Sequence[str], rows_per_file: int) -> None:
         folder, row_count = f"{self.folder}/{table}", rows.select(*key).distinct().count()
         files = max(MIN_FILES, ceil_div(row_count, rows_per_file))
@@ -103,3 +133,13 @@ class SearchLayout:
         if stored is None:
             raise FileNotFoundError(f"{self.folder} holds no finished table of {table}")
         return stored.decode()
+
+
+def _by_column(prefix: str = "") -> Column:
+    """A row for each `searched` column, with its value as `text` or as `height`."""
+
+    def entry(name: str) -> Column:
+        value = {"text": F.lit(None).cast("string"), "height": F.lit(None).cast("long")}
+        return record(searched=F.lit(name), **value | {"height" if name == "block_height" else "text": prefix + name})
+
+    return F.inline(F.array(*map(entry, SEARCHED)))

@@ -57,6 +57,25 @@ def test_every_row_lies_once_in_an_even_and_narrow_file(spark, data_dir):
         )
 
 
+def test_the_costs_are_those_of_searching_for_every_value(spark, awkward_dir):
+    placed = rows_of(queries.history_search_layout(spark, awkward_dir))
+
+    def cost(table, column):
+        files = defaultdict(list)
+        for row in placed:
+            if row["entity"] == table:
+                files[row["file_number"]].append(row[column])
+        held = [(set(values) - {None}, len(values)) for values in files.values()]
+        values = set().union(*(own for own, _ in held))
+        opened = [size for value in values for own, size in held if own and min(own) <= value <= max(own)]
+        share = sum(opened) / len(values) / sum(size for _, size in held)
+        counts = {"value_count": len(values), "files": len(files), "files_opened": len(opened) / len(values)}
+        return {"entity": table, "searched": column, **counts, "row_share": share}
+
+    expected = [cost(table, column) for table in PARTIES for column in SEARCHED]
+    assert_same_rows(rows_of(queries.history_search_costs(spark, awkward_dir)), expected)
+
+
 SHAPES = {
     "independent": lambda dice, number: (dice.randrange(5000), dice.randrange(40), number // 7),
     "all related": lambda dice, number: (number, -number, number),
