@@ -1,22 +1,29 @@
 """Allow and block lists for URLs, as a trie over reversed host labels and then path segments.
 
 A lookup takes one step per label and segment, however many rules there are. The trie is broadcast, so pages
-are judged where they lie and a host with most of the pages costs no more than any other.
+are judged where they lie and a host with most of the pages costs no more than any other. A list that is too
+long for one broadcast is cut into several tries, which take their turns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import or_empty_text
-from ledgerloom.llm.tasks import prepare_executors
+from ledgerloom.functions.columns import named, or_empty_text
+from ledgerloom.llm.staging import staging
+from ledgerloom.llm.tasks import Columns, map_batches, prepare_executors
 from ledgerloom.llm.text import ascii_lower
+from ledgerloom.operators.grouping import greatest_by, union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.broadcast import measure
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,10 +47,15 @@ class Rule(NamedTuple):
         host, slash, path = target.partition("/")
         return cls(verdict, host, slash + path)
 
+    @property
+    def chars(self) -> int:
+        """The length of host and path together."""
+        return len(self.host) + len(self.path)
+
     @property
     def precedence(self) -> tuple[int, int, bool]:
         """The longest rule wins. Among equally long ones the longer host does, and then blocking."""
-        return len(self.host) + len(self.path), len(self.host), self.verdict == BLOCK
+        return self.chars, len(self.host), self.verdict == BLOCK
 
 
 @dataclass(slots=True)
@@ -62,7 +74,7 @@ class RuleTrie:
         self._root = _Node()
         chars = 0
         for rule in rules:
-            chars += len(rule.host) + len(rule.path)
+            chars += rule.chars
             if chars > max_chars:
                 raise ValueError(f"rules of more than {max_chars} characters are too large to broadcast")
             if rule.verdict not in (ALLOW, BLOCK) or not rule.host or "/" in rule.host:
@@ -110,7 +122,67 @@ def judge_urls(pages: DataFrame, trie: RuleTrie, default: str = ALLOW) -> DataFr
         verdicts = pa.array([rule.verdict if rule else default for rule in rules], pa.string())
         return pa.StructArray.from_arrays([names, verdicts], ["rule", "verdict"])
 
-    host = ascii_lower(F.regexp_extract("url", _HOST_AND_PATH, 1))
-    path = or_empty_text(F.regexp_extract("url", _HOST_AND_PATH, 2))
-    decided = pages.withColumns({"host": host, "path": path}).withColumn("rule", decide("host", "path"))
+    decided = pages.withColumns(_place()).withColumn("rule", decide("host", "path"))
     return decided.withColumns({"rule": F.col("rule.rule"), "verdict": F.col("rule.verdict")})
+
+
+def judge_urls_by_list(
+    pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW, max_chars: int = MAX_RULE_CHARS
+) -> DataFrame:
+    """The result of `judge_urls` for a list of any length, which is read once and never held whole.
+
+    Beyond `max_chars`, the distinct hosts and paths meet one trie of that size after the other, and the best of
+    their matches is joined to the pages. A worker holds one trie at a time, and the pages are not rewritten for each.
+    """
+    parts = _parts(rules, max_chars)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return judge_urls(pages, RuleTrie(first, max_chars), default)
+
+    spark, key = pages.sparkSession, ["host", "path"]
+    with staging(spark) as store:
+        places, matches = store(pages.select(*named(**_place())).distinct()), []
+        for part in chain([first, second], parts):
+            shared = spark.sparkContext.broadcast(RuleTrie(part, max_chars))
+            matches.append(store(_matches_in(places, shared)))
+            shared.destroy()
+        best = measure(greatest_by(union_all(matches), key, ["precedence"]).drop("precedence"))
+
+    placed = pages.withColumns(_place()).select(*key, F.struct("*").alias("page"))
+    page = F.col("page").withField("rule", F.col("rule")).withField("verdict", F.coalesce("verdict", F.lit(default)))
+    return lookup(placed, best, key, "left").select(page.alias("page")).select("page.*")
+
+
+def _place() -> dict[str, Column]:
+    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
+    return {"host": ascii_lower(host), "path": or_empty_text(path)}
+
+
+def _parts(rules: Iterable[Rule], max_chars: int) -> Iterator[list[Rule]]:
+    """The rules in lists that each fit a trie. There is at least one."""
+    part, chars = [], 0
+    for rule in rules:
+        if part and chars + rule.chars > max_chars:
+            yield part
+            part, chars = [], 0
+        part.append(rule)
+        chars += rule.chars
+    yield part
+
+
+def _matches_in(places: DataFrame, trie: Broadcast[RuleTrie]) -> DataFrame:
+    """The places that a rule of the trie fits, with the best such `rule`, its `verdict` and its `precedence`."""
+
+    def match(batch: pa.RecordBatch) -> Iterator[Columns]:
+        rules = list(map(trie.value.longest_match, batch["host"].to_pylist(), batch["path"].to_pylist()))
+        fitting = batch.filter(pa.array([rule is not None for rule in rules], pa.bool_()))
+        found = list(filter(None, rules))
+        yield {
+            "host": fitting["host"],
+            "path": fitting["path"],
+            "rule": [rule.host + rule.path for rule in found],
+            "verdict": [rule.verdict for rule in found],
+            "precedence": [list(map(int, rule.precedence)) for rule in found],
+        }
+
+    return map_batches(places, match, "host STRING, path STRING, rule STRING, verdict STRING, precedence ARRAY<INT>")

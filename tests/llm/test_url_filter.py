@@ -7,7 +7,7 @@ import random
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.url_filter import Rule, RuleTrie, judge_urls
+from ledgerloom.llm.url_filter import Rule, RuleTrie, judge_urls, judge_urls_by_list
 from tests.llm.support import cluttered, stated_rows, table
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -53,6 +53,29 @@ def test_odd_urls_get_a_verdict(spark):
     assert judge_urls(table(spark, "url STRING", []), trie).isEmpty()
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_list_cut_into_tries_gives_the_verdicts_of_the_whole(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("large_cluster")
+    lines = ["block A.org/x", *queries.URL_RULES, "allow b.org/", "allow a.org/x", "block org/xy", "block unused"]
+    hosts, paths = ["a.org", "b.org", "w.Example.org", "x.com", "net"], ["", "/", "/xy", "/es/1", "/en/12", "/de/"]
+    urls = [None, "", "no scheme", *(f"http://{host}{path}?q" for host in hosts for path in paths)] * 2
+    pages = cluttered(table(spark, "url STRING", [(url,) for url in urls]), "host", "rule", "page", "precedence")
+    whole = judge_urls(pages, RuleTrie(map(Rule.parse, lines)), default="block")
+
+    cut = judge_urls_by_list(pages, map(Rule.parse, lines), default="block", max_chars=30)
+
+    assert cut.columns == whole.columns
+    assert_same_rows(rows_of(cut), rows_of(whole))
+
+
+def test_no_pages_and_no_rules(spark):
+    rules = map(Rule.parse, queries.URL_RULES)
+
+    assert judge_urls_by_list(table(spark, "url STRING", []), rules, max_chars=35).isEmpty()
+    assert judge_urls_by_list(table(spark, "url STRING", [("http://a.org/",)]), []).first().verdict == "allow"
+
+
 def test_blocking_wins_a_tie():
     trie = RuleTrie([Rule.parse("block A.org/x"), Rule.parse("allow a.org/x")])
 
