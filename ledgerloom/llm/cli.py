@@ -15,7 +15,7 @@ from ledgerloom.llm.exact_dedup import drop_exact_copies
 from ledgerloom.llm.jaccard.join import drop_near_duplicates
 from ledgerloom.llm.jaccard.sketches import Similarity
 from ledgerloom.llm.licenses.scan import scan_licenses
-from ledgerloom.llm.line_dedup import LineIndex, LineRule, remove_repeated_lines
+from ledgerloom.llm.line_dedup import LineIndex, LineRule, follow_documents, remove_repeated_lines
 from ledgerloom.llm.mixing import Recipe, named_weights, plan_mix, stored_shard
 from ledgerloom.llm.negatives.mining import Hardness, mine_hard_negatives
 from ledgerloom.llm.packing import assemble_sequences, pack_pieces
@@ -25,11 +25,12 @@ from ledgerloom.llm.staging import written
 from ledgerloom.llm.text import ascii_lower
 from ledgerloom.llm.token_counts import LengthHistogram
 from ledgerloom.llm.tokenizer import Vocabulary
-from ledgerloom.llm.url_filter import ALLOW, BLOCK, Rule, RuleTrie, judge_urls
+from ledgerloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls_by_list
 from ledgerloom.llm.warc.read import read_records, resolve_revisits
 from ledgerloom.llm.warc.write import write_archives
 from ledgerloom.session import build_session
 from ledgerloom.sources.files import Files
+from ledgerloom.streaming.runner import Pace, checkpoint_in
 
 Arguments = argparse.Namespace
 
@@ -47,8 +48,8 @@ def extract(arguments: Arguments) -> DataFrame:
 def filter_urls(arguments: Arguments) -> DataFrame:
     """Keep the pages whose URL the rules allow."""
     with arguments.rules.open(encoding="utf-8") as lines:
-        trie = RuleTrie(Rule.parse(line) for line in map(str.strip, lines) if line and not line.startswith("#"))
-    return judge_urls(_source(arguments), trie, arguments.default).where(F.col("verdict") == ALLOW)
+        rules = (Rule.parse(line) for line in map(str.strip, lines) if line and not line.startswith("#"))
+        return judge_urls_by_list(_source(arguments), rules, arguments.default).where(F.col("verdict") == ALLOW)
 
 
 def filter_quality(arguments: Arguments) -> DataFrame:
@@ -89,8 +90,16 @@ def drop_lines(arguments: Arguments) -> DataFrame:
     if not arguments.index:
         return remove_repeated_lines(docs, rule)
     index = LineIndex(build_session(), arguments.index, rule)
-    index.add(docs, batch=Files(index.spark).qualified(arguments.source))
-    return index.clean(docs)
+    batch = Files(index.spark).qualified(arguments.source)
+    index.add(docs, batch)
+    return index.clean(docs, batch)
+
+
+def follow_lines(arguments: Arguments) -> None:
+    """Like drop-lines, for the files that land in a folder. Run again with the same output, it goes on."""
+    rule, pace = LineRule(arguments.min_length, arguments.min_documents), Pace(arguments.interval)
+    reader = build_session().readStream.schema(_source(arguments).schema).options(**pace.limits)
+    follow_documents(reader.parquet(arguments.source), arguments.index, arguments.output, rule, pace).awaitTermination()
 
 
 def collocations(arguments: Arguments) -> DataFrame:
@@ -138,12 +147,14 @@ def _vocabulary(arguments: Arguments) -> Vocabulary:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, tokens = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    paths, tokens, lines = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     paths.add_argument("source", help="Parquet table of documents, pages or embeddings; for extract, the archives")
     paths.add_argument("output", help="path for the result, which must not exist yet")
     tokens.add_argument("--vocabulary", type=Path, required=True, help="file of the tokenizers library")
     tokens.add_argument("--end-id", type=int, help="id that closes every document")
     tokens.add_argument("--by-word", action="store_true", help="faster, for vocabularies that mark word ends")
+    lines.add_argument("--min-length", type=int, default=LineRule.min_length, help="shorter lines always stay")
+    lines.add_argument("--min-documents", type=int, default=LineRule.min_documents, help="rarer lines always stay")
 
     parser = argparse.ArgumentParser(prog="ledgerloom.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,10 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     similar = command("drop-near-copies", drop_near_copies)
     similar.add_argument("--shingle-words", type=int, default=Similarity.shingle_words)
     similar.add_argument("--percent", type=int, default=Similarity.percent, help="least Jaccard similarity")
-    lines = command("drop-lines", drop_lines)
-    lines.add_argument("--min-length", type=int, default=LineRule.min_length, help="shorter lines always stay")
-    lines.add_argument("--min-documents", type=int, default=LineRule.min_documents, help="rarer lines always stay")
-    lines.add_argument("--index", help="folder with the lines of earlier sources, to which this one is added")
+    index_help = "folder with the lines of earlier sources, to which this one is added"
+    command("drop-lines", drop_lines, lines).add_argument("--index", help=index_help)
+    following = command("follow-lines", follow_lines, lines)
+    following.add_argument("--index", required=True, help=index_help)
+    following.add_argument("--interval", help='keep running and look for files this often, such as "10 minutes"')
     phrases = command("mine-phrases", collocations)
     phrases.add_argument("--max-words", type=int, default=PhraseRules.max_words)
     phrases.add_argument("--min-count", type=int, default=PhraseRules.min_count)
@@ -200,8 +212,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and write the table that it returns, if any."""
     arguments = _parser().parse_args(argv)
+    storage = Files(build_session())
+    resumed = arguments.run is follow_lines and storage.exists(checkpoint_in(arguments.output))
     # Most operators do their work before the write begins, which would notice this only hours later.
-    if Files(build_session()).exists(arguments.output):
+    if storage.exists(arguments.output) and not resumed:
         raise SystemExit(f"ledgerloom.llm: {arguments.output} exists already")
     if (table := arguments.run(arguments)) is not None:
         written(table, arguments.output)

@@ -4,21 +4,26 @@ The hashes of all lines seen so far lie in sorted runs, each hash in exactly one
 with the runs. What is left is new, belongs to the batch's largest `doc_id` that holds it, and becomes the next run.
 Every other line of the batch is a *repeat*. Runs enter at level 0, and a level that is full is merged into one run
 of the next, so there are logarithmically many runs and a hash is rewritten once per level.
+
+Beside each run lies a *tally* of how many documents of its batches repeat each hash. Tallies are merged with their
+runs, so cleaning a batch reads its own repeats and a few tallies, however many batches came before.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import named, or_empty_list, or_empty_text
-from ledgerloom.llm.staging import staging
+from ledgerloom.llm.staging import staging, written_once
 from ledgerloom.llm.tables import one_row_per_id
 from ledgerloom.llm.text import ascii_lower
 from ledgerloom.operators.grouping import union_all
@@ -29,10 +34,12 @@ from ledgerloom.session import defaults
 from ledgerloom.sources.bucketed import TRUST_ORDER, BucketedTable, session_buckets
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import no_rows
+from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 HASH_BYTES = 16
 _WHITE_SPACE = " \t\n\v\f\r"
 _LINES = "hash BINARY, doc_id BIGINT, line INT"
+_TALLY = "hash BINARY, documents BIGINT"
 
 
 @dataclass(frozen=True)
@@ -89,6 +96,8 @@ class LineIndex:
         with defaults(self.spark, TRUST_ORDER):
             run.write(fresh, "hash", manifest.buckets)
         lines.join(run.rows, ["hash", "doc_id"], "left_anti").write.parquet(f"{self.folder}/repeats/{name}")
+        tally = self._read("repeats", [name], _LINES).groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"))
+        tally.write.parquet(f"{self.folder}/tallies/{name}")
         manifest.levels[0].append(name)
         manifest.batches[batch] = name
         self._compact(manifest)
@@ -98,25 +107,37 @@ class LineIndex:
         """The runs of each level, newest level first. A run holds every `hash` with the `doc_id` that keeps it."""
         return [[self._run(name).rows for name in names] for names in self._manifest().levels]
 
-    def dropped_lines(self) -> DataFrame:
-        """The `doc_id` and `line` number of every line that the rule removes, given the batches so far."""
-        folders = [f"{self.folder}/repeats/{name}" for name in self._manifest().batches.values()]
-        repeats = self.spark.read.schema(_LINES).parquet(*folders) if folders else no_rows(self.spark, _LINES)
-        holders = repeats.groupBy("hash").agg((F.count_distinct("doc_id") + 1).alias("documents"))
-        common = holders.where(F.col("documents") >= self.rule.min_documents).select("hash")
+    def dropped_lines(self, batch: str | None = None) -> DataFrame:
+        """The `doc_id` and `line` number of every line, or those of one batch, that go given the batches so far."""
+        manifest = self._manifest()
+        names = manifest.batches.values() if batch is None else [manifest.batches[batch]]
+        repeats, tallies = self._read("repeats", names, _LINES), self._read("tallies", chain(*manifest.levels), _TALLY)
+        if batch is not None:
+            tallies = lookup(tallies, measure(repeats.select("hash").distinct()), ["hash"], "left_semi")
+        # The document that keeps a line is in no tally.
+        common = _summed(tallies).where(F.col("documents") + 1 >= self.rule.min_documents).select("hash")
         return lookup(repeats, common, ["hash"], "left_semi").select("doc_id", "line")
 
-    def clean(self, docs: DataFrame) -> DataFrame:
-        """Documents that were added, without their `dropped_lines`. See `remove_repeated_lines` for the columns."""
-        own = lookup(self.dropped_lines(), docs.select("doc_id"), ["doc_id"], "left_semi")
+    def clean(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
+        """Documents that were added, without their `dropped_lines`. See `remove_repeated_lines` for the columns.
+
+        If they all came in one `batch`, naming it spares reading the repeats of the others.
+        """
+        own = lookup(self.dropped_lines(batch), docs.select("doc_id"), ["doc_id"], "left_semi")
         return _without_lines(one_row_per_id(docs, "doc_id", ["text"]), measure(own))
 
+    def _read(self, kind: str, names: Iterable[str], schema: str) -> DataFrame:
+        folders = [f"{self.folder}/{kind}/{name}" for name in names]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
     def _compact(self, manifest: _Manifest) -> None:
         level = 0
         while len(manifest.levels[level]) >= self._fan_in:
             name = uuid.uuid4().hex
             merged = union_all(self._run(each).rows for each in manifest.levels[level])
             self._run(name).write(merged, "hash", manifest.buckets)
+            tallies = self._read("tallies", manifest.levels[level], _TALLY)
+            _summed(tallies).write.parquet(f"{self.folder}/tallies/{name}")
             manifest.levels[level] = []
             level += 1
             if level == len(manifest.levels):
@@ -153,6 +174,24 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), batches:
         return _without_lines(docs, measure(index.dropped_lines()))
 
 
+def follow_documents(
+    docs: DataFrame, index_folder: str, target: str, rule: LineRule = LineRule(), pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Clean a stream of documents against a `LineIndex`, into a folder `batch=N` of `target` per micro-batch.
+
+    A micro-batch loses the lines that are common once it has been counted; what was written earlier is not revised.
+    It is counted once and appears by one rename, wherever the job fails. Each document must come only once.
+    """
+
+    def clean(arrived: DataFrame, number: int) -> None:
+        spark, name = arrived.sparkSession, f"batch={number}"
+        index, batch = LineIndex(spark, index_folder, rule), Files(spark).qualified(f"{target}/{name}")
+        index.add(arrived, batch)
+        written_once(spark, lambda: index.clean(arrived, batch), target, name)
+
+    return start(docs.sparkSession, docs.writeStream.foreachBatch(clean), checkpoint_in(target), pace)
+
+
 def hashed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """The `hash`, `doc_id` and `line` number from 0 of every line whose key is long enough."""
     lines = docs.select("doc_id", F.posexplode(_lines("text")).alias("line", "content"))
@@ -166,6 +205,10 @@ def _lines(text: str) -> Column:
     return F.split(or_empty_text(text), "\n")
 
 
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("hash").agg(F.sum("documents").alias("documents"))
+
+
 def _descending_batches(lines: DataFrame, batches: int) -> list[Column]:
     """Conditions that take every line once, by ranges of ids from the top. The last range has no lower end."""
     shares = [step / batches for step in range(1, batches)]

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.cli import main
 from ledgerloom.llm.line_dedup import LineIndex, LineRule, remove_repeated_lines
 from ledgerloom.sources.bucketed import BucketedTable
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, stated_rows, table
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.folders import damage
 
 FOOTER = "All made-up rights are reserved"
 
@@ -102,6 +107,40 @@ def test_a_batch_that_fails_leaves_no_trace(spark, large_cluster, tmp_path, monk
     assert index.dropped_lines().collect() == [(1, 0)]
 
 
+def test_cleaning_a_batch_opens_no_repeats_of_another(spark, large_cluster, tmp_path):
+    index = LineIndex(spark, str(tmp_path), LineRule(min_documents=4), fan_in=2)
+    rare = "a made-up line that three documents hold"
+    index.add(documents(spark, [(1, f"{FOOTER}\n{rare}\n{rare}"), (2, f"{FOOTER}\n{rare}"), (3, FOOTER)]), "old")
+    damage(tmp_path.glob("repeats/*/part-*"))
+    new = documents(spark, [(4, f"{rare}\n{FOOTER}")])
+
+    index.add(new, "new")
+
+    assert outcomes(index.clean(new, "new")) == {4: (rare, 2, 1)}
+
+
+def test_a_stream_that_fails_after_counting_a_batch_counts_it_once(spark, large_cluster, tmp_path, monkeypatch):
+    landing, cleaned = tmp_path / "landing", str(tmp_path / "cleaned")
+    landing.mkdir()
+    follow = ["follow-lines", str(landing), cleaned, "--index", str(tmp_path / "index")]
+    rare = "a made-up line that two documents hold"
+    both = f"{rare}\n{FOOTER}"
+
+    def failing(*_):
+        raise OSError("made-up outage")
+
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": [both, None]}), landing / "first.parquet")
+    main(follow)
+    pq.write_table(pa.table({"doc_id": [3, 4], "text": [both, FOOTER]}), landing / "second.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(LineIndex, "clean", failing)
+        main(follow)
+    main(follow)
+
+    assert spark.read.parquet(cleaned).count() == 4
+    assert outcomes(spark.read.parquet(cleaned)) == {1: (both, 2, 0), 2: ("", 1, 0), 3: (rare, 2, 1), 4: ("", 1, 1)}
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = stated_rows(queries.repeated_lines, sample_dir)
 
