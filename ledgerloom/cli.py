@@ -20,6 +20,8 @@ from ledgerloom.lake.store import Lake, LakeError
 from ledgerloom.lake.times import read_between
 from ledgerloom.lake.versions import read_all_versions
 from ledgerloom.lake.watch import ExportWatch
+from ledgerloom.lookups import requests
+from ledgerloom.lookups.index import KeyCounts
 from ledgerloom.lookups.search import PARTIES, SearchLayout
 from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.quality.repair import repair_history
@@ -29,6 +31,7 @@ from ledgerloom.session import build_session
 from ledgerloom.sources import history
 from ledgerloom.sources.feed import distinct_blocks, read_deliveries
 from ledgerloom.sources.history import ID_FIELDS, History
+from ledgerloom.sources.tables import LOOKUP_REQUESTS
 from ledgerloom.streaming.envelopes import EnvelopePublisher
 from ledgerloom.streaming.history_load import follow_into_history
 from ledgerloom.streaming.lake_export import follow_into_lake
@@ -40,6 +43,8 @@ Arguments = argparse.Namespace
 # Enough for an id or a path.
 _SHOWN_CHARACTERS = 200
 
+_COPIES = {"by-transaction": TransactionStore, "search-layout": SearchLayout}
+
 
 def export(arguments: Arguments) -> None:
     """Export landed blocks to the lake in full, gap-free batches, resuming from the saved height."""
@@ -141,6 +146,28 @@ def search(arguments: Arguments) -> None:
     _deliver(SearchLayout(build_session(), arguments.layout).search(arguments.table, **conditions), arguments)
 
 
+def follow_copy(arguments: Arguments) -> None:
+    """Add landed blocks to a copy of the history that store-by-transaction or lay-out wrote."""
+    store = _COPIES[arguments.kind](build_session(), arguments.store)
+    follow_into_history(arguments.source, store, pace=_pace(arguments)).awaitTermination()
+
+
+def count_keys(arguments: Arguments) -> None:
+    """Bring the stored counts of a history's rows per key up to date."""
+    spark = build_session()
+    for table, segments in KeyCounts(spark, arguments.counts).refresh(History.read(spark, arguments.data_dir)).items():
+        print(f"{table}: {len(segments)} segments counted")
+
+
+def answer_requests(arguments: Arguments) -> None:
+    """Give every paged request of a data folder its next page, or its backlog."""
+    spark = build_session()
+    paged = LOOKUP_REQUESTS.read(spark, arguments.data_dir).where("entity != 'blocks'")
+    counts = KeyCounts(spark, arguments.counts) if arguments.counts else None
+    answer = requests.backlog if arguments.backlog else requests.pages
+    _deliver(answer(paged, History.read(spark, arguments.data_dir), counts=counts), arguments)
+
+
 def repair(arguments: Arguments) -> None:
     """Write a history that meets the schema to a new data folder, and quarantine the other rows."""
     outcomes = repair_history(History.read(build_session(), arguments.data_dir), arguments.output)
@@ -242,6 +269,16 @@ def _parser() -> argparse.ArgumentParser:
     searching.add_argument("--party", help="an address or contract")
     searching.add_argument("--asset")
     searching.add_argument("--heights", type=int, nargs=2, metavar=("FIRST", "LAST"))
+    following = command("follow-copy", follow_copy, source, pace)
+    following.add_argument("kind", choices=_COPIES)
+    following.add_argument("store", help="folder of the copy")
+    counting = command("count-keys", count_keys)
+    counting.add_argument("data_dir", help="folder of the hist_* tables")
+    counting.add_argument("--counts", required=True, help="folder of that history's counts")
+    answering = command("answer-requests", answer_requests, result)
+    answering.add_argument("data_dir", help="folder of the hist_* tables and lookup_requests")
+    answering.add_argument("--counts", help="folder that count-keys keeps")
+    answering.add_argument("--backlog", action="store_true", help="count the rows after each cursor instead")
     querying = command("query", run_query, result)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("data_dir", help="folder of the input tables")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cursors import cursor
+from ledgerloom.lookups.index import INDEX_KEY, index_entries
 from ledgerloom.lookups.paging import PLACE
-from ledgerloom.lookups.requests import INDEX_KEY, MAX_PAGE_SIZE, index_entries
+from ledgerloom.lookups.requests import MAX_PAGE_SIZE
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.relational.predicates import stored_uses

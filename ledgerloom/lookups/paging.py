@@ -3,7 +3,7 @@
 Busy keys are asked for most, so that join would multiply two large groups, and sorting all rows of a busy key
 to return a hundred would waste most of the work. So rows are first counted per key and bucket of heights.
 Only the buckets that some page reaches are read again and ranked, each request finds the rank at its cursor,
-and pages are fetched by rank.
+and pages are fetched by rank. Where the counts are stored, the first pass over the rows falls away.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
+from ledgerloom.sources.bucketed import pushed_keys
 from ledgerloom.sources.heights import HeightSet
 
 # A row's place in the chain. A place of two numbers has no `minor`.
@@ -33,27 +34,41 @@ _GROUP_BITS = 6
 _BUCKET = ("key_id", "bucket")
 
 
+def bucket_counts(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The number of distinct `rows` and their `highest` height, for every key and `bucket` that has any."""
+    buckets = entries.distinct().groupBy(*key, F.shiftright("height", BUCKET_BITS).alias("bucket"))
+    return buckets.agg(*named(rows=F.count("*"), highest=F.max("height")))
+
+
 class Pager:
     """Serves `requests` from `entries` that agree with them in the columns `key`.
 
     A request has a `request_id`, an `entity`, a `page_size`, and the place after which it reads as the list
     `start`. An entry has a `PLACE` and a `row_id`, which orders equal places, and may have copies and more columns.
+    `counts` are the entries' `bucket_counts`, if they are at hand; best sorted by the last column of the key.
     """
 
-    def __init__(self, requests: DataFrame, entries: DataFrame, key: Sequence[str]) -> None:
+    def __init__(
+        self, requests: DataFrame, entries: DataFrame, key: Sequence[str], counts: DataFrame | None = None
+    ) -> None:
         keys = measure(requests.select(*key).distinct().withColumn("key_id", F.monotonically_increasing_id()))
         start = [F.get("start", at).alias(name) for at, name in enumerate(PLACE)]
         probes = lookup(requests, keys, key).select("request_id", "entity", "page_size", "key_id", *start)
         bucket = F.shiftright("height", BUCKET_BITS)
         self._probes = probes.withColumn("bucket", bucket)
         self._entries = lookup(entries, keys, key).drop(*key).withColumn("bucket", bucket)
+        self._counts = None
+        if counts is not None:
+            few = pushed_keys(keys, key[-1])
+            self._counts = lookup(counts if few is None else counts.where(few), keys, key).drop(*key)
 
     def pages(self) -> DataFrame:
         """Each request's next entries: one row per `page_position` from 1, with the entry's `cursor` and columns."""
         # Distinct rows set at most one bit each, so this never overcounts, and needs no shuffle to ignore copies.
         seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*PLACE, "row_id")))
         at_least = self._entries.groupBy(*_BUCKET).agg(F.bit_count(seen).alias("rows"))
-        entries, starts = self._ranked(self._reached(at_least, F.max("page_size")))
+        buckets = at_least if self._counts is None else self._counts
+        entries, starts = self._ranked(self._reached(buckets, F.max("page_size")))
         wanted = (
             starts.where("page_size >= 1")
             .withColumn("page_position", F.explode(F.sequence(F.lit(1), "page_size")))
@@ -63,8 +78,7 @@ class Pager:
 
     def remainders(self) -> DataFrame:
         """For each request with entries after its start: how many are `remaining`, and their first and last height."""
-        counts = named(rows=F.count("*"), highest=F.max("height"))
-        buckets = checkpoint(self._entries.distinct().groupBy(*_BUCKET).agg(*counts))
+        buckets = checkpoint(bucket_counts(self._entries, ["key_id"]) if self._counts is None else self._counts)
         entries, starts = self._ranked(self._reached(buckets, F.lit(1)))
 
         downwards = Window.partitionBy("key_id").orderBy(F.desc("bucket"))

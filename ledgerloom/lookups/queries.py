@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import named
 from ledgerloom.functions.times import is_within_days
 from ledgerloom.lookups import blocks, envelopes, requests, summaries
 from ledgerloom.lookups.by_id import answer_lookups
 from ledgerloom.lookups.find import find
+from ledgerloom.lookups.index import INDEX_KEY, INDEXED_FIELDS, KeyCounts
 from ledgerloom.lookups.newest import newest_by_key
+from ledgerloom.lookups.paging import BUCKET_BITS
 from ledgerloom.lookups.search import SEARCHED, SearchLayout
-from ledgerloom.operators.grouping import union_labelled
+from ledgerloom.operators.grouping import union_all, union_labelled
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.relational.by_transaction import TransactionStore
-from ledgerloom.relational.store import HistoryStore
+from ledgerloom.relational.store import HistoryStore, history_of
+from ledgerloom.relational.utxos import UtxoTable
 from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.heights import height_span
 from ledgerloom.sources.history import PLACES, TRANSACTION_CHILDREN, History
-from ledgerloom.sources.tables import LOOKUP_REQUESTS, STATUS_UPDATES, save_tables
+from ledgerloom.sources.tables import BLOCK_FEED, LOOKUP_REQUESTS, STATUS_UPDATES, save_tables
+from ledgerloom.streaming.history_load import follow_into_history
 
 
 def latest_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +109,20 @@ def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.backlog(paged, History.read(spark, data_dir))
 
 
+def history_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how many rows lie under every key in each bucket of heights; show what is stored."""
+    history, counts = _counted(spark, data_dir)
+    stored = union_all(counts.read(table, history.stored(table)) for table in INDEXED_FIELDS)
+    bucket = named(bucket_start=F.shiftleft("bucket", BUCKET_BITS), row_count="rows", last_height="highest")
+    return stored.select(*INDEX_KEY, *bucket)
+
+
+def pages_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next page of every request for any table, located through the stored counts."""
+    history, counts = _counted(spark, data_dir)
+    return requests.pages(LOOKUP_REQUESTS.read(spark, data_dir), history, counts=counts)
+
+
 def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by transaction; fetch every id that a status was reported for, and every blob id."""
     history, store = History.read(spark, data_dir), TransactionStore(spark, scratch_folder(spark, "by-transaction"))
@@ -113,14 +132,35 @@ def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_lookups(union_labelled(ids, "field_name"), store)
 
 
+def transaction_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by transaction and follow the feed into it; fetch the reported ids and the feed's."""
+    store = TransactionStore(spark, scratch_folder(spark, "by-transaction"))
+    store.write(History.read(spark, data_dir))
+    follow_into_history(BLOCK_FEED.path(data_dir), store).awaitTermination()
+    sources = STATUS_UPDATES.read(spark, data_dir), history_of(read_blocks(spark, data_dir)).stored("transactions")
+    ids = union_all(rows.select(*named(field_name=F.lit("tx_id"), field_value="tx_id")) for rows in sources)
+    return answer_lookups(ids.dropna(), store)
+
+
 def history_search_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay inputs, outputs and receipts out for searches by party, asset and height; tell each row's file."""
+    return _placed(_laid_out(spark, data_dir))
+
+
+def search_layout_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the history out for searches and follow the feed into it; tell each old and new row's file."""
     layout = _laid_out(spark, data_dir)
+    follow_into_history(BLOCK_FEED.path(data_dir), layout).awaitTermination()
+    return _placed(layout)
 
-    def placed(table: str) -> DataFrame:
-        return layout.read(table).select("tx_id", F.col(PLACES[table][-1]).alias("row_index"), *SEARCHED, "file_number")
 
-    return union_labelled({table: placed(table) for table in TRANSACTION_CHILDREN}, "entity")
+def coin_search_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the history's unspent coins out for searches by address and asset; tell each coin's file."""
+    history, folder = History.read(spark, data_dir), scratch_folder(spark, "coin-layout")
+    coins, layout = UtxoTable(spark, f"{folder}/utxos"), SearchLayout(spark, folder)
+    coins.merge(history.stored("inputs"), history.stored("outputs"))
+    layout.write_coins(coins.read().where("status = 'unspent'"))
+    return layout.read("coins").select("utxo_id", *SEARCHED, "file_number")
 
 
 def history_search_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +168,19 @@ def history_search_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _laid_out(spark, data_dir).costs()
 
 
+def _counted(spark: SparkSession, data_dir: str) -> tuple[History, KeyCounts]:
+    history, counts = History.read(spark, data_dir), KeyCounts(spark, scratch_folder(spark, "key-counts"))
+    counts.refresh(history)
+    return history, counts
+
+
+def _placed(layout: SearchLayout) -> DataFrame:
+    def placed(table: str) -> DataFrame:
+        return layout.read(table).select("tx_id", F.col(PLACES[table][-1]).alias("row_index"), *SEARCHED, "file_number")
+
+    return union_labelled({table: placed(table) for table in TRANSACTION_CHILDREN}, "entity")
+
+
 def _laid_out(spark: SparkSession, data_dir: str) -> SearchLayout:
     layout = SearchLayout(spark, scratch_folder(spark, "search-layout"))
     layout.write(History.read(spark, data_dir))

@@ -13,19 +13,12 @@ from ledgerloom.functions.cursors import parse_cursor
 from ledgerloom.functions.integers import unsigned
 from ledgerloom.functions.times import earlier_by, is_between, parse_unix, query_parameter, shift
 from ledgerloom.lookups.blocks import HISTORY_LIMIT, tip_height
+from ledgerloom.lookups.index import INDEX_KEY, INDEXED_FIELDS, KeyCounts, table_entries
 from ledgerloom.lookups.paging import PLACE, Pager
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.sources.history import PLACES, History
 
-# The fields by which each table can be asked for.
-INDEXED_FIELDS = {
-    "transactions": ("type", "status"),
-    "inputs": ("owner_id", "contract_id", "asset_id"),
-    "outputs": ("to_address", "asset_id"),
-    "receipts": ("contract_id", "to_contract_id", "to_address", "sub_id"),
-    "messages": ("sender", "recipient"),
-}
 # The roles that may read history, and how many of the newest heights each sees; None means all.
 ROLE_LIMITS = {"ADMIN": None, "AMM": None, "BUILDER": HISTORY_LIMIT}
 MAX_PAGE_SIZE = 100
@@ -34,7 +27,6 @@ MAX_PAGE_SIZE = 100
 _PLAUSIBLE_SECONDS = (-2_208_988_800, 7_289_654_399)
 _RECENT = timedelta(days=2)
 
-INDEX_KEY = ("entity", "field_name", "field_value")
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
@@ -52,9 +44,17 @@ def screen(requests: DataFrame) -> DataFrame:
     return requests.withColumn("verdict", verdict)
 
 
-def pages(requests: DataFrame, history: History, entities: Sequence[str] = tuple(INDEXED_FIELDS)) -> DataFrame:
-    """The next page of each acceptable request for one of `entities`: a row per `page_position` from 1."""
-    served = _history_pager(requests, history, entities).pages()
+def pages(
+    requests: DataFrame,
+    history: History,
+    entities: Sequence[str] = tuple(INDEXED_FIELDS),
+    counts: KeyCounts | None = None,
+) -> DataFrame:
+    """The next page of each acceptable request for one of `entities`: a row per `page_position` from 1.
+
+    The history's stored `counts` change no result, but spare a pass over all its keys.
+    """
+    served = _history_pager(requests, history, entities, counts).pages()
     return served.select("request_id", "page_position", "entity", *named(tx_id="row_id"), "cursor")
 
 
@@ -67,9 +67,9 @@ def coin_pages(requests: DataFrame, coins: DataFrame, tip: int | None) -> DataFr
     return served.select("request_id", "page_position", *named(utxo_id="row_id"), "cursor", "asset_id", "amount")
 
 
-def backlog(requests: DataFrame, history: History) -> DataFrame:
+def backlog(requests: DataFrame, history: History, counts: KeyCounts | None = None) -> DataFrame:
     """Each request's verdict and, if it is acceptable, the number and heights of the rows after its cursor."""
-    remaining = _history_pager(requests, history, tuple(INDEXED_FIELDS)).remainders()
+    remaining = _history_pager(requests, history, tuple(INDEXED_FIELDS), counts).remainders()
     return (
         screen(requests)
         .join(remaining, "request_id", "left")
@@ -83,10 +83,13 @@ def backlog(requests: DataFrame, history: History) -> DataFrame:
     )
 
 
-def _history_pager(requests: DataFrame, history: History, entities: Sequence[str]) -> Pager:
+def _history_pager(requests: DataFrame, history: History, entities: Sequence[str], counts: KeyCounts | None) -> Pager:
     accepted = _accepted(requests.where(F.col("entity").isin(*entities)), tip_height(history))
-    entries = (index_entries(history.stored(name), name, PLACES[name], INDEXED_FIELDS[name]) for name in entities)
-    return Pager(accepted, union_all(entries), INDEX_KEY)
+    # Each table is listed once, so that its counts and its entries stem from the same files.
+    tables = {name: history.stored(name) for name in entities}
+    entries = union_all(table_entries(rows, name) for name, rows in tables.items())
+    known = None if counts is None else union_all(counts.read(name, rows) for name, rows in tables.items())
+    return Pager(accepted, entries, INDEX_KEY, known)
 
 
 def _accepted(requests: DataFrame, tip: int | None) -> DataFrame:
@@ -103,18 +106,6 @@ def _start(tip: int | None) -> Column:
     return F.greatest(floor, parse_cursor("after_cursor"))
 
 
-def index_entries(rows: DataFrame, entity: str, place: Sequence[str], fields: Sequence[str], *more: str) -> DataFrame:
-    """One entry of `INDEX_KEY`, `PLACE` and `more` per row and field that is set. Its `row_id` is the `tx_id`."""
-    values = [record(field_name=F.lit(name), field_value=F.col(name).cast("string")) for name in fields]
-    return rows.select(
-        F.lit(entity).alias("entity"),
-        F.inline(F.array(*values)),
-        *(number.cast("long").alias(name) for name, number in zip(PLACE, [*map(F.col, place), F.lit(None)])),
-        (F.col("tx_id") if "tx_id" in rows.columns else F.lit(None).cast("string")).alias("row_id"),
-        *more,
-    ).dropna(subset="field_value")
-
-
 def asked_time() -> Column:
     """The instant in a request's `timestamp=` parameter; null unless it is a plausible one."""
     asked = parse_unix(query_parameter("query_string", "timestamp"))

@@ -2,10 +2,12 @@
 
 A row's *party* is whom it concerns: the owner of an input, the recipient of an output or coin, or the contract in
 which a receipt arose. Each file is a tile that is narrow in all three columns, and a small table holds its bounds.
+A file counts once its bounds are listed there, which is how new rows join the layout all at once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,14 @@ from ledgerloom.functions.columns import named, record
 from ledgerloom.operators.grouping import union_all, union_labelled
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.operators.tiling import assign_tiles
+from ledgerloom.plans.lineage import checkpoint_measured
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import ceil_div
+from ledgerloom.relational.store import history_of
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.heights import HeightSet
 from ledgerloom.sources.history import PLACES, TABLES, History
-from ledgerloom.sources.tables import no_rows
+from ledgerloom.sources.tables import conform, no_rows
 
 # The columns of each table that name its party. The first that is set counts.
 PARTIES = {"inputs": ("owner_id",), "outputs": ("to_address",), "receipts": ("contract_id", "from_contract_id")}
@@ -29,9 +34,15 @@ ROWS_PER_FILE = 1_000_000
 # Four parts in each of the three columns.
 MIN_FILES = 64
 
+# New rows are sought among the stored ones by their span in each segment of 2^16 heights, so in 2^16 spans at most.
+_SEGMENT_BITS = 16
+
 
 class SearchLayout:
-    """The tables inside `folder`. Of F files, a search by one column opens about F^(2/3), and by two F^(1/3)."""
+    """The tables inside `folder`, for one writer at a time and any number of readers.
+
+    Of F files that were written together, a search by one column opens about F^(2/3), and by two F^(1/3).
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,8 +53,7 @@ class SearchLayout:
         """Write every row once, with all its columns and its `party`, into a new folder. Rows are shuffled once."""
 
         def write_table(table: str) -> None:
-            rows = history.stored(table).withColumn("party", F.coalesce(*PARTIES[table]))
-            self._write(table, rows, TABLES[table].key, rows_per_file)
+            self._write(table, _with_party(history, table), TABLES[table].key, rows_per_file)
 
         for_each(self.spark, write_table, PARTIES)
 
@@ -51,9 +61,32 @@ class SearchLayout:
         """Add the table `coins` from the rows of a `UtxoTable`, which is itself laid out for updates by coin."""
         self._write("coins", coins.withColumn("party", F.col("to_address")), ["utxo_id"], rows_per_file)
 
+    def add(self, history: History, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Tile more rows, such as those of new heights, into files of their own. No stored file is rewritten.
+
+        Copies of stored rows are skipped, for which only files of the same heights are opened. A table's new rows
+        appear together, and an addition that failed is finished by repeating it.
+        """
+
+        def add_table(table: str) -> None:
+            missing = self._missing(table, _with_party(history, table))
+            new, measured = checkpoint_measured(missing, row_count=F.count("*"))
+            if measured["row_count"]:
+                self._append(table, new, measured["row_count"], rows_per_file)
+
+        for_each(self.spark, add_table, PARTIES)
+
+    def load(self, blocks: DataFrame) -> None:
+        """`add` the rows of some distinct blocks, as `follow_into_history` hands them over."""
+        self.add(history_of(blocks))
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table, with their `file_number`."""
-        return self.spark.read.schema(self._schema(table)).parquet(f"{self.folder}/{table}/rows")
+        return self._opened(table, self.bounds(table))
+
+    def history(self) -> History:
+        """The three tables as a history. After many additions, writing that to a new layout makes the tiles even."""
+        return History(lambda table: self.read(table).drop("party", "file_number"))
 
     def bounds(self, table: str) -> DataFrame:
         """Each `file_number` with its `row_count`, and the `least` and `greatest` value of each searched column."""
@@ -77,10 +110,7 @@ class SearchLayout:
             if low is not None:
                 files = files.where((F.col(f"least.{column}") <= high) & (F.col(f"greatest.{column}") >= low))
                 matches &= F.col(column).between(low, high)
-        root = f"{self.folder}/{table}/rows"
-        if not (folders := [f"{root}/file_number={row[0]}" for row in files.select("file_number").collect()]):
-            return no_rows(self.spark, self._schema(table))
-        return self.spark.read.schema(self._schema(table)).option("basePath", root).parquet(*folders).where(matches)
+        return self._opened(table, files).where(matches)
 
     def costs(self) -> DataFrame:
         """Per `entity` and `searched` column, its `value_count` and what a search for one value opens on average.
@@ -109,23 +139,49 @@ class SearchLayout:
         )
         return ranked.groupBy("entity", "searched").agg(*measures)
 
+    def _opened(self, table: str, bounds: DataFrame) -> DataFrame:
+        """The rows in the files of some `bounds`."""
+        root, schema = f"{self.folder}/{table}/rows", self._schema(table)
+        if not (folders := [f"{root}/file_number={row[0]}" for row in bounds.select("file_number").collect()]):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def _missing(self, table: str, rows: DataFrame) -> DataFrame:
+        """The distinct rows whose key is not yet stored at their height, in the table's columns."""
+        offered = conform(rows, self._schema(table)).drop("file_number")
+        segments = offered.groupBy(F.shiftright("block_height", _SEGMENT_BITS))
+        spans = segments.agg(F.min("block_height"), F.max("block_height")).collect()
+        heights = HeightSet((first, last) for _, first, last in spans)
+        nearby = self.bounds(table).where(heights.may_meet("least.block_height", "greatest.block_height"))
+        stored = self._opened(table, nearby).where(heights.may_hold("block_height"))
+        missing = offered.join(stored, [*TABLES[table].key, "block_height"], "left_anti")
+        return missing.select(*offered.columns).distinct()
+
     def _write(self, table: str, rows: DataFrame, key: Sequence[str], rows_per_file: int) -> None:
         folder, row_count = f"{self.folder}/{table}", rows.select(*key).distinct().count()
-        files = max(MIN_FILES, ceil_div(row_count, rows_per_file))
-        tiled = assign_tiles(rows, SEARCHED, key, row_count, files)
-
-        # Copies meet in their tile's task. Small tiles share a task, but none is spread over two.
-        tasks = min(files, max(self.spark.sparkContext.defaultParallelism, ceil_div(row_count, rows_per_file)))
-        dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task").distinct()
-        numbered = dealt.select(*rows.columns, F.col("tile").cast("long").alias("file_number"))
-        ordered = numbered.sortWithinPartitions("file_number", "party", *PLACES["transactions"], *key)
-        ordered.write.parquet(f"{folder}/rows", partitionBy="file_number")
-
-        written = self.spark.read.schema(numbered.schema).parquet(f"{folder}/rows").groupBy("file_number")
-        least, greatest = (F.struct(*(end(name).alias(name) for name in SEARCHED)) for end in (F.min, F.max))
-        bounds = written.agg(F.count("*").alias("row_count"), least.alias("least"), greatest.alias("greatest"))
-        bounds.write.parquet(f"{folder}/bounds")
-        self._files.write_small(f"{folder}/schema.txt", numbered.schema.toNullable().toDDL().encode())
+        filed = _in_files(rows, key, row_count, rows_per_file, MIN_FILES)
+        filed.write.parquet(f"{folder}/rows", partitionBy="file_number")
+        _bounds(self.spark.read.schema(filed.schema).parquet(f"{folder}/rows")).write.parquet(f"{folder}/bounds")
+        self._files.write_small(f"{folder}/schema.txt", filed.schema.toNullable().toDDL().encode())
+
+    def _append(self, table: str, rows: DataFrame, row_count: int, rows_per_file: int) -> None:
+        """Numbers go on after those of all files, since a failed addition may have left some that do not count."""
+        folder = f"{self.folder}/{table}"
+        first = max(self._file_numbers(table), default=-1) + 1
+        filed = _in_files(rows, TABLES[table].key, row_count, rows_per_file, least_files=1, first_number=first)
+        filed.write.parquet(f"{folder}/rows", mode="append", partitionBy="file_number")
+
+        added = [f"{folder}/rows/file_number={number}" for number in self._file_numbers(table) if number >= first]
+        written = self.spark.read.schema(filed.schema).option("basePath", f"{folder}/rows").parquet(*added)
+        with self._files.temporary_folder(folder, "_draft") as draft:
+            # The bounds take a row per file. Kept in one file, they are published by one rename.
+            _bounds(written).repartition(1).write.parquet(f"{draft}/bounds")
+            (name,) = self._files.names(f"{draft}/bounds", "part-*")
+            self._files.put(f"{draft}/bounds/{name}", f"{folder}/bounds/part-{uuid.uuid4().hex}.parquet")
+
+    def _file_numbers(self, table: str) -> list[int]:
+        names = self._files.names(f"{self.folder}/{table}/rows", "file_number=*")
+        return [int(name.removeprefix("file_number=")) for name in names]
 
     def _schema(self, table: str) -> str:
         """The schema is written last, so it also shows that the table is whole."""
@@ -135,6 +191,30 @@ class SearchLayout:
         return stored.decode()
 
 
+def _with_party(history: History, table: str) -> DataFrame:
+    return history.stored(table).withColumn("party", F.coalesce(*PARTIES[table]))
+
+
+def _in_files(
+    rows: DataFrame, key: Sequence[str], row_count: int, rows_per_file: int, least_files: int, first_number: int = 0
+) -> DataFrame:
+    """Each distinct row with the `file_number` of its tile, dealt and sorted for writing."""
+    full_files = ceil_div(row_count, rows_per_file)
+    files = max(least_files, full_files)
+    tiled = assign_tiles(rows, SEARCHED, key, row_count, files) if files > 1 else rows.withColumn("tile", F.lit(0))
+
+    # Copies meet in their tile's task. Small tiles share a task, but none is spread over two.
+    tasks = min(files, max(rows.sparkSession.sparkContext.defaultParallelism, full_files))
+    dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task").distinct()
+    numbered = dealt.select(*rows.columns, (F.col("tile").cast("long") + first_number).alias("file_number"))
+    return numbered.sortWithinPartitions("file_number", "party", *PLACES["transactions"], *key)
+
+
+def _bounds(written: DataFrame) -> DataFrame:
+    least, greatest = (F.struct(*(end(name).alias(name) for name in SEARCHED)) for end in (F.min, F.max))
+    return written.groupBy("file_number").agg(*named(row_count=F.count("*"), least=least, greatest=greatest))
+
+
 def _by_column(prefix: str = "") -> Column:
     """A row for each `searched` column, with its value as `text` or as `height`."""
 

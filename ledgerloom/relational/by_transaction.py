@@ -20,6 +20,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.plans.sizes import ceil_div
+from ledgerloom.relational.store import history_of
 from ledgerloom.session import defaults
 from ledgerloom.sources.bucketed import MAX_BUCKETS, PARTIAL_KEYS, BucketedTable, pushed_keys, session_buckets
 from ledgerloom.sources.files import Files
@@ -92,6 +93,10 @@ class TransactionStore:
             for_each(self.spark, add_table, contents.keys() - {"transactions"})
             add_table("transactions")
 
+    def load(self, blocks: DataFrame) -> None:
+        """`add` the rows of some distinct blocks, as `follow_into_history` hands them over."""
+        self.add(history_of(blocks))
+
     def read(self, table: str) -> DataFrame:
         """One of the `ENTITIES`. Joining or grouping it by `tx_id` needs no shuffle."""
         return self._tables[table].rows

@@ -23,7 +23,7 @@ from ledgerloom.sources.files import Files
 from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import ID_FIELDS, PLACES, TABLES, History
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.tables import BLOCK_FEED, bloom_filters, no_rows, read_or_empty
+from ledgerloom.sources.tables import BLOCK_FEED, bloom_filters, conform, no_rows, read_or_empty
 
 # Tables are partitioned into segments of 2^16 heights.
 SEGMENT_BITS = 16
@@ -59,6 +59,16 @@ _MAIN_BUILDERS = {
 }
 
 
+def history_of(blocks: DataFrame) -> History:
+    """The rows that distinct blocks add to a history, in its columns. Of rows that share a key, the first counts."""
+
+    def built(table: str) -> DataFrame:
+        made = conform(_with_load_time(_MAIN_BUILDERS[table](blocks)), TABLES[table].schema)
+        return least_by(made, TABLES[table].key, PLACES[table]).select(*made.columns)
+
+    return History(built)
+
+
 class HistoryStore:
     """The tables inside `folder`: the six main ones, eight child tables, coins, blobs, and three for predicates.
 

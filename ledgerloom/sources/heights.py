@@ -64,10 +64,15 @@ class HeightSet:
 
     def may_hold(self, height: str, most_runs: int = 32) -> Column:
         """A filter for a scan that lets all these heights pass. To keep it short, only the widest gaps are left out."""
+        return self.may_meet(height, height, most_runs)
+
+    def may_meet(self, least: str, greatest: str, most_runs: int = 32) -> Column:
+        """Like `may_hold`, for rows that each stand for the heights from their `least` to their `greatest`."""
         runs = self.runs
         cuts = sorted(nlargest(most_runs - 1, range(1, len(runs)), key=lambda at: runs[at].first - runs[at - 1].last))
         stretches = zip([0, *cuts], [*cuts, len(runs)]) if runs else ()
-        inside = (F.col(height).between(runs[first].first, runs[end - 1].last) for first, end in stretches)
+        spans = ((runs[first].first, runs[end - 1].last) for first, end in stretches)
+        inside = ((F.col(greatest) >= first) & (F.col(least) <= last) for first, last in spans)
         return reduce(operator.or_, inside, F.lit(False))
 
 

@@ -1,17 +1,28 @@
-"""Follow the block stream into the relational history."""
+"""Follow the block stream into the relational history, or into one of its copies for lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.relational.store import HistoryStore
 from ledgerloom.sources.feed import arrivals, blocks_in_files, landed_files
 from ledgerloom.sources.tables import BLOCK_FEED
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
 
-def follow_into_history(source: str, store: HistoryStore, *, pace: Pace = CATCH_UP) -> StreamingQuery:
+class BlockStore(Protocol):
+    """A `HistoryStore`, `TransactionStore` or `SearchLayout`."""
+
+    spark: SparkSession
+    folder: str
+
+    def load(self, blocks: DataFrame) -> None:
+        """Store the rows of distinct blocks. Loading a block again, also after a failure, doubles nothing."""
+
+
+def follow_into_history(source: str, store: BlockStore, *, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Load the blocks that land in `source`, whatever their order, holes or repeats."""
 
     def load(arrived: DataFrame, _batch_id: int) -> None:

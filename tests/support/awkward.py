@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 
 from ledgerloom import vocabulary
-from ledgerloom.lookups.requests import INDEXED_FIELDS
+from ledgerloom.lookups.index import INDEXED_FIELDS
 from ledgerloom.monitoring import panels
 from ledgerloom.sources.history import PLACES
 from tests.support.payloads import SOUND, SOUND_RECEIPTS, awkward_payloads
