@@ -6,24 +6,33 @@ is the beginning of as many windows as it has occurrences, so a ROLLUP of those
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import named
+from ledgerloom.functions.columns import named, or_empty_text
+from ledgerloom.llm import ragged
 from ledgerloom.llm.staging import Store, staging
-from ledgerloom.llm.text import ascii_lower
+from ledgerloom.llm.tasks import Columns, bounded, map_batches
 from ledgerloom.operators.grouping import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint
 
-# No phrase reaches across these characters.
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
+# Words end at blanks, and no phrase reaches across the end of a piece.
+BLANKS = b" \t"
+PIECE_ENDS = b".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
 
+_BLANK, _END, _IN_WORD = range(3)
+_BYTE_KINDS = bytes(_BLANK if byte in BLANKS else _END if byte in PIECE_ENDS else _IN_WORD for byte in range(256))
+_WINDOWS_AT_ONCE = 2**16
+
 _GRADES_PER_DOUBLING = 16
 # Phrases are ranked in this many heats first, so that the final ranking is bounded however many share a grade.
 _HEATS = 256
@@ -60,51 +69,83 @@ def mine_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules(), passe
     scores rank by `a`, descending, and then by the phrase's bytes. `n` is the number of words in the language.
 
     A-Z are lower-cased and words end at blanks and tabs. A null `lang` is 'und'. Null and empty texts have no
-    words, and a long text is held whole only while it is cut into pieces. Every row counts, whatever its id and
-    however often it is repeated; other columns are ignored. Without candidates there are no rows.
+    words, and broken UTF-8 becomes U+FFFD. A long text is held whole with the bounds of its words, and its windows
+    are made a slice at a time. Every row counts, whatever its id and however often it is repeated; other columns
+    are ignored. Without candidates there are no rows.
 
     Nearly every window is unique, so counting them shuffles several times the corpus. Each of the `passes` reads
     all texts and counts the windows of its share of first words, which divides the disk that is needed at once.
     """
     with staging(docs.sparkSession) as store:
         counts = phrase_counts(docs, rules, passes, store)
-        totals = measure(counts.where("size(words) = 0").groupBy("lang").agg(F.sum("count").alias("n")))
+        totals = measure(counts.where("size(words) <= 1").groupBy("lang").agg(F.sum("count").alias("n")))
         phrases = counts.where("size(words) > 0").withColumn("phrase", F.array_join("words", " "))
         best = _best(store(_scored(_unabsorbed(phrases, rules), phrases)), rules.top)
         return checkpoint(lookup(best, totals, ["lang"]).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
-def padded_windows(docs: DataFrame, rules: PhraseRules) -> DataFrame:
-    """For every word its `lang`, and in the `places` itself and those that follow it; null past its piece's end."""
-    text = F.replace(ascii_lower("text"), F.lit("\t"), F.lit(" "))
-    lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-    pieces = docs.select(*named(lang=lang, piece=F.explode(F.split(text, PIECE_END))))
-    worded = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
-    # Leading a piece's own list needs no shuffle or sort, as the window function would. Zipping pads with nulls.
-    leads = [F.slice("words", place + 1, F.size("words")) for place in range(1, rules.max_words)]
-    return worded.select("lang", F.inline(F.arrays_zip("words", *leads)).alias(*rules.places))
+def padded_windows(docs: DataFrame, rules: PhraseRules, share: int = 0, shares: int = 1) -> DataFrame:
+    """For every word its `lang`, and in the `places` itself and those that follow it; null past its piece's end.
+
+    The windows can be taken in several `shares`. All that begin with the same word are in the same one.
+    """
+    places = rules.places
+
+    def windows(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in bounded(batch, "text"):
+            yield from _lead_columns(part, places, share, shares)
+
+    closed = F.concat(F.make_valid_utf8(or_empty_text("text")), F.lit("\n"))
+    texts = docs.select(*named(lang=F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)), text=closed))
+    return map_batches(texts, windows, ", ".join(f"{name} STRING" for name in ["lang", *places]))
+
+
+def _lead_columns(texts: pa.RecordBatch, places: list[str], share: int, shares: int) -> Iterator[Columns]:
+    """Lead the words of texts that each end a piece. Unlike the window function, that needs no shuffle or sort."""
+    content, offsets = ragged.from_binary(texts["text"], np.dtype(np.uint8))
+    lowered = content.tobytes().lower()
+    content, kinds = (np.frombuffer(each, np.uint8) for each in (lowered, lowered.translate(_BYTE_KINDS)))
+    in_word = kinds == _IN_WORD
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    words = ragged.as_binary(content[in_word], ragged.offsets_of(ends - starts)).view(pa.large_string())
+
+    piece_ends = np.searchsorted(starts, np.flatnonzero(kinds == _END))
+    piece_end = np.repeat(piece_ends, np.diff(piece_ends, prepend=0))
+    text = ragged.owners(np.diff(np.searchsorted(starts, offsets)))
+    own = np.flatnonzero((((ends - starts) * 31 + content[starts]) * 31 + content[ends - 1]) % shares == share)
+    for begin in range(0, len(own), _WINDOWS_AT_ONCE):
+        first = own[begin : begin + _WINDOWS_AT_ONCE]
+        leads = (pa.array(first + lead, mask=first + lead >= piece_end[first]) for lead in range(len(places)))
+        yield {"lang": texts["lang"].take(text[first]), **dict(zip(places, map(words.take, leads)))}
 
 
 def phrase_counts(docs: DataFrame, rules: PhraseRules, passes: int, store: Store) -> DataFrame:
-    """The `count` of every list of `words` that reaches `min_count` in a `lang`. Empty lists add up to all words."""
-    windows = padded_windows(docs, rules)
-    share = F.pmod(F.xxhash64(rules.places[0]), F.lit(passes))
-    return union_all(store(_marginals(windows.where(share == number), rules)) for number in range(passes))
+    """The `count` of every list of `words` that reaches `min_count` in a `lang`; a rarer word gives an empty list."""
+    return union_all(store(_marginals(padded_windows(docs, rules, share, passes), rules)) for share in range(passes))
 
 
 def _marginals(windows: DataFrame, rules: PhraseRules) -> DataFrame:
-    """Count the windows, and sum those counts over ever shorter beginnings."""
+    """Count the windows, and sum those counts over ever shorter beginnings.
+
+    Here a window is padded with empty words, which leaves null to stand for a place that was summed out.
+    """
+    first, *later = rules.places
+    frequent = F.col("count") >= rules.min_count
     # As one text, a window is hashed at once and takes a third less room in the shuffle.
-    counted = windows.groupBy("lang", F.concat_ws(" ", *rules.places).alias("window")).count()
+    counted = windows.groupBy("lang", F.concat_ws(" ", *map(or_empty_text, rules.places)).alias("window")).count()
+    beginnings = (F.substring_index("window", " ", place + 1) for place in range(rules.max_words))
+    *leading, last = (F.substring_index(beginning, " ", -1) for beginning in beginnings)
     # A rare window matters only as a part of shorter phrases. Without its last word, it is not shuffled again.
-    *leading, last = (F.get("words", place) for place in range(rules.max_words))
-    words = dict(zip(rules.places, [*leading, F.when(F.col("count") >= rules.min_count, last)]))
-    blanked = counted.withColumn("words", F.split("window", " ")).select("lang", "count", *named(**words))
-    rolled = blanked.rollup("lang", *rules.places).agg(*named(count=F.sum("count"), summed_out=F.grouping_id()))
-    for from_end, place in enumerate(reversed(rules.places)):
-        rolled = rolled.where(F.isnotnull(place) | (F.bit_get("summed_out", F.lit(from_end)) == 1))
-    wanted = F.isnotnull("lang") & (F.isnull(rules.places[0]) | (F.col("count") >= rules.min_count))
-    return rolled.where(wanted).select("lang", F.array_compact(F.array(*rules.places)).alias("words"), "count")
+    words = dict(zip(rules.places, [*leading, F.when(frequent, last).otherwise("")]))
+    rolled = windows.sparkSession.sql(
+        f"SELECT lang, {', '.join(rules.places)}, sum(count) AS count FROM {{counted}} "
+        f"GROUP BY lang, {first}, ROLLUP({', '.join(later)})",
+        counted=counted.select("lang", "count", *named(**words)),
+    )
+    for place in later:
+        rolled = rolled.where(~F.col(place).eqNullSafe(""))
+    listed = F.array_compact(F.array(*(F.when(frequent, F.col(place)) for place in rules.places)))
+    return rolled.where(frequent | F.isnull(later[0])).select("lang", listed.alias("words"), "count")
 
 
 def _part(first: Column | int, length: Column) -> Column:
