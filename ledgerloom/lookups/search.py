@@ -90,7 +90,7 @@ class SearchLayout:
 
     def bounds(self, table: str) -> DataFrame:
         """Each `file_number` with its `row_count`, and the `least` and `greatest` value of each searched column."""
-        return self.spark.read.parquet(f"{self.folder}/{table}/bounds")
+        return self.spark.read.parquet(f"{self._finished(table)}/bounds")
 
     def search(
         self,
@@ -184,11 +184,13 @@ class SearchLayout:
         return [int(name.removeprefix("file_number=")) for name in names]
 
     def _schema(self, table: str) -> str:
-        """The schema is written last, so it also shows that the table is whole."""
-        stored = self._files.read_small(f"{self.folder}/{table}/schema.txt")
-        if stored is None:
+        return self._files.read_small(f"{self._finished(table)}/schema.txt").decode()
+
+    def _finished(self, table: str) -> str:
+        """A table's folder. Its schema is written last, and so shows that the table is whole."""
+        if not self._files.exists(f"{self.folder}/{table}/schema.txt"):
             raise FileNotFoundError(f"{self.folder} holds no finished table of {table}")
-        return stored.decode()
+        return f"{self.folder}/{table}"
 
 
 def _with_party(history: History, table: str) -> DataFrame:
