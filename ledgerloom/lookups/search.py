@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import named, record
-from ledgerloom.operators.grouping import union_all, union_labelled
+from ledgerloom.operators.grouping import sorted_distinct, union_all, union_labelled
 from ledgerloom.operators.ranking import rank_among
 from ledgerloom.operators.tiling import assign_tiles
 from ledgerloom.plans.lineage import checkpoint_measured
@@ -203,13 +203,15 @@ def _in_files(
     """Each distinct row with the `file_number` of its tile, dealt and sorted for writing."""
     full_files = ceil_div(row_count, rows_per_file)
     files = max(least_files, full_files)
-    tiled = assign_tiles(rows, SEARCHED, key, row_count, files) if files > 1 else rows.withColumn("tile", F.lit(0))
+    # Spark would leave a literal 0 out of the sort, and then sort a second time for the writer.
+    only_tile = F.pmod(F.hash(*key), F.lit(1))
+    tiled = assign_tiles(rows, SEARCHED, key, row_count, files) if files > 1 else rows.withColumn("tile", only_tile)
 
     # Copies meet in their tile's task. Small tiles share a task, but none is spread over two.
     tasks = min(files, max(rows.sparkSession.sparkContext.defaultParallelism, full_files))
-    dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task").distinct()
-    numbered = dealt.select(*rows.columns, (F.col("tile").cast("long") + first_number).alias("file_number"))
-    return numbered.sortWithinPartitions("file_number", "party", *PLACES["transactions"], *key)
+    dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task")
+    numbered = dealt.select(*rows.columns, (F.col("tile").cast("long") + first_number).alias("file_number"), "_task")
+    return sorted_distinct(numbered, ["file_number", "party", *PLACES["transactions"], *key]).drop("_task")
 
 
 def _bounds(written: DataFrame) -> DataFrame:

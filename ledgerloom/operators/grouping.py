@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
@@ -21,6 +21,16 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def sorted_distinct(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each distinct row once, sorted by `order` in every partition. Rows partitioned by a column are not shuffled.
+
+    The one sort also puts copies side by side. `distinct` would hold the rows in two hash tables besides.
+    """
+    copies = Window.partitionBy(*dict.fromkeys([*order, *rows.columns])).orderBy(F.lit(0))
+    firsts = rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    return firsts.sortWithinPartitions(*order)
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of each key's identical rows, partitioned by the key. On wide rows this far outruns `dropDuplicates`."""
     return _pick(rows, keys, F.first)

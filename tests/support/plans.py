@@ -6,6 +6,8 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import DataFrameWriter
+
 from tests.support.settings import settings
 
 
@@ -27,3 +29,15 @@ def rows_scanned(rows) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+def record_writes(monkeypatch) -> dict[str, str]:
+    """From now on, note the plan of the rows of every Parquet write by its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

@@ -13,6 +13,7 @@ from ledgerloom.sources.history import History
 from ledgerloom.sql import expected_sql
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.folders import damage, land, lose_last_commit
+from tests.support.plans import record_writes
 from tests.support.rows import block, stored, text_id
 
 
@@ -96,3 +97,14 @@ def test_a_followed_copy_doubles_nothing_after_replays_and_a_lost_commit(spark,
     main(follow)
 
     assert heights_in(copy(spark, folder).read("receipts")) == [1, 2, 3, 4]
+
+
+def test_a_task_of_an_addition_holds_its_rows_in_one_sort_and_no_hash_table(layout, outputs_at, monkeypatch):
+    plans = record_writes(monkeypatch)
+
+    layout.add(outputs_at([*range(190, 260), 250]))
+
+    plan = plans[f"{layout.folder}/outputs/rows"]
+    assert (plan.count("Sort ["), plan.count("Aggregate")) == (1, 0)
+    added = layout.read("outputs").where("file_number = 64").select("party", "block_height")
+    assert added.collect() == sorted((f"p{at % 7}", at) for at in range(200, 260))
