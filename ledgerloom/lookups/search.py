@@ -33,6 +33,8 @@ SEARCHED = ("party", "asset_id", "block_height")
 ROWS_PER_FILE = 1_000_000
 # Four parts in each of the three columns.
 MIN_FILES = 64
+# Tiles share a task only while they have fewer rows than this.
+ROWS_PER_TASK = 100_000
 
 # New rows are sought among the stored ones by their span in each segment of 2^16 heights, so in 2^16 spans at most.
 _SEGMENT_BITS = 16
@@ -201,14 +203,13 @@ def _in_files(
     rows: DataFrame, key: Sequence[str], row_count: int, rows_per_file: int, least_files: int, first_number: int = 0
 ) -> DataFrame:
     """Each distinct row with the `file_number` of its tile, dealt and sorted for writing."""
-    full_files = ceil_div(row_count, rows_per_file)
-    files = max(least_files, full_files)
+    files = max(least_files, ceil_div(row_count, rows_per_file))
     # Spark would leave a literal 0 out of the sort, and then sort a second time for the writer.
     only_tile = F.pmod(F.hash(*key), F.lit(1))
     tiled = assign_tiles(rows, SEARCHED, key, row_count, files) if files > 1 else rows.withColumn("tile", only_tile)
 
     # Copies meet in their tile's task. Small tiles share a task, but none is spread over two.
-    tasks = min(files, max(rows.sparkSession.sparkContext.defaultParallelism, full_files))
+    tasks = min(files, max(rows.sparkSession.sparkContext.defaultParallelism, ceil_div(row_count, ROWS_PER_TASK)))
     dealt = tiled.withColumn("_task", F.col("tile") % tasks).repartitionById(tasks, "_task")
     numbered = dealt.select(*rows.columns, (F.col("tile").cast("long") + first_number).alias("file_number"), "_task")
     return sorted_distinct(numbered, ["file_number", "party", *PLACES["transactions"], *key]).drop("_task")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.lookups import queries
-from ledgerloom.lookups.search import PARTIES, SEARCHED, SearchLayout
+from ledgerloom.lookups.search import PARTIES, ROWS_PER_FILE, SEARCHED, SearchLayout, _in_files
 from ledgerloom.operators.tiling import assign_tiles, cuts_per_column
 from ledgerloom.relational.utxos import current_states, utxo_records
 from ledgerloom.sources.history import PLACES, History
@@ -150,3 +150,14 @@ def test_the_coins_of_an_address_lie_in_few_files(spark, sample_dir, tmp_path):
 def test_an_unfinished_layout_is_not_searched(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SearchLayout(spark, str(tmp_path)).read("inputs")
+
+
+def test_the_tiles_of_a_large_table_do_not_share_a_task(spark):
+    # These rows stand for a table a hundred times as long.
+    names = ("tx_id", "tx_index", *SEARCHED)
+    rows = spark.range(100_000).select(*(F.xxhash64("id", F.lit(name)).alias(name) for name in names))
+
+    filed = _in_files(rows, ["tx_id"], 10_000_000, ROWS_PER_FILE, least_files=64)
+
+    tasks = Counter(task for task, _ in filed.select(F.spark_partition_id(), "file_number").distinct().collect())
+    assert (len(tasks), set(tasks.values())) == (64, {1})
