@@ -16,7 +16,8 @@ from ledgerloom.relational.utxos import current_states, utxo_records
 from ledgerloom.sources.history import PLACES, History
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import distinct_rows
-from tests.support.plans import plan_of, shuffles
+from tests.support.plans import plan_of, record_writes, shuffles
+from tests.support.rows import stored
 
 
 def mean_waste(rows, file, column):
@@ -161,3 +162,15 @@ def test_the_tiles_of_a_large_table_do_not_share_a_task(spark):
 
     tasks = Counter(task for task, _ in filed.select(F.spark_partition_id(), "file_number").distinct().collect())
     assert (len(tasks), set(tasks.values())) == (64, {1})
+
+
+def test_the_sort_for_writing_drops_copies_and_nothing_else(spark, folder_of, tmp_path, monkeypatch):
+    rows = [stored(tx_id=tx_id, output_index=0, amount=amount) for tx_id in ("a", None) for amount in (1, 2, None)]
+    layout, plans = SearchLayout(spark, str(tmp_path)), record_writes(monkeypatch)
+
+    layout.write(History.read(spark, folder_of(hist_outputs=rows * 3)))
+
+    written = layout.read("outputs").select("tx_id", "amount").collect()
+    assert Counter(map(tuple, written)) == Counter((row["tx_id"], row["amount"]) for row in rows)
+    last_stage = plans[f"{tmp_path}/outputs/rows"].partition("Exchange ")[0]
+    assert (last_stage.count("Sort ["), last_stage.count("Aggregate")) == (1, 0)
