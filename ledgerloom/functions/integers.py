@@ -56,3 +56,8 @@ def parse_unsigned(text: ColumnOrName, bits: int = 64) -> Column:
 def parse_signed(text: ColumnOrName) -> Column:
     """The BIGINT that digits after an optional sign spell."""
     return F.when(matches(text, "[+-]?[0-9]++"), as_column(text).try_cast("long"))
+
+
+def single_bit(number: ColumnOrName) -> Column:
+    """The 64-bit word in which only the bit at the number modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(number).bitwiseAND(63).cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
@@ -27,7 +27,7 @@ class Measured(NamedTuple):
     @property
     def is_small(self) -> bool:
         """Whether every executor can afford a copy."""
-        return self.size_bytes <= int(self.rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small; otherwise they join by shuffle."""
@@ -38,6 +38,11 @@ class Measured(NamedTuple):
         return self._replace(rows=part)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets the library broadcast."""
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The bytes that a flat row takes in a broadcast."""
     nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]

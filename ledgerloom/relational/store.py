@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.binary import to_hex
 from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators import unnest
-from ledgerloom.operators.grouping import least_by, union_all, union_labelled
+from ledgerloom.operators.grouping import least_by, sorted_distinct, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
@@ -23,7 +23,7 @@ from ledgerloom.sources.files import Files
 from ledgerloom.sources.heights import HeightRange, height_span
 from ledgerloom.sources.history import ID_FIELDS, PLACES, TABLES, History
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.tables import BLOCK_FEED, bloom_filters, conform, no_rows, read_or_empty
+from ledgerloom.sources.tables import BLOCK_FEED, HEX_COMPRESSION, bloom_filters, conform, no_rows, read_or_empty
 
 # Tables are partitioned into segments of 2^16 heights.
 SEGMENT_BITS = 16
@@ -132,10 +132,13 @@ class HistoryStore:
             if table == _LINKS:
                 self._add_uses(predicates.imported_uses(source.stored("inputs")), segments=None, imported=True)
                 return
-            copied = source.rows(table)
+            missing = self._missing(table, source.stored(table), segments=None)
+            # Copies share their place, so the shuffle that puts the rows in chain order also brings them together.
+            in_order = _segmented(missing.repartitionByRange(*PLACES[table]))
+            copied = sorted_distinct(in_order, ["segment", *PLACES[table]])
             if table != "blocks":
                 copied = copied.withColumn("cursor", cursor(*PLACES[table]))
-            self._append_missing(table, copied, segments=None)
+            self._append(table, copied)
 
         self._blocks_last(copy, ["utxos", *([_LINKS] if "inputs" in tables else []), *tables])
 
@@ -202,14 +205,17 @@ class HistoryStore:
         columns = dict.fromkeys([*self._tables[table].key, "block_height"])
         return self._scan(table, ", ".join(f"{name} {_KEY_TYPES.get(name, 'INT')}" for name in columns), segments)
 
-    def _append_missing(self, table: str, candidates: DataFrame, segments: Iterable[int] | None) -> None:
-        missing = candidates.join(self._keys(table, segments), list(self._tables[table].key), "left_anti")
+    def _missing(self, table: str, candidates: DataFrame, segments: Iterable[int] | None) -> DataFrame:
+        return candidates.join(self._keys(table, segments), list(self._tables[table].key), "left_anti")
+
+    def _append_missing(self, table: str, candidates: DataFrame, segments: Iterable[int]) -> None:
+        missing = self._missing(table, candidates, segments)
         # A shuffle by key has scattered the rows. Gathered again, they do not make every task write every segment.
         self._append(table, _segmented(missing).hint("rebalance", "segment"))
 
     def _append(self, table: str, segmented: DataFrame) -> None:
         ordered = segmented.sortWithinPartitions("segment", *self._tables[table].place)
-        writer = ordered.write.options(**bloom_filters(*ID_FIELDS))
+        writer = ordered.write.options(**bloom_filters(*ID_FIELDS), **HEX_COMPRESSION)
         writer.parquet(f"{self.folder}/{table}", mode="append", partitionBy="segment")
 
     def _add_uses(self, uses: DataFrame, segments: Collection[int] | None, *, imported: bool) -> None:

@@ -11,22 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.grouping import greatest_by
+from ledgerloom.operators.sieve import sieve
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.tables import conform, no_rows
+from ledgerloom.sources.tables import HEX_COMPRESSION, conform, no_rows
 
 # Once a bucket has this many versions, its newest ones are rewritten as one.
 COMPACT_AT = 8
 
 
 class _Listing(NamedTuple):
-    """The last update's number, and the folders that make up each bucket, oldest first."""
+    """The last update's number, and the folders that make up each bucket, oldest first.
+
+    In a table that is `shuffle_hashed`, the buckets are the partitions of a shuffle by the key.
+    """
 
     hash_buckets: int
     version: int
     folders: dict[str, list[str]]
+    shuffle_hashed: bool = False
 
 
 class KeyedTable:
@@ -63,31 +68,35 @@ class KeyedTable:
     def matching(self, keys: Measured, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of `keys` on the key, or on a part of it that gives the bucket."""
         buckets = {row[0] for row in keys.rows.select(self._bucket_number(self._listing())).distinct().collect()}
-        wanted = keys.join_side()
-        return self._newest_rows(self._versions(buckets), lambda rows: rows.join(wanted, on or self.key, "left_semi"))
+        wanted, on, versions = keys.join_side(), list(on or self.key), self._versions(buckets)
+        if keys.is_small or not versions:
+            return self._newest_rows(versions, lambda rows: rows.join(wanted, on, "left_semi"))
+        likely = sieve(keys.narrowed(conform(keys.rows.select(on), self.schema)), on)
+        return self._newest_rows(versions, lambda rows: likely(rows).join(wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, live: Column | None = None) -> set[int]:
         """Insert or replace rows, of which each key has at most one, and return their buckets.
 
         Rows that are not `live` only mark a key as gone, and are left out when their whole bucket is compacted.
         """
-        listing, touched = self._write(self._listing(), rows)
-        if crowded := [str(bucket) for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT]:
-            self._compact(listing, crowded, F.lit(True) if live is None else live)
-        return touched
+        return self._update(self._listing(), rows, live)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()) -> None:
         """Combine new rows with the stored ones of their keys, and write only those that come out changed.
 
         `combine` reduces rows of the table's schema to one per key. By default a key's rows must be copies.
         """
-        combined = conform(combine(rows), self.schema)
-        if not self._listing().folders:
-            self.upsert(combined)
+        listing, combined = self._listing(), conform(combine(rows), self.schema)
+        if not listing.folders:
+            by_whole_key = isinstance(self._bucket, str) and self.key == [self._bucket]
+            self._update(listing._replace(shuffle_hashed=by_whole_key), combined, grouped=True)
             return
         incoming = measure(combined, *self.key)
         stored = checkpoint(self.matching(incoming))
-        self.upsert(conform(combine(stored.unionByName(incoming.rows)), self.schema).subtract(stored))
+        merged, row = conform(combine(stored.unionByName(incoming.rows)), self.schema), F.struct(*stored.columns)
+        # Compared by key, the merged rows stay where `combine` has put them.
+        compared = merged.join(stored.select(*self.key, row.alias("_stored")), self.key, "left")
+        self._update(listing, compared.where(~row.eqNullSafe(F.col("_stored"))), grouped=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens. Retention may expire them once running jobs have ended."""
@@ -107,18 +116,35 @@ class KeyedTable:
 
     def _bucket_number(self, listing: _Listing) -> Column:
         if isinstance(self._bucket, str):
-            return F.pmod(F.xxhash64(self._bucket), F.lit(listing.hash_buckets))
+            hashed = F.hash if listing.shuffle_hashed else F.xxhash64
+            return F.pmod(hashed(self._bucket), F.lit(listing.hash_buckets))
         return self._bucket
 
     def _buckets_in(self, name: str) -> list[str]:
         return [each.removeprefix("bucket=") for each in self._files.names(f"{self.folder}/{name}", "bucket=*")]
 
-    def _write(self, listing: _Listing, rows: DataFrame) -> tuple[_Listing, set[int]]:
-        """Store the rows as the next version, and commit the listing with them added."""
+    def _update(
+        self, listing: _Listing, rows: DataFrame, live: Column | None = None, grouped: bool = False
+    ) -> set[int]:
+        listing, touched = self._write(listing, rows, grouped)
+        if crowded := [str(bucket) for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT]:
+            self._compact(listing, crowded, F.lit(True) if live is None else live)
+        return touched
+
+    def _write(self, listing: _Listing, rows: DataFrame, grouped: bool = False) -> tuple[_Listing, set[int]]:
+        """Store the rows as the next version, and commit the listing with them added.
+
+        Rows that were just `grouped` by the key may lie in their buckets already; Spark then skips their shuffle.
+        """
         version, name = listing.version + 1, f"update-{uuid.uuid4().hex}"
         labels = {"_version": F.lit(version).cast("long"), "bucket": self._bucket_number(listing)}
-        labelled = conform(rows, self.schema).withColumns(labels).hint("rebalance", "bucket")
-        labelled.sortWithinPartitions("bucket", *self.key).write.parquet(f"{self.folder}/{name}", partitionBy="bucket")
+        labelled = conform(rows, self.schema).withColumns(labels)
+        if grouped and listing.shuffle_hashed:
+            labelled = labelled.repartition(listing.hash_buckets, *self.key)
+        else:
+            labelled = labelled.hint("rebalance", "bucket")
+        writer = labelled.sortWithinPartitions("bucket", *self.key).write.options(**HEX_COMPRESSION)
+        writer.parquet(f"{self.folder}/{name}", partitionBy="bucket")
         grown = {bucket: [*listing.folders.get(bucket, []), name] for bucket in self._buckets_in(name)}
         committed = listing._replace(version=version, folders=listing.folders | grown)
         self._files.write_small(f"{self.folder}/_current.json", json.dumps(committed._asdict()).encode())

@@ -14,6 +14,9 @@ from ledgerloom.plans.parallel import for_each
 from ledgerloom.sources import schemas
 from ledgerloom.sources.files import Files
 
+# The option of a Parquet writer for tables that are mostly hex text, which Snappy leaves at twice its bytes.
+HEX_COMPRESSION = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Table:
