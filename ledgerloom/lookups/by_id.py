@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import named
 from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators.grouping import union_all, union_labelled
-from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.relational.by_transaction import TransactionStore
 from ledgerloom.sources.history import PLACES
@@ -33,11 +32,12 @@ def answer_lookups(lookups: DataFrame, store: TransactionStore) -> DataFrame:
     leads = measure(by_tx_id.unionByName(through_blobs))
 
     fetched = store.fetch(leads.rows)
-    outlines = union_labelled({entity: _outline(entity, rows) for entity, rows in fetched.items()}, "entity")
+    # Joined table by table, the fetched rows stay in their buckets.
+    found = {entity: _outline(entity, rows).join(leads.join_side(), "tx_id") for entity, rows in fetched.items()}
     answered = leads.rows.join(fetched["transactions"], "tx_id", "left_semi")
     nothing = {"tx_id": F.col("field_value"), "entity": F.lit("none"), "row_index": F.lit(0)}
     unknown = asked.rows.join(answered, _LOOKUP, "left_anti").withColumns(nothing)
-    return union_all([unknown, lookup(outlines, leads, ["tx_id"])])
+    return union_all([unknown, union_labelled(found, "entity")])
 
 
 def _outline(entity: str, rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerloom.session import defaults
 from ledgerloom.sources.bucketed import MAX_BUCKETS, PARTIAL_KEYS, BucketedTable, pushed_keys, session_buckets
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.history import ID_FIELDS, PLACES, TABLES, TRANSACTION_CHILDREN, History
-from ledgerloom.sources.tables import bloom_filters, literal_rows
+from ledgerloom.sources.tables import HEX_COMPRESSION, bloom_filters, literal_rows
 
 ENTITIES = ("transactions", *TRANSACTION_CHILDREN)
 
@@ -159,7 +159,8 @@ def _contents(history: History) -> dict[str, DataFrame]:
 
 def _options(table: str, row_group_bytes: int) -> dict[str, object]:
     searched = _KEYS[table][0]
-    return {"parquet.block.size": row_group_bytes, **bloom_filters(searched)} if searched in ID_FIELDS else {}
+    by_id = {"parquet.block.size": row_group_bytes, **bloom_filters(searched)} if searched in ID_FIELDS else {}
+    return HEX_COMPRESSION | by_id
 
 
 def _write_blobs(rows: DataFrame, folder: str, row_group_bytes: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from ledgerloom.functions.cursors import cursor
 from ledgerloom.operators import unnest
 from ledgerloom.operators.grouping import least_by, sorted_distinct, union_all, union_labelled
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.broadcast import measure
+from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint, checkpoint_measured
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.relational import children, predicates, rows
@@ -60,11 +61,27 @@ _MAIN_BUILDERS = {
 
 
 def history_of(blocks: DataFrame) -> History:
-    """The rows that distinct blocks add to a history, in its columns. Of rows that share a key, the first counts."""
+    """The rows that distinct blocks add to a history, in its columns. Of rows that share a key, the first counts.
+
+    The rows of a transaction can share a key only if its id comes twice. Such ids are found from their hashes alone,
+    and while they can be broadcast, the rows of all other transactions are not shuffled.
+    """
+    id_hash = F.xxhash64("tx_id")
+
+    @cache
+    def repeated() -> Measured:
+        ids = unnest.transactions(blocks).withColumn("tx_id", to_hex("tx_id"))
+        return measure(ids.groupBy(id_hash.alias("id_hash")).count().where("count > 1").drop("count"))
 
     def built(table: str) -> DataFrame:
-        made = conform(_with_load_time(_MAIN_BUILDERS[table](blocks)), TABLES[table].schema)
-        return least_by(made, TABLES[table].key, PLACES[table]).select(*made.columns)
+        made, key = conform(_with_load_time(_MAIN_BUILDERS[table](blocks)), TABLES[table].schema), TABLES[table].key
+        if key[0] != "tx_id" or not repeated().is_small:
+            return least_by(made, key, PLACES[table]).select(*made.columns)
+        if not repeated().row_count:
+            return made
+        ids, same_id = repeated().join_side(), id_hash == F.col("id_hash")
+        single, contested = (made.join(ids, same_id, how) for how in ("left_anti", "left_semi"))
+        return single.unionByName(least_by(contested, key, PLACES[table]))
 
     return History(built)
 

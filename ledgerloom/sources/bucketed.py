@@ -87,7 +87,10 @@ class BucketedTable:
         With an `order`, the stored rows are spared a shuffle only under `PARTIAL_KEYS`.
         """
         schema, key, order, buckets = self._layout
-        new = self.aligned(conform(rows, schema)).join(self.rows.hint("merge"), [key, *order], "left_anti")
+        stored = self.rows.select(key, *order, F.lit(True).alias("_stored")).hint("merge")
+        # Spark would move an anti join ahead of the shuffle into buckets, and might then shuffle the stored rows too.
+        marked = self.aligned(conform(rows, schema)).join(stored, [key, *order], "left")
+        new = marked.where(F.isnull("_stored")).drop("_stored")
         with self._files.temporary_folder(self.folder, "_draft") as draft:
             BucketedTable(self.spark, f"{draft}/rows").write(new, key, buckets, order, options)
             names = self._files.names(f"{draft}/rows", "part-*_*")

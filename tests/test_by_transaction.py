@@ -13,14 +13,15 @@ from ledgerloom.lookups.find import find
 from ledgerloom.lookups.summaries import transaction_summaries
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.relational.by_transaction import ENTITIES, TransactionStore
-from ledgerloom.relational.store import HistoryStore
+from ledgerloom.relational.store import HistoryStore, history_of
 from ledgerloom.sources import bucketed
+from ledgerloom.sources.feed import read_blocks
 from ledgerloom.sources.history import TABLES, TRANSACTION_CHILDREN, History
 from ledgerloom.sources.tables import conform
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import damage, distinct_rows
 from tests.support.plans import plan_of, rows_scanned, shuffles
-from tests.support.rows import stored
+from tests.support.rows import block, script, stored
 from tests.support.settings import settings
 
 LARGE = 60_000
@@ -171,3 +172,30 @@ def test_a_store_appears_whole_and_is_never_overwritten(spark, awkward, awkward_
     with pytest.raises(ValueError, match="not by status"):
         awkward.fetch("failed", by="status")
     assert not list(tmp_path.iterdir())
+
+
+def test_loading_blocks_shuffles_their_rows_once_and_no_stored_key(spark, folder_of, tmp_path, monkeypatch):
+    folder = folder_of(block_feed=[block(at, [script(outputs=[{"type": "coin"}])]) for at in (1, 2)])
+    store, blocks = TransactionStore(spark, str(tmp_path / "store")), read_blocks(spark, folder)
+    store.write(history_of(blocks.where("height = 1")), buckets=3)
+    plans, write = [], bucketed.BucketedTable.write
+
+    def recorded(table, rows, *layout):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, *layout)
+
+    monkeypatch.setattr(bucketed.BucketedTable, "write", recorded)
+
+    store.load(blocks)
+
+    assert list(map(shuffles, plans)) == [1] * 6
+    assert [store.read(table).count() for table in ENTITIES] == [2, 0, 2, 2]
+
+
+def test_of_the_rows_of_a_repeated_transaction_id_the_first_counts(spark, folder_of):
+    again = block(2, receipts=[{"type": "return"}] * 2)
+    again["statuses"][0]["id"] = block(1)["statuses"][0]["id"]
+
+    receipts = history_of(read_blocks(spark, folder_of(block_feed=[again, block(1), block(3)]))).stored("receipts")
+
+    assert sorted(receipts.select("block_height", "receipt_index").collect()) == [(1, 0), (2, 1), (3, 0)]
