@@ -9,17 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import from_hex, to_hex
+from ledgerloom.functions.integers import single_bit
 from ledgerloom.operators.grouping import one_per_key, union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import Measured, measure
 from ledgerloom.plans.lineage import checkpoint
 from ledgerloom.plans.parallel import for_each
 from ledgerloom.quality.values import DOMAINS, respelled
+from ledgerloom.session import defaults
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.history import TABLES, TRANSACTION_CHILDREN, History, hex_size
-from ledgerloom.sources.tables import save_tables
+from ledgerloom.sources.tables import HEX_COMPRESSION, save_tables
 
 KEPT_OUTCOMES = ("repaired", "sound")
 
+# Lets a task keep a file open for every outcome, instead of sorting its rows by it.
+_UNSORTED_OUTCOMES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def repair_history(history: History, folder: str) -> DataFrame:
     """Write the mended tables as a new data folder, and every other row unchanged to `TABLE_quarantine` in it.
@@ -29,32 +35,51 @@ def repair_history(history: History, folder: str) -> DataFrame:
     first, so the children of a quarantined row follow it. Returns the `row_count` of each table, height and
     outcome, after checking that what was written adds up to the source.
     """
-    is_kept = F.col("outcome").isin(*KEPT_OUTCOMES)
+    spark = history.stored("blocks").sparkSession
+    files = Files(spark)
 
     def repair(table: str, **parents: Measured) -> DataFrame:
-        source = history.stored(table)
-        judged = checkpoint(_judged(table, one_per_key(source, TABLES[table].key), parents))
-        mended = judged.where(is_kept).withColumns(_mended(table, source)).select(source.columns)
-        rejected = judged.where(~is_kept).select(*source.columns, "outcome")
-        shares = save_tables(folder, **{f"{TABLES[table].name}.parquet": mended, f"{table}_quarantine": rejected})
-        written = sum(rows.count() for rows in shares.values())
-        if written != (expected := history.rows(table, "block_height").count()):
+        source, target = history.stored(table), TABLES[table]
+        # This one shuffle brings copies together, and lines children up for the join with their transactions.
+        gathered = source.repartition(target.key[0])
+        judged = _judged(table, one_per_key(gathered, target.key), parents).select(*source.columns, "outcome")
+        with files.temporary_folder(folder, "_draft") as draft:
+            judged.write.options(**HEX_COMPRESSION).parquet(f"{draft}/rows", partitionBy="outcome")
+            drafted = spark.read.schema(judged.schema).parquet(f"{draft}/rows")
+            counts = checkpoint(drafted.groupBy("block_height", "outcome").agg(F.count("*").alias("row_count")))
+            mended = drafted.where("outcome = 'repaired'").withColumns(_mended(table, source)).drop("outcome")
+            rejected = drafted.where(~F.col("outcome").isin(*KEPT_OUTCOMES))
+            shares = save_tables(folder, **{f"{target.name}.parquet": mended, f"{table}_quarantine": rejected})
+            # Sound rows are final as they are, so their files join the table without being written again.
+            sound, path = f"{draft}/rows/outcome=sound", target.path(folder)
+            for_each(spark, lambda name: files.put(f"{sound}/{name}", f"{path}/{name}"), files.names(sound, "part-*"))
+        written = kept(table).count() + shares[f"{table}_quarantine"].count()
+        if written != (expected := target.once(gathered, "block_height").count()):
             raise RuntimeError(f"{written} rows of {table} were written, but the source has {expected}")
-        return judged
+        return counts
 
-    def kept_keys(judged: DataFrame, key: str) -> Measured:
-        return measure(judged.where(is_kept).select(key, F.lit(True).alias(f"has_{key}")))
+    def kept(table: str) -> DataFrame:
+        return spark.read.schema(history.stored(table).schema).parquet(TABLES[table].path(folder))
 
-    blocks = repair("blocks")
-    heights = kept_keys(blocks, "block_height")
     of_blocks = ("transactions", "messages")
-    transactions, messages = for_each(blocks.sparkSession, lambda table: repair(table, block_height=heights), of_blocks)
-    parents = {"block_height": heights, "tx_id": kept_keys(transactions, "tx_id")}
-    children = for_each(blocks.sparkSession, lambda table: repair(table, **parents), TRANSACTION_CHILDREN)
+    with defaults(spark, _UNSORTED_OUTCOMES):
+        blocks = repair("blocks")
+        heights = _height_bitmap(kept("blocks"))
+        transactions, messages = for_each(spark, lambda table: repair(table, block_height=heights), of_blocks)
+        ids = measure(kept("transactions").select("tx_id", F.lit(True).alias("has_tx_id")))
+        children = for_each(spark, lambda table: repair(table, block_height=heights, tx_id=ids), TRANSACTION_CHILDREN)
 
     outcomes = zip(("blocks", *of_blocks, *TRANSACTION_CHILDREN), (blocks, transactions, messages, *children))
-    labelled = union_labelled({table: rows.select("block_height", "outcome") for table, rows in outcomes}, "table_name")
-    return labelled.groupBy(labelled.columns).agg(F.count("*").alias("row_count"))
+    return union_labelled(dict(outcomes), "table_name")
+
+
+def _height_word() -> Column:
+    return F.shiftright("block_height", 6).alias("_word")
+
+
+def _height_bitmap(blocks: DataFrame) -> Measured:
+    """The blocks' heights, 64 to a row, so that even those of a long chain can be broadcast."""
+    return measure(blocks.groupBy(_height_word()).agg(F.bit_or(single_bit("block_height")).alias("_heights")))
 
 
 def _names(table: str) -> dict[str, Column]:
@@ -92,6 +117,10 @@ def _judged(table: str, rows: DataFrame, parents: dict[str, Measured]) -> DataFr
     }
     outcomes = [F.when(reduce(or_, signs, F.lit(False)), outcome) for outcome, signs in findings.items()]
     linked = rows
-    for key, kept in parents.items():
-        linked = lookup(linked, kept, [key], "left")
+    if "tx_id" in parents:
+        linked = linked.join(parents["tx_id"].join_side(), "tx_id", "left")
+    if "block_height" in parents:
+        linked = lookup(linked.select("*", _height_word()), parents["block_height"], ["_word"], "left")
+        has_block = F.col("_heights").bitwiseAND(single_bit("block_height")) != 0
+        linked = linked.withColumn("has_block_height", F.when(has_block, True))
     return linked.select(*rows.columns, F.coalesce(*outcomes, F.lit("sound")).alias("outcome"))
