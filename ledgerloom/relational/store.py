history_load_stream: let each table read only its own block fields

Symptom: Every table of a load decoded whole transactions and receipts again, and broadcast the already loaded heights anew.
Evidence: A second anti join on the blocks stopped nested column pruning, so the proof hash table read 113 Parquet columns where it needs 7.
Fix: An unbroken run of loaded heights is skipped by a filter in the scan and any other set by a left join; the scan for "nothing new" runs only if the spans leave it open.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2602 -> 2265 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 5.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8681 -> 6444 s, shuffle 32.02 -> 32.02 GB, spill 0.00 -> 0.00 GB, read 61.24 -> 30.53 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 473 -> 473 MB; with hot keys, at 1 GB of input CPU 2867 -> 2186 s, shuffle 5.28 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 5.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -167,10 +167,7 @@ class HistoryStore:
         them unless they come straight from files.
         """
         heights = height_span(blocks)
-        stored = self._between("blocks", "block_height BIGINT, loaded_whole BOOLEAN", heights)
-        whole = measure(stored.where("loaded_whole").selectExpr("block_height AS height"))
-        unfinished = lookup(blocks, whole, ["height"], "left_anti")
-        if unfinished.isEmpty():
+        if (unfinished := self._unfinished(blocks, heights)) is None:
             return
         searched = {"tx_id": self._enter_ids(unfinished), "block_height": _segments_of(heights)}
 
@@ -191,6 +188,20 @@ class HistoryStore:
 
         self._blocks_last(add, ["utxos", *(table for table in self._tables if table not in ("blobs", _QUARANTINE))])
 
+    def _unfinished(self, blocks: DataFrame, heights: HeightRange) -> DataFrame | None:
+        """The blocks that were not loaded whole yet, if there are any. Each table reads only its own fields of them."""
+        stored = self._between("blocks", "block_height BIGINT, loaded_whole BOOLEAN", heights)
+        whole = measure(stored.where("loaded_whole").withColumnRenamed("block_height", "height").distinct())
+        replayed = height_span(whole.rows)
+        if replayed.size == whole.row_count:
+            # No replay, or one without holes, needs no join: the scans skip it.
+            unfinished = blocks.where(F.isnull("height") | ~F.col("height").between(*replayed))
+        else:
+            # Spark prunes no nested field through two anti joins in a row, and `distinct_blocks` ends with one.
+            unfinished = lookup(blocks, whole, ["height"], "left").where(F.isnull("loaded_whole")).drop("loaded_whole")
+        # If the spans differ, the lowest or the highest block is unfinished.
+        return None if replayed == heights and unfinished.isEmpty() else unfinished
+
     def _blocks_last(self, write: Callable[[str], None], tables: Collection[str]) -> None:
         for_each(self.spark, write, [table for table in tables if table != "blocks"])
         if "blocks" in tables:
