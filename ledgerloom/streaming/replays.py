@@ -1,8 +1,8 @@
 """Store each row of an at-least-once stream exactly once, while remembering only recent keys.
 
 Spark drops the replays among recent rows, and forgets a key once the watermark has passed its time. It would also
-drop every row that comes behind the watermark, new or not. So beside the rows, the stream passes on the time and
-file of every delivery, and late rows are fetched from their files and checked against the stored table.
+drop every row that comes behind the watermark, new or not. So the stream also passes on the unfiltered deliveries,
+of which the late ones are kept and checked against the stored table.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.times import day_number, micros
+from ledgerloom.operators.grouping import union_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.broadcast import measure
 from ledgerloom.plans.lineage import cached
-from ledgerloom.sources.files import Files, literal_path
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import Table, no_rows
 from ledgerloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, start
 
@@ -66,24 +66,22 @@ class ReplayFilter:
         def store(portion: DataFrame, _number: int) -> None:
             nonlocal late_through
             late = self._micros <= late_through
-            with cached(portion):
-                places = (F.collect_set(F.when(late, place)) for place in (F.col("_file"), self._day))
-                greatest, files, days = portion.agg(or_zero(F.max(self._micros)), *places).first()
-                new = portion.where(F.isnull("_file") & ~late).drop("_file")
-                if files:
-                    reader = self.spark.read.schema(self._table.schema)
-                    landed = reader.parquet(*(literal_path(unquote(file)) for file in files))
-                    new = new.unionByName(self._not_stored(landed.where(late), days))
-                if files or greatest:
+            needed = F.col("_route") == F.when(late, "unfiltered").otherwise("first")
+            with cached(portion.where(needed).drop("_route")) as rows:
+                greatest, days = rows.agg(or_zero(F.max(self._micros)), F.collect_set(F.when(late, self._day))).first()
+                new = rows.where(~late)
+                if days:
+                    new = new.unionByName(self._not_stored(rows.where(late), days))
+                if days or greatest:
                     self._append(new)
             late_through = max(late_through, greatest - 1000 * self._horizon_millis)
 
         stream = self._table.stream(self.spark, source, pace.limits)
-        delivered = stream.withColumn("_file", F.col("_metadata.file_path"))
-        timed = delivered.drop("_file").where(F.isnotnull(self._time))
-        recent = timed.withWatermark(self._time, f"{self._horizon_millis} milliseconds")
+        # Rows that are late from the start need neither the shuffle nor the state.
+        timely = stream.where(F.col(self._time) > F.timestamp_micros(F.lit(late_through)))
+        recent = timely.withWatermark(self._time, f"{self._horizon_millis} milliseconds")
         first_deliveries = recent.dropDuplicates([*self._table.key, self._time])
-        both = first_deliveries.unionByName(delivered.select(self._time, "_file"), allowMissingColumns=True)
+        both = union_labelled({"first": first_deliveries, "unfiltered": stream}, "_route")
         return start(self.spark, both.writeStream.foreachBatch(store), checkpoint_in(self.folder), pace)
 
     def _not_stored(self, late: DataFrame, days: Iterable[int]) -> DataFrame:

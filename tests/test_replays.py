@@ -14,6 +14,7 @@ from ledgerloom.streaming.replays import ReplayFilter
 from ledgerloom.streaming.runner import Pace, checkpoint_in
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import damage, distinct_rows, land, lose_last_commit, stored_rows
+from tests.support.plans import record_writes
 from tests.support.rows import START, stored
 from tests.support.settings import settings
 
@@ -107,3 +108,27 @@ def test_rows_without_a_time_or_a_key_or_from_before_1970_are_stored_once(filter
         filter_with(2).follow(deliver(odd * 2)).awaitTermination()
 
     assert stored_seconds(filter_with(2)) == [-START - DAY, -START, 1, 2]
+
+
+def test_late_rows_are_not_fetched_again_nor_shuffled_to_the_state_after_a_restart(filter_with, deliver, monkeypatch):
+    filter_with(2).follow(deliver(receipts_at(0, 1, DAY))).awaitTermination()
+    plans = record_writes(monkeypatch)
+
+    query = filter_with(2).follow(deliver(receipts_at(0, 2, 2, DAY - 1, DAY, DAY + 1, DAY + 1)))
+    query.awaitTermination()
+
+    (plan,) = plans.values()
+    assert plan.count("FileScan") == 1
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsDroppedByWatermark, state.numRowsUpdated) == (0, 1)
+    assert stored_seconds(filter_with(2)) == [0, 1, 2, DAY - 1, DAY, DAY + 1]
+
+
+def test_empty_files_and_portions_of_only_replays_add_nothing(filter_with, deliver):
+    rows = [*receipts_at(0, DAY), stored(DAY + 1), stored(5, tx_id="0x5", block_time=None)]
+    for portion in ([], rows, receipts_at(DAY), [], rows):
+        source = deliver(portion)
+
+    filter_with(2).follow(source, Pace(max_files=1)).awaitTermination()
+
+    assert stored_seconds(filter_with(2)) == [0, 5, DAY, DAY + 1]
