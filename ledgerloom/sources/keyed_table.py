stream_message_matching: write one file per bucket and micro-batch

Symptom: Every state partition wrote a small file into every bucket, so the files of a micro-batch grew with the square of the shuffle partitions.
Evidence: Spark drops the rebalance before the write in a stream with state; the writing stage took 12 of 16 task seconds, and 17,406 rows needed 36 tasks to be read back.
Fix: A new table takes the state's partitions as its buckets, so each task writes one file and no shuffle is added; tables that already exist keep their buckets.
Effect: at 1 GB of input CPU 1371 -> 291 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.06 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1335 -> 367 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.34 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1231 -> 278 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.06 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -74,12 +74,13 @@ class KeyedTable:
         likely = sieve(keys.narrowed(conform(keys.rows.select(on), self.schema)), on)
         return self._newest_rows(versions, lambda rows: likely(rows).join(wanted, on, "left_semi"))
 
-    def upsert(self, rows: DataFrame, live: Column | None = None) -> set[int]:
+    def upsert(self, rows: DataFrame, live: Column | None = None, *, grouped: bool = False) -> set[int]:
         """Insert or replace rows, of which each key has at most one, and return their buckets.
 
         Rows that are not `live` only mark a key as gone, and are left out when their whole bucket is compacted.
+        If the first rows were just `grouped` by a key of one hashed column, their partitions become the buckets.
         """
-        return self._update(self._listing(), rows, live)
+        return self._update(self._listing(), rows, live, grouped)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()) -> None:
         """Combine new rows with the stored ones of their keys, and write only those that come out changed.
@@ -88,8 +89,7 @@ class KeyedTable:
         """
         listing, combined = self._listing(), conform(combine(rows), self.schema)
         if not listing.folders:
-            by_whole_key = isinstance(self._bucket, str) and self.key == [self._bucket]
-            self._update(listing._replace(shuffle_hashed=by_whole_key), combined, grouped=True)
+            self._update(listing, combined, grouped=True)
             return
         incoming = measure(combined, *self.key)
         stored = checkpoint(self.matching(incoming))
@@ -126,6 +126,9 @@ class KeyedTable:
     def _update(
         self, listing: _Listing, rows: DataFrame, live: Column | None = None, grouped: bool = False
     ) -> set[int]:
+        if grouped and not listing.folders:
+            by_whole_key = isinstance(self._bucket, str) and self.key == [self._bucket]
+            listing = listing._replace(shuffle_hashed=by_whole_key)
         listing, touched = self._write(listing, rows, grouped)
         if crowded := [str(bucket) for bucket in touched if len(listing.folders[str(bucket)]) >= COMPACT_AT]:
             self._compact(listing, crowded, F.lit(True) if live is None else live)

@@ -59,5 +59,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
 
 def keep_current(table: KeyedTable, aggregated: DataFrame, pace: Pace) -> StreamingQuery:
     """Start a streaming aggregation that writes the rows each micro-batch changes into a table."""
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        # Spark ignores a rebalance in a stream with state, so each of the state's partitions writes its own files.
+        table.upsert(changed, grouped=True)
+
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(store)
     return start(table.spark, writer, checkpoint_in(table.folder), pace)
